@@ -1,0 +1,176 @@
+"""Where every bike is at every tick, and counts of the fleet.
+
+The two tick-by-tick tables are as large as ticks times bikes by their nature. They are made of
+the listings plus the gaps between them, and are meant for inspection: no other operator needs them.
+"""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from dockflow.functions.text import parse_id
+from dockflow.functions.wallclock import month_key
+from dockflow.operators.numbering import cell_offsets
+from dockflow.operators.presence import Presence
+from dockflow.operators.snapshots import (
+    bike_lists,
+    list_tokens,
+    sightings,
+    station_listings,
+    with_bike_ids,
+)
+from dockflow.operators.spells import docking_spells
+from dockflow.schemas import UNDOCKED
+from dockflow.storage.scratch import materialize
+
+# Greater than any bike id, which has at most 18 digits.
+_AFTER_ALL_BIKES = 10**18
+
+
+def token_locations(snapshots: DataFrame) -> DataFrame:
+    """For each list token of a month, as written, its station at each of the month's fetches.
+
+    Nothing is cleaned: junk tokens, the null token of empty stations and repeats all have rows.
+    ``uid`` is `UNDOCKED` where no known station lists the token.
+    """
+    presence = Presence.of_lists(bike_lists(snapshots))
+    listed = presence.lists.withColumn("month", month_key("dt")).select("*", list_tokens())
+    unlisted = presence.absences(presence.tokens(), "token")
+    return listed.unionByName(unlisted, allowMissingColumns=True).select(
+        "month",
+        "dt",
+        "token",
+        parse_id("token").alias("bike"),
+        F.coalesce("uid", F.lit(UNDOCKED)).alias("uid"),
+    )
+
+
+def timelines(presence: Presence) -> DataFrame:
+    """Every sighting and absence of every bike, with its ``seq`` in the month and its ``next_uid``.
+
+    A month is ordered by bike, time and station, and ends with the placeholders of empty stations.
+    Only a cell is ever sorted: one block of one bike, or the placeholders of one tick.
+    """
+    blocks = presence.as_lookup(presence.ticks().select("dt", "month", "block"))
+    unlisted = presence.absences(presence.bikes(), "bike").withColumn("uid", F.lit(UNDOCKED))
+    is_bike = F.col("bike").isNotNull()
+    rows = sightings(presence.lists).join(blocks, "dt").unionByName(unlisted)
+    rows = rows.select(
+        "month",
+        F.coalesce("bike", F.lit(_AFTER_ALL_BIKES)).alias("rank"),
+        F.when(is_bike, F.col("block")).otherwise(F.col("dt")).alias("cell"),
+        "dt",
+        "uid",
+    )
+
+    cell = ["month", "rank", "cell"]
+    first_uid = F.min(F.when(F.col("dt") == F.col("cell"), F.col("uid")))
+    sizes = materialize(rows.groupBy(*cell).agg(F.count("*").alias("size"), first_uid.alias("uid")))
+    ranges = {"high": F.shiftright("rank", 40), "middle": F.shiftright("rank", 20)}
+    offsets = cell_offsets(sizes.withColumns(ranges), ["month"], [*ranges, "rank", "cell"])
+    uid_after = F.lead("uid").over(Window.partitionBy("month", "rank").orderBy("cell"))
+    cells = offsets.join(sizes.select(*cell, uid_after.alias("uid_after")), cell)
+
+    in_cell = Window.partitionBy(*cell).orderBy("dt", "uid")
+    numbered = rows.withColumns(
+        {"number": F.row_number().over(in_cell), "next_uid": F.lead("uid").over(in_cell)}
+    )
+    bike = F.nullif(F.col("rank"), F.lit(_AFTER_ALL_BIKES))
+    return numbered.join(cells, cell).select(
+        "month",
+        (F.col("offset") + F.col("number")).alias("seq"),
+        bike.alias("bike"),
+        "dt",
+        "uid",
+        F.when(bike.isNotNull(), F.coalesce("next_uid", "uid_after")).alias("next_uid"),
+    )
+
+
+def double_listings(presence: Presence) -> DataFrame:
+    """Each ``bike`` and ``dt`` that several stations claim, with their number and their uids."""
+    contested = docking_spells(presence).where("contested")
+    uids = F.sort_array(F.collect_list("uid")).cast("array<string>")
+    return contested.groupBy("bike", F.col("first_dt").alias("dt")).agg(
+        F.count("*").cast("int").alias("stations"), F.array_join(uids, ",").alias("uids")
+    )
+
+
+def fleet_by_tick(presence: Presence) -> DataFrame:
+    """At each tick: the month's ``fleet``, and how many are ``docked``, ``undocked``, ``under_way``.
+
+    A bike is under way if it is undocked between its first and last sighting of the month. Each
+    spell and each bike's span of service adds 1 where it starts and takes 1 away after it ends, so
+    the running totals need only one row per tick.
+    """
+    spells = docking_spells(presence).where("lowest")
+    in_order = Window.partitionBy("month", "bike").orderBy("first_dt")
+    spells = spells.withColumns(
+        {
+            "enters": F.lag("first_dt").over(in_order).isNull().cast("int"),
+            "retires": F.lead("first_dt").over(in_order).isNull().cast("int"),
+        }
+    )
+    one, zero = F.lit(1), F.lit(0)
+    steps = F.stack(F.lit(2), "first_dt", one, "enters", zero, "next_tick", -one, zero, "retires")
+    changes = (
+        spells.select(steps.alias("dt", "docked", "entered", "retired"))
+        .where(F.col("dt").isNotNull())
+        .unionByName(presence.ticks().select("dt"), allowMissingColumns=True)
+        .groupBy("dt")
+        .agg(*(F.sum(name).alias(name) for name in ("docked", "entered", "retired")))
+        .fillna(0)
+    )
+    month = Window.partitionBy(month_key("dt"))
+    fleet = F.sum("entered").over(month)
+    docked = F.sum("docked").over(month.orderBy("dt"))
+    in_service = F.sum(F.col("entered") - F.col("retired")).over(month.orderBy("dt"))
+    return changes.select(
+        "dt",
+        fleet.alias("fleet"),
+        docked.alias("docked"),
+        (fleet - docked).alias("undocked"),
+        (in_service - docked).alias("under_way"),
+    )
+
+
+def distinct_keys_by_month(snapshots: DataFrame) -> DataFrame:
+    """Per month, the distinct ticks, bikes and stations, and the bikes and stations that are new."""
+    listings = station_listings(snapshots).withColumn("month", month_key("dt"))
+    tokens = listings.select("month", list_tokens()).distinct()
+    bikes = tokens.select("month", parse_id("token").alias("key")).distinct()
+    stations = listings.select("month", F.col("uid").alias("key")).distinct()
+    ticks = listings.groupBy("month").agg(F.count_distinct("dt").alias("ticks"))
+    counts = ticks.join(_all_and_new(bikes, "bikes"), "month").join(
+        _all_and_new(stations, "stations"), "month"
+    )
+    return counts.select("month", "ticks", "bikes", "stations", "new_bikes", "new_stations")
+
+
+def _all_and_new(keys: DataFrame, name: str) -> DataFrame:
+    is_new = F.col("month") == F.min("month").over(Window.partitionBy("key"))
+    return (
+        keys.withColumn("new_key", F.when(is_new, F.col("key")))
+        .groupBy("month")
+        .agg(F.count("key").alias(name), F.count("new_key").alias(f"new_{name}"))
+    )
+
+
+def last_sightings(snapshots: DataFrame) -> DataFrame:
+    """``bike``, ``uid``, ``first_seen`` and ``last_seen`` for each station that lists a bike, in
+    the form that `combine_last_sightings` folds. Only distinct tokens are parsed.
+    """
+    spans = (
+        station_listings(snapshots)
+        .select("uid", "dt", list_tokens())
+        .groupBy("token", "uid")
+        .agg(F.min("dt").alias("first_seen"), F.max("dt").alias("last_seen"))
+    )
+    return with_bike_ids(spans).select("bike", "uid", "first_seen", "last_seen")
+
+
+def combine_last_sightings(spans: DataFrame) -> DataFrame:
+    """One row per bike: its first and last sighting, and the lowest uid listing it at the last."""
+    return spans.groupBy("bike").agg(
+        F.max_by("uid", F.struct("last_seen", F.bitwise_not("uid"))).alias("uid"),
+        F.min("first_seen").alias("first_seen"),
+        F.max("last_seen").alias("last_seen"),
+    )
