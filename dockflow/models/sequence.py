@@ -1,8 +1,9 @@
 """One recurrent network per cluster of stations, forecasting a day's 24 hours from the week before.
 
 The network reads the previous seven days one by one, each as its hourly rentals relative to what
-is usual for the station, and predicts by what factor each hour of the next day will differ from
-the usual. That puts large and small stations of a cluster on one scale.
+is usual for the station. It predicts the factors that correct a first guess for the next day: the
+usual rentals, at the pace of the last days. That puts large and small stations on one scale, and
+follows a change of level even if the training period had none like it.
 
 Training is data-parallel. Spark deals each cluster's station-days into shards of bounded size,
 every shard improves a copy of its cluster's weights, and the copies are averaged after each pass
@@ -26,6 +27,9 @@ from dockflow.storage.table import StoredTable, store
 DAYS_BACK = 7
 HOURS = 24
 
+# In the pace of the last days, each day weighs half as much as the one after it.
+_RECENCY = 0.5 ** np.arange(DAYS_BACK)[::-1]
+
 # Per day read: 24 hourly log ratios, the day's log ratio, its share of observed hours, whether it
 # is a weekend, and whether the day to forecast is.
 NETWORK = Network(inputs=HOURS + 4, hidden=12, outputs=HOURS)
@@ -95,8 +99,8 @@ class SequenceModels:
         def forecast(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
                 for cluster, days in batch.groupby("cluster"):
-                    sequences, usual = _encode(days)
-                    predicted = NETWORK.rates(weights[cluster], sequences) * usual
+                    sequences, guess = _encode(days)
+                    predicted = NETWORK.rates(weights[cluster], sequences) * guess
                     yield days[kept].assign(predicted=list(predicted))
 
         schema = weeks.select(*kept, F.col("counts").alias("predicted")).schema
@@ -127,21 +131,23 @@ def _days_with_week_before(hours: DataFrame) -> DataFrame:
 
 
 def _encode(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    """The input sequences, and the usual rentals in each hour of the days to forecast."""
+    """The input sequences, and the first guess at each hour of the days to forecast."""
     week = np.stack(days["week"]).astype(float).reshape(-1, DAYS_BACK, HOURS)
     weekend = (days["dayofweek"].to_numpy()[:, None] + np.arange(-DAYS_BACK, 1)) % 7 >= 5
     profile = np.stack(days["usual"]).clip(min=0).reshape(-1, 2, HOURS)
     usual = np.where(weekend[:, :, None], profile[:, 1:], profile[:, :1])
     observed = ~np.isnan(week)
     actual, expected = np.nan_to_num(week).clip(min=0), usual[:, :-1] * observed
+    daily_actual, daily_expected = actual.sum(axis=2), expected.sum(axis=2)
     per_day = [
-        np.log1p(actual.sum(axis=2)) - np.log1p(expected.sum(axis=2)),
+        np.log1p(daily_actual) - np.log1p(daily_expected),
         observed.mean(axis=2),
         weekend[:, :-1],
         np.repeat(weekend[:, -1:], DAYS_BACK, axis=1),
     ]
     per_hour = (np.log1p(actual) - np.log1p(expected)) / np.sqrt(HOURS)
-    return np.dstack([per_hour, *per_day]), usual[:, -1]
+    pace = (daily_actual @ _RECENCY + 1) / (daily_expected @ _RECENCY + 1)
+    return np.dstack([per_hour, *per_day]), usual[:, -1] * pace[:, None]
 
 
 def _train_one_pass(
@@ -168,9 +174,9 @@ def _descend(
     weights: np.ndarray, days: pd.DataFrame, settings: TrainingSettings, random: np.random.Generator
 ) -> np.ndarray:
     """RMSProp steps on random batches of one shard. Unobserved hours have no exposure."""
-    sequences, usual = _encode(days)
+    sequences, guess = _encode(days)
     counts = np.stack(days["counts"]).astype(float)
-    exposure, counts = usual * ~np.isnan(counts), np.nan_to_num(counts).clip(min=0)
+    exposure, counts = guess * ~np.isnan(counts), np.nan_to_num(counts).clip(min=0)
     mean_square = np.zeros_like(weights)
     for step in range(1, settings.steps_per_pass + 1):
         batch = random.integers(len(days), size=settings.batch_size)

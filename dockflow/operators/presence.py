@@ -11,116 +11,112 @@ Every step from one tick to the next can therefore be judged inside one block, a
 more than a block's worth of any bike or station, however often that one is listed.
 """
 
-from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bits import has_slot, only_slot
+from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import floor_hour, month_key
-from dockflow.operators.snapshots import list_tokens, station_listings, with_bike_ids
-from dockflow.storage.scratch import checkpoint
+from dockflow.operators.snapshots import list_tokens, station_listings
+from dockflow.storage.scratch import checkpoint, materialize
 
 TICKS_PER_BLOCK = 60
 
-# Ticks grow with the calendar, not with the network. This is 23 years of ten-minute fetches;
-# beyond it the blocks are joined by a shuffle.
-MAX_BROADCAST_BLOCKS = 20_000
+# Ticks grow with the calendar, not with the network. This is over seven years of ten-minute
+# fetches and some 20 MB of slots; beyond it the blocks are joined by a shuffle.
+MAX_BROADCAST_BLOCKS = 6500
 
 
-@dataclass(frozen=True)
 class Presence:
-    """Bike lists together with the blocks of their ticks.
+    """Bike lists, the blocks of their ticks, and the sightings folded by block.
+
+    The lists are scanned twice, whatever is asked afterwards: at once to find the ticks, and on
+    first use of `tokens` to fold the sightings.
 
     Attributes:
         lists: ``uid``, ``dt`` and ``bike_numbers`` as text.
         blocks: ``month``, ``block`` (its first tick), ``size`` (its number of ticks) and
             ``times`` (the tick of every slot, null where there is nothing to borrow).
-        broadcast: Whether the blocks were counted and found few enough to broadcast.
     """
 
-    lists: DataFrame
-    blocks: DataFrame
-    broadcast: bool
+    def __init__(self, lists: DataFrame, across_months: bool = False) -> None:
+        self.lists = lists
+        self.blocks = checkpoint(_tick_blocks(lists, across_months))
+        self._broadcast = self.blocks.count() <= MAX_BROADCAST_BLOCKS
 
     @classmethod
     def of(cls, snapshots: DataFrame, across_months: bool = False) -> "Presence":
         """Index the station listings. Each month stands alone unless ``across_months`` is set."""
-        return cls.of_lists(station_listings(snapshots), across_months)
-
-    @classmethod
-    def of_lists(cls, lists: DataFrame, across_months: bool = False) -> "Presence":
-        """Index bike lists as they are. This runs one job, to find the ticks."""
-        blocks = checkpoint(_tick_blocks(lists, across_months))
-        return cls(lists, blocks, blocks.count() <= MAX_BROADCAST_BLOCKS)
+        return cls(station_listings(snapshots), across_months)
 
     def as_lookup(self, table: DataFrame) -> DataFrame:
         """Prepare a table with at most one row per slot for a join to a large one."""
-        return F.broadcast(table) if self.broadcast else table
+        return F.broadcast(table) if self._broadcast else table
 
+    @cached_property
     def slots(self) -> DataFrame:
         """``month``, ``block``, ``size``, ``slot`` and ``dt`` of own and borrowed ticks."""
         slots = F.posexplode("times").alias("slot", "dt")
-        return self.blocks.select("month", "block", "size", slots).where(F.col("dt").isNotNull())
+        return self.blocks.select("month", "block", "size", slots).dropna(subset="dt")
 
+    @cached_property
     def ticks(self) -> DataFrame:
         """``month``, ``block``, ``slot`` and ``dt`` of every tick, once."""
-        return self.slots().where(F.col("slot").between(1, F.col("size"))).drop("size")
+        return self.slots.where("slot BETWEEN 1 AND size").drop("size")
 
+    @cached_property
     def tokens(self) -> DataFrame:
-        """Per ``block``, ``uid`` and ``token`` as written, the slots at which it is ``listed``.
+        """Per ``block``, ``uid`` and ``token`` as written: its ``bike``, if it spells one, and
+        the slots at which it is ``listed``.
 
         The lists of a station and block are brought together while they are still short text, so
         that the far more numerous tokens fold within a task. Rebalancing splits a hot station.
         """
-        slots = self.as_lookup(self.slots().select("dt", "block", "slot"))
-        return (
-            self.lists.join(slots, "dt")
+        folded = (
+            self.lists.join(self.as_lookup(self.slots), "dt")
             .select("block", "uid", "slot", "bike_numbers")
             .hint("rebalance", "block", "uid")
             .select("block", "uid", "slot", list_tokens())
             .groupBy("block", "uid", "token")
             .agg(F.bit_or(only_slot("slot")).alias("listed"))
         )
+        return materialize(folded.withColumn("bike", parse_id("token")))
 
+    @cached_property
     def bikes(self) -> DataFrame:
-        """`tokens` with a numeric ``bike``: junk is dropped and spellings of an id are merged."""
-        return (
-            with_bike_ids(self.tokens())
-            .repartition("block", "bike")
-            .groupBy("block", "bike", "uid")
-            .agg(F.bit_or("listed").alias("listed"))
-        )
+        """The `tokens` that are bikes. A bike spelled in two ways has a row for each."""
+        return self.tokens.dropna(subset="bike")
 
-    def hours_with(self, slot_sets: DataFrame, column: str) -> DataFrame:
-        """``uid`` and hour ``dt`` for the slots in a column, once for each block that has them."""
-        hours = self.ticks().groupBy("block", floor_hour("dt").alias("dt"))
+    def hours_with(self, slot_sets: DataFrame) -> DataFrame:
+        """Turn ``block``, ``uid`` and a set of ``slots`` into ``uid`` and the hours ``dt`` of those."""
+        hours = self.ticks.groupBy("block", floor_hour("dt").alias("dt"))
         hours = hours.agg(F.bit_or(only_slot("slot")).alias("in_hour"))
-        overlapping = F.col(column).bitwiseAND(F.col("in_hour")) != 0
-        matches = slot_sets.join(self.as_lookup(hours), "block").where(overlapping)
+        matches = slot_sets.join(self.as_lookup(hours), "block").where("slots & in_hour <> 0")
         return matches.select("uid", "dt")
 
     def absences(self, listed: DataFrame, key: str) -> DataFrame:
         """``month``, ``key``, ``block`` and ``dt`` of each tick of a month at which a key that
-        occurs in that month is not listed. The work is proportional to the result plus the input.
+        occurs in that month is not listed. Only one row per key and block is shuffled.
 
         Args:
             listed: `tokens` or `bikes`.
             key: Their column ``token`` or ``bike``.
         """
-        seen = listed.select(month_key("block").alias("month"), key, "block", "listed")
         month_blocks = self.blocks.groupBy("month").agg(F.collect_list("block").alias("blocks"))
         unseen = (
-            seen.where(F.col("listed") != 0)
-            .select("month", key)
+            listed.select(month_key("block").alias("month"), key)
             .distinct()
             .join(self.as_lookup(month_blocks), "month")
-            .select("month", key, F.explode("blocks").alias("block"), F.lit(0).alias("listed"))
+            .select(key, F.explode("blocks").alias("block"), F.lit(0).alias("listed"))
         )
-        anywhere = seen.unionByName(unseen).groupBy(key, "block")
         return (
-            anywhere.agg(F.bit_or("listed").alias("listed"))
-            .join(self.as_lookup(self.ticks()), "block")
+            listed.select(key, "block", "listed")
+            .unionByName(unseen)
+            .groupBy(key, "block")
+            .agg(F.bit_or("listed").alias("listed"))
+            .join(self.as_lookup(self.ticks), "block")
             .where(~has_slot("listed", "slot"))
             .select("month", key, "block", "dt")
         )

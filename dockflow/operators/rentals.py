@@ -22,7 +22,7 @@ def departures(presence: Presence) -> DataFrame:
 
 def station_rentals(presence: Presence) -> DataFrame:
     """``rent_count`` for every ``uid`` and hour ``dt`` in which the station was observed."""
-    return _per_station_hour(presence, departures(presence), {"rent_count": F.lit(1)})
+    return _count_by_hour(departures(presence), presence.hours_with(_observed_slots(presence)))
 
 
 def infer_hourly_rentals(snapshots: DataFrame) -> DataFrame:
@@ -32,8 +32,8 @@ def infer_hourly_rentals(snapshots: DataFrame) -> DataFrame:
     price of missing the departures between one month's last tick and the next one's first.
     """
     presence = Presence.of(snapshots)
-    undocked = _hours_with_undocked_bikes(presence).withColumn("rent_count", F.lit(0))
-    return station_rentals(presence).unionByName(undocked)
+    slots = _observed_slots(presence).unionByName(_slots_with_undocked_bikes(presence))
+    return _count_by_hour(departures(presence), presence.hours_with(slots))
 
 
 def continuous_hourly_rentals(snapshots: DataFrame) -> DataFrame:
@@ -42,50 +42,55 @@ def continuous_hourly_rentals(snapshots: DataFrame) -> DataFrame:
     ``recovered`` counts the rentals that month-by-month inference misses.
     """
     presence = Presence.of(snapshots, across_months=True)
-    crosses_months = F.trunc(day_of("dt"), "month") != F.trunc(day_of("next_dt"), "month")
-    counts = {"rent_count": F.lit(1), "recovered": crosses_months.cast("int")}
-    return _per_station_hour(presence, departures(presence), counts)
+    crosses_months = month_key("dt") != month_key("next_dt")
+    observed = presence.hours_with(_observed_slots(presence))
+    return _count_by_hour(departures(presence), observed, recovered=crosses_months.cast("int"))
 
 
 def net_flow(presence: Presence) -> DataFrame:
     """Rentals, returns, their difference and its running ``day_balance`` per station and hour."""
-
-    def event(dt: str, other_uid: str, leaving: bool) -> Column:
-        moved = F.col(other_uid) != F.col("uid")
-        return F.struct(F.col(dt).alias("dt"), moved.alias("moved"), F.lit(leaving).alias("leaving"))
-
-    both_ends = F.array(event("first_dt", "previous_uid", False), event("last_dt", "next_uid", True))
-    events = docking_spells(presence).select("uid", F.inline(both_ends)).where("moved")
-    leaving = F.col("leaving").cast("int")
-    hours = _per_station_hour(presence, events, {"rent_count": leaving, "return_count": 1 - leaving})
+    both_ends = F.stack(
+        F.lit(2), "first_dt", "previous_uid", F.lit(0), "last_dt", "next_uid", F.lit(1)
+    ).alias("dt", "other_uid", "leaving")
+    events = docking_spells(presence).select("uid", both_ends).where("other_uid <> uid")
+    observed, leaving = presence.hours_with(_observed_slots(presence)), F.col("leaving")
+    hours = _count_by_hour(events, observed, rent_count=leaving, return_count=1 - leaving)
     day_so_far = Window.partitionBy("uid", day_of("dt")).orderBy("dt")
     flow = hours.withColumn("net_flow", F.col("return_count") - F.col("rent_count"))
     return flow.withColumn("day_balance", F.sum("net_flow").over(day_so_far))
 
 
-def _per_station_hour(
-    presence: Presence, events: DataFrame, counts: dict[str, Column]
-) -> DataFrame:
-    """Sum ``counts`` over events by station and hour, with zeros for quiet observed hours."""
-    stations = presence.tokens().groupBy("block", "uid").agg(F.bit_or("listed").alias("listed"))
-    zeros = presence.hours_with(stations, "listed").withColumns(dict.fromkeys(counts, F.lit(0)))
+def _count_by_hour(events: DataFrame, hours: DataFrame, **counts: Column) -> DataFrame:
+    """Sum ``counts`` over events by station and hour, with zeros for the other given hours.
+
+    Unless it is given, ``rent_count`` counts every event.
+    """
+    counts = {"rent_count": F.lit(1), **counts}
     counted = events.withColumns(counts).select("uid", floor_hour("dt").alias("dt"), *counts)
+    zeros = hours.withColumns(dict.fromkeys(counts, F.lit(0)))
     sums = (F.sum(name).alias(name) for name in counts)
     return counted.unionByName(zeros).groupBy("uid", "dt").agg(*sums)
 
 
-def _hours_with_undocked_bikes(presence: Presence) -> DataFrame:
+def _observed_slots(presence: Presence) -> DataFrame:
+    return presence.tokens.groupBy("block", "uid").agg(F.bit_or("listed").alias("slots"))
+
+
+def _slots_with_undocked_bikes(presence: Presence) -> DataFrame:
     """A bike of the month is undocked wherever a block lacks it, or lacks one of its slots."""
-    docked = presence.bikes().groupBy("block", "bike").agg(F.bit_or("listed").alias("listed"))
-    docked = docked.where(F.col("listed") != 0).withColumn("month", month_key("block"))
-    fleets = docked.groupBy("month").agg(F.count_distinct("bike").alias("fleet"))
-    blocks = docked.groupBy("month", "block").agg(
-        F.count("*").alias("bikes"), F.bit_and("listed").alias("all_listed")
+    docked = presence.bikes.groupBy("block", "bike").agg(F.bit_or("listed").alias("listed"))
+    first_block = F.min("block").over(Window.partitionBy(month_key("block"), "bike"))
+    blocks = (
+        docked.withColumn("enters", F.col("block") == first_block)
+        .unionByName(presence.blocks.select("block"), allowMissingColumns=True)
+        .groupBy("block")
+        .agg(
+            F.count("bike").alias("bikes"),
+            F.count_if("enters").alias("entering"),
+            F.bit_and("listed").alias("all_listed"),
+        )
+        .withColumn("fleet", F.sum("entering").over(Window.partitionBy(month_key("block"))))
     )
     complete = F.when(F.col("bikes") == F.col("fleet"), F.col("all_listed")).otherwise(0)
-    gaps = (
-        presence.blocks.join(presence.as_lookup(fleets), "month")
-        .join(presence.as_lookup(blocks), ["month", "block"], "left")
-        .select("block", F.lit(UNDOCKED).alias("uid"), F.bitwise_not(complete).alias("gaps"))
-    )
-    return presence.hours_with(gaps, "gaps").distinct()
+    gaps = F.bitwise_not(complete).alias("slots")
+    return blocks.where(F.col("fleet") > 0).select("block", F.lit(UNDOCKED).alias("uid"), gaps)

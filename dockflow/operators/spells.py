@@ -31,7 +31,7 @@ def docking_spells(presence: Presence) -> DataFrame:
     }
     start, end, size, times = F.col("start"), F.col("end"), F.col("size"), F.col("times")
     runs = (
-        _runs_of_slots(with_rivals(presence.bikes()))
+        _runs_of_slots(_with_rivals(presence.bikes))
         .withColumns(neighbours)
         .join(presence.as_lookup(presence.blocks), "block")
         .where((end >= 1) & (start <= size))
@@ -65,10 +65,12 @@ def docking_spells(presence: Presence) -> DataFrame:
     )
 
 
-def with_rivals(bikes: DataFrame) -> DataFrame:
-    """Add to `Presence.bikes` the slots at which the bike is listed by a ``lower`` uid, and
-    those at which it is ``shared`` by any two stations.
+def _with_rivals(bikes: DataFrame) -> DataFrame:
+    """Per block, bike and station: the slots at which the bike is ``listed`` there, those at which
+    a ``lower`` uid lists it, and those at which it is ``shared`` by any two stations.
     """
+    stations = bikes.repartition("block", "bike").groupBy("block", "bike", "uid")
+    bikes = stations.agg(F.bit_or("listed").alias("listed"))
     by_uid = Window.partitionBy("block", "bike").orderBy("uid")
     lower_uids = by_uid.rowsBetween(Window.unboundedPreceding, -1)
     all_uids = by_uid.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

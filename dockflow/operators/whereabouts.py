@@ -32,9 +32,9 @@ def token_locations(snapshots: DataFrame) -> DataFrame:
     Nothing is cleaned: junk tokens, the null token of empty stations and repeats all have rows.
     ``uid`` is `UNDOCKED` where no known station lists the token.
     """
-    presence = Presence.of_lists(bike_lists(snapshots))
+    presence = Presence(bike_lists(snapshots))
     listed = presence.lists.withColumn("month", month_key("dt")).select("*", list_tokens())
-    unlisted = presence.absences(presence.tokens(), "token")
+    unlisted = presence.absences(presence.tokens, "token")
     return listed.unionByName(unlisted, allowMissingColumns=True).select(
         "month",
         "dt",
@@ -50,8 +50,8 @@ def timelines(presence: Presence) -> DataFrame:
     A month is ordered by bike, time and station, and ends with the placeholders of empty stations.
     Only a cell is ever sorted: one block of one bike, or the placeholders of one tick.
     """
-    blocks = presence.as_lookup(presence.ticks().select("dt", "month", "block"))
-    unlisted = presence.absences(presence.bikes(), "bike").withColumn("uid", F.lit(UNDOCKED))
+    blocks = presence.as_lookup(presence.ticks.select("dt", "month", "block"))
+    unlisted = presence.absences(presence.bikes, "bike").withColumn("uid", F.lit(UNDOCKED))
     is_bike = F.col("bike").isNotNull()
     rows = sightings(presence.lists).join(blocks, "dt").unionByName(unlisted)
     rows = rows.select(
@@ -114,7 +114,7 @@ def fleet_by_tick(presence: Presence) -> DataFrame:
     changes = (
         spells.select(steps.alias("dt", "docked", "entered", "retired"))
         .where(F.col("dt").isNotNull())
-        .unionByName(presence.ticks().select("dt"), allowMissingColumns=True)
+        .unionByName(presence.ticks.select("dt"), allowMissingColumns=True)
         .groupBy("dt")
         .agg(*(F.sum(name).alias(name) for name in ("docked", "entered", "retired")))
         .fillna(0)

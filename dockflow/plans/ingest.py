@@ -75,7 +75,9 @@ def ingest(
     found = {row.month for row in months_of_archives(chosen.paths()).select("month").collect()}
     due = sorted(found - batches.finished().keys() if resume else found)
     run = batches.next_run()
-    for step in batched(due, months_per_step):
+    # A first run without archives still leaves tables that can be read.
+    steps = batched(due, months_per_step) if due or batches.errors.exists() else [()]
+    for step in steps:
         log.info("run %d is ingesting %s", run, ", ".join(step))
         stamp = dict.fromkeys(step, run)
         with cached(parse_archives(of_months(archives, step).contents(), feed)) as pages:

@@ -12,8 +12,9 @@ from dockflow.functions.wallclock import month_key
 from dockflow.operators.snapshots import with_types
 from dockflow.plans.ingest import MonthlyBatches
 from dockflow.schemas import SNAPSHOT_COLUMNS
-from dockflow.sources.files import FileScan, glob_literal
+from dockflow.sources.files import FileScan
 from dockflow.sources.monthly_csv import MONTHLY_GLOB, decode_monthly_files, monthly_file_name
+from dockflow.storage.folders import glob_literal
 from dockflow.storage.scratch import materialize
 
 log = logging.getLogger(__name__)

@@ -75,7 +75,7 @@ FROM (SELECT DISTINCT * FROM ({BIKE_SIGHTINGS}) WHERE bike IS NOT NULL)
 GROUP BY bike, dt HAVING count(*) > 1"""
 
 FLEET_IN_USE = f"""
-SELECT dt, count(*) AS fleet, count(*) FILTER (uid <> -1) AS docked,
+SELECT dt, count(DISTINCT bike) AS fleet, count(DISTINCT bike) FILTER (uid <> -1) AS docked,
        count(*) FILTER (uid = -1) AS undocked,
        count(*) FILTER (uid = -1 AND dt BETWEEN first_listed AND last_listed) AS under_way
 FROM (SELECT *, min(dt) FILTER (uid <> -1) OVER w AS first_listed,

@@ -57,8 +57,6 @@ PARSE_PAGES = f"SELECT * EXCLUDE (batch_month) FROM ({PAGE_SNAPSHOTS_BY_BATCH})"
 _FIELDS = f"""
 SELECT *, place ->> field AS value FROM (SELECT *, unnest(json_keys(place)) AS field FROM ({_PLACES}))"""
 
-PLACES_ALL_FIELDS = f"SELECT page_id, position, field, value FROM ({_FIELDS})"
-
 FEED_SCHEMA_DRIFT = f"""
 WITH months AS (SELECT batch_month, count(*) AS total FROM ({_PLACES}) GROUP BY batch_month)
 SELECT batch_month, field, count(*) AS present, count(value) AS filled,

@@ -16,16 +16,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import file_name
-from dockflow.storage.folders import Folder
+from dockflow.storage.folders import Folder, glob_literal
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def glob_literal(text: str) -> str:
-    """A glob that matches exactly this text."""
-    return re.sub(r"([\\*?\[\]{},])", r"\\\1", text)
-
-
 @dataclass(frozen=True)
 class FileScan:
     """Files at any depth of a folder, listed once and then narrowed down by name."""

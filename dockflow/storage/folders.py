@@ -1,10 +1,16 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import re
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
 
 
+def glob_literal(text: str) -> str:
+    """A glob that matches exactly this text. Spark reads every input path as a glob."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
+
+
 class Folder:
     """A folder, reached through the Hadoop client that Spark's readers and writers use."""
 

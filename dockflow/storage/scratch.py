@@ -7,6 +7,8 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.storage.folders import glob_literal
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
@@ -48,7 +50,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
     path = new_folder(spark, "intermediate")
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(glob_literal(path))
 
 
 @contextmanager

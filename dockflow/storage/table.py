@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from dockflow.storage.folders import Folder
+from dockflow.storage.folders import Folder, glob_literal
 from dockflow.storage.formats import PARQUET, FileFormat
 
 Notes = Mapping[str, int | str]
@@ -94,7 +94,7 @@ class StoredTable:
         if version.number == 0:
             raise FileNotFoundError(f"no table has been stored at {self._folder.uri}")
         schema = StructType.fromJson(json.loads(version.schema))
-        paths = self._paths(version, partitions)
+        paths = list(map(glob_literal, self._paths(version, partitions)))
         if not paths:
             return self._spark.createDataFrame([], schema).limit(0)
         encoding = FileFormat(**version.file_format)

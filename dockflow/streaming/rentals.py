@@ -47,7 +47,7 @@ class HourlyRentals(StreamJob):
         days = self._lists.partitions_of(ticks)
         lists = self._lists.read(days).join(ticks, "dt", "left_semi")
         outdated = ticks.where("outdated").select(floor_hour("dt").alias("dt"))
-        hours = station_rentals(Presence.of_lists(lists)).join(outdated, "dt", "left_semi")
+        hours = station_rentals(Presence(lists)).join(outdated, "dt", "left_semi")
         if self.hours.exists():
             hours = hours.unionByName(self.hours.read(days).join(outdated, "dt", "left_anti"))
         self.hours.replace(hours.select("uid", "dt", "rent_count"), days, batch.stamp)
