@@ -13,6 +13,7 @@ from dockflow.functions.numeric import is_finite
 _ID = r" *([0-9]{1,18})(?:\.0)? *"
 _WHOLE_ID = rf"\A{_ID}\z"
 _ID_IN_LIST = rf"(?:\A|,){_ID}(?:,|\z)"
+_COMMA_BEFORE_JUNK = rf",(?!{_ID}(?:,|\z))"
 _WHOLE_NUMBER = r"\A *[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]++)? *\z"
 
 
@@ -49,6 +50,13 @@ def has_id_token(text: ColumnOrName) -> Column:
     return as_column(text).rlike(_ID_IN_LIST)
 
 
+def count_tokens(text: ColumnOrName, only_junk: bool = False) -> Column:
+    """The number of tokens in a comma-separated list, or of those that are not ids."""
+    delimited = F.concat(F.lit(","), null_if_empty(text))
+    pattern = _COMMA_BEFORE_JUNK if only_junk else ","
+    return F.coalesce(F.regexp_count(delimited, F.lit(pattern)), F.lit(0))
+
+
 def file_name(path: ColumnOrName) -> Column:
     """What follows the last slash of a path."""
     return F.substring_index(path, "/", -1)

@@ -12,9 +12,9 @@ from pyspark.ml.regression import GBTRegressionModel, GBTRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.concurrency import side_by_side
 from dockflow.operators.features import RECENT_FEATURES
 from dockflow.operators.usage import profile_cell
+from dockflow.parallelism import side_by_side
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable, store
 
@@ -79,7 +79,7 @@ class BoostedModels:
 
     def predict(self, features: DataFrame) -> DataFrame:
         """Add ``cluster``, ``station_mean`` and ``prediction`` to the rows of known stations."""
-        rows = _with_baselines(features, self.stations)
+        rows = materialize(_with_baselines(features, self.stations))
         columns = [*features.columns, "cluster", "station_mean"]
         clipped = F.greatest("prediction", F.lit(0.0)).alias("prediction")
         parts = (

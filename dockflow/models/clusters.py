@@ -5,7 +5,10 @@ are partitioned. This one draws its k-means++ seeds by a hash of the uid, replac
 runs empty, and goes on until the centres stand still. Only the centres ever leave the executors.
 """
 
+import json
 from dataclasses import dataclass
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
@@ -14,6 +17,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.wallclock import wall_clock
 from dockflow.operators.usage import usage_patterns
 from dockflow.settings import SplitDates
+from dockflow.sources.tables import small_table
 from dockflow.storage.scratch import checkpoint
 
 MIN_RENTALS = 100
@@ -45,76 +49,72 @@ def cluster_stations(
     return cluster_patterns(usage_patterns(training, MIN_RENTALS), clusters)
 
 
+class _Cluster(NamedTuple):
+    """A non-empty cluster, with the member that it offers as the seed of another."""
+
+    number: int
+    lowest_uid: int
+    mean: np.ndarray
+    seed: np.ndarray
+    chance: float
+
+
 def cluster_patterns(patterns: DataFrame, clusters: int) -> Clustering:
-    """Cluster rows of ``uid`` and ``pattern``; into fewer clusters only if too few patterns differ."""
+    """Cluster rows of ``uid`` and ``pattern``, into fewer clusters only if fewer patterns differ."""
     patterns = checkpoint(patterns)
-    centres: list[np.ndarray] = []
+    first = patterns.agg(F.min_by("pattern", F.xxhash64("uid"))).first()[0]
+    centres = [np.array(first or [0.0])]
     for step in range(_MAX_PASSES):
         assigned = _assign(patterns, centres)
         found = _describe_clusters(assigned, step)
-        means = [np.array(cluster.mean) for cluster in found]
-        outsider = max(found, key=lambda cluster: cluster.chance, default=None)
-        if outsider and len(found) < clusters and (not centres or outsider.chance > 0):
-            centres = [*means, np.array(outsider.seed)] if centres else means
-        elif len(means) == len(centres) and all(map(_settled, means, centres)):
+        previous, centres = centres, [cluster.mean for cluster in found]
+        candidates = [cluster for cluster in found if cluster.chance > 0]
+        if candidates and len(found) < clusters:
+            centres.append(max(candidates, key=lambda cluster: cluster.chance).seed)
+        elif all(np.linalg.norm(each.mean - previous[each.number]) < _SETTLED for each in found):
             return _finish(assigned, found)
-        else:
-            centres = means
     raise RuntimeError(f"k-means did not settle within {_MAX_PASSES} passes")
 
 
-def _settled(mean: np.ndarray, centre: np.ndarray) -> bool:
-    return np.linalg.norm(mean - centre) < _SETTLED
-
-
 def _distance_to(centre: Column) -> Column:
     squares = F.zip_with("pattern", centre, lambda mine, its: (mine - its) * (mine - its))
     return F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
 
 
 def _assign(patterns: DataFrame, centres: list[np.ndarray]) -> DataFrame:
-    """Add the ``index`` of the nearest centre and the ``distance`` to it."""
-    if not centres:
-        return patterns.withColumns({"index": F.lit(1), "distance": F.lit(0.0)})
-    distances = F.transform(F.array(*map(F.lit, centres)), _distance_to)
+    """Add the ``number`` of the nearest centre and the ``distance`` to it."""
+    literal = F.from_json(F.lit(json.dumps(np.stack(centres).tolist())), "array<array<double>>")
     nearest = F.array_min("distances")
     return (
-        patterns.withColumn("distances", distances)
-        .withColumns({"index": F.array_position("distances", nearest), "distance": nearest})
+        patterns.withColumn("distances", F.transform(literal, _distance_to))
+        .withColumns({"number": F.array_position("distances", nearest) - 1, "distance": nearest})
         .drop("distances")
     )
 
 
-def _describe_clusters(assigned: DataFrame, step: int) -> list:
-    """One row per non-empty cluster with its mean, its lowest uid and a candidate for a new seed.
-
-    The candidate with the highest ``chance`` is a draw in proportion to squared distance.
-    """
+def _describe_clusters(assigned: DataFrame, step: int) -> list[_Cluster]:
+    """The seed with the highest ``chance`` is a random draw in proportion to squared distance."""
     uniform = (F.pmod(F.xxhash64("uid", F.lit(step)), F.lit(_HASH_RANGE - 1)) + 1) / _HASH_RANGE
     distance = F.col("distance")
     chance = F.when(distance > _SAME_PATTERN, distance * distance / -F.ln(uniform)).otherwise(0.0)
     cells = (
-        assigned.select("index", "uid", chance.alias("chance"), F.posexplode("pattern"))
-        .groupBy("index", "pos")
-        .agg(
-            F.avg("col").alias("mean"),
-            F.max_by("col", F.struct("chance", "uid")).alias("seed"),
-            F.max("chance").alias("chance"),
-            F.min("uid").alias("cluster"),
-        )
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("pos", "mean", "seed")))
-    clusters = cells.groupBy("index", "cluster", "chance").agg(
-        in_order["mean"].alias("mean"), in_order["seed"].alias("seed")
+        assigned.select("number", "uid", chance.alias("chance"), F.posexplode("pattern"))
+        .groupBy("number", "pos")
+        .agg(F.min("uid"), F.avg("col"), F.max_by("col", "chance"), F.max("chance"))
     )
-    return sorted(clusters.collect())
-
-
-def _finish(assigned: DataFrame, found: list) -> Clustering:
-    centres = assigned.sparkSession.createDataFrame(
-        [(cluster["index"], cluster.cluster, cluster.mean) for cluster in found],
-        "index long, cluster long, centre array<double>",
+    found = []
+    for number, rows in groupby(sorted(cells.collect()), key=lambda cell: cell.number):
+        _, _, uids, means, seeds, chances = zip(*rows)
+        found.append(_Cluster(number, uids[0], np.array(means), np.array(seeds), chances[0]))
+    return found
+
+
+def _finish(assigned: DataFrame, found: list[_Cluster]) -> Clustering:
+    centres = small_table(
+        assigned.sparkSession,
+        [(cluster.number, cluster.lowest_uid, cluster.mean.tolist()) for cluster in found],
+        "number long, cluster long, centre array<double>",
     )
-    stations = assigned.drop("distance").join(F.broadcast(centres), "index")
+    stations = assigned.drop("distance").join(F.broadcast(centres), "number")
     stations = stations.withColumn("distance", _distance_to(F.col("centre")))
-    return Clustering(centres.drop("index"), stations.drop("index", "pattern", "centre"))
+    return Clustering(centres.drop("number"), stations.drop("number", "pattern", "centre"))

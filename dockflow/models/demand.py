@@ -6,11 +6,11 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.concurrency import side_by_side
 from dockflow.models.base import apply_model_sets
 from dockflow.models.linear import LinearModels
 from dockflow.models.trees import TreeModels
 from dockflow.operators.features import RECENT_FEATURES, SEASONAL_FEATURES
+from dockflow.parallelism import side_by_side
 from dockflow.storage.table import StoredTable
 
 

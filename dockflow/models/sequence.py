@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import hour_on, wall_clock
 from dockflow.models.recurrent_cell import Network
+from dockflow.parallelism import shuffle_by
+from dockflow.sources.tables import small_table
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable, store
 
@@ -83,8 +85,8 @@ class SequenceModels:
     def stored_at(self, folder: str) -> "SequenceModels":
         """Store one row of weights per cluster, and the stations."""
         rows = [(cluster, weights.tolist()) for cluster, weights in self.weights.items()]
-        spark = self.stations.sparkSession
-        store(spark.createDataFrame(rows, "cluster long, weights array<double>"), f"{folder}/networks")
+        schema = "cluster long, weights array<double>"
+        store(small_table(self.stations.sparkSession, rows, schema), f"{folder}/networks")
         return SequenceModels(store(self.stations, f"{folder}/stations"), self.weights)
 
     def predict(self, hours: DataFrame, since: date) -> DataFrame:
@@ -160,9 +162,8 @@ def _train_one_pass(
         columns = {"cluster": cluster, "days": len(days), "at": range(len(trained)), "value": trained}
         return pd.DataFrame(columns)
 
-    copies = dealt.groupBy("cluster", "shard").applyInPandas(
-        train_shard, "cluster long, days long, at long, value double"
-    )
+    shards = shuffle_by(dealt, "cluster", "shard").groupBy("cluster", "shard")
+    copies = shards.applyInPandas(train_shard, "cluster long, days long, at long, value double")
     mean = F.sum(F.col("value") * F.col("days")) / F.sum("days")
     averaged = {cluster: np.empty_like(vector) for cluster, vector in weights.items()}
     for cluster, at, value in copies.groupBy("cluster", "at").agg(mean).collect():

@@ -5,7 +5,6 @@ of rows. The method is CART (Breiman et al., 1984).
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -27,64 +26,72 @@ class Node(NamedTuple):
     is_leaf: bool
 
 
-@dataclass(frozen=True)
 class Histogram:
-    """Parallel arrays of feature vectors, targets and row counts."""
+    """Entries of feature values, target and row count, coded once so that tallies are cheap.
 
-    features: np.ndarray
-    targets: np.ndarray
-    counts: np.ndarray
+    The distinct values of all features lie end to end on one axis: position ``i`` stands for the
+    value ``values[i]`` of feature ``owners[i]``.
+    """
+
+    def __init__(self, features: np.ndarray, targets: np.ndarray, counts: np.ndarray) -> None:
+        self.features, self.counts = features, counts
+        self.targets, target_codes = np.unique(targets, return_inverse=True)
+        values, codes = zip(*(np.unique(column, return_inverse=True) for column in features.T))
+        sizes = [len(distinct) for distinct in values]
+        self.values, self.owners = np.concatenate(values), np.repeat(range(len(sizes)), sizes)
+        positions = np.column_stack(codes) + np.cumsum([0, *sizes[:-1]])
+        self._cells = positions * len(self.targets) + target_codes[:, None]
 
-    def subset(self, keep: np.ndarray) -> "Histogram":
-        """The entries for which ``keep`` is true."""
-        return Histogram(self.features[keep], self.targets[keep], self.counts[keep])
+    def tally(self, entries: np.ndarray) -> np.ndarray:
+        """The rows of some entries, counted by position and target."""
+        weights = np.repeat(self.counts[entries], self._cells.shape[1])
+        cells = len(self.values) * len(self.targets)
+        return np.bincount(self._cells[entries].ravel(), weights, cells).reshape(len(self.values), -1)
 
 
 def grow(histogram: Histogram, max_depth: int, criterion: str) -> Iterator[Node]:
     """All nodes of the tree, inner ones included. Unbounded sides of a box are NaN."""
     unbounded = np.full(histogram.features.shape[1], np.nan)
-    pending = [("T", unbounded, unbounded, histogram)]
+    pending = [("T", unbounded, unbounded, np.arange(len(histogram.counts)))]
     while pending:
         path, low, high, entries = pending.pop()
-        split = _best_split(entries, criterion) if len(path) <= max_depth else None
-        value = _centre(entries, criterion)
-        yield Node(path, low, high, int(entries.counts.sum()), value, split is None)
+        tally = histogram.tally(entries)
+        split = _best_split(histogram, tally, criterion) if len(path) <= max_depth else None
+        rows = tally[histogram.owners == 0].sum(axis=0)
+        value = _centre(histogram.targets, rows, criterion)
+        yield Node(path, low, high, int(rows.sum()), value, split is None)
         if split is not None:
             feature, threshold = split
-            left = entries.features[:, feature] <= threshold
+            left = histogram.features[entries, feature] <= threshold
             axis = np.arange(len(low)) == feature
-            pending.append((path + "L", low, np.where(axis, threshold, high), entries.subset(left)))
-            pending.append((path + "R", np.where(axis, threshold, low), high, entries.subset(~left)))
+            pending.append((path + "L", low, np.where(axis, threshold, high), entries[left]))
+            pending.append((path + "R", np.where(axis, threshold, low), high, entries[~left]))
 
 
-def _centre(entries: Histogram, criterion: str) -> float:
+def _centre(targets: np.ndarray, rows: np.ndarray, criterion: str) -> float:
     if criterion == "squared":
-        return float(np.average(entries.targets, weights=entries.counts))
-    order = np.argsort(entries.targets)
-    reached = np.cumsum(entries.counts[order])
-    middle = np.searchsorted(reached, [(reached[-1] + 1) // 2, reached[-1] // 2 + 1])
-    return float(entries.targets[order[middle]].mean())
+        return float(rows @ targets / rows.sum())
+    reached = rows.cumsum()
+    lower, upper = reached.searchsorted([(reached[-1] + 1) // 2, reached[-1] // 2 + 1])
+    return float(targets[lower] + targets[upper]) / 2
 
 
-def _best_split(entries: Histogram, criterion: str) -> tuple[int, float] | None:
+def _best_split(histogram: Histogram, tally: np.ndarray, criterion: str) -> tuple[int, float] | None:
     """The cheapest ``(feature, threshold)``; ties go to the earlier feature and lower threshold."""
-    targets, target_index = np.unique(entries.targets, return_inverse=True)
-    if len(targets) == 1:
+    has_value, has_target = tally.any(axis=1), tally.any(axis=0)
+    owners, values = histogram.owners[has_value], histogram.values[has_value]
+    targets = histogram.targets[has_target]
+    cuts = np.flatnonzero(owners[:-1] == owners[1:])
+    if len(targets) == 1 or len(cuts) == 0:
         return None
+    # The running total passes through all of the node's rows once per feature.
+    running = tally[has_value][:, has_target].cumsum(axis=0)
+    whole = running[-1] / (owners[-1] + 1)
+    left = running[cuts] - owners[cuts, None] * whole
     cost = _absolute_cost if criterion == "absolute" else _squared_cost
-    splits, costs = [], []
-    for feature, column in enumerate(entries.features.T):
-        values, value_index = np.unique(column, return_inverse=True)
-        cells = value_index * len(targets) + target_index
-        table = np.bincount(cells, entries.counts, len(values) * len(targets))
-        up_to = table.reshape(len(values), -1).cumsum(axis=0)
-        left, right = up_to[:-1], up_to[-1] - up_to[:-1]
-        costs.extend(cost(left, targets) + cost(right, targets))
-        splits.extend((feature, threshold) for threshold in (values[:-1] + values[1:]) / 2)
-    if not splits:
-        return None
-    good_enough = min(costs) * (1 + _RELATIVE_TIE[criterion])
-    return next(split for split, total in zip(splits, costs) if total <= good_enough)
+    costs = cost(left, targets) + cost(whole - left, targets)
+    best = cuts[np.argmax(costs <= costs.min() * (1 + _RELATIVE_TIE[criterion]))]
+    return owners[best], (values[best] + values[best + 1]) / 2
 
 
 def _absolute_cost(sides: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -10,6 +10,7 @@ from dockflow.functions.wallclock import fetch_time, floor_hour
 from dockflow.operators.pages import OK, extract_payloads, page_snapshots, validate_pages
 from dockflow.settings import Feed
 from dockflow.sources.feed_json import decode_regions
+from dockflow.storage.scratch import materialize
 
 MINUTES_PER_DAY = 24 * 60
 
@@ -55,18 +56,15 @@ def field_drift(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
         .groupBy("batch_month", F.col("key").alias("field"))
         .agg(F.count("*").alias("present"), F.count("value").alias("filled"))
     )
-    is_total = F.col("field").isNull()
-    places_in_month = F.max(F.when(is_total, F.col("present"))).over(
-        Window.partitionBy("batch_month")
-    )
-    months_with_field = F.count("*").over(Window.partitionBy("field"))
-    all_months = F.count_if(is_total).over(Window.partitionBy())
+    counts = materialize(counts)
+    months = counts.where(F.col("field").isNull()).select("batch_month", "present")
     report = {
-        "share": F.col("present") / places_in_month,
+        "share": F.col("present") / F.col("places"),
         "expected": F.col("field").isin(*feed.fields),
-        "in_all_months": months_with_field == all_months,
+        "in_all_months": F.count("*").over(Window.partitionBy("field")) == months.count(),
     }
-    return counts.withColumns(report).where(~is_total)
+    fields = counts.dropna(subset="field").join(months.toDF("batch_month", "places"), "batch_month")
+    return fields.withColumns(report).drop("places")
 
 
 def regions_by_hour(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:

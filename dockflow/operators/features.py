@@ -13,6 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from dockflow.functions.numeric import is_finite
 from dockflow.functions.wallclock import MICROS_PER_HOUR, day_of, epoch_micros, hour_on, wall_clock
+from dockflow.parallelism import shuffle_by
 from dockflow.schemas import UNDOCKED
 from dockflow.settings import SplitDates
 
@@ -89,7 +90,8 @@ def station_history(history: DataFrame) -> DataFrame:
 
 def build_demand_features(history: DataFrame) -> DataFrame:
     """The rows that demand models learn from and score: rentals, calendar and lagged sums."""
-    return with_lagged_sums(with_calendar(station_history(history)), "rent_count")
+    by_station = shuffle_by(station_history(history), "uid")
+    return with_lagged_sums(with_calendar(by_station), "rent_count")
 
 
 def next_day_features(history: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:
@@ -106,7 +108,7 @@ def next_day_features(history: DataFrame, dates: SplitDates = SplitDates()) -> D
     coming = next_days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
         "uid", hour_on("d", "hour").alias("dt"), F.lit(True).alias("coming")
     )
-    hours = recent.unionByName(coming, allowMissingColumns=True)
+    hours = shuffle_by(recent.unionByName(coming, allowMissingColumns=True), "uid")
     return with_lagged_sums(with_calendar(hours), "rent_count").where("coming").drop("coming")
 
 

@@ -13,7 +13,7 @@ more than a block's worth of any bike or station, however often that one is list
 
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bits import has_slot, only_slot
@@ -57,37 +57,38 @@ class Presence:
 
     @cached_property
     def slots(self) -> DataFrame:
-        """``month``, ``block``, ``size``, ``slot`` and ``dt`` of own and borrowed ticks."""
-        slots = F.posexplode("times").alias("slot", "dt")
-        return self.blocks.select("month", "block", "size", slots).dropna(subset="dt")
+        """``month``, ``block``, ``slot`` and ``dt`` of the blocks' ``own`` and borrowed ticks."""
+        slots = self.blocks.select("*", F.posexplode("times").alias("slot", "dt"))
+        own = F.expr("slot BETWEEN 1 AND size").alias("own")
+        return slots.where("dt IS NOT NULL").select("month", "block", "slot", "dt", own)
 
     @cached_property
     def ticks(self) -> DataFrame:
         """``month``, ``block``, ``slot`` and ``dt`` of every tick, once."""
-        return self.slots.where("slot BETWEEN 1 AND size").drop("size")
+        return self.slots.where("own").drop("own")
 
     @cached_property
     def tokens(self) -> DataFrame:
-        """Per ``block``, ``uid`` and ``token`` as written: its ``bike``, if it spells one, and
-        the slots at which it is ``listed``.
+        """Per ``block``, ``uid`` and ``token`` as written: its ``bike``, if it spells one, the
+        slots at which it is ``listed``, and its number of ``listings`` at the block's own ticks.
 
         The lists of a station and block are brought together while they are still short text, so
         that the far more numerous tokens fold within a task. Rebalancing splits a hot station.
         """
         folded = (
             self.lists.join(self.as_lookup(self.slots), "dt")
-            .select("block", "uid", "slot", "bike_numbers")
+            .select("block", "uid", "slot", "own", "bike_numbers")
             .hint("rebalance", "block", "uid")
-            .select("block", "uid", "slot", list_tokens())
+            .select("block", "uid", "slot", "own", list_tokens())
             .groupBy("block", "uid", "token")
-            .agg(F.bit_or(only_slot("slot")).alias("listed"))
+            .agg(F.bit_or(only_slot("slot")).alias("listed"), F.count_if("own").alias("listings"))
         )
         return materialize(folded.withColumn("bike", parse_id("token")))
 
     @cached_property
     def bikes(self) -> DataFrame:
         """The `tokens` that are bikes. A bike spelled in two ways has a row for each."""
-        return self.tokens.dropna(subset="bike")
+        return self.tokens.where("bike IS NOT NULL")
 
     def hours_with(self, slot_sets: DataFrame) -> DataFrame:
         """Turn ``block``, ``uid`` and a set of ``slots`` into ``uid`` and the hours ``dt`` of those."""
@@ -96,9 +97,9 @@ class Presence:
         matches = slot_sets.join(self.as_lookup(hours), "block").where("slots & in_hour <> 0")
         return matches.select("uid", "dt")
 
-    def absences(self, listed: DataFrame, key: str) -> DataFrame:
-        """``month``, ``key``, ``block`` and ``dt`` of each tick of a month at which a key that
-        occurs in that month is not listed. Only one row per key and block is shuffled.
+    def in_every_block(self, listed: DataFrame, key: str, *also: Column) -> DataFrame:
+        """For each key of a month and every ``block`` of that month, the slots at which the key is
+        ``listed`` by any station, and any further aggregates.
 
         Args:
             listed: `tokens` or `bikes`.
@@ -111,15 +112,13 @@ class Presence:
             .join(self.as_lookup(month_blocks), "month")
             .select(key, F.explode("blocks").alias("block"), F.lit(0).alias("listed"))
         )
-        return (
-            listed.select(key, "block", "listed")
-            .unionByName(unseen)
-            .groupBy(key, "block")
-            .agg(F.bit_or("listed").alias("listed"))
-            .join(self.as_lookup(self.ticks), "block")
-            .where(~has_slot("listed", "slot"))
-            .select("month", key, "block", "dt")
-        )
+        both = listed.unionByName(unseen, allowMissingColumns=True)
+        return both.groupBy(key, "block").agg(F.bit_or("listed").alias("listed"), *also)
+
+    def absences(self, listed: DataFrame, key: str) -> DataFrame:
+        """``month``, ``key``, ``block`` and ``dt`` of each tick that `in_every_block` leaves out."""
+        ticks = self.in_every_block(listed, key).join(self.as_lookup(self.ticks), "block")
+        return ticks.where(~has_slot("listed", "slot")).select("month", key, "block", "dt")
 
 
 def _tick_blocks(lists: DataFrame, across_months: bool) -> DataFrame:

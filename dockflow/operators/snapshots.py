@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.numeric import is_finite
 from dockflow.functions.text import (
+    count_tokens,
     has_id_token,
     id_digits,
     null_if_empty,
@@ -100,8 +101,11 @@ def quality_by_month(snapshots: DataFrame) -> DataFrame:
     distinct = snapshots.groupBy(*SNAPSHOT_COLUMNS).agg(
         F.count("*").alias("copies"), F.count_if(is_late()).alias("late")
     )
-    valid_tokens = F.size(F.filter("bike_numbers", has_id_token))
-    rows = with_types(distinct).withColumn("valid_tokens", valid_tokens)
+    tokens = {
+        "tokens": count_tokens("bike_numbers"),
+        "junk": count_tokens("bike_numbers", only_junk=True),
+    }
+    rows = with_types(distinct.withColumns(tokens))
 
     def total(per_row: Column) -> Column:
         return F.sum(F.coalesce(per_row.cast("bigint"), F.lit(0)) * F.col("copies"))
@@ -113,6 +117,6 @@ def quality_by_month(snapshots: DataFrame) -> DataFrame:
         F.sum(F.col("copies") - 1).alias("repeats"),
         F.sum("late").alias("late_rows"),
         total(counts_read < len(_COUNT_COLUMNS)).alias("bad_counts"),
-        total(F.size("bike_numbers") - F.col("valid_tokens")).alias("junk_tokens"),
-        total(F.col("bikes") != F.col("valid_tokens")).alias("mismatches"),
+        total(F.col("junk")).alias("junk_tokens"),
+        total(F.col("bikes") != F.col("tokens") - F.col("junk")).alias("mismatches"),
     )

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.bits import first_slot_from, has_slot, without
 from dockflow.operators.presence import Presence
+from dockflow.parallelism import shuffle_by
 from dockflow.schemas import UNDOCKED
 
 
@@ -69,7 +70,7 @@ def _with_rivals(bikes: DataFrame) -> DataFrame:
     """Per block, bike and station: the slots at which the bike is ``listed`` there, those at which
     a ``lower`` uid lists it, and those at which it is ``shared`` by any two stations.
     """
-    stations = bikes.repartition("block", "bike").groupBy("block", "bike", "uid")
+    stations = shuffle_by(bikes, "block", "bike").groupBy("block", "bike", "uid")
     bikes = stations.agg(F.bit_or("listed").alias("listed"))
     by_uid = Window.partitionBy("block", "bike").orderBy("uid")
     lower_uids = by_uid.rowsBetween(Window.unboundedPreceding, -1)

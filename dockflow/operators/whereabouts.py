@@ -7,6 +7,7 @@ the listings plus the gaps between them, and are meant for inspection: no other
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.functions.bits import has_slot, only_slot, without
 from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import month_key
 from dockflow.operators.numbering import cell_offsets
@@ -22,8 +23,8 @@ from dockflow.operators.spells import docking_spells
 from dockflow.schemas import UNDOCKED
 from dockflow.storage.scratch import materialize
 
-# Greater than any bike id, which has at most 18 digits.
-_AFTER_ALL_BIKES = 10**18
+# Placeholders come after all bikes, whose ids have at most 18 digits.
+_PLACEHOLDER_RANK = 10**18
 
 
 def token_locations(snapshots: DataFrame) -> DataFrame:
@@ -50,32 +51,17 @@ def timelines(presence: Presence) -> DataFrame:
     A month is ordered by bike, time and station, and ends with the placeholders of empty stations.
     Only a cell is ever sorted: one block of one bike, or the placeholders of one tick.
     """
-    blocks = presence.as_lookup(presence.ticks.select("dt", "month", "block"))
+    blocks = presence.as_lookup(presence.ticks.select("dt", "block"))
     unlisted = presence.absences(presence.bikes, "bike").withColumn("uid", F.lit(UNDOCKED))
-    is_bike = F.col("bike").isNotNull()
-    rows = sightings(presence.lists).join(blocks, "dt").unionByName(unlisted)
-    rows = rows.select(
-        "month",
-        F.coalesce("bike", F.lit(_AFTER_ALL_BIKES)).alias("rank"),
-        F.when(is_bike, F.col("block")).otherwise(F.col("dt")).alias("cell"),
-        "dt",
-        "uid",
-    )
-
-    cell = ["month", "rank", "cell"]
-    first_uid = F.min(F.when(F.col("dt") == F.col("cell"), F.col("uid")))
-    sizes = materialize(rows.groupBy(*cell).agg(F.count("*").alias("size"), first_uid.alias("uid")))
-    ranges = {"high": F.shiftright("rank", 40), "middle": F.shiftright("rank", 20)}
-    offsets = cell_offsets(sizes.withColumns(ranges), ["month"], [*ranges, "rank", "cell"])
-    uid_after = F.lead("uid").over(Window.partitionBy("month", "rank").orderBy("cell"))
-    cells = offsets.join(sizes.select(*cell, uid_after.alias("uid_after")), cell)
-
-    in_cell = Window.partitionBy(*cell).orderBy("dt", "uid")
-    numbered = rows.withColumns(
+    positions = sightings(presence.lists).join(blocks, "dt").unionByName(unlisted.drop("month"))
+    rank = F.coalesce("bike", F.lit(_PLACEHOLDER_RANK))
+    cell = F.when(F.col("bike").isNull(), F.col("dt")).otherwise(F.col("block"))
+    in_cell = Window.partitionBy("rank", "cell").orderBy("dt", "uid")
+    numbered = positions.select(rank.alias("rank"), cell.alias("cell"), "dt", "uid").withColumns(
         {"number": F.row_number().over(in_cell), "next_uid": F.lead("uid").over(in_cell)}
     )
-    bike = F.nullif(F.col("rank"), F.lit(_AFTER_ALL_BIKES))
-    return numbered.join(cells, cell).select(
+    bike = F.nullif(F.col("rank"), F.lit(_PLACEHOLDER_RANK))
+    return numbered.join(_timeline_cells(presence), ["rank", "cell"]).select(
         "month",
         (F.col("offset") + F.col("number")).alias("seq"),
         bike.alias("bike"),
@@ -85,6 +71,34 @@ def timelines(presence: Presence) -> DataFrame:
     )
 
 
+def _timeline_cells(presence: Presence) -> DataFrame:
+    """Each cell's ``offset`` in its month, and the ``uid_after`` it, from the folded sightings."""
+    first_uid = F.min(F.when(has_slot("listed", F.lit(1)), F.col("uid")))
+    bike_cells = presence.in_every_block(
+        presence.bikes,
+        "bike",
+        F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"),
+        F.coalesce(first_uid, F.lit(UNDOCKED)).alias("uid"),
+    ).join(presence.as_lookup(presence.blocks), "block")
+    own_slots = only_slot(F.col("size") + 1) - 2
+    size = F.col("listings") + F.bit_count(without(own_slots, "listed"))
+    placeholders = presence.lists.where(F.col("bike_numbers").isNull()).groupBy("dt").count()
+    cells = bike_cells.select("month", "bike", "block", size, "uid").union(
+        placeholders.select(month_key("dt"), F.lit(_PLACEHOLDER_RANK), "dt", "count", F.lit(None))
+    )
+
+    in_order = Window.partitionBy("month", "rank").orderBy("cell")
+    cells = cells.toDF("month", "rank", "cell", "size", "uid")
+    within_bike = {"upto": F.sum("size").over(in_order), "uid_after": F.lead("uid").over(in_order)}
+    cells = materialize(cells.withColumns(within_bike))
+    # Bikes are ranked through two levels of id ranges, each with at most 2^20 members.
+    ranges = {"high": F.shiftright("rank", 40), "middle": F.shiftright("rank", 20)}
+    bikes = cells.groupBy("month", "rank").agg(F.sum("size").alias("size")).withColumns(ranges)
+    placed = cells.join(cell_offsets(bikes, ["month"], [*ranges, "rank"]), ["month", "rank"])
+    offset = F.col("offset") + F.col("upto") - F.col("size")
+    return placed.select("month", "rank", "cell", offset.alias("offset"), "uid_after")
+
+
 def double_listings(presence: Presence) -> DataFrame:
     """Each ``bike`` and ``dt`` that several stations claim, with their number and their uids."""
     contested = docking_spells(presence).where("contested")

@@ -17,6 +17,7 @@ from dockflow.operators.pages import (
 )
 from dockflow.settings import Feed
 from dockflow.sources.archives import of_months, scan_archives, unzip_pages
+from dockflow.sources.tables import small_table
 from dockflow.storage.formats import GZIP_CSV, PLAIN_CSV
 from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable, store
@@ -44,7 +45,7 @@ class MonthlyBatches:
     def summary(self) -> DataFrame:
         """Per finished ``month``: the run it was ``finished_by``, and its stored row counts."""
         finished = sorted(self.finished().items())
-        months = self._spark.createDataFrame(finished, "month string, finished_by int")
+        months = small_table(self._spark, finished, "month string, finished_by int")
         for name, table in {"snapshot_rows": self.snapshots, "error_rows": self.errors}.items():
             counts = table.read().groupBy("month").agg(F.count("*").alias(name))
             months = months.join(counts, "month", "left")

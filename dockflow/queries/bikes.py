@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.operators import rentals, sketches, whereabouts
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import sightings
+from dockflow.parallelism import use_all_cores
 from dockflow.queries.inputs import snapshots
-from dockflow.sources.tables import use_all_cores
 from dockflow.storage.scratch import new_folder
 from dockflow.storage.table import store
 

@@ -5,12 +5,13 @@ from pyspark.sql import functions as F
 
 from dockflow.operators import crawl_reports
 from dockflow.operators.pages import extract_payloads, validate_pages
+from dockflow.parallelism import use_all_cores
 from dockflow.plans.history import build_station_hours
 from dockflow.plans.ingest import ingest, parse_archives, parse_page_table
 from dockflow.queries.inputs import pages, restored_folder
 from dockflow.settings import Feed
 from dockflow.sources.archives import scan_archives
-from dockflow.sources.tables import read_table, use_all_cores
+from dockflow.sources.tables import read_table
 from dockflow.storage.scratch import new_folder
 
 # Where only a page's fate matters, one field of each place is enough to decode.

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.concurrency import side_by_side
 from dockflow.functions.metrics import bias
 from dockflow.models.demand import DemandModels
 from dockflow.models.estimators import EstimatorModels, SmoothedMean
@@ -10,6 +9,7 @@ from dockflow.models.validation import compare_tree_settings, validate_by_quarte
 from dockflow.operators import features, usage
 from dockflow.operators.evaluation import STANDARD_METRICS, quality_report, score_models
 from dockflow.operators.recommendations import PREDICTIONS, daily_totals
+from dockflow.parallelism import side_by_side
 from dockflow.plans import forecasts, recommender
 from dockflow.queries.inputs import history
 from dockflow.sources.tables import read_table

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.parallelism import use_all_cores
 from dockflow.sources.files import restore_files
-from dockflow.sources.tables import read_table, use_all_cores
+from dockflow.sources.tables import read_table
 from dockflow.storage.scratch import new_folder
 
 

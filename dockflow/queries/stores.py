@@ -2,12 +2,12 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.parallelism import use_all_cores
 from dockflow.plans import maintenance
 from dockflow.plans.history import build_availability_history, build_rental_history, hourly_table
 from dockflow.plans.monthly import export_months, load_batch, load_folder
 from dockflow.queries.bikes import hourly_rentals
 from dockflow.queries.inputs import history, restored_folder, snapshots
-from dockflow.sources.tables import use_all_cores
 from dockflow.storage.scratch import new_folder
 
 

@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import file_name
+from dockflow.sources.tables import small_table
 from dockflow.storage.folders import Folder, glob_literal
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -48,9 +49,9 @@ class FileScan:
     def paths(self) -> DataFrame:
         """The ``path`` of every file, from the listing that Spark already holds."""
         skipped = len(unquote(urlsplit(_encoded(self.root)).path)) + 1
-        paths = [unquote(urlsplit(uri).path)[skipped:] for uri in self.scan.inputFiles()]
-        table = pa.table({"path": pa.array(paths, pa.string())})
-        return self.scan.sparkSession.createDataFrame(table).where(self.wanted(file_name("path")))
+        rows = ((unquote(urlsplit(uri).path)[skipped:],) for uri in self.scan.inputFiles())
+        paths = small_table(self.scan.sparkSession, rows, "path string")
+        return paths.where(self.wanted(file_name("path")))
 
     def empty_files(self) -> DataFrame:
         """``path`` and ``content`` of the zero-length files, which Spark lists but never scans."""

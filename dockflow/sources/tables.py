@@ -1,6 +1,11 @@
 """Reads the input tables from a folder that holds them as ``<name>.parquet``."""
 
+from collections.abc import Iterable
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockflow.schemas import TABLE_SCHEMAS
 
@@ -15,10 +20,8 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder)
 
 
-def use_all_cores(scan: DataFrame) -> DataFrame:
-    """Spread a scan that has too few splits for costly per-row work; leave a wide scan alone.
-
-    Crawled text compresses so well that one split can hold minutes of parsing.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
+    """A few rows as a frame whose size the planner knows and that needs no Python worker."""
+    fields = StructType.fromDDL(schema)
+    records = [dict(zip(fields.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

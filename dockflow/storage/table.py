@@ -85,9 +85,18 @@ class StoredTable:
         return sorted(row[0] for row in rows.select(self._key).distinct().collect())
 
     def folders(self, partitions: Iterable[str] | None = None) -> list[str]:
-        """The folders that hold the current rows. Any other data folder is safe to expire."""
+        """The folders that hold the current rows, for readers that do not use this class."""
         return self._paths(self._current(), partitions)
 
+    def superseded_folders(self) -> list[str]:
+        """The folders of replaced rows and stopped writes, safe to expire while no job is running."""
+        written = {
+            f"{self._folder.uri}/{folder}"
+            for write in self._folder.names_in("data")
+            for [folder] in self._partition_folders(f"data/{write}").values()
+        }
+        return sorted(written - set(self.folders()))
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The rows as they are now, of all or some partitions. Later changes don't affect them."""
         version = self._current()
@@ -140,6 +149,9 @@ class StoredTable:
             keyed = keyed.hint("rebalance", _PARTITION)
         writer = keyed.write.format(self._format.name).options(**self._format.options)
         writer.partitionBy(_PARTITION).save(f"{self._folder.uri}/{target}")
+        return self._partition_folders(target)
+
+    def _partition_folders(self, target: str) -> dict[str, list[str]]:
         prefix = f"{_PARTITION}="
         return {
             unquote(name.removeprefix(prefix)): [f"{target}/{name}"]
