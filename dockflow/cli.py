@@ -12,7 +12,7 @@ from dockflow.plans.ingest import ingest
 from dockflow.queries.catalog import all_queries
 from dockflow.session import build_session
 from dockflow.settings import Feed, SplitDates, Thresholds
-from dockflow.sources.tables import stream_table
+from dockflow.sources.tables import small_table, stream_table
 from dockflow.storage.table import StoredTable, store
 from dockflow.streaming import snapshots as snapshot_jobs
 from dockflow.streaming.alerts import SupplyAlerts
@@ -105,6 +105,16 @@ def _query(spark: SparkSession, options: Namespace) -> DataFrame:
     return store(all_queries()[options.name](spark, options.source), options.output)
 
 
+def _folders(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List a stored table's data folders as CSV, saying which are current and which can expire."""
+    table = StoredTable(spark, options.source)
+    rows = [(folder, True) for folder in table.folders()]
+    rows += [(folder, False) for folder in table.superseded_folders()]
+    listing = small_table(spark, rows, "folder string, current boolean")
+    listing.coalesce(1).write.csv(options.output, header=True)
+    return listing
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dockflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -122,7 +132,8 @@ def _parser() -> ArgumentParser:
     recompute = _option("--recompute", action="store_true", help="replace a stored result")
     models = _option("--models", required=True, help="the models folder of a recommend run")
     keep = _option("--keep", required=True, choices=_SNAPSHOT_STREAMS, help="the table to keep")
-    name = _option("--name", required=True, choices=all_queries(), metavar="NAME", help="%(choices)s")
+    names = sorted(all_queries())
+    name = _option("--name", required=True, choices=names, metavar="NAME", help="%(choices)s")
 
     add("ingest", _ingest, _feed_options, month, resume)
     add("station-hours", _station_hours, _feed_options)
@@ -135,6 +146,7 @@ def _parser() -> ArgumentParser:
     add("watch-snapshots", _watch_snapshots, keep, _stream_options)
     add("watch-rentals", _watch_rentals, models, _recommender_options, _stream_options)
     add("query", _query, name)
+    add("folders", _folders)
     return parser
 
 

@@ -58,7 +58,7 @@ def _relabel(rows: DataFrame, mapping: DataFrame, column: str) -> DataFrame:
 
 
 def _move_nodes(graph: DataFrame, total: int, resolution: float) -> DataFrame | None:
-    """The best ``node`` to ``community`` mapping found, or None if every node is best left alone."""
+    """The best mapping of ``node`` to ``community`` found, or None if no move pays."""
     state = graph.groupBy("node").agg(F.sum("rides").cast("double").alias("degree"))
     state = state.withColumn("community", F.col("node"))
     best, best_modularity, idle_sweeps = None, -math.inf, 0
@@ -73,7 +73,7 @@ def _move_nodes(graph: DataFrame, total: int, resolution: float) -> DataFrame |
             F.count_if(wants_to_move).alias("restless"),
         )
         allowed = (F.col("best.community") < F.col("community")) == (sweep % 2 == 0)
-        chosen = F.when(wants_to_move & allowed, F.col("best.community")).otherwise(F.col("community"))
+        chosen = F.coalesce(F.when(wants_to_move & allowed, F.col("best.community")), "community")
         moved = materialize(options.select("node", "degree", chosen.alias("community")))
 
         modularity = before.get["modularity"]

@@ -21,8 +21,9 @@ def exchange_areas(
     """
     stations = materialize(stations)
     busy = routes_among(stations, routes.where(F.col("rides") >= min_rides))
-    ends = F.greatest("from_uid", "to_uid").alias("high"), F.least("from_uid", "to_uid").alias("low")
-    links = busy.groupBy(*ends).count().where(F.col("count") == 2).drop("count")
+    pairs = busy.select(F.greatest("from_uid", "to_uid"), F.least("from_uid", "to_uid"))
+    directions = pairs.toDF("high", "low").groupBy("high", "low").count()
+    links = directions.where(F.col("count") == 2).drop("count")
     return label_stations(stations, lowest_connected(links).toDF("uid", "area"), "area")
 
 
@@ -67,6 +68,7 @@ def _small_star(links: DataFrame) -> DataFrame:
 
 def _are_stars(links: DataFrame) -> bool:
     """Whether every node that has a lower neighbour has no other link."""
-    ends = links.select(F.stack(F.lit(2), "high", F.lit(True), "low", F.lit(False)).alias("node", "up"))
-    nodes = ends.groupBy("node").agg((F.some("up") & (F.count("*") > 1)).alias("tangled"))
+    ends = links.select(F.posexplode(F.array("high", "low")).alias("end", "node"))
+    tangled = F.some(F.col("end") == 0) & (F.count("*") > 1)
+    nodes = ends.groupBy("node").agg(tangled.alias("tangled"))
     return nodes.where("tangled").isEmpty()

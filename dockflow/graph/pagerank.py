@@ -1,6 +1,6 @@
 """Weighted PageRank.
 
-The scores are proportional to the solution of ``y = 1 + damping * (what y passes along the edges)``.
+The scores are proportional to the solution of ``y = 1 + damping * (what y sends along the edges)``.
 In this form nodes without outgoing edges need no special step: spreading their score evenly only
 rescales the solution.
 

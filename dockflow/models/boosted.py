@@ -73,7 +73,8 @@ class BoostedModels:
 
     def stored_at(self, folder: str) -> "BoostedModels":
         """Store the models in a new folder. The stations go last, and mark the set as complete."""
-        saves = (partial(model.save, _model_path(folder, key)) for key, model in self.models.items())
+        models = self.models.items()
+        saves = (partial(model.save, _model_path(folder, cluster)) for cluster, model in models)
         side_by_side(self.stations.sparkSession, *saves)
         return BoostedModels(store(self.stations, f"{folder}/stations"), self.models)
 

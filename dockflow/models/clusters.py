@@ -60,7 +60,7 @@ class _Cluster(NamedTuple):
 
 
 def cluster_patterns(patterns: DataFrame, clusters: int) -> Clustering:
-    """Cluster rows of ``uid`` and ``pattern``, into fewer clusters only if fewer patterns differ."""
+    """Cluster rows of ``uid`` and ``pattern``; fewer distinct patterns give fewer clusters."""
     patterns = checkpoint(patterns)
     first = patterns.agg(F.min_by("pattern", F.xxhash64("uid"))).first()[0]
     centres = [np.array(first or [0.0])]

@@ -72,7 +72,8 @@ class EstimatorModels(ModelSet):
         schema = StructType(list(rows.schema)).add(output, "double")
         # Fresh column identities keep the two sides apart when the models stem from the same rows.
         models = self.table.toDF(*self.table.columns)
-        return rows.groupBy(*self.keys).cogroup(models.groupBy(*self.keys)).applyInArrow(score, schema)
+        matched = rows.groupBy(*self.keys).cogroup(models.groupBy(*self.keys))
+        return matched.applyInArrow(score, schema)
 
 
 class SmoothedMean:

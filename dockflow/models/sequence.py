@@ -91,7 +91,7 @@ class SequenceModels:
 
     def predict(self, hours: DataFrame, since: date) -> DataFrame:
         """``uid``, ``dt``, ``rent_count``, ``cluster``, ``station_mean`` and ``prediction`` for the
-        hourly rows of known stations from a day on. A prediction uses only the rows of earlier days.
+        hourly rows of known stations from a day on. A prediction uses only earlier days.
         """
         weights = self.weights
         needed = hours.where(F.col("dt") >= wall_clock(since - timedelta(days=DAYS_BACK)))
@@ -118,7 +118,7 @@ class SequenceModels:
 
 
 def _days_with_week_before(hours: DataFrame) -> DataFrame:
-    """Per station and day: its 24 ``counts`` (null if unobserved) and those of the ``week`` before."""
+    """Per station and day: its 24 ``counts``, null if unobserved, and the ``week`` before."""
     per_hour = (F.sum(F.when(F.col("hour") == hour, F.col("rent_count"))) for hour in range(HOURS))
     days = hours.groupBy("uid", "d", "dayofweek").agg(
         F.array(*per_hour).cast("array<double>").alias("counts")
@@ -159,8 +159,8 @@ def _train_one_pass(
         cluster, shard = key
         random = np.random.default_rng([number, shard])
         trained = _descend(weights[cluster], days.sort_values(["uid", "d"]), settings, random)
-        columns = {"cluster": cluster, "days": len(days), "at": range(len(trained)), "value": trained}
-        return pd.DataFrame(columns)
+        copy = pd.DataFrame({"at": range(len(trained)), "value": trained})
+        return copy.assign(cluster=cluster, days=len(days))
 
     shards = shuffle_by(dealt, "cluster", "shard").groupBy("cluster", "shard")
     copies = shards.applyInPandas(train_shard, "cluster long, days long, at long, value double")

@@ -46,7 +46,8 @@ class Histogram:
         """The rows of some entries, counted by position and target."""
         weights = np.repeat(self.counts[entries], self._cells.shape[1])
         cells = len(self.values) * len(self.targets)
-        return np.bincount(self._cells[entries].ravel(), weights, cells).reshape(len(self.values), -1)
+        rows = np.bincount(self._cells[entries].ravel(), weights, cells)
+        return rows.reshape(len(self.values), -1)
 
 
 def grow(histogram: Histogram, max_depth: int, criterion: str) -> Iterator[Node]:
@@ -76,7 +77,9 @@ def _centre(targets: np.ndarray, rows: np.ndarray, criterion: str) -> float:
     return float(targets[lower] + targets[upper]) / 2
 
 
-def _best_split(histogram: Histogram, tally: np.ndarray, criterion: str) -> tuple[int, float] | None:
+def _best_split(
+    histogram: Histogram, tally: np.ndarray, criterion: str
+) -> tuple[int, float] | None:
     """The cheapest ``(feature, threshold)``; ties go to the earlier feature and lower threshold."""
     has_value, has_target = tally.any(axis=1), tally.any(axis=0)
     owners, values = histogram.owners[has_value], histogram.values[has_value]

@@ -23,7 +23,7 @@ from dockflow.models.tree_growth import CRITERIA, Histogram, grow
 
 @dataclass(frozen=True)
 class TreeModels(ModelSet):
-    """One row per leaf: the keys, ``leaf``, each feature's ``_lo`` and ``_hi``, ``n``, ``value``."""
+    """One row per leaf: keys, ``leaf``, each feature's ``_lo`` and ``_hi``, ``n``, ``value``."""
 
     @classmethod
     def fit(
@@ -77,8 +77,8 @@ def grow_nodes(
     columns = [*keys, *features, target]
     histograms = complete_rows(rows, columns).groupBy(*columns).count()
     bounds = ", ".join(f"`{name}_lo` double, `{name}_hi` double" for name in features)
-    node_fields = StructType.fromDDL(f"leaf string, {bounds}, n long, value double, is_leaf boolean")
-    schema = StructType([*histograms.select(*keys).schema, *node_fields])
+    node_fields = f"leaf string, {bounds}, n long, value double, is_leaf boolean"
+    schema = StructType([*histograms.select(*keys).schema, *StructType.fromDDL(node_fields)])
     names = schema.names
 
     def grow_one(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
@@ -99,4 +99,5 @@ def grow_nodes(
 def leaves_at_depth(nodes: DataFrame, max_depth: Column) -> DataFrame:
     """Cut trees back to a depth. Growth is greedy, so that is the tree grown only that deep."""
     depth = F.length("leaf") - 1
-    return nodes.where((depth == max_depth) | (F.col("is_leaf") & (depth < max_depth))).drop("is_leaf")
+    ends_earlier = F.col("is_leaf") & (depth < max_depth)
+    return nodes.where((depth == max_depth) | ends_earlier).drop("is_leaf")

@@ -72,17 +72,17 @@ def daily_supply_and_demand(availability: DataFrame, rentals: DataFrame) -> Data
     return days.withColumn("rentals_per_bike", F.try_divide("rentals", "mean_bikes"))
 
 
-def stockouts(snapshots: DataFrame) -> DataFrame:
-    """One row per run of zero readings of a station within a month, and when it was refilled.
+def stockouts(snapshots: DataFrame, column: str = "bikes") -> DataFrame:
+    """One row per run of zeros in a station's ``column`` within a month, and when it ended.
 
     Junk counts and missed fetches neither end nor extend a run. Rows are reduced to one reading
     per station and fetch first, so a window holds at most a month's ticks.
     """
-    rows = with_types(snapshots.select("uid", "dt", "bikes")).dropna(subset=["uid", "dt"])
-    readings = rows.groupBy("uid", "dt").agg(F.max("bikes").alias("bikes")).dropna(subset="bikes")
+    rows = with_types(snapshots.select("uid", "dt", column)).dropna(subset=["uid", "dt"])
+    readings = rows.groupBy("uid", "dt").agg(F.max(column).alias("stock")).dropna(subset="stock")
     in_order = Window.partitionBy("uid", "month").orderBy("dt")
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    empty = F.col("bikes") == 0
+    empty = F.col("stock") == 0
     # A run and the reading that ends it have seen the same number of earlier non-zero readings.
     runs = (
         readings.withColumn("month", month_key("dt"))

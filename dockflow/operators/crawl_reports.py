@@ -41,7 +41,7 @@ def day_coverage(validated: DataFrame, minutes_per_fetch: int = 10) -> DataFrame
 
 
 def place_fields(pages: DataFrame, key: str, feed: Feed = Feed()) -> DataFrame:
-    """Every key of every place as a row of the page's ``key``, ``position``, ``field``, ``value``."""
+    """One row of the page's ``key``, ``position``, ``field`` and ``value`` per key of a place."""
     places = page_snapshots(validate_pages(pages, replace(feed, fields=())), [key])
     return places.select(key, "position", F.explode("place").alias("field", "value"))
 

@@ -26,9 +26,12 @@ def score_models(
     Further aggregates over the same groups can be given in ``also``.
     """
     models = [F.col(name).alias(name.removesuffix("_prediction")) for name in PREDICTIONS]
-    rows = predictions.unpivot(predictions.drop(*PREDICTIONS).columns, models, "model", "prediction")
+    shared = predictions.drop(*PREDICTIONS).columns
+    rows = predictions.unpivot(shared, models, "model", "prediction")
     actual, predicted = F.col("rent_count"), F.col("prediction")
-    scores = (snap_to_zero(metric(actual, predicted)).alias(name) for name, metric in metrics.items())
+    scores = (
+        snap_to_zero(metric(actual, predicted)).alias(name) for name, metric in metrics.items()
+    )
     return rows.groupBy(*by, "model").agg(F.count("*").alias("n"), *scores, *also)
 
 

@@ -17,11 +17,11 @@ _Z_95 = 1.96
 
 
 def staff_movements(moves: DataFrame) -> DataFrame:
-    """From `group_moves`, the bikes ``delivered`` to and ``removed`` from each ``uid`` on day ``d``."""
+    """The bikes that `group_moves` ``delivered`` to and ``removed`` from a ``uid`` on day ``d``."""
     zero = F.lit(0).cast("bigint")
-    ends = F.stack(
-        F.lit(2), "to_uid", day_of("ended"), "bikes", zero, "from_uid", day_of("started"), zero, "bikes"
-    )
+    arrival = "to_uid", day_of("ended"), "bikes", zero
+    departure = "from_uid", day_of("started"), zero, "bikes"
+    ends = F.stack(F.lit(2), *arrival, *departure)
     return (
         moves.select(ends.alias("uid", "d", "delivered", "removed"))
         .groupBy("uid", "d")
@@ -70,7 +70,8 @@ def delivery_effect(flagged: DataFrame, movements: DataFrame) -> DataFrame:
 
     n, controls = F.col("treated"), F.col("controls")
     pooled_variance = F.try_divide(total(F.col("scatter")), total(n + controls - 2))
-    variance = F.try_divide(pooled_variance * total(n + F.try_divide(n * n, controls)), total(n) ** 2)
+    weights = total(n + F.try_divide(n * n, controls))
+    variance = F.try_divide(pooled_variance * weights, total(n) ** 2)
     effects = dates.groupBy("need").agg(
         total(n).alias("supplied_days"),
         total(controls).alias("control_days"),

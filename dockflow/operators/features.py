@@ -113,7 +113,7 @@ def next_day_features(history: DataFrame, dates: SplitDates = SplitDates()) -> D
 
 
 def with_split(features: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:
-    """Add ``split``. Call it on finished features, so that test hours see the history before them."""
+    """Add ``split`` to finished features, whose test hours have seen the history before them."""
     dt = F.col("dt")
     in_test = (dt > wall_clock(dates.test_start)) & (dt < wall_clock(dates.test_end))
     split = F.when(dt < wall_clock(dates.train_end), TRAIN).when(in_test, TEST).otherwise(NEITHER)

@@ -64,7 +64,7 @@ def validate_archive_pages(members: DataFrame, feed: Feed = Feed()) -> DataFrame
     unopened, no_members = ~F.col("readable"), F.col("fname").isNull()
     outcome = {
         "stage": F.when(unopened, "open_archive").when(no_members, OK).otherwise(F.col("stage")),
-        "error": F.when(unopened, "the file is not a readable ZIP").when(~no_members, F.col("error")),
+        "error": F.when(unopened, "not a readable ZIP file").when(~no_members, F.col("error")),
     }
     return validate_pages(members, feed).withColumns(outcome).drop("readable")
 

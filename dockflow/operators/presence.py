@@ -91,7 +91,7 @@ class Presence:
         return self.tokens.where("bike IS NOT NULL")
 
     def hours_with(self, slot_sets: DataFrame) -> DataFrame:
-        """Turn ``block``, ``uid`` and a set of ``slots`` into ``uid`` and the hours ``dt`` of those."""
+        """Turn ``block``, ``uid`` and a set of ``slots`` into ``uid`` and their hours ``dt``."""
         hours = self.ticks.groupBy("block", floor_hour("dt").alias("dt"))
         hours = hours.agg(F.bit_or(only_slot("slot")).alias("in_hour"))
         matches = slot_sets.join(self.as_lookup(hours), "block").where("slots & in_hour <> 0")
@@ -116,7 +116,7 @@ class Presence:
         return both.groupBy(key, "block").agg(F.bit_or("listed").alias("listed"), *also)
 
     def absences(self, listed: DataFrame, key: str) -> DataFrame:
-        """``month``, ``key``, ``block`` and ``dt`` of each tick that `in_every_block` leaves out."""
+        """``month``, ``key``, ``block`` and ``dt`` of each tick at which a key is not listed."""
         ticks = self.in_every_block(listed, key).join(self.as_lookup(self.ticks), "block")
         return ticks.where(~has_slot("listed", "slot")).select("month", key, "block", "dt")
 

@@ -54,11 +54,12 @@ def bikes_needed() -> Column:
 def flag_shortages(daily: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Add ``pct``, the bikes needed relative to seasonal demand, and the 0/1 ``recommendation``."""
     rated = daily.withColumn("pct", ratio(bikes_needed(), F.ceil("global_prediction")))
-    return rated.withColumn("recommendation", _exceeds(thresholds.count, thresholds.pct).cast("int"))
+    short = _exceeds(thresholds.count, thresholds.pct)
+    return rated.withColumn("recommendation", short.cast("int"))
 
 
 def delivery_list(flagged: DataFrame) -> DataFrame:
-    """The recommended station-days with ``bikes_to_supply``, and each day's order of ``priority``."""
+    """The recommended station-days with ``bikes_to_supply`` and their ``priority`` in the day."""
     shortages = flagged.where(F.col("recommendation") == 1)
     shortages = materialize(shortages.select("d", "uid", "unmet_demand", "pct"))
     shortages = shortages.withColumn("rank", -bikes_needed())

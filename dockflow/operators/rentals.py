@@ -22,7 +22,15 @@ def departures(presence: Presence) -> DataFrame:
 
 def station_rentals(presence: Presence) -> DataFrame:
     """``rent_count`` for every ``uid`` and hour ``dt`` in which the station was observed."""
-    return _count_by_hour(departures(presence), presence.hours_with(_observed_slots(presence)))
+    return count_in_observed_hours(presence, departures(presence))
+
+
+def count_in_observed_hours(presence: Presence, events: DataFrame, **counts: Column) -> DataFrame:
+    """Count the events that meet each condition, for every observed ``uid`` and hour ``dt``.
+
+    Unless a condition is given for it, ``rent_count`` counts every event.
+    """
+    return _count_by_hour(events, presence.hours_with(_observed_slots(presence)), **counts)
 
 
 def infer_hourly_rentals(snapshots: DataFrame) -> DataFrame:
@@ -43,29 +51,24 @@ def continuous_hourly_rentals(snapshots: DataFrame) -> DataFrame:
     """
     presence = Presence.of(snapshots, across_months=True)
     crosses_months = month_key("dt") != month_key("next_dt")
-    observed = presence.hours_with(_observed_slots(presence))
-    return _count_by_hour(departures(presence), observed, recovered=crosses_months.cast("int"))
+    return count_in_observed_hours(presence, departures(presence), recovered=crosses_months)
 
 
 def net_flow(presence: Presence) -> DataFrame:
     """Rentals, returns, their difference and its running ``day_balance`` per station and hour."""
     both_ends = F.stack(
-        F.lit(2), "first_dt", "previous_uid", F.lit(0), "last_dt", "next_uid", F.lit(1)
+        F.lit(2), "first_dt", "previous_uid", F.lit(False), "last_dt", "next_uid", F.lit(True)
     ).alias("dt", "other_uid", "leaving")
     events = docking_spells(presence).select("uid", both_ends).where("other_uid <> uid")
-    observed, leaving = presence.hours_with(_observed_slots(presence)), F.col("leaving")
-    hours = _count_by_hour(events, observed, rent_count=leaving, return_count=1 - leaving)
+    leaving = F.col("leaving")
+    hours = count_in_observed_hours(presence, events, rent_count=leaving, return_count=~leaving)
     day_so_far = Window.partitionBy("uid", day_of("dt")).orderBy("dt")
     flow = hours.withColumn("net_flow", F.col("return_count") - F.col("rent_count"))
     return flow.withColumn("day_balance", F.sum("net_flow").over(day_so_far))
 
 
 def _count_by_hour(events: DataFrame, hours: DataFrame, **counts: Column) -> DataFrame:
-    """Sum ``counts`` over events by station and hour, with zeros for the other given hours.
-
-    Unless it is given, ``rent_count`` counts every event.
-    """
-    counts = {"rent_count": F.lit(1), **counts}
+    counts = {"rent_count": F.lit(1)} | {name: value.cast("int") for name, value in counts.items()}
     counted = events.withColumns(counts).select("uid", floor_hour("dt").alias("dt"), *counts)
     zeros = hours.withColumns(dict.fromkeys(counts, F.lit(0)))
     sums = (F.sum(name).alias(name) for name in counts)

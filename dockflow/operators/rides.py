@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import floor_hour, seconds_between
 from dockflow.operators.presence import Presence
-from dockflow.operators.rentals import departures
+from dockflow.operators.rentals import count_in_observed_hours, departures
 from dockflow.operators.spells import docking_spells
 from dockflow.storage.scratch import materialize
 
@@ -101,6 +101,27 @@ def moves_beside_rentals(presence: Presence, min_bikes: int = MIN_BULK_BIKES) ->
     return joined.select(*moves.columns, "hour_rentals")
 
 
+def rentals_by_cause(presence: Presence, min_bikes: int = MIN_BULK_BIKES) -> DataFrame:
+    """Split each hourly ``rent_count`` into ``double_listed``, ``staff_moved`` and ``customers``.
+
+    A double listing is a step to another station within one tick, and a staff move is the start of
+    a ride in `group_moves`. What remains is a cleaner label for demand models.
+    """
+    rides = materialize(reconstruct_rides(presence))
+    moves = group_moves(rides, min_bikes).drop("bikes")
+    moved = rides.join(moves, moves.columns).select("bike", "started", "from_uid", F.lit(True))
+    key = ["bike", "dt", "uid"]
+    events = departures(presence).join(moved.toDF(*key, "moved"), key, "left")
+    same_tick, by_staff = F.col("next_dt") == F.col("dt"), F.col("moved").isNotNull()
+    return count_in_observed_hours(
+        presence,
+        events,
+        double_listed=same_tick,
+        staff_moved=~same_tick & by_staff,
+        customers=~same_tick & ~by_staff,
+    )
+
+
 def _bike_month() -> WindowSpec:
     return Window.partitionBy("month", "bike").orderBy("first_dt")
 

@@ -20,13 +20,14 @@ _TRACKED_DESTINATIONS = 384
 
 
 def monthly_bike_sketches(snapshots: DataFrame) -> DataFrame:
-    """Per ``uid`` and month (``period``): exact ``sightings`` and a HyperLogLog ``sketch`` of bikes.
+    """Per ``uid`` and month (``period``): its ``sightings`` and a HyperLogLog ``sketch`` of bikes.
 
     A parked bike is listed again at every fetch, so equal tokens are counted first and only the
     remainder is parsed and hashed.
     """
     listings = station_listings(snapshots).withColumn("period", month_key("dt"))
-    tokens = listings.select("uid", "period", list_tokens()).groupBy("uid", "period", "token").count()
+    tokens = listings.select("uid", "period", list_tokens())
+    tokens = tokens.groupBy("uid", "period", "token").count()
     return with_bike_ids(tokens).groupBy("uid", "period").agg(
         F.sum("count").alias("sightings"),
         F.hll_sketch_agg("bike", _HLL_LOG_REGISTERS).alias("sketch"),
@@ -45,7 +46,7 @@ def distinct_bike_estimates(sketches: DataFrame) -> DataFrame:
 
 
 def duration_percentiles(rides: DataFrame, percents: Sequence[int] = (50, 90, 99)) -> DataFrame:
-    """Per ``from_uid``, its ``rides`` and a column such as ``p90`` for each percentile of seconds."""
+    """Per ``from_uid``, its ``rides`` and each percentile of their seconds, such as ``p90``."""
     quantiles = [percent / 100 for percent in percents]
     summary = rides.groupBy("from_uid").agg(
         F.count("*").alias("rides"),

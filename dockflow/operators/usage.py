@@ -39,7 +39,7 @@ def usage_profiles(history: DataFrame) -> DataFrame:
     observed = (
         station_history(history)
         .groupBy("uid", profile_cell().alias("cell"))
-        .agg(F.struct(F.count("*").alias("hours"), F.sum("rent_count").alias("total")).alias("seen"))
+        .agg(F.struct(F.count("*").alias("n"), F.sum("rent_count").alias("total")).alias("seen"))
         .groupBy("uid")
         .agg(F.map_from_entries(F.collect_list(F.struct("cell", "seen"))).alias("seen"))
     )
@@ -49,9 +49,9 @@ def usage_profiles(history: DataFrame) -> DataFrame:
         "uid",
         (F.col("cell") >= 24).alias("weekend"),
         (F.col("cell") % 24).alias("hour"),
-        F.coalesce(seen["hours"], F.lit(0)).alias("observed"),
+        F.coalesce(seen["n"], F.lit(0)).alias("observed"),
         F.coalesce(seen["total"], F.lit(0)).alias("rentals"),
-        F.coalesce(seen["total"] / seen["hours"], F.lit(0.0)).alias("mean_rentals"),
+        F.coalesce(seen["total"] / seen["n"], F.lit(0.0)).alias("mean_rentals"),
     )
     station_total = F.sum("mean_rentals").over(Window.partitionBy("uid"))
     return cells.withColumn("share", F.try_divide("mean_rentals", station_total))

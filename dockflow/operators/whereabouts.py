@@ -109,7 +109,7 @@ def double_listings(presence: Presence) -> DataFrame:
 
 
 def fleet_by_tick(presence: Presence) -> DataFrame:
-    """At each tick: the month's ``fleet``, and how many are ``docked``, ``undocked``, ``under_way``.
+    """Per tick, the month's ``fleet`` and the bikes ``docked``, ``undocked`` and ``under_way``.
 
     A bike is under way if it is undocked between its first and last sighting of the month. Each
     spell and each bike's span of service adds 1 where it starts and takes 1 away after it ends, so
@@ -147,7 +147,7 @@ def fleet_by_tick(presence: Presence) -> DataFrame:
 
 
 def distinct_keys_by_month(snapshots: DataFrame) -> DataFrame:
-    """Per month, the distinct ticks, bikes and stations, and the bikes and stations that are new."""
+    """Per month, the distinct ticks, bikes and stations, and the new bikes and stations."""
     listings = station_listings(snapshots).withColumn("month", month_key("dt"))
     tokens = listings.select("month", list_tokens()).distinct()
     bikes = tokens.select("month", parse_id("token").alias("key")).distinct()

@@ -65,7 +65,7 @@ def forecast_with_boosting(
     dates: SplitDates = SplitDates(),
     settings: BoostingSettings = BoostingSettings(),
 ) -> DataFrame:
-    """Train boosted trees per cluster; store the ``models``, the ``forecast`` and its ``errors``."""
+    """Train boosted trees per cluster; store ``models``, ``forecast`` and ``errors``."""
     training = features_for_training(history, dates)
     models = BoostedModels.fit(training, _describe_stations(history, dates), settings)
     forecast = models.stored_at(f"{output}/models").predict(features_for_testing(history, dates))

@@ -24,7 +24,7 @@ def hourly_table(spark: SparkSession, path: str) -> StoredTable:
 def build_rental_history(
     spark: SparkSession, source: str, path: str, recompute: bool = False
 ) -> DataFrame:
-    """The hourly rentals at ``path``, inferred from the monthly files under ``source`` if needed."""
+    """The hourly rentals at ``path``, built if need be from the files under ``source``."""
 
     def compute() -> DataFrame:
         return infer_hourly_rentals(read_snapshots(spark, source, ["uid", "dt", "bike_numbers"]))
@@ -35,7 +35,7 @@ def build_rental_history(
 def build_availability_history(
     spark: SparkSession, source: str, path: str, recompute: bool = False
 ) -> DataFrame:
-    """The hourly availability at ``path``, built from the monthly files under ``source`` if needed."""
+    """The hourly availability at ``path``, built if need be from the files under ``source``."""
 
     def compute() -> DataFrame:
         columns = ["uid", "dt", "bikes", "bike_racks"]

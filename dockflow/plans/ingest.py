@@ -94,7 +94,7 @@ def parse_archives(archives: DataFrame, feed: Feed = Feed()) -> DataFrame:
 
 
 def archive_snapshots(pages: DataFrame) -> DataFrame:
-    """The rows of the monthly snapshot files. If all keys are kept, ``place`` holds them as JSON."""
+    """The rows of the monthly snapshot files. If all keys are kept, ``place`` is their JSON."""
     snapshots = page_snapshots(pages, ["month"]).drop("position")
     maps = [name for name, data_type in snapshots.dtypes if data_type.startswith("map")]
     return snapshots.withColumns({name: F.to_json(name) for name in maps})

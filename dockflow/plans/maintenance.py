@@ -52,11 +52,11 @@ def merge_rental_history(path: str, rentals: DataFrame) -> DataFrame:
         .when(F.col("rent_count").isNull(), "inserted")
         .otherwise("updated")
     )
-    merged = history.read(touched).join(rentals, _HOUR_KEY, "full").select(
-        *_HOUR_KEY, F.coalesce("new_count", "rent_count").alias("rent_count"), outcome.alias("outcome")
-    )
-    history.replace(merged, touched)
-    return history.read(touched).unionByName(history.read(untouched).withColumn("outcome", F.lit("kept")))
+    count = F.coalesce("new_count", "rent_count").alias("rent_count")
+    matched = history.read(touched).join(rentals, _HOUR_KEY, "full")
+    history.replace(matched.select(*_HOUR_KEY, count, outcome.alias("outcome")), touched)
+    kept = history.read(untouched).withColumn("outcome", F.lit("kept"))
+    return history.read(touched).unionByName(kept)
 
 
 def upsert_availability(snapshots: DataFrame, path: str) -> DataFrame:

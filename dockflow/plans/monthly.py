@@ -78,7 +78,8 @@ def export_months(snapshots: DataFrame, output: str) -> DataFrame:
     Returns all published months, loaded back and typed.
     """
     rows = snapshots.select(month_key("dt").alias("month"), *SNAPSHOT_COLUMNS)
-    rows = rows.withColumns({name: null_if_empty(name) for name, kind in rows.dtypes if kind == "string"})
+    texts = [name for name, data_type in rows.dtypes if data_type == "string"]
+    rows = rows.withColumns({name: null_if_empty(name) for name in texts})
     table = MonthlyBatches(snapshots.sparkSession, output).snapshots
     table.replace(rows, table.partitions_of(rows))
     return with_types(table.read())

@@ -55,7 +55,8 @@ FROM ({_PLACES})"""
 PARSE_PAGES = f"SELECT * EXCLUDE (batch_month) FROM ({PAGE_SNAPSHOTS_BY_BATCH})"
 
 _FIELDS = f"""
-SELECT *, place ->> field AS value FROM (SELECT *, unnest(json_keys(place)) AS field FROM ({_PLACES}))"""
+SELECT *, place ->> field AS value
+FROM (SELECT *, unnest(json_keys(place)) AS field FROM ({_PLACES}))"""
 
 FEED_SCHEMA_DRIFT = f"""
 WITH months AS (SELECT batch_month, count(*) AS total FROM ({_PLACES}) GROUP BY batch_month)

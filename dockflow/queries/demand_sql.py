@@ -78,7 +78,8 @@ def _tree_level(depth: int) -> str:
 cuts{depth} AS (
   SELECT uid, leaf, feature,
          (seen + lead(seen) OVER (PARTITION BY uid, leaf, feature ORDER BY seen)) / 2 AS cut
-  FROM (SELECT DISTINCT uid, leaf, unnest([1, 2, 3]) AS feature, unnest(x) AS seen FROM level{depth})
+  FROM (SELECT DISTINCT uid, leaf, unnest([1, 2, 3]) AS feature, unnest(x) AS seen
+        FROM level{depth})
   SEMI JOIN (SELECT uid, leaf FROM level{depth} GROUP BY ALL HAVING min(y) < max(y))
   USING (uid, leaf) QUALIFY cut IS NOT NULL),
 sides{depth} AS (
@@ -88,7 +89,8 @@ best{depth} AS (
   SELECT uid, leaf, feature, cut FROM sides{depth}
   JOIN (SELECT * EXCLUDE (y), median(y) AS middle FROM sides{depth} GROUP BY ALL)
   USING (uid, leaf, feature, cut, goes_left) GROUP BY uid, leaf, feature, cut
-  QUALIFY row_number() OVER (PARTITION BY uid, leaf ORDER BY sum(abs(y - middle)), feature, cut) = 1),
+  QUALIFY row_number() OVER (
+    PARTITION BY uid, leaf ORDER BY sum(abs(y - middle)), feature, cut) = 1),
 level{depth + 1} AS MATERIALIZED (
   SELECT uid, x, y, {bounds},
          leaf || CASE WHEN cut IS NULL THEN '' WHEN x[feature] <= cut THEN 'L' ELSE 'R' END AS leaf
@@ -103,7 +105,8 @@ WITH level0 AS MATERIALIZED (
          {", ".join(f"NULL::DOUBLE AS {bound}" for bound in _BOUNDS)}
   FROM ({_TRAINING})),
 {",".join(map(_tree_level, range(4)))}
-SELECT uid, leaf, {", ".join(_BOUNDS)}, count(*) AS n, median(y) AS value FROM level4 GROUP BY ALL"""
+SELECT uid, leaf, {", ".join(_BOUNDS)}, count(*) AS n, median(y) AS value
+FROM level4 GROUP BY ALL"""
 
 _MOMENTS = ", ".join(
     f"count(*) * sum({p} * {q}) - sum({p}) * sum({q}) AS {p}_{q}"

@@ -29,6 +29,11 @@ def bulk_moves(spark: SparkSession, tables: str) -> DataFrame:
     return rides.moves_beside_rentals(Presence.of(snapshots(spark, tables)))
 
 
+def hourly_customer_rentals(spark: SparkSession, tables: str) -> DataFrame:
+    """Hourly rentals with the false ones, from double listings and staff moves, set apart."""
+    return rides.rentals_by_cause(Presence.of(snapshots(spark, tables)))
+
+
 def ride_graph_edges(spark: SparkSession, tables: str) -> DataFrame:
     """The stored, directed graph of rides between stations."""
     return store(rides.route_statistics(_rides(spark, tables)), new_folder(spark, "ride_graph"))

@@ -1,6 +1,6 @@
 """The results of `dockflow.queries.network` in DuckDB SQL."""
 
-from dockflow.queries.bikes_sql import HOURLY_RENTALS, POSITIONS
+from dockflow.queries.bikes_sql import HOURLY_RENTALS, POSITIONS, RENTAL_EVENTS
 from dockflow.queries.shared_sql import seconds
 
 _LOWEST_SIGHTINGS = f"""
@@ -35,6 +35,21 @@ FROM (SELECT from_uid, to_uid, started, ended, count(*) AS bikes FROM ({BIKE_RID
       WHERE from_uid <> to_uid GROUP BY ALL HAVING count(*) >= 5) moves
 JOIN ({HOURLY_RENTALS}) ON uid = from_uid AND dt = date_trunc('hour', started)"""
 
+HOURLY_CUSTOMER_RENTALS = f"""
+WITH moved AS (
+  SELECT bike, started AS dt, from_uid AS uid, true AS by_staff FROM ({BIKE_RIDES})
+  WHERE from_uid <> to_uid
+  QUALIFY count(*) OVER (PARTITION BY from_uid, to_uid, started, ended) >= 5),
+causes AS (
+  SELECT uid, date_trunc('hour', dt) AS hour,
+         CASE WHEN next_dt = dt THEN 'double' WHEN by_staff THEN 'staff' ELSE 'rider' END AS cause
+  FROM ({RENTAL_EVENTS}) LEFT JOIN moved USING (bike, dt, uid))
+SELECT h.uid, dt, rent_count, count(*) FILTER (cause = 'double') AS double_listed,
+       count(*) FILTER (cause = 'staff') AS staff_moved,
+       count(*) FILTER (cause = 'rider') AS customers
+FROM ({HOURLY_RENTALS}) h LEFT JOIN causes ON h.uid = causes.uid AND dt = hour
+WHERE h.uid <> -1 GROUP BY ALL"""
+
 SERVICE_AREAS = f"""
 WITH RECURSIVE docks AS (
   SELECT uid FROM station_snapshots WHERE uid <> -1

@@ -10,7 +10,7 @@ def as_number(text: str) -> str:
     """The finite decimal number that a text spells, or null."""
     decimal = r" *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *"
     value = f"TRY_CAST({text} AS DOUBLE)"
-    return f"CASE WHEN regexp_full_match({text}, '{decimal}') AND isfinite({value}) THEN {value} END"
+    return f"if(regexp_full_match({text}, '{decimal}') AND isfinite({value}), {value}, NULL)"
 
 
 def snapped(value: str) -> str:

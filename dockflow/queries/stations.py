@@ -6,9 +6,10 @@ from dockflow.operators.availability import availability_by_hour, daily_supply_a
 from dockflow.operators.features import with_lagged_sums
 from dockflow.operators.presence import Presence
 from dockflow.operators.proximity import current_positions, neighbours_within
-from dockflow.operators.rentals import station_rentals
+from dockflow.operators.rentals import net_flow, station_rentals
 from dockflow.operators.snapshots import quality_by_month
 from dockflow.operators.stations import observation_gaps, version_history
+from dockflow.operators.stock import lost_rentals, morning_stock
 from dockflow.queries.inputs import snapshots
 from dockflow.storage.scratch import new_folder
 from dockflow.storage.table import store
@@ -35,6 +36,23 @@ def stockout_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return stockouts(snapshots(spark, tables))
 
 
+def full_station_episodes(spark: SparkSession, tables: str) -> DataFrame:
+    """The periods in which a station had no free rack for a return, and when one was freed."""
+    episodes = stockouts(snapshots(spark, tables), "free_racks")
+    return episodes.withColumnsRenamed({"last_empty": "last_full", "refilled": "freed"})
+
+
+def rentals_lost_to_stockouts(spark: SparkSession, tables: str) -> DataFrame:
+    """The rentals that each station-day missed during the hours in which it had no bikes."""
+    rentals = station_rentals(Presence.of(snapshots(spark, tables)))
+    return lost_rentals(hourly_availability(spark, tables), rentals)
+
+
+def morning_stock_targets(spark: SparkSession, tables: str) -> DataFrame:
+    """The bikes that each station must start the day with to last through nine days in ten."""
+    return morning_stock(net_flow(Presence.of(snapshots(spark, tables))))
+
+
 def station_versions(spark: SparkSession, tables: str) -> DataFrame:
     """The stored history of each station's name and position, as validity intervals."""
     return store(version_history(snapshots(spark, tables)), new_folder(spark, "station_versions"))

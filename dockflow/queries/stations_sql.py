@@ -1,6 +1,6 @@
 """The results of `dockflow.queries.stations` in DuckDB SQL."""
 
-from dockflow.queries.bikes_sql import HOURLY_RENTALS
+from dockflow.queries.bikes_sql import HOURLY_NET_FLOW, HOURLY_RENTALS
 from dockflow.queries.shared_sql import as_id, as_number, seconds
 
 AVAILABILITY_WITH_LOADS = f"""
@@ -34,9 +34,11 @@ SELECT uid, dt::DATE AS d, sum(rent_count)::BIGINT AS rentals, count(bikes)::INT
 FROM ({HOURLY_AVAILABILITY}) LEFT JOIN ({HOURLY_RENTALS}) USING (uid, dt)
 WHERE uid <> -1 GROUP BY 1, 2"""
 
-STOCKOUT_EPISODES = f"""
+
+def _zero_runs(column: str) -> str:
+    return f"""
 WITH readings AS (
-  SELECT uid, dt, max({as_number("bikes")}) AS present FROM station_snapshots
+  SELECT uid, dt, max({as_number(column)}) AS present FROM station_snapshots
   WHERE uid IS NOT NULL GROUP BY ALL HAVING present IS NOT NULL),
 marked AS (
   SELECT *, min(dt) FILTER (present <> 0) OVER (
@@ -46,6 +48,31 @@ SELECT uid, min(dt) AS started, max(dt) AS last_empty, count(*) AS readings, ref
        {seconds("min(dt)", "refilled")} AS seconds
 FROM marked WHERE present = 0 GROUP BY uid, date_trunc('month', dt), refilled"""
 
+
+STOCKOUT_EPISODES = _zero_runs("bikes")
+
+FULL_STATION_EPISODES = f"""
+SELECT uid, started, last_empty AS last_full, readings, refilled AS freed, seconds
+FROM ({_zero_runs("free_racks")})"""
+
+RENTALS_LOST_TO_STOCKOUTS = f"""
+WITH hours AS MATERIALIZED (
+  SELECT *, isodow(dt) > 5 AS weekend, hour(dt) AS hour
+  FROM ({HOURLY_AVAILABILITY}) JOIN ({HOURLY_RENTALS}) USING (uid, dt) WHERE uid <> -1),
+stocked AS (
+  SELECT uid, weekend, hour, avg(rent_count) AS usual FROM hours WHERE bikes > 0 GROUP BY ALL)
+SELECT uid, dt::DATE AS d, count(*) FILTER (bikes = 0) AS empty_hours,
+       sum(rent_count)::BIGINT AS rentals,
+       sum(greatest(usual - rent_count, 0)) FILTER (bikes = 0 AND usual IS NOT NULL) AS lost_rentals
+FROM hours LEFT JOIN stocked USING (uid, weekend, hour) GROUP BY 1, 2 HAVING empty_hours > 0"""
+
+MORNING_STOCK_TARGETS = f"""
+SELECT uid, isodow(d) > 5 AS weekend, count(*) AS days, quantile_disc(need, 0.5) AS usual_need,
+       quantile_disc(need, 0.9) AS target_stock, max(need) AS worst_need
+FROM (SELECT uid, dt::DATE AS d, greatest(-min(day_balance), 0) AS need
+      FROM ({HOURLY_NET_FLOW}) GROUP BY 1, 2)
+GROUP BY 1, 2"""
+
 _LOCATED = """
 SELECT * FROM station_snapshots
 WHERE uid IS NOT NULL AND lat IS NOT NULL AND lng IS NOT NULL AND NOT (lat = 0 AND lng = 0)
@@ -80,7 +107,8 @@ WITH places AS (
   QUALIFY row_number() OVER (PARTITION BY uid ORDER BY dt DESC, lat DESC, lng DESC) = 1),
 distances AS (
   SELECT a.uid, b.uid AS neighbour, 2 * 6371000 * asin(sqrt(least(1,
-    sin((b.phi - a.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((b.lam - a.lam) / 2) ^ 2))) AS metres
+    sin((b.phi - a.phi) / 2) ^ 2 + cos(a.phi) * cos(b.phi) * sin((b.lam - a.lam) / 2) ^ 2)))
+    AS metres
   FROM places a JOIN places b ON a.uid <> b.uid)
 SELECT *, (row_number() OVER (PARTITION BY uid ORDER BY round(metres, 3), neighbour))::INT
   AS position

@@ -13,7 +13,8 @@ from dockflow.storage.scratch import new_folder
 
 def load_monthly_files(spark: SparkSession, tables: str) -> DataFrame:
     """All monthly CSV files as one typed table, whatever columns each has."""
-    return load_folder(spark, restored_folder(spark, tables, "monthly_files")).snapshots.drop("path")
+    folder = restored_folder(spark, tables, "monthly_files")
+    return load_folder(spark, folder).snapshots.drop("path")
 
 
 def load_one_month(spark: SparkSession, tables: str, year: int = 2019, month: int = 8) -> DataFrame:

@@ -41,7 +41,8 @@ def decode_regions(
             for start in range(0, len(batch), _PAGES_PER_STEP):
                 step = batch.slice(start, _PAGES_PER_STEP)
                 payloads = step["payload"].to_pylist()
-                decoded = pa.array([_decode(each, fields, only_region) for each in payloads], result)
+                outcomes = [_decode(payload, fields, only_region) for payload in payloads]
+                decoded = pa.array(outcomes, result)
                 kept = step.drop_columns("payload")
                 yield pa.record_batch(
                     kept.columns + decoded.flatten(), kept.column_names + result.names

@@ -12,7 +12,7 @@ class FileFormat:
 
 
 # CSV in which every character survives: quotes are doubled, a backslash is ordinary, nothing is
-# trimmed and a quoted field may span lines. Such a file is read by one task, so its size is limited.
+# trimmed and a quoted field may span lines. One task reads such a file, so its size is limited.
 _LOSSLESS_CSV = {
     "header": "true",
     "escape": '"',

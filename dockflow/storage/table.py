@@ -89,7 +89,7 @@ class StoredTable:
         return self._paths(self._current(), partitions)
 
     def superseded_folders(self) -> list[str]:
-        """The folders of replaced rows and stopped writes, safe to expire while no job is running."""
+        """The folders of replaced rows and stopped writes, safe to expire while no job runs."""
         written = {
             f"{self._folder.uri}/{folder}"
             for write in self._folder.names_in("data")

@@ -38,9 +38,9 @@ class SupplyAlerts(StreamJob):
         self._hours = StoredTable(spark, f"{folder}/hours", day_of("dt"))
 
     def process(self, batch: MicroBatch) -> None:
-        arrived = feeding_test_period(batch.rows, self.dates).withColumn("batch", F.lit(batch.number))
+        arrived = feeding_test_period(batch.rows, self.dates)
         if batch.is_new_to(self._hours):
-            self._hours.append(arrived, batch.stamp)
+            self._hours.append(arrived.withColumn("batch", F.lit(batch.number)), batch.stamp)
         if batch.is_new_to(self.alerts):
             fed = _widen(self._hours.partitions_of(arrived), range(LOOKBACK.days + 1))
             self.alerts.replace(self._alerts_on(fed), fed, batch.stamp)

@@ -1,4 +1,4 @@
-"""Jobs on the live snapshot feed: distinct rows, availability, bikes last seen and empty stations."""
+"""Jobs on the snapshot feed: distinct rows, availability, bikes last seen and empty stations."""
 
 from datetime import date, timedelta
 

@@ -128,9 +128,12 @@ def tree_predictions(train, rows, depth=4, criterion="absolute"):
     """Fit a tree by trying every split on the rows themselves, and predict other rows with it."""
     centre, power = (np.median, 1) if criterion == "absolute" else (np.mean, 2)
 
+    def cost(y):
+        return (abs(y - centre(y)) ** power).sum()
+
     def predict(x, y, wanted, depth):
         splits = [
-            (sum((abs(side - centre(side)) ** power).sum() for side in (y[left], y[~left])), at, cut)
+            (cost(y[left]) + cost(y[~left]), at, cut)
             for at in range(x.shape[1] if depth and y.min() < y.max() else 0)
             for values in [np.unique(x[:, at])]
             for cut in (values[:-1] + values[1:]) / 2

@@ -49,7 +49,7 @@ UNUSUAL_PAGES = [
     page(f"broken'; var PLACES_DB = '[{OWN}]"),
     page(f"[{OWN}]") + page("second line"),
     "var PLACES_DB = 'open\n" + page(f' [ {OWN} , {{"region_info":{{"name":"B"}},"places":3}} ] '),
-    page(f"[{OWN}]".replace('"bikes":2', '"name":"Ombrelle\\\'a Ombrelle\\\'a"')),
+    page(f"[{OWN}]".replace('"bikes":2', '"name":"Ombrelle\\\'a\u2028Ombrelle\\\'a"')),
     page([{"uid": " 7.0 ", "UID": 8, "bikes": True, "note": {"z": [1, None], "a": "b"}}]),
 ]
 
@@ -194,7 +194,7 @@ def _monthly_files(random: Random, snapshots: list[dict]) -> list[tuple]:
         writer.writeheader()
         writer.writerows(rows)
         files[path] = gzipped(text.getvalue())
-    ragged = '﻿uid,name,dt\n8.0\n9,"a\nb",2019-08-01 00:00:00,extra\n\n1,,2019-08-01T00:00:00'
+    ragged = '\ufeffuid,name,dt\n8.0\n9,"a\nb",2019-08-01 00:00:00,extra\n\n1,,2019-08-01T00:00:00'
     files |= {
         "north/201908.csv.gz": gzipped(ragged),
         "south/201908.csv.gz": gzipped("uid,dt\n"),

@@ -45,3 +45,7 @@ def test_a_stream_and_a_named_query(spark, tmp_path, run, capsys):
     assert "815" in capsys.readouterr().out
     run("query ~ ~/hours --name hourly_availability")
     assert "4711" in capsys.readouterr().out
+    run("query ~ ~/hours --name hourly_availability")
+    run("folders ~/hours ~/listing")
+    listing = spark.read.csv(f"{tmp_path}/listing", header=True)
+    assert_same_rows(listing.select("current"), [("true",), ("false",)])

@@ -32,8 +32,12 @@ def test_lists_keep_every_token(spark):
 
 
 def test_fetch_times(spark):
-    bad = ["index.html.0840", "20190822_250000", "20190229_000000", "20190822_0840", "00000101_000000"]
-    good = {"20190822_084001.html.1": at("2019-08-22 08:40:01"), "20200329🚲023000": at("2020-03-29 02:30")}
+    bad = ["index.html.0840", "20190822_250000", "20190229_000000", "20190822_0840"]
+    bad += ["00000101_000000"]
+    good = {
+        "20190822_084001.html.1": at("2019-08-22 08:40:01"),
+        "20200329🚲023000": at("2020-03-29 02:30"),
+    }
     assert_maps(spark, wallclock.fetch_time, good | dict.fromkeys(bad))
 
 
@@ -46,8 +50,8 @@ def test_the_daylight_saving_gap_is_ordinary_time(spark):
 
 
 def test_month_ranges(spark):
-    times = {"2019-11-30 23:59:59.9": False, "2019-12-01": True, "2020-01-01": False, "2020-02-29": True}
-    cases = {at(time): inside for time, inside in times.items()}
+    inside = dict.fromkeys([at("2019-12-01"), at("2020-02-29")], True)
+    cases = inside | dict.fromkeys([at("2019-11-30 23:59:59.9"), at("2020-01-01")], False)
     months = ["201912", "202002"]
     assert_maps(spark, lambda time: wallclock.in_months(time, months), cases, "timestamp_ntz")
 
@@ -60,7 +64,7 @@ def test_payload_is_the_last_assignment_on_the_first_complete_line(spark):
         "var AB$ = 'x';": None,
         "var A.$ = 'x'; var A.$ = 'y'; var A.$ = 'z": "y",
         "var A.$ = 'x'; f('y');';": "x'; f('y');",
-        "var A.$ = 'x\nvar A.$ = 'y \rz';\r\nvar A.$ = 'later';": "y \rz",
+        "var A.$ = 'x\nvar A.$ = 'y\u2028\rz';\r\nvar A.$ = 'later';": "y\u2028\rz",
         None: None,
     }
     assert_maps(spark, lambda html: find_payload(html, "A.$"), pages)
@@ -88,4 +92,5 @@ def test_first_slot(spark):
 def test_metrics(spark, actual, predicted, expected):
     rows = frame(spark, "y bigint, p double", zip(actual, predicted))
     measures = metrics.explained_variance, metrics.mean_absolute_error, metrics.bias
-    assert tuple(rows.agg(*(f(rows.y, rows.p) for f in measures)).first()) == pytest.approx(expected)
+    scores = rows.agg(*(measure(rows.y, rows.p) for measure in measures)).first()
+    assert tuple(scores) == pytest.approx(expected)

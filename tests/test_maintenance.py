@@ -34,7 +34,8 @@ def test_loads_count_once_through_a_stop_and_a_repeat(two_loads, tmp_path, stop_
 def test_a_late_row_never_overwrites_a_newer_record(two_loads, tmp_path):
     maintenance.upsert_station_registry(two_loads.where("month(loaded_at) = 8"), str(tmp_path))
     registry = maintenance.upsert_station_registry(two_loads, str(tmp_path))
-    assert_same_rows(registry.select("uid", "name", "first_seen"), [(1, "new", JULY), (2, None, AUGUST)])
+    expected = [(1, "new", JULY), (2, None, AUGUST)]
+    assert_same_rows(registry.select("uid", "name", "first_seen"), expected)
 
 
 def test_a_refresh_replaces_only_the_months_of_late_rows(spark, two_loads, tmp_path, stop_at_write):

@@ -46,7 +46,8 @@ class Quantile:
 def test_lagged_sums_go_by_time_not_by_rows(spark, kind):
     hours = [0, 1, 24, 25, 48, 144, 168, 169]
     rows = [(1, at("2020-03-28 02") + timedelta(hours=hour), 2**n) for n, hour in enumerate(hours)]
-    sums = features.with_lagged_sums(frame(spark, f"uid bigint, dt timestamp_ntz, n {kind}", rows), "n")
+    counts = frame(spark, f"uid bigint, dt timestamp_ntz, n {kind}", rows)
+    sums = features.with_lagged_sums(counts, "n")
     assert list(zip(*rows_of(sums.orderBy("dt").select("n_48_24", "n_25_24", "n_168_144")))) == [
         (0, 0, 1, 3, 6, 0, 32, 32),
         (0, 0, 1, 2, 4, 0, 32, 0),
@@ -87,7 +88,11 @@ def test_a_singular_fit_takes_the_smallest_slopes(spark):
     far_apart_scales = [(2, x * 1e6, x % 3 * 1e-3, 0, x + x % 3) for x in range(30)]
     rows = [*collinear, *far_apart_scales, (3, 4, 5, 6, 7), (3, None, 1, 1, 1)]
     training = frame(spark, "uid bigint, a double, b double, c double, rent_count bigint", rows)
-    expected = [(1, 30, 1.0, 1.0, 2.0, 0.0), (2, 30, 0.0, 1e-6, 1e3, 0.0), (3, 1, 7.0, 0.0, 0.0, 0.0)]
+    expected = [
+        (1, 30, 1.0, 1.0, 2.0, 0.0),
+        (2, 30, 0.0, 1e-6, 1e3, 0.0),
+        (3, 1, 7.0, 0.0, 0.0, 0.0),
+    ]
     assert_same_rows(LinearModels.fit(training.repartition(7), ["a", "b", "c"]).table, expected)
 
 
@@ -138,8 +143,9 @@ def test_summed_columns_and_metrics_are_the_callers_choice(spark):
     hourly = frame(spark, HOURLY, [(1, date(2020, 7, 1), 5, 1, 2), (1, date(2020, 7, 1), 1, 1, 0)])
     assert "unmet_demand" not in daily_totals(hourly, ["global_prediction"]).columns
     worst = {"worst": lambda actual, predicted: F.max(actual - predicted)}
-    report = quality_report(hourly.withColumn("split", F.lit("test")), worst).where("model = 'local'")
-    assert_same_rows(report.select("grain", "n", "value"), [("hourly", 2, 3.0), ("daily", 1, 4.0)])
+    report = quality_report(hourly.withColumn("split", F.lit("test")), worst)
+    local = report.where("model = 'local'").select("grain", "n", "value")
+    assert_same_rows(local, [("hourly", 2, 3.0), ("daily", 1, 4.0)])
 
 
 @pytest.mark.parametrize("distinct", [0, 1, 3])
@@ -165,9 +171,10 @@ def test_the_networks_gradient_matches_finite_differences():
 @pytest.fixture
 def three_weeks(spark):
     rows = [
-        (uid, at("2019-06-01") + timedelta(hours=hour), uid * (hour % 24 // 6) * (1 + hour // 24 % 2))
+        (uid, at("2019-06-01") + timedelta(days=day, hours=hour), uid * (hour // 6) * (1 + day % 2))
         for uid in (1, 2)
-        for hour in range(21 * 24)
+        for day in range(21)
+        for hour in range(24)
     ]
     hours = features.build_demand_features(frame(spark, "rental_hours", rows))
     return hours, station_baselines(hours).withColumn("cluster", F.col("uid"))
@@ -177,12 +184,14 @@ def test_stored_sequence_models_learn_a_rhythm_and_never_see_the_day_itself(
     spark, three_weeks, tmp_path
 ):
     hours, stations = three_weeks
-    SequenceModels.fit(hours, stations, TrainingSettings(days_per_shard=12)).stored_at(str(tmp_path))
+    fitted = SequenceModels.fit(hours, stations, TrainingSettings(days_per_shard=12))
+    fitted.stored_at(str(tmp_path))
     models, last_day = SequenceModels.load(spark, str(tmp_path)), date(2019, 6, 21)
     forecast = models.predict(hours, last_day)
     assert forecast.agg(F.avg(F.abs(forecast.rent_count - forecast.prediction))).first()[0] < 0.5
-    altered = hours.withColumn("rent_count", F.when(hours.d == last_day, 99).otherwise(hours.rent_count))
-    assert_same_rows(models.predict(altered, last_day).drop("rent_count"), forecast.drop("rent_count"))
+    other_counts = F.when(hours.d == last_day, 99).otherwise(hours.rent_count)
+    altered = models.predict(hours.withColumn("rent_count", other_counts), last_day)
+    assert_same_rows(altered.drop("rent_count"), forecast.drop("rent_count"))
 
 
 def test_stored_boosted_models_predict_the_same(spark, three_weeks, tmp_path):

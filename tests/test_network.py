@@ -64,7 +64,8 @@ def test_planted_communities_are_found(spark):
 def test_neighbours_are_found_at_the_pole_and_across_the_date_line(spark):
     random = Random(3)
     places = [(90 - random.uniform(0, 0.01), random.uniform(-180, 180)) for _ in range(60)]
-    places += [(random.uniform(-0.01, 0.01), (random.uniform(-0.01, 0.01)) % 360 - 180) for _ in range(60)]
+    offsets = [(random.uniform(-0.01, 0.01), random.uniform(-0.01, 0.01)) for _ in range(60)]
+    places += [(north, east % 360 - 180) for north, east in offsets]
     points = [
         (math.cos(lat) * math.cos(lng), math.cos(lat) * math.sin(lng), math.sin(lat))
         for lat, lng in (map(math.radians, place) for place in places)
@@ -90,6 +91,7 @@ def test_frequent_destinations_stand_out_among_more_than_can_be_tracked(spark):
 def test_monthly_sketches_of_a_large_fleet_combine(spark):
     fleets = {"2019-07-01": range(60_000), "2019-08-01": range(40_000, 100_000)}
     rows = [snapshot(1, day, ",".join(map(str, bikes))) for day, bikes in fleets.items()]
-    estimates = distinct_bike_estimates(monthly_bike_sketches(frame(spark, "station_snapshots", rows)))
+    sketches = monthly_bike_sketches(frame(spark, "station_snapshots", rows))
+    estimates = distinct_bike_estimates(sketches)
     expected = {"201907": 60_000, "201908": 60_000, "all": 100_000}
     assert dict(rows_of(estimates.select("period", "bikes"))) == pytest.approx(expected, rel=0.05)

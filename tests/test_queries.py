@@ -11,6 +11,7 @@ from importlib import import_module
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from dockflow.queries import bikes_sql, demand_sql, network_sql, stations_sql
@@ -36,7 +37,8 @@ def query(*names):
 @pytest.fixture(scope="module")
 def running(request, spark, sample_tables, odd_tables):
     folders = {"sample_tables": sample_tables, "odd_tables": odd_tables}
-    selected = [item.callspec.params for item in request.session.items if "result" in item.fixturenames]
+    tests = request.session.items
+    selected = [test.callspec.params for test in tests if "result" in test.fixturenames]
     runs = dict.fromkeys((params["name"], folders[params["tables"]]) for params in selected)
     pool = ThreadPoolExecutor(5)
     yield {run: pool.submit(lambda n, t: QUERIES[n](spark, t).toArrow(), *run) for run in runs}
@@ -54,8 +56,7 @@ def result(running, name, tables):
 
 
 def records(table: pd.DataFrame, *columns: str) -> list[tuple]:
-    values = table[list(columns)].astype(object).to_numpy().tolist()
-    return [[v.to_pydatetime() if isinstance(v, pd.Timestamp) else v for v in row] for row in values]
+    return rows_of(pa.Table.from_pandas(table[list(columns)], preserve_index=False))
 
 
 def split_features(tables):
@@ -70,7 +71,7 @@ def archives(tables):
 
 def monthly_records(tables):
     files = brute_force.packed_files(tables, "monthly_files", ".csv.gz")
-    return [(path, row) for path, file in files.items() for row in brute_force.monthly_records(file)]
+    return [(path, row) for path in files for row in brute_force.monthly_records(files[path])]
 
 
 def as_snapshots(rows):
@@ -154,7 +155,7 @@ def test_all_monthly_files(result, tables):
 
 @query("load_one_month")
 def test_one_monthly_batch(result, tables):
-    august = [(path, row) for path, row in monthly_records(tables) if path.endswith("/201908.csv.gz")]
+    august = [record for record in monthly_records(tables) if record[0].endswith("/201908.csv.gz")]
     assert august
     assert_same_rows(result, [(path, *brute_force.typed_record(row)) for path, row in august])
 
@@ -284,7 +285,8 @@ def test_tree_tuning(result, tables):
     for criterion in ("absolute", "squared"):
         for depth in (2, 4, 6):
             tree = partial(brute_force.tree_predictions, depth=depth, criterion=criterion)
-            scored = brute_force.per_station(train, rows, tree=tree).eval("error = rent_count - tree")
+            scored = brute_force.per_station(train, rows, tree=tree)
+            scored["error"] = scored["rent_count"] - scored["tree"]
             for split, part in scored.groupby("split"):
                 daily = part.groupby(["uid", "d"])["error"].sum()
                 errors = part["error"].abs().mean(), daily.abs().mean()
@@ -311,7 +313,7 @@ def test_weather_models(result, tables):
 @query("cluster_boosted_forecast", "cluster_sequence_forecast")
 def test_cluster_forecasts_beat_station_means_on_held_out_hours(result, tables):
     train, test = split_features(tables)
-    expected = brute_force.per_station(train, test, mean=lambda known, _: known["rent_count"].mean())
+    expected = brute_force.per_station(train, test, mean=lambda known, _: known.rent_count.mean())
     key = ["uid", "dt", "rent_count"]
     assert_same_rows(result.select(key), records(expected, *key))
 

@@ -33,7 +33,7 @@ def morning(spark):
     return frame(spark, "station_snapshots", rows)
 
 
-@pytest.mark.parametrize("form", [lambda rows: rows.union(rows), with_types], ids=["twice", "typed"])
+@pytest.mark.parametrize("form", [lambda raw: raw.union(raw), with_types], ids=["twice", "typed"])
 def test_a_morning_with_an_outage_and_junk(morning, form):
     by_hour = {8: {1: 2, 2: 0, 3: 0}, 9: {1: 1, 2: 1, 3: 0}, 10: {1: 0, 2: 0}}
     expected = [
@@ -55,14 +55,19 @@ def test_the_same_morning_tick_by_tick(morning):
 
 def test_a_departure_across_a_months_end_needs_the_continuous_form(spark):
     rows = [snapshot(1, "2019-08-31 23:50", "7"), snapshot(2, "2019-09-01 00:00", "7")]
-    snapshots, hours = frame(spark, "station_snapshots", rows), (at("2019-08-31 23"), at("2019-09-01"))
+    snapshots = frame(spark, "station_snapshots", rows)
+    hours = at("2019-08-31 23:00"), at("2019-09-01 00:00")
     assert_same_rows(rentals.infer_hourly_rentals(snapshots), [(1, hours[0], 0), (2, hours[1], 0)])
     continuous = rentals.continuous_hourly_rentals(snapshots)
     assert_same_rows(continuous, [(1, hours[0], 1, 1), (2, hours[1], 0, 0)])
 
 
 def test_availability_takes_the_first_racks_and_the_even_half(spark):
-    readings = {1: [("2", "12"), ("3", "10")], 2: [("3", None), ("?", "7"), ("4", "9")], 3: [(None, "")]}
+    readings = {
+        1: [("2", "12"), ("3", "10")],
+        2: [("3", None), ("?", "7"), ("4", "9")],
+        3: [(None, "")],
+    }
     rows = [
         snapshot(uid, f"2020-03-29 02:{tick}0", bikes=bikes, bike_racks=racks)
         for uid, pairs in readings.items()
@@ -73,11 +78,9 @@ def test_availability_takes_the_first_racks_and_the_even_half(spark):
     assert_same_rows(availability_by_hour(frame(spark, "station_snapshots", rows[::-1])), expected)
 
 
-LISTINGS = st.lists(
-    st.tuples(st.integers(1, 3), st.integers(0, 11), st.lists(st.sampled_from("1 01 2 3 ?".split()))),
-    min_size=20,
-    max_size=40,
-)
+TOKENS = st.lists(st.sampled_from(["1", "01", "2", "3", "?"]))
+LISTING = st.tuples(st.integers(1, 3), st.integers(0, 11), TOKENS)
+LISTINGS = st.lists(LISTING, min_size=20, max_size=40)
 
 
 @settings(max_examples=5, deadline=None, database=None, suppress_health_check=list(HealthCheck))

@@ -1,4 +1,4 @@
-"""Stored tables change completely or not at all, and intermediate results go to the shared folder."""
+"""Stored tables change completely or not at all, and scratch results go to the shared folder."""
 
 from pathlib import Path
 
@@ -22,16 +22,18 @@ def table(spark, tmp_path):
 
 
 def failing(rows):
-    return rows.repartition(2).withColumn("value", F.when(rows.value < 2, 1).otherwise(F.raise_error("stop")))
+    value = F.when(rows.value < 2, 1).otherwise(F.raise_error("stop"))
+    return rows.repartition(2).withColumn("value", value)
 
 
 def test_partitions_are_replaced_alone_even_by_nothing(table, rows):
     table.replace(rows(("a", 1), ("b/=%:", 2), ("c", 3)))
-    before, untouched = table.read(), table.folders(["c"])
+    before, untouched, replaced = table.read(), table.folders(["c"]), table.folders(["a", "b/=%:"])
     table.replace(rows(("a", 4)), ["a", "b/=%:"])
     assert_same_rows(table.read(), [("a", 4), ("c", 3)])
     assert_same_rows(table.read(["b/=%:", "unknown"]), [])
     assert table.folders(["c"]) == untouched
+    assert table.superseded_folders() == replaced
     assert before.count() == 3
 
 
