@@ -17,7 +17,6 @@ from dockflow.storage.table import StoredTable, store
 from dockflow.streaming import snapshots as snapshot_jobs
 from dockflow.streaming.alerts import SupplyAlerts
 from dockflow.streaming.ingest import ArchiveIngest, PageIngest
-from dockflow.streaming.job import StreamJob
 from dockflow.streaming.rentals import HourlyRentals
 
 Command = Callable[[SparkSession, Namespace], DataFrame]
@@ -79,25 +78,25 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
 def _watch_archives(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest each new ZIP archive in a folder once."""
     job = ArchiveIngest(spark, options.output, options.source, _feed(options))
-    return _drain(job, job.new_archives(), options)
+    return job.drain(job.new_archives(), options.every)
 
 
 def _watch_pages(spark: SparkSession, options: Namespace) -> DataFrame:
     """Parse the crawled pages that arrive as Parquet files."""
     job = PageIngest(spark, options.output, _feed(options))
-    return _drain(job, stream_table(spark, options.source, "crawl_pages"), options)
+    return job.drain(stream_table(spark, options.source, "crawl_pages"), options.every)
 
 
 def _watch_snapshots(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep a table current with the snapshots that arrive as Parquet files."""
     job = _SNAPSHOT_STREAMS[options.keep](spark, options.output)
-    return _drain(job, stream_table(spark, options.source, "station_snapshots"), options)
+    return job.drain(stream_table(spark, options.source, "station_snapshots"), options.every)
 
 
 def _watch_rentals(spark: SparkSession, options: Namespace) -> DataFrame:
     """Keep supply alerts current with the hourly rentals that arrive as Parquet files."""
     job = SupplyAlerts(spark, options.output, options.models, _dates(options), _thresholds(options))
-    return _drain(job, stream_table(spark, options.source, "rental_hours"), options)
+    return job.drain(stream_table(spark, options.source, "rental_hours"), options.every)
 
 
 def _query(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -189,8 +188,3 @@ def _thresholds(options: Namespace) -> Thresholds:
 def _read(spark: SparkSession, path: str) -> DataFrame:
     table = StoredTable(spark, path)
     return table.read() if table.exists() else spark.read.parquet(path)
-
-
-def _drain(job: StreamJob, stream: DataFrame, options: Namespace) -> DataFrame:
-    job.start(stream, options.every).awaitTermination()
-    return job.result()

@@ -1,83 +1,78 @@
 """Estimates how many rentals a delivery of bikes adds, by difference in differences.
 
 A station-day's *surplus* is its rentals minus the local prediction, which is what the days before
-led to expect. Supplied station-days are compared with unsupplied ones of the same date and the same
-level of need, so that weather, holidays and the rebound that follows any slump cancel out. With a
-log of randomly assigned deliveries this measures their effect. With deliveries that staff chose,
-it is an observational estimate.
+led to expect. The mean surplus of that date's unsupplied stations is taken off, which removes
+weather and holidays. Each station's supplied days are then compared with its own unsupplied days
+at the same level of need, which removes the station's size and the rebound after any slump.
+
+With a log of randomly assigned deliveries this measures their effect. Deliveries that staff chose
+also follow demand, so for those it is an observational estimate that tends to be too high.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of
+from dockflow.storage.scratch import materialize
 
 # The half-width of a two-sided 95 percent interval, in standard errors.
 _Z_95 = 1.96
 
 
-def staff_movements(moves: DataFrame) -> DataFrame:
-    """The bikes that `group_moves` ``delivered`` to and ``removed`` from a ``uid`` on day ``d``."""
-    zero = F.lit(0).cast("bigint")
-    arrival = "to_uid", day_of("ended"), "bikes", zero
-    departure = "from_uid", day_of("started"), zero, "bikes"
-    ends = F.stack(F.lit(2), *arrival, *departure)
-    return (
-        moves.select(ends.alias("uid", "d", "delivered", "removed"))
-        .groupBy("uid", "d")
-        .agg(F.sum("delivered").alias("delivered"), F.sum("removed").alias("removed"))
-    )
+def inferred_deliveries(moves: DataFrame) -> DataFrame:
+    """The bikes that `group_moves` ``delivered`` to each ``uid`` on day ``d``."""
+    arrivals = moves.groupBy(F.col("to_uid").alias("uid"), day_of("ended").alias("d"))
+    return arrivals.agg(F.sum("bikes").alias("delivered"))
 
 
-def delivery_effect(flagged: DataFrame, movements: DataFrame) -> DataFrame:
-    """The extra rentals on a supplied day, for each level of ``need``.
+def delivery_effect(flagged: DataFrame, deliveries: DataFrame) -> DataFrame:
+    """The extra rentals on a supplied day at the average station, for each level of ``need``.
 
     Args:
         flagged: Station-days from `flag_shortages`, limited to those whose deliveries are known.
-        movements: ``uid``, ``d``, ``delivered`` and ``removed``. Removed bikes were counted as
-            rentals, and are taken out again.
+        deliveries: ``uid``, ``d`` and the bikes ``delivered``.
 
     Returns:
         A row each for ``recommended`` days, ``short`` days (unmet demand below the thresholds) and
-        ``covered`` days (none; a check, since bikes should add little there). ``supplied_days``
-        and ``control_days`` count the station-days on dates that have both. ``mean_bikes`` is the
-        mean delivery. ``extra_rentals`` comes with a standard error, a 95 percent interval and a
-        value per bike. Estimates are null where there is nothing to compare.
+        ``covered`` days (none; bikes should add little there, so this row shows the bias that is
+        left). ``stations`` counts those that have both ``supplied_days`` and ``control_days``.
+        ``mean_bikes`` is the mean delivery. ``extra_rentals`` comes with a standard error across
+        stations, a 95 percent interval and a value per bike; all are null without a comparison.
     """
     need = (
         F.when(F.col("recommendation") == 1, "recommended")
         .when(F.col("unmet_demand") > 0, "short")
         .otherwise("covered")
     )
-    surplus = F.col("rent_count") - F.col("removed") - F.col("local_prediction")
+    surplus = F.col("rent_count") - F.col("local_prediction")
+    days = flagged.select("uid", "d", need.alias("need"), surplus.alias("surplus"))
+    days = materialize(days.join(deliveries, ["uid", "d"], "left").fillna({"delivered": 0}))
+
     supplied = F.col("delivered") > 0
-    treated, control = F.when(supplied, surplus), F.when(~supplied, surplus)
-    dates = (
-        flagged.join(movements, ["uid", "d"], "left")
-        .fillna(0, ["delivered", "removed"])
-        .groupBy(need.alias("need"), "d")
+    dates = days.where(~supplied).groupBy("d").agg(F.avg("surplus").alias("common"))
+    own = F.col("surplus") - F.col("common")
+    stations = (
+        days.join(dates, "d")
+        .groupBy("need", "uid")
         .agg(
-            F.count(treated).alias("treated"),
-            F.count(control).alias("controls"),
-            F.sum("delivered").alias("bikes"),
-            (F.avg(treated) - F.avg(control)).alias("difference"),
-            (_squared_deviations(treated) + _squared_deviations(control)).alias("scatter"),
+            F.count_if(supplied).alias("supplied_days"),
+            F.count_if(~supplied).alias("control_days"),
+            F.avg(F.when(supplied, F.col("delivered"))).alias("bikes"),
+            (F.avg(F.when(supplied, own)) - F.avg(F.when(~supplied, own))).alias("difference"),
         )
     )
 
-    def total(value: Column) -> Column:
-        return F.sum(F.when(F.col("difference").isNotNull(), value).otherwise(0))
-
-    n, controls = F.col("treated"), F.col("controls")
-    pooled_variance = F.try_divide(total(F.col("scatter")), total(n + controls - 2))
-    weights = total(n + F.try_divide(n * n, controls))
-    variance = F.try_divide(pooled_variance * weights, total(n) ** 2)
-    effects = dates.groupBy("need").agg(
-        total(n).alias("supplied_days"),
-        total(controls).alias("control_days"),
-        F.try_divide(total(F.col("bikes")), total(n)).alias("mean_bikes"),
-        F.try_divide(total(n * F.col("difference")), total(n)).alias("extra_rentals"),
-        F.sqrt(variance).alias("standard_error"),
+    compared = F.col("difference").isNotNull()
+    day_counts = (
+        F.sum(F.when(compared, F.col(name)).otherwise(0)).alias(name)
+        for name in ("supplied_days", "control_days")
+    )
+    effects = stations.groupBy("need").agg(
+        F.count("difference").alias("stations"),
+        *day_counts,
+        F.avg(F.when(compared, F.col("bikes"))).alias("mean_bikes"),
+        F.avg("difference").alias("extra_rentals"),
+        F.try_divide(F.stddev("difference"), F.sqrt(F.count("difference"))).alias("standard_error"),
     )
     margin = _Z_95 * F.col("standard_error")
     return effects.withColumns(
@@ -87,7 +82,3 @@ def delivery_effect(flagged: DataFrame, movements: DataFrame) -> DataFrame:
             "extra_per_bike": F.try_divide("extra_rentals", "mean_bikes"),
         }
     )
-
-
-def _squared_deviations(value: Column) -> Column:
-    return F.var_pop(value) * F.count(value)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of, month_key
 from dockflow.models.demand import DemandModels
-from dockflow.operators.experiment import delivery_effect, staff_movements
+from dockflow.operators.experiment import delivery_effect, inferred_deliveries
 from dockflow.operators.features import (
     NEITHER,
     build_demand_features,
@@ -16,8 +16,8 @@ from dockflow.operators.features import (
 )
 from dockflow.operators.presence import Presence
 from dockflow.operators.recommendations import daily_totals, delivery_list, flag_shortages
-from dockflow.operators.rentals import infer_hourly_rentals, station_rentals
-from dockflow.operators.rides import group_moves, reconstruct_rides
+from dockflow.operators.rentals import infer_hourly_rentals
+from dockflow.operators.rides import group_moves, reconstruct_rides, rentals_by_cause
 from dockflow.plans.history import hourly_table
 from dockflow.settings import SplitDates, Thresholds
 from dockflow.storage.scratch import materialize
@@ -103,13 +103,14 @@ def measure_supply_effect(
 ) -> DataFrame:
     """`delivery_effect` on the test days that the snapshots cover.
 
-    Rentals on those days are inferred from the snapshots, and so are the deliveries: groups of
-    bikes that arrive together. The history only fills in the days before, for the features.
+    The customers' rentals on those days are inferred from the snapshots, and so are the
+    deliveries: groups of bikes that arrive together. The history fills in the days before.
     """
     presence = Presence.of(snapshots)
-    observed = materialize(station_rentals(presence))
+    by_customers = F.col("customers").alias("rent_count")
+    observed = materialize(rentals_by_cause(presence).select("uid", "dt", by_customers))
     hours = history.join(observed, ["uid", "dt"], "left_anti").unionByName(observed)
     covered = observed.select("uid", day_of("dt").alias("d")).distinct()
     flagged = flag_days(features_for_testing(hours, dates), models, thresholds)
-    movements = staff_movements(group_moves(reconstruct_rides(presence)))
-    return delivery_effect(flagged.join(covered, ["uid", "d"]), movements)
+    deliveries = inferred_deliveries(group_moves(reconstruct_rides(presence)))
+    return delivery_effect(flagged.join(covered, ["uid", "d"]), deliveries)

@@ -1,5 +1,6 @@
 """The frame shared by all streaming jobs: exactly-once updates of stored tables."""
 
+import math
 from abc import ABC, abstractmethod
 from dataclasses import dataclass
 
@@ -23,7 +24,7 @@ class MicroBatch:
 
     def is_new_to(self, table: StoredTable) -> bool:
         """Whether the table has yet to receive this batch."""
-        return table.notes().get("batch", -1) < self.number
+        return table.notes().get("batch", -math.inf) < self.number
 
 
 class StreamJob(ABC):
@@ -46,6 +47,16 @@ class StreamJob(ABC):
             .start()
         )
 
+    def drain(self, stream: DataFrame, every: str | None = None) -> DataFrame:
+        """`start` the job, wait for it to stop, and return its `result`."""
+        self.start(stream, every).awaitTermination()
+        try:
+            return self.result()
+        except FileNotFoundError:
+            # Nothing has arrived yet. An empty batch ahead of all real ones makes the tables.
+            self.process(MicroBatch(self.spark.createDataFrame([], stream.schema), -1))
+            return self.result()
+
     @abstractmethod
     def process(self, batch: MicroBatch) -> None:
         """Apply a batch to each table that has not received it."""

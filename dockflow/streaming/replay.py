@@ -25,7 +25,7 @@ def replay_table(
     inbox = f"{job.folder}/inbox"
     for wave in in_waves(history, arrival, waves):
         wave.write.mode("append").parquet(inbox)
-        job.start(stream_table(job.spark, inbox, name)).awaitTermination()
+        job.drain(stream_table(job.spark, inbox, name))
     return job.result()
 
 
@@ -33,7 +33,7 @@ def replay_archives(job: ArchiveIngest, files: DataFrame, waves: int = WAVES) ->
     """Let a table of files appear in the folder that the job watches, and return its result."""
     for wave in in_waves(files, "arrived_at", waves):
         restore_files(wave, job.source)
-        job.start(job.new_archives()).awaitTermination()
+        job.drain(job.new_archives())
     return job.result()
 
 

@@ -200,19 +200,19 @@ def test_stored_boosted_models_predict_the_same(spark, three_weeks, tmp_path):
     assert_same_rows(BoostedModels.load(spark, str(tmp_path)).predict(hours), fitted.predict(hours))
 
 
-def test_a_known_effect_is_recovered_although_deliveries_favour_busy_dates(spark):
+def test_a_known_effect_is_recovered_although_deliveries_favour_busy_dates_and_stations(spark):
     # A made-up trial: ten bikes add six rentals where they were recommended, and none elsewhere.
-    random, days, movements = Random(3), [], []
-    for offset in range(30):
+    random, days, deliveries = Random(3), [], []
+    for offset in range(60):
         day, weather = date(2020, 7, 1) + timedelta(offset), random.randrange(40)
-        for uid in range(40):
-            needy, supplied = uid < 20, random.random() < 0.1 + weather / 60
-            removed = 7 * (uid % 5 == 0 and not supplied)
-            rentals = 50 + weather + 6 * needy * supplied + removed + random.randrange(-3, 4)
+        for uid in range(200):
+            needy, busy = uid < 100, uid % 5
+            supplied = random.random() < 0.05 + weather / 200 + busy / 20
+            rentals = 50 + weather + 3 * busy + 6 * needy * supplied + random.randrange(-9, 10)
             days.append((uid, day, rentals, 100.0 if needy else 40.0, 50.0))
-            movements.append((uid, day, 10 * supplied, removed))
+            deliveries += [(uid, day, 10)] * supplied
     flagged = flag_shortages(daily_totals(frame(spark, HOURLY, days)))
-    log = frame(spark, "uid bigint, d date, delivered bigint, removed bigint", movements)
+    log = frame(spark, "uid bigint, d date, delivered bigint", deliveries)
     effects = {row.need: row for row in delivery_effect(flagged, log).collect()}
     for need, truth in {"recommended": 6, "covered": 0}.items():
         assert effects[need].lower_95 < truth < effects[need].upper_95

@@ -16,8 +16,7 @@ def deliver(job, rows, name="station_snapshots"):
     """Add rows to the job's inbox, if any are given, and let it drain that."""
     if rows:
         frame(job.spark, name, rows).coalesce(1).write.mode("append").parquet(f"{job.folder}/inbox")
-    job.start(stream_table(job.spark, f"{job.folder}/inbox", name)).awaitTermination()
-    return job.result()
+    return job.drain(stream_table(job.spark, f"{job.folder}/inbox", name))
 
 
 def test_late_rows_raise_and_lower_rentals_across_days(spark, tmp_path, stop_at_write):
@@ -64,13 +63,14 @@ def test_empty_archives_are_recorded_once_even_if_they_arrive_during_a_stop(
     spark, tmp_path, stop_at_write
 ):
     sound = zipped([("20190801_000000.html", page([{"uid": 1}]))])
-    source = write_files(tmp_path / "in", {"20190801.zip": sound, "20190802.zip": b""})
-    job = ArchiveIngest(spark, f"{tmp_path}/out", source)
+    job = ArchiveIngest(spark, f"{tmp_path}/out", write_files(tmp_path / "in", {"x.zip.tmp": b""}))
+    assert job.drain(job.new_archives()).isEmpty()
+    write_files(tmp_path / "in", {"20190801.zip": sound, "20190802.zip": b""})
     with stop_at_write(4):
-        job.start(job.new_archives()).awaitTermination()
+        job.drain(job.new_archives())
     write_files(tmp_path / "in", {"20190701.zip": b""})
     for _ in range(2):
-        job.start(job.new_archives()).awaitTermination()
+        job.drain(job.new_archives())
     expected = [("20190801.zip", 1, 0), ("20190802.zip", 0, 1), ("20190701.zip", 0, 1)]
     assert_same_rows(job.result().drop("month"), expected)
     assert (job.batches.snapshots.read().count(), job.batches.errors.read().count()) == (1, 2)
