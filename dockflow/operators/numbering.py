@@ -10,6 +10,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+_COPIES_PER_ARRAY = 1 << 16
+
 
 def cell_offsets(sizes: DataFrame, group: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """The ``offset`` of each cell: the summed ``size`` of the earlier cells of its group.
@@ -32,3 +34,13 @@ def cell_offsets(sizes: DataFrame, group: Sequence[str], levels: Sequence[str])
     parents = cell_offsets(parent_sizes, group, coarser).withColumnRenamed("offset", "base")
     total = F.col("base") + F.col("offset")
     return offsets.join(parents, parent).select(*parent, finest, total.alias("offset"))
+
+
+def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
+    """Each row as often as its column ``copies`` says, with a column ``number`` counting from 1.
+
+    The copies are made in portions, so that no single array grows with their number.
+    """
+    firsts = F.sequence(F.lit(1), copies, F.lit(_COPIES_PER_ARRAY))
+    portion = F.sequence(number, F.least(F.col(number) + _COPIES_PER_ARRAY - 1, copies))
+    return rows.withColumn(number, F.explode(firsts)).withColumn(number, F.explode(portion))

@@ -72,17 +72,21 @@ class Presence:
         """Per ``block``, ``uid`` and ``token`` as written: its ``bike``, if it spells one, the
         slots at which it is ``listed``, and its number of ``listings`` at the block's own ticks.
 
-        The lists of a station and block are brought together while they are still short text, so
-        that the far more numerous tokens fold within a task. Rebalancing splits a hot station.
+        Equal lists are folded first, which takes care of repeated rows and quiet stations. The
+        rest of a station's block is brought together while it is still short text, so that the far
+        more numerous tokens fold within a task. Rebalancing splits a hot station.
         """
-        folded = (
+        distinct_lists = (
             self.lists.join(self.as_lookup(self.slots), "dt")
-            .select("block", "uid", "slot", "own", "bike_numbers")
-            .hint("rebalance", "block", "uid")
-            .select("block", "uid", "slot", "own", list_tokens())
-            .groupBy("block", "uid", "token")
+            .groupBy("block", "uid", "bike_numbers")
             .agg(F.bit_or(only_slot("slot")).alias("listed"), F.count_if("own").alias("listings"))
         )
+        folded = (
+            distinct_lists.hint("rebalance", "block", "uid")
+            .select("block", "uid", "listed", "listings", list_tokens())
+            .groupBy("block", "uid", "token")
+            .agg(F.bit_or("listed").alias("listed"), F.sum("listings").alias("listings"))
+        )
         return materialize(folded.withColumn("bike", parse_id("token")))
 
     @cached_property

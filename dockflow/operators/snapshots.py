@@ -87,10 +87,15 @@ def with_bike_ids(tokens: DataFrame) -> DataFrame:
 
 def sightings(snapshots: DataFrame) -> DataFrame:
     """``uid``, ``dt`` and ``bike`` for every listed bike, and a null bike for an empty station."""
-    tokens = station_listings(snapshots).select("uid", "dt", list_tokens())
+    return unpack_bikes(station_listings(snapshots))
+
+
+def unpack_bikes(lists: DataFrame) -> DataFrame:
+    """Replace ``bike_numbers`` by one row per ``bike``, or by a null bike if the list is null."""
+    tokens = lists.select("*", list_tokens())
     wanted = F.col("token").isNull() | has_id_token("token")
     bike = F.substring_index("token", ".", 1).try_cast("bigint")
-    return tokens.where(wanted).select("uid", "dt", bike.alias("bike"))
+    return tokens.where(wanted).withColumn("bike", bike).drop("bike_numbers", "token")
 
 
 def quality_by_month(snapshots: DataFrame) -> DataFrame:

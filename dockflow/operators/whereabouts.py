@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 from dockflow.functions.bits import has_slot, only_slot, without
 from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import month_key
-from dockflow.operators.numbering import cell_offsets
+from dockflow.operators.numbering import cell_offsets, repeat_rows
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import (
     bike_lists,
     list_tokens,
-    sightings,
     station_listings,
+    unpack_bikes,
     with_bike_ids,
 )
 from dockflow.operators.spells import docking_spells
@@ -49,25 +49,33 @@ def timelines(presence: Presence) -> DataFrame:
     """Every sighting and absence of every bike, with its ``seq`` in the month and its ``next_uid``.
 
     A month is ordered by bike, time and station, and ends with the placeholders of empty stations.
-    Only a cell is ever sorted: one block of one bike, or the placeholders of one tick.
+    Only a cell is ever sorted: one block of one bike, or the placeholders of one tick. Repeated
+    rows are sorted as one, and get their copies back at the end.
     """
-    blocks = presence.as_lookup(presence.ticks.select("dt", "block"))
-    unlisted = presence.absences(presence.bikes, "bike").withColumn("uid", F.lit(UNDOCKED))
-    positions = sightings(presence.lists).join(blocks, "dt").unionByName(unlisted.drop("month"))
-    rank = F.coalesce("bike", F.lit(_PLACEHOLDER_RANK))
-    cell = F.when(F.col("bike").isNull(), F.col("dt")).otherwise(F.col("block"))
+    distinct = presence.lists.groupBy("uid", "dt", "bike_numbers").agg(F.count("*").alias("copies"))
+    listed = distinct.join(presence.as_lookup(presence.ticks.select("dt", "block")), "dt")
+    unlisted = presence.absences(presence.bikes, "bike").drop("month")
+    unlisted = unlisted.withColumns({"uid": F.lit(UNDOCKED), "copies": F.lit(1)})
+    is_bike = F.col("bike").isNotNull()
+    rank = F.coalesce("bike", F.lit(_PLACEHOLDER_RANK)).alias("rank")
+    cell = F.when(is_bike, F.col("block")).otherwise(F.col("dt")).alias("cell")
+    positions = unpack_bikes(listed).unionByName(unlisted).select(rank, cell, "dt", "uid", "copies")
+
     in_cell = Window.partitionBy("rank", "cell").orderBy("dt", "uid")
-    numbered = positions.select(rank.alias("rank"), cell.alias("cell"), "dt", "uid").withColumns(
-        {"number": F.row_number().over(in_cell), "next_uid": F.lead("uid").over(in_cell)}
+    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    ordered = positions.withColumns(
+        {"upto": F.sum("copies").over(so_far), "next_uid": F.lead("uid").over(in_cell)}
     )
-    bike = F.nullif(F.col("rank"), F.lit(_PLACEHOLDER_RANK))
-    return numbered.join(_timeline_cells(presence), ["rank", "cell"]).select(
+    rows = repeat_rows(ordered.join(_timeline_cells(presence), ["rank", "cell"]), "copies", "copy")
+    copies_left = F.col("copies") - F.col("copy")
+    next_uid = F.when(copies_left > 0, F.col("uid")).otherwise(F.coalesce("next_uid", "uid_after"))
+    return rows.withColumn("bike", F.nullif(F.col("rank"), F.lit(_PLACEHOLDER_RANK))).select(
         "month",
-        (F.col("offset") + F.col("number")).alias("seq"),
-        bike.alias("bike"),
+        (F.col("offset") + F.col("upto") - copies_left).alias("seq"),
+        "bike",
         "dt",
         "uid",
-        F.when(bike.isNotNull(), F.coalesce("next_uid", "uid_after")).alias("next_uid"),
+        F.when(is_bike, next_uid).alias("next_uid"),
     )
 
 

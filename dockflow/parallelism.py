@@ -2,10 +2,13 @@
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+Result = TypeVar("Result")
+
 
 def use_all_cores(scan: DataFrame) -> DataFrame:
     """Spread a scan that has too few splits for costly per-row work; leave a wide scan alone.
@@ -17,16 +20,19 @@ def use_all_cores(scan: DataFrame) -> DataFrame:
 
 
 def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:
-    """Shuffle narrow rows ahead of costly per-key work, keeping the session's full partition count.
+    """Shuffle narrow rows ahead of costly per-key work.
 
-    Adaptive execution would merge such partitions because they hold few bytes.
+    Adaptive execution merges partitions that hold few bytes. Where the session has no more
+    partitions than cores, that could only leave cores idle, so each core is given one.
     """
-    settings = rows.sparkSession.conf
-    initial = settings.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return rows.repartition(int(initial or settings.get("spark.sql.shuffle.partitions")), *keys)
+    spark = rows.sparkSession
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    partitions = int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
+    cores = spark.sparkContext.defaultParallelism
+    return rows.repartition(cores, *keys) if partitions <= cores else rows.repartition(*keys)
 
 
-def side_by_side[Result](spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

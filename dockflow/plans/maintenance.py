@@ -14,7 +14,7 @@ from dockflow.operators.availability import combine_summaries, finish_summaries,
 from dockflow.operators.rentals import infer_hourly_rentals
 from dockflow.operators.stations import newest_records, station_records
 from dockflow.plans.history import hourly_table
-from dockflow.storage.scratch import cached, materialize
+from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable
 
 _HOUR_KEY = ["uid", "dt"]
@@ -88,8 +88,8 @@ def _apply_loads(
     """A load is a complete calendar month of ``loaded_at``. It is noted together with its merge."""
     offered = {row[0] for row in snapshots.select(month_key("loaded_at")).distinct().collect()}
     for name in sorted(offered - table.notes().keys()):
-        with cached(summarize(snapshots.where(in_months("loaded_at", [name])), name)) as summary:
-            table.merge(summary, combine, notes={name: "applied"})
+        load = snapshots.where(in_months("loaded_at", [name]))
+        table.merge(summarize(load, name), combine, notes={name: "applied"})
     if not table.exists():
         table.replace(summarize(snapshots, ""))
     return table.read()

@@ -24,19 +24,17 @@ class HourlyRentals(StreamJob):
         super().__init__(spark, folder)
         self.hours = StoredTable(spark, f"{folder}/hours", day_of("dt"))
         self._lists = StoredTable(spark, f"{folder}/lists", day_of("dt"))
-        self._ticks = StoredTable(spark, f"{folder}/ticks", month_key("dt"))
+        self._ticks = StoredTable(spark, f"{folder}/ticks")
 
     def process(self, batch: MicroBatch) -> None:
         listings = station_listings(batch.rows)
         if batch.is_new_to(self._lists):
             self._lists.append(listings, batch.stamp)
-        ticks = listings.select("dt").distinct().withColumn("batch", F.lit(batch.number))
-        with cached(ticks):
-            if batch.is_new_to(self._ticks):
-                self._ticks.merge(ticks, _last_batch_of_ticks, batch.stamp)
-            months = self._ticks.partitions_of(ticks)
+        if batch.is_new_to(self._ticks):
+            ticks = listings.select("dt", F.lit(batch.number).alias("batch"))
+            self._ticks.merge(ticks, _last_batch_of_ticks, batch.stamp)
         if batch.is_new_to(self.hours):
-            with cached(_ticks_to_revisit(self._ticks.read(months), batch.number)) as revisited:
+            with cached(_ticks_to_revisit(self._ticks.read(), batch.number)) as revisited:
                 self._infer_again(revisited, batch)
 
     def result(self) -> DataFrame:

@@ -54,8 +54,7 @@ class HourlyAvailability(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.hours):
-            with cached(summarize_hours(batch.rows)) as summaries:
-                self.hours.merge(summaries, combine_summaries, batch.stamp)
+            self.hours.merge(summarize_hours(batch.rows), combine_summaries, batch.stamp)
 
     def result(self) -> DataFrame:
         """``uid``, ``dt``, ``bike_racks`` and ``bikes``."""

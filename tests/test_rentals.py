@@ -5,6 +5,7 @@ from datetime import timedelta
 import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from dockflow.operators import presence as presence_module
 from dockflow.operators import rentals, rides, whereabouts
@@ -53,6 +54,14 @@ def test_the_same_morning_tick_by_tick(morning):
     assert sorted(row.seq for row in timeline) == list(range(1, 24))
 
 
+def test_a_row_repeated_very_often_is_numbered_without_gaps(morning):
+    often = F.explode(F.array_repeat("uid", 140_000))
+    copies = morning.where("bike_numbers = '11'").select("*", often)
+    timeline = whereabouts.timelines(Presence.of(morning.union(copies.drop("col"))))
+    numbers = timeline.agg(F.count("*"), F.count_distinct("seq"), F.min("seq"), F.max("seq"))
+    assert tuple(numbers.first()) == (140_023, 140_023, 1, 140_023)
+
+
 def test_a_departure_across_a_months_end_needs_the_continuous_form(spark):
     rows = [snapshot(1, "2019-08-31 23:50", "7"), snapshot(2, "2019-09-01 00:00", "7")]
     snapshots = frame(spark, "station_snapshots", rows)
