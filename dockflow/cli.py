@@ -41,8 +41,8 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     """Turn daily ZIP archives into monthly snapshot files and error logs."""
-    feed, months = _feed(options), options.month
-    return ingest(spark, options.source, options.output, feed, months, options.resume).summary()
+    which = {"months": options.month, "resume": options.resume}
+    return ingest(spark, options.source, options.output, _feed(options), **which).summary()
 
 
 def _station_hours(spark: SparkSession, options: Namespace) -> DataFrame:

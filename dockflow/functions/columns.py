@@ -1,4 +1,4 @@
-"""Lets the expressions of this package take a column or its name, as Spark's own do."""
+"""Helpers for building expressions from columns or their names."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -9,3 +9,9 @@ ColumnOrName = Column | str
 def as_column(value: ColumnOrName) -> Column:
     """The column itself, or the column of that name."""
     return F.col(value) if isinstance(value, str) else value
+
+
+def several_rows(*rows: dict[str, ColumnOrName]) -> Column:
+    """Turns each input row into the given rows, which must all name the same columns."""
+    names = list(rows[0])
+    return F.stack(F.lit(len(rows)), *(row[name] for row in rows for name in names)).alias(*names)

@@ -5,12 +5,14 @@ sweeps alternately allow moves only to lower and only to higher community number
 paying, each community becomes one node of a smaller graph, and the search starts again.
 """
 
-import math
-from itertools import count
+from itertools import cycle
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
+from dockflow.functions.numeric import NEGLIGIBLE
 from dockflow.graph.components import label_stations, routes_among
 from dockflow.storage.scratch import materialize
 
@@ -25,7 +27,9 @@ def find_communities(stations: DataFrame, routes: DataFrame, resolution: float =
     A higher ``resolution`` gives smaller communities.
     """
     stations = materialize(stations)
-    both_ways = F.stack(F.lit(2), "from_uid", "to_uid", "to_uid", "from_uid").alias("node", "other")
+    both_ways = several_rows(
+        {"node": "from_uid", "other": "to_uid"}, {"node": "to_uid", "other": "from_uid"}
+    )
     graph = _summed(routes_among(stations, routes).select(both_ways, "rides"))
     total = graph.agg(F.sum("rides")).first()[0]
 
@@ -58,32 +62,47 @@ def _relabel(rows: DataFrame, mapping: DataFrame, column: str) -> DataFrame:
 
 
 def _move_nodes(graph: DataFrame, total: int, resolution: float) -> DataFrame | None:
-    """The best mapping of ``node`` to ``community`` found, or None if no move pays."""
-    state = graph.groupBy("node").agg(F.sum("rides").cast("double").alias("degree"))
-    state = state.withColumn("community", F.col("node"))
-    best, best_modularity, idle_sweeps = None, -math.inf, 0
-    for sweep in count():
-        options = _weigh_options(graph, state, resolution / total)
-        # The sweep also reports on the state that it starts from.
-        before = Observation()
-        wants_to_move = F.col("best.gain") > F.col("gain_at_home")
-        options = options.observe(
-            before,
-            (F.sum("contribution") / total).alias("modularity"),
-            F.count_if(wants_to_move).alias("restless"),
-        )
-        allowed = (F.col("best.community") < F.col("community")) == (sweep % 2 == 0)
-        chosen = F.coalesce(F.when(wants_to_move & allowed, F.col("best.community")), "community")
-        moved = materialize(options.select("node", "degree", chosen.alias("community")))
+    """The best mapping of ``node`` to ``community`` found, or None if no move pays.
 
-        modularity = before.get["modularity"]
-        idle_sweeps = 0 if modularity > best_modularity + _MIN_MODULARITY_GAIN else idle_sweeps + 1
-        if idle_sweeps == 0 or (best is not None and modularity > best_modularity):
-            best = state.select("node", "community") if sweep > 0 else None
-            best_modularity = modularity
-        if idle_sweeps == 2 or before.get["restless"] == 0:
-            return best
-        state = moved
+    The search ends when no node wants to move, or a sweep each way has gained next to nothing.
+    """
+    degrees = graph.groupBy("node").agg(F.sum("rides").cast("double").alias("degree"))
+    alone = degrees.withColumn("community", F.col("node"))
+    sweep = _sweep(graph, alone, total, resolution, downward=True)
+    best, best_modularity, idle_sweeps = None, sweep.modularity, 0
+    directions = cycle([False, True])
+    while sweep.restless and idle_sweeps < 2:
+        state = sweep.moved
+        sweep = _sweep(graph, state, total, resolution, downward=next(directions))
+        gain = sweep.modularity - best_modularity
+        idle_sweeps = 0 if gain > _MIN_MODULARITY_GAIN else idle_sweeps + 1
+        if gain > NEGLIGIBLE:
+            best, best_modularity = state.select("node", "community"), sweep.modularity
+    return best
+
+
+class _Sweep(NamedTuple):
+    """The modularity of a state, how many of its nodes want to move, and the state afterwards."""
+
+    modularity: float
+    restless: int
+    moved: DataFrame
+
+
+def _sweep(
+    graph: DataFrame, state: DataFrame, total: int, resolution: float, downward: bool
+) -> _Sweep:
+    wants_to_move = F.col("best.gain") > F.col("gain_at_home")
+    before = Observation()
+    options = _weigh_options(graph, state, resolution / total).observe(
+        before,
+        (F.sum("contribution") / total).alias("modularity"),
+        F.count_if(wants_to_move).alias("restless"),
+    )
+    allowed = (F.col("best.community") < F.col("community")) == downward
+    chosen = F.coalesce(F.when(wants_to_move & allowed, F.col("best.community")), "community")
+    moved = materialize(options.select("node", "degree", chosen.alias("community")))
+    return _Sweep(**before.get, moved=moved)
 
 
 def _weigh_options(graph: DataFrame, state: DataFrame, penalty: float) -> DataFrame:
@@ -104,7 +123,7 @@ def _weigh_options(graph: DataFrame, state: DataFrame, penalty: float) -> DataFr
     gain = F.col("tie") - cost * F.col("option_volume")
     elsewhere = F.struct(gain.alias("gain"), F.col("option").alias("community"))
 
-    def home_total(name: str):
+    def home_total(name: str) -> Column:
         return F.sum(F.when(at_home, F.col(name)).otherwise(0))
 
     return (

@@ -16,6 +16,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
 from dockflow.storage.scratch import materialize
 
 _STEPS_PER_PASS = 8
@@ -31,9 +32,12 @@ def page_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         raise ValueError("damping must be at least 0 and below 1")
     routes = materialize(routes.where(F.col("from_uid") != F.col("to_uid")))
     zero = F.lit(0).cast("bigint")
-    ends = F.stack(F.lit(2), "to_uid", "rides", zero, "from_uid", zero, "rides")
+    ends = several_rows(
+        {"uid": "to_uid", "rides_in": "rides", "rides_out": zero},
+        {"uid": "from_uid", "rides_in": zero, "rides_out": "rides"},
+    )
     nodes = (
-        routes.select(ends.alias("uid", "rides_in", "rides_out"))
+        routes.select(ends)
         .groupBy("uid")
         .agg(F.sum("rides_in").alias("rides_in"), F.sum("rides_out").alias("rides_out"))
     )

@@ -80,7 +80,7 @@ def _solve_batch(means: pd.Series, covariances: pd.Series) -> pd.Series:
 def _smallest_slopes(among: np.ndarray, with_target: np.ndarray, mean: np.ndarray) -> np.ndarray:
     """Minimum-norm solutions of a stack of normal equations.
 
-    Rank is judged on correlations, so features of very different scale do not hide one another.
+    Rank is decided on correlations, so features of very different scale do not hide one another.
     The undetermined directions are then projected out in the features' own units.
     """
     spread = np.sqrt(np.diagonal(among, axis1=1, axis2=2).clip(min=0))

@@ -46,8 +46,8 @@ def validate_pages(pages: DataFrame, feed: Feed = Feed()) -> DataFrame:
         .when(F.col("regions").isNull(), _fault("extract_json", f"no line sets {feed.variable}"))
         .when(F.col("dt").isNull(), _fault("timestamp", "the page name holds no valid time"))
     )
-    judged = decoded.withColumn("dt", fetch_time("fname")).withColumn("fault", fault)
-    return judged.select(
+    checked = decoded.withColumn("dt", fetch_time("fname")).withColumn("fault", fault)
+    return checked.select(
         *pages.drop("html").columns,
         "dt",
         F.coalesce("fault.stage", F.lit(OK)).alias("stage"),

@@ -7,16 +7,16 @@ gets a *slot* in its block, and all sightings of one bike at one station in one
 into the bits of a single bigint before they are shuffled. Repeated rows fold away too.
 
 A block also borrows the tick before it (slot 0) and the tick after it (the slot after its last).
-Every step from one tick to the next can therefore be judged inside one block, and no task needs
+Every step from one tick to the next can therefore be followed inside one block, and no task needs
 more than a block's worth of any bike or station, however often that one is listed.
 """
 
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.bits import has_slot, only_slot
+from dockflow.functions.bits import only_slot
 from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import floor_hour, month_key
 from dockflow.operators.snapshots import list_tokens, station_listings
@@ -101,29 +101,6 @@ class Presence:
         matches = slot_sets.join(self.as_lookup(hours), "block").where("slots & in_hour <> 0")
         return matches.select("uid", "dt")
 
-    def in_every_block(self, listed: DataFrame, key: str, *also: Column) -> DataFrame:
-        """For each key of a month and every ``block`` of that month, the slots at which the key is
-        ``listed`` by any station, and any further aggregates.
-
-        Args:
-            listed: `tokens` or `bikes`.
-            key: Their column ``token`` or ``bike``.
-        """
-        month_blocks = self.blocks.groupBy("month").agg(F.collect_list("block").alias("blocks"))
-        unseen = (
-            listed.select(month_key("block").alias("month"), key)
-            .distinct()
-            .join(self.as_lookup(month_blocks), "month")
-            .select(key, F.explode("blocks").alias("block"), F.lit(0).alias("listed"))
-        )
-        both = listed.unionByName(unseen, allowMissingColumns=True)
-        return both.groupBy(key, "block").agg(F.bit_or("listed").alias("listed"), *also)
-
-    def absences(self, listed: DataFrame, key: str) -> DataFrame:
-        """``month``, ``key``, ``block`` and ``dt`` of each tick at which a key is not listed."""
-        ticks = self.in_every_block(listed, key).join(self.as_lookup(self.ticks), "block")
-        return ticks.where(~has_slot("listed", "slot")).select("month", key, "block", "dt")
-
 
 def _tick_blocks(lists: DataFrame, across_months: bool) -> DataFrame:
     ticks = lists.select("dt").distinct().withColumn("month", month_key("dt"))
@@ -133,6 +110,7 @@ def _tick_blocks(lists: DataFrame, across_months: bool) -> DataFrame:
         .groupBy("month", "number")
         .agg(F.min("dt").alias("block"), F.sort_array(F.collect_list("dt")).alias("own"))
     )
+    # Even across months this orders only the blocks, of which a year has about 900.
     in_order = Window.partitionBy([] if across_months else ["month"]).orderBy("block")
     before = F.lag(F.element_at("own", -1)).over(in_order)
     after = F.lead("block").over(in_order)

@@ -8,6 +8,7 @@ same, and a crawler outage is just one long step.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
 from dockflow.functions.wallclock import day_of, floor_hour, month_key
 from dockflow.operators.presence import Presence
 from dockflow.operators.spells import docking_spells
@@ -56,9 +57,10 @@ def continuous_hourly_rentals(snapshots: DataFrame) -> DataFrame:
 
 def net_flow(presence: Presence) -> DataFrame:
     """Rentals, returns, their difference and its running ``day_balance`` per station and hour."""
-    both_ends = F.stack(
-        F.lit(2), "first_dt", "previous_uid", F.lit(False), "last_dt", "next_uid", F.lit(True)
-    ).alias("dt", "other_uid", "leaving")
+    both_ends = several_rows(
+        {"dt": "first_dt", "other_uid": "previous_uid", "leaving": F.lit(False)},
+        {"dt": "last_dt", "other_uid": "next_uid", "leaving": F.lit(True)},
+    )
     events = docking_spells(presence).select("uid", both_ends).where("other_uid <> uid")
     leaving = F.col("leaving")
     hours = count_in_observed_hours(presence, events, rent_count=leaving, return_count=~leaving)

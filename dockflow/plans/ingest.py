@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import file_month
-from dockflow.operators.crawl_reports import months_of_archives
 from dockflow.operators.pages import (
     page_errors,
     page_snapshots,
@@ -17,6 +16,7 @@ from dockflow.operators.pages import (
 )
 from dockflow.settings import Feed
 from dockflow.sources.archives import of_months, scan_archives, unzip_pages
+from dockflow.sources.files import FileScan
 from dockflow.sources.tables import small_table
 from dockflow.storage.formats import GZIP_CSV, PLAIN_CSV
 from dockflow.storage.scratch import cached
@@ -34,18 +34,46 @@ class MonthlyBatches:
         self.snapshots = StoredTable(spark, f"{folder}/snapshots", month, GZIP_CSV, rebalance=False)
         self.errors = StoredTable(spark, f"{folder}/errors", month, PLAIN_CSV)
 
-    def finished(self) -> dict[str, int]:
-        """Each month whose snapshots and log come from the same run, with that run's number."""
-        return dict(self.snapshots.notes().items() & self.errors.notes().items())
-
-    def next_run(self) -> int:
-        """A run number that no stored month carries yet."""
-        return 1 + max([0, *self.snapshots.notes().values(), *self.errors.notes().values()])
+    def ingest(
+        self,
+        source: str,
+        feed: Feed = Feed(),
+        months: Sequence[str] | None = None,
+        resume: bool = False,
+        months_per_step: int = 6,
+    ) -> None:
+        """Ingest the archives under ``source``, replacing their months.
+
+        An archive or page that cannot be used is logged and never stops the run.
+
+        Args:
+            months: The ``YYYYMM`` batches to ingest; by default all that have archives.
+            resume: Skip the months that an earlier run finished from archives of the same names.
+            months_per_step: How many months share a Spark job, and so the most that a stop costs.
+        """
+        archives = scan_archives(self._spark, source)
+        found = _fingerprints(archives if months is None else of_months(archives, months))
+        done = {month: stamp["archives"] for month, stamp in self.finished().items() if resume}
+        due = sorted(month for month in found if done.get(month) != found[month])
+        run = 1 + max((stamp["run"] for stamp in self.snapshots.notes().values()), default=0)
+        # A first run without archives still leaves tables that can be read.
+        steps = batched(due, months_per_step) if due or self.errors.exists() else [()]
+        for step in steps:
+            log.info("run %d is ingesting %s", run, ", ".join(step))
+            stamps = {month: {"run": run, "archives": found[month]} for month in step}
+            with cached(parse_archives(of_months(archives, step).contents(), feed)) as pages:
+                self.snapshots.replace(archive_snapshots(pages), step, stamps)
+                self.errors.replace(archive_errors(pages), step, stamps)
+
+    def finished(self) -> dict[str, dict]:
+        """The months whose snapshots and log stem from the same ``run`` and ``archives``."""
+        stored, logged = self.snapshots.notes(), self.errors.notes()
+        return {month: stamp for month, stamp in stored.items() if logged.get(month) == stamp}
 
     def summary(self) -> DataFrame:
         """Per finished ``month``: the run it was ``finished_by``, and its stored row counts."""
-        finished = sorted(self.finished().items())
-        months = small_table(self._spark, finished, "month string, finished_by int")
+        runs = [(month, stamp["run"]) for month, stamp in self.finished().items()]
+        months = small_table(self._spark, runs, "month string, finished_by int")
         for name, table in {"snapshot_rows": self.snapshots, "error_rows": self.errors}.items():
             counts = table.read().groupBy("month").agg(F.count("*").alias(name))
             months = months.join(counts, "month", "left")
@@ -53,40 +81,20 @@ class MonthlyBatches:
 
 
 def ingest(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    feed: Feed = Feed(),
-    months: Sequence[str] | None = None,
-    resume: bool = False,
-    months_per_step: int = 6,
+    spark: SparkSession, source: str, output: str, feed: Feed = Feed(), **options
 ) -> MonthlyBatches:
-    """Ingest the archives under ``source``, replacing their months in ``output``.
-
-    An archive or page that cannot be used is logged and never stops the run.
-
-    Args:
-        months: The ``YYYYMM`` batches to ingest; by default all that have archives.
-        resume: Skip the months that an earlier run finished.
-        months_per_step: How many months share one Spark job, and so the most that a stop can cost.
-    """
+    """Ingest a folder of archives into another, with the options of `MonthlyBatches.ingest`."""
     batches = MonthlyBatches(spark, output)
-    archives = scan_archives(spark, source)
-    chosen = archives if months is None else of_months(archives, months)
-    found = {row.month for row in months_of_archives(chosen.paths()).select("month").collect()}
-    due = sorted(found - batches.finished().keys() if resume else found)
-    run = batches.next_run()
-    # A first run without archives still leaves tables that can be read.
-    steps = batched(due, months_per_step) if due or batches.errors.exists() else [()]
-    for step in steps:
-        log.info("run %d is ingesting %s", run, ", ".join(step))
-        stamp = dict.fromkeys(step, run)
-        with cached(parse_archives(of_months(archives, step).contents(), feed)) as pages:
-            batches.snapshots.replace(archive_snapshots(pages), step, stamp)
-            batches.errors.replace(archive_errors(pages), step, stamp)
+    batches.ingest(source, feed, **options)
     return batches
 
 
+def _fingerprints(archives: FileScan) -> dict[str, int]:
+    """Each month that has archives, with a hash of their paths."""
+    months = archives.paths().groupBy(file_month("path")).agg(F.bit_xor(F.xxhash64("path")))
+    return dict(months.collect())
+
+
 def parse_archives(archives: DataFrame, feed: Feed = Feed()) -> DataFrame:
     """The validated pages of archives. A page's ``month`` is that of its archive's name."""
     pages = validate_archive_pages(unzip_pages(archives), feed)

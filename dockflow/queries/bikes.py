@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.operators import rentals, sketches, whereabouts
+from dockflow.operators import fleet, rentals, sketches, timelines
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import sightings
 from dockflow.parallelism import use_all_cores
@@ -18,12 +18,12 @@ def bike_sightings(spark: SparkSession, tables: str) -> DataFrame:
 
 def bike_station_pairs(spark: SparkSession, tables: str) -> DataFrame:
     """Every list token's station at every fetch of its month, or that it was undocked."""
-    return whereabouts.token_locations(snapshots(spark, tables))
+    return timelines.token_locations(snapshots(spark, tables))
 
 
 def bike_timeline(spark: SparkSession, tables: str) -> DataFrame:
     """Each bike's whereabouts tick by tick, in order, with the station it is at next."""
-    return whereabouts.timelines(Presence.of(snapshots(spark, tables)))
+    return timelines.ordered_positions(Presence.of(snapshots(spark, tables)))
 
 
 def rental_events(spark: SparkSession, tables: str) -> DataFrame:
@@ -48,17 +48,17 @@ def hourly_net_flow(spark: SparkSession, tables: str) -> DataFrame:
 
 def double_listed_bikes(spark: SparkSession, tables: str) -> DataFrame:
     """Bikes that several stations list at once, which create false rentals."""
-    return whereabouts.double_listings(Presence.of(snapshots(spark, tables)))
+    return fleet.double_listings(Presence.of(snapshots(spark, tables)))
 
 
 def fleet_in_use(spark: SparkSession, tables: str) -> DataFrame:
     """How much of the fleet is docked and how much is out, at every tick."""
-    return whereabouts.fleet_by_tick(Presence.of(snapshots(spark, tables)))
+    return fleet.fleet_by_tick(Presence.of(snapshots(spark, tables)))
 
 
 def monthly_distinct_keys(spark: SparkSession, tables: str) -> DataFrame:
     """Distinct ticks, bikes and stations per month, and how many are new."""
-    return whereabouts.distinct_keys_by_month(snapshots(spark, tables))
+    return fleet.distinct_keys_by_month(snapshots(spark, tables))
 
 
 def approx_distinct_bikes(spark: SparkSession, tables: str) -> DataFrame:

@@ -16,6 +16,7 @@ import json
 from bisect import bisect_left
 from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field
+from typing import Any
 from urllib.parse import unquote
 from uuid import uuid4
 
@@ -26,7 +27,8 @@ from pyspark.sql.types import StructType
 from dockflow.storage.folders import Folder, glob_literal
 from dockflow.storage.formats import PARQUET, FileFormat
 
-Notes = Mapping[str, int | str]
+# Anything that JSON can hold.
+Notes = Mapping[str, Any]
 
 _PARTITION = "part"
 _ONLY_PARTITION = "all"
@@ -38,7 +40,7 @@ class _Version:
     schema: str = ""
     file_format: dict = field(default_factory=dict)
     folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, int | str] = field(default_factory=dict)
+    notes: dict[str, Any] = field(default_factory=dict)
 
 
 class StoredTable:

@@ -40,8 +40,8 @@ class PageIngest(StreamJob):
 class ArchiveIngest(StreamJob):
     """Watches the crawler's folder and ingests each archive once.
 
-    The output has the layout of the batch ingest, plus a ``ledger`` of the ingested archives. An
-    archive must get its ``.zip`` name only when it is complete.
+    The output has the layout of the batch ingest, plus a ``ledger`` of the ingested archives, and
+    belongs to this job alone. An archive must get its ``.zip`` name only when it is complete.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str, feed: Feed = Feed()) -> None:

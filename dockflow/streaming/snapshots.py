@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of, further_apart, month_key, wall_clock
 from dockflow.operators.availability import combine_summaries, finish_summaries, summarize_hours
+from dockflow.operators.fleet import combine_last_sightings, last_sightings
 from dockflow.operators.snapshots import with_types
-from dockflow.operators.whereabouts import combine_last_sightings, last_sightings
 from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable

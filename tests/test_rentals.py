@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from dockflow.operators import presence as presence_module
-from dockflow.operators import rentals, rides, whereabouts
+from dockflow.operators import rentals, rides, timelines
 from dockflow.operators.availability import availability_by_hour
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import with_types
@@ -46,18 +46,18 @@ def test_a_morning_with_an_outage_and_junk(morning, form):
 
 
 def test_the_same_morning_tick_by_tick(morning):
-    pairs = whereabouts.token_locations(morning).collect()
+    pairs = timelines.token_locations(morning).collect()
     assert len(pairs) == 30
     assert sum(row.bike is None for row in pairs) == 10
     assert sum(row.uid == -1 for row in pairs) == 8
-    timeline = whereabouts.timelines(Presence.of(morning)).collect()
+    timeline = timelines.ordered_positions(Presence.of(morning)).collect()
     assert sorted(row.seq for row in timeline) == list(range(1, 24))
 
 
 def test_a_row_repeated_very_often_is_numbered_without_gaps(morning):
     often = F.explode(F.array_repeat("uid", 140_000))
     copies = morning.where("bike_numbers = '11'").select("*", often)
-    timeline = whereabouts.timelines(Presence.of(morning.union(copies.drop("col"))))
+    timeline = timelines.ordered_positions(Presence.of(morning.union(copies.drop("col"))))
     numbers = timeline.agg(F.count("*"), F.count_distinct("seq"), F.min("seq"), F.max("seq"))
     assert tuple(numbers.first()) == (140_023, 140_023, 1, 140_023)
 
