@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import several_rows
 from dockflow.functions.numeric import NEGLIGIBLE
 from dockflow.graph.components import label_stations, routes_among
+from dockflow.parallelism import join_by_hot_id
 from dockflow.storage.scratch import materialize
 
 _MIN_MODULARITY_GAIN = 1e-3
@@ -40,7 +41,7 @@ def find_communities(stations: DataFrame, routes: DataFrame, resolution: float =
         level = _summed(_relabel(_relabel(level, groups, "node"), groups, "other"))
 
     names = members.groupBy("node").agg(F.min("uid").alias("community"))
-    labels = materialize(members.join(names, "node").select("uid", "community"))
+    labels = materialize(join_by_hot_id(members, names, "node").select("uid", "community"))
     inside = F.when(F.col("node") == F.col("other"), F.col("rides")).otherwise(0)
     traffic = (
         _relabel(_relabel(graph.withColumn("uid", F.col("node")), labels, "node"), labels, "other")
@@ -126,9 +127,9 @@ def _weigh_options(graph: DataFrame, state: DataFrame, penalty: float) -> DataFr
     def home_total(name: str) -> Column:
         return F.sum(F.when(at_home, F.col(name)).otherwise(0))
 
+    options = join_by_hot_id(ties, volumes.toDF("option", "option_volume"), "option")
     return (
-        ties.join(volumes.toDF("option", "option_volume"), "option")
-        .join(state.join(volumes, "community"), "node")
+        join_by_hot_id(options, join_by_hot_id(state, volumes, "community"), "node")
         .groupBy("node", "degree", "community", "volume")
         .agg(
             F.max(F.when(~at_home, elsewhere)).alias("best"),

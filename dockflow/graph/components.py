@@ -7,6 +7,7 @@ number of links never grows.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.parallelism import join_by_hot_id
 from dockflow.storage.scratch import materialize
 
 MIN_RIDES_EACH_WAY = 10
@@ -38,7 +39,7 @@ def label_stations(stations: DataFrame, labels: DataFrame, label: str) -> DataFr
     """``uid``, its label (itself, if it has none) and how many ``stations`` share that label."""
     labelled = stations.join(labels, "uid", "left").withColumn(label, F.coalesce(label, "uid"))
     sizes = labelled.groupBy(label).agg(F.count("*").alias("stations"))
-    return labelled.join(sizes, label).select("uid", label, "stations")
+    return join_by_hot_id(labelled, sizes, label).select("uid", label, "stations")
 
 
 def lowest_connected(links: DataFrame) -> DataFrame:
@@ -55,13 +56,13 @@ def _lowest_neighbours(links: DataFrame, node: str) -> DataFrame:
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Every node hands its higher neighbours over to its lowest one."""
-    joined = links.join(_lowest_neighbours(links, "low"), "low", "left")
+    joined = join_by_hot_id(links, _lowest_neighbours(links, "low"), "low", "left")
     return joined.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Every node hands its lower neighbours over to the lowest of them."""
-    joined = links.join(_lowest_neighbours(links, "high"), "high")
+    joined = join_by_hot_id(links, _lowest_neighbours(links, "high"), "high")
     moved = F.when(F.col("low") == F.col("lowest"), F.col("high")).otherwise(F.col("low"))
     return joined.select(moved.alias("high"), F.col("lowest").alias("low")).distinct()
 

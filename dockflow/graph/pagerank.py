@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import several_rows
+from dockflow.parallelism import join_by_hot_id
 from dockflow.storage.scratch import materialize
 
 _STEPS_PER_PASS = 8
@@ -42,7 +43,7 @@ def page_rank(routes: DataFrame, damping: float = 0.85, tolerance: float = 1e-10
         .agg(F.sum("rides_in").alias("rides_in"), F.sum("rides_out").alias("rides_out"))
     )
     passed_on = damping * F.col("rides") / F.col("rides_out")
-    edges = routes.join(nodes.withColumnRenamed("uid", "from_uid"), "from_uid")
+    edges = join_by_hot_id(routes, nodes.withColumnRenamed("uid", "from_uid"), "from_uid")
     # A weightless loop keeps each node in every step, and carries its earlier values along.
     loops = nodes.select("uid", "uid", F.lit(0.0))
     edges = materialize(edges.select("from_uid", "to_uid", passed_on.alias("weight")).union(loops))
@@ -87,7 +88,7 @@ def _iterate(edges: DataFrame, values: DataFrame) -> DataFrame:
         kept.append(F.max(F.when(is_loop, F.col(f"y{step}"))).alias(f"y{step}"))
         received = F.sum(F.col("weight") * F.col(f"y{step}"))
         values = (
-            edges.join(values.withColumnRenamed("uid", "from_uid"), "from_uid")
+            join_by_hot_id(edges, values.withColumnRenamed("uid", "from_uid"), "from_uid")
             .groupBy(F.col("to_uid").alias("uid"))
             .agg(*kept, (1 + received).alias(f"y{step + 1}"))
         )

@@ -10,6 +10,7 @@ from dockflow.operators.stations import located_stations
 from dockflow.storage.scratch import materialize
 
 WALKING_METRES = 500.0
+STATIONS_PER_PART = 500
 
 
 def current_positions(snapshots: DataFrame) -> DataFrame:
@@ -35,7 +36,7 @@ def neighbours_within(positions: DataFrame, metres: float = WALKING_METRES) -> D
     ]
     seekers = positions.withColumn("cell", F.explode(F.array(*around)))
     candidates = positions.select("uid", "lat", "lng", _cell([F.floor(axis) for axis in axes]))
-    pairs = seekers.join(candidates.toDF("neighbour", "other_lat", "other_lng", "cell"), "cell")
+    pairs = _join_in_parts(seekers, candidates.toDF("neighbour", "other_lat", "other_lng", "cell"))
 
     distance = great_circle_metres("lat", "lng", "other_lat", "other_lng")
     near = pairs.select("uid", "neighbour", distance.alias("metres")).where(
@@ -45,5 +46,15 @@ def neighbours_within(positions: DataFrame, metres: float = WALKING_METRES) -> D
     return near.withColumn("position", F.row_number().over(nearest_first))
 
 
+def _join_in_parts(seekers: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Join by cell. A crowded cell's candidates are dealt into parts, and seekers visit each."""
+    parts = F.ceil(F.count("*") / STATIONS_PER_PART).alias("parts")
+    cells = candidates.groupBy("cell").agg(parts)
+    own_part = F.pmod(F.xxhash64("neighbour"), "parts")
+    every_part = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    dealt = candidates.join(cells, "cell").withColumn("part", own_part).drop("parts")
+    return seekers.join(cells, "cell").withColumn("part", every_part).join(dealt, ["cell", "part"])
+
+
 def _cell(indexes: list[Column]) -> Column:
     return F.struct(*(index.alias(name) for index, name in zip(indexes, "xyz")))

@@ -11,6 +11,7 @@ from dockflow.functions.wallclock import floor_hour, seconds_between
 from dockflow.operators.presence import Presence
 from dockflow.operators.rentals import count_in_observed_hours, departures
 from dockflow.operators.spells import docking_spells
+from dockflow.parallelism import join_by_hot_id
 from dockflow.storage.scratch import materialize
 
 MIN_BULK_BIKES = 5
@@ -75,8 +76,8 @@ def route_statistics(rides: DataFrame) -> DataFrame:
     )
     routes = materialize(routes)
     origins = routes.groupBy("from_uid").agg(F.sum("rides").alias("leaving"))
-    shared = routes.join(origins, "from_uid").withColumn("share", F.col("rides") / F.col("leaving"))
-    return shared.drop("leaving")
+    share = F.col("rides") / F.col("leaving")
+    return join_by_hot_id(routes, origins, "from_uid").withColumn("share", share).drop("leaving")
 
 
 def group_moves(rides: DataFrame, min_bikes: int = MIN_BULK_BIKES) -> DataFrame:

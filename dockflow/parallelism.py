@@ -1,4 +1,4 @@
-"""Keeps the cores busy where Spark, which sizes tasks by bytes alone, would leave them idle."""
+"""Spreads work over the cores where Spark, left to itself, would leave some of them idle."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,6 +6,7 @@ from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 Result = TypeVar("Result")
 
@@ -32,6 +33,18 @@ def shuffle_by(rows: DataFrame, *keys: str) -> DataFrame:
     return rows.repartition(cores, *keys) if partitions <= cores else rows.repartition(*keys)
 
 
+def join_by_hot_id(rows: DataFrame, lookup: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, many of which may share one integer id, to an aggregate by that id.
+
+    Adaptive execution splits the partition of a hot key only if both sides come straight from a
+    shuffle, but a fresh aggregate would be joined where it lies. Joining on the id's complement
+    matches the same rows and has the aggregate shuffled once more.
+    """
+    complement = F.bitwise_not(key).alias("_complement")
+    lookup = lookup.select("*", complement).drop(key)
+    return rows.select("*", complement).join(lookup, "_complement", how).drop("_complement")
+
+
 def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run independent Spark actions at the same time, and return their results in order."""
     with ThreadPoolExecutor() as pool:

@@ -57,7 +57,7 @@ def load_batch(
         raise ValueError("give either a name, or a year and a month")
     name = name or monthly_file_name(year, month)
     if "/" in name:
-        return _load(FileScan.of_file(spark, folder, name), SNAPSHOT_COLUMNS)
+        return _load(FileScan.of(spark, folder, "*", part=name), SNAPSHOT_COLUMNS)
     return _load(FileScan.of(spark, folder, glob_literal(name)), SNAPSHOT_COLUMNS)
 
 

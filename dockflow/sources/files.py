@@ -28,30 +28,25 @@ class FileScan:
 
     root: str
     scan: DataFrame
+    listing: DataFrame
     wanted: Callable[[Column], Column] = F.isnotnull
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str, name_glob: str) -> "FileScan":
-        """List the files whose names match a glob."""
+    def of(cls, spark: SparkSession, folder: str, name_glob: str, part: str = "") -> "FileScan":
+        """List the files whose names match a glob, in a folder or just at one path in it."""
         root = Folder(spark, folder).uri
-        return cls(root, _load(spark.read, root, name_glob))
-
-    @classmethod
-    def of_file(cls, spark: SparkSession, folder: str, path: str) -> "FileScan":
-        """Just the file at a path within the folder."""
-        root = Folder(spark, folder).uri
-        return cls(root, _load(spark.read, f"{root}/{path}", "*"))
+        scan = _load(spark.read, f"{root}/{part}", name_glob)
+        skipped = len(unquote(urlsplit(_encoded(root)).path)) + 1
+        paths = ((unquote(urlsplit(uri).path)[skipped:],) for uri in scan.inputFiles())
+        return cls(root, scan, small_table(spark, paths, "path string"))
 
     def named(self, wanted: Callable[[Column], Column]) -> "FileScan":
         """The files whose names pass a test. The others are never opened."""
         return replace(self, wanted=wanted)
 
     def paths(self) -> DataFrame:
-        """The ``path`` of every file, from the listing that Spark already holds."""
-        skipped = len(unquote(urlsplit(_encoded(self.root)).path)) + 1
-        rows = ((unquote(urlsplit(uri).path)[skipped:],) for uri in self.scan.inputFiles())
-        paths = small_table(self.scan.sparkSession, rows, "path string")
-        return paths.where(self.wanted(file_name("path")))
+        """The ``path`` of every file, from the listing that Spark has made anyway."""
+        return self.listing.where(self.wanted(file_name("path")))
 
     def empty_files(self) -> DataFrame:
         """``path`` and ``content`` of the zero-length files, which Spark lists but never scans."""

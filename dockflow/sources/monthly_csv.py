@@ -43,28 +43,28 @@ def decode_monthly_files(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COL
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
                 try:
-                    blocks = _checked_records(content.as_buffer(), columns)
+                    blocks = _checked_records(content.as_buffer())
                 except (OSError, ValueError, csv.Error) as error:
                     yield pa.RecordBatch.from_pylist([{"path": path, "error": str(error)}], schema)
                     continue
                 for block in blocks:
                     labels = [pa.repeat(path, len(block)), pa.nulls(len(block), pa.string())]
-                    yield pa.record_batch([*labels, *block.columns], schema)
+                    yield pa.record_batch([*labels, *block.select(columns).columns], schema)
 
     text_columns = ", ".join(f"`{name}` string" for name in names)
     return files.select("path", "content").mapInArrow(decode, text_columns)
 
 
-def _checked_records(content: pa.Buffer, columns: list[str]) -> Iterable[pa.RecordBatch]:
+def _checked_records(content: pa.Buffer) -> Iterable[pa.RecordBatch]:
     """A file's records, once it has proved readable. A large file is read twice, not held."""
     if content.size <= _DECODE_IN_MEMORY_BYTES:
-        return list(_records(content, columns))
-    deque(_records(content, columns), maxlen=0)
-    return _records(content, columns)
+        return list(_records(content))
+    deque(_records(content), maxlen=0)
+    return _records(content)
 
 
-def _records(content: pa.Buffer, columns: list[str]) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(dict.fromkeys(columns, pa.string()))
+def _records(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
+    schema = pa.schema(dict.fromkeys(SNAPSHOT_COLUMNS, pa.string()))
     ragged: deque[str] = deque()
 
     def set_aside(row: arrow_csv.InvalidRow) -> str:
@@ -77,7 +77,7 @@ def _records(content: pa.Buffer, columns: list[str]) -> Iterator[pa.RecordBatch]
         arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
         arrow_csv.ConvertOptions(
             column_types=schema,
-            include_columns=columns,
+            include_columns=schema.names,
             include_missing_columns=True,
             null_values=[""],
             strings_can_be_null=True,

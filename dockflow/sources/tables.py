@@ -1,4 +1,4 @@
-"""Reads the input tables from a folder that holds them as ``<name>.parquet``."""
+"""The input tables, from a folder that holds them as ``<name>.parquet`` or as streams."""
 
 from collections.abc import Iterable
 
@@ -21,7 +21,7 @@ def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    """A few rows as a frame whose size the planner knows and that needs no Python worker."""
+    """Local rows as a frame whose size the planner knows and that needs no Python worker."""
     fields = StructType.fromDDL(schema)
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(fields)), fields)

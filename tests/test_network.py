@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from dockflow.graph.communities import find_communities
 from dockflow.graph.components import exchange_areas
 from dockflow.graph.pagerank import page_rank
-from dockflow.operators.proximity import neighbours_within
+from dockflow.operators import proximity
 from dockflow.operators.sketches import (
     distinct_bike_estimates,
     frequent_destinations,
@@ -61,7 +61,8 @@ def test_planted_communities_are_found(spark):
     assert_same_rows(found.select("uid", "community", "stations"), expected)
 
 
-def test_neighbours_are_found_at_the_pole_and_across_the_date_line(spark):
+def test_neighbours_are_found_at_the_pole_and_across_the_date_line(spark, monkeypatch):
+    monkeypatch.setattr(proximity, "STATIONS_PER_PART", 3)
     random = Random(3)
     places = [(90 - random.uniform(0, 0.01), random.uniform(-180, 180)) for _ in range(60)]
     offsets = [(random.uniform(-0.01, 0.01), random.uniform(-0.01, 0.01)) for _ in range(60)]
@@ -75,7 +76,8 @@ def test_neighbours_are_found_at_the_pole_and_across_the_date_line(spark):
         for a, b in permutations(range(len(places)), 2)
     ]
     rows = [(uid, *place) for uid, place in enumerate(places)]
-    found = neighbours_within(frame(spark, "uid bigint, lat double, lng double", rows), 400)
+    positions = frame(spark, "uid bigint, lat double, lng double", rows)
+    found = proximity.neighbours_within(positions, 400)
     assert_same_rows(found.drop("position"), [pair for pair in pairs if pair[2] <= 400])
 
 

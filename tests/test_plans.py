@@ -3,11 +3,13 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import in_months
 from dockflow.operators import presence
 from dockflow.operators.features import features_for_training
 from dockflow.operators.pages import page_snapshots, validate_pages
+from dockflow.parallelism import join_by_hot_id
 from dockflow.queries import bikes, demand, inputs, network, stations
 from dockflow.sources.tables import read_table
 
@@ -56,6 +58,16 @@ def test_ticks_are_broadcast_only_while_they_are_few(at_scale, odd_tables, plan_
     assert "Broadcast" not in plan_of(bikes.rental_events(at_scale, odd_tables))
 
 
+def test_a_hot_id_is_split_when_joined_to_its_own_total(at_scale, plan_of):
+    at_scale.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "10k")
+    at_scale.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "10k")
+    hub = F.when(F.col("id") % 10 == 0, F.col("id")).otherwise(0).alias("uid")
+    rows = at_scale.range(0, 100_000, numPartitions=8).select(hub, F.xxhash64("id").alias("value"))
+    joined = join_by_hot_id(rows, rows.groupBy("uid").count(), "uid")
+    assert len(joined.toArrow()) == 100_000
+    assert "skew=true" in plan_of(joined)
+
+
 def test_all_features_share_one_shuffle_and_one_window(spark, odd_tables, plan_of):
     plan = plan_of(features_for_training(inputs.history(spark, odd_tables)))
     assert (steps(plan, "Exchange"), steps(plan, "Sort"), steps(plan, "Window")) == (1, 1, 1)
