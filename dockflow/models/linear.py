@@ -1,7 +1,7 @@
 """Least-squares models with an intercept, one per station.
 
-Spark aggregates each station's means and covariances, so no task sees a station's rows together.
-What is left is one tiny linear system per station, and those are solved in Arrow batches.
+Spark aggregates each station's means and covariances, so no rows are ever gathered in memory. What
+is left is one tiny linear system per station, and those are solved in Arrow batches.
 """
 
 from collections.abc import Sequence
@@ -85,12 +85,13 @@ def _smallest_slopes(among: np.ndarray, with_target: np.ndarray, mean: np.ndarra
     """
     spread = np.sqrt(np.diagonal(among, axis1=1, axis2=2).clip(min=0))
     varies = (spread > _CONSTANT_SPREAD * np.abs(mean))[:, :, None]
-    scale = 1 / np.where(varies, spread[:, :, None], 1.0)
-    weight = scale * varies
-    eigenvalues, eigenvectors = np.linalg.eigh(weight * among * weight.mT)
+    weight = varies / np.where(varies, spread[:, :, None], 1.0)
+    # A constant feature is uncorrelated with the others, and its zero weight gives it no slope.
+    diagonal = np.eye(mean.shape[1], dtype=bool)
+    eigenvalues, eigenvectors = np.linalg.eigh(np.where(diagonal, 1.0, weight * among * weight.mT))
     determined = (eigenvalues > _NULL_EIGENVALUE)[:, None, :]
     inverse = determined / np.where(determined, eigenvalues[:, None, :], 1.0)
     directions = weight * eigenvectors
     slopes = (directions * inverse) @ directions.mT @ with_target
-    free = scale * eigenvectors * ~determined
-    return (slopes - free @ np.linalg.pinv(free) @ slopes)[:, :, 0]
+    free = directions * ~determined
+    return (slopes - free @ np.linalg.pinv(free, rtol=_CONSTANT_SPREAD) @ slopes)[:, :, 0]

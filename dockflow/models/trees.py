@@ -13,7 +13,7 @@ from operator import and_
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -53,7 +53,7 @@ class TreeModels(ModelSet):
         value = F.coalesce(*cases, F.lit(None).cast("double"))
         return rows.withColumn(output, value).where(F.lit(bool(cases)))
 
-    def _holds(self, leaf) -> Column:
+    def _holds(self, leaf: Column | Row) -> Column:
         def within(feature: str) -> Column:
             low, high = F.lit(leaf[f"{feature}_lo"]), F.lit(leaf[f"{feature}_hi"])
             value = F.col(feature)

@@ -3,6 +3,7 @@
 Snapshots come as sent, with counts and bike lists as text, or typed. Every operator takes both.
 """
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -33,10 +34,10 @@ _TEXT_READERS = {
 }
 
 
-def with_types(snapshots: DataFrame) -> DataFrame:
+def with_types(snapshots: DataFrame, leave: Sequence[str] = ()) -> DataFrame:
     """Convert the snapshot columns that are still text. A bad value nulls only its own cell."""
     typed = {}
-    for name, data_type in snapshots.dtypes:
+    for name, data_type in snapshots.drop(*leave).dtypes:
         if data_type == "string" and name in _TEXT_READERS:
             typed[name] = _TEXT_READERS[name](name)
         elif data_type == "double" and name in _NUMBER_COLUMNS:

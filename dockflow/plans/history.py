@@ -1,6 +1,6 @@
 """Builds the hourly histories of rentals and availability, and serves them from their stores."""
 
-import json
+from collections.abc import Callable
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
@@ -53,14 +53,14 @@ def build_station_hours(
     months. ``rent_count`` is null for an hour in which a station listed only junk.
     """
     batches = ingest(spark, source, f"{output}/monthly", feed, resume=True)
-    origin = {"months": json.dumps(batches.finished(), sort_keys=True)}
+    origin = {"months": batches.finished()}
 
     @cache
     def snapshots() -> DataFrame:
         columns = ["uid", "dt", "bikes", "bike_racks", "bike_numbers"]
         return read_snapshots(spark, f"{output}/monthly", columns)
 
-    def stage(name: str, aggregate) -> DataFrame:
+    def stage(name: str, aggregate: Callable[[DataFrame], DataFrame]) -> DataFrame:
         table = hourly_table(spark, f"{output}/{name}")
         if table.notes() != origin:
             table.replace(aggregate(snapshots()), notes=origin)

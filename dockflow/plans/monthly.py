@@ -25,13 +25,18 @@ class MonthlyLoad:
     """The outcome of reading monthly files.
 
     Attributes:
-        snapshots: The file's ``path`` and ``month``, and the typed columns of each record.
+        records: Each record's columns as text, with the ``path`` and ``month`` of its file.
         unreadable: ``path`` and ``error`` of each file that was skipped.
     """
 
-    snapshots: DataFrame
+    records: DataFrame
     unreadable: DataFrame
 
+    @property
+    def snapshots(self) -> DataFrame:
+        """The records, typed."""
+        return with_types(self.records)
+
 
 def load_folder(
     spark: SparkSession, folder: str, columns: Sequence[str] = SNAPSHOT_COLUMNS
@@ -62,14 +67,17 @@ def load_batch(
 
 
 def read_snapshots(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
-    """Typed snapshots from the output of `ingest` or `export_months`, or else from loose files.
+    """Snapshots from the output of `ingest` or `export_months`, or else from loose files.
 
-    Either way the text is decoded once, and the result is cheap to read more than once.
+    Either way the files are decoded once, and the result is cheap to read more than once. Bike
+    lists stay text, which is how rental inference wants them.
     """
     published = MonthlyBatches(spark, folder).snapshots
     if published.exists():
-        return with_types(materialize(published.read().select(*columns)))
-    return load_folder(spark, folder, columns).snapshots.select(*columns)
+        records = materialize(published.read().select(*columns))
+    else:
+        records = load_folder(spark, folder, columns).records.select(*columns)
+    return with_types(records, leave=["bike_numbers"])
 
 
 def export_months(snapshots: DataFrame, output: str) -> DataFrame:
@@ -94,4 +102,4 @@ def _load(files: FileScan, columns: Sequence[str]) -> MonthlyLoad:
         log.warning("skipped %(files)d unreadable files, such as %(example)s", skipped.get)
     failed = F.col("error").isNotNull()
     records = decoded.where(~failed).select("path", file_month("path").alias("month"), *columns)
-    return MonthlyLoad(with_types(records), decoded.where(failed).select("path", "error"))
+    return MonthlyLoad(records, decoded.where(failed).select("path", "error"))

@@ -12,11 +12,12 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from dockflow.functions.text import file_name
-from dockflow.sources.tables import small_table
+from dockflow.sources.tables import small_table, stream_reader
 from dockflow.storage.folders import Folder, glob_literal
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
@@ -66,7 +67,7 @@ class FileScan:
 def stream_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
     """``path`` and ``content`` of the non-empty files as they appear in a folder."""
     root = Folder(spark, folder).uri
-    return _relative(_load(spark.readStream, root, name_glob), root)
+    return _relative(_load(stream_reader(spark), root, name_glob), root)
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
@@ -102,7 +103,7 @@ def _write_file(file_system: FileSystem, base: str, path: str, content: pa.Buffe
     file_system.move(draft, destination)
 
 
-def _load(reader, root: str, name_glob: str) -> DataFrame:
+def _load(reader: DataFrameReader | DataStreamReader, root: str, name_glob: str) -> DataFrame:
     options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
     return reader.load(glob_literal(root), "binaryFile", _BINARY_FILE_SCHEMA, **options)
 

@@ -5,10 +5,14 @@ from collections.abc import Iterable
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from dockflow.schemas import TABLE_SCHEMAS
 
+# A stream works off a backlog in micro-batches of at most this much input.
+MAX_BATCH_BYTES = 256 << 30
+
 
 def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     """One of the tables in `TABLE_SCHEMAS`, with its declared schema."""
@@ -17,7 +21,16 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
 
 def stream_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The Parquet files that appear in a folder, with the declared schema of the named table."""
-    return spark.readStream.schema(TABLE_SCHEMAS[name]).parquet(folder)
+    return stream_reader(spark).schema(TABLE_SCHEMAS[name]).parquet(folder)
+
+
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of file streams that keeps micro-batches within `MAX_BATCH_BYTES`.
+
+    By default Spark skips a file that was last modified a week before the newest it has seen. Files
+    here can be moved in weeks after they were written, so that limit is lifted.
+    """
+    return spark.readStream.options(maxBytesPerTrigger=MAX_BATCH_BYTES, maxFileAge="36500d")
 
 
 def small_table(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Streaming jobs with late rows, and with a stop between two writes of one micro-batch."""
 
+import os
 from datetime import date, timedelta
 
 from dockflow.plans.recommender import train
@@ -69,6 +70,8 @@ def test_empty_archives_are_recorded_once_even_if_they_arrive_during_a_stop(
     with stop_at_write(4):
         job.drain(job.new_archives())
     write_files(tmp_path / "in", {"20190701.zip": b""})
+    long_ago = at("2019-07-02").timestamp()
+    os.utime(tmp_path / "in" / "20190701.zip", (long_ago, long_ago))
     for _ in range(2):
         job.drain(job.new_archives())
     expected = [("20190801.zip", 1, 0), ("20190802.zip", 0, 1), ("20190701.zip", 0, 1)]
