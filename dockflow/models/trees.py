@@ -12,9 +12,10 @@ from functools import reduce
 from operator import and_
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockflow.models.base import ModelSet, complete_rows
@@ -79,21 +80,20 @@ def grow_nodes(
     bounds = ", ".join(f"`{name}_lo` double, `{name}_hi` double" for name in features)
     node_fields = f"leaf string, {bounds}, n long, value double, is_leaf boolean"
     schema = StructType([*histograms.select(*keys).schema, *StructType.fromDDL(node_fields)])
-    names = schema.names
-
-    def grow_one(key: tuple, entries: pd.DataFrame) -> pd.DataFrame:
-        histogram = Histogram(
-            entries[features].to_numpy(float),
-            entries[target].to_numpy(float),
-            entries["count"].to_numpy(),
-        )
+    node_type = pa.struct(to_arrow_schema(schema))
+
+    def grow_one(entries: pa.Table) -> pa.Table:
+        key = [entries[name][0].as_py() for name in keys]
+        values = np.column_stack([entries[name] for name in (*features, target)]).astype(float)
+        histogram = Histogram(values[:, :-1], values[:, -1], entries["count"].to_numpy())
         nodes = [
-            (*key, path, *np.column_stack([low, high]).ravel(), n, value, is_leaf)
+            (*key, path, *np.column_stack([low, high]).ravel().tolist(), n, value, is_leaf)
             for path, low, high, n, value, is_leaf in grow(histogram, max_depth, criterion)
         ]
-        return pd.DataFrame(nodes, columns=names)
+        # The pandas convention turns the NaN of an unbounded side into null.
+        return pa.Table.from_struct_array(pa.array(nodes, node_type, from_pandas=True))
 
-    return histograms.groupBy(*keys).applyInPandas(grow_one, schema)
+    return histograms.groupBy(*keys).applyInArrow(grow_one, schema)
 
 
 def leaves_at_depth(nodes: DataFrame, max_depth: Column) -> DataFrame:

@@ -48,7 +48,10 @@ def compare_tree_settings(
     )
     nodes = reduce(DataFrame.unionByName, forests)
     nodes = nodes.withColumn("max_depth", F.explode(F.lit(list(depths))))
-    leaves = materialize(leaves_at_depth(nodes, F.col("max_depth")))
+    # With the hour among the join keys, a row meets only a few of a deep tree's leaves.
+    first_hour = F.coalesce(F.floor("hour_lo") + 1, F.lit(0))
+    hours = F.sequence(first_hour, F.coalesce(F.floor("hour_hi"), F.lit(23))).cast("array<int>")
+    leaves = leaves_at_depth(nodes, F.col("max_depth")).withColumn("hour", F.explode(hours))
 
     setting = ["criterion", "max_depth"]
     trials = (
@@ -56,7 +59,8 @@ def compare_tree_settings(
         .withColumn("criterion", F.explode(F.lit(list(criteria))))
         .withColumn("max_depth", F.explode(F.lit(list(depths))))
     )
-    scored = TreeModels(leaves, SEASONAL_FEATURES, ["uid", *setting]).predict(trials, "prediction")
+    trees = TreeModels(materialize(leaves), SEASONAL_FEATURES, ["uid", *setting, "hour"])
+    scored = trees.predict(trials, "prediction")
     error = F.col("rent_count") - F.col("prediction")
     days = scored.groupBy(*setting, "split", "uid", "d").agg(
         F.count("*").alias("hours"),

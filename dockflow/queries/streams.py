@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.plans.recommender import train
-from dockflow.queries.inputs import history
+from dockflow.queries.inputs import history, pages, snapshots
+from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.sources.tables import read_table
 from dockflow.storage.scratch import new_folder
 from dockflow.streaming.alerts import SupplyAlerts
@@ -22,7 +23,8 @@ from dockflow.streaming.snapshots import (
 def stream_page_ingest(spark: SparkSession, tables: str) -> DataFrame:
     """Snapshots parsed from pages as they arrive."""
     job = PageIngest(spark, new_folder(spark, "page_stream"))
-    return _replay(job, tables, "crawl_pages", "arrived_at")
+    crawled = pages(spark, tables, "page_id", "batch_month", "arrived_at")
+    return replay_table(job, "crawl_pages", crawled, arrival="arrived_at")
 
 
 def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
@@ -33,38 +35,42 @@ def stream_archive_ingest(spark: SparkSession, tables: str) -> DataFrame:
 
 def stream_distinct_snapshots(spark: SparkSession, tables: str) -> DataFrame:
     """The snapshot feed without repeated deliveries."""
-    return _replay(DistinctSnapshots(spark, new_folder(spark, "distinct_stream")), tables)
+    job = DistinctSnapshots(spark, new_folder(spark, "distinct_stream"))
+    return _replay_snapshots(job, tables, *SNAPSHOT_COLUMNS)
 
 
 def stream_hourly_availability(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly bikes and racks per station, kept current from the snapshot feed."""
-    return _replay(HourlyAvailability(spark, new_folder(spark, "availability_stream")), tables)
+    job = HourlyAvailability(spark, new_folder(spark, "availability_stream"))
+    return _replay_snapshots(job, tables, "uid", "dt", "bikes", "bike_racks")
 
 
 def stream_hourly_rentals(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly rentals per station, inferred continuously from the snapshot feed."""
-    return _replay(HourlyRentals(spark, new_folder(spark, "rental_stream")), tables)
+    job = HourlyRentals(spark, new_folder(spark, "rental_stream"))
+    return _replay_snapshots(job, tables, "uid", "dt", "bike_numbers")
 
 
 def stream_bike_last_seen(spark: SparkSession, tables: str) -> DataFrame:
     """Where and when each bike was last seen, and whether it is missing."""
-    return _replay(BikesLastSeen(spark, new_folder(spark, "last_seen_stream")), tables)
+    job = BikesLastSeen(spark, new_folder(spark, "last_seen_stream"))
+    return _replay_snapshots(job, tables, "uid", "dt", "bike_numbers")
 
 
 def stream_empty_sessions(spark: SparkSession, tables: str) -> DataFrame:
     """One alert per spell in which the feed keeps showing a station without bikes."""
-    return _replay(EmptyStationAlerts(spark, new_folder(spark, "empty_stream")), tables)
+    job = EmptyStationAlerts(spark, new_folder(spark, "empty_stream"))
+    return _replay_snapshots(job, tables, "uid", "dt", "bikes")
 
 
 def stream_supply_alerts(spark: SparkSession, tables: str) -> DataFrame:
     """The station-days that need bikes, kept current from a feed of hourly rentals."""
-    models = new_folder(spark, "models")
-    train(history(spark, tables), models)
+    rentals, models = history(spark, tables), new_folder(spark, "models")
+    train(rentals, models)
     job = SupplyAlerts(spark, new_folder(spark, "supply_stream"), models)
-    return _replay(job, tables, "rental_hours", "dt")
+    return replay_table(job, "rental_hours", rentals, arrival="dt")
 
 
-def _replay(
-    job: StreamJob, tables: str, name: str = "station_snapshots", arrival: str = "loaded_at"
-) -> DataFrame:
-    return replay_table(job, name, read_table(job.spark, tables, name), arrival)
+def _replay_snapshots(job: StreamJob, tables: str, *needed: str) -> DataFrame:
+    rows = snapshots(job.spark, tables).select(*needed, "loaded_at")
+    return replay_table(job, "station_snapshots", rows, arrival="loaded_at")

@@ -21,7 +21,7 @@ WAVES = 3
 def replay_table(
     job: StreamJob, name: str, history: DataFrame, arrival: str, waves: int = WAVES
 ) -> DataFrame:
-    """Stream rows with the schema of the named table through a job, and return its result."""
+    """Stream rows of the named table through a job, which sees any omitted columns as null."""
     inbox = f"{job.folder}/inbox"
     for wave in in_waves(history, arrival, waves):
         wave.write.mode("append").parquet(inbox)

@@ -3,14 +3,18 @@
 import os
 from datetime import date, timedelta
 
+import pytest
+from pyspark.sql import functions as F
+
 from dockflow.plans.recommender import train
-from dockflow.sources.tables import stream_table
+from dockflow.queries import streams_sql
+from dockflow.sources.tables import read_table, stream_table
 from dockflow.streaming.alerts import SupplyAlerts
 from dockflow.streaming.ingest import ArchiveIngest, PageIngest
 from dockflow.streaming.job import MicroBatch
 from dockflow.streaming.rentals import HourlyRentals
 from dockflow.streaming.snapshots import EmptyStationAlerts, HourlyAvailability
-from tests.helpers import assert_same_rows, at, frame, page, snapshot, write_files, zipped
+from tests.helpers import assert_same_rows, at, frame, page, snapshot, sql, write_files, zipped
 
 
 def deliver(job, rows, name="station_snapshots"):
@@ -90,3 +94,32 @@ def test_an_alert_is_withdrawn_when_late_hours_explain_the_slump(spark, tmp_path
     assert_same_rows(alerts.select("d", "rent_count"), [(date(2020, 7, 1), 240)])
     alerts = deliver(job, hours("2020-06-08", 24, 10), "rental_hours")
     assert alerts.isEmpty()
+
+
+def deliver_scrambled(job, rows):
+    """Offer half of the hours in one batch and the rest in another, but some rows only last."""
+    by_hour = F.pmod(F.xxhash64(F.to_date("dt"), F.hour("dt")), F.lit(2))
+    batch = F.when(F.pmod(F.xxhash64("uid", "dt"), F.lit(150)) == 0, 2).otherwise(by_hour)
+    for number in range(3):
+        job.process(MicroBatch(rows.where(batch == number), number))
+    return job.result()
+
+
+@pytest.mark.parametrize(
+    ("kind", "statement"),
+    [
+        pytest.param(HourlyRentals, streams_sql.STREAM_HOURLY_RENTALS, id="rentals"),
+        pytest.param(EmptyStationAlerts, streams_sql.STREAM_EMPTY_SESSIONS, id="sessions"),
+    ],
+)
+def test_the_order_of_snapshots_does_not_matter(spark, odd_tables, tmp_path, kind, statement):
+    rows = read_table(spark, odd_tables, "station_snapshots")
+    result = deliver_scrambled(kind(spark, str(tmp_path)), rows)
+    assert_same_rows(result, sql(statement, odd_tables))
+
+
+def test_the_order_of_hourly_rentals_does_not_matter(spark, odd_tables, tmp_path):
+    rows = read_table(spark, odd_tables, "rental_hours")
+    train(rows, f"{tmp_path}/models")
+    result = deliver_scrambled(SupplyAlerts(spark, f"{tmp_path}/out", f"{tmp_path}/models"), rows)
+    assert_same_rows(result, sql(streams_sql.STREAM_SUPPLY_ALERTS, odd_tables))
