@@ -1,15 +1,18 @@
 """The arithmetic of a small gated recurrent network, as one Spark task needs it for its shard.
 
 The cell is the minimal gated unit (Zhou et al., 2016). It reads a sequence of input vectors, and
-a linear head turns its last state into the logarithms of several Poisson rates. All weights live
-in one flat vector, so that Spark can average them.
+a linear head turns its last state into the logarithms of several factors. All weights live in one
+flat vector, so that Spark can average them.
 """
 
 from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_LOG_RATE = 8.0
+_MAX_LOG_FACTOR = 8.0
+
+# The loss is the absolute error, smoothed within about this distance of zero.
+SMOOTHING = 0.1
 
 
 @dataclass(frozen=True)
@@ -21,25 +24,27 @@ class Network:
     outputs: int
 
     def initial_weights(self, seed: int) -> np.ndarray:
-        """Small random gates and a zero head, so that an untrained network predicts rates of 1."""
+        """Small random gates and a zero head, so that an untrained network gives factors of 1."""
         fan_in = self.inputs + self.hidden + 1
         gates = np.random.default_rng(seed).normal(0, fan_in**-0.5, 2 * fan_in * self.hidden)
         return np.concatenate([gates, np.zeros((self.hidden + 1) * self.outputs)])
 
-    def rates(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
-        """The rates for sequences of shape (samples, steps, inputs)."""
+    def factors(self, weights: np.ndarray, sequences: np.ndarray) -> np.ndarray:
+        """The factors for sequences of shape (samples, steps, inputs)."""
         return self._forward(weights, sequences)[0]
 
     def gradient(
-        self, weights: np.ndarray, sequences: np.ndarray, counts: np.ndarray, exposure: np.ndarray
+        self, weights: np.ndarray, sequences: np.ndarray, counts: np.ndarray, guess: np.ndarray
     ) -> np.ndarray:
-        """The gradient of the Poisson loss of ``counts`` with the means ``rates * exposure``."""
+        """The gradient of the mean loss when ``factors * guess`` is to predict ``counts``."""
         to_gate, to_candidate, to_output = self._unpack(weights)
         gradient = np.zeros_like(weights)
         d_gate, d_candidate, d_output = self._unpack(gradient)
-        rates, last, trace = self._forward(weights, sequences)
+        factors, last, trace = self._forward(weights, sequences)
 
-        error = (rates * exposure - counts) / len(sequences)
+        predicted = factors * guess
+        miss = predicted - counts
+        error = miss / np.hypot(miss, SMOOTHING) * predicted / len(sequences)
         d_output += last.T @ error
         d_state = error @ to_output[: self.hidden].T
         for before, gate_input, gate, candidate_input, candidate in reversed(trace):
@@ -64,7 +69,7 @@ class Network:
             trace.append((state, gate_input, gate, candidate_input, candidate))
             state = state + gate * (candidate - state)
         last = np.hstack([state, ones])
-        return np.exp((last @ to_output).clip(max=_MAX_LOG_RATE)), last, trace
+        return np.exp((last @ to_output).clip(max=_MAX_LOG_FACTOR)), last, trace
 
     def _unpack(self, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         size = (self.inputs + self.hidden + 1) * self.hidden

@@ -3,13 +3,15 @@
 The network reads the previous seven days one by one, each as its hourly rentals relative to what
 is usual for the station. It predicts the factors that correct a first guess for the next day: the
 usual rentals, at the pace of the last days. That puts large and small stations on one scale, and
-follows a change of level even if the training period had none like it.
+follows a change of level even if the training period had none like it. Like the seasonal trees it
+minimises absolute error, so it predicts medians, whose sums run low at quiet stations.
 
 Training is data-parallel. Spark deals each cluster's station-days into shards of bounded size,
 every shard improves a copy of its cluster's weights, and the copies are averaged after each pass
 (McDonald et al., 2010). A large cluster just gets more shards.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -33,8 +35,8 @@ HOURS = 24
 _RECENCY = 0.5 ** np.arange(DAYS_BACK)[::-1]
 
 # Per day read: 24 hourly log ratios, the day's log ratio, its share of observed hours, whether it
-# is a weekend, and whether the day to forecast is.
-NETWORK = Network(inputs=HOURS + 4, hidden=12, outputs=HOURS)
+# is a weekend, whether the day to forecast is, and the size of that day's first guess.
+NETWORK = Network(inputs=HOURS + 5, hidden=12, outputs=HOURS)
 
 
 @dataclass(frozen=True)
@@ -67,7 +69,7 @@ class SequenceModels:
         days = {row.cluster: row["count"] for row in weeks.groupBy("cluster").count().collect()}
         shards = F.lit(1)
         for cluster, count in days.items():
-            needed = -(-count // settings.days_per_shard)
+            needed = math.ceil(count / settings.days_per_shard)
             shards = F.when(F.col("cluster") == cluster, needed).otherwise(shards)
         dealt = weeks.withColumn("shard", F.pmod(F.xxhash64("uid", "d"), shards))
         weights = dict.fromkeys(days, NETWORK.initial_weights(seed=0))
@@ -102,7 +104,7 @@ class SequenceModels:
             for batch in batches:
                 for cluster, days in batch.groupby("cluster"):
                     sequences, guess = _encode(days)
-                    predicted = NETWORK.rates(weights[cluster], sequences) * guess
+                    predicted = NETWORK.factors(weights[cluster], sequences) * guess
                     yield days[kept].assign(predicted=list(predicted))
 
         schema = weeks.select(*kept, F.col("counts").alias("predicted")).schema
@@ -141,15 +143,17 @@ def _encode(days: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
     observed = ~np.isnan(week)
     actual, expected = np.nan_to_num(week).clip(min=0), usual[:, :-1] * observed
     daily_actual, daily_expected = actual.sum(axis=2), expected.sum(axis=2)
+    pace = (daily_actual @ _RECENCY + 1) / (daily_expected @ _RECENCY + 1)
+    guess = usual[:, -1] * pace[:, None]
     per_day = [
         np.log1p(daily_actual) - np.log1p(daily_expected),
         observed.mean(axis=2),
         weekend[:, :-1],
         np.repeat(weekend[:, -1:], DAYS_BACK, axis=1),
+        np.repeat(np.log(guess.mean(axis=1, keepdims=True) + 0.1), DAYS_BACK, axis=1),
     ]
     per_hour = (np.log1p(actual) - np.log1p(expected)) / np.sqrt(HOURS)
-    pace = (daily_actual @ _RECENCY + 1) / (daily_expected @ _RECENCY + 1)
-    return np.dstack([per_hour, *per_day]), usual[:, -1] * pace[:, None]
+    return np.dstack([per_hour, *per_day]), guess
 
 
 def _train_one_pass(
@@ -174,14 +178,14 @@ def _train_one_pass(
 def _descend(
     weights: np.ndarray, days: pd.DataFrame, settings: TrainingSettings, random: np.random.Generator
 ) -> np.ndarray:
-    """RMSProp steps on random batches of one shard. Unobserved hours have no exposure."""
+    """RMSProp steps on random batches of one shard. Unobserved hours are made to cost nothing."""
     sequences, guess = _encode(days)
     counts = np.stack(days["counts"]).astype(float)
-    exposure, counts = guess * ~np.isnan(counts), np.nan_to_num(counts).clip(min=0)
+    guess, counts = guess * ~np.isnan(counts), np.nan_to_num(counts).clip(min=0)
     mean_square = np.zeros_like(weights)
     for step in range(1, settings.steps_per_pass + 1):
         batch = random.integers(len(days), size=settings.batch_size)
-        gradient = NETWORK.gradient(weights, sequences[batch], counts[batch], exposure[batch])
+        gradient = NETWORK.gradient(weights, sequences[batch], counts[batch], guess[batch])
         mean_square += (gradient**2 - mean_square) / min(step, 20)
         weights = weights - settings.learning_rate * gradient / (np.sqrt(mean_square) + 1e-8)
     return weights

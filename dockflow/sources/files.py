@@ -78,6 +78,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
+    # Hadoop calls the scheme s3a where Arrow calls it s3.
     root = re.sub(r"\As3[an]:", "s3:", _encoded(target.uri))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,7 +14,7 @@ from dockflow.models.clusters import cluster_patterns
 from dockflow.models.demand import DemandModels
 from dockflow.models.estimators import EstimatorModels
 from dockflow.models.linear import LinearModels
-from dockflow.models.recurrent_cell import Network
+from dockflow.models.recurrent_cell import SMOOTHING, Network
 from dockflow.models.sequence import SequenceModels, TrainingSettings
 from dockflow.models.trees import TreeModels
 from dockflow.operators import features
@@ -158,14 +158,14 @@ def test_there_are_no_more_clusters_than_patterns(spark, distinct):
 def test_the_networks_gradient_matches_finite_differences():
     network, random = Network(inputs=3, hidden=4, outputs=2), np.random.default_rng(1)
     weights = random.normal(0, 0.5, len(network.initial_weights(0)))
-    sequences, counts, exposure = random.normal(size=(5, 6, 3)), *random.uniform(0, 3, (2, 5, 2))
+    sequences, counts, guess = random.normal(size=(5, 6, 3)), *random.uniform(0, 3, (2, 5, 2))
 
     def loss(weights):
-        rates = network.rates(weights, sequences)
-        return (rates * exposure - counts * np.log(rates)).sum() / len(sequences)
+        miss = network.factors(weights, sequences) * guess - counts
+        return np.hypot(miss, SMOOTHING).sum() / len(sequences)
 
     slopes = [(loss(weights + h) - loss(weights - h)) / 2e-6 for h in 1e-6 * np.eye(len(weights))]
-    assert network.gradient(weights, sequences, counts, exposure) == pytest.approx(slopes, abs=1e-6)
+    assert network.gradient(weights, sequences, counts, guess) == pytest.approx(slopes, abs=1e-6)
 
 
 @pytest.fixture
