@@ -2,12 +2,13 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
 from dockflow.functions.metrics import Metric, explained_variance, mean_absolute_error
 from dockflow.functions.numeric import snap_to_zero
-from dockflow.operators.recommendations import PREDICTIONS, daily_totals
+from dockflow.operators.recommendations import DAILY_COLUMNS, PREDICTIONS
 
 STANDARD_METRICS: Mapping[str, Metric] = {
     "mean_absolute_error": mean_absolute_error,
@@ -39,9 +40,21 @@ def quality_report(
     hourly: DataFrame, metrics: Mapping[str, Metric] = STANDARD_METRICS
 ) -> DataFrame:
     """One ``value`` per ``grain`` (hourly or daily), ``split``, ``model`` and ``metric``."""
-    daily = daily_totals(hourly, by=["split"]).withColumn("grain", F.lit("daily"))
-    rows = hourly.withColumn("grain", F.lit("hourly")).unionByName(daily, allowMissingColumns=True)
     keys = ["grain", "split", "model"]
-    scores = score_models(rows, ["grain", "split"], metrics)
+    scores = score_models(_hours_and_days(hourly), ["grain", "split"], metrics)
     report = scores.unpivot([*keys, "n"], list(metrics), "metric", "value")
     return report.select(*keys, "metric", "n", "value")
+
+
+def _hours_and_days(hourly: DataFrame) -> DataFrame:
+    """The hourly rows and their daily totals. Unlike a union, this scores the hours only once."""
+    day = Window.partitionBy("uid", "d", "split").orderBy("rent_count")
+    whole_day = day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    totals = {f"daily_{name}": F.sum(name).over(whole_day) for name in DAILY_COLUMNS}
+    once_a_day = F.when(F.row_number().over(day) == 1, "daily")
+    both = several_rows(
+        {"grain": F.lit("hourly"), **{name: name for name in DAILY_COLUMNS}},
+        {name: f"daily_{name}" for name in ("grain", *DAILY_COLUMNS)},
+    )
+    rows = hourly.withColumns({**totals, "daily_grain": once_a_day}).select("split", both)
+    return rows.where(F.col("grain").isNotNull())

@@ -15,7 +15,7 @@ from dockflow.operators.pages import (
     validate_pages,
 )
 from dockflow.settings import Feed
-from dockflow.sources.archives import of_months, scan_archives, unzip_pages
+from dockflow.sources.archives import of_months, scan_archives, unzip_files
 from dockflow.sources.files import FileScan
 from dockflow.sources.tables import small_table
 from dockflow.storage.formats import GZIP_CSV, PLAIN_CSV
@@ -61,7 +61,7 @@ class MonthlyBatches:
         for step in steps:
             log.info("run %d is ingesting %s", run, ", ".join(step))
             stamps = {month: {"run": run, "archives": found[month]} for month in step}
-            with cached(parse_archives(of_months(archives, step).contents(), feed)) as pages:
+            with cached(parse_members(unzip_files(of_months(archives, step)), feed)) as pages:
                 self.snapshots.replace(archive_snapshots(pages), step, stamps)
                 self.errors.replace(archive_errors(pages), step, stamps)
 
@@ -89,10 +89,9 @@ def ingest(
     return batches
 
 
-def parse_archives(archives: DataFrame, feed: Feed = Feed()) -> DataFrame:
-    """The validated pages of archives. A page's ``month`` is that of its archive's name."""
-    pages = validate_archive_pages(unzip_pages(archives), feed)
-    return pages.withColumn("month", file_month("archive"))
+def parse_members(members: DataFrame, feed: Feed = Feed()) -> DataFrame:
+    """Validate unzipped pages. A page's ``month`` is that of its archive's name."""
+    return validate_archive_pages(members, feed).withColumn("month", file_month("archive"))
 
 
 def archive_snapshots(pages: DataFrame) -> DataFrame:

@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators import crawl_reports
-from dockflow.operators.pages import extract_payloads, validate_pages
+from dockflow.operators.pages import extract_payloads, validate_archive_pages, validate_pages
 from dockflow.parallelism import use_all_cores
 from dockflow.plans.history import build_station_hours
-from dockflow.plans.ingest import ingest, parse_archives, parse_page_table
+from dockflow.plans.ingest import ingest, parse_page_table
 from dockflow.queries.inputs import pages, restored_folder
 from dockflow.settings import Feed
-from dockflow.sources.archives import scan_archives
+from dockflow.sources.archives import scan_archives, unzip_pages
 from dockflow.sources.tables import read_table
 from dockflow.storage.scratch import new_folder
 
@@ -60,7 +60,8 @@ def archive_months(spark: SparkSession, tables: str) -> DataFrame:
 def archive_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How much of its day's 144 fetches each archive holds."""
     archives = read_table(spark, tables, "crawl_archives").where(F.col("path").endswith(".zip"))
-    return crawl_reports.day_coverage(parse_archives(use_all_cores(archives), _FATE_ONLY))
+    members = unzip_pages(use_all_cores(archives))
+    return crawl_reports.day_coverage(validate_archive_pages(members, _FATE_ONLY))
 
 
 def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:

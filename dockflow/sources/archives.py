@@ -13,6 +13,9 @@ from dockflow.sources.files import FileScan
 
 ARCHIVE_GLOB = "*.zip"
 
+# Parsing the pages of a larger archive in the task that unzips it would hold up the whole job.
+LARGE_ARCHIVE_BYTES = 32 << 20
+
 _MEMBERS = "archive string, readable boolean, fname string, page binary"
 _MEMBERS_ARROW = pa.struct(
     {"archive": pa.string(), "readable": pa.bool_(), "fname": pa.string(), "page": pa.binary()}
@@ -43,6 +46,16 @@ def unzip_pages(archives: DataFrame) -> DataFrame:
     return members.select("archive", "readable", "fname", html.alias("html"))
 
 
+def unzip_files(archives: FileScan) -> DataFrame:
+    """`unzip_pages` for a folder. Only the pages of large archives are shuffled, to spread them."""
+    files = archives.contents()
+    if archives.largest() <= LARGE_ARCHIVE_BYTES:
+        return unzip_pages(files)
+    large = F.col("length") > LARGE_ARCHIVE_BYTES
+    spread = unzip_pages(files.where(large)).hint("rebalance")
+    return unzip_pages(files.where(~large)).unionByName(spread)
+
+
 def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hand pages on a few megabytes at a time, so that no archive is ever unpacked whole."""
     pending, size = [], 0

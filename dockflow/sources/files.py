@@ -50,14 +50,19 @@ class FileScan:
         return self.listing.where(self.wanted(file_name("path")))
 
     def empty_files(self) -> DataFrame:
-        """``path`` and ``content`` of the zero-length files, which Spark lists but never scans."""
+        """The `contents` of the zero-length files, which Spark lists but never scans."""
         scanned = self._non_empty().select("path")
-        return self.paths().join(scanned, "path", "left_anti").withColumn("content", F.lit(b""))
+        nothing = {"length": F.lit(0), "content": F.lit(b"")}
+        return self.paths().join(scanned, "path", "left_anti").withColumns(nothing)
 
     def contents(self) -> DataFrame:
-        """``path`` and ``content`` of every file, zero-length ones included."""
+        """``path``, ``length`` and ``content`` of every file, zero-length ones included."""
         return self._non_empty().unionByName(self.empty_files())
 
+    def largest(self) -> int:
+        """The length of the largest file. No file is opened."""
+        return self._non_empty().agg(F.max("length")).first()[0] or 0
+
     def _non_empty(self) -> DataFrame:
         # A filter on file metadata prunes the listing. The name is URI-encoded there.
         name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -65,7 +70,7 @@ class FileScan:
 
 
 def stream_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
-    """``path`` and ``content`` of the non-empty files as they appear in a folder."""
+    """``path``, ``length`` and ``content`` of the non-empty files as they appear in a folder."""
     root = Folder(spark, folder).uri
     return _relative(_load(stream_reader(spark), root, name_glob), root)
 
@@ -110,7 +115,7 @@ def _load(reader: DataFrameReader | DataStreamReader, root: str, name_glob: str)
 
 
 def _relative(scan: DataFrame, root: str) -> DataFrame:
-    return scan.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "content")
+    return scan.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "length", "content")
 
 
 def _encoded(uri: str) -> str:

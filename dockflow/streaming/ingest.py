@@ -4,9 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.pages import OK, page_errors, page_snapshots, validate_pages
-from dockflow.plans.ingest import MonthlyBatches, archive_errors, archive_snapshots, parse_archives
+from dockflow.plans.ingest import MonthlyBatches, archive_errors, archive_snapshots, parse_members
 from dockflow.settings import Feed
-from dockflow.sources.archives import ARCHIVE_GLOB, scan_archives
+from dockflow.sources.archives import ARCHIVE_GLOB, scan_archives, unzip_pages
 from dockflow.sources.files import stream_files
 from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable
@@ -63,7 +63,7 @@ class ArchiveIngest(StreamJob):
             (self.batches.errors, archive_errors),
             (self.ledger, _ledger_entries),
         )
-        with cached(parse_archives(archives, self.feed)) as pages:
+        with cached(parse_members(unzip_pages(archives), self.feed)) as pages:
             for table, extract in outputs:
                 if batch.is_new_to(table):
                     table.append(extract(pages), batch.stamp)
