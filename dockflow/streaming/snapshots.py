@@ -25,7 +25,10 @@ def not_yet_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
         return rows.distinct()
     stored = table.read(table.partitions_of(rows))
     same_fetches = stored.join(rows.select("dt").distinct(), "dt", "left_semi")
-    return rows.distinct().subtract(same_fetches.select(*rows.columns))
+    known = same_fetches.withColumn("known", F.lit(True))
+    both = rows.withColumn("known", F.lit(False)).unionByName(known)
+    distinct = both.groupBy(*rows.columns).agg(F.some("known").alias("known"))
+    return distinct.where(~F.col("known")).drop("known")
 
 
 class DistinctSnapshots(StreamJob):

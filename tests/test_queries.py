@@ -59,6 +59,10 @@ def records(table: pd.DataFrame, *columns: str) -> list[tuple]:
     return rows_of(pa.Table.from_pandas(table[list(columns)], preserve_index=False))
 
 
+def column_types(table: pa.Table) -> list[tuple]:
+    return [column[:2] for column in rows_of(sql("DESCRIBE given", given=table))]
+
+
 def split_features(tables):
     features = sql(demand_sql.DEMAND_FEATURES, tables).to_pandas()
     in_test = (features["dt"] > "2020-06-15") & (features["dt"] < "2021-01-01")
@@ -81,9 +85,10 @@ def as_snapshots(rows):
 @query(*STATEMENTS)
 def test_matches_its_sql(result, name, tables):
     expected = sql(STATEMENTS[name], tables)
-    assert result.column_names == expected.column_names
+    assert column_types(result) == column_types(expected)
     assert len(expected) > 0
-    assert_same_rows(result, expected)
+    unmatched = partial(sql, "FROM one EXCEPT ALL FROM other")
+    assert_same_rows(unmatched(one=result, other=expected), unmatched(one=expected, other=result))
 
 
 @query("places_all_fields")
