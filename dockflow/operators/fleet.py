@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import several_rows
-from dockflow.functions.text import parse_id
+from dockflow.functions.text import parse_id, split_tokens
 from dockflow.functions.wallclock import month_key
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import list_tokens, station_listings, with_bike_ids
@@ -62,24 +62,36 @@ def fleet_by_tick(presence: Presence) -> DataFrame:
 
 
 def distinct_keys_by_month(snapshots: DataFrame) -> DataFrame:
-    """Per month, the distinct ticks, bikes and stations, and the new bikes and stations."""
-    listings = station_listings(snapshots).withColumn("month", month_key("dt"))
-    tokens = listings.select("month", list_tokens()).distinct()
-    bikes = tokens.select("month", parse_id("token").alias("key")).distinct()
-    stations = listings.select("month", F.col("uid").alias("key")).distinct()
-    ticks = listings.groupBy("month").agg(F.count_distinct("dt").alias("ticks"))
-    counts = ticks.join(_all_and_new(bikes, "bikes"), "month").join(
-        _all_and_new(stations, "stations"), "month"
-    )
-    return counts.select("month", "ticks", "bikes", "stations", "new_bikes", "new_stations")
-
+    """Per month, the distinct ticks, bikes and stations, and the new bikes and stations.
 
-def _all_and_new(keys: DataFrame, name: str) -> DataFrame:
-    is_new = F.col("month") == F.min("month").over(Window.partitionBy("key"))
-    return (
-        keys.withColumn("new_key", F.when(is_new, F.col("key")))
-        .groupBy("month")
-        .agg(F.count("key").alias(name), F.count("new_key").alias(f"new_{name}"))
+    A row's time and station are put in front of its tokens, so that one scan finds all three.
+    """
+    tick, station, bike = range(3)
+    texts = F.array(F.col("dt").cast("string"), F.col("uid").cast("string"))
+    every_key = F.posexplode(F.concat(texts, split_tokens("bike_numbers")))
+    kind = F.col("kind")
+    one_spelling = F.when(kind == bike, parse_id("col").cast("string")).otherwise(F.col("col"))
+    by_month = Window.partitionBy("kind", "key").orderBy("month")
+    keys = (
+        station_listings(snapshots)
+        .withColumn("month", month_key("dt"))
+        .select("month", every_key)
+        .select("month", F.least("pos", F.lit(bike)).alias("kind"), "col")
+        .distinct()
+        .select("month", "kind", one_spelling.alias("key"))
+        .withColumn("before", F.lag("month").over(by_month))
+        .where(~F.col("before").eqNullSafe(F.col("month")))
+        .withColumn("new", F.col("before").isNull())
+    )
+    counted = {
+        "ticks": kind == tick,
+        "bikes": kind == bike,
+        "stations": kind == station,
+        "new_bikes": (kind == bike) & F.col("new"),
+        "new_stations": (kind == station) & F.col("new"),
+    }
+    return keys.groupBy("month").agg(
+        *(F.count(F.when(test, F.col("key"))).alias(name) for name, test in counted.items())
     )
 
 

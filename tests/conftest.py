@@ -15,7 +15,8 @@ from tests.odd_tables import write_odd_tables
 def spark():
     session = build_session(
         {
-            "spark.master": "local[*]",
+            # As on a cluster, a failed task gets another attempt.
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving shows up any wall-clock time that gets converted.

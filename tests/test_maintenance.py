@@ -1,12 +1,15 @@
 """Jobs that update stored tables: repeating them does no harm, and a stop loses nothing."""
 
 import pytest
+from pyspark import TaskContext
 
 from dockflow.operators.rentals import infer_hourly_rentals
 from dockflow.plans import maintenance
 from dockflow.plans.history import hourly_table
+from dockflow.plans.monthly import export_months
 from dockflow.plans.recommender import recommend_from_snapshots
-from tests.helpers import assert_same_rows, at, frame, snapshot
+from dockflow.queries import bikes_sql, inputs, stores_sql
+from tests.helpers import assert_same_rows, at, frame, snapshot, sql
 
 JULY, AUGUST = at("2019-07-31 23:00"), at("2019-08-01 00:00")
 
@@ -68,3 +71,16 @@ def test_a_restarted_recommender_reuses_its_history(spark, tmp_path, stop_at_wri
     with stop_at_write(2):
         recommend_from_snapshots(snapshots, str(tmp_path))
     assert recommend_from_snapshots(snapshots.limit(0), str(tmp_path)).count() == 1
+
+
+def test_tasks_that_die_after_their_last_row_lose_and_double_nothing(spark, odd_tables, tmp_path):
+    def die_once(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("stopped by the test")
+
+    snapshots = inputs.snapshots(spark, odd_tables)
+    unreliable = snapshots.repartition(2).mapInArrow(die_once, snapshots.schema)
+    assert_same_rows(infer_hourly_rentals(unreliable), sql(bikes_sql.HOURLY_RENTALS, odd_tables))
+    exported = export_months(unreliable, str(tmp_path))
+    assert_same_rows(exported, sql(stores_sql.EXPORT_MONTHLY_SNAPSHOTS, odd_tables))

@@ -1,12 +1,13 @@
 """Stored tables change completely or not at all, and scratch results go to the shared folder."""
 
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from dockflow.storage.folders import Folder
-from dockflow.storage.scratch import SHARED_FOLDER_SETTING, materialize
+from dockflow.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
 from dockflow.storage.table import StoredTable, stored_or_computed
 from tests.helpers import assert_same_rows, frame
 
@@ -88,3 +89,9 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
     session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
     assert materialize(session.range(3)).count() == 3
     assert list(Path(tmp_path).rglob("*.parquet"))
+
+
+def test_a_cluster_without_a_shared_folder_is_refused():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
