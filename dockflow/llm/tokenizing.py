@@ -1,6 +1,7 @@
 """Token ids of many texts at once, from a tokenizer file of the ``tokenizers`` library."""
 
 import os
+from collections.abc import Sequence
 from itertools import batched, chain
 from pathlib import Path
 
@@ -14,8 +15,8 @@ from dockflow.llm.kernels import arrays
 
 _CACHE_BYTES = 64 << 20
 _WORDS_PER_CALL = 64
-_SEPARATOR = "\0"
-_PROBE = " It's  a\ttest,\r\nof 12 wörds. "
+_SEPARATOR = b" \0 "
+_PROBE = " It's  a\ttest,\r\nof 12 wörds. ".encode()
 
 Ragged = tuple[np.ndarray, np.ndarray]
 
@@ -47,6 +48,8 @@ class Encoder:
     """
 
     def __init__(self, definition: str, cache_bytes: int = _CACHE_BYTES) -> None:
+        # A task has one core, so the tokenizer's own threads would only wait for each other.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
@@ -59,7 +62,7 @@ class Encoder:
     def encode(self, texts: pa.Array) -> Ragged:
         """The ragged array of each text's ids."""
         if not self._by_word:
-            return _ragged([self._ids(text.decode(errors="replace")) for text in texts.to_pylist()])
+            return _ragged([self._ids(text) for text in texts.to_pylist()])
         words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         coded = pc.dictionary_encode(words.flatten().view(pa.binary()))
         ids, bounds = arrays.take_rows(*self._look_up(coded.dictionary), coded.indices.to_numpy())
@@ -74,29 +77,25 @@ class Encoder:
         rows[missing] = len(self._words) + np.arange(len(missing))
 
         new_words = words.take(missing)
-        groups = batched(new_words.to_pylist(), _WORDS_PER_CALL)
-        new_ids, new_bounds = _ragged([*chain.from_iterable(map(self._ids_of_words, groups))])
+        new_ids, new_bounds = self._ids_of_words(new_words.to_numpy(zero_copy_only=False))
         ids, bounds = self._word_ids
         ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + new_bounds[1:])
         if self._words.nbytes + new_words.nbytes + ids.nbytes + bounds.nbytes <= self._cache_bytes:
             self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), (ids, bounds)
         return arrays.take_rows(ids, bounds, rows)
 
-    def _ids_of_words(self, words: tuple[bytes, ...]) -> list[list[int]]:
-        """Encode several words in one call, which halves the cost, and cut at the separators."""
-        decoded = [word.decode(errors="replace") for word in words]
-        ids = self._ids(f" {_SEPARATOR} ".join([*decoded, ""]))
-        if len(self._separator) != 1 or ids.count(self._separator[0]) != len(words):
-            return [self._ids(word) for word in decoded]
-        rows, start = [], 0
-        for _ in words:
-            end = ids.index(self._separator[0], start)
-            rows.append(ids[start:end])
-            start = end + 1
-        return rows
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+    def _ids_of_words(self, words: Sequence[bytes]) -> Ragged:
+        """Encode many words per call, which halves the cost, and cut at the separators between."""
+        groups = batched(words, _WORDS_PER_CALL)
+        ids, _ = _ragged([self._ids(_SEPARATOR.join(group) + _SEPARATOR) for group in groups])
+        ends = np.flatnonzero(np.isin(ids, self._separator))
+        if len(self._separator) != 1 or len(ends) != len(words):
+            return _ragged([self._ids(word) for word in words])
+        return np.delete(ids, ends), np.append(0, ends - np.arange(len(ends)))
+
+    def _ids(self, text: bytes) -> list[int]:
+        decoded = [text.decode(errors="replace")]
+        return self._tokenizer.encode_batch_fast(decoded, add_special_tokens=False)[0].ids
 
 
 def _ragged(rows: list[list[int]]) -> Ragged:
