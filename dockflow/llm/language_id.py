@@ -162,8 +162,7 @@ def _alphabet() -> np.ndarray:
 def _count_ngrams(text: str, alphabet: np.ndarray) -> Counts:
     """Sort the four-character windows once; the shorter n-grams are their prefixes."""
     codes = alphabet.take(np.frombuffer(f" {text}    ".encode("utf-32-le"), "<u4"), mode="clip")
-    windows = np.ndarray(len(codes) - 3, ">i8", codes.astype(">u2"), strides=(2,)).astype("<i8")
-    windows.sort()
+    windows = np.sort(np.ndarray(len(codes) - 3, "<i8", codes[::-1].astype("<u2"), strides=(2,)))
     runs = arrays.run_bounds(windows)
     windows, before = windows[runs[:-1]], runs
     _, third, second, first = (windows.view("<u2").reshape(-1, 4) != _BLANK).T
