@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import KEY, bytes_of
 from dockflow.llm.kernels import arrays
-from dockflow.llm.kernels.words import mix, window_hashes, window_starts, word_hashes
+from dockflow.llm.kernels.words import mix, window_hashes, window_starts, word_hashes, word_spans
 
 _WORD_BINS = 64
 _PAIR_BINS = 128
@@ -34,7 +34,7 @@ _BYTE_CLASSES = (
     b"#*$%&<>=_~^@",
     b"|/\\[]{}()",
 )
-_LAYOUT_MEASURES = 6
+_LAYOUT_MEASURES = 8
 
 VIEW_WIDTHS = {
     "content": _WORD_BINS + _PAIR_BINS + len(_VARIETY_SIZES),
@@ -53,11 +53,12 @@ def describe(docs: DataFrame, tags: tuple[str, ...]) -> DataFrame:
         for slab in arrays.slabs(batches):
             texts = slab["text"].to_pylist()
             words, bounds = word_hashes(slab["text"])
-            pages = zip(texts, np.diff(bounds).tolist(), slab["tags"].to_pylist())
+            starts, ends = word_spans(*arrays.ragged_bytes(slab["text"]))
+            pages = [_metadata(*page) for page in zip(texts, slab["tags"].to_pylist())]
             views = {
                 "n_words": np.diff(bounds),
                 "content": _pack(_content(texts, words, bounds, pair_bins)),
-                "metadata": _pack(np.array([_metadata(*page) for page in pages])),
+                "metadata": _pack(np.column_stack([pages, *_spacing(ends - starts, bounds)])),
             }
             yield pa.record_batch({name: slab[name] for name in KEY} | views)
 
@@ -103,12 +104,20 @@ def _content(
     return np.column_stack([*shares, *map(variety, _VARIETY_SIZES)])
 
 
-def _metadata(text: bytes, words: int, tags: list[bytes]) -> np.ndarray:
+def _spacing(lengths: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
+    """The shares of short words, of long words and of words as long as the one before."""
+    regular = np.diff(lengths, prepend=0) == 0
+    regular[bounds[bounds < len(lengths)]] = False
+    words = np.maximum(np.diff(bounds), 1)
+    return [arrays.row_sums(kind, bounds) / words for kind in (lengths < 4, lengths > 12, regular)]
+
+
+def _metadata(text: bytes, tags: list[bytes]) -> np.ndarray:
     tagged = np.bincount([zlib.crc32(tag) % _TAG_BINS for tag in tags], minlength=_TAG_BINS)
     by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     classes = np.array([by_byte[np.frombuffer(kind, np.uint8)].sum() for kind in _BYTE_CLASSES])
     lines = text.split(b"\n")
-    sizes = len(text), len(lines), max(map(len, lines)), len(text) / max(words, 1)
+    sizes = len(text), len(lines), max(map(len, lines))
     ended = sum(line.endswith((b".", b"?", b"!", b'"')) for line in lines)
     layout = [*np.log1p(sizes), len(set(lines)) / len(lines), ended / len(lines)]
     return np.concatenate([tagged, _root_shares(classes), layout])
