@@ -1,4 +1,4 @@
-"""Two views of a document, as small dense vectors.
+"""Two views of a document, as small dense vectors of values from 0 to about 1.
 
 The ``content`` view knows what is written: hashed words and character pairs, and how varied the
 wording is. The ``metadata`` view knows no word, only where the page comes from and how it looks.
@@ -21,6 +21,7 @@ _WORD_BINS = 64
 _PAIR_BINS = 128
 _TAG_BINS = 32
 _VARIETY_SIZES = (1, 3)
+_SHORT_WORD, _LONG_WORD = 3, 16
 
 # The classes of bytes whose shares describe a page's typography.
 _BYTE_CLASSES = (
@@ -105,11 +106,11 @@ def _content(
 
 
 def _spacing(lengths: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
-    """The shares of short words, of long words and of words as long as the one before."""
-    regular = np.diff(lengths, prepend=0) == 0
-    regular[bounds[bounds < len(lengths)]] = False
-    words = np.maximum(np.diff(bounds), 1)
-    return [arrays.row_sums(kind, bounds) / words for kind in (lengths < 4, lengths > 12, regular)]
+    """The shares of short words and of long words, and the chance that two are equally long."""
+    cells = arrays.row_numbers(bounds) * _LONG_WORD + np.minimum(lengths, _LONG_WORD) - 1
+    counts = np.bincount(cells, minlength=(len(bounds) - 1) * _LONG_WORD).reshape(-1, _LONG_WORD)
+    shares = _root_shares(counts) ** 2
+    return [shares[:, :_SHORT_WORD].sum(axis=1), shares[:, -1], (shares**2).sum(axis=1)]
 
 
 def _metadata(text: bytes, tags: list[bytes]) -> np.ndarray:
@@ -119,5 +120,5 @@ def _metadata(text: bytes, tags: list[bytes]) -> np.ndarray:
     lines = text.split(b"\n")
     sizes = len(text), len(lines), max(map(len, lines))
     ended = sum(line.endswith((b".", b"?", b"!", b'"')) for line in lines)
-    layout = [*np.log1p(sizes), len(set(lines)) / len(lines), ended / len(lines)]
+    layout = [*np.log1p(sizes) / 10, len(set(lines)) / len(lines), ended / len(lines)]
     return np.concatenate([tagged, _root_shares(classes), layout])

@@ -6,26 +6,25 @@ import numpy as np
 
 _MAX_STEPS = 30
 _TOLERANCE = 1e-3
-# A feature that hardly varies in the sample is not magnified beyond this.
-_MIN_SPREAD = 0.02
 
 
 @dataclass(frozen=True)
 class Logistic:
-    """A linear model of log-odds."""
+    """A linear model of log-odds. It is no surer beyond the ``seen`` range of a feature than at it."""
 
     weights: np.ndarray
     bias: float
+    seen: tuple[np.ndarray | float, np.ndarray | float] = (-np.inf, np.inf)
 
     def log_odds(self, features: np.ndarray) -> np.ndarray:
         """The prediction for each row."""
-        return features @ self.weights + self.bias
+        return features.clip(*self.seen) @ self.weights + self.bias
 
     def calibrated(self, features: np.ndarray, labels: np.ndarray) -> "Logistic":
         """This model, rescaled to fit rows that it was not trained on (Platt, 1999)."""
-        scaling = fit_logistic(self.log_odds(features)[:, None], soften(labels), penalty=0.01)
+        scaling = fit_logistic(self.log_odds(features)[:, None], soften(labels))
         [slope] = scaling.weights
-        return Logistic(slope * self.weights, slope * self.bias + scaling.bias)
+        return Logistic(slope * self.weights, slope * self.bias + scaling.bias, self.seen)
 
 
 def probability(log_odds: np.ndarray) -> np.ndarray:
@@ -39,10 +38,10 @@ def soften(labels: np.ndarray) -> np.ndarray:
     return np.where(labels == 1, (good + 1) / (good + 2), 1 / (bad + 2))
 
 
-def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0) -> Logistic:
-    """Fit targets between 0 and 1, with a penalty on the weights of the standardised features."""
-    centre, spread = features.mean(axis=0), np.maximum(features.std(axis=0), _MIN_SPREAD)
-    design = np.column_stack([(features - centre) / spread, np.ones(len(features), features.dtype)])
+def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 0.01) -> Logistic:
+    """Fit targets between 0 and 1. Features keep their scale, so that noise is not magnified."""
+    centre = features.mean(axis=0)
+    design = np.column_stack([features - centre, np.ones(len(features), features.dtype)])
     ridge = np.append(np.full(len(centre), penalty), 1e-3)
     solution = np.zeros(len(ridge))
     for _ in range(_MAX_STEPS):
@@ -53,5 +52,6 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 1.0
         solution -= step
         if np.abs(step).max() < _TOLERANCE:
             break
-    weights = solution[:-1] / spread
-    return Logistic(weights, solution[-1] - weights @ centre)
+    weights = solution[:-1]
+    seen = features.min(axis=0), features.max(axis=0)
+    return Logistic(weights, solution[-1] - weights @ centre, seen)
