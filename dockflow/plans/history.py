@@ -39,7 +39,7 @@ def build_availability_history(
 
     def compute() -> DataFrame:
         columns = ["uid", "dt", "bikes", "bike_racks"]
-        return availability_by_hour(read_snapshots(spark, source, columns))
+        return availability_by_hour(read_snapshots(spark, source, columns, once=True))
 
     return stored_or_computed(hourly_table(spark, path), compute, recompute)
 

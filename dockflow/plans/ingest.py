@@ -19,7 +19,7 @@ from dockflow.sources.archives import of_months, scan_archives, unzip_files
 from dockflow.sources.files import FileScan
 from dockflow.sources.tables import small_table
 from dockflow.storage.formats import GZIP_CSV, PLAIN_CSV
-from dockflow.storage.scratch import cached
+from dockflow.storage.scratch import cached, materialize
 from dockflow.storage.table import StoredTable, store
 
 log = logging.getLogger(__name__)
@@ -48,11 +48,12 @@ class MonthlyBatches:
 
         Args:
             months: The ``YYYYMM`` batches to ingest; by default all that have archives.
-            resume: Skip the months that an earlier run finished from archives of the same names.
+            resume: Skip the months that an earlier run finished, unless archives were added to
+                them, removed or replaced since.
             months_per_step: How many months share a Spark job, and so the most that a stop costs.
         """
         archives = scan_archives(self._spark, source)
-        found = _fingerprints(archives if months is None else of_months(archives, months))
+        found = fingerprints(archives if months is None else of_months(archives, months))
         done = {month: stamp["archives"] for month, stamp in self.finished().items() if resume}
         due = sorted(month for month in found if done.get(month) != found[month])
         run = 1 + max((stamp["run"] for stamp in self.snapshots.notes().values()), default=0)
@@ -61,9 +62,9 @@ class MonthlyBatches:
         for step in steps:
             log.info("run %d is ingesting %s", run, ", ".join(step))
             stamps = {month: {"run": run, "archives": found[month]} for month in step}
-            with cached(parse_members(unzip_files(of_months(archives, step)), feed)) as pages:
-                self.snapshots.replace(archive_snapshots(pages), step, stamps)
-                self.errors.replace(archive_errors(pages), step, stamps)
+            pages = materialize(parse_members(unzip_files(of_months(archives, step)), feed))
+            self.snapshots.replace(archive_snapshots(pages), step, stamps)
+            self.errors.replace(archive_errors(pages), step, stamps)
 
     def finished(self) -> dict[str, dict]:
         """The months whose snapshots and log stem from the same ``run`` and ``archives``."""
@@ -102,8 +103,8 @@ def archive_snapshots(pages: DataFrame) -> DataFrame:
 
 
 def archive_errors(pages: DataFrame) -> DataFrame:
-    """The rows of the monthly error logs."""
-    return page_errors(pages, ["month", "archive"])
+    """The rows of the monthly error logs. ``member`` tells apart pages of the same name."""
+    return page_errors(pages, ["month", "archive", "member"])
 
 
 def parse_page_table(
@@ -117,7 +118,7 @@ def parse_page_table(
         )
 
 
-def _fingerprints(archives: FileScan) -> dict[str, int]:
-    """Each month that has archives, with a hash of their paths."""
-    months = archives.paths().groupBy(file_month("path")).agg(F.bit_xor(F.xxhash64("path")))
-    return dict(months.collect())
+def fingerprints(archives: FileScan) -> dict[str, int]:
+    """Each month that has archives, with a hash of their paths, lengths and times of change."""
+    files = F.bit_xor(F.xxhash64("path", "length", "modified"))
+    return dict(archives.listing.groupBy(file_month("path")).agg(files).collect())

@@ -7,15 +7,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.functions.text import file_month, null_if_empty
+from dockflow.functions.text import file_month, file_name, null_if_empty
 from dockflow.functions.wallclock import month_key
 from dockflow.operators.snapshots import with_types
 from dockflow.plans.ingest import MonthlyBatches
 from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.sources.files import FileScan
-from dockflow.sources.monthly_csv import MONTHLY_GLOB, decode_monthly_files, monthly_file_name
-from dockflow.storage.folders import glob_literal
+from dockflow.sources.monthly_csv import MONTHLY_SUFFIX, decode_monthly_files, monthly_file_name
 from dockflow.storage.scratch import materialize
+from dockflow.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -25,7 +25,7 @@ class MonthlyLoad:
     """The outcome of reading monthly files.
 
     Attributes:
-        records: Each record's columns as text, with the ``path`` and ``month`` of its file.
+        records: Each record's columns as stored, with the ``path`` and ``month`` of its file.
         unreadable: ``path`` and ``error`` of each file that was skipped.
     """
 
@@ -41,8 +41,13 @@ class MonthlyLoad:
 def load_folder(
     spark: SparkSession, folder: str, columns: Sequence[str] = SNAPSHOT_COLUMNS
 ) -> MonthlyLoad:
-    """Load every ``*.csv.gz`` under a folder. Other files, such as logs, are ignored."""
-    return _load(FileScan.of(spark, folder, MONTHLY_GLOB), columns)
+    """Load every ``*.csv.gz`` under a folder. Other files, such as logs, are ignored.
+
+    Of the output of `ingest` or `export_months`, only the current files are loaded.
+    """
+    if published := _published_table(spark, folder):
+        return _load_published(published, None, columns)
+    return _load(FileScan.of(spark, folder, MONTHLY_SUFFIX), columns)
 
 
 def load_batch(
@@ -56,28 +61,37 @@ def load_batch(
     """Load one batch without opening the others.
 
     Give a path within the folder (``sector0003/201908.csv.gz``), or a file name
-    (``201908.csv.gz``) or a year and month, which both select that file in every subfolder.
+    (``201908.csv.gz``) or a year and month, which both select that file in every subfolder, or
+    that month in the output of `ingest` or `export_months`.
     """
     if (name is None) == (year is None) or (year is None) != (month is None):
         raise ValueError("give either a name, or a year and a month")
     name = name or monthly_file_name(year, month)
     if "/" in name:
-        return _load(FileScan.of(spark, folder, "*", part=name), SNAPSHOT_COLUMNS)
-    return _load(FileScan.of(spark, folder, glob_literal(name)), SNAPSHOT_COLUMNS)
+        return _load(FileScan.of(spark, folder, MONTHLY_SUFFIX, part=name), SNAPSHOT_COLUMNS)
+    if published := _published_table(spark, folder):
+        return _load_published(published, [name.removesuffix(MONTHLY_SUFFIX)], SNAPSHOT_COLUMNS)
+    files = FileScan.of(spark, folder, name).where(file_name("path") == name)
+    return _load(files, SNAPSHOT_COLUMNS)
 
 
-def read_snapshots(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+def read_snapshots(
+    spark: SparkSession, folder: str, columns: Sequence[str], once: bool = False
+) -> DataFrame:
     """Snapshots from the output of `ingest` or `export_months`, or else from loose files.
 
-    Either way the files are decoded once, and the result is cheap to read more than once. Bike
-    lists stay text, which is how rental inference wants them.
+    Bike lists stay text, which is how rental inference wants them.
+
+    Args:
+        once: Whether the caller reads the result only once. Otherwise the decoded files are copied
+            to the shared folder, where they are cheap to read again.
     """
-    published = MonthlyBatches(spark, folder).snapshots
-    if published.exists():
-        records = materialize(published.read().select(*columns))
+    if published := _published_table(spark, folder):
+        records = published.read().select(*columns)
+        records = records if once else materialize(records)
     else:
-        records = load_folder(spark, folder, columns).records.select(*columns)
-    return with_types(records, leave=["bike_numbers"])
+        records = _load(FileScan.of(spark, folder, MONTHLY_SUFFIX), columns, once).records
+    return with_types(records.select(*columns), leave=["bike_numbers"])
 
 
 def export_months(snapshots: DataFrame, output: str) -> DataFrame:
@@ -93,13 +107,30 @@ def export_months(snapshots: DataFrame, output: str) -> DataFrame:
     return with_types(table.read())
 
 
-def _load(files: FileScan, columns: Sequence[str]) -> MonthlyLoad:
-    skipped = Observation()
-    example = F.min(F.concat("path", F.lit(": "), "error")).alias("example")
-    decoded = decode_monthly_files(files.contents(), columns)
-    decoded = materialize(decoded.observe(skipped, F.count("error").alias("files"), example))
-    if skipped.get["files"]:
-        log.warning("skipped %(files)d unreadable files, such as %(example)s", skipped.get)
+def _published_table(spark: SparkSession, folder: str) -> StoredTable | None:
+    """The stored snapshots, if the folder is a job's output or that table itself."""
+    tables = MonthlyBatches(spark, folder).snapshots, StoredTable(spark, folder)
+    return next((table for table in tables if table.exists()), None)
+
+
+def _load_published(
+    table: StoredTable, months: list[str] | None, columns: Sequence[str]
+) -> MonthlyLoad:
+    rows, missing = table.read(months), F.lit(None).cast("string")
+    path = F.substring_index(F.input_file_name(), "/", -4).alias("path")
+    values = (name if name in rows.columns else missing.alias(name) for name in columns)
+    unreadable = rows.select(path, missing.alias("error")).limit(0)
+    return MonthlyLoad(rows.select(path, "month", *values), unreadable)
+
+
+def _load(files: FileScan, columns: Sequence[str], once: bool = False) -> MonthlyLoad:
+    decoded = decode_monthly_files(files, columns)
+    if not once:
+        skipped = Observation()
+        example = F.min(F.concat("path", F.lit(": "), "error")).alias("example")
+        decoded = materialize(decoded.observe(skipped, F.count("error").alias("files"), example))
+        if skipped.get["files"]:
+            log.warning("skipped %(files)d unreadable files, such as %(example)s", skipped.get)
     failed = F.col("error").isNotNull()
     records = decoded.where(~failed).select("path", file_month("path").alias("month"), *columns)
     return MonthlyLoad(records, decoded.where(failed).select("path", "error"))

@@ -8,6 +8,7 @@ from dockflow.operators.pages import extract_payloads, validate_archive_pages, v
 from dockflow.parallelism import use_all_cores
 from dockflow.plans.history import build_station_hours
 from dockflow.plans.ingest import ingest, parse_page_table
+from dockflow.plans.replay import replay_logged_pages
 from dockflow.queries.inputs import pages, restored_folder
 from dockflow.settings import Feed
 from dockflow.sources.archives import scan_archives, unzip_pages
@@ -16,6 +17,7 @@ from dockflow.storage.scratch import new_folder
 
 # Where only a page's fate matters, one field of each place is enough to decode.
 _FATE_ONLY = Feed(fields=("uid",))
+_ANY_ESCAPED_APOSTROPHE = Feed(repairs=(*Feed.repairs, ("\\'", "'")))
 
 
 def page_payloads(spark: SparkSession, tables: str) -> DataFrame:
@@ -54,13 +56,13 @@ def all_regions_hourly(spark: SparkSession, tables: str) -> DataFrame:
 def archive_months(spark: SparkSession, tables: str) -> DataFrame:
     """The months that have archives, in order, found without opening any."""
     archives = scan_archives(spark, restored_folder(spark, tables, "crawl_archives"))
-    return crawl_reports.months_of_archives(archives.paths())
+    return crawl_reports.months_of_archives(archives.listing)
 
 
 def archive_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How much of its day's 144 fetches each archive holds."""
     archives = read_table(spark, tables, "crawl_archives").where(F.col("path").endswith(".zip"))
-    members = unzip_pages(use_all_cores(archives))
+    members = unzip_pages(use_all_cores(archives.select("path", "content")))
     return crawl_reports.day_coverage(validate_archive_pages(members, _FATE_ONLY))
 
 
@@ -73,7 +75,14 @@ def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:
 def ingest_error_log(spark: SparkSession, tables: str) -> DataFrame:
     """Ingest all archives, and return the monthly error logs as read back."""
     source = restored_folder(spark, tables, "crawl_archives")
-    return ingest(spark, source, new_folder(spark, "ingest")).errors.read()
+    return ingest(spark, source, new_folder(spark, "ingest")).errors.read().drop("member")
+
+
+def replay_failed_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Ingest all archives, then recover the logged pages that a further repair mends."""
+    source, output = restored_folder(spark, tables, "crawl_archives"), new_folder(spark, "ingest")
+    ingest(spark, source, output)
+    return replay_logged_pages(spark, source, output, _ANY_ESCAPED_APOSTROPHE)
 
 
 def archives_to_station_hours(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,93 +1,90 @@
 """Daily ZIP archives of crawled pages, as a table with one row per page."""
 
-import io
 import zipfile
 from collections.abc import Iterator, Sequence
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockflow.functions.text import file_month
-from dockflow.sources.files import FileScan
-
-ARCHIVE_GLOB = "*.zip"
+from dockflow.sources.files import FileScan, Opener, StorageError, open_content, rows_of
 
 # Parsing the pages of a larger archive in the task that unzips it would hold up the whole job.
 LARGE_ARCHIVE_BYTES = 32 << 20
 
-_MEMBERS = "archive string, readable boolean, fname string, page binary"
-_MEMBERS_ARROW = pa.struct(
-    {"archive": pa.string(), "readable": pa.bool_(), "fname": pa.string(), "page": pa.binary()}
-)
+_MEMBERS = "archive string, readable boolean, member int, fname string, page binary"
 _BATCH_BYTES = 8 << 20
 
-_Member = tuple[str, bool, str | None, bytes | None]
+_Member = tuple[str, bool, int | None, str | None, bytes | None]
 
 
 def scan_archives(spark: SparkSession, folder: str) -> FileScan:
     """The archives at any depth of a folder."""
-    return FileScan.of(spark, folder, ARCHIVE_GLOB)
+    return FileScan.of(spark, folder, ".zip")
 
 
 def of_months(archives: FileScan, months: Sequence[str]) -> FileScan:
     """The archives whose names start with one of the months."""
-    return archives.named(lambda name: file_month(name).isin(list(months)))
+    return archives.where(file_month("path").isin(list(months)))
+
 
+def unzip_pages(archives: DataFrame, open_file: Opener = open_content) -> DataFrame:
+    """Unpack each ``path`` into ``archive``, ``readable``, ``member``, ``fname`` and ``html``.
 
-def unzip_pages(archives: DataFrame) -> DataFrame:
-    """Unpack ``path`` and ``content`` into ``archive``, ``readable``, ``fname`` and ``html``.
+    ``member`` numbers an archive's entries from 0. If the archives have a column ``members``, only
+    the entries that it lists are unpacked.
 
     ``html`` is null for a member that is damaged or not UTF-8. An archive without members gives
     one row with a null ``fname``, and so does one that cannot be opened (``readable`` is false).
     """
-    members = archives.select("path", "content").mapInArrow(_unzip, _MEMBERS)
+    fields = pa.struct(to_arrow_schema(StructType.fromDDL(_MEMBERS)))
+
+    def unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Hand pages on a few megabytes at a time, so that no archive is ever unpacked whole."""
+        pending, size = [], 0
+        for row in rows_of(batches):
+            with open_file(row) as file:
+                for member in _members(row["path"], file, row.get("members")):
+                    pending.append(member)
+                    size += len(row["path"]) + len(member[-1] or b"")
+                    if size >= _BATCH_BYTES:
+                        yield pa.RecordBatch.from_struct_array(pa.array(pending, fields))
+                        pending, size = [], 0
+        yield pa.RecordBatch.from_struct_array(pa.array(pending, fields))
+
     html = F.try_validate_utf8(F.col("page").cast("string"))
-    return members.select("archive", "readable", "fname", html.alias("html"))
+    return archives.mapInArrow(unzip, _MEMBERS).withColumn("html", html).drop("page")
 
 
 def unzip_files(archives: FileScan) -> DataFrame:
     """`unzip_pages` for a folder. Only the pages of large archives are shuffled, to spread them."""
-    files = archives.contents()
-    if archives.largest() <= LARGE_ARCHIVE_BYTES:
-        return unzip_pages(files)
+    files, largest = archives.dealt_out()
+    if largest <= LARGE_ARCHIVE_BYTES:
+        return unzip_pages(files, archives.opener())
     large = F.col("length") > LARGE_ARCHIVE_BYTES
-    spread = unzip_pages(files.where(large)).hint("rebalance")
-    return unzip_pages(files.where(~large)).unionByName(spread)
-
-
-def _unzip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Hand pages on a few megabytes at a time, so that no archive is ever unpacked whole."""
-    pending, size = [], 0
-    for batch in batches:
-        for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-            for member in _members(path, content.as_py()):
-                pending.append(member)
-                size += len(path) + len(member[-1] or b"")
-                if size >= _BATCH_BYTES:
-                    yield _as_batch(pending)
-                    pending, size = [], 0
-    yield _as_batch(pending)
-
-
-def _as_batch(members: list[_Member]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_struct_array(pa.array(members, _MEMBERS_ARROW))
+    spread = unzip_pages(files.where(large), archives.opener()).hint("rebalance")
+    return unzip_pages(files.where(~large), archives.opener()).unionByName(spread)
 
 
-def _members(path: str, content: bytes) -> Iterator[_Member]:
-    archive = _unless_damaged(zipfile.ZipFile, io.BytesIO(content))
+def _members(path: str, file: BinaryIO, wanted: list[int] | None) -> Iterator[_Member]:
+    archive = _unless_damaged(zipfile.ZipFile, file)
     entries = archive.infolist() if archive else []
     if not entries:
-        yield path, archive is not None, None, None
-    for entry in entries:
-        yield path, True, entry.filename, _unless_damaged(archive.read, entry)
+        yield path, archive is not None, None, None, None
+    for number in range(len(entries)) if wanted is None else sorted(wanted):
+        entry = entries[number]
+        yield path, True, number, entry.filename, _unless_damaged(archive.read, entry)
 
 
 def _unless_damaged(read, source):
     """The result of ``read(source)``, or None. Damaged bytes surface as many exception types."""
     try:
         return read(source)
-    except MemoryError:
+    except (MemoryError, StorageError):
         raise
     except Exception:
         return None

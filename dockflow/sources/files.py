@@ -1,78 +1,113 @@
-"""Folders of files as tables of ``path`` and ``content``, and the way back.
+"""Folders of files, listed, read and written on the executors.
+
+Spark's own file sources list on the application's side, hide names that start with ``_`` or ``.``,
+and cannot open a name with a colon or a file over 2 GB. Here tasks walk the folders and open the
+files through Arrow's file systems, and only tables of names lie in between.
 
 Paths are always relative to the folder, so results do not depend on where it is mounted.
 """
 
+import io
 import posixpath
 import re
 from collections.abc import Callable, Iterator
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
-from urllib.parse import quote, unquote, urlsplit
+from functools import reduce
+from math import ceil
+from typing import BinaryIO
+from urllib.parse import quote
 from uuid import uuid4
 
 import pyarrow as pa
-from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyarrow.fs import FileSelector, FileSystem, FileType
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamReader
 
-from dockflow.functions.text import file_name
-from dockflow.sources.tables import small_table, stream_reader
-from dockflow.storage.folders import Folder, glob_literal
+from dockflow.sources.tables import small_table
+from dockflow.storage.folders import Folder
+from dockflow.storage.scratch import materialize
+
+# A task lists this many folders, and leaves those still open to be shared out again.
+FOLDERS_PER_TASK = 500
+# Compressed crawl data is costly per byte, so a task gets far less of it than of a table.
+BYTES_PER_TASK = 32 << 20
+
+_READ_BYTES = 4 << 20
+_LISTING = "path string, length long, modified long"
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+# Gives the content of a file from its row, inside a task.
+Opener = Callable[[dict], AbstractContextManager[BinaryIO]]
+
+
+class StorageError(RuntimeError):
+    """The store failed to deliver bytes. Unlike damage, this fails the task for Spark to retry."""
 
 
 @dataclass(frozen=True)
 class FileScan:
-    """Files at any depth of a folder, listed once and then narrowed down by name."""
+    """Files under a ``root``. The ``listing`` has their ``path``, ``length`` and ``modified``."""
 
     root: str
-    scan: DataFrame
     listing: DataFrame
-    wanted: Callable[[Column], Column] = F.isnotnull
 
     @classmethod
-    def of(cls, spark: SparkSession, folder: str, name_glob: str, part: str = "") -> "FileScan":
-        """List the files whose names match a glob, in a folder or just at one path in it."""
-        root = Folder(spark, folder).uri
-        scan = _load(spark.read, f"{root}/{part}", name_glob)
-        skipped = len(unquote(urlsplit(_encoded(root)).path)) + 1
-        paths = ((unquote(urlsplit(uri).path)[skipped:],) for uri in scan.inputFiles())
-        return cls(root, scan, small_table(spark, paths, "path string"))
-
-    def named(self, wanted: Callable[[Column], Column]) -> "FileScan":
-        """The files whose names pass a test. The others are never opened."""
-        return replace(self, wanted=wanted)
-
-    def paths(self) -> DataFrame:
-        """The ``path`` of every file, from the listing that Spark has made anyway."""
-        return self.listing.where(self.wanted(file_name("path")))
-
-    def empty_files(self) -> DataFrame:
-        """The `contents` of the zero-length files, which Spark lists but never scans."""
-        scanned = self._non_empty().select("path")
-        nothing = {"length": F.lit(0), "content": F.lit(b"")}
-        return self.paths().join(scanned, "path", "left_anti").withColumns(nothing)
-
-    def contents(self) -> DataFrame:
-        """``path``, ``length`` and ``content`` of every file, zero-length ones included."""
-        return self._non_empty().unionByName(self.empty_files())
-
-    def largest(self) -> int:
-        """The length of the largest file. No file is opened."""
-        return self._non_empty().agg(F.max("length")).first()[0] or 0
-
-    def _non_empty(self) -> DataFrame:
-        # A filter on file metadata prunes the listing. The name is URI-encoded there.
-        name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
-        return _relative(self.scan.where(self.wanted(name)), self.root)
-
-
-def stream_files(spark: SparkSession, folder: str, name_glob: str) -> DataFrame:
-    """``path``, ``length`` and ``content`` of the non-empty files as they appear in a folder."""
-    root = Folder(spark, folder).uri
-    return _relative(_load(stream_reader(spark), root, name_glob), root)
+    def of(cls, spark: SparkSession, folder: str, suffix: str, part: str = "") -> "FileScan":
+        """List the files with a suffix, at any depth of a folder or just at one path in it."""
+        root = _arrow_uri(Folder(spark, folder))
+        pending, found = small_table(spark, [(part,)], "path string"), []
+        while True:
+            unlisted, is_folder = Observation(), F.col("length").isNull()
+            entries = pending.mapInArrow(lambda batches: _walk(root, suffix, batches), _LISTING)
+            entries = materialize(entries.observe(unlisted, F.count_if(is_folder).alias("folders")))
+            found.append(entries.where(~is_folder))
+            if not (folders := unlisted.get["folders"]):
+                return cls(root, reduce(DataFrame.union, found))
+            cores = spark.sparkContext.defaultParallelism
+            tasks = min(folders, cores) + folders // FOLDERS_PER_TASK
+            pending = entries.where(is_folder).select("path").repartition(tasks)
+
+    def where(self, condition: Column) -> "FileScan":
+        """The files whose listing meets a condition. The others are never opened."""
+        return replace(self, listing=self.listing.where(condition))
+
+    def dealt_out(self) -> tuple[DataFrame, int]:
+        """The listing in partitions that suit one reading task each, and the largest length."""
+        sizes = F.count("*"), F.sum("length"), F.max("length")
+        files, total, largest = (value or 0 for value in self.listing.agg(*sizes).first())
+        cores = self.listing.sparkSession.sparkContext.defaultParallelism
+        tasks = min(files, max(cores, ceil(total / BYTES_PER_TASK)))
+        return self.listing.repartition(max(tasks, 1)), largest
+
+    def opener(self) -> Opener:
+        """Opens a listed file as a seekable stream. It can be sent to tasks."""
+        root, connected = self.root, []
+
+        @contextmanager
+        def open_file(row: dict) -> Iterator[BinaryIO]:
+            try:
+                if not connected:
+                    connected.extend(FileSystem.from_uri(root))
+                file_system, base = connected
+                file = file_system.open_input_file(posixpath.join(base, row["path"]))
+            except OSError as error:
+                raise StorageError(str(error)) from error
+            with file:
+                yield io.BufferedReader(_StoredFile(file), min(file.size() + 1, _READ_BYTES))
+
+        return open_file
+
+
+def open_content(row: dict) -> BinaryIO:
+    """The `Opener` for tables that hold each file's ``content`` themselves."""
+    return io.BytesIO(row["content"])
+
+
+def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """The rows of a task one at a time, as each can stand for a large file."""
+    for batch in batches:
+        for number in range(len(batch)):
+            yield from batch.slice(number, 1).to_pylist()
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
@@ -83,8 +118,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    # Hadoop calls the scheme s3a where Arrow calls it s3.
-    root = re.sub(r"\As3[an]:", "s3:", _encoded(target.uri))
+    root = _arrow_uri(target)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, base = FileSystem.from_uri(root)
@@ -97,6 +131,60 @@ def restore_files(files: DataFrame, folder: str) -> None:
     written.write.format("noop").mode("append").save()
 
 
+class _StoredFile(io.RawIOBase):
+    """Tells the store's failures from those of a reader that damaged bytes have led astray."""
+
+    def __init__(self, file: pa.NativeFile) -> None:
+        self._file, self._size, self._position = file, file.size(), 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        position = offset + (0, self._position, self._size)[whence]
+        if position < 0:
+            raise OSError("cannot seek before the start of the file")
+        self._position = position
+        return position
+
+    def readinto(self, buffer: memoryview) -> int:
+        count = min(len(buffer), self._size - self._position)
+        try:
+            data = self._file.read_at(count, self._position) if count > 0 else b""
+        except OSError as error:
+            raise StorageError(str(error)) from error
+        buffer[: len(data)] = data
+        self._position += len(data)
+        return len(data)
+
+
+def _walk(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """List the given paths and some of what lies below. A folder left open has a null length."""
+    file_system, base = FileSystem.from_uri(root)
+    base = posixpath.join(base, "")
+    fields = pa.struct({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
+
+    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
+        relative = [(path.removeprefix(base), *details) for path, *details in rows]
+        return pa.RecordBatch.from_struct_array(pa.array(relative, fields))
+
+    given = file_system.get_file_info([base + row["path"] for row in rows_of(batches)])
+    yield as_batch([(entry.path, entry.size, entry.mtime_ns) for entry in given if entry.is_file])
+    folders = [entry.path for entry in given if not entry.is_file]
+    quota = max(FOLDERS_PER_TASK, len(folders))
+    for listed, folder in enumerate(folders):
+        if listed == quota:
+            break
+        entries = file_system.get_file_info(FileSelector(folder))
+        folders += [entry.path for entry in entries if entry.type == FileType.Directory]
+        files = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
+        yield as_batch([(entry.path, entry.size, entry.mtime_ns) for entry in files])
+    yield as_batch([(folder, None, None) for folder in folders[quota:]])
+
+
 def _write_file(file_system: FileSystem, base: str, path: str, content: pa.Buffer) -> None:
     if ".." in path.split("/"):
         raise ValueError(f"{path!r} would lie outside the target folder")
@@ -109,14 +197,6 @@ def _write_file(file_system: FileSystem, base: str, path: str, content: pa.Buffe
     file_system.move(draft, destination)
 
 
-def _load(reader: DataFrameReader | DataStreamReader, root: str, name_glob: str) -> DataFrame:
-    options = {"recursiveFileLookup": "true", "pathGlobFilter": name_glob}
-    return reader.load(glob_literal(root), "binaryFile", _BINARY_FILE_SCHEMA, **options)
-
-
-def _relative(scan: DataFrame, root: str) -> DataFrame:
-    return scan.select(F.substr("path", F.lit(len(root) + 2)).alias("path"), "length", "content")
-
-
-def _encoded(uri: str) -> str:
-    return quote(uri, safe="/:@")
+def _arrow_uri(folder: Folder) -> str:
+    # Hadoop calls the scheme s3a where Arrow calls it s3.
+    return re.sub(r"\As3[an]:", "s3:", quote(folder.uri, safe="/:@"))

@@ -1,105 +1,121 @@
 """Monthly ``YYYYMM.csv.gz`` snapshot files, each with its own set and order of columns.
 
 Spark's CSV reader binds columns by position across files, and keeps the first rows of a file
-that turns out to be cut off. So each file is decoded by Arrow inside the task that scans it; gzip
-allows no finer split anyway.
+that turns out to be cut off. So each file is decoded inside the task that opens it; gzip allows no
+finer split anyway. Arrow reads the regular files, and Python's slower reader those with ragged or
+very long records.
 """
 
 import csv
+import gzip
 import io
+import logging
+import sys
+import zlib
 from collections import deque
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import batched
+from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from dockflow.schemas import SNAPSHOT_COLUMNS
+from dockflow.sources.files import FileScan, rows_of
 
-MONTHLY_GLOB = "*.csv.gz"
+MONTHLY_SUFFIX = ".csv.gz"
 
 _BLOCK_BYTES = 16 << 20
+_RECORDS_PER_BATCH = 2000
 _DECODE_IN_MEMORY_BYTES = 8 << 20
 
+_Reader = Callable[[BinaryIO, pa.Schema], Iterator[pa.RecordBatch]]
+_DAMAGE = (OSError, EOFError, ValueError, csv.Error, zlib.error)
+
 
 def monthly_file_name(year: int, month: int) -> str:
     """The name of the file that holds a month."""
     if not 1 <= month <= 12:
         raise ValueError(f"{month} is not a month")
-    return f"{year:04d}{month:02d}.csv.gz"
+    return f"{year:04d}{month:02d}{MONTHLY_SUFFIX}"
 
 
-def decode_monthly_files(files: DataFrame, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
-    """Turn ``path`` and ``content`` into ``path``, ``error`` and the wanted columns as text.
+def decode_monthly_files(files: FileScan, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
+    """The files' records as ``path``, ``error`` and the wanted columns as text.
 
-    Columns are matched by each file's own header: absent ones are null and others are dropped.
-    A file that cannot be read to its end gives no records, only one row with an ``error``.
+    Columns are matched by each file's own header: absent ones are null and others are dropped, and
+    a record is padded or cut to fit. A value that is not UTF-8 is null. A file that cannot be read
+    to its end gives no records, only one row with an ``error``.
     """
-    columns = list(columns)
-    names = ["path", "error", *columns]
-    schema = pa.schema(dict.fromkeys(names, pa.string()))
+    open_file = files.opener()
+    fields = pa.schema(dict.fromkeys(columns, pa.binary()))
+    schema = pa.schema([("path", pa.string()), ("error", pa.string()), *fields])
+
+    def read(row: dict, reader: _Reader) -> Iterator[pa.RecordBatch]:
+        with open_file(row) as file:
+            yield from reader(file, fields)
+
+    def checked(row: dict, reader: _Reader) -> Iterable[pa.RecordBatch]:
+        """A file's records, once it has proved readable. A large file is read twice, not held."""
+        if row["length"] <= _DECODE_IN_MEMORY_BYTES:
+            return list(read(row, reader))
+        deque(read(row, reader), maxlen=0)
+        return read(row, reader)
+
+    def decode_file(row: dict) -> Iterator[pa.RecordBatch]:
+        for reader in (_regular_records, _any_records):
+            try:
+                blocks = checked(row, reader)
+            except _DAMAGE as damage:
+                error = str(damage)
+                continue
+            for block in blocks:
+                labels = [pa.repeat(row["path"], len(block)), pa.nulls(len(block), pa.string())]
+                yield pa.record_batch([*labels, *block.columns], schema)
+            return
+        logging.getLogger(__name__).warning("skipping %s: %s", row["path"], error)
+        yield pa.RecordBatch.from_pylist([{"path": row["path"], "error": error}], schema)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                try:
-                    blocks = _checked_records(content.as_buffer())
-                except (OSError, ValueError, csv.Error) as error:
-                    yield pa.RecordBatch.from_pylist([{"path": path, "error": str(error)}], schema)
-                    continue
-                for block in blocks:
-                    labels = [pa.repeat(path, len(block)), pa.nulls(len(block), pa.string())]
-                    yield pa.record_batch([*labels, *block.select(columns).columns], schema)
-
-    text_columns = ", ".join(f"`{name}` string" for name in names)
-    return files.select("path", "content").mapInArrow(decode, text_columns)
-
-
-def _checked_records(content: pa.Buffer) -> Iterable[pa.RecordBatch]:
-    """A file's records, once it has proved readable. A large file is read twice, not held."""
-    if content.size <= _DECODE_IN_MEMORY_BYTES:
-        return list(_records(content))
-    deque(_records(content), maxlen=0)
-    return _records(content)
-
-
-def _records(content: pa.Buffer) -> Iterator[pa.RecordBatch]:
-    schema = pa.schema(dict.fromkeys(SNAPSHOT_COLUMNS, pa.string()))
-    ragged: deque[str] = deque()
-
-    def set_aside(row: arrow_csv.InvalidRow) -> str:
-        ragged.append(row.text)
-        return "skip"
-
-    reader = arrow_csv.open_csv(
-        _gunzip(content),
+        for row in rows_of(batches):
+            yield from decode_file(row)
+
+    values = ", ".join(f"`{name}` binary" for name in columns)
+    decoded = files.dealt_out()[0].mapInArrow(decode, f"path string, error string, {values}")
+    texts = {name: F.try_validate_utf8(F.col(name).cast("string")) for name in columns}
+    return decoded.withColumns(texts)
+
+
+def _regular_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    # Arrow reads ahead on a thread of its own, which needs no Python if it has all the bytes.
+    start = file.read(_DECODE_IN_MEMORY_BYTES + 1)
+    file.seek(0)
+    source = pa.py_buffer(start) if len(start) <= _DECODE_IN_MEMORY_BYTES else file
+    yield from arrow_csv.open_csv(
+        pa.input_stream(source, compression="gzip"),
         arrow_csv.ReadOptions(use_threads=False, block_size=_BLOCK_BYTES),
-        arrow_csv.ParseOptions(newlines_in_values=True, invalid_row_handler=set_aside),
+        arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(
-            column_types=schema,
-            include_columns=schema.names,
+            column_types=fields,
+            include_columns=fields.names,
             include_missing_columns=True,
             null_values=[""],
             strings_can_be_null=True,
         ),
     )
-    for block in reader:
-        yield block
-        yield from _drain_ragged(ragged, content, schema)
-    yield from _drain_ragged(ragged, content, schema)
-
-
-def _drain_ragged(
-    lines: deque[str], content: pa.Buffer, schema: pa.Schema
-) -> Iterator[pa.RecordBatch]:
-    """Records with too few or too many fields, which Arrow refuses, padded or cut to the header."""
-    if not lines:
-        return
-    header = next(csv.reader(io.TextIOWrapper(_gunzip(content), "utf-8-sig", newline="")))
-    records = csv.reader(lines.popleft() for _ in range(len(lines)))
-    rows = [{name: text for name, text in zip(header, record) if text} for record in records]
-    yield pa.RecordBatch.from_pylist(rows, schema)
-
-
-def _gunzip(content: pa.Buffer) -> pa.NativeFile:
-    return pa.input_stream(content, compression="gzip")
+
+
+def _any_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    lines = io.TextIOWrapper(gzip.open(file), "utf-8-sig", "surrogateescape", newline="")
+    records = filter(None, csv.reader(lines))
+    if (header := next(records, None)) is None:
+        raise ValueError("the file has no header")
+
+    def as_row(record: list[str]) -> dict[str, bytes]:
+        return {name: v.encode(errors="surrogateescape") for name, v in zip(header, record) if v}
+
+    for portion in batched(records, _RECORDS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist([as_row(record) for record in portion], fields)

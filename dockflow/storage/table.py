@@ -134,6 +134,12 @@ class StoredTable:
         }
         self._publish(version, rows, version.folders | extended, notes)
 
+    def compact(self, max_folders: int) -> None:
+        """Rewrite each partition with more folders as one, but for the last, which still grows."""
+        folders = self._current().folders
+        if scattered := [key for key in sorted(folders)[:-1] if len(folders[key]) > max_folders]:
+            self.replace(self.read(scattered), scattered)
+
     def merge(
         self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], notes: Notes | None = None
     ) -> None:

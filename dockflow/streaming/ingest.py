@@ -1,14 +1,15 @@
 """Parses pages and archives as they arrive, appending snapshots and errors by month."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.operators.pages import OK, page_errors, page_snapshots, validate_pages
 from dockflow.plans.ingest import MonthlyBatches, archive_errors, archive_snapshots, parse_members
 from dockflow.settings import Feed
-from dockflow.sources.archives import ARCHIVE_GLOB, scan_archives, unzip_pages
-from dockflow.sources.files import stream_files
-from dockflow.storage.scratch import cached
+from dockflow.sources.archives import scan_archives, unzip_files
+from dockflow.storage.scratch import cached, materialize
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
 
@@ -26,10 +27,8 @@ class PageIngest(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         keep = ["page_id", "batch_month"]
         with cached(validate_pages(batch.rows.select(*keep, "fname", "html"), self.feed)) as pages:
-            if batch.is_new_to(self.snapshots):
-                self.snapshots.append(page_snapshots(pages, keep), batch.stamp)
-            if batch.is_new_to(self.errors):
-                self.errors.append(page_errors(pages, keep), batch.stamp)
+            batch.append(page_snapshots(pages, keep), self.snapshots)
+            batch.append(page_errors(pages, keep), self.errors)
 
     def result(self) -> DataFrame:
         """The snapshots, keyed by ``page_id`` and ``position``."""
@@ -42,6 +41,9 @@ class ArchiveIngest(StreamJob):
 
     The output has the layout of the batch ingest, plus a ``ledger`` of the ingested archives, and
     belongs to this job alone. An archive must get its ``.zip`` name only when it is complete.
+
+    Spark's file stream would list the folder in the application and remember every name there.
+    Here each micro-batch has the executors list it, and takes the archives that the ledger lacks.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str, feed: Feed = Feed()) -> None:
@@ -49,41 +51,33 @@ class ArchiveIngest(StreamJob):
         self.source = source
         self.feed = feed
         self.batches = MonthlyBatches(spark, folder)
-        self.ledger = StoredTable(spark, f"{folder}/ledger")
-        self._empty_files = StoredTable(spark, f"{folder}/empty_files")
+        self.ledger = StoredTable(spark, f"{folder}/ledger", F.col("month"))
+        self._arrivals = StoredTable(spark, f"{folder}/arrivals")
 
-    def new_archives(self) -> DataFrame:
-        """The stream to `start` this job on."""
-        return stream_files(self.spark, self.source, ARCHIVE_GLOB)
+    def polls(self) -> DataFrame:
+        """The stream to `start` this job on. Each micro-batch is one look at the folder."""
+        return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def process(self, batch: MicroBatch) -> None:
-        archives = batch.rows.unionByName(self._new_empty_files(batch))
-        outputs = (
-            (self.batches.snapshots, archive_snapshots),
-            (self.batches.errors, archive_errors),
-            (self.ledger, _ledger_entries),
-        )
-        with cached(parse_members(unzip_pages(archives), self.feed)) as pages:
-            for table, extract in outputs:
-                if batch.is_new_to(table):
-                    table.append(extract(pages), batch.stamp)
+        archives = scan_archives(self.spark, self.source)
+        # The arrivals are stored, so that a repeated batch sees the same files.
+        if batch.is_new_to(self._arrivals):
+            arrivals = archives.listing
+            if self.ledger.exists():
+                arrivals = materialize(arrivals.join(self.ledger.read(), "path", "left_anti"))
+                if arrivals.isEmpty():
+                    return
+            self._arrivals.replace(arrivals, notes=batch.stamp)
+        members = unzip_files(replace(archives, listing=self._arrivals.read()))
+        pages = materialize(parse_members(members, self.feed))
+        batch.append(archive_snapshots(pages), self.batches.snapshots)
+        batch.append(archive_errors(pages), self.batches.errors)
+        batch.append(_ledger_entries(pages), self.ledger)
 
     def result(self) -> DataFrame:
         """The ledger: each archive's ``path``, ``month``, ``snapshot_rows`` and ``error_rows``."""
         return self.ledger.read()
 
-    def _new_empty_files(self, batch: MicroBatch) -> DataFrame:
-        """Zero-length archives start a batch but give it no rows, so they are looked up.
-
-        The answer is stored, so that a repeated batch sees the same files.
-        """
-        if batch.is_new_to(self._empty_files):
-            empty = scan_archives(self.spark, self.source).empty_files()
-            if self.ledger.exists():
-                empty = empty.join(self.ledger.read(), "path", "left_anti")
-            self._empty_files.replace(empty, notes=batch.stamp)
-        return self._empty_files.read()
-
 
 def _ledger_entries(pages: DataFrame) -> DataFrame:
     return pages.groupBy(F.col("archive").alias("path"), "month").agg(

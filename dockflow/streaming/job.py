@@ -9,6 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from dockflow.storage.table import Notes, StoredTable
 
+# An earlier partition is merged into one folder once appends have left it with more than this.
+MAX_APPENDED_FOLDERS = 8
+
 
 @dataclass(frozen=True)
 class MicroBatch:
@@ -26,6 +29,12 @@ class MicroBatch:
         """Whether the table has yet to receive this batch."""
         return table.notes().get("batch", -math.inf) < self.number
 
+    def append(self, rows: DataFrame, table: StoredTable) -> None:
+        """Add rows to a table unless it has this batch, and keep its list of folders short."""
+        if self.is_new_to(table):
+            table.append(rows, self.stamp)
+            table.compact(MAX_APPENDED_FOLDERS)
+
 
 class StreamJob(ABC):
     """A job whose tables and streaming checkpoint live together in one folder."""

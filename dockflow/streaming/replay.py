@@ -33,7 +33,7 @@ def replay_archives(job: ArchiveIngest, files: DataFrame, waves: int = WAVES) ->
     """Let a table of files appear in the folder that the job watches, and return its result."""
     for wave in in_waves(files, "arrived_at", waves):
         restore_files(wave, job.source)
-        job.drain(job.new_archives())
+        job.drain(job.polls())
     return job.result()
 
 

@@ -18,6 +18,9 @@ from dockflow.schemas import TABLE_SCHEMAS
 
 at = datetime.fromisoformat
 
+# Paths, without their suffix, that Hadoop's listing hides or cannot open.
+ODD_NAMES = ["_old/20190630", ".x/y/20190630", "s/_20190630", "s/.20190630", "s/20190630_12:00"]
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "int": pa.int32(),
