@@ -11,15 +11,19 @@ from dockflow.models.demand import DemandModels
 from dockflow.operators.features import LOOKBACK, features_for_testing, feeding_test_period
 from dockflow.plans.recommender import flag_days
 from dockflow.settings import SplitDates, Thresholds
+from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
 
+# The scan is told the stations of a batch by name if they are no more than this.
+_MAX_NAMED_STATIONS = 100
+
 
 class SupplyAlerts(StreamJob):
     """Inserts, updates and withdraws alerts with stored models, which are never refitted.
 
-    An hour feeds the predictions of its own day and of the week after it. Those days are scored
-    again and their alerts replaced. If an hour is delivered twice, the later count holds.
+    An hour feeds its station's predictions for its own day and the week after it. Only those
+    station-days are scored again. If an hour is delivered twice, the later count holds.
     """
 
     def __init__(
@@ -39,21 +43,36 @@ class SupplyAlerts(StreamJob):
 
     def process(self, batch: MicroBatch) -> None:
         arrived = feeding_test_period(batch.rows, self.dates)
-        if batch.is_new_to(self._hours):
-            self._hours.append(arrived.withColumn("batch", F.lit(batch.number)), batch.stamp)
-        if batch.is_new_to(self.alerts):
-            fed = _widen(self._hours.partitions_of(arrived), range(LOOKBACK.days + 1))
-            self.alerts.replace(self._alerts_on(fed), fed, batch.stamp)
+        batch.append(arrived.withColumn("batch", F.lit(batch.number)), self._hours)
+        if not batch.is_new_to(self.alerts):
+            return
+        reached = _widen(self._hours.partitions_of(arrived), range(LOOKBACK.days + 1))
+        days = sorted(set(reached) & set(self._hours.partitions()))
+        own_days = arrived.select("uid", day_of("dt").alias("d")).distinct()
+        week = F.explode(F.sequence("d", F.date_add("d", LOOKBACK.days)))
+        with cached(own_days.withColumn("d", week).distinct()) as fed:
+            alerts = self._alerts_on(fed, days)
+            if self.alerts.exists():
+                others = self.alerts.read(days).join(fed, ["uid", "d"], "left_anti")
+                alerts = alerts.unionByName(others)
+            self.alerts.replace(alerts, days, batch.stamp)
 
     def result(self) -> DataFrame:
         """The flagged station-days with their rentals, predictions, unmet demand and ``pct``."""
         return self.alerts.read()
 
-    def _alerts_on(self, days: list[str]) -> DataFrame:
+    def _alerts_on(self, fed: DataFrame, days: list[str]) -> DataFrame:
         deliveries = self._hours.read(_widen(days, range(-LOOKBACK.days, 1)))
+        stations = fed.select("uid").distinct().take(_MAX_NAMED_STATIONS + 1)
+        if len(stations) <= _MAX_NAMED_STATIONS:
+            deliveries = deliveries.where(F.col("uid").isin([station.uid for station in stations]))
+        week_before = F.explode(F.sequence(F.date_sub("d", LOOKBACK.days), "d"))
+        deliveries = deliveries.withColumn("d", day_of("dt")).join(
+            fed.withColumn("d", week_before), ["uid", "d"], "left_semi"
+        )
         latest = F.max_by("rent_count", "batch").alias("rent_count")
         features = features_for_testing(deliveries.groupBy("uid", "dt").agg(latest), self.dates)
-        wanted = features.where(F.col("d").cast("string").isin(days))
+        wanted = features.join(fed, ["uid", "d"], "left_semi")
         flagged = flag_days(wanted, self.models, self.thresholds)
         return flagged.where(F.col("recommendation") == 1).drop("recommendation")
 

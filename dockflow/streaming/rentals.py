@@ -10,6 +10,7 @@ from dockflow.operators.snapshots import station_listings
 from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
+from dockflow.streaming.ranges import TouchedTimes
 
 
 class HourlyRentals(StreamJob):
@@ -24,17 +25,17 @@ class HourlyRentals(StreamJob):
         super().__init__(spark, folder)
         self.hours = StoredTable(spark, f"{folder}/hours", day_of("dt"))
         self._lists = StoredTable(spark, f"{folder}/lists", day_of("dt"))
-        self._ticks = StoredTable(spark, f"{folder}/ticks")
+        self._ticks = StoredTable(spark, f"{folder}/ticks", month_key("dt"))
 
     def process(self, batch: MicroBatch) -> None:
         listings = station_listings(batch.rows)
-        if batch.is_new_to(self._lists):
-            self._lists.append(listings, batch.stamp)
-        if batch.is_new_to(self._ticks):
-            ticks = listings.select("dt", F.lit(batch.number).alias("batch"))
-            self._ticks.merge(ticks, _last_batch_of_ticks, batch.stamp)
+        batch.append(listings, self._lists)
+        with cached(listings.select("dt", F.lit(batch.number).alias("batch")).distinct()) as ticks:
+            if batch.is_new_to(self._ticks):
+                self._ticks.merge(ticks, _last_batch_of_ticks, batch.stamp)
+            months = self._ticks.partitions_of(ticks)
         if batch.is_new_to(self.hours):
-            with cached(_ticks_to_revisit(self._ticks.read(), batch.number)) as revisited:
+            with cached(_ticks_to_revisit(self._ticks.read(months), batch.number)) as revisited:
                 self._infer_again(revisited, batch)
 
     def result(self) -> DataFrame:
@@ -42,8 +43,8 @@ class HourlyRentals(StreamJob):
         return self.hours.read()
 
     def _infer_again(self, ticks: DataFrame, batch: MicroBatch) -> None:
-        days = self._lists.partitions_of(ticks)
-        lists = self._lists.read(days).join(ticks, "dt", "left_semi")
+        touched = TouchedTimes.of(ticks)
+        days, lists = touched.days, touched.read(self._lists).join(ticks, "dt", "left_semi")
         outdated = ticks.where("outdated").select(floor_hour("dt").alias("dt"))
         hours = station_rentals(Presence(lists)).join(outdated, "dt", "left_semi")
         if self.hours.exists():

@@ -1,11 +1,11 @@
 """Jobs on the snapshot feed: distinct rows, availability, bikes last seen and empty stations."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.wallclock import day_of, further_apart, month_key, wall_clock
+from dockflow.functions.wallclock import day_of, further_apart, wall_clock
 from dockflow.operators.availability import combine_summaries, finish_summaries, summarize_hours
 from dockflow.operators.fleet import combine_last_sightings, last_sightings
 from dockflow.operators.snapshots import with_types
@@ -13,17 +13,18 @@ from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
+from dockflow.streaming.ranges import TouchedTimes
 
 
 def not_yet_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The distinct rows that a table partitioned by ``dt`` lacks; nulls equal each other.
 
     A copy has the same ``dt`` as its original, so only stored rows of those very fetches are
-    shuffled, and only their partitions are read.
+    shuffled, and the scan skips the files of other times.
     """
     if not table.exists():
         return rows.distinct()
-    stored = table.read(table.partitions_of(rows))
+    stored = TouchedTimes.of(rows).read(table)
     same_fetches = stored.join(rows.select("dt").distinct(), "dt", "left_semi")
     known = same_fetches.withColumn("known", F.lit(True))
     both = rows.withColumn("known", F.lit(False)).unionByName(known)
@@ -41,7 +42,7 @@ class DistinctSnapshots(StreamJob):
     def process(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.snapshots):
             rows = batch.rows.select(*SNAPSHOT_COLUMNS)
-            self.snapshots.append(not_yet_stored(rows, self.snapshots), batch.stamp)
+            batch.append(not_yet_stored(rows, self.snapshots), self.snapshots)
 
     def result(self) -> DataFrame:
         """The distinct snapshots, as sent."""
@@ -91,8 +92,8 @@ class EmptyStationAlerts(StreamJob):
     """Raises one alert per session of readings that show a station without bikes.
 
     Short sessions are stored too, since a late reading can extend them or join two into one.
-    Sessions are partitioned by their end, so a batch rewrites only those that end near or after
-    its earliest reading.
+    A batch joins anew only the sessions near the readings of their own station, and rewrites only
+    the days on which those end.
     """
 
     def __init__(
@@ -105,7 +106,7 @@ class EmptyStationAlerts(StreamJob):
         super().__init__(spark, folder)
         self.gap = gap
         self.min_readings = min_readings
-        self.sessions = StoredTable(spark, f"{folder}/sessions", month_key("ended"))
+        self.sessions = StoredTable(spark, f"{folder}/sessions", day_of("ended"))
         self._readings = StoredTable(spark, f"{folder}/readings", day_of("dt"))
 
     def process(self, batch: MicroBatch) -> None:
@@ -117,7 +118,7 @@ class EmptyStationAlerts(StreamJob):
         with cached(not_yet_stored(empty, self._readings)) as readings:
             if batch.is_new_to(self.sessions):
                 self._extend_sessions(readings, batch)
-            self._readings.append(readings, batch.stamp)
+            batch.append(readings, self._readings)
 
     def result(self) -> DataFrame:
         """``uid``, ``started``, ``ended`` and ``readings`` of the sessions that raise an alert."""
@@ -126,14 +127,29 @@ class EmptyStationAlerts(StreamJob):
     def _extend_sessions(self, readings: DataFrame, batch: MicroBatch) -> None:
         pieces = readings.select("uid", "dt", "dt", F.lit(1).cast("bigint"))
         pieces = pieces.toDF("uid", "started", "ended", "readings")
-        reach = readings.agg(month_key(F.min("dt") - F.lit(self.gap))).first()[0]
-        months = [month for month in self.sessions.partitions() if reach and month >= reach]
-        touched = {*months, *self.sessions.partitions_of(pieces)}
-        if months:
-            pieces = pieces.unionByName(self.sessions.read(months).drop("alert"))
+        if not self.sessions.exists():
+            self.sessions.replace(self._joined(pieces), notes=batch.stamp)
+            return
+        with cached(self._sessions_near(readings)) as near:
+            pieces = pieces.unionByName(near.drop("alert"))
+            days = self.sessions.partitions_of(pieces)
+            others = self.sessions.read(days).join(near, ["uid", "started"], "left_anti")
+            self.sessions.replace(self._joined(pieces).unionByName(others), days, batch.stamp)
+
+    def _sessions_near(self, readings: DataFrame) -> DataFrame:
+        """The stored sessions that come within the gap of their station's readings of some day."""
+        gap = F.lit(self.gap)
+        reach = (F.min("dt") - gap).alias("since"), (F.max("dt") + gap).alias("until")
+        since, until = (time or datetime.max for time in readings.agg(*reach).first())
+        days = [day for day in self.sessions.partitions() if day >= since.date().isoformat()]
+        in_reach = (F.col("ended") > wall_clock(since)) & (F.col("started") < wall_clock(until))
+        spans = readings.groupBy(F.col("uid").alias("station"), day_of("dt")).agg(*reach)
+        near = F.expr("uid = station AND ended > since AND started < until")
+        return self.sessions.read(days).where(in_reach).join(spans, near, "left_semi")
+
+    def _joined(self, pieces: DataFrame) -> DataFrame:
         sessions = _join_pieces(pieces, self.gap)
-        alerts = sessions.withColumn("alert", F.col("readings") >= self.min_readings)
-        self.sessions.replace(alerts, touched, batch.stamp)
+        return sessions.withColumn("alert", F.col("readings") >= self.min_readings)
 
 
 def _join_pieces(pieces: DataFrame, gap: timedelta) -> DataFrame:

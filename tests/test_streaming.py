@@ -6,15 +6,28 @@ from datetime import date, timedelta
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.plans.recommender import train
+from dockflow.plans.recommender import flag_days, train
 from dockflow.queries import streams_sql
 from dockflow.sources.tables import read_table, stream_table
+from dockflow.streaming import alerts, snapshots
 from dockflow.streaming.alerts import SupplyAlerts
 from dockflow.streaming.ingest import ArchiveIngest, PageIngest
 from dockflow.streaming.job import MicroBatch
+from dockflow.streaming.ranges import TouchedTimes
 from dockflow.streaming.rentals import HourlyRentals
-from dockflow.streaming.snapshots import EmptyStationAlerts, HourlyAvailability
-from tests.helpers import assert_same_rows, at, frame, page, snapshot, sql, write_files, zipped
+from dockflow.streaming.snapshots import DistinctSnapshots, EmptyStationAlerts, HourlyAvailability
+from tests.helpers import (
+    ODD_NAMES,
+    assert_same_rows,
+    at,
+    frame,
+    page,
+    rows_of,
+    snapshot,
+    sql,
+    write_files,
+    zipped,
+)
 
 
 def deliver(job, rows, name="station_snapshots"):
@@ -69,31 +82,76 @@ def test_empty_archives_are_recorded_once_even_if_they_arrive_during_a_stop(
 ):
     sound = zipped([("20190801_000000.html", page([{"uid": 1}]))])
     job = ArchiveIngest(spark, f"{tmp_path}/out", write_files(tmp_path / "in", {"x.zip.tmp": b""}))
-    assert job.drain(job.new_archives()).isEmpty()
+    assert job.drain(job.polls()).isEmpty()
     write_files(tmp_path / "in", {"20190801.zip": sound, "20190802.zip": b""})
     with stop_at_write(4):
-        job.drain(job.new_archives())
+        job.drain(job.polls())
     write_files(tmp_path / "in", {"20190701.zip": b""})
     long_ago = at("2019-07-02").timestamp()
     os.utime(tmp_path / "in" / "20190701.zip", (long_ago, long_ago))
     for _ in range(2):
-        job.drain(job.new_archives())
+        job.drain(job.polls())
     expected = [("20190801.zip", 1, 0), ("20190802.zip", 0, 1), ("20190701.zip", 0, 1)]
     assert_same_rows(job.result().drop("month"), expected)
     assert (job.batches.snapshots.read().count(), job.batches.errors.read().count()) == (1, 2)
 
 
-def test_an_alert_is_withdrawn_when_late_hours_explain_the_slump(spark, tmp_path):
-    def hours(start, days, count):
-        return [(1, at(start) + timedelta(hours=hour), count) for hour in range(24 * days)]
+def test_no_name_hides_an_archive_from_the_stream(spark, tmp_path):
+    sound = zipped([("20190630_000000.html", page([{"uid": 1}]))])
+    source = write_files(tmp_path / "in", {f"{name}.zip": sound for name in ODD_NAMES})
+    job = ArchiveIngest(spark, f"{tmp_path}/out", source)
+    assert_same_rows(job.drain(job.polls()).drop("month"), [(f"{n}.zip", 1, 0) for n in ODD_NAMES])
+
+
+def test_a_batch_reads_only_its_own_times_and_a_finished_day_is_merged(spark, tmp_path, capsys):
+    job = DistinctSnapshots(spark, str(tmp_path))
+    times = [str(at("2019-08-01 22:30") + timedelta(minutes=10 * tick)) for tick in range(10)]
+    for number, time in enumerate(times):
+        job.process(MicroBatch(frame(spark, "station_snapshots", [snapshot(1, time)]), number))
+    assert len(job.snapshots.folders(["2019-08-01"])) == 1
+
+    late = frame(spark, "station_snapshots", [snapshot(1, times[1]), snapshot(2, times[7])])
+    stored = TouchedTimes.of(late).read(job.snapshots)
+    stored.explain("formatted")
+    assert "PushedFilters: [Or(And(GreaterThanOrEqual(dt" in capsys.readouterr().out
+    assert_same_rows(stored.select("dt"), [(at(times[1]),), (at(times[7]),)])
+    job.process(MicroBatch(late, len(times)))
+    assert job.result().count() == len(times) + 1
+
+
+def test_a_late_reading_rejoins_only_the_sessions_near_it(spark, tmp_path, monkeypatch):
+    def empty(uid, day, *minutes):
+        return [snapshot(uid, f"2019-08-{day} 08:{minute}", bikes="0") for minute in minutes]
+
+    job, join, joined = EmptyStationAlerts(spark, str(tmp_path)), snapshots._join_pieces, []
+    deliver(job, [row for uid in (1, 2) for day in (10, 20) for row in empty(uid, day, 10, 20, 30)])
+    later_day = job.sessions.folders(["2019-08-20"])
+    monkeypatch.setattr(
+        snapshots, "_join_pieces", lambda rows, gap: joined.extend(rows_of(rows)) or join(rows, gap)
+    )
+    sessions = deliver(job, empty(1, 10, 40)).select("uid", F.day("started"), "readings")
+    assert_same_rows(sessions, [(1, 10, 4), (1, 20, 3), (2, 10, 3), (2, 20, 3)])
+    assert {(uid, started.day) for uid, started, *_ in joined} == {(1, 10)}
+    assert job.sessions.folders(["2019-08-20"]) == later_day
+
+
+def test_late_hours_withdraw_an_alert_and_rescore_no_other_station(spark, tmp_path, monkeypatch):
+    def hours(start, days, count, uids=(1, 2)):
+        times = [at(start) + timedelta(hours=hour) for hour in range(24 * days)]
+        return [(uid, time, count) for uid in uids for time in times]
+
+    def watched_flag_days(features, *others):
+        scored.update(row.uid for row in features.collect())
+        return flag_days(features, *others)
 
     history = hours("2019-05-27", 7, 0) + hours("2019-06-03", 42, 10)
     train(frame(spark, "rental_hours", history), f"{tmp_path}/models")
-    job = SupplyAlerts(spark, f"{tmp_path}/out", f"{tmp_path}/models")
-    alerts = deliver(job, hours("2020-07-01", 1, 10), "rental_hours")
-    assert_same_rows(alerts.select("d", "rent_count"), [(date(2020, 7, 1), 240)])
-    alerts = deliver(job, hours("2020-06-08", 24, 10), "rental_hours")
-    assert alerts.isEmpty()
+    job, scored = SupplyAlerts(spark, f"{tmp_path}/out", f"{tmp_path}/models"), set()
+    raised = deliver(job, hours("2020-07-01", 1, 10), "rental_hours")
+    assert_same_rows(raised.select("d", "rent_count"), [(date(2020, 7, 1), 240)] * 2)
+    monkeypatch.setattr(alerts, "flag_days", watched_flag_days)
+    raised = deliver(job, hours("2020-06-08", 24, 10, uids=[1]), "rental_hours")
+    assert (rows_of(raised.select("uid")), scored) == ([(2,)], {1})
 
 
 def deliver_scrambled(job, rows):
