@@ -54,9 +54,9 @@ def merge_rental_history(path: str, rentals: DataFrame) -> DataFrame:
     )
     count = F.coalesce("new_count", "rent_count").alias("rent_count")
     matched = history.read(touched).join(rentals, _HOUR_KEY, "full")
-    history.replace(matched.select(*_HOUR_KEY, count, outcome.alias("outcome")), touched)
-    kept = history.read(untouched).withColumn("outcome", F.lit("kept"))
-    return history.read(touched).unionByName(kept)
+    merged = materialize(matched.select(*_HOUR_KEY, count, outcome.alias("outcome")))
+    history.replace(merged.drop("outcome"), touched)
+    return merged.unionByName(history.read(untouched).withColumn("outcome", F.lit("kept")))
 
 
 def upsert_availability(snapshots: DataFrame, path: str) -> DataFrame:

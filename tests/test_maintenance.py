@@ -61,6 +61,7 @@ def test_merged_counts_replace_and_never_add(spark, tmp_path):
     for outcome in ("inserted", "updated"):
         merged = maintenance.merge_rental_history(str(tmp_path), new)
         assert_same_rows(merged, [*expected, (2, AUGUST, 7, outcome)])
+    assert hourly_table(spark, str(tmp_path)).read().columns == ["uid", "dt", "rent_count"]
     with pytest.raises(ValueError, match="more than one"):
         maintenance.merge_rental_history(str(tmp_path), new.union(new))
 
