@@ -41,11 +41,10 @@ NETWORK = Network(inputs=HOURS + 5, hidden=12, outputs=HOURS)
 
 @dataclass(frozen=True)
 class TrainingSettings:
-    """How long and in what portions the networks are trained."""
+    """How long and in what portions the networks are trained. A pass uses each station-day once."""
 
     passes: int = 3
-    steps_per_pass: int = 80
-    batch_size: int = 64
+    batch_size: int = 32
     learning_rate: float = 0.003
     days_per_shard: int = 5000
 
@@ -178,13 +177,13 @@ def _train_one_pass(
 def _descend(
     weights: np.ndarray, days: pd.DataFrame, settings: TrainingSettings, random: np.random.Generator
 ) -> np.ndarray:
-    """RMSProp steps on random batches of one shard. Unobserved hours are made to cost nothing."""
+    """RMSProp steps through one shuffled shard. Unobserved hours are made to cost nothing."""
     sequences, guess = _encode(days)
     counts = np.stack(days["counts"]).astype(float)
     guess, counts = guess * ~np.isnan(counts), np.nan_to_num(counts).clip(min=0)
     mean_square = np.zeros_like(weights)
-    for step in range(1, settings.steps_per_pass + 1):
-        batch = random.integers(len(days), size=settings.batch_size)
+    steps = math.ceil(len(days) / settings.batch_size)
+    for step, batch in enumerate(np.array_split(random.permutation(len(days)), steps), 1):
         gradient = NETWORK.gradient(weights, sequences[batch], counts[batch], guess[batch])
         mean_square += (gradient**2 - mean_square) / min(step, 20)
         weights = weights - settings.learning_rate * gradient / (np.sqrt(mean_square) + 1e-8)
