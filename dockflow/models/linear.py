@@ -10,7 +10,7 @@ from itertools import combinations_with_replacement
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.numeric import snap_to_zero
@@ -32,8 +32,14 @@ class LinearModels(ModelSet):
         features: Sequence[str],
         target: str = "rent_count",
         keys: Sequence[str] = ("uid",),
+        before_each: str | None = None,
     ) -> "LinearModels":
-        """Fit without regularisation. Of equally good fits, the smallest slopes are taken."""
+        """Fit without regularisation. Of equally good fits, the smallest slopes are taken.
+
+        ``before_each`` names a column of periods. It becomes a further key, and each period gets
+        the model of all earlier ones.
+        """
+        keys = [*keys, before_each] if before_each else keys
         variables = [*features, target]
         pairs = combinations_with_replacement(variables, 2)
         moments = (
@@ -46,6 +52,8 @@ class LinearModels(ModelSet):
             )
             .where(F.col("n") > 0)
         )
+        if before_each:
+            moments = _pooled_before(moments, keys, len(variables))
         solve = F.pandas_udf(_solve_batch, "array<double>")
         solved = moments.withColumn("terms", solve("means", "covariances"))
         names = ["intercept", *(f"coef_{name}" for name in features)]
@@ -65,6 +73,31 @@ class LinearModels(ModelSet):
         return matched.select(*rows.columns, prediction.alias(output))
 
 
+def _pooled_before(moments: DataFrame, keys: Sequence[str], size: int) -> DataFrame:
+    """Replace the moments of each period, the last key, by those of all earlier ones together."""
+    *others, period = keys
+    earlier = Window.partitionBy(*others).orderBy(period).rowsBetween(Window.unboundedPreceding, -1)
+
+    def pooled(value: Column) -> Column:
+        return F.sum(F.col("n") * value).over(earlier) / F.sum("n").over(earlier)
+
+    # Measuring from the first period's means keeps the variance of a constant at exactly zero.
+    shifts = [F.col("means")[at] - F.col("origin")[at] for at in range(size)]
+    means = (F.col("origin")[at] + pooled(shift) for at, shift in enumerate(shifts))
+    covariances = (
+        pooled(F.col("covariances")[at] + one * other) - pooled(one) * pooled(other)
+        for at, (one, other) in enumerate(combinations_with_replacement(shifts, 2))
+    )
+    origin = F.coalesce(F.first("means").over(earlier), "means")
+    before = moments.withColumn("origin", origin).select(
+        *keys,
+        F.sum("n").over(earlier).alias("n"),
+        F.array(*means).alias("means"),
+        F.array(*covariances).alias("covariances"),
+    )
+    return before.where(F.col("n") > 0)
+
+
 def _solve_batch(means: pd.Series, covariances: pd.Series) -> pd.Series:
     """Intercept and slopes from the means and the upper triangle of the covariance matrix."""
     mean = np.stack(means)

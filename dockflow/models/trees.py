@@ -6,14 +6,13 @@ calendar features that is at most 53 x 7 x 24 entries per distinct rental count,
 went into it, so even one tree for the whole system is grown from a summary.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import and_
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Row
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -21,10 +20,18 @@ from pyspark.sql.types import StructType
 from dockflow.models.base import ModelSet, complete_rows
 from dockflow.models.tree_growth import CRITERIA, Histogram, grow
 
+MAX_DEPTH = 4
+CRITERION = "absolute"
+
 
 @dataclass(frozen=True)
 class TreeModels(ModelSet):
-    """One row per leaf: keys, ``leaf``, each feature's ``_lo`` and ``_hi``, ``n``, ``value``."""
+    """One row per leaf: keys, ``leaf``, each feature's ``_lo`` and ``_hi``, ``n``, ``value``.
+
+    No tree is deeper than ``depth``. If that is not given, it is looked up in the table.
+    """
+
+    depth: int | None = None
 
     @classmethod
     def fit(
@@ -33,34 +40,61 @@ class TreeModels(ModelSet):
         features: Sequence[str],
         target: str = "rent_count",
         keys: Sequence[str] = ("uid",),
-        max_depth: int = 4,
-        criterion: str = "absolute",
+        max_depth: int = MAX_DEPTH,
+        criterion: str = CRITERION,
+        before_each: str | None = None,
     ) -> "TreeModels":
-        """Fit by ``absolute`` error, with median leaves, or by ``squared`` error, with means."""
-        nodes = grow_nodes(rows, features, target, keys, max_depth, criterion)
-        return cls(leaves_at_depth(nodes, F.lit(max_depth)), features, keys)
-
-    def _predict(self, rows: DataFrame, output: str) -> DataFrame:
-        if not self.keys:
-            return self._predict_with_single_tree(rows, output)
-        leaves = self.table.select(*self.keys, F.struct("*").alias("_leaf"))
-        leaf = F.col("_leaf")
-        matches = rows.join(leaves, list(self.keys)).where(self._holds(leaf))
-        return matches.select(*rows.columns, leaf["value"].alias(output))
+        """Fit by ``absolute`` error, with median leaves, or by ``squared`` error, with means.
 
-    def _predict_with_single_tree(self, rows: DataFrame, output: str) -> DataFrame:
-        """One tree has at most 2^depth leaves, so it becomes an expression instead of a join."""
-        cases = [F.when(self._holds(leaf), leaf["value"]) for leaf in self.table.collect()]
-        value = F.coalesce(*cases, F.lit(None).cast("double"))
-        return rows.withColumn(output, value).where(F.lit(bool(cases)))
+        ``before_each`` names a column of periods. It becomes a further key, and each period gets
+        the tree of all earlier ones.
+        """
+        nodes = grow_nodes(rows, features, target, keys, max_depth, criterion, before_each)
+        keys = [*keys, before_each] if before_each else keys
+        return cls(leaves_at_depth(nodes, F.lit(max_depth)), features, keys, max_depth)
 
-    def _holds(self, leaf: Column | Row) -> Column:
-        def within(feature: str) -> Column:
-            low, high = F.lit(leaf[f"{feature}_lo"]), F.lit(leaf[f"{feature}_hi"])
-            value = F.col(feature)
-            return (low.isNull() | (value > low)) & (high.isNull() | (value <= high))
-
-        return reduce(and_, map(within, self.features))
+    def _predict(self, rows: DataFrame, output: str) -> DataFrame:
+        """Each row meets its tree as a single row, and walks down it in generated code."""
+        placed = rows.dropna(subset=list(self.features)).withColumn("_node", F.lit(1).cast("long"))
+        if self.keys:
+            placed = placed.join(self._whole_trees(), list(self.keys))
+        else:
+            placed = placed.withColumn("_tree", self._whole_trees().scalar())
+            placed = placed.where(F.size("_tree.values") > 0)
+
+        node = F.col("_node")
+        split = F.try_element_at("_tree.splits", node)
+        cases = (F.when(split["feature"] == n, F.col(name)) for n, name in enumerate(self.features))
+        child = 2 * node + (F.coalesce(*cases) > split["threshold"]).cast("long")
+        depth = self.depth or self.table.agg(F.max(F.length("leaf") - 1)).first()[0] or 0
+        for _ in range(depth):
+            placed = placed.withColumn("_node", F.coalesce(child, node))
+        return placed.select(*rows.columns, F.try_element_at("_tree.values", node).alias(output))
+
+    def _whole_trees(self) -> DataFrame:
+        """Per tree, its ``splits`` and leaf ``values`` by node. Node n has children 2n and 2n + 1.
+
+        Each inner node lies between two adjacent leaves, at the one bound that they share.
+        """
+
+        def number(path: Column) -> Column:
+            return F.conv(F.translate(path, "TLR", "101"), 2, 10).cast("long")
+
+        def shared_bound(feature: int, name: str) -> Column:
+            threshold = F.col(f"{name}_hi")
+            split = F.struct(F.lit(feature).alias("feature"), threshold.alias("threshold"))
+            return F.when(threshold == F.lead(f"{name}_lo").over(left_to_right), split)
+
+        left_to_right = Window.partitionBy(*self.keys).orderBy("leaf")
+        bounds = (shared_bound(*feature) for feature in enumerate(self.features))
+        leaves = self.table.withColumn("split", F.coalesce(*bounds))
+        last_left_turn = number(F.regexp_replace("leaf", "LR*$", ""))
+        entries = {
+            "splits": F.when(F.col("split").isNotNull(), F.struct(last_left_turn, "split")),
+            "values": F.struct(number(F.col("leaf")), "value"),
+        }
+        maps = (F.map_from_entries(F.collect_list(e)).alias(name) for name, e in entries.items())
+        return leaves.groupBy(*self.keys).agg(F.struct(*maps).alias("_tree"))
 
 
 def grow_nodes(
@@ -70,30 +104,39 @@ def grow_nodes(
     keys: Sequence[str],
     max_depth: int,
     criterion: str,
+    before_each: str | None = None,
 ) -> DataFrame:
     """Every node of every tree, in the layout of `TreeModels` plus the flag ``is_leaf``."""
     if criterion not in CRITERIA:
         raise ValueError(f"the criterion must be one of {CRITERIA}, not {criterion!r}")
-    features, keys = list(features), list(keys)
-    columns = [*keys, *features, target]
+    features, keys, periods = list(features), list(keys), [before_each] if before_each else []
+    columns = [*keys, *periods, *features, target]
     histograms = complete_rows(rows, columns).groupBy(*columns).count()
     bounds = ", ".join(f"`{name}_lo` double, `{name}_hi` double" for name in features)
-    node_fields = f"leaf string, {bounds}, n long, value double, is_leaf boolean"
-    schema = StructType([*histograms.select(*keys).schema, *StructType.fromDDL(node_fields)])
+    summary = "n long, value double, is_leaf boolean"
+    node_fields = StructType.fromDDL(f"leaf string, {bounds}, {summary}")
+    schema = StructType([*histograms.select(*keys, *periods).schema, *node_fields])
     node_type = pa.struct(to_arrow_schema(schema))
 
-    def grow_one(entries: pa.Table) -> pa.Table:
-        key = [entries[name][0].as_py() for name in keys]
+    def nodes_of(entries: pa.Table, *key) -> Iterator[tuple]:
         values = np.column_stack([entries[name] for name in (*features, target)]).astype(float)
         histogram = Histogram(values[:, :-1], values[:, -1], entries["count"].to_numpy())
-        nodes = [
-            (*key, path, *np.column_stack([low, high]).ravel().tolist(), n, value, is_leaf)
-            for path, low, high, n, value, is_leaf in grow(histogram, max_depth, criterion)
-        ]
+        for path, low, high, n, value, is_leaf in grow(histogram, max_depth, criterion):
+            yield *key, path, *np.column_stack([low, high]).ravel().tolist(), n, value, is_leaf
+
+    def grow_group(entries: pa.Table) -> pa.Table:
+        key = [entries[name][0].as_py() for name in keys]
+        if before_each:
+            nodes = []
+            for period in entries[before_each].unique().sort()[1:]:
+                earlier = entries.filter(pc.less(entries[before_each], period))
+                nodes += nodes_of(earlier, *key, period.as_py())
+        else:
+            nodes = list(nodes_of(entries, *key))
         # The pandas convention turns the NaN of an unbounded side into null.
         return pa.Table.from_struct_array(pa.array(nodes, node_type, from_pandas=True))
 
-    return histograms.groupBy(*keys).applyInArrow(grow_one, schema)
+    return histograms.groupBy(*keys).applyInArrow(grow_group, schema)
 
 
 def leaves_at_depth(nodes: DataFrame, max_depth: Column) -> DataFrame:

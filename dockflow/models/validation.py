@@ -1,38 +1,54 @@
 """Checks the demand models on data they have not seen: over time, and across tree settings."""
 
 from collections.abc import Sequence
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.wallclock import wall_clock
 from dockflow.models.demand import DemandModels
+from dockflow.models.linear import LinearModels
 from dockflow.models.tree_growth import CRITERIA
-from dockflow.models.trees import TreeModels, grow_nodes, leaves_at_depth
+from dockflow.models.trees import CRITERION, MAX_DEPTH, TreeModels, grow_nodes, leaves_at_depth
 from dockflow.operators.evaluation import STANDARD_METRICS, score_models
-from dockflow.operators.features import NEITHER, SEASONAL_FEATURES, TRAIN
+from dockflow.operators.features import NEITHER, RECENT_FEATURES, SEASONAL_FEATURES, TEST, TRAIN
 from dockflow.operators.recommendations import daily_totals
-from dockflow.storage.scratch import materialize, new_folder
+from dockflow.storage.scratch import cached, materialize, new_folder
 
 
 def validate_by_quarter(features: DataFrame) -> DataFrame:
     """Refit both models before every quarter and score that quarter's daily totals.
 
-    All quarters are fitted in one job, with the quarter as a second model key. A row feeds one
-    model per later quarter of its station, and is aggregated before anything is shuffled again.
+    Each row is summarised once, into the histogram and the moments of its own station and quarter.
+    Only those summaries are accumulated from quarter to quarter.
     """
-    keys = ["uid", "quarter_start"]
-    in_quarter = features.withColumn("quarter_start", F.trunc("d", "quarter"))
-    folds = in_quarter.select(*keys).distinct()
-    earlier = features.join(folds, "uid").where(F.col("d") < F.col("quarter_start"))
-    models = DemandModels.fit(earlier, keys).stored_at(new_folder(features.sparkSession, "folds"))
-    daily = daily_totals(models.predict(in_quarter), by=["quarter_start"])
+    with cached(features.withColumn("quarter_start", F.trunc("d", "quarter"))) as rows:
+        models = DemandModels(
+            TreeModels.fit(rows, SEASONAL_FEATURES, before_each="quarter_start"),
+            LinearModels.fit(rows, RECENT_FEATURES, before_each="quarter_start"),
+        ).stored_at(new_folder(features.sparkSession, "folds"))
+        daily = materialize(daily_totals(models.predict(rows), by=["quarter_start"]))
     stations = F.count_distinct("uid").alias("stations")
     return score_models(daily, ["quarter_start"], also=[stations]).select(
         "quarter_start", "model", "stations", F.col("n").alias("station_days"), *STANDARD_METRICS
     )
 
 
+def best_tree_settings(training: DataFrame, held_out_from: datetime) -> dict:
+    """The ``criterion`` and ``max_depth`` with the least daily error on the later training rows.
+
+    Ties go to the lower depth, then to absolute error. If no row is scored, the defaults stay.
+    """
+    split = F.when(F.col("dt") < wall_clock(held_out_from), TRAIN).otherwise(TEST)
+    errors = compare_tree_settings(training.withColumn("split", split))
+    errors = errors.where(F.col("split") == TEST)
+    ranked = errors.orderBy(F.round("daily_mae", 6), "max_depth", "criterion")
+    best = ranked.select("criterion", "max_depth").first()
+    return best.asDict() if best else {"criterion": CRITERION, "max_depth": MAX_DEPTH}
+
+
 def compare_tree_settings(
     features: DataFrame, depths: Sequence[int] = (2, 4, 6), criteria: Sequence[str] = CRITERIA
 ) -> DataFrame:
@@ -48,10 +64,7 @@ def compare_tree_settings(
     )
     nodes = reduce(DataFrame.unionByName, forests)
     nodes = nodes.withColumn("max_depth", F.explode(F.lit(list(depths))))
-    # With the hour among the join keys, a row meets only a few of a deep tree's leaves.
-    first_hour = F.coalesce(F.floor("hour_lo") + 1, F.lit(0))
-    hours = F.sequence(first_hour, F.coalesce(F.floor("hour_hi"), F.lit(23))).cast("array<int>")
-    leaves = leaves_at_depth(nodes, F.col("max_depth")).withColumn("hour", F.explode(hours))
+    leaves = materialize(leaves_at_depth(nodes, F.col("max_depth")))
 
     setting = ["criterion", "max_depth"]
     trials = (
@@ -59,7 +72,7 @@ def compare_tree_settings(
         .withColumn("criterion", F.explode(F.lit(list(criteria))))
         .withColumn("max_depth", F.explode(F.lit(list(depths))))
     )
-    trees = TreeModels(materialize(leaves), SEASONAL_FEATURES, ["uid", *setting, "hour"])
+    trees = TreeModels(leaves, SEASONAL_FEATURES, ["uid", *setting], max(depths))
     scored = trees.predict(trials, "prediction")
     error = F.col("rent_count") - F.col("prediction")
     days = scored.groupBy(*setting, "split", "uid", "d").agg(

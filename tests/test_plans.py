@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import in_months
+from dockflow.models.linear import LinearModels
+from dockflow.models.trees import TreeModels
 from dockflow.operators import presence
-from dockflow.operators.features import features_for_training
+from dockflow.operators.features import SEASONAL_FEATURES, features_for_training
 from dockflow.operators.pages import page_snapshots, validate_pages
 from dockflow.parallelism import join_by_hot_id
 from dockflow.queries import bikes, demand, inputs, network, stations
@@ -74,6 +76,22 @@ def test_all_features_share_one_shuffle_and_one_window(spark, odd_tables, plan_o
     assert re.search(r"PushedFilters:.*LessThan\(dt", plan)
 
 
+@pytest.mark.parametrize("kind", [TreeModels, LinearModels])
+def test_refitting_before_every_quarter_copies_no_rows(spark, odd_tables, plan_of, kind):
+    rows = demand.demand_features(spark, odd_tables).withColumn("quarter", F.trunc("d", "quarter"))
+    plan = plan_of(kind.fit(rows, SEASONAL_FEATURES, before_each="quarter").table)
+    assert not re.search("Join|Generate", plan)
+    assert steps(plan, "Exchange") == 1
+
+
+def test_an_hour_meets_its_tree_as_one_row(at_scale, odd_tables, tmp_path, plan_of):
+    rows = features_for_training(inputs.history(at_scale, odd_tables))
+    trees = TreeModels.fit(rows, SEASONAL_FEATURES).stored_at(str(tmp_path))
+    scored = trees.predict(rows, "prediction")
+    assert re.findall("Join condition: (.*)", plan_of(scored)) == ["None"]
+    assert scored.count() == rows.count()
+
+
 def test_availability_reads_four_columns_and_the_wanted_month(spark, odd_tables, plan_of):
     plan = plan_of(stations.hourly_availability(spark, odd_tables))
     assert "struct<uid:bigint,bikes:string,bike_racks:string,dt:timestamp_ntz>" in plan
