@@ -7,8 +7,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from dockflow.models.demand import ModelSettings, seasonal_trees
+from dockflow.models.tree_growth import CRITERIA
+from dockflow.models.trees import CRITERION, MAX_DEPTH
 from dockflow.plans import history, recommender
 from dockflow.plans.ingest import ingest
+from dockflow.plans.replay import replay_logged_pages
 from dockflow.queries.catalog import all_queries
 from dockflow.session import build_session
 from dockflow.settings import Feed, SplitDates, Thresholds
@@ -45,6 +49,11 @@ def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
     return ingest(spark, options.source, options.output, _feed(options), **which).summary()
 
 
+def _replay(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Retry the pages in an ingest's error logs with other repairs, and keep those that succeed."""
+    return replay_logged_pages(spark, options.source, options.output, _feed(options))
+
+
 def _station_hours(spark: SparkSession, options: Namespace) -> DataFrame:
     """Go from daily ZIP archives to hourly rentals and availability."""
     return history.build_station_hours(spark, options.source, options.output, _feed(options))
@@ -66,7 +75,9 @@ def _recommend(spark: SparkSession, options: Namespace) -> DataFrame:
     rows = _read(spark, options.source)
     from_rentals = "rent_count" in rows.columns
     job = recommender.recommend if from_rentals else recommender.recommend_from_snapshots
-    return job(rows, options.output, _dates(options), _thresholds(options))
+    trees = seasonal_trees(max_depth=options.max_depth, criterion=options.criterion)
+    models = ModelSettings(trees, fallback=options.fallback)
+    return job(rows, options.output, _dates(options), _thresholds(options), models)
 
 
 def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -78,7 +89,7 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
 def _watch_archives(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest each new ZIP archive in a folder once."""
     job = ArchiveIngest(spark, options.output, options.source, _feed(options))
-    return job.drain(job.new_archives(), options.every)
+    return job.drain(job.polls(), options.every)
 
 
 def _watch_pages(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -135,10 +146,11 @@ def _parser() -> ArgumentParser:
     name = _option("--name", required=True, choices=names, metavar="NAME", help="%(choices)s")
 
     add("ingest", _ingest, _feed_options, month, resume)
+    add("replay", _replay, _feed_options)
     add("station-hours", _station_hours, _feed_options)
     add("rental-history", _rental_history, recompute)
     add("availability-history", _availability_history, recompute)
-    add("recommend", _recommend, _recommender_options)
+    add("recommend", _recommend, _recommender_options, _model_options)
     add("forecast", _forecast, models, _recommender_options)
     add("watch-archives", _watch_archives, _feed_options, _stream_options)
     add("watch-pages", _watch_pages, _feed_options, _stream_options)
@@ -169,6 +181,12 @@ def _recommender_options(command: ArgumentParser) -> None:
     command.add_argument("--pct-threshold", type=float, default=Thresholds.pct)
 
 
+def _model_options(command: ArgumentParser) -> None:
+    command.add_argument("--max-depth", type=int, default=MAX_DEPTH, help="of the seasonal trees")
+    command.add_argument("--criterion", choices=CRITERIA, default=CRITERION, help="of their splits")
+    command.add_argument("--fallback", action="store_true", help="score new stations as well")
+
+
 def _stream_options(command: ArgumentParser) -> None:
     command.add_argument("--every", help="keep running at this interval, such as '10 minutes'")
 

@@ -1,12 +1,14 @@
 """The pair of models that the recommender compares, fitted on the hourly rental history."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dockflow.models.base import apply_model_sets
+from dockflow.models.base import ModelSet, apply_model_sets
+from dockflow.models.estimators import Estimator, EstimatorModels
 from dockflow.models.linear import LinearModels
 from dockflow.models.trees import TreeModels
 from dockflow.operators.features import RECENT_FEATURES, SEASONAL_FEATURES
@@ -14,29 +16,90 @@ from dockflow.parallelism import side_by_side
 from dockflow.storage.table import StoredTable
 
 
+@dataclass(frozen=True)
+class ModelChoice:
+    """One of the two models.
+
+    Attributes:
+        estimator: `TreeModels`, `LinearModels`, or any class with ``fit`` and ``predict``. Only the
+            first two can be fitted on all stations together, as a fallback needs.
+        features: The columns of the demand features that it reads.
+        options: Keyword arguments for the estimator, such as ``max_depth`` and ``criterion``.
+    """
+
+    estimator: type[ModelSet] | Callable[..., Estimator]
+    features: Sequence[str]
+    options: Mapping[str, Any] = field(default_factory=dict)
+
+    def fit(self, rows: DataFrame, keys: Sequence[str]) -> ModelSet:
+        """One model per combination of the keys."""
+        if self._is_built_in():
+            return self.estimator.fit(rows, self.features, keys=keys, **self.options)
+        return EstimatorModels.fit(rows, self.features, self.estimator, self.options, keys=keys)
+
+    def load(self, spark: SparkSession, path: str, keys: Sequence[str]) -> ModelSet:
+        """The models of this choice that were stored at a path."""
+        kind = self.estimator if self._is_built_in() else EstimatorModels
+        return kind(StoredTable(spark, path).read(), self.features, keys)
+
+    def _is_built_in(self) -> bool:
+        return self.estimator in (TreeModels, LinearModels)
+
+
+def seasonal_trees(**options) -> ModelChoice:
+    """Trees on the calendar, with the options of `TreeModels.fit`."""
+    return ModelChoice(TreeModels, SEASONAL_FEATURES, options)
+
+
+@dataclass(frozen=True)
+class ModelSettings:
+    """The recommender's models.
+
+    Attributes:
+        seasonal: The model behind the global prediction.
+        recent: The model behind the local prediction.
+        fallback: Whether stations without training rows are scored by system-wide models.
+    """
+
+    seasonal: ModelChoice = seasonal_trees()
+    recent: ModelChoice = ModelChoice(LinearModels, RECENT_FEATURES)
+    fallback: bool = False
+
+    @property
+    def features(self) -> list[str]:
+        """The columns that either model reads."""
+        return list(dict.fromkeys([*self.seasonal.features, *self.recent.features]))
+
+
 @dataclass(frozen=True)
 class DemandModels:
-    """Trees on the calendar (the global prediction) and lines on recent rentals (the local one)."""
+    """Models of the season (the global prediction) and of recent rentals (the local one)."""
 
-    seasonal: TreeModels
-    recent: LinearModels
+    seasonal: ModelSet
+    recent: ModelSet
 
     @classmethod
-    def fit(cls, training: DataFrame, keys: Sequence[str] = ("uid",)) -> "DemandModels":
+    def fit(
+        cls,
+        training: DataFrame,
+        keys: Sequence[str] = ("uid",),
+        settings: ModelSettings = ModelSettings(),
+    ) -> "DemandModels":
         """Fit both kinds on feature rows, per station unless other keys are given."""
-        return cls(
-            TreeModels.fit(training, SEASONAL_FEATURES, keys=keys),
-            LinearModels.fit(training, RECENT_FEATURES, keys=keys),
-        )
+        return cls(settings.seasonal.fit(training, keys), settings.recent.fit(training, keys))
 
     @classmethod
     def load(
-        cls, spark: SparkSession, folder: str, keys: Sequence[str] = ("uid",)
+        cls,
+        spark: SparkSession,
+        folder: str,
+        keys: Sequence[str] = ("uid",),
+        settings: ModelSettings = ModelSettings(),
     ) -> "DemandModels":
         """The models that `stored_at` put into a folder."""
         return cls(
-            TreeModels(StoredTable(spark, f"{folder}/seasonal").read(), SEASONAL_FEATURES, keys),
-            LinearModels(StoredTable(spark, f"{folder}/recent").read(), RECENT_FEATURES, keys),
+            settings.seasonal.load(spark, f"{folder}/seasonal", keys),
+            settings.recent.load(spark, f"{folder}/recent", keys),
         )
 
     def stored_at(self, folder: str) -> "DemandModels":

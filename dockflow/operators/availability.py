@@ -1,6 +1,6 @@
 """How many bikes stations had: by hour, by day, and the episodes in which they had none."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of, floor_hour, month_key, seconds_between
@@ -55,20 +55,22 @@ def availability_by_hour(snapshots: DataFrame) -> DataFrame:
     return finish_summaries(summarize_hours(snapshots)).drop("readings")
 
 
+def daily_supply(availability: DataFrame, *others: Column) -> DataFrame:
+    """Per station and day ``d``, any given aggregates and the bikes that were there to rent."""
+    stations = availability.where(F.col("uid") != UNDOCKED)
+    return stations.groupBy("uid", day_of("dt").alias("d")).agg(
+        *others,
+        F.count("bikes").cast("int").alias("known_hours"),
+        F.count_if(F.col("bikes") == 0).cast("int").alias("empty_hours"),
+        F.avg("bikes").alias("mean_bikes"),
+        F.max(F.when(F.hour("dt") == MORNING_HOUR, F.col("bikes"))).alias("morning_bikes"),
+    )
+
+
 def daily_supply_and_demand(availability: DataFrame, rentals: DataFrame) -> DataFrame:
-    """Per station and day, the rentals beside the bikes that were there to be rented."""
+    """`daily_supply` with each day's rentals beside it."""
     hours = availability.unionByName(rentals, allowMissingColumns=True)
-    days = (
-        hours.where(F.col("uid") != UNDOCKED)
-        .groupBy("uid", day_of("dt").alias("d"))
-        .agg(
-            F.sum("rent_count").alias("rentals"),
-            F.count("bikes").cast("int").alias("known_hours"),
-            F.count_if(F.col("bikes") == 0).cast("int").alias("empty_hours"),
-            F.avg("bikes").alias("mean_bikes"),
-            F.max(F.when(F.hour("dt") == MORNING_HOUR, F.col("bikes"))).alias("morning_bikes"),
-        )
-    )
+    days = daily_supply(hours, F.sum("rent_count").alias("rentals"))
     return days.withColumn("rentals_per_bike", F.try_divide("rentals", "mean_bikes"))
 
 

@@ -1,84 +1,72 @@
-"""Estimates how many rentals a delivery of bikes adds, by difference in differences.
+"""Estimates how many rentals it adds to supply the recommended bikes, by difference in differences.
 
 A station-day's *surplus* is its rentals minus the local prediction, which is what the days before
 led to expect. The mean surplus of that date's unsupplied stations is taken off, which removes
 weather and holidays. Each station's supplied days are then compared with its own unsupplied days
-at the same level of need, which removes the station's size and the rebound after any slump.
+that had the same flag, which removes the station's size and the rebound after any slump.
 
 With a log of randomly assigned deliveries this measures their effect. Deliveries that staff chose
 also follow demand, so for those it is an observational estimate that tends to be too high.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.wallclock import day_of
+from dockflow.functions.statistics import t_margin_95
+from dockflow.operators.deliveries import with_supply_status
+from dockflow.sources.tables import small_table
 from dockflow.storage.scratch import materialize
 
-# The half-width of a two-sided 95 percent interval, in standard errors.
-_Z_95 = 1.96
-
-
-def inferred_deliveries(moves: DataFrame) -> DataFrame:
-    """The bikes that `group_moves` ``delivered`` to each ``uid`` on day ``d``."""
-    arrivals = moves.groupBy(F.col("to_uid").alias("uid"), day_of("ended").alias("d"))
-    return arrivals.agg(F.sum("bikes").alias("delivered"))
+SUPPLIED = ("full", "partial", "unrequested")
 
 
 def delivery_effect(flagged: DataFrame, deliveries: DataFrame) -> DataFrame:
-    """The extra rentals on a supplied day at the average station, for each level of ``need``.
+    """The extra rentals on a supplied day at the average station, for each ``status`` of supply.
 
     Args:
         flagged: Station-days from `flag_shortages`, limited to those whose deliveries are known.
-        deliveries: ``uid``, ``d`` and the bikes ``delivered``.
+        deliveries: ``uid``, the day ``d`` that they serve, and the bikes ``delivered``.
 
     Returns:
-        A row each for ``recommended`` days, ``short`` days (unmet demand below the thresholds) and
-        ``covered`` days (none; bikes should add little there, so this row shows the bias that is
-        left). ``stations`` counts those that have both ``supplied_days`` and ``control_days``.
-        ``mean_bikes`` is the mean delivery. ``extra_rentals`` comes with a standard error across
-        stations, a 95 percent interval and a value per bike; all are null without a comparison.
+        A row each for ``full`` and ``partial`` supply of the recommended bikes, and one for
+        ``unrequested`` supply, which should add little and so shows the bias that is left.
+        ``stations`` counts those that have both ``supplied_days`` and ``control_days``.
+        ``extra_rentals`` comes with a standard error across stations, a 95 percent interval by
+        Student's t and a value per bike; each is null without enough stations.
     """
-    need = (
-        F.when(F.col("recommendation") == 1, "recommended")
-        .when(F.col("unmet_demand") > 0, "short")
-        .otherwise("covered")
-    )
     surplus = F.col("rent_count") - F.col("local_prediction")
-    days = flagged.select("uid", "d", need.alias("need"), surplus.alias("surplus"))
-    days = materialize(days.join(deliveries, ["uid", "d"], "left").fillna({"delivered": 0}))
+    days = with_supply_status(flagged, deliveries).where("status <> 'unscored'")
+    days = materialize(days.withColumn("surplus", surplus))
 
-    supplied = F.col("delivered") > 0
-    dates = days.where(~supplied).groupBy("d").agg(F.avg("surplus").alias("common"))
-    own = F.col("surplus") - F.col("common")
-    stations = (
-        days.join(dates, "d")
-        .groupBy("need", "uid")
-        .agg(
-            F.count_if(supplied).alias("supplied_days"),
-            F.count_if(~supplied).alias("control_days"),
-            F.avg(F.when(supplied, F.col("delivered"))).alias("bikes"),
-            (F.avg(F.when(supplied, own)) - F.avg(F.when(~supplied, own))).alias("difference"),
-        )
+    dates = days.where("delivered = 0").groupBy("d").agg(F.avg("surplus").alias("common"))
+    groups = days.join(dates, "d").groupBy("uid", "recommendation", "status")
+    groups = groups.agg(
+        F.count("*").alias("days"),
+        F.avg("delivered").alias("delivered"),
+        F.avg("recommended").alias("recommended"),
+        F.avg(F.col("surplus") - F.col("common")).alias("own"),
     )
+    unsupplied = F.max(F.when(F.col("delivered") == 0, F.struct("days", "own")))
+    control = unsupplied.over(Window.partitionBy("uid", "recommendation"))
+    compared = groups.withColumn("control", control).where("delivered > 0 AND control IS NOT NULL")
 
-    compared = F.col("difference").isNotNull()
-    day_counts = (
-        F.sum(F.when(compared, F.col(name)).otherwise(0)).alias(name)
-        for name in ("supplied_days", "control_days")
-    )
-    effects = stations.groupBy("need").agg(
-        F.count("difference").alias("stations"),
-        *day_counts,
-        F.avg(F.when(compared, F.col("bikes"))).alias("mean_bikes"),
-        F.avg("difference").alias("extra_rentals"),
-        F.try_divide(F.stddev("difference"), F.sqrt(F.count("difference"))).alias("standard_error"),
+    difference = F.col("own") - F.col("control.own")
+    effects = compared.groupBy("status").agg(
+        F.count("*").alias("stations"),
+        F.sum("days").alias("supplied_days"),
+        F.sum("control.days").alias("control_days"),
+        F.avg("recommended").alias("mean_recommended"),
+        F.avg("delivered").alias("mean_delivered"),
+        F.avg(difference).alias("extra_rentals"),
+        (F.stddev(difference) / F.sqrt(F.count("*"))).alias("standard_error"),
     )
-    margin = _Z_95 * F.col("standard_error")
-    return effects.withColumns(
+    statuses = small_table(days.sparkSession, zip(SUPPLIED), "status string")
+    report = statuses.join(effects, "status", "left")
+    margin = t_margin_95(F.col("stations") - 1) * F.col("standard_error")
+    return report.fillna(0, ["stations", "supplied_days", "control_days"]).withColumns(
         {
             "lower_95": F.col("extra_rentals") - margin,
             "upper_95": F.col("extra_rentals") + margin,
-            "extra_per_bike": F.try_divide("extra_rentals", "mean_bikes"),
+            "extra_per_bike": F.try_divide("extra_rentals", "mean_delivered"),
         }
     )

@@ -22,28 +22,33 @@ def current_positions(snapshots: DataFrame) -> DataFrame:
 
 
 def neighbours_within(positions: DataFrame, metres: float = WALKING_METRES) -> DataFrame:
-    """Each station's ``neighbour`` stations up to a distance, with ``position`` 1 the nearest.
+    """Each station's ``neighbour`` stations up to a distance, with ``position`` 1 the nearest."""
+    positions = materialize(positions)
+    nearest_first = Window.partitionBy("uid").orderBy(F.round("metres", 3), "neighbour")
+    near = pairs_within(positions, positions, metres)
+    return near.withColumn("position", F.row_number().over(nearest_first))
+
+
+def pairs_within(stations: DataFrame, others: DataFrame, metres: float) -> DataFrame:
+    """The ``metres`` from each ``uid`` to each different ``neighbour`` of the others in reach.
 
     Space is cut into cubes a little over twice the distance wide. Whatever is in reach of a
     station then lies in the two-by-two-by-two cubes around it.
     """
-    positions = materialize(positions)
     axes = [axis / (2.01 * metres) for axis in cartesian_metres("lat", "lng")]
     corner = [F.floor(axis - 0.5) for axis in axes]
     around = [
         _cell([start + step for start, step in zip(corner, steps)])
         for steps in product((0, 1), repeat=3)
     ]
-    seekers = positions.withColumn("cell", F.explode(F.array(*around)))
-    candidates = positions.select("uid", "lat", "lng", _cell([F.floor(axis) for axis in axes]))
+    seekers = stations.select("uid", "lat", "lng", F.explode(F.array(*around)).alias("cell"))
+    candidates = others.select("uid", "lat", "lng", _cell([F.floor(axis) for axis in axes]))
     pairs = _join_in_parts(seekers, candidates.toDF("neighbour", "other_lat", "other_lng", "cell"))
 
     distance = great_circle_metres("lat", "lng", "other_lat", "other_lng")
-    near = pairs.select("uid", "neighbour", distance.alias("metres")).where(
+    return pairs.select("uid", "neighbour", distance.alias("metres")).where(
         (F.col("uid") != F.col("neighbour")) & (F.col("metres") <= metres)
     )
-    nearest_first = Window.partitionBy("uid").orderBy(F.round("metres", 3), "neighbour")
-    return near.withColumn("position", F.row_number().over(nearest_first))
 
 
 def _join_in_parts(seekers: DataFrame, candidates: DataFrame) -> DataFrame:

@@ -53,7 +53,8 @@ def bikes_needed() -> Column:
 
 def flag_shortages(daily: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Add ``pct``, the bikes needed relative to seasonal demand, and the 0/1 ``recommendation``."""
-    rated = daily.withColumn("pct", ratio(bikes_needed(), F.ceil("global_prediction")))
+    seasonal_demand = F.ceil(F.round("global_prediction", 6))
+    rated = daily.withColumn("pct", ratio(bikes_needed(), seasonal_demand))
     short = _exceeds(thresholds.count, thresholds.pct)
     return rated.withColumn("recommendation", short.cast("int"))
 

@@ -56,12 +56,20 @@ def continuous_hourly_rentals(snapshots: DataFrame) -> DataFrame:
 
 
 def net_flow(presence: Presence) -> DataFrame:
-    """Rentals, returns, their difference and its running ``day_balance`` per station and hour."""
+    """The `hourly_balance` of all bikes that leave and reach a station, for whatever reason."""
     both_ends = several_rows(
         {"dt": "first_dt", "other_uid": "previous_uid", "leaving": F.lit(False)},
         {"dt": "last_dt", "other_uid": "next_uid", "leaving": F.lit(True)},
     )
     events = docking_spells(presence).select("uid", both_ends).where("other_uid <> uid")
+    return hourly_balance(presence, events)
+
+
+def hourly_balance(presence: Presence, events: DataFrame) -> DataFrame:
+    """Rentals, returns, their difference and its running ``day_balance`` per station and hour.
+
+    An event is a bike that is ``leaving`` a ``uid`` at ``dt``, or else reaching it.
+    """
     leaving = F.col("leaving")
     hours = count_in_observed_hours(presence, events, rent_count=leaving, return_count=~leaving)
     day_so_far = Window.partitionBy("uid", day_of("dt")).orderBy("dt")

@@ -7,9 +7,8 @@ has at most one spell per tick, which bounds the windows over a bike's month by
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from dockflow.functions.wallclock import floor_hour, seconds_between
+from dockflow.functions.wallclock import seconds_between
 from dockflow.operators.presence import Presence
-from dockflow.operators.rentals import count_in_observed_hours, departures
 from dockflow.operators.spells import docking_spells
 from dockflow.parallelism import join_by_hot_id
 from dockflow.storage.scratch import materialize
@@ -19,8 +18,12 @@ MIN_BULK_BIKES = 5
 
 def reconstruct_rides(presence: Presence) -> DataFrame:
     """One row per ride: a bike vanishes or changes station, and is seen again that month."""
-    spells = docking_spells(presence).where("lowest")
-    steps = spells.select(
+    return rides_between(docking_spells(presence))
+
+
+def rides_between(spells: DataFrame) -> DataFrame:
+    """`reconstruct_rides` from spells that are at hand."""
+    steps = spells.where("lowest").select(
         "bike",
         F.col("last_dt").alias("started"),
         F.lead("first_dt").over(_bike_month()).alias("ended"),
@@ -90,39 +93,6 @@ def group_moves(rides: DataFrame, min_bikes: int = MIN_BULK_BIKES) -> DataFrame:
     )
 
 
-def moves_beside_rentals(presence: Presence, min_bikes: int = MIN_BULK_BIKES) -> DataFrame:
-    """`group_moves` with ``hour_rentals``, the origin's rental count that they are part of."""
-    moves = group_moves(reconstruct_rides(presence), min_bikes)
-    rentals = (
-        departures(presence)
-        .groupBy(F.col("uid").alias("from_uid"), floor_hour("dt").alias("hour"))
-        .agg(F.count("*").alias("hour_rentals"))
-    )
-    joined = moves.withColumn("hour", floor_hour("started")).join(rentals, ["from_uid", "hour"])
-    return joined.select(*moves.columns, "hour_rentals")
-
-
-def rentals_by_cause(presence: Presence, min_bikes: int = MIN_BULK_BIKES) -> DataFrame:
-    """Split each hourly ``rent_count`` into ``double_listed``, ``staff_moved`` and ``customers``.
-
-    A double listing is a step to another station within one tick, and a staff move is the start of
-    a ride in `group_moves`. What remains is a cleaner label for demand models.
-    """
-    rides = materialize(reconstruct_rides(presence))
-    moves = group_moves(rides, min_bikes).drop("bikes")
-    moved = rides.join(moves, moves.columns).select("bike", "started", "from_uid", F.lit(True))
-    key = ["bike", "dt", "uid"]
-    events = departures(presence).join(moved.toDF(*key, "moved"), key, "left")
-    same_tick, by_staff = F.col("next_dt") == F.col("dt"), F.col("moved").isNotNull()
-    return count_in_observed_hours(
-        presence,
-        events,
-        double_listed=same_tick,
-        staff_moved=~same_tick & by_staff,
-        customers=~same_tick & ~by_staff,
-    )
-
-
 def _bike_month() -> WindowSpec:
     return Window.partitionBy("month", "bike").orderBy("first_dt")
 

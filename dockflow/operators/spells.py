@@ -21,7 +21,8 @@ def docking_spells(presence: Presence) -> DataFrame:
     ``month``, ``bike``, ``uid``, ``first_dt``, ``last_dt`` and ``ticks`` describe the spell.
     ``next_tick`` is the tick after it. ``previous_uid``, ``next_uid`` and ``next_dt`` are the
     adjacent positions, null at either end of the batch. ``contested`` says that another station
-    lists the bike as well, and ``lowest`` that no station with a lower uid does.
+    lists the bike as well, and ``lowest`` that no station with a lower uid does. ``held_before``
+    and ``held_after`` say that some station lists the bike on both sides of that end of the spell.
     """
     in_order = Window.partitionBy("block", "bike").orderBy("start", "uid")
     neighbours = {
@@ -63,12 +64,15 @@ def docking_spells(presence: Presence) -> DataFrame:
         times[next_slot].alias("next_dt"),
         "contested",
         "lowest",
+        has_slot("held", first - 1).alias("held_before"),
+        has_slot("held", last).alias("held_after"),
     )
 
 
 def _with_rivals(bikes: DataFrame) -> DataFrame:
     """Per block, bike and station: the slots at which the bike is ``listed`` there, those at which
-    a ``lower`` uid lists it, and those at which it is ``shared`` by any two stations.
+    a ``lower`` uid lists it, those at which it is ``shared`` by any two stations, and those from
+    which it is ``held`` on to the next slot by any station.
     """
     stations = shuffle_by(bikes, "block", "bike").groupBy("block", "bike", "uid")
     bikes = stations.agg(F.bit_or("listed").alias("listed"))
@@ -77,7 +81,8 @@ def _with_rivals(bikes: DataFrame) -> DataFrame:
     all_uids = by_uid.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     lower = F.coalesce(F.bit_or("listed").over(lower_uids), F.lit(0))
     shared = F.bit_or(F.col("listed").bitwiseAND(F.col("lower"))).over(all_uids)
-    return bikes.withColumn("lower", lower).withColumn("shared", shared)
+    held = F.bit_or(F.col("listed").bitwiseAND(F.shiftright("listed", 1))).over(all_uids)
+    return bikes.withColumn("lower", lower).withColumns({"shared": shared, "held": held})
 
 
 def _runs_of_slots(bikes: DataFrame) -> DataFrame:
@@ -98,6 +103,7 @@ def _runs_of_slots(bikes: DataFrame) -> DataFrame:
             "block",
             "bike",
             "uid",
+            "held",
             "start",
             first_slot_from("ends", "start").alias("end"),
             has_slot("shared", "start").alias("contested"),

@@ -10,7 +10,7 @@ from dockflow.operators.usage import profile_cell
 def morning_stock(flow: DataFrame, service_level: float = 0.9) -> DataFrame:
     """How many bikes each station must start a working day, or a weekend day, with.
 
-    A day's need is the lowest that its `net_flow` balance falls below zero. ``usual_need`` covers
+    A day's need is the lowest that its customers' balance falls below zero. ``usual_need`` covers
     half of the days, ``target_stock`` the share ``service_level`` of them, ``worst_need`` all.
     """
     need = F.greatest(-F.min("day_balance"), F.lit(0)).alias("need")

@@ -1,13 +1,19 @@
 """How much stations are used, and when."""
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.functions.wallclock import day_of, is_weekend
+from dockflow.functions.numeric import snap_to_zero
+from dockflow.functions.wallclock import day_of, is_weekend, month_key
 from dockflow.operators.features import station_history
 
 PROFILE_CELLS = 48
 
+# The step back to the same weekday and hour of the year before.
+YEAR_OF_WEEKS = timedelta(weeks=52)
+
 # A station's overall mean counts as this many observed hours in each cell of its baseline.
 _PRIOR_HOURS = 0.5
 
@@ -31,6 +37,34 @@ def daily_rentals_by_year(history: DataFrame) -> DataFrame:
     )
 
 
+def change_from_year_before(history: DataFrame) -> DataFrame:
+    """Per station and month, the rentals of the ``hours`` that were observed a year earlier too.
+
+    ``ratio`` compares the level with ``rentals_before``. ``pattern_shift`` is the share of the
+    rentals that would have to move to another `profile_cell` to restore the earlier pattern.
+    """
+    hours = station_history(history)
+    year_later = (F.col("dt") + F.lit(YEAR_OF_WEEKS)).alias("dt")
+    earlier = hours.select("uid", year_later, F.col("rent_count").alias("before"))
+    cells = (
+        hours.join(earlier, ["uid", "dt"])
+        .groupBy("uid", month_key("dt").alias("month"), profile_cell())
+        .agg(
+            F.count("*").alias("n"), F.sum("rent_count").alias("now"), F.sum("before").alias("then")
+        )
+    )
+    month = Window.partitionBy("uid", "month")
+    now, then = (F.try_divide(name, F.sum(name).over(month)) for name in ("now", "then"))
+    months = cells.withColumn("moved", F.abs(now - then)).groupBy("uid", "month")
+    return months.agg(
+        F.sum("n").alias("hours"),
+        F.sum("now").alias("rentals"),
+        F.sum("then").alias("rentals_before"),
+        snap_to_zero(F.try_divide(F.sum("now"), F.sum("then"))).alias("ratio"),
+        snap_to_zero(F.sum("moved") / 2).alias("pattern_shift"),
+    )
+
+
 def usage_profiles(history: DataFrame) -> DataFrame:
     """48 rows per station, by ``weekend`` and ``hour``, with mean rentals and their ``share``.
 

@@ -1,11 +1,13 @@
 """The supply recommender: fit the demand models, score days, and flag those that need bikes."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dockflow.functions.wallclock import day_of, month_key
-from dockflow.models.demand import DemandModels
-from dockflow.operators.experiment import delivery_effect, inferred_deliveries
+from dockflow.functions.wallclock import month_key
+from dockflow.models.demand import DemandModels, ModelSettings, seasonal_trees
+from dockflow.models.validation import best_tree_settings
 from dockflow.operators.features import (
     NEITHER,
     build_demand_features,
@@ -14,13 +16,11 @@ from dockflow.operators.features import (
     next_day_features,
     with_split,
 )
-from dockflow.operators.presence import Presence
 from dockflow.operators.recommendations import daily_totals, delivery_list, flag_shortages
 from dockflow.operators.rentals import infer_hourly_rentals
-from dockflow.operators.rides import group_moves, reconstruct_rides, rentals_by_cause
 from dockflow.plans.history import hourly_table
 from dockflow.settings import SplitDates, Thresholds
-from dockflow.storage.scratch import materialize
+from dockflow.storage.scratch import cached
 from dockflow.storage.table import store, stored_or_computed
 
 
@@ -31,9 +31,40 @@ def write_feature_tables(
     return store(with_split(build_demand_features(history), dates), path, F.col("split"))
 
 
-def train(history: DataFrame, folder: str, dates: SplitDates = SplitDates()) -> DemandModels:
-    """Fit both models of every station on the training period, and store them."""
-    return DemandModels.fit(features_for_training(history, dates)).stored_at(folder)
+def train(
+    history: DataFrame,
+    folder: str,
+    dates: SplitDates = SplitDates(),
+    settings: ModelSettings = ModelSettings(),
+) -> DemandModels:
+    """Fit and store both models of every station, and any fallback, from one pass of features."""
+    features = features_for_training(history, dates).select("uid", "rent_count", *settings.features)
+    with cached(features) as training:
+        if settings.fallback:
+            DemandModels.fit(training, (), settings).stored_at(f"{folder}/system")
+        return DemandModels.fit(training, settings=settings).stored_at(folder)
+
+
+def score_test_hours(
+    history: DataFrame,
+    folder: str,
+    dates: SplitDates = SplitDates(),
+    settings: ModelSettings = ModelSettings(),
+) -> DataFrame:
+    """`train`, and predict the test hours. With a fallback, they say if they needed it."""
+    models, hours = train(history, folder, dates, settings), features_for_testing(history, dates)
+    if not settings.fallback:
+        return models.predict(hours)
+    system_wide = DemandModels.load(history.sparkSession, f"{folder}/system", (), settings)
+    return models.predict_or_fall_back(hours, system_wide)
+
+
+def tuned_settings(
+    history: DataFrame, held_out_from: datetime, dates: SplitDates = SplitDates()
+) -> ModelSettings:
+    """Settings with the trees that do best on the end of the training period, and a fallback."""
+    options = best_tree_settings(features_for_training(history, dates), held_out_from)
+    return ModelSettings(seasonal_trees(**options), fallback=True)
 
 
 def score_hours(
@@ -56,10 +87,18 @@ def recommend(
     output: str,
     dates: SplitDates = SplitDates(),
     thresholds: Thresholds = Thresholds(),
+    models: ModelSettings = ModelSettings(),
 ) -> DataFrame:
-    """Write ``models`` and ``recommendations`` for the test period, and return the latter."""
-    models = train(history, f"{output}/models", dates)
-    flagged = flag_days(features_for_testing(history, dates), models, thresholds)
+    """Write ``models`` and ``recommendations`` for the test period, and return the latter.
+
+    If the models have a fallback, new stations stay, and a column ``fallback`` marks them.
+    """
+    hours = score_test_hours(history, f"{output}/models", dates, models)
+    if models.fallback:
+        days = daily_totals(hours.dropna(subset="local_prediction"), by=["fallback"])
+    else:
+        days = daily_totals(hours)
+    flagged = flag_shortages(days.drop("hours"), thresholds)
     return store(flagged, f"{output}/recommendations", month_key("d"))
 
 
@@ -68,12 +107,13 @@ def recommend_from_snapshots(
     output: str,
     dates: SplitDates = SplitDates(),
     thresholds: Thresholds = Thresholds(),
+    models: ModelSettings = ModelSettings(),
     recompute: bool = False,
 ) -> DataFrame:
     """`recommend`, after inferring and storing the rental history unless it is stored already."""
     table = hourly_table(snapshots.sparkSession, f"{output}/rentals")
     history = stored_or_computed(table, lambda: infer_hourly_rentals(snapshots), recompute)
-    return recommend(history, output, dates, thresholds)
+    return recommend(history, output, dates, thresholds, models)
 
 
 def write_delivery_lists(flagged: DataFrame, path: str) -> DataFrame:
@@ -92,25 +132,3 @@ def forecast_next_day(
     models = DemandModels.load(history.sparkSession, models_folder)
     flagged = flag_days(next_day_features(history, dates), models, thresholds)
     return store(flagged.drop("rent_count"), path)
-
-
-def measure_supply_effect(
-    history: DataFrame,
-    snapshots: DataFrame,
-    models: DemandModels,
-    dates: SplitDates = SplitDates(),
-    thresholds: Thresholds = Thresholds(),
-) -> DataFrame:
-    """`delivery_effect` on the test days that the snapshots cover.
-
-    The customers' rentals on those days are inferred from the snapshots, and so are the
-    deliveries: groups of bikes that arrive together. The history fills in the days before.
-    """
-    presence = Presence.of(snapshots)
-    by_customers = F.col("customers").alias("rent_count")
-    observed = materialize(rentals_by_cause(presence).select("uid", "dt", by_customers))
-    hours = history.join(observed, ["uid", "dt"], "left_anti").unionByName(observed)
-    covered = observed.select("uid", day_of("dt").alias("d")).distinct()
-    flagged = flag_days(features_for_testing(hours, dates), models, thresholds)
-    deliveries = inferred_deliveries(group_moves(reconstruct_rides(presence)))
-    return delivery_effect(flagged.join(covered, ["uid", "d"]), deliveries)

@@ -3,13 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.functions.metrics import bias
-from dockflow.models.demand import DemandModels
+from dockflow.models.demand import DemandModels, ModelSettings
 from dockflow.models.estimators import EstimatorModels, SmoothedMean
 from dockflow.models.validation import compare_tree_settings, validate_by_quarter
 from dockflow.operators import features, usage
 from dockflow.operators.evaluation import STANDARD_METRICS, quality_report, score_models
 from dockflow.operators.recommendations import PREDICTIONS, daily_totals
-from dockflow.parallelism import side_by_side
 from dockflow.plans import forecasts, recommender
 from dockflow.queries.inputs import history
 from dockflow.sources.tables import read_table
@@ -38,6 +37,11 @@ def average_daily_rentals(spark: SparkSession, tables: str) -> DataFrame:
     return usage.daily_rentals_by_year(history(spark, tables))
 
 
+def year_over_year_demand(spark: SparkSession, tables: str) -> DataFrame:
+    """How the level and pattern of each station's rentals differ from a year before, by month."""
+    return usage.change_from_year_before(history(spark, tables))
+
+
 def station_usage_profiles(spark: SparkSession, tables: str) -> DataFrame:
     """Each station's usage over the hours of working days and weekends."""
     return usage.usage_profiles(history(spark, tables)).drop("rentals")
@@ -94,13 +98,8 @@ def station_quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def fallback_predictions(spark: SparkSession, tables: str) -> DataFrame:
     """All test hours scored, with system-wide models for the stations that have none."""
-    training, folder = _training(spark, tables), new_folder(spark, "models")
-    own, system_wide = side_by_side(
-        spark,
-        lambda: DemandModels.fit(training).stored_at(f"{folder}/stations"),
-        lambda: DemandModels.fit(training, keys=()).stored_at(f"{folder}/system"),
-    )
-    scored = own.predict_or_fall_back(_testing(spark, tables), system_wide)
+    rentals, folder = history(spark, tables), new_folder(spark, "models")
+    scored = recommender.score_test_hours(rentals, folder, settings=ModelSettings(fallback=True))
     return scored.select("uid", "dt", "rent_count", "fallback", *PREDICTIONS)
 
 

@@ -203,3 +203,18 @@ JOIN (SELECT uid, avg(rent_count) AS overall FROM ({_TRAINING}) GROUP BY uid) US
 LEFT JOIN (SELECT uid, dayofweek, hour, sum(rent_count) AS total, count(*) AS n
            FROM ({_TRAINING}) GROUP BY ALL) USING (uid, dayofweek, hour)
 WHERE split = 'test'"""
+
+YEAR_OVER_YEAR_DEMAND = f"""
+WITH cells AS (
+  SELECT a.uid, strftime(a.dt, '%Y%m') AS month, count(*) AS pairs, sum(a.rent_count) AS later,
+         sum(b.rent_count) AS earlier
+  FROM ({_HOURS}) a JOIN ({_HOURS}) b ON a.uid = b.uid AND b.dt = a.dt - INTERVAL 364 DAY
+  GROUP BY 1, 2, isodow(a.dt) > 5, hour(a.dt)),
+months AS (
+  SELECT uid, month, sum(pairs)::BIGINT AS hours, sum(later)::BIGINT AS rentals,
+         sum(earlier)::BIGINT AS rentals_before, rentals / nullif(rentals_before, 0) AS ratio
+  FROM cells GROUP BY uid, month)
+SELECT months.*,
+       {snapped("sum(abs(later / nullif(rentals, 0) - earlier / nullif(rentals_before, 0))) / 2")}
+         AS pattern_shift
+FROM months JOIN cells USING (uid, month) GROUP BY ALL"""

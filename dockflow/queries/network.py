@@ -7,6 +7,7 @@ from dockflow.graph.communities import find_communities
 from dockflow.graph.components import exchange_areas
 from dockflow.graph.pagerank import page_rank
 from dockflow.operators import rides, sketches
+from dockflow.operators.movements import Movements
 from dockflow.operators.presence import Presence
 from dockflow.operators.stations import docking_stations
 from dockflow.queries.inputs import snapshots
@@ -26,12 +27,12 @@ def bike_stays(spark: SparkSession, tables: str) -> DataFrame:
 
 def bulk_moves(spark: SparkSession, tables: str) -> DataFrame:
     """Groups of bikes that travel together, which are probably staff moves counted as rentals."""
-    return rides.moves_beside_rentals(Presence.of(snapshots(spark, tables)))
+    return Movements(snapshots(spark, tables)).moves_beside_rentals()
 
 
 def hourly_customer_rentals(spark: SparkSession, tables: str) -> DataFrame:
     """Hourly rentals with the false ones, from double listings and staff moves, set apart."""
-    return rides.rentals_by_cause(Presence.of(snapshots(spark, tables)))
+    return Movements(snapshots(spark, tables)).rentals_by_cause()
 
 
 def ride_graph_edges(spark: SparkSession, tables: str) -> DataFrame:

@@ -35,15 +35,37 @@ FROM (SELECT from_uid, to_uid, started, ended, count(*) AS bikes FROM ({BIKE_RID
       WHERE from_uid <> to_uid GROUP BY ALL HAVING count(*) >= 5) moves
 JOIN ({HOURLY_RENTALS}) ON uid = from_uid AND dt = date_trunc('hour', started)"""
 
+DOCKING_STATIONS = """
+SELECT uid FROM station_snapshots WHERE uid <> -1
+GROUP BY uid HAVING count(*) FILTER (place_type = '12') = 0"""
+
+_STAFF_RIDES = f"""
+FROM ({BIKE_RIDES}) WHERE from_uid <> to_uid
+QUALIFY count(*) OVER (PARTITION BY from_uid, to_uid, started, ended) >= 5"""
+
+# A bike really leaves or arrives if no station lists it at both of two successive ticks.
+_REAL_STEPS = f"""
+SELECT bike, dt, list_min(stations) AS lowest_uid,
+       NOT list_has_any(stations, lead(stations) OVER w) AS leaves,
+       NOT list_has_any(stations, lag(stations) OVER w) AS arrives
+FROM (SELECT batch, bike, dt, list(uid) AS stations FROM ({POSITIONS}) GROUP BY ALL)
+WINDOW w AS (PARTITION BY batch, bike ORDER BY dt)"""
+
+CUSTOMER_FLOW = f"""
+WITH carried AS MATERIALIZED ({_STAFF_RIDES})
+SELECT lowest_uid AS uid, date_trunc('hour', dt) AS dt,
+       count(*) FILTER (arrives AND (bike, dt) NOT IN (SELECT (bike, ended) FROM carried))
+       - count(*) FILTER (leaves AND (bike, dt) NOT IN (SELECT (bike, started) FROM carried))
+         AS net_flow
+FROM ({_REAL_STEPS}) WHERE lowest_uid <> -1 GROUP BY 1, 2"""
+
 HOURLY_CUSTOMER_RENTALS = f"""
-WITH moved AS (
-  SELECT bike, started AS dt, from_uid AS uid, true AS by_staff FROM ({BIKE_RIDES})
-  WHERE from_uid <> to_uid
-  QUALIFY count(*) OVER (PARTITION BY from_uid, to_uid, started, ended) >= 5),
+WITH moved AS (SELECT bike, started AS dt, true AS by_staff FROM ({_STAFF_RIDES})),
 causes AS (
   SELECT uid, date_trunc('hour', dt) AS hour,
-         CASE WHEN next_dt = dt THEN 'double' WHEN by_staff THEN 'staff' ELSE 'rider' END AS cause
-  FROM ({RENTAL_EVENTS}) LEFT JOIN moved USING (bike, dt, uid))
+         CASE WHEN next_dt = dt OR NOT leaves THEN 'double' WHEN by_staff THEN 'staff'
+              ELSE 'rider' END AS cause
+  FROM ({RENTAL_EVENTS}) JOIN ({_REAL_STEPS}) USING (bike, dt) LEFT JOIN moved USING (bike, dt))
 SELECT h.uid, dt, rent_count, count(*) FILTER (cause = 'double') AS double_listed,
        count(*) FILTER (cause = 'staff') AS staff_moved,
        count(*) FILTER (cause = 'rider') AS customers
@@ -51,9 +73,7 @@ FROM ({HOURLY_RENTALS}) h LEFT JOIN causes ON h.uid = causes.uid AND dt = hour
 WHERE h.uid <> -1 GROUP BY ALL"""
 
 SERVICE_AREAS = f"""
-WITH RECURSIVE docks AS (
-  SELECT uid FROM station_snapshots WHERE uid <> -1
-  GROUP BY uid HAVING count(*) FILTER (place_type = '12') = 0),
+WITH RECURSIVE docks AS ({DOCKING_STATIONS}),
 busy AS MATERIALIZED (
   SELECT from_uid, to_uid FROM ({RIDE_GRAPH_EDGES})
   WHERE rides >= 10 AND from_uid IN (FROM docks) AND to_uid IN (FROM docks)),

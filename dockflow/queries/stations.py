@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.operators.availability import availability_by_hour, daily_supply_and_demand, stockouts
 from dockflow.operators.features import with_lagged_sums
+from dockflow.operators.movements import Movements
 from dockflow.operators.presence import Presence
 from dockflow.operators.proximity import current_positions, neighbours_within
-from dockflow.operators.rentals import net_flow, station_rentals
+from dockflow.operators.rentals import station_rentals
 from dockflow.operators.snapshots import quality_by_month
-from dockflow.operators.stations import observation_gaps, version_history
+from dockflow.operators.stations import docking_stations, observation_gaps, version_history
 from dockflow.operators.stock import lost_rentals, morning_stock
 from dockflow.queries.inputs import snapshots
 from dockflow.storage.scratch import new_folder
@@ -38,7 +39,8 @@ def stockout_episodes(spark: SparkSession, tables: str) -> DataFrame:
 
 def full_station_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """The periods in which a station had no free rack for a return, and when one was freed."""
-    episodes = stockouts(snapshots(spark, tables), "free_racks")
+    rows = snapshots(spark, tables)
+    episodes = stockouts(rows, "free_racks").join(docking_stations(rows), "uid")
     return episodes.withColumnsRenamed({"last_empty": "last_full", "refilled": "freed"})
 
 
@@ -50,7 +52,8 @@ def rentals_lost_to_stockouts(spark: SparkSession, tables: str) -> DataFrame:
 
 def morning_stock_targets(spark: SparkSession, tables: str) -> DataFrame:
     """The bikes that each station must start the day with to last through nine days in ten."""
-    return morning_stock(net_flow(Presence.of(snapshots(spark, tables))))
+    rows = snapshots(spark, tables)
+    return morning_stock(Movements(rows).customer_flow()).join(docking_stations(rows), "uid")
 
 
 def station_versions(spark: SparkSession, tables: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """The results of `dockflow.queries.stations` in DuckDB SQL."""
 
-from dockflow.queries.bikes_sql import HOURLY_NET_FLOW, HOURLY_RENTALS
+from dockflow.queries.bikes_sql import HOURLY_RENTALS
+from dockflow.queries.network_sql import CUSTOMER_FLOW, DOCKING_STATIONS
 from dockflow.queries.shared_sql import as_id, as_number, seconds
 
 AVAILABILITY_WITH_LOADS = f"""
@@ -53,7 +54,7 @@ STOCKOUT_EPISODES = _zero_runs("bikes")
 
 FULL_STATION_EPISODES = f"""
 SELECT uid, started, last_empty AS last_full, readings, refilled AS freed, seconds
-FROM ({_zero_runs("free_racks")})"""
+FROM ({_zero_runs("free_racks")}) WHERE uid IN ({DOCKING_STATIONS})"""
 
 RENTALS_LOST_TO_STOCKOUTS = f"""
 WITH hours AS MATERIALIZED (
@@ -67,10 +68,14 @@ SELECT uid, dt::DATE AS d, count(*) FILTER (bikes = 0) AS empty_hours,
 FROM hours LEFT JOIN stocked USING (uid, weekend, hour) GROUP BY 1, 2 HAVING empty_hours > 0"""
 
 MORNING_STOCK_TARGETS = f"""
+WITH balances AS (
+  SELECT *, sum(coalesce(net_flow, 0)) OVER (PARTITION BY uid, dt::DATE ORDER BY dt) AS day_balance
+  FROM ({HOURLY_RENTALS}) LEFT JOIN ({CUSTOMER_FLOW}) USING (uid, dt)
+  WHERE uid IN ({DOCKING_STATIONS}))
 SELECT uid, isodow(d) > 5 AS weekend, count(*) AS days, quantile_disc(need, 0.5) AS usual_need,
        quantile_disc(need, 0.9) AS target_stock, max(need) AS worst_need
-FROM (SELECT uid, dt::DATE AS d, greatest(-min(day_balance), 0) AS need
-      FROM ({HOURLY_NET_FLOW}) GROUP BY 1, 2)
+FROM (SELECT uid, dt::DATE AS d, greatest(-min(day_balance), 0)::BIGINT AS need
+      FROM balances GROUP BY 1, 2)
 GROUP BY 1, 2"""
 
 _LOCATED = """

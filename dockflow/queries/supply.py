@@ -1,6 +1,9 @@
 """Which stations need more bikes on which days."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dockflow.operators.features import features_for_testing
 from dockflow.operators.recommendations import (
@@ -9,7 +12,7 @@ from dockflow.operators.recommendations import (
     neediest_station_day,
     sweep_thresholds,
 )
-from dockflow.plans import recommender
+from dockflow.plans import follow_up, recommender
 from dockflow.queries.inputs import history, snapshots
 from dockflow.settings import Thresholds
 from dockflow.storage.scratch import new_folder
@@ -20,6 +23,17 @@ def supply_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     return recommender.recommend(history(spark, tables), new_folder(spark, "recommender"))
 
 
+def tuned_supply_recommendations(
+    spark: SparkSession, tables: str, held_out_from: datetime = datetime(2019, 7, 1)
+) -> DataFrame:
+    """The recommendations with trees tuned on held-out days, and with new stations covered too."""
+    rentals = history(spark, tables)
+    settings = recommender.tuned_settings(rentals, held_out_from)
+    flagged = recommender.recommend(rentals, new_folder(spark, "recommender"), models=settings)
+    chosen = (F.lit(value).alias(name) for name, value in settings.seasonal.options.items())
+    return flagged.select("uid", "d", *chosen, *flagged.drop("uid", "d").columns)
+
+
 def snapshots_to_recommendations(spark: SparkSession, tables: str) -> DataFrame:
     """The same recommendations, from rentals inferred from the raw snapshots."""
     output = new_folder(spark, "recommender")
@@ -34,6 +48,12 @@ def shortage_station_days(
     return recommender.write_delivery_lists(flagged, new_folder(spark, "deliveries"))
 
 
+def supply_transfer_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Which nearby stations lend how many bikes to each flagged one, over the least distance."""
+    flagged, path = _flagged_days(spark, tables, Thresholds()), new_folder(spark, "transfers")
+    return follow_up.write_transfer_plan(flagged, snapshots(spark, tables), path)
+
+
 def threshold_sweep(spark: SparkSession, tables: str) -> DataFrame:
     """How many deliveries and bikes each pair of thresholds would call for."""
     return sweep_thresholds(_flagged_days(spark, tables, Thresholds()))
@@ -55,11 +75,25 @@ def station_day_series(spark: SparkSession, tables: str) -> DataFrame:
     return day_series(hourly, uid, day)
 
 
+def delivered_vs_recommended(
+    spark: SparkSession, tables: str, thresholds: Thresholds = Thresholds()
+) -> DataFrame:
+    """The bikes delivered for each morning beside those recommended, and how they compare."""
+    output = new_folder(spark, "recommender")
+    return follow_up.compare_deliveries(snapshots(spark, tables), output, thresholds=thresholds)
+
+
+def recommendation_validation(spark: SparkSession, tables: str) -> DataFrame:
+    """How well each station's flags pick out the days on which it really ran out of bikes."""
+    output = new_folder(spark, "recommender")
+    return follow_up.validate_recommendations(snapshots(spark, tables), output)
+
+
 def supply_experiment_effect(spark: SparkSession, tables: str) -> DataFrame:
-    """How many more bikes are rented on days when bikes are really brought to a station."""
+    """How many more bikes are rented when the recommended ones are supplied, in full or in part."""
     rentals = history(spark, tables)
     models = recommender.train(rentals, new_folder(spark, "models"))
-    return recommender.measure_supply_effect(rentals, snapshots(spark, tables), models)
+    return follow_up.measure_supply_effect(rentals, snapshots(spark, tables), models)
 
 
 def _flagged_days(spark: SparkSession, tables: str, thresholds: Thresholds) -> DataFrame:

@@ -8,6 +8,8 @@ from dockflow.queries.demand_sql import (
     features_of,
     scored,
 )
+from dockflow.queries.network_sql import BULK_MOVES
+from dockflow.queries.stations_sql import SUPPLY_AND_DEMAND_BY_DAY
 
 _FLAG = """
 CASE WHEN ceil(global_prediction) <> 0
@@ -55,3 +57,37 @@ NEXT_DAY_SUPPLY_FORECAST = f"""
 SELECT *, {_FLAG} FROM (
   SELECT uid, d, {DAILY_SUMS} FROM ({scored(features_of(_WITH_COMING_HOURS))}) h
   WHERE coming GROUP BY uid, d)"""
+
+DELIVERED_VS_RECOMMENDED = f"""
+WITH asked AS (
+  SELECT uid, d, if(recommendation = 1, ceil(round(unmet_demand, 6)), 0)::BIGINT AS recommended
+  FROM ({SNAPSHOTS_TO_RECOMMENDATIONS})),
+days AS (
+  SELECT uid, d, recommended, count(bikes) AS deliveries,
+         coalesce(sum(bikes), 0)::BIGINT AS delivered
+  FROM asked FULL JOIN (
+    SELECT to_uid AS uid, (ended + INTERVAL 12 HOUR)::DATE AS d, bikes FROM ({BULK_MOVES}))
+  USING (uid, d) GROUP BY ALL)
+SELECT *, if(recommended < delivered, 0, recommended - delivered) AS shortfall,
+       CASE WHEN recommended IS NULL THEN 'unscored'
+            WHEN recommended = 0 THEN if(delivered = 0, 'not_needed', 'unrequested')
+            WHEN delivered = 0 THEN 'missed' WHEN shortfall > 0 THEN 'partial' ELSE 'full' END
+         AS status
+FROM days WHERE uid <> 1000"""
+
+RECOMMENDATION_VALIDATION = f"""
+WITH used AS MATERIALIZED (
+  SELECT uid, recommendation = 1 AS flagged, empty_hours > 0 AS dry, round(unmet_demand, 6) AS unmet
+  FROM ({SNAPSHOTS_TO_RECOMMENDATIONS}) JOIN ({SUPPLY_AND_DEMAND_BY_DAY}) USING (uid, d)
+  WHERE known_hours > 0 AND uid <> 1000),
+counted AS (
+  SELECT uid, count(*) AS days, count(*) FILTER (flagged AND dry) AS hits,
+         count(*) FILTER (flagged AND NOT dry) AS false_alarms,
+         count(*) FILTER (dry AND NOT flagged) AS misses
+  FROM used GROUP BY uid),
+paired AS (
+  SELECT uid, avg((sign(a.unmet - b.unmet) + 1) / 2) AS auc
+  FROM used a JOIN used b USING (uid) WHERE a.dry AND NOT b.dry GROUP BY uid)
+SELECT counted.*, hits / nullif(hits + false_alarms, 0) AS "precision",
+       hits / nullif(hits + misses, 0) AS recall, auc
+FROM counted LEFT JOIN paired USING (uid)"""

@@ -3,7 +3,8 @@
 # The uid that stands for "at no station".
 UNDOCKED = -1
 
-# The place type under which the feed lists bikes left outside any station.
+# The uid and the place type under which the feed lists bikes left outside any station.
+LOOSE_BIKES = 1000
 LOOSE_BIKE_PLACE = "12"
 
 # The keys of a place that the feed has carried throughout.

@@ -49,13 +49,14 @@ def month_of(path):
     return path.rsplit("/")[-1][:6]
 
 
-def parse_page(name, html):
+def parse_page(name, html, mend_apostrophes=False):
     """A page's stage, its time, and its places as dicts of text."""
     payloads = re.findall(r"(?m)^.*var PLACES_DB = '(.*)';", html)
     if not payloads:
         return "extract_json", None, []
     try:
         repaired = payloads[0].replace("Ombrelle\\'a", "Ombrellea")
+        repaired = repaired.replace("\\'", "'") if mend_apostrophes else repaired
         regions = json.loads(repaired, parse_int="<<{}>>".format, parse_float="<<{}>>".format) + []
         names = [region["region_info"]["name"] + "" for region in regions]
         places = [{**place} for place in regions[names.index("Test City")]["places"] + []]
@@ -73,7 +74,7 @@ def as_written(value):
     return value and re.sub('"?<<(.*?)>>"?', r"\1", value)
 
 
-def parse_archive(content):
+def parse_archive(content, **options):
     """``(fname, stage, dt, places)`` for each member."""
     try:
         archive = zipfile.ZipFile(io.BytesIO(content))
@@ -82,18 +83,18 @@ def parse_archive(content):
     members = []
     for entry in archive.infolist():
         try:
-            outcome = parse_page(entry.filename, archive.read(entry).decode())
+            outcome = parse_page(entry.filename, archive.read(entry).decode(), **options)
         except (UnicodeDecodeError, zipfile.BadZipFile):
             outcome = "decode", None, []
         members.append((entry.filename, *outcome))
     return members
 
 
-def ingest(archives):
+def ingest(archives, **options):
     """The snapshot rows and the log rows, without their wording, of a dict of archives."""
     snapshots, errors = [], []
     for path, content in archives.items():
-        for name, stage, dt, places in parse_archive(content):
+        for name, stage, dt, places in parse_archive(content, **options):
             if stage != "ok":
                 errors.append((month_of(path), path, name, stage))
             for place in places:
@@ -170,6 +171,28 @@ def per_station(train, rows, **models):
     return pd.concat(parts) if parts else rows.iloc[:0]
 
 
+def is_best_transport(routes):
+    """Whether ``{(lender, taker): (bikes, metres, spare, wanted)}`` is within limits and optimal.
+
+    It is optimal if no cycle of possible changes has a negative cost, where one more bike moved
+    outweighs any distance.
+    """
+    changes = [("sink", "source", -1e9)]
+    for (lender, taker), (bikes, metres, spare, wanted) in routes.items():
+        lent = sum(route[0] for key, route in routes.items() if key[0] == lender)
+        taken = sum(route[0] for key, route in routes.items() if key[1] == taker)
+        if lent > spare or taken > wanted:
+            return False
+        changes += [(lender, taker, metres)] + [(taker, lender, -metres)] * (bikes > 0)
+        changes += [("source", lender, 0)] * (lent < spare) + [(lender, "source", 0)] * (lent > 0)
+        changes += [(taker, "sink", 0)] * (taken < wanted) + [("sink", taker, 0)] * (taken > 0)
+    costs = {node: 0 for change in changes for node in change[:2]}
+    for _ in costs:
+        for start, end, cost in changes:
+            costs[end] = min(costs[end], costs[start] + cost)
+    return all(costs[end] <= costs[start] + cost + 1e-3 for start, end, cost in changes)
+
+
 def page_rank(edges, damping=0.85):
     """The exact scores for ``(from, to, weight)`` edges, by solving the dense system."""
     edges = [edge for edge in edges if edge[0] != edge[1]]

@@ -28,12 +28,13 @@ def test_from_archives_to_tomorrows_forecast(spark, tmp_path, run):
     write_files(tmp_path / "crawl", archives)
     dates = "--train-end 2022-03-15 --test-start 2022-03-15 --test-end 2023-01-01"
     run("ingest ~/crawl ~/monthly --region Hilltown")
+    run("replay ~/crawl ~/monthly --region Hilltown")
     run("rental-history ~/monthly ~/rentals")
-    run(f"recommend ~/rentals ~/supply {dates}")
+    run(f"recommend ~/rentals ~/supply {dates} --max-depth 2 --criterion squared --fallback")
     run(f"forecast ~/rentals ~/tomorrow --models ~/supply/models {dates}")
 
     flagged = StoredTable(spark, f"{tmp_path}/supply/recommendations").read()
-    assert_same_rows(flagged, [(1, date(2022, 4, 1), 2, 2.0, 2.0, 0.0, 0.0, 0)])
+    assert_same_rows(flagged, [(1, date(2022, 4, 1), False, 2, 2.0, 2.0, 0.0, 0.0, 0)])
     tomorrow = StoredTable(spark, f"{tmp_path}/tomorrow").read()
     assert_same_rows(tomorrow.select("d", "global_prediction"), [(date(2022, 4, 2), 48.0)])
 

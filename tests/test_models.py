@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.models import sequence
 from dockflow.models.base import apply_model_sets
 from dockflow.models.boosted import BoostedModels, BoostingSettings
 from dockflow.models.clusters import cluster_patterns
-from dockflow.models.demand import DemandModels
+from dockflow.models.demand import DemandModels, ModelChoice, ModelSettings, seasonal_trees
 from dockflow.models.estimators import EstimatorModels
 from dockflow.models.linear import LinearModels
 from dockflow.models.recurrent_cell import SMOOTHING, Network
@@ -22,6 +23,7 @@ from dockflow.operators.evaluation import quality_report
 from dockflow.operators.experiment import delivery_effect
 from dockflow.operators.recommendations import daily_totals, flag_shortages
 from dockflow.operators.usage import station_baselines
+from dockflow.plans.recommender import recommend
 from dockflow.settings import SplitDates
 from tests.helpers import assert_same_rows, at, frame, rows_of
 
@@ -122,6 +124,23 @@ def test_without_any_training_rows_fallback_predictions_are_null(spark):
     assert rows_of(predictions) == [(True, None, None)]
 
 
+@pytest.mark.parametrize(
+    ("settings", "expected"),
+    [
+        (ModelSettings(), [(1, 9.0)]),
+        (ModelSettings(seasonal_trees(max_depth=1), fallback=True), [(1, 6.0), (2, 6.0)]),
+        (ModelSettings(ModelChoice(Quantile, ["hour"], {"level": 0.5})), [(1, 3.0)]),
+    ],
+)
+def test_the_caller_chooses_the_recommenders_models(spark, tmp_path, settings, expected):
+    rows = [(1, at(f"2019-07-01 0{hour}"), n) for hour, n in enumerate([0, 0, 0, 6, 6, 9])]
+    rows += [(uid, at("2020-07-01 05"), 0) for uid in (1, 2)]
+    flagged = recommend(frame(spark, "rental_hours", rows), str(tmp_path), models=settings)
+    assert_same_rows(flagged.select("uid", "global_prediction"), expected)
+    if settings.fallback:
+        assert_same_rows(flagged.select("uid", "fallback"), [(1, False), (2, True)])
+
+
 def test_both_thresholds_are_strict(spark):
     expected = [
         (100.0, 60.0, 0.4, 1),
@@ -184,7 +203,8 @@ def test_stored_sequence_models_learn_a_rhythm_and_never_see_the_day_itself(
     spark, three_weeks, tmp_path
 ):
     hours, stations = three_weeks
-    fitted = SequenceModels.fit(hours, stations, TrainingSettings(days_per_shard=12))
+    settings = TrainingSettings(passes=10, batch_size=1, learning_rate=0.006, days_per_shard=12)
+    fitted = SequenceModels.fit(hours, stations, settings)
     fitted.stored_at(str(tmp_path))
     models, last_day = SequenceModels.load(spark, str(tmp_path)), date(2019, 6, 21)
     forecast = models.predict(hours, last_day)
@@ -194,6 +214,20 @@ def test_stored_sequence_models_learn_a_rhythm_and_never_see_the_day_itself(
     assert_same_rows(altered.drop("rent_count"), forecast.drop("rent_count"))
 
 
+def test_a_pass_trains_on_every_station_day_once(three_weeks, monkeypatch):
+    hours, stations = three_weeks
+    days = sequence._days_with_week_before(hours).join(stations, "uid").toPandas()
+    days["counts"], used = [np.full(24, float(number)) for number in range(len(days))], []
+
+    def gradient(_, weights, sequences, counts, guess):
+        used.extend(counts[:, 0])
+        return np.zeros_like(weights)
+
+    monkeypatch.setattr(Network, "gradient", gradient)
+    sequence._descend(np.zeros(1), days, TrainingSettings(batch_size=5), np.random.default_rng(0))
+    assert used != sorted(used) == list(range(42))
+
+
 def test_stored_boosted_models_predict_the_same(spark, three_weeks, tmp_path):
     hours, stations = three_weeks
     fitted = BoostedModels.fit(hours, stations, BoostingSettings(trees=2)).stored_at(str(tmp_path))
@@ -213,8 +247,8 @@ def test_a_known_effect_is_recovered_although_deliveries_favour_busy_dates_and_s
             deliveries += [(uid, day, 10)] * supplied
     flagged = flag_shortages(daily_totals(frame(spark, HOURLY, days)))
     log = frame(spark, "uid bigint, d date, delivered bigint", deliveries)
-    effects = {row.need: row for row in delivery_effect(flagged, log).collect()}
-    for need, truth in {"recommended": 6, "covered": 0}.items():
-        assert effects[need].lower_95 < truth < effects[need].upper_95
-        assert effects[need].standard_error < 0.3
-        assert effects[need].mean_bikes == 10
+    effects = {row.status: row for row in delivery_effect(flagged, log).collect()}
+    for status, truth in {"partial": 6, "unrequested": 0}.items():
+        assert effects[status].lower_95 < truth < effects[status].upper_95
+        assert effects[status].standard_error < 0.3
+        assert effects[status].mean_delivered == 10

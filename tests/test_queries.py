@@ -8,13 +8,16 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
 from importlib import import_module
+from itertools import product
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pytest
 
-from dockflow.queries import bikes_sql, demand_sql, network_sql, stations_sql
+from dockflow.models.sequence import TrainingSettings
+from dockflow.plans.forecasts import forecast_with_sequences
+from dockflow.queries import bikes_sql, demand_sql, inputs, network_sql, stations_sql, supply_sql
 from dockflow.queries.catalog import all_queries
 from dockflow.schemas import TABLE_SCHEMAS
 from tests import brute_force
@@ -330,10 +333,76 @@ def test_cluster_forecasts_beat_station_means_on_held_out_hours(result, tables):
     assert (found["rent_count"] - found["prediction"]).abs().mean() < baseline
 
 
+def test_training_improves_on_the_networks_first_guess(spark, sample_tables, tmp_path):
+    def held_out_error(settings: TrainingSettings) -> float:
+        rentals = inputs.history(spark, sample_tables)
+        found = forecast_with_sequences(rentals, str(tmp_path), settings=settings).toPandas()
+        return (found["rent_count"] - found["prediction"]).abs().mean()
+
+    assert held_out_error(TrainingSettings()) < held_out_error(TrainingSettings(passes=0))
+
+
+@query("tuned_supply_recommendations")
+def test_tuned_recommendations(result, tables):
+    def tree(depth: int, criterion: str):
+        return partial(brute_force.tree_predictions, depth=depth, criterion=criterion)
+
+    def held_out_error(setting: tuple) -> float:
+        early = train["dt"] < "2019-07-01"
+        days = brute_force.per_station(train[early], train[~early], tree=tree(*setting))
+        errors = days["rent_count"] - days.get("tree", 0)
+        return round(errors.groupby([days["uid"], days["d"]]).sum().abs().mean(), 6)
+
+    train, test = split_features(tables)
+    error, best = min((held_out_error(s), s) for s in product((2, 4, 6), ("absolute", "squared")))
+    depth, criterion = (4, "absolute") if np.isnan(error) else best
+    models = {"tree": tree(depth, criterion), "line": brute_force.linear_predictions}
+    new = test[~test["uid"].isin(train["uid"])]
+    pooled = new.assign(fallback=True, **{name: fit(train, new) for name, fit in models.items()})
+    own = brute_force.per_station(train, test, **models).assign(fallback=False)
+    hours = pd.concat([own, pooled]).assign(criterion=criterion, depth=depth)
+    key = ["uid", "d", "criterion", "depth", "fallback"]
+    days = hours.groupby(key)[["rent_count", *models]].sum()
+    assert_same_rows(result.select(range(8)), records(days.reset_index(), *key, *days.columns))
+
+
+@query("supply_transfer_plan")
+def test_the_transfer_plan_cannot_be_improved(result, tables):
+    statement = f"""
+        WITH short AS MATERIALIZED ({supply_sql.SHORTAGE_STATION_DAYS})
+        SELECT d, neighbour, uid, metres, spare, bikes_to_supply FROM short
+        JOIN ({stations_sql.NEARBY_STATIONS.replace("<= 500", "<= 2000")}) USING (uid)
+        JOIN (SELECT uid AS neighbour, floor(avg(morning_bikes) / 2) AS spare
+              FROM ({stations_sql.SUPPLY_AND_DEMAND_BY_DAY}) GROUP BY uid) USING (neighbour)
+        WHERE spare > 0 AND 1000 NOT IN (uid, neighbour)
+          AND (d, neighbour) NOT IN (SELECT (d, uid) FROM short)"""
+    offers = {row[:3]: row[3:] for row in rows_of(sql(statement, tables))}
+    plan = {row[:3]: row[3] for row in rows_of(result)}
+    assert [row[4] for row in rows_of(result)] == pytest.approx([offers[key][0] for key in plan])
+    for day in {key[0] for key in offers}:
+        routes = {key[1:]: (plan.get(key, 0), *offers[key]) for key in offers if key[0] == day}
+        assert brute_force.is_best_transport(routes)
+
+
+@query("replay_failed_pages")
+def test_replayed_pages(result, tables):
+    def counts(**options) -> list[Counter]:
+        snapshots, errors = brute_force.ingest(archives(tables), **options)
+        pages = [row for row in errors if row[2] is not None]
+        return [Counter(row[0] for row in rows) for rows in (snapshots, errors, pages)]
+
+    (rows, _, failed), (all_rows, errors, still) = counts(), counts(mend_apostrophes=True)
+    expected = [
+        (m, failed[m], failed[m] - still[m], all_rows[m] - rows[m], all_rows[m], errors[m])
+        for m in set(map(brute_force.month_of, archives(tables)))
+    ]
+    assert_same_rows(result, expected)
+
+
 @query("supply_experiment_effect")
-def test_supply_effect_is_reported_by_need(result, tables):
+def test_supply_effect_is_reported_by_status(result, tables):
     rows = result.to_pylist()
-    assert rows and {row["need"] for row in rows} <= {"recommended", "short", "covered"}
+    assert sorted(row["status"] for row in rows) == ["full", "partial", "unrequested"]
     assert any(row["supplied_days"] for row in rows)
     for row in rows:
         assert (row["extra_rentals"] is None) == (row["supplied_days"] == 0)
