@@ -10,7 +10,7 @@ _TOLERANCE = 1e-3
 
 @dataclass(frozen=True)
 class Logistic:
-    """A linear model of log-odds. It is no surer beyond the ``seen`` range of a feature than at it."""
+    """A linear model of log-odds, which grows no surer beyond the ``seen`` range of a feature."""
 
     weights: np.ndarray
     bias: float

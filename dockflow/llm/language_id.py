@@ -149,7 +149,7 @@ def in_known_languages(
 def _alphabet() -> np.ndarray:
     """A 16-bit code for each code point: its lower case for letters and marks, else a blank.
 
-    Letters beyond 16 bits share the 2,048 codes of the surrogates. No plane past the fourth has any.
+    Letters beyond 16 bits share the 2,048 codes of the surrogates. Only four planes have letters.
     """
     codes = np.full(4 << 16, _BLANK, np.uint16)
     for point in range(len(codes)):

@@ -33,7 +33,7 @@ class Similarity:
 
     def __post_init__(self) -> None:
         if not (50 <= self.percent <= 100 and 0 < self.recall < 1 and self.shingle_words > 0):
-            raise ValueError("expected percent in [50, 100], recall in (0, 1) and shingle_words > 0")
+            raise ValueError("expected 50 <= percent <= 100, 0 < recall < 1 and shingle_words > 0")
 
     @property
     def fan_out(self) -> float:

@@ -18,7 +18,7 @@ _SHINGLES_AT_ONCE = 2048
 
 
 def shingle_sets(texts: pa.Array, size: int) -> list[np.ndarray]:
-    """Each text's distinct shingles as sorted hashes. Fewer words than ``size`` make one shingle."""
+    """Each text's distinct shingles as sorted hashes. Fewer words than ``size`` make just one."""
     words, bounds = word_hashes(texts, lower=True)
     windows = window_hashes(words, size)
     sets = []

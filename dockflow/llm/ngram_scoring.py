@@ -108,7 +108,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
 
 
 def _ngram_ids(block: dict, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """Shard and key of a block's n-grams, the shortest first, and the bounds of its texts' words."""
+    """Shard and key of a block's n-grams, shortest first, and the bounds of its texts' words."""
     data = np.frombuffer(zstandard.decompress(block["texts"]), np.uint8)
     words, bounds = word_hashes(arrays.binary_column(data, np.array(block["bounds"])), lower=True)
     sizes = range(1, model.order + 1)

@@ -66,7 +66,7 @@ def pack_documents(
     ``max_open`` are. Only the last of those windows can have room to spare.
 
     An empty text is the end id alone. Repeated rows are packed as often as they occur, as a mix of
-    several epochs needs. Of equally good levels, the fullest is chosen, and there the oldest window.
+    several epochs needs. Of equally good levels the fullest is chosen, and there the oldest window.
 
     Returns:
         Per piece: ``doc_id``, ``start`` (the document's ids before it), ``length``, ``doc_tokens``,

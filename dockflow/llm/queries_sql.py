@@ -36,5 +36,6 @@ WITH RECURSIVE worded AS (
     SELECT doc_id, links.other FROM reachable JOIN links ON reachable.other = links.one
 )
 SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
+FROM sets
+JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
 """

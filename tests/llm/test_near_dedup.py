@@ -25,7 +25,7 @@ def test_pairs_on_the_threshold_chains_and_odd_texts(spark):
     chain = [numbered("chain", 7 * (step * 11 % 30), 100) for step in range(30)]
     texts = [*on_threshold, *just_below, *chain, *ODD_TEXTS, *ODD_TEXTS, "É", "é"]
     labels = assert_like_brute_force(spark, texts, Similarity(percent=85))
-    assert (len(set(labels[:120])), len(set(labels[120:160])), len(set(labels[160:190]))) == (60, 40, 1)
+    assert [len(set(labels[a:b])) for a, b in ((0, 120), (120, 160), (160, 190))] == [60, 40, 1]
 
 
 def test_no_link_is_lost_in_crowds_that_span_many_blocks(spark):

@@ -11,7 +11,7 @@ from tests.llm.corpora import by_id, documents, prose
 
 def spans_by_id(spark, texts: list, **options) -> dict[int, list[tuple]]:
     found = by_id(find_personal_data(documents(spark, texts), **options))
-    return {n: [(s["kind"], s["start"], s["end"]) for s in row["spans"]] for n, row in found.items()}
+    return {n: [tuple(span.values())[:3] for span in row["spans"]] for n, row in found.items()}
 
 
 def discovered(spark, texts: list, **options) -> list[str]:
@@ -20,10 +20,11 @@ def discovered(spark, texts: list, **options) -> list[str]:
 
 
 def test_rules_match_their_plain_expressions(spark):
-    parts = [*"0123456789 ..--++@@()é😀\n", "a.b", "255.", "256", "4111 1111 1111 1111", "x@y.z", "+49 30"]
+    parts = [*"0123456789 ..--++@@()é😀\n", "a.b", "255.", "256", "4111 1111 1111 1111"]
+    parts += ["x@y.z", "+49 30"]
     draw = random.Random(0)
     texts = ["".join(draw.choices(parts, k=60)) for _ in range(400)]
-    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0000000000000000000001.2.3.4"]
+    texts += [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "999.1.2.3.4", "0" * 21 + "1.2.3.4"]
     texts += ["+1 (555) 010-9999 4111111111111111@example.org", "4111-1111-1111-1112"]
     found = spans_by_id(spark, texts)
     expected = [brute_force.rule_spans(text) for text in texts]
@@ -33,7 +34,8 @@ def test_rules_match_their_plain_expressions(spark):
 
 def test_very_long_runs_neither_overflow_nor_crawl(spark):
     runs = ["a" * 300_000, "7" * 300_000, "1 " * 100_000, "+1" + " " * 300_000, "a." * 100_000]
-    texts = [f"{run}; me@example.org" for run in runs] + ["a@b" + ".c" * 100_000, "1.1.1.1; " * 20_000]
+    texts = [f"{run}; me@example.org" for run in runs]
+    texts += ["a@b" + ".c" * 100_000, "1.1.1.1; " * 20_000]
     found = spans_by_id(spark, texts)
     assert [found[n] for n in range(5)] == [[("email", len(r) + 2, len(r) + 16)] for r in runs]
     assert found[5] == [("email", 0, 200_003)]

@@ -53,7 +53,8 @@ def test_queries_equal_their_sql(spark, sample_tables, query):
     statement = getattr(queries_sql, query.__name__.upper())
     expected = sql(statement, documents=sample_documents(sample_tables))
     result = query(spark, sample_tables).toArrow()
-    assert (result.column_names, result.schema.types) == (expected.column_names, expected.schema.types)
+    assert result.column_names == expected.column_names
+    assert result.schema.types == expected.schema.types
     assert_same_rows(result, expected)
 
 
