@@ -8,6 +8,8 @@ Odd input is treated as `dockflow.llm` describes: rows without an id go, null te
 other columns pass through whatever their names, and no rows give no rows.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.llm.documents import kept_documents
@@ -19,6 +21,7 @@ from dockflow.llm.packing import pack_documents
 from dockflow.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, TOKENIZER
 from dockflow.llm.staging import stage
 from dockflow.llm.tokenizing import tokenizer_file
+from dockflow.session import build_session
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,3 +70,11 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, apply_stage in STAGES:
         docs = stage(apply_stage(spark, docs, sf_dir))
     return docs
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write the pieces to")
+    options = parser.parse_args()
+    run(build_session(), options.tables).write.parquet(options.output)
