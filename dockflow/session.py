@@ -17,6 +17,6 @@ DEFAULT_SETTINGS = {
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Get or create a session. Jobs also run on any other session and never change its settings."""
+    """Get or create a session. Jobs also run on any other, and leave its settings as they were."""
     options = {**DEFAULT_SETTINGS, **(settings or {})}
     return SparkSession.builder.appName("dockflow").config(map=options).getOrCreate()
