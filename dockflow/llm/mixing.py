@@ -88,8 +88,9 @@ def mix_sources(
     documents = sizes.join(sources, F.col("source").eqNullSafe(F.col("name")))
 
     queues = stage(_finish_times(documents, max_epochs, seed))
-    # The mix grows evenly with virtual time, so ranges of equal width hold about equally much.
-    ranges = queues.withColumn("cell", F.floor(F.col("finish") * isqrt(count)))
+    # The mix grows evenly with virtual time and ends near 1. Ranges widen beyond that, so that the
+    # long queues behind a small budget make few of them.
+    ranges = queues.withColumn("cell", F.floor(F.log1p("finish") * isqrt(count)))
     ordered = _with_size_before(ranges, [], ["finish", "source_no", *KEY])
     schedule = ordered.where(F.col("before") + F.col("size") <= budget)
     return Mix(

@@ -73,3 +73,8 @@ def test_named_weights_a_budget_beyond_supply_and_odd_rows(spark):
         2: (400_000, 400_000.0),
         3: (0, 0.0),
     }
+
+
+def test_a_small_budget_is_spent_but_not_exceeded(spark):
+    mix = mix_sources(documents(spark, ROWS), named_weights({"a": 1, "b": 1}), budget=100)
+    assert 100 - LONGEST < sum(row.size for row in mix.schedule.collect()) <= 100
