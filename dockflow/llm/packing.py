@@ -15,7 +15,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,12 +87,13 @@ def pack_documents(
                     yield Piece(doc_id, end - first, start, part.tobytes())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        first_id = TaskContext.get().partitionId() << 32
-        windows = enumerate(fill_windows(pieces_of(batches), window, max_open), first_id)
+        windows = enumerate(fill_windows(pieces_of(batches), window, max_open))
         return map(_as_batch, batched(windows, _WINDOWS_PER_BATCH))
 
     schema = ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary"
-    return bytes_of(docs).select("doc_id", "text").mapInArrow(pack, schema)
+    pieces = bytes_of(docs).select("doc_id", "text").mapInArrow(pack, schema)
+    first_of_partition = F.shiftleft(F.spark_partition_id().cast("long"), 32)
+    return pieces.withColumn("sequence_id", first_of_partition + F.col("sequence_id"))
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:

@@ -25,10 +25,10 @@ def ids_in(data: bytes) -> list[int]:
 def test_the_encoder_gives_the_ids_of_the_tokenizer(name, cache_bytes):
     tokenizer = Tokenizer.from_file(tokenizer_file(name))
     encoder = Encoder(Path(tokenizer_file(name)).read_text("utf-8"), cache_bytes)
-    parts = [*"aSΣİß1.' \t\n\x0b\r\x1c\x85\xa0́ 😀\0", "'s", "<|endoftext|>", " the "]
+    parts = [*"aSΣİß1.' \t\n\x0b\r\x1c\x85\xa0\u0301\u2028😀\0", "'s", "<|endoftext|>", " the "]
     draw = random.Random(0)
     mixed = [["".join(draw.choices(parts, k=n)) for n in range(60)] for _ in range(4)]
-    for texts in [[""], [" ", " "], *mixed, [prose(900, 0)], [prose(900, 1)]]:
+    for texts in [[""], [" ", "\xa0"], *mixed, [prose(900, 0)], [prose(900, 1)]]:
         ids, bounds = encoder.encode(pa.array([text.encode() for text in ["sliced", *texts]])[1:])
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [ids[first:end].tolist() for first, end in pairwise(bounds)] == expected
@@ -63,7 +63,7 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
     assert "Exchange" not in plan_of(pieces)
     sequences = {row.sequence_id: row for row in assemble_sequences(pieces, 7, 256).collect()}
     restored, offsets = defaultdict(list), defaultdict(list)
-    for piece in pieces.orderBy("start").collect():
+    for piece in pieces.coalesce(1).sortWithinPartitions("start").collect():
         assert piece.start == len(restored[piece.doc_id, piece.doc_tokens])
         ids = ids_in(sequences[piece.sequence_id].ids)[piece.offset :][: piece.length]
         restored[piece.doc_id, piece.doc_tokens] += ids
