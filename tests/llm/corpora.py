@@ -29,7 +29,7 @@ ODD_TEXTS = [
     "one",
     "ONE",
     "two words",
-    "é😀 nbsp joined line separator \x00 <|endoftext|> İstanbul ΟΔΟΣ",
+    "é😀 nbsp\xa0joined line\u2028separator \x00 <|endoftext|> İstanbul ΟΔΟΣ",
     "12 345 !!!",
     "x" * 70_000,
     "spam " * 3000,

@@ -39,7 +39,7 @@ def test_scores_are_the_out_of_place_distances(spark, profiles):
 
 def test_odd_texts_and_the_whole_of_a_long_one(spark, profiles):
     mostly_cc = f"{prose(3000, 0, 'aa')} {prose(60_000, 0, 'cc')}"
-    texts = [None, "", "12 + 3 😀 ́", "это 𠀀", mostly_cc]
+    texts = [None, "", "12 + 3 😀 \u0301", "это 𠀀", mostly_cc]
     found = by_id(identify_languages(documents(spark, texts), profiles))
     assert [found[n]["lang_pred"] for n in range(5)] == ["und", "und", "und", "aa", "cc"]
     assert [found[n]["score"] for n in range(4)] == [0, 0, 0, 0]
