@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import KEY, bytes_of, texts_of
 from dockflow.llm.kernels import arrays
+from dockflow.llm.staging import stage
+from dockflow.sources.tables import small_table
 
 UNDETERMINED = "und"
 PROFILE_SIZE = 3000
@@ -84,13 +86,8 @@ def learn_profiles(docs: DataFrame, size: int = PROFILE_SIZE) -> LanguageProfile
 
     labelled = bytes_of(docs, F.col("lang").cast("string")).where("lang IS NOT NULL")
     partial = labelled.select("lang", "text").mapInArrow(count, "lang string, ngram long, n long")
-    counts = partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
-    ranked = counts.withColumn("rank", rank).where(F.col("rank") <= size)
-    top = ranked.orderBy("ngram", "lang").limit(MAX_LANGUAGES * size + 1).toArrow()
+    top = _most_frequent(stage(partial.groupBy("lang", "ngram").agg(F.sum("n").alias("n"))), size)
     languages, numbers = np.unique(top["lang"].to_numpy(), return_inverse=True)
-    if len(languages) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
     ngrams = top["ngram"].to_numpy()
     bounds = arrays.run_bounds(ngrams)
     entries = np.column_stack([numbers, top["rank"].to_numpy() - 1]).astype(np.int32)
@@ -145,6 +142,27 @@ def in_known_languages(
     return docs.where(accepted & (found["score"] > min_score))
 
 
+def _most_frequent(counts: DataFrame, size: int) -> pa.Table:
+    """The ``rank`` of each language's first n-grams, sorted by n-gram.
+
+    A histogram of the counts' logarithms shows about where a profile ends, so that the many rarer
+    n-grams of a language never meet in the task that ranks it.
+    """
+    steps = counts.groupBy("lang", F.floor(8 * F.log2("n")))
+    steps = steps.agg(F.count("*").alias("ngrams"), F.min("n").alias("least"))
+    so_far = F.sum("ngrams").over(Window.partitionBy("lang").orderBy(F.desc("least")))
+    needed = steps.withColumn("above", so_far - F.col("ngrams")).where(F.col("above") < size)
+    cut_offs = needed.groupBy("lang").agg(F.min("least")).take(MAX_LANGUAGES + 1)
+    if len(cut_offs) > MAX_LANGUAGES:
+        raise ValueError(f"lang has more than {MAX_LANGUAGES} different values")
+
+    cut_offs = small_table(counts.sparkSession, cut_offs, "lang string, least long")
+    frequent = counts.join(F.broadcast(cut_offs), "lang").where("n >= least")
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("n"), "ngram"))
+    ranked = frequent.select("lang", "ngram", rank.alias("rank")).where(F.col("rank") <= size)
+    return ranked.toArrow().sort_by("ngram")
+
+
 @cache
 def _alphabet() -> np.ndarray:
     """A 16-bit code for each code point: its lower case for letters and marks, else a blank.
