@@ -8,6 +8,7 @@ went into it, so even one tree for the whole system is grown from a summary.
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -66,11 +67,14 @@ class TreeModels(ModelSet):
         split = F.try_element_at("_tree.splits", node)
         cases = (F.when(split["feature"] == n, F.col(name)) for n, name in enumerate(self.features))
         child = 2 * node + (F.coalesce(*cases) > split["threshold"]).cast("long")
-        depth = self.depth or self.table.agg(F.max(F.length("leaf") - 1)).first()[0] or 0
-        for _ in range(depth):
+        for _ in range(self._steps):
             placed = placed.withColumn("_node", F.coalesce(child, node))
         return placed.select(*rows.columns, F.try_element_at("_tree.values", node).alias(output))
 
+    @cached_property
+    def _steps(self) -> int:
+        return self.depth or self.table.agg(F.max(F.length("leaf") - 1)).first()[0] or 0
+
     def _whole_trees(self) -> DataFrame:
         """Per tree, its ``splits`` and leaf ``values`` by node. Node n has children 2n and 2n + 1.
 

@@ -127,8 +127,9 @@ def forecast_next_day(
     path: str,
     dates: SplitDates = SplitDates(),
     thresholds: Thresholds = Thresholds(),
+    settings: ModelSettings = ModelSettings(),
 ) -> DataFrame:
     """Flag the day after each station's last row with stored models, and store the forecast."""
-    models = DemandModels.load(history.sparkSession, models_folder)
+    models = DemandModels.load(history.sparkSession, models_folder, settings=settings)
     flagged = flag_days(next_day_features(history, dates), models, thresholds)
     return store(flagged.drop("rent_count"), path)

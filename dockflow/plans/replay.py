@@ -1,5 +1,6 @@
 """Retries the pages in an ingest's error logs, after the feed's repairs were extended."""
 
+import logging
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +19,8 @@ from dockflow.sources.archives import scan_archives, unzip_files
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable
 
+log = logging.getLogger(__name__)
+
 
 def replay_logged_pages(spark: SparkSession, source: str, output: str, feed: Feed) -> DataFrame:
     """Parse only the logged pages again, and move those that now succeed into the snapshots.
@@ -39,6 +42,8 @@ def replay_logged_pages(spark: SparkSession, source: str, output: str, feed: Fee
     archives, stamps = scan_archives(spark, source), batches.finished()
     found = fingerprints(archives)
     months = [month for month, stamp in stamps.items() if stamp["archives"] == found.get(month)]
+    if outdated := sorted(stamps.keys() - months):
+        log.warning("resume the ingest for %s, whose archives have changed", ", ".join(outdated))
     logged = batches.errors.read(months)
     is_page = F.col("member").isNotNull()
     wanted = logged.where(is_page).groupBy(F.col("archive").alias("path"))

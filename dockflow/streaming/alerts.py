@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of
-from dockflow.models.demand import DemandModels
+from dockflow.models.demand import DemandModels, ModelSettings
 from dockflow.operators.features import LOOKBACK, features_for_testing, feeding_test_period
 from dockflow.plans.recommender import flag_days
 from dockflow.settings import SplitDates, Thresholds
@@ -33,9 +33,10 @@ class SupplyAlerts(StreamJob):
         models_folder: str,
         dates: SplitDates = SplitDates(),
         thresholds: Thresholds = Thresholds(),
+        settings: ModelSettings = ModelSettings(),
     ) -> None:
         super().__init__(spark, folder)
-        self.models = DemandModels.load(spark, models_folder)
+        self.models = DemandModels.load(spark, models_folder, settings=settings)
         self.dates = dates
         self.thresholds = thresholds
         self.alerts = StoredTable(spark, f"{folder}/alerts", F.col("d"))
