@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,6 +13,8 @@ _WHILE_WRITING = {
     # Once a table is written nothing can need the shuffles that led to it, and they are about as
     # large as the corpus. Spark would otherwise keep them until a garbage collection.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Lets a merge join rely on the order of a sharded table's files, instead of sorting them again.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
 
@@ -29,6 +32,35 @@ def write_staged(rows: DataFrame) -> str:
     return path
 
 
+def write_sharded(rows: DataFrame, key: str, shards: int) -> str:
+    """Like `write_staged`, in sorted buckets. Rows grouped by the key give one file each."""
+    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "corpus")
+    settings = _WHILE_WRITING | {"spark.sql.shuffle.partitions": str(shards)}
+    with _settings(spark, settings), _passing_table(spark) as name:
+        writer = rows.write.bucketBy(shards, key).sortBy(key)
+        writer.saveAsTable(name, "parquet", path=path, compression="zstd")
+    return path
+
+
+def read_sharded(spark: SparkSession, path: str, schema: str, key: str, shards: int) -> DataFrame:
+    """What `write_sharded` wrote, such that a join on the key needs no shuffle."""
+    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {shards} BUCKETS"
+    with _passing_table(spark) as name:
+        statement = f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {{path}}"
+        spark.sql(statement, path=path)
+        return spark.table(name)
+
+
+@contextmanager
+def _passing_table(spark: SparkSession) -> Iterator[str]:
+    """Only a catalog can tell Spark of buckets. Dropping an external table leaves its files."""
+    name = f"corpus_{uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
 @contextmanager
 def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     before = {name: spark.conf.get(name) for name in settings}

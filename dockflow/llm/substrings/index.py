@@ -1,31 +1,38 @@
 """A growing suffix index, by the logarithmic method (Bentley and Saxe, 1980).
 
-The index is a family of sorted levels whose sizes fall geometrically. A new batch gets suffix
-arrays of its own and is merge-scanned against each level. It then becomes a level, and levels of
-about equal size merge, so a suffix is rewritten only a logarithmic number of times.
+The index is a family of levels whose sizes fall geometrically. A new batch gets suffix arrays of
+its own and is merge-scanned against each level. It then becomes a level, and levels of about equal
+size merge, so a suffix is rewritten only a logarithmic number of times.
+
+All levels are cut into the same shards by a hash of the head, and each shard is one sorted file.
+Scanning and merging therefore walk through two files side by side, and only the new batch is ever
+shuffled. A run of suffixes with equal heads is stored as its count, as those are among the matches
+already, so no head can make a shard large.
 """
 
 from dataclasses import dataclass, replace
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.llm.documents import bytes_of
-from dockflow.llm.staging import write_staged
+from dockflow.llm.staging import read_sharded, stage, write_sharded, write_staged
 from dockflow.llm.substrings.sampling import HEAD_BYTES, SUFFIX_SCHEMA, sampled_suffixes
 from dockflow.storage.folders import glob_literal
 
 WINDOW = 400
 
-# Ties go by place, so that a range partitioning splits even the most frequent head.
-_ORDER = ("head", "digest", "doc_id", "start")
 # Two levels count as equal in size unless the older is more than this many times larger.
 _GROWTH = 1.5
 
+# What a level says about a head besides its ``count``. It describes a suffix only if that is 1.
+_DETAILS = ("digest", "doc_id", "text_hash", "start", "length", "lead")
+
 
 class Level(NamedTuple):
-    """A Parquet table of ``size`` suffixes in sorted files."""
+    """A sharded table of ``size`` heads."""
 
     path: str
     size: int
@@ -38,11 +45,13 @@ class SuffixIndex:
     Adding a batch changes no table, so an index that was saved stays valid if a later job fails.
 
     Attributes:
+        shards: The sorted files of each level, and so the tasks of a scan.
         window: The length in bytes of the repeats to find.
         levels: The family, largest first.
         matches: Per batch, a table of the new and old suffixes that it found to share a head.
     """
 
+    shards: int
     window: int = WINDOW
     levels: tuple[Level, ...] = ()
     matches: tuple[str, ...] = ()
@@ -54,42 +63,44 @@ class SuffixIndex:
     def add(self, docs: DataFrame) -> "SuffixIndex":
         """The index with one more batch of documents. Earlier texts are not read."""
         spark = docs.sparkSession
-        suffixes = sampled_suffixes(bytes_of(docs), self.window)
-        path = write_staged(suffixes.sortWithinPartitions(*_ORDER))
-        new = _read(spark, path)
-        found = _merge_scan(new, _read(spark, path, *(level.path for level in self.levels)))
-        return replace(
-            self,
-            matches=(*self.matches, write_staged(found)),
-            levels=_settle(spark, self.levels, Level(path, new.count())),
-        )
+        suffixes = stage(sampled_suffixes(bytes_of(docs), self.window))
+        details = (F.min(name).alias(name) for name in _DETAILS)
+        new = self._write(suffixes.groupBy("head").agg(*details, F.count("*").alias("count")))
+
+        # Joining on the hash has both sides shuffled, which lets Spark split a hot head.
+        key = F.xxhash64("head").alias("key")
+        runs = self._read(spark, new).where("count > 1").select(key)
+        own = suffixes.select("*", key).join(runs, "key", "left_semi").drop("key")
+        scans = (self.merge_scan(spark, new, level) for level in self.levels)
+        found = write_staged(reduce(DataFrame.unionByName, scans, own))
+
+        levels = list(self.levels)
+        while levels and levels[-1].size <= _GROWTH * new.size:
+            new = self._merge(spark, new, levels.pop())
+        return replace(self, levels=(*levels, new), matches=(*self.matches, found))
 
     def matching_suffixes(self, spark: SparkSession) -> DataFrame:
         """Each suffix that begins like another, once. The index must have had a batch."""
-        return _read(spark, *self.matches).distinct()
-
+        return spark.read.schema(SUFFIX_SCHEMA).parquet(*map(glob_literal, self.matches)).distinct()
 
-def _read(spark: SparkSession, *paths: str) -> DataFrame:
-    return spark.read.schema(SUFFIX_SCHEMA).parquet(*map(glob_literal, paths))
+    def merge_scan(self, spark: SparkSession, new: Level, old: Level) -> DataFrame:
+        """The suffixes that are alone with their head in one level, but find it in the other."""
+        sides = F.array(*(F.struct(f"{side}.*") for side in ("new", "old")))
+        met = self._side_by_side(spark, new, old, "inner").select(F.inline(sides))
+        return met.where("count = 1").drop("count")
 
+    def _merge(self, spark: SparkSession, new: Level, old: Level) -> Level:
+        either = (F.coalesce(f"new.{n}", f"old.{n}").alias(n) for n in ("head", *_DETAILS))
+        count = (F.zeroifnull("new.count") + F.zeroifnull("old.count")).alias("count")
+        return self._write(self._side_by_side(spark, new, old, "full").select(*either, count))
 
-def _merge_scan(new: DataFrame, everything: DataFrame) -> DataFrame:
-    """The suffixes, old or new, that share their head with a new one and are not alone in it."""
-    key = F.xxhash64("head").alias("key")
-    heads = new.select("head").distinct().select(key)
-    met = everything.select("*", key).join(heads.hint("merge"), "key", "left_semi")
-    shared = met.groupBy("head").count().where("count > 1").select(key)
-    return everything.select("*", key).join(shared.hint("merge"), "key", "left_semi").drop("key")
+    def _side_by_side(self, spark: SparkSession, new: Level, old: Level, how: str) -> DataFrame:
+        older = self._read(spark, old).hint("merge").alias("old")
+        return self._read(spark, new).alias("new").join(older, F.expr("new.head = old.head"), how)
 
+    def _read(self, spark: SparkSession, level: Level) -> DataFrame:
+        return read_sharded(spark, level.path, f"{SUFFIX_SCHEMA}, count long", "head", self.shards)
 
-def _settle(spark: SparkSession, levels: tuple[Level, ...], new: Level) -> tuple[Level, ...]:
-    """Add a level, merging it in one pass with all the levels that it catches up with."""
-    older, paths, size = list(levels), [new.path], new.size
-    while older and older[-1].size <= _GROWTH * size:
-        level = older.pop()
-        paths.append(level.path)
-        size += level.size
-    if len(paths) > 1:
-        merged = _read(spark, *paths).repartitionByRange(*_ORDER).sortWithinPartitions(*_ORDER)
-        new = Level(write_staged(merged), size)
-    return (*older, new) if size else levels
+    def _write(self, heads: DataFrame) -> Level:
+        path = write_sharded(heads, "head", self.shards)
+        return Level(path, self._read(heads.sparkSession, Level(path, 0)).count())

@@ -26,7 +26,7 @@ def remove_repeats(docs: DataFrame, window: int = WINDOW, batches: int = 3) -> D
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")
-    index = SuffixIndex(window)
+    index = SuffixIndex(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), window)
     for batch in range(batches):
         index = index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
     return cut_repeats(docs, index)

@@ -10,7 +10,7 @@ from dockflow.llm.substrings.index import SuffixIndex
 from dockflow.llm.substrings.removal import cut_repeats, remove_repeats
 from dockflow.llm.substrings.sampling import HEAD_BYTES, anchors_of_windows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, plan_of, prose
 
 
 def assert_like_brute_force(result, texts: list, window: int) -> None:
@@ -57,14 +57,17 @@ def test_repeats_are_cut_to_the_byte(spark):
 def test_levels_merge_geometrically_and_crowded_heads_lose_nothing(spark):
     # A long text in each batch makes the batches about equal in size.
     texts = patchwork(348) + [prose(12_000, seed) for seed in range(10, 14)]
-    docs, index, depths = documents(spark, texts), SuffixIndex(window=64), []
+    docs, index, depths = documents(spark, texts), SuffixIndex(shards=3, window=64), []
     for batch in range(4):
         index = index.add(docs.where(F.col("doc_id") % 4 == batch))
         depths.append(len(index.levels))
         assert all(older.size > 1.5 * newer.size for older, newer in pairwise(index.levels))
     assert depths == [1, 1, 2, 1]
-    heads = pq.read_table(index.levels[0].path)["head"].to_pylist()
-    assert heads == sorted(heads)
+    [level] = index.levels
+    shards = [f.to_table()["head"].to_pylist() for f in pq.ParquetDataset(level.path).fragments]
+    assert len(shards) == 3 and all(heads == sorted(set(heads)) for heads in shards)
+    assert "Exchange" not in plan_of(index.merge_scan(spark, level, level))
+    assert spark.catalog.listTables(pattern="corpus_*") == []
     for max_group in (1000, 3):
         assert_like_brute_force(cut_repeats(docs, index, max_group), texts, 64)
 
