@@ -56,8 +56,7 @@ class Encoder:
         self._by_word = self._ids(_PROBE) == [*chain(*map(self._ids, _PROBE.split()))]
         self._separator = self._ids(_SEPARATOR)
         self._cache_bytes = cache_bytes
-        self._words = pa.array([], pa.binary())
-        self._word_ids = _ragged([])
+        self._words = pa.table({"word": pa.array([], pa.binary()), "ids": _as_lists(_ragged([]))})
 
     def encode(self, texts: pa.Array) -> Ragged:
         """The ragged array of each text's ids."""
@@ -66,23 +65,24 @@ class Encoder:
         words = pc.ascii_split_whitespace(texts.cast(pa.binary()).view(pa.string()))
         coded = pc.dictionary_encode(words.flatten().view(pa.binary()))
         ids, bounds = arrays.take_rows(*self._look_up(coded.dictionary), coded.indices.to_numpy())
+        pa.default_memory_pool().release_unused()
         return ids, bounds[words.offsets.to_numpy()]
 
     def _look_up(self, words: pa.Array) -> Ragged:
         """The ids of distinct words. New ones are remembered until the cache is full."""
-        places = pc.index_in(self._words, value_set=words)
-        rows = np.full(len(words), -1)
-        rows[places.drop_null().to_numpy()] = pc.indices_nonzero(places.is_valid()).to_numpy()
-        missing = np.flatnonzero(rows < 0)
-        rows[missing] = len(self._words) + np.arange(len(missing))
-
+        places = pc.index_in(self._words["word"], value_set=words)
+        known = places.drop_null().to_numpy()
+        missing = np.delete(np.arange(len(words)), known)
         new_words = words.take(missing)
-        new_ids, new_bounds = self._ids_of_words(new_words.to_numpy(zero_copy_only=False))
-        ids, bounds = self._word_ids
-        ids, bounds = np.append(ids, new_ids), np.append(bounds, bounds[-1] + new_bounds[1:])
-        if self._words.nbytes + new_words.nbytes + ids.nbytes + bounds.nbytes <= self._cache_bytes:
-            self._words, self._word_ids = pa.concat_arrays([self._words, new_words]), (ids, bounds)
-        return arrays.take_rows(ids, bounds, rows)
+        new_ids = _as_lists(self._ids_of_words(new_words.to_numpy(zero_copy_only=False)))
+        found = pa.concat_arrays([*self._words["ids"].filter(places.is_valid()).chunks, new_ids])
+
+        # The cache grows by chunks, so that it is never copied.
+        grown = pa.concat_tables([self._words, pa.table({"word": new_words, "ids": new_ids})])
+        if len(missing) and grown.nbytes <= self._cache_bytes:
+            self._words = grown
+        in_order = found.take(np.argsort(np.append(known, missing)))
+        return in_order.values.to_numpy(), in_order.offsets.to_numpy()
 
     def _ids_of_words(self, words: Sequence[bytes]) -> Ragged:
         """Encode many words per call, which halves the cost, and cut at the separators between."""
@@ -101,3 +101,8 @@ class Encoder:
 def _ragged(rows: list[list[int]]) -> Ragged:
     values = np.fromiter(chain.from_iterable(rows), np.uint32)
     return values, arrays.bounds_of([len(row) for row in rows])
+
+
+def _as_lists(rows: Ragged) -> pa.Array:
+    values, bounds = rows
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), values)
