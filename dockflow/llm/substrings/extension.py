@@ -41,8 +41,10 @@ def repeated_spans(
     places = join_by_hot_id(stretches, undecided, "group").select("group", "size", "first.*")
     variants = stage(_with_bytes(places, texts))
     small = F.col("size") <= max_group
-    partial = _compare_groups(variants.where(small), window)
-    return whole.unionByName(partial).unionByName(_count_windows(variants.where(~small), window))
+    regrouped = stage(_split_crowds(variants.where(~small), window))
+    partial = _compare_groups(variants.unionByName(regrouped).where(small), window)
+    crowded = regrouped.where(~small).dropDuplicates([*KEY, "start"])
+    return whole.unionByName(partial).unionByName(_count_windows(crowded, window))
 
 
 def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
@@ -63,6 +65,22 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
     return texts.join(places.groupBy(*KEY).agg(wanted), KEY).mapInArrow(cut, schema)
 
 
+def _split_crowds(variants: DataFrame, window: int) -> DataFrame:
+    """Regroup the stretches of crowded heads by half a window of text on either side.
+
+    Every window reaches that far back or that far ahead of its anchor, so stretches that share one
+    meet again. Those that share only a line of boilerplate do not.
+    """
+    back = (window - HEAD_BYTES) // 2
+    ahead, lead = window - back, F.col("lead")
+    before = F.xxhash64("group", F.substring("text", lead - back + 1, F.lit(back)))
+    after = F.xxhash64(F.substring("text", lead + 1, F.lit(ahead)))
+    halves = F.array(F.when(lead >= back, before), F.when(F.length("text") - lead >= ahead, after))
+    members = variants.drop("size").withColumn("group", F.explode(F.array_compact(halves)))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).where("size > 1")
+    return join_by_hot_id(members, sizes, "group")
+
+
 def _compare_groups(variants: DataFrame, window: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "group"):
@@ -114,7 +132,7 @@ def _reach(before: _Side, after: _Side, window: int) -> tuple[np.ndarray, np.nda
 
 
 def _count_windows(variants: DataFrame, window: int) -> DataFrame:
-    """The way for crowded heads: count each window by its digest, over as many tasks as needed."""
+    """The way for groups that stay crowded: count each window by its digest, over all tasks."""
     offsets = F.explode(F.sequence(F.lit(0), F.length("text") - window))
     content = F.substring("text", F.col("offset") + 1, F.lit(window))
     windows = variants.withColumn("offset", offsets).select(
