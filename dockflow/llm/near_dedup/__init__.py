@@ -1,6 +1,6 @@
 """Near-duplicate detection by a chosen-path set similarity join.
 
 `signatures` turns texts into shingle sets and minwise tokens, `trees` finds groups of likely
-partners from the tokens alone, `confirmation` compares their full sets, and `components` is the job
-that runs the three and labels every document.
+partners from the tokens alone, `confirmation` compares their full sets, `regrouping` breaks up the
+groups that are too large for that, and `components` is the job that labels every document.
 """

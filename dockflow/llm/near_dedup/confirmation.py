@@ -4,11 +4,14 @@ The trees find much the same groups over and over, so overlapping groups are fir
 sites. A task compares all sets of a block and gives out only a spanning forest, never the pairs.
 
 A site too large for one block is cut into several, each with a copy of the site's most typical
-member. Whoever is connected to that centre needs no further comparison with others who are. The
-remaining outsiders meet every block, so no link is lost.
+member. Whoever is connected to that centre needs no further comparison with others who are. So
+every link that is still missing has an outsider at one end. It also has a host at one end: at first
+all members are hosts, but `regrouping` breaks a site into smaller ones with few of them. As soon as
+the outsiders or the hosts are few, they visit every block, and no link is lost.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -18,6 +21,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import KEY
 from dockflow.llm.kernels import arrays
+from dockflow.llm.near_dedup.regrouping import regroup
 from dockflow.llm.near_dedup.settings import Similarity
 from dockflow.llm.near_dedup.signatures import shingle_sets
 from dockflow.llm.staging import stage
@@ -25,23 +29,34 @@ from dockflow.parallelism import join_by_hot_id
 
 _MATRIX_CELLS = 1 << 21
 
+# Up to this many blocks of visitors, copying a site for each costs less than regrouping it.
+_FEW_PARTIES = 8
+
 
 def confirmed_links(
     groups: DataFrame, sets: DataFrame, texts: DataFrame, similarity: Similarity
 ) -> DataFrame:
     """Links from a ``high`` to a ``low`` id that connect what the similar pairs of groups do."""
-    members = stage(_sites(groups, sets, similarity).join(texts, KEY))
-    members = members.withColumn("block", _block_of("blocks"))
-    visits = F.when(F.col("is_centre"), _all_of("blocks")).otherwise(F.array("block"))
-    blocks = stage(_connect(members.withColumn("block", F.explode(visits)), ["block"], similarity))
-
-    apart = blocks.where("NOT with_centre").select("site", "doc_id")
-    outsiders = stage(members.where("blocks > 1").join(apart, ["site", "doc_id"]))
-    if not outsiders.isEmpty():
-        tiles = _tiles(outsiders, members.where("blocks > 1"))
-        blocks = blocks.unionByName(_connect(tiles, ["block", "party"], similarity))
-    links = blocks.where("doc_id != lowest").select("doc_id", "lowest")
-    return links.toDF("high", "low").distinct()
+    sites, forests = _merged(groups), []
+    for regroupings_left in range(similarity.regroupings, -1, -1):
+        members = stage(_members(sites, sets, similarity).join(texts, KEY))
+        members = members.withColumn("block", _block_of("blocks"))
+        forests.append(stage(_connect(_blocks(members), similarity)))
+
+        members = members.where("blocks > 1")
+        apart = forests[-1].where("NOT with_centre").select("site", "doc_id")
+        judged = members.join(apart.withColumn("outside", F.lit(True)), ["site", "doc_id"], "left")
+        parties = stage(_parties(judged))
+        few = F.col("parties") <= _FEW_PARTIES if regroupings_left else F.lit(True)
+        visited, regrouped = parties.agg(F.count_if(few), F.count_if(~few)).first()
+        if visited:
+            forests.append(_connect(_tiles(judged.join(parties.where(few), "site")), similarity))
+        if not regrouped:
+            break
+        sites = regroup(_blocks(members.join(parties.where(~few), "site")), similarity)
+
+    links = reduce(DataFrame.unionByName, forests).where("doc_id != lowest")
+    return links.select("doc_id", "lowest").toDF("high", "low").distinct()
 
 
 def similar_pairs(sets: list[np.ndarray], percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,34 +87,65 @@ def _all_of(count: str) -> Column:
     return F.sequence(F.lit(0).cast("long"), F.col(count) - 1)
 
 
-def _sites(groups: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Move each group to the lowest group that its own lowest member is in."""
+def _merged(groups: DataFrame) -> DataFrame:
+    """Move each group to the ``site`` of the lowest group that its own lowest member is in."""
     found = stage(groups.groupBy("lowest", "doc_id").agg(F.count("*").alias("times")))
     homes = found.groupBy("doc_id").agg(F.min("lowest")).toDF("lowest", "site")
     merged = join_by_hot_id(found, homes, "lowest").groupBy("site", "doc_id")
+    return merged.agg(F.sum("times").alias("times"), F.lit(True).alias("is_host"))
+
+
+def _members(sites: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Give each site its number of ``blocks``, and as centre the member found most ``times``."""
     share = F.least(F.col("n_shingles") / similarity.block_shingles, F.lit(0.5))
     load = F.greatest(share, F.lit(1 / similarity.block_documents)).alias("load")
-    members = merged.agg(F.sum("times").alias("times")).join(sets.select(*KEY, load), "doc_id")
-    sites = members.groupBy("site").agg(
+    members = sites.join(sets.select(*KEY, load), "doc_id")
+    totals = members.groupBy("site").agg(
         F.count("*").alias("size"),
         F.ceil(F.sum("load")).alias("blocks"),
         F.max(F.struct("times", "doc_id"))["doc_id"].alias("centre"),
     )
-    placed = join_by_hot_id(members, sites.where("size > 1"), "site")
+    placed = join_by_hot_id(members, totals.where("size > 1"), "site")
     is_centre = (F.col("doc_id") == F.col("centre")).alias("is_centre")
-    return placed.select("site", *KEY, "load", "blocks", is_centre)
+    return placed.select("site", *KEY, "load", "blocks", "is_host", is_centre)
+
+
+def _blocks(members: DataFrame) -> DataFrame:
+    """Each block of a site together with its centre, as parts."""
+    visits = F.when(F.col("is_centre"), _all_of("blocks")).otherwise(F.array("block"))
+    return _parts(members.withColumn("block", F.explode(visits)), "block")
 
 
-def _tiles(outsiders: DataFrame, members: DataFrame) -> DataFrame:
-    """Each block-sized ``party`` of a site's outsiders together with each of its blocks."""
-    parties = outsiders.groupBy("site").agg(F.ceil(F.sum("load")).alias("parties"))
-    parties = stage(parties)
-    guests = outsiders.join(parties, "site").withColumn("party", _block_of("parties"))
-    hosts = members.join(parties, "site").withColumn("party", F.explode(_all_of("parties")))
-    return guests.withColumn("block", F.explode(_all_of("blocks"))).unionByName(hosts)
+def _parties(members: DataFrame) -> DataFrame:
+    """Per site with outsiders: if it has ``fewer_hosts``, and the blocks that its visitors fill."""
+    outsiders, hosts = (F.sum(F.when(F.col(who), F.col("load"))) for who in ("outside", "is_host"))
+    loads = members.groupBy("site").agg(outsiders.alias("outsiders"), hosts.alias("hosts"))
+    return loads.where("outsiders > 0").select(
+        "site",
+        F.expr("hosts < outsiders").alias("fewer_hosts"),
+        F.ceil(F.least("hosts", "outsiders")).alias("parties"),
+    )
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Each block-sized ``party`` of a site's visitors with each of its blocks, as parts."""
+    visitors = (
+        members.where("IF(fewer_hosts, is_host, outside)")
+        .withColumn("party", _block_of("parties"))
+        .withColumn("block", F.explode(_all_of("blocks")))
+    )
+    residents = members.withColumn("party", F.explode(_all_of("parties")))
+    return _parts(visitors.unionByName(residents), "block", "party")
 
 
-def _connect(members: DataFrame, parts: list[str], similarity: Similarity) -> DataFrame:
+def _parts(members: DataFrame, *within_site: str) -> DataFrame:
+    """Bring the members of each ``part`` of a site together, in the order of their ids."""
+    part = F.xxhash64("site", *within_site).alias("part")
+    rows = members.select(part, "site", "doc_id", "is_centre", "text").repartition("part")
+    return rows.sortWithinPartitions("part", "doc_id")
+
+
+def _connect(parts: DataFrame, similarity: Similarity) -> DataFrame:
     """Within each part of a site: every member's ``lowest`` relative, and if the centre is one."""
     percent, shingle_words = similarity.percent, similarity.shingle_words
 
@@ -119,7 +165,4 @@ def _connect(members: DataFrame, parts: list[str], similarity: Similarity) -> Da
             }
             yield pa.record_batch(columns)
 
-    part = F.xxhash64("site", *parts).alias("part")
-    rows = members.select(part, "site", "doc_id", "is_centre", "text").repartition("part")
-    schema = "site long, doc_id long, lowest long, with_centre boolean"
-    return rows.sortWithinPartitions("part", "doc_id").mapInArrow(connect, schema)
+    return parts.mapInArrow(connect, "site long, doc_id long, lowest long, with_centre boolean")

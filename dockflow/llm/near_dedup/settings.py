@@ -19,6 +19,8 @@ class Similarity:
         depth: See ``recall``. This does not limit how deep a tree grows.
         leaf_size: The largest node whose members are all compared with each other.
         block_documents, block_shingles: About the most full sets that a task compares at once.
+        regroupings: How often a large family of almost linked texts is broken up, before what is
+            left of it is compared block by block. This changes the work, never the result.
         seed: Chooses the trees.
     """
 
@@ -29,11 +31,14 @@ class Similarity:
     leaf_size: int = 64
     block_documents: int = 200
     block_shingles: int = 500_000
+    regroupings: int = 3
     seed: int = 0
 
     def __post_init__(self) -> None:
         if not (50 <= self.percent <= 100 and 0 < self.recall < 1 and self.shingle_words > 0):
             raise ValueError("expected 50 <= percent <= 100, 0 < recall < 1 and shingle_words > 0")
+        if self.regroupings < 0:
+            raise ValueError("regroupings must not be negative")
 
     @property
     def fan_out(self) -> float:

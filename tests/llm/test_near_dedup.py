@@ -1,6 +1,13 @@
+import random
+from collections import defaultdict
+from itertools import combinations
+
 import pytest
+from pyspark.sql import functions as F
 
+from dockflow.llm.documents import bytes_of
 from dockflow.llm.near_dedup.components import find_near_copies
+from dockflow.llm.near_dedup.regrouping import regroup
 from dockflow.llm.near_dedup.settings import Similarity
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
@@ -16,6 +23,30 @@ def assert_like_brute_force(spark, texts: list, similarity: Similarity) -> list[
     return labels
 
 
+def family(size: int, seed: int) -> list[str]:
+    """A text and its descendants, in which words are replaced, dropped, inserted or cut off."""
+    draw, texts = random.Random(seed), [prose(120, seed)]
+    for _ in range(size):
+        words = draw.choice([texts[0], draw.choice(texts)]).split()
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(words))
+            words[place : place + draw.randint(0, 2)] = draw.choices("xyz", k=draw.randint(0, 2))
+        texts.append(" ".join(words[: len(words) - draw.choice([0, 0, 3, 9])]))
+    return texts
+
+
+def regrouped_pairs(spark, texts: list[str], percent: int) -> set[tuple[int, int]]:
+    """The pairs that are left to compare after regrouping around the first text."""
+    place = F.lit(0).cast("long")
+    columns = {"part": place, "site": place, "is_centre": F.col("doc_id") == 0}
+    site = bytes_of(documents(spark, texts)).withColumns(columns).repartition(1)
+    sites = defaultdict(list)
+    for member in regroup(site, Similarity(percent)).orderBy("doc_id").collect():
+        sites[member.site].append(member)
+    pairs = (pair for members in sites.values() for pair in combinations(members, 2))
+    return {(a.doc_id, b.doc_id) for a, b in pairs if a.is_host or b.is_host}
+
+
 def test_pairs_on_the_threshold_chains_and_odd_texts(spark):
     def numbered(name: str, first: int, shingles: int) -> str:
         return " ".join(f"{name}w{n}" for n in range(first, first + shingles + 4))
@@ -37,6 +68,32 @@ def test_no_link_is_lost_in_crowds_that_span_many_blocks(spark):
     assert_like_brute_force(spark, texts, Similarity(percent=85, leaf_size=8, block_documents=25))
 
 
+@pytest.mark.parametrize("percent, centre", [(85, 0), (80, 7), (60, 150)])
+def test_regrouping_keeps_every_link_that_the_centre_does_not_make(spark, percent, centre):
+    texts = family(300, seed=percent)
+    texts.insert(0, texts.pop(centre))
+    pairs = combinations(enumerate(map(brute_force.shingles, texts)), 2)
+    links = {(i, j) for (i, a), (j, b) in pairs if 100 * len(a & b) >= percent * len(a | b)}
+    with_centre = {0} | {j for i, j in links if i == 0}
+    needed = {link for link in links if not with_centre.issuperset(link)}
+    assert set() < needed <= regrouped_pairs(spark, texts, percent)
+
+
+def test_regrouping_parts_the_pages_of_one_template(spark):
+    pages = [edited(prose(150, 1), 5, seed) for seed in range(1000)]
+    pairs = regrouped_pairs(spark, [*pages, edited(pages[7], 1, 1000)], 85)
+    assert (7, 1000) in pairs and len(pairs) < len(pages)
+
+
+@pytest.mark.parametrize("regroupings", [0, 2])
+def test_large_families_of_almost_linked_texts_get_their_exact_components(spark, regroupings):
+    texts = family(250, seed=1)
+    cousin = edited(texts[0], 4, 0)
+    texts += [edited(cousin, 1, seed) for seed in range(1, 60)]
+    similarity = Similarity(85, block_documents=15, regroupings=regroupings)
+    assert_like_brute_force(spark, texts, similarity)
+
+
 def test_very_long_texts_are_compared_to_their_ends(spark):
     start, end = prose(30_000, 1), prose(10_000, 2)
     texts = [f"{start} {end}", f"{start} {prose(10_000, 3)}", edited(f"{start} {end}", 300, 0)]
