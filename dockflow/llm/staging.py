@@ -24,17 +24,17 @@ def stage(rows: DataFrame) -> DataFrame:
     return reader.parquet(glob_literal(write_staged(rows)))
 
 
-def write_staged(rows: DataFrame) -> str:
-    """Write a frame as Parquet to a new place in the shared folder, and return that path."""
-    path = new_folder(rows.sparkSession, "corpus")
+def write_staged(rows: DataFrame, folder: str | None = None) -> str:
+    """Write a frame as Parquet to a new path in ``folder`` or the shared one, and return it."""
+    path = _new_path(rows.sparkSession, folder)
     with _settings(rows.sparkSession, _WHILE_WRITING):
         rows.write.parquet(path, compression="zstd")
     return path
 
 
-def write_sharded(rows: DataFrame, key: str, shards: int) -> str:
+def write_sharded(rows: DataFrame, key: str, shards: int, folder: str | None = None) -> str:
     """Like `write_staged`, in sorted buckets. Rows grouped by the key give one file each."""
-    spark, path = rows.sparkSession, new_folder(rows.sparkSession, "corpus")
+    spark, path = rows.sparkSession, _new_path(rows.sparkSession, folder)
     settings = _WHILE_WRITING | {"spark.sql.shuffle.partitions": str(shards)}
     with _settings(spark, settings), _passing_table(spark) as name:
         writer = rows.write.bucketBy(shards, key).sortBy(key)
@@ -51,6 +51,10 @@ def read_sharded(spark: SparkSession, path: str, schema: str, key: str, shards:
         return spark.table(name)
 
 
+def _new_path(spark: SparkSession, folder: str | None) -> str:
+    return f"{folder}/data/{uuid4().hex}" if folder else new_folder(spark, "corpus")
+
+
 @contextmanager
 def _passing_table(spark: SparkSession) -> Iterator[str]:
     """Only a catalog can tell Spark of buckets. Dropping an external table leaves its files."""

@@ -10,7 +10,8 @@ shuffled. A run of suffixes with equal heads is stored as its count, as those ar
 already, so no head can make a shard large.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import NamedTuple
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.documents import bytes_of
 from dockflow.llm.staging import read_sharded, stage, write_sharded, write_staged
 from dockflow.llm.substrings.sampling import HEAD_BYTES, SUFFIX_SCHEMA, sampled_suffixes
-from dockflow.storage.folders import glob_literal
+from dockflow.storage.folders import Folder, glob_literal
 
 WINDOW = 400
 
@@ -40,26 +41,46 @@ class Level(NamedTuple):
 
 @dataclass(frozen=True)
 class SuffixIndex:
-    """An index, as plain values that name its tables in the shared folder.
+    """An index, as plain values that name its tables.
 
-    Adding a batch changes no table, so an index that was saved stays valid if a later job fails.
+    Adding a batch changes no table, so the index stays valid if that job fails. Adding the same
+    batch twice changes no result, so such a job can simply be run again.
 
     Attributes:
         shards: The sorted files of each level, and so the tasks of a scan.
         window: The length in bytes of the repeats to find.
         levels: The family, largest first.
         matches: Per batch, a table of the new and old suffixes that it found to share a head.
+        folder: Where the index is kept for later jobs; see `kept_at`. Without one, its tables are
+            intermediate results in the shared folder.
     """
 
     shards: int
     window: int = WINDOW
     levels: tuple[Level, ...] = ()
     matches: tuple[str, ...] = ()
+    folder: str | None = None
 
     def __post_init__(self) -> None:
         if not HEAD_BYTES <= self.window <= 1 << 16:
             raise ValueError(f"window must be between {HEAD_BYTES} and {1 << 16} bytes")
 
+    @classmethod
+    def kept_at(
+        cls, spark: SparkSession, folder: str, shards: int, window: int = WINDOW
+    ) -> "SuffixIndex":
+        """The index in a folder after its last finished batch, or an empty one to be kept there."""
+        files, batches = Folder(spark, folder), 0
+        while files.has(_state_file(batches + 1)):
+            batches += 1
+        if batches == 0:
+            return cls(shards, window, folder=files.uri)
+        state = json.loads(files.read_text(_state_file(batches)))
+        if (state["shards"], state["window"]) != (shards, window):
+            raise ValueError(f"{folder} has shards={state['shards']} and window={state['window']}")
+        levels = tuple(map(Level._make, state["levels"]))
+        return cls(shards, window, levels, tuple(state["matches"]), files.uri)
+
     def add(self, docs: DataFrame) -> "SuffixIndex":
         """The index with one more batch of documents. Earlier texts are not read."""
         spark = docs.sparkSession
@@ -72,12 +93,16 @@ class SuffixIndex:
         runs = self._read(spark, new).where("count > 1").select(key)
         own = suffixes.select("*", key).join(runs, "key", "left_semi").drop("key")
         scans = (self.merge_scan(spark, new, level) for level in self.levels)
-        found = write_staged(reduce(DataFrame.unionByName, scans, own))
+        found = write_staged(reduce(DataFrame.unionByName, scans, own), self.folder)
 
         levels = list(self.levels)
         while levels and levels[-1].size <= _GROWTH * new.size:
             new = self._merge(spark, new, levels.pop())
-        return replace(self, levels=(*levels, new), matches=(*self.matches, found))
+        grown = replace(self, levels=(*levels, new), matches=(*self.matches, found))
+        if self.folder:
+            state = json.dumps(asdict(grown))
+            Folder(spark, self.folder).publish_text(_state_file(len(grown.matches)), state)
+        return grown
 
     def matching_suffixes(self, spark: SparkSession) -> DataFrame:
         """Each suffix that begins like another, once. The index must have had a batch."""
@@ -102,5 +127,9 @@ class SuffixIndex:
         return read_sharded(spark, level.path, f"{SUFFIX_SCHEMA}, count long", "head", self.shards)
 
     def _write(self, heads: DataFrame) -> Level:
-        path = write_sharded(heads, "head", self.shards)
+        path = write_sharded(heads, "head", self.shards, self.folder)
         return Level(path, self._read(heads.sparkSession, Level(path, 0)).count())
+
+
+def _state_file(batches: int) -> str:
+    return f"batches/{batches}.json"

@@ -2,6 +2,7 @@ import random
 from itertools import pairwise
 
 import pyarrow.parquet as pq
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -72,6 +73,27 @@ def test_levels_merge_geometrically_and_crowded_heads_lose_nothing(spark):
         assert_like_brute_force(cut_repeats(docs, index, max_group), texts, 64)
 
 
+def test_a_kept_index_outlives_a_stopped_job_and_a_batch_added_twice(
+    spark, tmp_path, stop_at_write
+):
+    def reopened() -> SuffixIndex:
+        return SuffixIndex.kept_at(spark, str(tmp_path / "my index"), shards=2, window=64)
+
+    texts = [*patchwork(40), prose(50, 8), prose(50, 9)]
+    docs = documents(spark, texts)
+    first, second = (docs.where(F.col("doc_id") % 2 == batch) for batch in range(2))
+    index = reopened().add(first)
+    with stop_at_write(1):
+        reopened().add(second)
+    assert reopened() == index
+    assert all(str(tmp_path) in path for path in (*index.matches, index.levels[0].path))
+
+    reopened().add(second).add(second)
+    assert_like_brute_force(cut_repeats(docs, reopened()), texts, 64)
+    with pytest.raises(ValueError, match="window=64"):
+        SuffixIndex.kept_at(spark, index.folder, shards=2)
+
+
 def test_a_repeated_row_does_not_repeat_itself(spark):
     alone, copied = prose(100, 0), prose(100, 1)
     rows = [(1, alone), (1, alone), (None, alone), (2, copied), (2, f"{copied}!")]
