@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import bytes_of
 from dockflow.llm.kernels import arrays
+from dockflow.llm.staging import stage
 from dockflow.llm.tokenizing import SharedTokenizer
 
 WINDOW = 2048
@@ -97,9 +98,13 @@ def pack_documents(
 
 
 def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) -> DataFrame:
-    """Per ``sequence_id``: its ``ids``, padded to the window, and the ``lengths`` of its pieces."""
+    """Per ``sequence_id``: its ``ids``, padded to the window, and the ``lengths`` of its pieces.
+
+    The pieces are stored first. A partition that is packed again after the loss of an executor may
+    get its rows in another order, and its new windows would not fit those already assembled.
+    """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "length", "ids")))
-    sequences = pieces.groupBy("sequence_id").agg(in_order.alias("pieces"))
+    sequences = stage(pieces).groupBy("sequence_id").agg(in_order.alias("pieces"))
     ids = F.aggregate("pieces.ids", F.lit(b""), lambda so_far, more: F.concat(so_far, more))
     padded = F.rpad(ids, window * _ID.itemsize, F.lit(np.array(pad_id, _ID).tobytes()))
     lengths = F.col("pieces.length").alias("lengths")

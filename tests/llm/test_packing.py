@@ -78,6 +78,20 @@ def test_every_document_can_be_read_back_from_the_sequences(spark):
         assert ids_in(sequence.ids)[used:] == [7] * (256 - used)
 
 
+def test_sequences_fit_together_when_a_rerun_gets_its_rows_in_another_order(spark):
+    def in_any_order(batches):
+        for batch in batches:
+            yield batch.take(np.random.default_rng().permutation(len(batch)))
+
+    docs = documents(spark, [prose(1 + n % 9, n) for n in range(200)]).repartition(1)
+    docs = docs.mapInArrow(in_any_order, docs.schema)
+    pieces = pack_documents(docs, tokenizer_file(BY_WORD), end_id=1, window=64)
+    sequences = assemble_sequences(pieces, pad_id=0, window=64)
+    halves = [sequences.where(f"sequence_id % 2 = {half}").collect() for half in range(2)]
+    assembled = Counter(n for half in halves for row in half for n in ids_in(row.ids) if n)
+    assert assembled == Counter(n for piece in pieces.collect() for n in ids_in(piece.ids))
+
+
 def test_repeated_rows_are_packed_each_time(spark):
     docs = documents(spark, [(1, "the"), (1, "the"), (2, None), (None, "the")])
     pieces = pack_documents(docs, tokenizer_file(BY_WORD), end_id=1).collect()
