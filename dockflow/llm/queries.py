@@ -34,7 +34,7 @@ def backoff_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     """The words taken of each document for a mix as large as the corpus, in up to three epochs."""
-    usage = mix_sources(_documents(spark, tables), cyclic_weights(SOURCE_WEIGHTS)).usage()
+    usage = mix_sources(_scan(spark, tables), cyclic_weights(SOURCE_WEIGHTS)).usage()
     return usage.select("doc_id", "size", "source_size", "target", "taken", "source")
 
 
@@ -52,7 +52,7 @@ def compression_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, the one that stays of those that equal it but for white space."""
-    return find_exact_copies(_documents(spark, tables)).drop("text_hash")
+    return find_exact_copies(_scan(spark, tables)).drop("text_hash")
 
 
 def predicted_languages(spark: SparkSession, tables: str) -> DataFrame:
@@ -74,7 +74,7 @@ def personal_data_spans(spark: SparkSession, tables: str) -> DataFrame:
         return F.array_join(parts, ",")
 
     by_rule = F.filter("spans", lambda span: span["kind"] != CANDIDATE.name)
-    return find_personal_data(_documents(spark, tables)).select(
+    return find_personal_data(_scan(spark, tables)).select(
         "doc_id",
         *(count(kind.name) for kind in RULES),
         F.sha2(listed(by_rule), 256).alias("base_sha256"),
@@ -109,8 +109,13 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def _scan(spark: SparkSession, tables: str) -> DataFrame:
+    return spark.read.parquet(f"{tables}/documents.parquet")
+
+
 def _documents(spark: SparkSession, tables: str) -> DataFrame:
-    return use_all_cores(spark.read.parquet(f"{tables}/documents.parquet"))
+    """The documents, spread over the cores for the operators that work on them in Python."""
+    return use_all_cores(_scan(spark, tables))
 
 
 def _held_out() -> Column:

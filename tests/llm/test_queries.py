@@ -48,6 +48,14 @@ def test_empty_tables_give_no_rows(spark, sample_tables, tmp_path, query):
     assert (result.columns[0], result.collect()) == ("doc_id", [])
 
 
+@pytest.mark.parametrize(
+    "query", [queries.source_mix, queries.exact_duplicates, queries.personal_data_spans]
+)
+def test_queries_of_built_in_functions_need_no_rdd(spark, sample_tables, monkeypatch, query):
+    monkeypatch.setattr(type(spark.range(0)), "rdd", None)
+    assert query(spark, sample_tables).count() == len(sample_documents(sample_tables))
+
+
 @pytest.mark.parametrize("query", [queries.exact_duplicates, queries.near_duplicates])
 def test_queries_equal_their_sql(spark, sample_tables, query):
     statement = getattr(queries_sql, query.__name__.upper())
