@@ -11,7 +11,8 @@
 An n-gram's hash gives its ``shard`` and its key there. All n-grams that one block has in one shard
 travel as a single row of packed keys, about four bytes each where a row apiece would take twenty.
 The number of shards grows with the corpus, and the most frequent n-gram adds only one entry per
-block to its shard. Nothing is broadcast.
+block to its shard. Once there are so many blocks that even this would crowd a task, they are dealt
+into lanes, which are counted and answered separately. Nothing is broadcast.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,7 @@ from math import ceil
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dockflow.llm.documents import bytes_of
@@ -38,11 +39,19 @@ _KEY_BITS = 38
 _SCORES = "doc_id long, n_words long, n_unseen long, log10_score double"
 
 
+@dataclass(frozen=True)
+class _Blocks:
+    rows: DataFrame
+    count: int
+    words: int
+
+
 @dataclass(frozen=True)
 class _Model:
     order: int
     backoff: float
     shards: int
+    lanes: int
     corpus_words: int
     includes_scored: bool
 
@@ -76,19 +85,20 @@ def score_documents(
     """
     if order < 1 or not 0 < backoff <= 1:
         raise ValueError("order must be at least 1, and backoff in (0, 1]")
-    blocks, words = _blocks(docs, block_bytes)
-    counted, corpus_words = (blocks, words) if corpus is None else _blocks(corpus, block_bytes)
-    shards = ceil(order * max(words, corpus_words, 1) / shard_ngrams)
-    model = _Model(order, backoff, shards, corpus_words, includes_scored=corpus is None)
-
-    ngrams = _explode(blocks, model)
-    counts = _count_table(ngrams if corpus is None else _explode(counted, model), model)
-    scores = _sum_per_document(blocks, stage(_join_counts(ngrams, counts)), model)
+    scored = _blocks(docs, block_bytes)
+    counted = scored if corpus is None else _blocks(corpus, block_bytes)
+    shards = ceil(order * max(scored.words, counted.words, 1) / shard_ngrams)
+    lanes = ceil(max(scored.count, counted.count, 1) / shard_ngrams)
+    model = _Model(order, backoff, shards, lanes, counted.words, includes_scored=corpus is None)
+
+    ngrams = _explode(scored.rows, model)
+    counts = _count_table(ngrams if corpus is None else _explode(counted.rows, model), model)
+    scores = _sum_per_document(scored.rows, stage(_join_counts(ngrams, counts, model)), model)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
-def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
-    """The documents in blocks, stored so that every later step sees the same, and their words."""
+def _blocks(docs: DataFrame, block_bytes: int) -> _Blocks:
+    """The documents in blocks, stored so that every later step sees the same."""
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches, block_bytes):
@@ -104,7 +114,7 @@ def _blocks(docs: DataFrame, block_bytes: int) -> tuple[DataFrame, int]:
     schema = "doc_ids array<long>, bounds array<long>, texts binary, words long"
     gathered = bytes_of(docs).select("doc_id", "text").mapInArrow(gather, schema)
     blocks = stage(gathered.withColumn("block", F.monotonically_increasing_id()))
-    return blocks, blocks.agg(F.sum("words")).first()[0] or 0
+    return _Blocks(blocks, *blocks.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first())
 
 
 def _ngram_ids(block: dict, model: _Model) -> tuple[np.ndarray, np.ndarray]:
@@ -138,10 +148,19 @@ def _explode(blocks: DataFrame, model: _Model) -> DataFrame:
     return blocks.mapInArrow(explode, "shard int, block long, keys binary, counts binary")
 
 
+def _by_lane(ngrams: DataFrame, model: _Model) -> GroupedData:
+    lane = F.pmod(F.hash("block"), F.lit(model.lanes))
+    return ngrams.withColumn("lane", lane).groupBy("shard", "lane")
+
+
 def _count_table(ngrams: DataFrame, model: _Model) -> DataFrame:
+    if model.lanes > 1:
+        ngrams = _added_up(_by_lane(ngrams, model), least=1)
     # An n-gram that occurs once says nothing about any document but its own.
-    least = 2 if model.includes_scored else 1
+    return _added_up(ngrams.groupBy("shard"), least=2 if model.includes_scored else 1)
+
 
+def _added_up(groups: GroupedData, least: int) -> DataFrame:
     def add_up(cells: pa.Table) -> pa.Table:
         keys = varints.unpack_sorted(cells["keys"])[0]
         by_key = np.argsort(keys)
@@ -156,10 +175,10 @@ def _count_table(ngrams: DataFrame, model: _Model) -> DataFrame:
         }
         return pa.table(columns)
 
-    return ngrams.groupBy("shard").applyInArrow(add_up, "shard int, keys binary, counts binary")
+    return groups.applyInArrow(add_up, "shard int, keys binary, counts binary")
 
 
-def _join_counts(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
+def _join_counts(ngrams: DataFrame, counts: DataFrame, model: _Model) -> DataFrame:
     """The corpus count of each n-gram. The keys stay behind, as their block knows their order."""
 
     def look_up(cells: pa.Table, table: pa.Table) -> pa.Table:
@@ -170,7 +189,11 @@ def _join_counts(ngrams: DataFrame, counts: DataFrame) -> DataFrame:
         found = varints.pack(np.where(keys[places] == wanted, totals[places], 0), bounds)
         return cells.select(["shard", "block"]).append_column("counts", found)
 
-    shards = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
+    if model.lanes > 1:
+        copies = counts.withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(model.lanes - 1))))
+        shards = _by_lane(ngrams, model).cogroup(copies.groupBy("shard", "lane"))
+    else:
+        shards = ngrams.groupBy("shard").cogroup(counts.groupBy("shard"))
     return shards.applyInArrow(look_up, "shard int, block long, counts binary")
 
 

@@ -38,3 +38,10 @@ def test_repeated_rows_predict_each_other_and_rows_without_an_id_go(spark):
 def test_a_corpus_without_words(spark, texts):
     scores = score_documents(documents(spark, texts)).drop("doc_id").collect()
     assert [tuple(row) for row in scores] == [(0, 0, 0.0, None)] * len(texts)
+
+
+def test_a_phrase_in_more_blocks_than_a_shard_has_room_for_is_counted_in_full(spark):
+    texts = [f"to be {prose(2, n % 20)}" for n in range(60)]
+    found = by_id(score_documents(documents(spark, texts), block_bytes=1, shard_ngrams=20))
+    expected = brute_force.backoff_scores(texts, None, 3, 0.4)
+    assert [found[n]["log10_score"] for n in range(60)] == pytest.approx(expected)
