@@ -4,11 +4,12 @@ Prose compresses to a ratio that depends mostly on its length. Text that falls b
 its length is repetitive, and text above it is noise or encoded data. Fixed chunks are judged as
 well, because a document made of both kinds can have an ordinary ratio as a whole.
 
-This is one pass over the texts without a shuffle, and no verdict depends on another document.
+Applying the rules is one pass over the texts without a shuffle. The default bands must admit many
+kinds of prose, so `fit_bands` first narrows them to the spread of the corpus at hand.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -27,19 +28,26 @@ SYMBOLS = b"#*$%&|<>"
 PROSE_BANDS = (
     (16, 0.60, 2.00),
     (64, 0.55, 1.30),
-    (128, 0.48, 1.10),
-    (256, 0.40, 0.93),
-    (512, 0.35, 0.83),
-    (1024, 0.30, 0.76),
-    (4096, 0.22, 0.70),
-    (65536, 0.15, 0.66),
+    (128, 0.52, 1.10),
+    (256, 0.46, 0.88),
+    (512, 0.44, 0.77),
+    (1024, 0.39, 0.65),
+    (2048, 0.36, 0.58),
+    (4096, 0.33, 0.52),
+    (16384, 0.28, 0.49),
+    (65536, 0.24, 0.47),
 )
 
+_CLASSES_PER_DOUBLING = 2
+_MIN_CLASS_TEXTS = 30
+_CLASSES_EACH_SIDE = 2
+_DEVIATIONS_BETWEEN_QUARTILES = 1.349
+
 _COMPRESSION_LEVEL = 3
 _UTF8_CONTINUATIONS = bytes(range(0x80, 0xC0))
 _MEASURES = """doc_id long, text_hash int, n_words long, word_chars long, n_symbols long,
-    n_dup_lines long, n_repeat_words long, ratio double, min_ratio double, max_ratio double,
-    n_chunks long, n_odd_chunks long"""
+    n_dup_lines long, n_repeat_words long, n_bytes long, ratio double, min_ratio double,
+    max_ratio double, n_chunks long, n_odd_chunks long"""
 
 
 @dataclass(frozen=True)
@@ -78,8 +86,8 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     Returns:
         Per row: its key; ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
         ``n_dup_lines`` (lines with a word that equal an earlier line) and ``n_repeat_words``;
-        ``ratio`` with its band, ``n_chunks`` and ``n_odd_chunks``; ``base_failed`` (by the counts
-        alone), ``reason`` and ``kept``.
+        ``n_bytes``, ``ratio`` with its band, ``n_chunks`` and ``n_odd_chunks``; ``base_failed`` (by
+        the counts alone), ``reason`` and ``kept``.
     """
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,6 +109,51 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     return bytes_of(docs).mapInArrow(measure, _MEASURES).withColumns(verdicts)
 
 
+def fit_bands(
+    docs: DataFrame, rules: QualityRules = QualityRules(), below: float = 3.5, above: float = 7.0
+) -> QualityRules:
+    """The rules with their bands narrowed to the ratios of all the distinct texts that they keep.
+
+    Each class of lengths gets its limits from its quartiles, which a minority of junk hardly moves.
+    A class with too few texts keeps the limits that it had. Only a histogram leaves the executors.
+
+    Args:
+        below, above: How many standard deviations from the median are still prose. There is more
+            room above, because a few names or numbers make a sound text harder to compress.
+    """
+    length_class = F.round(_CLASSES_PER_DOUBLING * F.log2("n_bytes")).cast("int")
+    # Measuring from the middle of the band takes out the slope within a class.
+    offset = F.round(F.col("ratio") - (F.col("min_ratio") + F.col("max_ratio")) / 2, 3)
+    kept = apply_quality_rules(docs, rules).where("kept AND n_bytes > 0")
+    cells = kept.groupBy(length_class, offset).agg(F.count_distinct("text_hash"))
+    classes, offsets, texts = np.array(cells.collect(), float).reshape(-1, 3).T
+
+    fences = {}
+    for number in np.unique(classes).astype(int):
+        own = classes == number
+        if texts[own].sum() >= _MIN_CLASS_TEXTS:
+            lower, median, upper = np.quantile(
+                offsets[own], (0.25, 0.5, 0.75), weights=texts[own], method="inverted_cdf"
+            )
+            deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
+            fences[number] = median - below * deviation, median + above * deviation
+    if not fences:
+        return rules
+
+    fitted = []
+    for number in range(min(fences) - 1, max(fences) + 2):
+        length = round(2 ** (number / _CLASSES_PER_DOUBLING))
+        limits = np.array(rules.band(length))
+        if number in fences:
+            # One family of near copies can fill a class, so what its neighbours allow passes too.
+            around = [pair for n, pair in fences.items() if abs(n - number) <= _CLASSES_EACH_SIDE]
+            lows, highs = np.transpose([fences[number], np.median(around, axis=0)])
+            limits = np.clip(limits.mean() + [lows.min(), highs.max()], *limits)
+        fitted.append((length, *limits.tolist()))
+    beyond = [band for band in rules.bands if not fitted[0][0] <= band[0] <= fitted[-1][0]]
+    return replace(rules, bands=tuple(sorted(fitted + beyond)))
+
+
 def _counts(column: pa.Array, window: int) -> dict:
     words, bounds = word_hashes(column)
     starts = window_starts(bounds, window)
@@ -133,10 +186,12 @@ def _ratios(texts: list[bytes], rules: QualityRules) -> dict:
         ends = [*range(size, len(text), size), len(text)] if len(text) >= size else []
         return [ratio(text[end - size : end]) for end in ends]
 
-    lowest, highest = rules.band(np.array([len(text) for text in texts]))
+    lengths = np.array([len(text) for text in texts])
+    lowest, highest = rules.band(lengths)
     low, high = map(float, rules.band(size))
     chunks = [chunk_ratios(text) for text in texts]
     return {
+        "n_bytes": lengths,
         "ratio": [ratio(text) for text in texts],
         "min_ratio": lowest,
         "max_ratio": highest,

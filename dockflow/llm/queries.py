@@ -17,7 +17,7 @@ from dockflow.llm.ngram_scoring import score_documents
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data.detection import find_personal_data
 from dockflow.llm.personal_data.mentions import CANDIDATE, RULES
-from dockflow.llm.quality_rules import apply_quality_rules
+from dockflow.llm.quality_rules import apply_quality_rules, fit_bands
 from dockflow.llm.substrings.removal import remove_repeats
 from dockflow.llm.tokenizing import tokenizer_file
 from dockflow.parallelism import use_all_cores
@@ -46,7 +46,8 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
 def compression_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     """Each document's counts and compression ratio, and whether the quality rules keep it."""
     counts = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
-    verdicts = apply_quality_rules(_documents(spark, tables))
+    docs = _documents(spark, tables)
+    verdicts = apply_quality_rules(docs, fit_bands(docs))
     return verdicts.select("doc_id", *counts, "base_failed", "kept", "reason", "ratio")
 
 

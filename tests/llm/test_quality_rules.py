@@ -1,10 +1,11 @@
 import base64
 import random
+from string import ascii_lowercase
 
-from dockflow.llm.quality_rules import QualityRules, apply_quality_rules
+from dockflow.llm.quality_rules import QualityRules, apply_quality_rules, fit_bands
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, by_id, documents, plan_of, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, plan_of, prose
 
 COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
@@ -15,6 +16,18 @@ def noise(words: int) -> str:
     return " ".join(base64.b85encode(draw.randbytes(24)).decode() for _ in range(words))
 
 
+def random_words(alphabet: str, words: int) -> str:
+    """Made-up words of random characters."""
+    draw = random.Random(words)
+    return " ".join("".join(draw.choices(alphabet, k=draw.randint(4, 12))) for _ in range(words))
+
+
+def symbol_spam(words: int, seed: int) -> str:
+    """Made-up spam, with a run of symbols after every word."""
+    draw = random.Random(seed)
+    return " ".join(word + 3 * draw.choice("#*$%&") for word in prose(words, seed).split())
+
+
 def listing(lines: int) -> str:
     """Made-up log lines, in which no five words in a row recur."""
     return "\n".join(f"/var/lib/service/cache/objects/entry.lock {n}" for n in range(lines))
@@ -49,6 +62,27 @@ def test_each_kind_of_junk_is_rejected_for_its_reason_and_prose_is_kept(spark):
     assert found == [(reason, reason is None) for _, reason in cases]
 
 
+def test_random_letters_and_hex_are_incompressible(spark):
+    alphabets = ascii_lowercase, "0123456789abcdef"
+    texts = [random_words(letters, words) for letters in alphabets for words in (600, 6000, 60_000)]
+    verdicts = apply_quality_rules(documents(spark, texts))
+    assert [row.reason for row in verdicts.collect()] == ["incompressible"] * len(texts)
+
+
+def test_fitted_bands_reject_spam_and_short_noise_and_keep_prose_beside_near_copies(spark):
+    good = [prose(round(100 * 1.005**n), n) for n in range(600)]
+    good += [edited(good[300], 1, seed) for seed in range(300)]
+    junk = [symbol_spam(words, words) for words in range(300, 1000, 50)]
+    junk += [random_words(ascii_lowercase, 100), random_words("0123456789abcdef", 120)]
+    docs = documents(spark, good + junk)
+    verdicts = by_id(apply_quality_rules(docs, fit_bands(docs)))
+    assert {n for n, row in verdicts.items() if row["kept"]} == set(range(len(good)))
+
+
+def test_few_texts_and_their_copies_leave_the_bands_as_they_are(spark):
+    assert fit_bands(documents(spark, [prose(100, n % 5) for n in range(200)])) == QualityRules()
+
+
 def test_a_value_on_its_limit_passes_and_repeated_rows_each_get_a_verdict(spark):
     rows = [(1, "one two three"), (1, "one two three"), (2, "one two"), (None, "one two three")]
     verdicts = apply_quality_rules(documents(spark, rows), QualityRules(min_words=3))

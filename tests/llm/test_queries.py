@@ -117,3 +117,9 @@ def test_the_bands_keep_good_documents(spark, sample_tables, quality):
     found = by_id(queries.compression_verdicts(spark, sample_tables))
     good = [found[n] for n, label in quality.items() if label]
     assert all(row["kept"] != row["base_failed"] for row in good)
+
+
+def test_the_bands_reject_most_bad_documents_that_the_counts_miss(spark, sample_tables, quality):
+    found = by_id(queries.compression_verdicts(spark, sample_tables))
+    bad = [found[n] for n, label in quality.items() if not label]
+    assert np.mean([row["kept"] for row in bad if not row["base_failed"]]) < 0.5
