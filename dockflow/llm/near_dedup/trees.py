@@ -5,7 +5,8 @@ and each member moves on to the child named by its token there. Similar document
 together, while others part within a few steps. All trees grow at the same time.
 
 Near copies that number thousands would never part. So the members of a large node that resemble its
-lowest member leave it as one group, and only the others branch on.
+lowest member leave it as one group, the crowd, and only the others branch on. Any of them that are
+near enough to be linked with anyone in the crowd also join its group, so the split parts no pair.
 """
 
 from collections.abc import Iterator
@@ -45,7 +46,7 @@ def candidate_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
         members = levels[-1].where("fate = 'branch'")
 
     nodes = reduce(DataFrame.unionByName, levels)
-    crowds = nodes.where("fate = 'crowd'").select("lowest", "doc_id")
+    crowds = _crowds_with_fringes(nodes.where("fate != 'leaf'"), similarity)
     return crowds.unionByName(_compare_leaves(nodes.where("fate = 'leaf'"), similarity))
 
 
@@ -74,11 +75,22 @@ def _with_fates(members: DataFrame, sets: DataFrame, similarity: Similarity) ->
     equal = F.filter(positions, lambda at: _token("signature", at) == _token("pivot", at))
     fate = (
         F.when(F.col("pivot").isNull(), "leaf")
-        .when(F.size(equal) >= similarity.min_agreement, "crowd")
+        .when(F.col("agreement") >= similarity.min_agreement, "crowd")
         .otherwise("branch")
     )
     placed = join_by_hot_id(members, shared, "node").join(sets, "doc_id")
-    return placed.withColumn("fate", fate).drop("pivot")
+    return placed.withColumn("agreement", F.size(equal)).withColumn("fate", fate).drop("pivot")
+
+
+def _crowds_with_fringes(members: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each large node's crowd, with every other member that a leaf might pair with one of them.
+
+    Such a member differs from the pivot in no more tokens than its partner in the crowd does, plus
+    those in which the two may differ from each other.
+    """
+    crowds = members.where("fate = 'crowd'").groupBy("node").agg(F.min("agreement").alias("edge"))
+    in_reach = F.col("agreement") >= F.col("edge") - (TOKENS - similarity.min_agreement)
+    return join_by_hot_id(members, crowds, "node").where(in_reach).select("lowest", "doc_id")
 
 
 def _compare_leaves(leaves: DataFrame, similarity: Similarity) -> DataFrame:

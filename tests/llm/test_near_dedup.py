@@ -2,6 +2,7 @@ import random
 from collections import defaultdict
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,9 +10,10 @@ from dockflow.llm.documents import bytes_of
 from dockflow.llm.near_dedup.components import find_near_copies
 from dockflow.llm.near_dedup.regrouping import regroup
 from dockflow.llm.near_dedup.settings import Similarity
+from dockflow.llm.near_dedup.signatures import sign
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
 
 def assert_like_brute_force(spark, texts: list, similarity: Similarity) -> list[int]:
@@ -68,6 +70,23 @@ def test_no_link_is_lost_in_crowds_that_span_many_blocks(spark):
     assert_like_brute_force(spark, texts, Similarity(percent=85, leaf_size=8, block_documents=25))
 
 
+def test_a_link_across_the_edge_of_a_crowd_is_found(spark):
+    similarity, words = Similarity(percent=85, leaf_size=4), prose(204, 1).split()
+    pair = [" ".join(words), " ".join(words[:176])]
+    pages = [f"{pair[0]} {prose(65, seed)}" for seed in range(2, 400)]
+    signed = by_id(sign(bytes_of(documents(spark, pages + pair)), similarity.shingle_words))
+    *tokens, inner, outer = (np.frombuffer(signed[n]["signature"], "<u2") for n in sorted(signed))
+
+    # Whichever of these is a node's pivot, it takes just one of the pair into its crowd.
+    pivots = [
+        page
+        for page, own in zip(pages, tokens)
+        if sum(own == inner) >= similarity.min_agreement > sum(own == outer)
+    ]
+    labels = assert_like_brute_force(spark, pivots + pair, similarity)
+    assert len(pivots) > 100 and labels[-2:] == [len(pivots)] * 2
+
+
 @pytest.mark.parametrize("percent, centre", [(85, 0), (80, 7), (60, 150)])
 def test_regrouping_keeps_every_link_that_the_centre_does_not_make(spark, percent, centre):
     texts = family(300, seed=percent)
