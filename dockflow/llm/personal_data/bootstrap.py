@@ -1,8 +1,10 @@
 """Learns which contexts announce personal data, after Snowball (Agichtein and Gravano, 2000).
 
-Patterns and the values that they surround form a bipartite graph. A pattern's confidence is the
-mean score of its distinct values, where a seed scores 1 and an unknown value 0. A confident pattern
-passes its confidence on to its unknown values, which may make further patterns confident.
+Patterns and the values that they surround form a bipartite graph. A pattern's confidence weighs the
+scores of its distinct values, where a seed scores 1, against its counterexamples: matches that fail
+their kind's test, such as years, amounts or card numbers with a wrong check digit. A value that is
+merely unknown counts against a pattern only as far as little else is known of that pattern. A
+confident pattern passes its confidence on to its unknown values, which may make others confident.
 
 Each pass is two joins and two aggregations over the edges. Nothing is gathered per pattern, so a
 pattern that most values share is only a skewed join key.
@@ -24,7 +26,7 @@ class Bootstrap:
     Attributes:
         passes: How often patterns and values are scored in turn.
         min_confidence: The confidence at or above which a pattern discovers values.
-        doubt: Unknown values that every pattern is taken to have, so that a rare one proves little.
+        doubt: Counterexamples that every pattern is taken to have, so a rare one proves little.
         decay: What a discovered value keeps of its best pattern's confidence, which limits drift.
     """
 
@@ -42,22 +44,31 @@ def instance_of(value: Column) -> Column:
 def score_instances(mentions: DataFrame, seeds: DataFrame, settings: Bootstrap) -> DataFrame:
     """The ``instance`` and ``score`` of all ``seeds`` and of the values that they lead to."""
     patterns = F.explode(_patterns()).alias("pattern")
-    edges = stage(mentions.select(instance_of(F.col("value")), patterns).distinct())
+    edges = stage(mentions.select(instance_of(F.col("value")), "valid", patterns).distinct())
     seeds = seeds.select(instance_of(F.col("value")), F.lit(1.0).alias("score"))
     scores = seeds.distinct()
+    confidence = _confidence(settings.doubt).alias("confidence")
     for _ in range(settings.passes):
-        # Decimals add up alike in any order, so a pattern on the threshold always falls one way.
-        support = F.sum(F.col("score").cast("decimal(10, 9)")).cast("double")
-        confidence = (support / (F.count("*") + settings.doubt)).alias("confidence")
         rated = join_by_hot_id(edges, scores, "instance", "left").groupBy("pattern").agg(confidence)
         trusted = rated.where(F.col("confidence") >= settings.min_confidence)
-        found = join_by_hot_id(edges, trusted, "pattern").select(
+        found = join_by_hot_id(edges.where("valid"), trusted, "pattern").select(
             "instance", (settings.decay * F.col("confidence")).alias("score")
         )
         scores = seeds.unionByName(found).groupBy("instance").agg(F.max("score").alias("score"))
     return stage(scores)
 
 
+def _confidence(doubt: float) -> Column:
+    """Aggregates a pattern's edges. It is null if none of its valid values has a score."""
+    valid, score = F.col("valid"), F.col("score")
+    # Decimals add up alike in any order, so a pattern on the threshold always falls one way.
+    support = F.sum(F.when(valid, score).cast("decimal(10, 9)")).cast("double")
+    unknown = F.count_if(valid) - support
+    suspect = F.count_if(~valid & score.isNull()) + unknown * doubt / (support + doubt)
+    # Counterexamples are never marked, so a pattern cannot err on more than its unknown values.
+    return support / (support + F.least(suspect, unknown) + doubt)
+
+
 def _patterns() -> Column:
     """The hashes of a mention's contexts, for several numbers of words to its left and right."""
     shapes = ((1, 0), (2, 0), (1, 1), (0, 2))

@@ -33,7 +33,7 @@ def find_personal_data(
     if known is not None:
         seeds = seeds.unionByName(known.select("value").dropna())
 
-    candidates = mentions.where("NOT by_rule").select("*", instance_of(F.col("value")))
+    candidates = mentions.where("valid AND NOT by_rule").select("*", instance_of(F.col("value")))
     discovered = candidates.join(score_instances(mentions, seeds, settings), "instance")
     found = certain.withColumn("score", F.lit(1.0)).unionByName(discovered.drop("instance"))
 

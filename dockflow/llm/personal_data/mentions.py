@@ -76,11 +76,12 @@ KINDS = (*RULES, CANDIDATE)
 
 
 def find_mentions(texts: DataFrame) -> DataFrame:
-    """The matches of the rules, and the candidates that overlap none of them.
+    """The valid matches of the rules, and all other matches that overlap none of them.
 
     Returns:
-        The document's key, ``kind`` (a place in `KINDS`), ``by_rule``, ``start`` and ``end`` in
-        code points, the ``value``, and the normalised text to its ``left`` and ``right``.
+        The document's key, ``kind`` (a place in `KINDS`), ``valid`` (by its kind's test),
+        ``by_rule``, ``start`` and ``end`` in code points, the ``value``, and the normalised text to
+        its ``left`` and ``right``.
     """
     matches = _matches(texts).repartition(*KEY).dropDuplicates([*KEY, "kind", "number"])
     so_far = Window.partitionBy(*KEY, "kind").orderBy("number")
@@ -88,9 +89,9 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     tests = [F.when(F.col("kind") == n, k.passes(F.col("value"))) for n, k in enumerate(KINDS)]
     placed = (
         matches.withColumn("end", end)
-        .where(F.coalesce(*tests))
+        .withColumn("valid", F.coalesce(*tests))
         .withColumn("start", F.col("end") - F.length("value"))
-        .withColumn("by_rule", F.col("kind") < len(RULES))
+        .withColumn("by_rule", F.col("valid") & (F.col("kind") < len(RULES)))
     )
 
     by_rule, document = F.col("by_rule"), Window.partitionBy(*KEY)
@@ -99,7 +100,7 @@ def find_mentions(texts: DataFrame) -> DataFrame:
     overlaps = (last_end > F.col("start")) | (next_start < F.col("end"))
     apart = placed.withColumn("overlaps", overlaps).where("by_rule OR overlaps IS NOT TRUE")
     contexts = (_normalised(F.col(side)).alias(side) for side in ("left", "right"))
-    return apart.select(*KEY, "kind", "by_rule", "start", "end", "value", *contexts)
+    return apart.select(*KEY, "kind", "valid", "by_rule", "start", "end", "value", *contexts)
 
 
 def _matches(texts: DataFrame) -> DataFrame:

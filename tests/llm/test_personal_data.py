@@ -52,6 +52,14 @@ def test_trusted_contexts_discover_identifiers_pass_by_pass(spark):
     assert discovered(spark, texts) == sorted([*handles, "ZX-48213-K"] * 2)
 
 
+def test_a_half_unseen_context_is_trusted_unless_it_has_counterexamples(spark):
+    national = [f"030 555{n:04}" for n in range(40)]
+    texts = [f"{cue} +49 30 556{n:04}" for cue in ("phone:", "the") for n in range(40)]
+    texts += [f"phone: {number}" for number in national]
+    texts += [f"the {value}" for n in range(40) for value in (f"ISO-90{n:02}", 1980 + n)]
+    assert discovered(spark, texts) == national
+
+
 def test_known_values_seed_the_search_but_copies_are_no_evidence(spark):
     accounts = [f"AC{n:05}" for n in range(31)]
     texts = [f"account {account} was opened" for account in accounts]
