@@ -7,7 +7,7 @@ a prefix sum over the cell sizes.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _COPIES_PER_ARRAY = 1 << 16
@@ -36,6 +36,25 @@ def cell_offsets(sizes: DataFrame, group: Sequence[str], levels: Sequence[str])
     return offsets.join(parents, parent).select(*parent, finest, total.alias("offset"))
 
 
+def with_running_total(
+    rows: DataFrame,
+    name: str,
+    size: Column,
+    group: Sequence[str],
+    levels: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """Add the summed ``size`` of a group's rows up to and including each, as the column ``name``.
+
+    Rows go by the ``levels`` of `cell_offsets`, and within such a cell by ``order``.
+    """
+    cell = [*group, *levels]
+    offsets = cell_offsets(rows.groupBy(*cell).agg(F.sum(size).alias("size")), group, levels)
+    so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    total = F.col("offset") + F.sum(size).over(so_far)
+    return rows.join(offsets, cell).withColumn(name, total).drop("offset")
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, with a column ``number`` counting from 1.
 
