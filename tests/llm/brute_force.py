@@ -2,7 +2,8 @@
 
 import math
 import re
-from collections import Counter
+from collections import Counter, defaultdict
+from hashlib import sha256
 from itertools import combinations
 
 
@@ -113,3 +114,48 @@ def without_repeats(texts: list, window: int) -> list[tuple[list, bytes]]:
         spans = [match.span() for match in re.finditer(b"\1+", gone)]
         results.append((spans, bytes(byte for byte, cut in zip(text, gone) if not cut)))
     return results
+
+
+def rankings(docs: list[tuple], items: dict, k: int, k1_tenths=20, b_percent=50) -> list[tuple]:
+    """Item, rank, document and score, from scoring every document for every item."""
+
+    def terms(text: str | None) -> Counter:
+        return Counter(re.findall(rb"[0-9a-z\x80-\xff]+", (text or "").encode().lower()))
+
+    counted = [(doc_id, tf) for doc_id, text in docs if (tf := terms(text))]
+    df = Counter(term for _, tf in counted for term in tf)
+    count, length = len(counted), sum(tf.total() for _, tf in counted)
+
+    def gain(term: bytes, tf: Counter) -> int:
+        weight = math.floor(1000 * math.log((2 * count + 2) / (2 * df[term] + 1)))
+        m = 100 - b_percent + b_percent * tf.total() * count // length
+        return weight * (10**9 * tf[term] // (1000 * tf[term] + k1_tenths * m))
+
+    rows = []
+    for item, asked in zip(items, map(terms, items.values())):
+        losses = [(-sum(gain(term, tf) for term in asked & tf), n) for n, tf in counted]
+        best = enumerate(sorted(losses)[:k], 1)
+        rows += [(item, rank, n, -loss) for rank, (loss, n) in best if loss]
+    return rows
+
+
+def trie_nodes(conversations: dict[int, list[tuple]]) -> list[tuple]:
+    """The nodes of conversations of (role, text), with every prefix spelled out."""
+    members = defaultdict(list)
+    for number, turns in sorted(conversations.items()):
+        for depth in range(len(turns) + 1):
+            members[tuple(turns[:depth])].append(number)
+    children = Counter(prefix[:-1] for prefix in members if prefix)
+    leaves, saved = Counter(), Counter()
+    for prefix, own in members.items():
+        for depth in range(len(prefix) + 1):
+            leaves[prefix[:depth]] += not children[prefix]
+            saved[prefix[:depth]] += (len(own) - 1) * len(prefix[-1][1]) if prefix else 0
+
+    def row(prefix: tuple, own: list[int]) -> tuple:
+        parent = members[prefix[:-1]][0] if prefix else None
+        ends = ",".join(str(n) for n in own if len(conversations[n]) == len(prefix))
+        counts = len(own), children[prefix], leaves[prefix], saved[prefix]
+        return own[0], len(prefix), parent, *counts, sha256(ends.encode()).hexdigest()
+
+    return [row(*node) for node in members.items()]
