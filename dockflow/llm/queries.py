@@ -1,7 +1,7 @@
 """Ready-made corpus queries, as functions of ``(spark, tables)``.
 
-``tables`` is the folder that holds ``documents.parquet`` and ``labels.parquet``. Each query applies
-one operator to all documents and reports on every one, with digests in place of texts and ids.
+``tables`` is the folder that holds ``documents``, ``labels`` and ``benchmark`` as Parquet. Each
+query applies one operator to all documents, and reports with digests in place of texts and ids.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,13 +18,18 @@ from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data.detection import find_personal_data
 from dockflow.llm.personal_data.mentions import CANDIDATE, RULES
 from dockflow.llm.quality_rules import apply_quality_rules, fit_bands
+from dockflow.llm.search.index import LexicalIndex
+from dockflow.llm.search.ranking import search
 from dockflow.llm.substrings.removal import remove_repeats
+from dockflow.llm.subwords.codec import decode_documents, encode_documents
+from dockflow.llm.subwords.model import PieceModel
 from dockflow.llm.tokenizing import tokenizer_file
 from dockflow.parallelism import use_all_cores
 
 SOURCE_WEIGHTS = (5, 2, 1)
 TOKENIZER = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def backoff_scores(spark: SparkSession, tables: str) -> DataFrame:
@@ -110,6 +115,23 @@ def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
     )
 
 
+def benchmark_search(spark: SparkSession, tables: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best, by BM25."""
+    items = spark.read.parquet(f"{tables}/benchmark.parquet")
+    return search(LexicalIndex.build(_documents(spark, tables)), items, k=50)
+
+
+def piece_round_trips(spark: SparkSession, tables: str) -> DataFrame:
+    """Each document's SentencePiece ids, and the text that they decode to."""
+    model = PieceModel.read(tokenizer_file(PIECE_MODEL))
+    return decode_documents(encode_documents(_documents(spark, tables), model), model).select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("text", 256).alias("decoded_sha256"),
+    )
+
+
 def _scan(spark: SparkSession, tables: str) -> DataFrame:
     return spark.read.parquet(f"{tables}/documents.parquet")
 

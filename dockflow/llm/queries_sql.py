@@ -39,3 +39,34 @@ SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id
 FROM sets
 JOIN (SELECT doc_id, min(other) AS component_id FROM reachable GROUP BY ALL) USING (doc_id)
 """
+
+BENCHMARK_SEARCH = r"""
+WITH texts AS (
+    SELECT true AS indexed, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT false, item_id, text FROM benchmark
+), terms AS (
+    SELECT indexed, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+')) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE indexed GROUP BY ALL
+), corpus AS (
+    SELECT count(DISTINCT doc_id) AS documents, sum(tf) AS length FROM postings
+), weights AS (
+    SELECT term, floor(1000 * ln((2 * documents + 2) / (2 * count(*) + 1)))::BIGINT AS w
+    FROM postings, corpus GROUP BY term, documents
+), norms AS (
+    SELECT doc_id, 50 + (50 * sum(tf) * documents) // length AS m
+    FROM postings, corpus GROUP BY doc_id, documents, length
+), scores AS (
+    SELECT item_id, doc_id, sum(w * ((1000000000 * tf) // (1000 * tf + 20 * m)))::BIGINT AS score
+    FROM (SELECT DISTINCT id AS item_id, term FROM terms WHERE NOT indexed)
+    JOIN weights USING (term) JOIN postings USING (term) JOIN norms USING (doc_id)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank,
+       doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 50
+"""

@@ -7,6 +7,7 @@ from hashlib import sha256
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from dockflow.llm import queries, queries_sql
@@ -26,6 +27,8 @@ QUERIES = [
     queries.packed_pieces,
     queries.quality_scores,
     queries.repeated_passages,
+    queries.benchmark_search,
+    queries.piece_round_trips,
 ]
 
 
@@ -42,10 +45,10 @@ def quality(sample_tables) -> dict[int, int]:
 
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, sample_tables, tmp_path, query):
-    for name in ("documents.parquet", "labels.parquet"):
+    for name in ("documents.parquet", "labels.parquet", "benchmark.parquet"):
         pq.write_table(pq.read_table(f"{sample_tables}/{name}")[:0], tmp_path / name)
     result = query(spark, str(tmp_path))
-    assert (result.columns[0], result.collect()) == ("doc_id", [])
+    assert "doc_id" in result.columns and result.collect() == []
 
 
 @pytest.mark.parametrize(
@@ -56,10 +59,13 @@ def test_queries_of_built_in_functions_need_no_rdd(spark, sample_tables, monkeyp
     assert query(spark, sample_tables).count() == len(sample_documents(sample_tables))
 
 
-@pytest.mark.parametrize("query", [queries.exact_duplicates, queries.near_duplicates])
+@pytest.mark.parametrize(
+    "query", [queries.exact_duplicates, queries.near_duplicates, queries.benchmark_search]
+)
 def test_queries_equal_their_sql(spark, sample_tables, query):
     statement = getattr(queries_sql, query.__name__.upper())
-    expected = sql(statement, documents=sample_documents(sample_tables))
+    items = pq.read_table(f"{sample_tables}/benchmark.parquet")
+    expected = sql(statement, documents=sample_documents(sample_tables), benchmark=items)
     result = query(spark, sample_tables).toArrow()
     assert result.column_names == expected.column_names
     assert result.schema.types == expected.schema.types
@@ -99,6 +105,18 @@ def test_packed_pieces(spark, sample_tables, texts):
     assert fills.total() == sum(map(len, ids.values())) > 0.98 * 2048 * len(fills)
 
 
+def test_piece_round_trips(spark, sample_tables, texts):
+    library = SentencePieceProcessor(model_file=tokenizer_file(queries.PIECE_MODEL))
+
+    def digests(ids: list[int]) -> list[str]:
+        spelled = ",".join(map(str, ids)), library.decode(ids)
+        return [sha256(text.encode()).hexdigest() for text in spelled]
+
+    encoded = zip(texts, library.encode(list(texts.values())))
+    expected = [(n, len(ids), *digests(ids)) for n, ids in encoded]
+    assert_same_rows(queries.piece_round_trips(spark, sample_tables), expected)
+
+
 def test_held_out_languages_are_recognised(spark, sample_tables):
     found = by_id(queries.predicted_languages(spark, sample_tables))
     truth = {row["doc_id"]: row["lang"] for row in sample_documents(sample_tables).to_pylist()}
