@@ -17,6 +17,7 @@ from dockflow.queries.catalog import all_queries
 from dockflow.session import build_session
 from dockflow.settings import Feed, SplitDates, Thresholds
 from dockflow.sources.tables import small_table, stream_table
+from dockflow.storage.scratch import scratch_folders, scratch_job
 from dockflow.storage.table import StoredTable, store
 from dockflow.streaming import snapshots as snapshot_jobs
 from dockflow.streaming.alerts import SupplyAlerts
@@ -40,7 +41,9 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("dockflow").setLevel(logging.INFO)
-    options.run(spark or build_session(), options).show(truncate=40)
+    spark = spark or build_session()
+    with scratch_job(spark, options.command):
+        options.run(spark, options).show(truncate=40)
 
 
 def _ingest(spark: SparkSession, options: Namespace) -> DataFrame:
@@ -125,6 +128,15 @@ def _folders(spark: SparkSession, options: Namespace) -> DataFrame:
     return listing
 
 
+def _scratch(spark: SparkSession, options: Namespace) -> DataFrame:
+    """List the jobs' folders in a shared folder as CSV, saying which can expire."""
+    rows = [(*job, job.can_expire) for job in scratch_folders(spark, options.source)]
+    schema = "folder string, bytes long, state string, ended_at string, can_expire boolean"
+    listing = small_table(spark, rows, schema)
+    listing.coalesce(1).write.csv(options.output, header=True)
+    return listing
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="dockflow", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
@@ -135,7 +147,7 @@ def _parser() -> ArgumentParser:
         command.add_argument("output", help="the folder to write")
         for add_options in option_groups:
             add_options(command)
-        command.set_defaults(run=run)
+        command.set_defaults(run=run, command=name)
 
     month = _option("--month", action="append", help="only this YYYYMM; may be repeated")
     resume = _option("--resume", action="store_true", help="skip the finished months")
@@ -158,6 +170,7 @@ def _parser() -> ArgumentParser:
     add("watch-rentals", _watch_rentals, models, _recommender_options, _stream_options)
     add("query", _query, name)
     add("folders", _folders)
+    add("scratch", _scratch)
     return parser
 
 

@@ -19,7 +19,7 @@ from dockflow.sources.archives import of_months, scan_archives, unzip_files
 from dockflow.sources.files import FileScan
 from dockflow.sources.tables import small_table
 from dockflow.storage.formats import GZIP_CSV, PLAIN_CSV
-from dockflow.storage.scratch import cached, materialize
+from dockflow.storage.scratch import cached, materialize, scratch_job
 from dockflow.storage.table import StoredTable, store
 
 log = logging.getLogger(__name__)
@@ -86,7 +86,8 @@ def ingest(
 ) -> MonthlyBatches:
     """Ingest a folder of archives into another, with the options of `MonthlyBatches.ingest`."""
     batches = MonthlyBatches(spark, output)
-    batches.ingest(source, feed, **options)
+    with scratch_job(spark, "ingest"):
+        batches.ingest(source, feed, **options)
     return batches
 
 

@@ -1,6 +1,8 @@
 """Small metadata operations on any file system that Spark can read."""
 
+import posixpath
 import re
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,14 @@ def glob_literal(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+class Entry(NamedTuple):
+    """A file's relative path, bytes and time of change in nanoseconds, or a subfolder's path."""
+
+    path: str
+    length: int | None = None
+    modified: int | None = None
+
+
 class Folder:
     """A folder, reached through the Hadoop client that Spark's readers and writers use."""
 
@@ -33,6 +43,24 @@ class Folder:
         entries = self._files.listStatus(self._child(subfolder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def entries(self, name: str) -> list[Entry]:
+        """All that a subfolder holds, hidden names included, or the one file of that name."""
+
+        def described(path: str, status) -> Entry:
+            if status.isDirectory():
+                return Entry(path)
+            return Entry(path, status.getLen(), status.getModificationTime() * 1_000_000)
+
+        own = self._files.getFileStatus(self._child(name))
+        if not own.isDirectory():
+            return [described(name, own)]
+        inside = self._files.listStatus(self._child(name))
+        return [described(posixpath.join(name, s.getPath().getName()), s) for s in inside]
+
+    def bytes_in(self, subfolder: str) -> int:
+        """The summed length of the files at any depth of a subfolder."""
+        return self._files.getContentSummary(self._child(subfolder)).getLength()
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._files.open(self._child(name))

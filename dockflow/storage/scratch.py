@@ -1,15 +1,45 @@
-"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor."""
+"""Intermediate results, kept in the cluster's shared folder so that they outlive any executor.
 
+They lie together by job, and a job leaves a note when it ends, so that it is plain which of them
+can be expired::
+
+    <shared folder>/dockflow/<job>/<purpose>-<id>/part-0000.parquet
+    <shared folder>/dockflow/<job>/ended.json
+"""
+
+import json
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from datetime import UTC, datetime
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from dockflow.storage.folders import glob_literal
+from dockflow.storage.folders import Folder, glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+OPEN, FINISHED, FAILED = "open", "finished", "failed"
+
+# Spark hands a thread's properties on to the threads and streams that it starts.
+_JOB_PROPERTY = "dockflow.scratchJob"
+_JOBS = "dockflow"
+_END_NOTE = "ended.json"
+
+
+class JobScratch(NamedTuple):
+    """The folder of one job's intermediate results."""
+
+    folder: str
+    bytes: int
+    state: str = OPEN
+    ended_at: str | None = None
+
+    @property
+    def can_expire(self) -> bool:
+        """Whether nothing will read the folder again. That of a killed job stays open."""
+        return self.state != OPEN
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -27,9 +57,45 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+@contextmanager
+def scratch_job(spark: SparkSession, name: str) -> Iterator[None]:
+    """Gather a block's intermediate results in one folder, which can expire once the block ends.
+
+    So whatever is needed afterwards must be stored elsewhere. Outside any such block, results
+    belong to the application, whose folder stays open.
+    """
+    context, job = spark.sparkContext, f"{name}-{uuid4().hex}"
+    outer, state = context.getLocalProperty(_JOB_PROPERTY), FAILED
+    shared = Folder(spark, shared_folder(spark))
+    context.setLocalProperty(_JOB_PROPERTY, job)
+    try:
+        yield
+        state = FINISHED
+    finally:
+        context.setLocalProperty(_JOB_PROPERTY, outer)
+        if shared.has(f"{_JOBS}/{job}"):
+            note = {"state": state, "ended_at": datetime.now(UTC).isoformat(timespec="seconds")}
+            shared.publish_text(f"{_JOBS}/{job}/{_END_NOTE}", json.dumps(note))
+
+
+def scratch_folders(spark: SparkSession, folder: str | None = None) -> list[JobScratch]:
+    """The folders that jobs have left in a shared folder, by default in this session's."""
+    shared = Folder(spark, folder or shared_folder(spark))
+
+    def described(path: str) -> JobScratch:
+        note = f"{path}/{_END_NOTE}"
+        ending = json.loads(shared.read_text(note)) if shared.has(note) else {}
+        return JobScratch(f"{shared.uri}/{path}", shared.bytes_in(path), **ending)
+
+    jobs = shared.names_in(_JOBS) if shared.has(_JOBS) else []
+    return [described(f"{_JOBS}/{job}") for job in jobs]
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path inside the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/dockflow/{purpose}-{uuid4().hex}"
+    """A path in the current job's part of the shared folder that nothing has used yet."""
+    context = spark.sparkContext
+    job = context.getLocalProperty(_JOB_PROPERTY) or context.applicationId
+    return f"{shared_folder(spark)}/{_JOBS}/{job}/{purpose}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from dockflow.storage.scratch import scratch_job
 from dockflow.storage.table import Notes, StoredTable
 
 # An earlier partition is merged into one folder once appends have left it with more than this.
@@ -48,9 +49,14 @@ class StreamJob(ABC):
 
         Starting again on the same folder resumes where the job left off.
         """
+
+        def process(rows: DataFrame, number: int) -> None:
+            with scratch_job(self.spark, f"batch-{number}"):
+                self.process(MicroBatch(rows, number))
+
         trigger = {"availableNow": True} if every is None else {"processingTime": every}
         return (
-            stream.writeStream.foreachBatch(lambda rows, n: self.process(MicroBatch(rows, n)))
+            stream.writeStream.foreachBatch(process)
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**trigger)
             .start()

@@ -3,11 +3,14 @@
 import os
 from contextlib import contextmanager
 from itertools import count
+from uuid import uuid4
 
 import pytest
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from dockflow.session import build_session
 from dockflow.storage.folders import Folder
+from dockflow.storage.scratch import SHARED_FOLDER_SETTING
 from tests.odd_tables import write_odd_tables
 
 
@@ -28,6 +31,23 @@ def spark():
     return session
 
 
+@pytest.fixture
+def session(spark, tmp_path):
+    """A session with settings of its own, whose shared folder is ``shared`` in the test's."""
+    own = spark.newSession()
+    own.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
+    own.conf.set(SHARED_FOLDER_SETTING, f"{tmp_path}/shared")
+    return own
+
+
+@pytest.fixture
+def mounted(spark, tmp_path) -> str:
+    """The test's folder under a mount that only Spark's Hadoop settings know of."""
+    table = f"test{uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{table}.link./m", tmp_path.as_uri())
+    return f"viewfs://{table}/m"
+
+
 @pytest.fixture(scope="session")
 def sample_tables() -> str:
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
@@ -40,6 +60,37 @@ def odd_tables(tmp_path_factory) -> str:
     return str(folder)
 
 
+@pytest.fixture
+def largest_window(monkeypatch):
+    """Gives the most rows that a window partition has behind any column added during the test."""
+    frames, select = [], ClassicDataFrame.withColumns
+
+    def watched(frame, *columns):
+        frames.append(select(frame, *columns))
+        return frames[-1]
+
+    def measure() -> int:
+        sizes = [0]
+        for frame in frames:
+            plan, spark = frame._jdf.queryExecution().analyzed(), frame.sparkSession
+            while plan.nodeName() == "Project":
+                plan = plan.child()
+            if plan.nodeName() == "Window":
+                rows = spark._jvm.org.apache.spark.sql.classic.Dataset.ofRows(
+                    spark._jsparkSession, plan.child()
+                )
+                keys = plan.partitionSpec()
+                groups = ClassicDataFrame(rows, spark).groupBy(
+                    *(keys.apply(n).name() for n in range(keys.size()))
+                )
+                sizes.append(groups.count().agg({"count": "max"}).first()[0] or 0)
+        return max(sizes)
+
+    monkeypatch.setattr(ClassicDataFrame, "withColumns", watched)
+    monkeypatch.setattr(ClassicDataFrame, "withColumn", lambda f, name, c: watched(f, {name: c}))
+    return measure
+
+
 @pytest.fixture
 def stop_at_write(monkeypatch):
     """A context in which the job dies just before its n-th change to a table takes effect."""

@@ -6,8 +6,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from dockflow.parallelism import side_by_side
 from dockflow.storage.folders import Folder
-from dockflow.storage.scratch import SHARED_FOLDER_SETTING, materialize, shared_folder
+from dockflow.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    materialize,
+    scratch_folders,
+    scratch_job,
+    shared_folder,
+)
 from dockflow.storage.table import StoredTable, stored_or_computed
 from tests.helpers import assert_same_rows, frame
 
@@ -83,14 +90,30 @@ def test_a_published_file_is_never_overwritten(spark, tmp_path):
     assert folder.read_text("note") == "first"
 
 
-def test_intermediate_results_go_to_the_sessions_shared_folder(spark, tmp_path):
-    session = spark.newSession()
-    session.conf.set("spark.sql.legacy.setCommandRejectsSparkCoreConfs", "false")
-    session.conf.set(SHARED_FOLDER_SETTING, str(tmp_path))
+def test_intermediate_results_go_to_the_sessions_shared_folder(session, tmp_path):
     assert materialize(session.range(3)).count() == 3
     assert list(Path(tmp_path).rglob("*.parquet"))
 
 
+def test_a_jobs_scratch_can_expire_once_the_job_has_ended(session, tmp_path):
+    def states() -> dict[str, tuple]:
+        jobs = scratch_folders(session)
+        assert all(job.bytes > 0 and bool(job.ended_at) == job.can_expire for job in jobs)
+        return {Path(job.folder).name.split("-")[0]: (job.state, job.can_expire) for job in jobs}
+
+    with scratch_job(session, "idle"):
+        pass
+    with scratch_job(session, "outer"):
+        with pytest.raises(ZeroDivisionError), scratch_job(session, "inner"):
+            materialize(session.range(1)).count() / 0
+        side_by_side(session, lambda: materialize(session.range(2)))
+        assert states() == {"inner": ("failed", True), "outer": ("open", False)}
+    materialize(session.range(3))
+    ended = {"inner": ("failed", True), "outer": ("finished", True)}
+    assert states() == ended | {"local": ("open", False)}
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
