@@ -1,10 +1,9 @@
 """Loads and publishes snapshots as monthly gzip CSV files."""
 
-import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dockflow.functions.text import file_month, file_name, null_if_empty
@@ -13,12 +12,10 @@ from dockflow.operators.snapshots import with_types
 from dockflow.plans.ingest import MonthlyBatches
 from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.sources.files import FileScan
-from dockflow.sources.monthly_csv import MONTHLY_SUFFIX, decode_monthly_files, monthly_file_name
+from dockflow.sources.monthly_csv import MONTHLY_SUFFIX, monthly_file_name, read_monthly_files
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable
 
-log = logging.getLogger(__name__)
-
 
 @dataclass(frozen=True)
 class MonthlyLoad:
@@ -124,13 +121,6 @@ def _load_published(
 
 
 def _load(files: FileScan, columns: Sequence[str], once: bool = False) -> MonthlyLoad:
-    decoded = decode_monthly_files(files, columns)
-    if not once:
-        skipped = Observation()
-        example = F.min(F.concat("path", F.lit(": "), "error")).alias("example")
-        decoded = materialize(decoded.observe(skipped, F.count("error").alias("files"), example))
-        if skipped.get["files"]:
-            log.warning("skipped %(files)d unreadable files, such as %(example)s", skipped.get)
-    failed = F.col("error").isNotNull()
-    records = decoded.where(~failed).select("path", file_month("path").alias("month"), *columns)
-    return MonthlyLoad(records, decoded.where(failed).select("path", "error"))
+    records, unreadable = read_monthly_files(files, columns, once)
+    month = file_month("path").alias("month")
+    return MonthlyLoad(records.select("path", month, *columns), unreadable)

@@ -11,7 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockflow.functions.text import file_month
-from dockflow.sources.files import FileScan, Opener, StorageError, open_content, rows_of
+from dockflow.sources.files import FileScan
+from dockflow.sources.routes import Opener, StorageError, open_content, rows_of
+
+ARCHIVE_SUFFIX = ".zip"
 
 # Parsing the pages of a larger archive in the task that unzips it would hold up the whole job.
 LARGE_ARCHIVE_BYTES = 32 << 20
@@ -24,7 +27,7 @@ _Member = tuple[str, bool, int | None, str | None, bytes | None]
 
 def scan_archives(spark: SparkSession, folder: str) -> FileScan:
     """The archives at any depth of a folder."""
-    return FileScan.of(spark, folder, ".zip")
+    return FileScan.of(spark, folder, ARCHIVE_SUFFIX)
 
 
 def of_months(archives: FileScan, months: Sequence[str]) -> FileScan:
@@ -62,12 +65,11 @@ def unzip_pages(archives: DataFrame, open_file: Opener = open_content) -> DataFr
 
 def unzip_files(archives: FileScan) -> DataFrame:
     """`unzip_pages` for a folder. Only the pages of large archives are shuffled, to spread them."""
-    files, largest = archives.dealt_out()
-    if largest <= LARGE_ARCHIVE_BYTES:
-        return unzip_pages(files, archives.opener())
+    if archives.sizes.largest <= LARGE_ARCHIVE_BYTES:
+        return unzip_pages(*archives.for_tasks())
     large = F.col("length") > LARGE_ARCHIVE_BYTES
-    spread = unzip_pages(files.where(large), archives.opener()).hint("rebalance")
-    return unzip_pages(files.where(~large), archives.opener()).unionByName(spread)
+    spread = unzip_pages(*archives.where(large).for_tasks()).hint("rebalance")
+    return unzip_pages(*archives.where(~large).for_tasks()).unionByName(spread)
 
 
 def _members(path: str, file: BinaryIO, wanted: list[int] | None) -> Iterator[_Member]:

@@ -1,202 +1,99 @@
-"""Folders of files, listed, read and written on the executors.
+"""Folders of files, as tables of names that tasks can open. No file is hidden by its name or size.
 
-Spark's own file sources list on the application's side, hide names that start with ``_`` or ``.``,
-and cannot open a name with a colon or a file over 2 GB. Here tasks walk the folders and open the
-files through Arrow's file systems, and only tables of names lie in between.
-
-Paths are always relative to the folder, so results do not depend on where it is mounted.
+There are two routes to a folder. `HadoopRoute` works wherever Spark does, with Spark's settings.
+`DirectRoute` has no limit on the number or size of files, and is taken for the schemes that the
+session lists under `DIRECT_SCHEMES_SETTING`, such as ``file,hdfs``. By default that is ``file``.
 """
 
-import io
-import posixpath
-import re
-from collections.abc import Callable, Iterator
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
 from dataclasses import dataclass, replace
-from functools import reduce
-from math import ceil
-from typing import BinaryIO
-from urllib.parse import quote
-from uuid import uuid4
-
-import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, FileType
+from functools import cached_property, reduce
+
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.sources.direct_route import FOLDERS_PER_TASK, DirectRoute
+from dockflow.sources.hadoop_route import HadoopRoute
+from dockflow.sources.routes import Opener, Route, Sizes
 from dockflow.sources.tables import small_table
 from dockflow.storage.folders import Folder
 from dockflow.storage.scratch import materialize
 
-# A task lists this many folders, and leaves those still open to be shared out again.
-FOLDERS_PER_TASK = 500
-# Compressed crawl data is costly per byte, so a task gets far less of it than of a table.
-BYTES_PER_TASK = 32 << 20
-
-_READ_BYTES = 4 << 20
-_LISTING = "path string, length long, modified long"
-
-# Gives the content of a file from its row, inside a task.
-Opener = Callable[[dict], AbstractContextManager[BinaryIO]]
-
-
-class StorageError(RuntimeError):
-    """The store failed to deliver bytes. Unlike damage, this fails the task for Spark to retry."""
+DIRECT_SCHEMES_SETTING = "spark.dockflow.directSchemes"
 
 
 @dataclass(frozen=True)
 class FileScan:
-    """Files under a ``root``. The ``listing`` has their ``path``, ``length`` and ``modified``."""
+    """Files on a ``route``. The ``listing`` has their ``path``, ``length`` and ``modified``."""
 
-    root: str
+    route: Route
     listing: DataFrame
 
     @classmethod
     def of(cls, spark: SparkSession, folder: str, suffix: str, part: str = "") -> "FileScan":
         """List the files with a suffix, at any depth of a folder or just at one path in it."""
-        root = _arrow_uri(Folder(spark, folder))
-        pending, found = small_table(spark, [(part,)], "path string"), []
-        while True:
-            unlisted, is_folder = Observation(), F.col("length").isNull()
-            entries = pending.mapInArrow(lambda batches: _walk(root, suffix, batches), _LISTING)
-            entries = materialize(entries.observe(unlisted, F.count_if(is_folder).alias("folders")))
-            found.append(entries.where(~is_folder))
-            if not (folders := unlisted.get["folders"]):
-                return cls(root, reduce(DataFrame.union, found))
-            cores = spark.sparkContext.defaultParallelism
-            tasks = min(folders, cores) + folders // FOLDERS_PER_TASK
-            pending = entries.where(is_folder).select("path").repartition(tasks)
+        route = route_to(spark, folder)
+        return cls(route, walk(route, small_table(spark, [(part,)], "path string"), suffix))
 
     def where(self, condition: Column) -> "FileScan":
         """The files whose listing meets a condition. The others are never opened."""
         return replace(self, listing=self.listing.where(condition))
 
-    def dealt_out(self) -> tuple[DataFrame, int]:
-        """The listing in partitions that suit one reading task each, and the largest length."""
-        sizes = F.count("*"), F.sum("length"), F.max("length")
-        files, total, largest = (value or 0 for value in self.listing.agg(*sizes).first())
-        cores = self.listing.sparkSession.sparkContext.defaultParallelism
-        tasks = min(files, max(cores, ceil(total / BYTES_PER_TASK)))
-        return self.listing.repartition(max(tasks, 1)), largest
+    @cached_property
+    def sizes(self) -> Sizes:
+        """How many files there are, and how long."""
+        measures = F.count("*"), F.sum("length"), F.max("length")
+        return Sizes(*(value or 0 for value in self.listing.agg(*measures).first()))
+
+    def for_tasks(self) -> tuple[DataFrame, Opener]:
+        """The listing in partitions of about equal bytes, and the way for a task to open a row."""
+        return self.route.for_tasks(self.listing, self.sizes), self.route.opener()
 
-    def opener(self) -> Opener:
-        """Opens a listed file as a seekable stream. It can be sent to tasks."""
-        root, connected = self.root, []
 
-        @contextmanager
-        def open_file(row: dict) -> Iterator[BinaryIO]:
-            try:
-                if not connected:
-                    connected.extend(FileSystem.from_uri(root))
-                file_system, base = connected
-                file = file_system.open_input_file(posixpath.join(base, row["path"]))
-            except OSError as error:
-                raise StorageError(str(error)) from error
-            with file:
-                yield io.BufferedReader(_StoredFile(file), min(file.size() + 1, _READ_BYTES))
+def route_to(spark: SparkSession, folder: str) -> Route:
+    """The route that a session takes to a folder."""
+    root = Folder(spark, folder).uri
+    direct = spark.conf.get(DIRECT_SCHEMES_SETTING, "file").replace(",", " ").split()
+    return (DirectRoute if root.partition(":")[0] in direct else HadoopRoute)(spark, root)
 
-        return open_file
 
+def walk(
+    route: Route,
+    start: DataFrame,
+    suffix: str,
+    descend: bool = True,
+    fold: Callable[[DataFrame], DataFrame] = lambda entries: entries,
+) -> DataFrame:
+    """List the files in each ``path`` of ``start``, and store that, so that it no longer changes.
 
-def open_content(row: dict) -> BinaryIO:
-    """The `Opener` for tables that hold each file's ``content`` themselves."""
-    return io.BytesIO(row["content"])
+    Args:
+        fold: Summarises each portion of the listing before it is stored. It must keep ``path`` and
+            the null ``length`` of the folders that are still to be listed.
+    """
+    found, pending, is_folder = [], [start], F.col("length").isNull()
+    while pending:
+        for portion in route.entries(pending.pop(), suffix, descend):
+            unlisted = Observation()
+            entries = materialize(fold(portion).observe(unlisted, F.count_if(is_folder).alias("n")))
+            found.append(entries.where(~is_folder))
+            if folders := unlisted.get["n"]:
+                pending.append(spread_folders(entries.where(is_folder), folders))
+    return reduce(DataFrame.union, found)
 
 
-def rows_of(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """The rows of a task one at a time, as each can stand for a large file."""
-    for batch in batches:
-        for number in range(len(batch)):
-            yield from batch.slice(number, 1).to_pylist()
+def spread_folders(folders: DataFrame, count: int) -> DataFrame:
+    """The ``path`` of about ``count`` folders, in partitions that suit one listing task each."""
+    cores = folders.sparkSession.sparkContext.defaultParallelism
+    return folders.select("path").repartition(max(min(count, cores), 1) + count // FOLDERS_PER_TASK)
 
 
 def restore_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``path`` and ``content`` out as files under a folder.
 
-    Each task writes its own rows. A file gets its name only once it is whole, so a retried task
-    does no harm and a stream that watches the folder never sees half a file.
+    A file gets its name only once it is whole, so a retried task does no harm and a stream that
+    watches the folder never sees half a file. Spark has no writer for such files, so this always
+    takes the direct route.
     """
     target = Folder(files.sparkSession, folder)
     target.create()
-    root = _arrow_uri(target)
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = FileSystem.from_uri(root)
-        for batch in batches:
-            for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                _write_file(file_system, base, path, content.as_buffer())
-            yield batch.select(["path"])
-
-    written = files.select("path", "content").mapInArrow(write, "path string")
-    written.write.format("noop").mode("append").save()
-
-
-class _StoredFile(io.RawIOBase):
-    """Tells the store's failures from those of a reader that damaged bytes have led astray."""
-
-    def __init__(self, file: pa.NativeFile) -> None:
-        self._file, self._size, self._position = file, file.size(), 0
-
-    def readable(self) -> bool:
-        return True
-
-    def seekable(self) -> bool:
-        return True
-
-    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
-        position = offset + (0, self._position, self._size)[whence]
-        if position < 0:
-            raise OSError("cannot seek before the start of the file")
-        self._position = position
-        return position
-
-    def readinto(self, buffer: memoryview) -> int:
-        count = min(len(buffer), self._size - self._position)
-        try:
-            data = self._file.read_at(count, self._position) if count > 0 else b""
-        except OSError as error:
-            raise StorageError(str(error)) from error
-        buffer[: len(data)] = data
-        self._position += len(data)
-        return len(data)
-
-
-def _walk(root: str, suffix: str, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """List the given paths and some of what lies below. A folder left open has a null length."""
-    file_system, base = FileSystem.from_uri(root)
-    base = posixpath.join(base, "")
-    fields = pa.struct({"path": pa.string(), "length": pa.int64(), "modified": pa.int64()})
-
-    def as_batch(rows: list[tuple]) -> pa.RecordBatch:
-        relative = [(path.removeprefix(base), *details) for path, *details in rows]
-        return pa.RecordBatch.from_struct_array(pa.array(relative, fields))
-
-    given = file_system.get_file_info([base + row["path"] for row in rows_of(batches)])
-    yield as_batch([(entry.path, entry.size, entry.mtime_ns) for entry in given if entry.is_file])
-    folders = [entry.path for entry in given if not entry.is_file]
-    quota = max(FOLDERS_PER_TASK, len(folders))
-    for listed, folder in enumerate(folders):
-        if listed == quota:
-            break
-        entries = file_system.get_file_info(FileSelector(folder))
-        folders += [entry.path for entry in entries if entry.type == FileType.Directory]
-        files = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
-        yield as_batch([(entry.path, entry.size, entry.mtime_ns) for entry in files])
-    yield as_batch([(folder, None, None) for folder in folders[quota:]])
-
-
-def _write_file(file_system: FileSystem, base: str, path: str, content: pa.Buffer) -> None:
-    if ".." in path.split("/"):
-        raise ValueError(f"{path!r} would lie outside the target folder")
-    destination = posixpath.normpath(f"{base}/{path}")
-    parent = posixpath.dirname(destination)
-    draft = f"{parent}/.{uuid4().hex}.draft"
-    file_system.create_dir(parent)
-    with file_system.open_output_stream(draft, compression=None) as stream:
-        stream.write(content)
-    file_system.move(draft, destination)
-
-
-def _arrow_uri(folder: Folder) -> str:
-    # Hadoop calls the scheme s3a where Arrow calls it s3.
-    return re.sub(r"\As3[an]:", "s3:", quote(folder.uri, safe="/:@"))
+    DirectRoute(files.sparkSession, target.uri).write(files)

@@ -4,6 +4,9 @@ Spark's CSV reader binds columns by position across files, and keeps the first r
 that turns out to be cut off. So each file is decoded inside the task that opens it; gzip allows no
 finer split anyway. Arrow reads the regular files, and Python's slower reader those with ragged or
 very long records.
+
+Whether a file is whole shows only at its end. A large file's records are therefore handed on as
+they come, and every *reading* of a file closes with a marker that confirms or withdraws them.
 """
 
 import csv
@@ -12,18 +15,23 @@ import io
 import logging
 import sys
 import zlib
-from collections import deque
-from collections.abc import Callable, Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from itertools import batched
 from typing import BinaryIO
 
 import pyarrow as pa
 from pyarrow import csv as arrow_csv
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from dockflow.schemas import SNAPSHOT_COLUMNS
-from dockflow.sources.files import FileScan, rows_of
+from dockflow.sources.files import FileScan
+from dockflow.sources.routes import rows_of
+from dockflow.storage.scratch import materialize
+
+log = logging.getLogger(__name__)
 
 MONTHLY_SUFFIX = ".csv.gz"
 
@@ -31,7 +39,8 @@ _BLOCK_BYTES = 16 << 20
 _RECORDS_PER_BATCH = 2000
 _DECODE_IN_MEMORY_BYTES = 8 << 20
 
-_Reader = Callable[[BinaryIO, pa.Schema], Iterator[pa.RecordBatch]]
+# Only a marker has the number of records that its reading has ``sent``, and perhaps an ``error``.
+_LABELS = "path string, reading long, sent long, error string"
 _DAMAGE = (OSError, EOFError, ValueError, csv.Error, zlib.error)
 
 
@@ -42,57 +51,84 @@ def monthly_file_name(year: int, month: int) -> str:
     return f"{year:04d}{month:02d}{MONTHLY_SUFFIX}"
 
 
-def decode_monthly_files(files: FileScan, columns: Sequence[str] = SNAPSHOT_COLUMNS) -> DataFrame:
-    """The files' records as ``path``, ``error`` and the wanted columns as text.
+def read_monthly_files(
+    files: FileScan, columns: Sequence[str] = SNAPSHOT_COLUMNS, once: bool = False
+) -> tuple[DataFrame, DataFrame]:
+    """The ``path`` and wanted columns of each record, and ``path`` and ``error`` of each bad file.
 
     Columns are matched by each file's own header: absent ones are null and others are dropped, and
-    a record is padded or cut to fit. A value that is not UTF-8 is null. A file that cannot be read
-    to its end gives no records, only one row with an ``error``.
+    a record is padded or cut to fit. Values are text, and one that is not UTF-8 is null. A file
+    that cannot be read to its end gives no records.
+
+    Args:
+        once: Whether the caller reads the result only once. The decoded files are then not copied
+            to the shared folder, unless some are so large that their records may be withdrawn.
     """
-    open_file = files.opener()
+    readings, withdrawn = _decode(files, columns), 0
+    is_marker, failed = F.col("sent").isNotNull(), F.col("error").isNotNull()
+    gave_up, withdraws = failed & (F.col("reading") > 0), failed & (F.col("sent") > 0)
+    if not (once and _fits_memory(files.sizes.largest)):
+        markers = Observation()
+        example = F.min(F.when(gave_up, F.concat_ws(": ", "path", "error"))).alias("example")
+        counts = F.count_if(gave_up).alias("skipped"), F.count_if(withdraws).alias("withdrawn")
+        readings = materialize(readings.observe(markers, example, *counts))
+        withdrawn = markers.get["withdrawn"]
+        if markers.get["skipped"]:
+            log.warning("skipped %(skipped)d unreadable files, such as %(example)s", markers.get)
+
+    records = readings.where(~is_marker)
+    if withdrawn:
+        void = materialize(readings.where(withdraws).select("path", "reading"))
+        records = records.join(void, void.columns, "left_anti")
+    return records.select("path", *columns), readings.where(gave_up).select("path", "error")
+
+
+def _decode(files: FileScan, columns: Sequence[str]) -> DataFrame:
+    """The records and markers of all readings. A regular file is read once, any other twice."""
+    listing, open_file = files.for_tasks()
     fields = pa.schema(dict.fromkeys(columns, pa.binary()))
-    schema = pa.schema([("path", pa.string()), ("error", pa.string()), *fields])
+    result = StructType.fromDDL(", ".join([_LABELS, *(f"`{name}` binary" for name in columns)]))
+    schema = to_arrow_schema(result)
 
-    def read(row: dict, reader: _Reader) -> Iterator[pa.RecordBatch]:
-        with open_file(row) as file:
-            yield from reader(file, fields)
-
-    def checked(row: dict, reader: _Reader) -> Iterable[pa.RecordBatch]:
-        """A file's records, once it has proved readable. A large file is read twice, not held."""
-        if row["length"] <= _DECODE_IN_MEMORY_BYTES:
-            return list(read(row, reader))
-        deque(read(row, reader), maxlen=0)
-        return read(row, reader)
+    def labelled(block: pa.RecordBatch, *labels: str | int | None) -> pa.RecordBatch:
+        scalars = (pa.scalar(label, field.type) for label, field in zip(labels, schema))
+        repeated = [pa.repeat(scalar, len(block)) for scalar in scalars]
+        return pa.record_batch([*repeated, *block.columns], schema)
 
     def decode_file(row: dict) -> Iterator[pa.RecordBatch]:
-        for reader in (_regular_records, _any_records):
+        no_record, small = pa.RecordBatch.from_pylist([{}], fields), _fits_memory(row["length"])
+        for reading, reader in enumerate((_regular_records, _any_records)):
+            sent, error = 0, None
             try:
-                blocks = checked(row, reader)
+                with open_file(row) as file:
+                    blocks = reader(file, fields)
+                    for block in list(blocks) if small else blocks:
+                        sent += len(block)
+                        yield labelled(block, row["path"], reading, None, None)
             except _DAMAGE as damage:
                 error = str(damage)
-                continue
-            for block in blocks:
-                labels = [pa.repeat(row["path"], len(block)), pa.nulls(len(block), pa.string())]
-                yield pa.record_batch([*labels, *block.columns], schema)
-            return
-        logging.getLogger(__name__).warning("skipping %s: %s", row["path"], error)
-        yield pa.RecordBatch.from_pylist([{"path": row["path"], "error": error}], schema)
+            yield labelled(no_record, row["path"], reading, sent, error)
+            if error is None:
+                return
+        log.warning("skipping %s: %s", row["path"], error)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
             yield from decode_file(row)
 
-    values = ", ".join(f"`{name}` binary" for name in columns)
-    decoded = files.dealt_out()[0].mapInArrow(decode, f"path string, error string, {values}")
     texts = {name: F.try_validate_utf8(F.col(name).cast("string")) for name in columns}
-    return decoded.withColumns(texts)
+    return listing.mapInArrow(decode, result).withColumns(texts)
+
+
+def _fits_memory(length: int) -> bool:
+    return length <= _DECODE_IN_MEMORY_BYTES
 
 
 def _regular_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     # Arrow reads ahead on a thread of its own, which needs no Python if it has all the bytes.
-    start = file.read(_DECODE_IN_MEMORY_BYTES + 1)
+    length = file.seek(0, io.SEEK_END)
     file.seek(0)
-    source = pa.py_buffer(start) if len(start) <= _DECODE_IN_MEMORY_BYTES else file
+    source = pa.py_buffer(file.read()) if _fits_memory(length) else file
     yield from arrow_csv.open_csv(
         pa.input_stream(source, compression="gzip"),
         arrow_csv.ReadOptions(use_threads=False, block_size=_BLOCK_BYTES),

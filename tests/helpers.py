@@ -65,6 +65,14 @@ def zipped(members: Iterable[tuple[str, str | bytes]]) -> bytes:
     return buffer.getvalue()
 
 
+def day_archive(day: str, *bike_lists: str) -> bytes:
+    """An archive with one page of one station for each list of bikes."""
+    return zipped(
+        (f"{day}_08{tick}000.html", page([{"uid": 1, "bikes": 1, "bike_numbers": listed}]))
+        for tick, listed in enumerate(bike_lists)
+    )
+
+
 def gzipped(text: str) -> bytes:
     return gzip.compress(text.encode())
 
