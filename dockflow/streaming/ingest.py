@@ -1,14 +1,15 @@
 """Parses pages and archives as they arrive, appending snapshots and errors by month."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dockflow.functions.text import file_month
 from dockflow.operators.pages import OK, page_errors, page_snapshots, validate_pages
 from dockflow.plans.ingest import MonthlyBatches, archive_errors, archive_snapshots, parse_members
 from dockflow.settings import Feed
-from dockflow.sources.archives import scan_archives, unzip_files
+from dockflow.sources.archives import ARCHIVE_SUFFIX, unzip_files
+from dockflow.sources.discovery import FolderWatch
+from dockflow.sources.files import FileScan
 from dockflow.storage.scratch import cached, materialize
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
@@ -43,7 +44,8 @@ class ArchiveIngest(StreamJob):
     belongs to this job alone. An archive must get its ``.zip`` name only when it is complete.
 
     Spark's file stream would list the folder in the application and remember every name there.
-    Here each micro-batch has the executors list it, and takes the archives that the ledger lacks.
+    Here a `FolderWatch` tells which folders and months have changed, and only their archives are
+    looked up, in those months of the ledger. A look that finds no change reads no ledger at all.
     """
 
     def __init__(self, spark: SparkSession, folder: str, source: str, feed: Feed = Feed()) -> None:
@@ -53,31 +55,37 @@ class ArchiveIngest(StreamJob):
         self.batches = MonthlyBatches(spark, folder)
         self.ledger = StoredTable(spark, f"{folder}/ledger", F.col("month"))
         self._arrivals = StoredTable(spark, f"{folder}/arrivals")
+        self._watch = FolderWatch(spark, source, ARCHIVE_SUFFIX, f"{folder}/fingerprints")
 
     def polls(self) -> DataFrame:
         """The stream to `start` this job on. Each micro-batch is one look at the folder."""
         return self.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
 
     def process(self, batch: MicroBatch) -> None:
-        archives = scan_archives(self.spark, self.source)
         # The arrivals are stored, so that a repeated batch sees the same files.
         if batch.is_new_to(self._arrivals):
-            arrivals = archives.listing
-            if self.ledger.exists():
-                arrivals = materialize(arrivals.join(self.ledger.read(), "path", "left_anti"))
-                if arrivals.isEmpty():
-                    return
-            self._arrivals.replace(arrivals, notes=batch.stamp)
-        members = unzip_files(replace(archives, listing=self._arrivals.read()))
+            if (changed := self._watch.changed_files()) is None:
+                return
+            self._arrivals.replace(self._marked_if_new(changed), notes=batch.stamp)
+        changed = self._arrivals.read()
+        members = unzip_files(FileScan(self._watch.route, changed.where("is_new")))
         pages = materialize(parse_members(members, self.feed))
         batch.append(archive_snapshots(pages), self.batches.snapshots)
         batch.append(archive_errors(pages), self.batches.errors)
         batch.append(_ledger_entries(pages), self.ledger)
+        self._watch.remember(changed)
 
     def result(self) -> DataFrame:
         """The ledger: each archive's ``path``, ``month``, ``snapshot_rows`` and ``error_rows``."""
         return self.ledger.read()
 
+    def _marked_if_new(self, files: DataFrame) -> DataFrame:
+        if not self.ledger.exists():
+            return files.withColumn("is_new", F.lit(True))
+        months = self.ledger.partitions_of(files.withColumn("month", file_month("path")))
+        recorded = self.ledger.read(months).select("path", F.lit(False).alias("is_new"))
+        return files.join(recorded, "path", "left").fillna({"is_new": True})
+
 
 def _ledger_entries(pages: DataFrame) -> DataFrame:
     return pages.groupBy(F.col("archive").alias("path"), "month").agg(
