@@ -11,6 +11,8 @@ from dockflow.functions.text import null_if_empty
 
 Repairs = Iterable[tuple[str, str]]
 
+_ESCAPED_BACKSLASHES = r"(?<!\\)(?<pairs>(?:\\\\)*?)"
+
 
 def find_payload(html: ColumnOrName, variable: str) -> Column:
     """The single-quoted text assigned to ``variable``, or null if the page has none.
@@ -24,10 +26,16 @@ def find_payload(html: ColumnOrName, variable: str) -> Column:
 
 
 def apply_repairs(payload: ColumnOrName, repairs: Repairs) -> Column:
-    """The payload after the literal replacements, made in the order given."""
+    """The payload after the literal replacements, made in the order given.
+
+    A broken text that begins with a backslash is left alone where that backslash is itself escaped.
+    """
     payload = as_column(payload)
     for broken, fixed in repairs:
-        payload = F.replace(payload, F.lit(broken), F.lit(fixed))
+        if broken.startswith("\\"):
+            payload = F.regexp_replace(payload, _pattern(broken), f"${{pairs}}{re.escape(fixed)}")
+        else:
+            payload = F.replace(payload, F.lit(broken), F.lit(fixed))
     return payload
 
 
@@ -35,6 +43,10 @@ def count_repairs(payload: ColumnOrName, repairs: Repairs) -> Column:
     """How many replacements `apply_repairs` makes; 0 without a payload."""
     count = F.lit(0)
     for broken, fixed in repairs:
-        count += F.regexp_count(payload, F.lit(re.escape(broken)))
+        count += F.regexp_count(payload, F.lit(_pattern(broken)))
         payload = apply_repairs(payload, [(broken, fixed)])
     return F.coalesce(count, F.lit(0))
+
+
+def _pattern(broken: str) -> str:
+    return (_ESCAPED_BACKSLASHES if broken.startswith("\\") else "") + re.escape(broken)
