@@ -12,7 +12,7 @@ import numpy as np
 CRITERIA = ("absolute", "squared")
 
 # Absolute costs are exact. Squared costs carry floating-point error, so near-equal ones tie.
-_RELATIVE_TIE = {"absolute": 0.0, "squared": 1e-9}
+RELATIVE_TIE = {"absolute": 0.0, "squared": 1e-9}
 
 
 class Node(NamedTuple):
@@ -91,12 +91,19 @@ def _best_split(
     running = tally[has_value][:, has_target].cumsum(axis=0)
     whole = running[-1] / (owners[-1] + 1)
     left = running[cuts] - owners[cuts, None] * whole
-    cost = _absolute_cost if criterion == "absolute" else _squared_cost
-    costs = cost(left, targets) + cost(whole - left, targets)
-    best = cuts[np.argmax(costs <= costs.min() * (1 + _RELATIVE_TIE[criterion]))]
+    costs = split_costs(left, whole, targets, criterion)
+    best = cuts[np.argmax(costs <= costs.min() * (1 + RELATIVE_TIE[criterion]))]
     return owners[best], (values[best] + values[best + 1]) / 2
 
 
+def split_costs(
+    left: np.ndarray, whole: np.ndarray, targets: np.ndarray, criterion: str
+) -> np.ndarray:
+    """The cost of each split, from the rows of each target on its ``left`` and in all."""
+    cost = _absolute_cost if criterion == "absolute" else _squared_cost
+    return cost(left, targets) + cost(whole - left, targets)
+
+
 def _absolute_cost(sides: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Summed distance to the median, for each row of target counts.
 

@@ -1,9 +1,11 @@
-"""Regression trees on discrete features, one per station.
+"""Regression trees, one per station or for any other grouping of the rows.
 
-MLlib fits one tree per DataFrame and only by squared error. Here Spark reduces the rows to a
-histogram of feature values and targets, and each station's tree is grown from its histogram. With
-calendar features that is at most 53 x 7 x 24 entries per distinct rental count, however many rows
-went into it, so even one tree for the whole system is grown from a summary.
+MLlib fits one tree per DataFrame, on binned values and only by squared error. Here Spark reduces
+the rows to a histogram of feature values and targets, and the trees are grown from that.
+
+A tree is grown in one task only where the calendar bounds its histogram: a station has one row an
+hour, and calendar features have at most 53 x 7 x 24 entries per distinct rental count. Any other
+tree, such as one for the whole system on rolling sums, is grown by `tree_levels` across tasks.
 """
 
 from collections.abc import Iterator, Sequence
@@ -20,6 +22,8 @@ from pyspark.sql.types import StructType
 
 from dockflow.models.base import ModelSet, complete_rows
 from dockflow.models.tree_growth import CRITERIA, Histogram, grow
+from dockflow.models.tree_levels import grow_by_level
+from dockflow.operators.features import SEASONAL_FEATURES
 
 MAX_DEPTH = 4
 CRITERION = "absolute"
@@ -116,6 +120,11 @@ def grow_nodes(
     features, keys, periods = list(features), list(keys), [before_each] if before_each else []
     columns = [*keys, *periods, *features, target]
     histograms = complete_rows(rows, columns).groupBy(*columns).count()
+    if "uid" not in keys and not set(features) <= set(SEASONAL_FEATURES):
+        if before_each:
+            histograms = _for_later_periods(histograms, keys, before_each)
+        return grow_by_level(histograms, features, target, keys + periods, max_depth, criterion)
+
     bounds = ", ".join(f"`{name}_lo` double, `{name}_hi` double" for name in features)
     summary = "n long, value double, is_leaf boolean"
     node_fields = StructType.fromDDL(f"leaf string, {bounds}, {summary}")
@@ -148,3 +157,12 @@ def leaves_at_depth(nodes: DataFrame, max_depth: Column) -> DataFrame:
     depth = F.length("leaf") - 1
     ends_earlier = F.col("is_leaf") & (depth < max_depth)
     return nodes.where((depth == max_depth) | ends_earlier).drop("is_leaf")
+
+
+def _for_later_periods(histograms: DataFrame, keys: list[str], period: str) -> DataFrame:
+    """Each entry once for every later period that its tree has rows in."""
+    tree = F.struct(F.lit(0), *keys).alias("_tree")
+    periods = histograms.groupBy(tree).agg(F.collect_set(period).alias("_periods"))
+    later = F.filter("_periods", lambda other: other > F.col(period))
+    entries = histograms.select("*", tree).join(periods, "_tree")
+    return entries.withColumn(period, F.explode(later)).select(histograms.columns)

@@ -56,7 +56,8 @@ def parse_page(name, html, mend_apostrophes=False):
         return "extract_json", None, []
     try:
         repaired = payloads[0].replace("Ombrelle\\'a", "Ombrellea")
-        repaired = repaired.replace("\\'", "'") if mend_apostrophes else repaired
+        if mend_apostrophes:
+            repaired = re.sub(r"\\(.)", lambda m: "'" if m[1] == "'" else m[0], repaired)
         regions = json.loads(repaired, parse_int="<<{}>>".format, parse_float="<<{}>>".format) + []
         names = [region["region_info"]["name"] + "" for region in regions]
         places = [{**place} for place in regions[names.index("Test City")]["places"] + []]
@@ -125,7 +126,7 @@ def typed_record(record):
     return tuple((record | counts | {"bike_numbers": tokens}).values())
 
 
-def tree_predictions(train, rows, depth=4, criterion="absolute"):
+def tree_predictions(train, rows, depth=4, criterion="absolute", features=tuple(SEASONAL)):
     """Fit a tree by trying every split on the rows themselves, and predict other rows with it."""
     centre, power = (np.median, 1) if criterion == "absolute" else (np.mean, 2)
 
@@ -149,8 +150,8 @@ def tree_predictions(train, rows, depth=4, criterion="absolute"):
                 result[asked] = predict(x[known], y[known], wanted[asked], depth - 1)
         return result
 
-    x, y = train[SEASONAL].to_numpy(), train["rent_count"].to_numpy()
-    return predict(x, y, rows[SEASONAL].to_numpy(), depth)
+    x, y = train[list(features)].to_numpy(), train["rent_count"].to_numpy()
+    return predict(x, y, rows[list(features)].to_numpy(), depth)
 
 
 def linear_predictions(train, rows, features=tuple(RECENT)):
