@@ -1,4 +1,4 @@
-"""Consecutive numbers within groups that are too large for one task.
+"""Consecutive numbers and neighbours within groups that are too large for one task.
 
 ``row_number`` over a group sorts the whole group in one task. Here a group is cut into ordered
 cells. Rows are numbered within their cell, and each cell learns how many rows come before it from
@@ -6,13 +6,38 @@ a prefix sum over the cell sizes.
 """
 
 from collections.abc import Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+IDS_PER_RANGE = 4096
+
+_MAX_RANGES = 4096
 _COPIES_PER_ARRAY = 1 << 16
 
 
+def id_range(rows: DataFrame, column: str) -> Column:
+    """An expression that cuts ids into ascending ranges, to serve as a level of cells.
+
+    Each range has about `IDS_PER_RANGE` of the distinct ids in these rows, however those are
+    spaced. Only beyond 16 million ids do the ranges grow.
+    """
+    ids = rows.select(column).distinct()
+    ranges = min(ceil(ids.count() / IDS_PER_RANGE), _MAX_RANGES)
+    if ranges <= 1:
+        return F.lit(0)
+    quantiles = F.percentile_approx(column, [n / ranges for n in range(1, ranges)], 20 * ranges)
+    ends = F.lit(ids.agg(quantiles).first()[0])
+
+    def bisect(passed: Column, step: Column) -> Column:
+        beyond = F.get(ends, passed + step - 1) < F.col(column)
+        return F.when(beyond, passed + step).otherwise(passed)
+
+    steps = [1 << bit for bit in reversed(range(ranges.bit_length()))]
+    return F.aggregate(F.lit(steps), F.lit(0), bisect)
+
+
 def cell_offsets(sizes: DataFrame, group: Sequence[str], levels: Sequence[str]) -> DataFrame:
     """The ``offset`` of each cell: the summed ``size`` of the earlier cells of its group.
 
@@ -46,15 +71,42 @@ def with_running_total(
 ) -> DataFrame:
     """Add the summed ``size`` of a group's rows up to and including each, as the column ``name``.
 
-    Rows go by the ``levels`` of `cell_offsets`, and within such a cell by ``order``.
+    Rows go by the ``levels`` of `cell_offsets`, and within such a cell by ``order``. Without levels
+    the group is one cell.
     """
     cell = [*group, *levels]
-    offsets = cell_offsets(rows.groupBy(*cell).agg(F.sum(size).alias("size")), group, levels)
     so_far = Window.partitionBy(*cell).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    if not levels:
+        return rows.withColumn(name, F.sum(size).over(so_far))
+    offsets = cell_offsets(rows.groupBy(*cell).agg(F.sum(size).alias("size")), group, levels)
     total = F.col("offset") + F.sum(size).over(so_far)
     return rows.join(offsets, cell).withColumn(name, total).drop("offset")
 
 
+def with_neighbours(
+    rows: DataFrame,
+    names: Sequence[str],
+    group: Sequence[str],
+    levels: Sequence[str],
+    order: Sequence[str],
+) -> DataFrame:
+    """Add ``previous_<name>`` and ``next_<name>`` of non-null columns, null at a group's ends.
+
+    Rows go as in `with_running_total`. A window over the group sees one row per cell.
+    """
+    cell, shifts = [*group, *levels], {"previous": F.lag, "next": F.lead}
+    in_cell = Window.partitionBy(*cell).orderBy(*order)
+    added = {(side, name): shifts[side](name).over(in_cell) for side in shifts for name in names}
+    if levels:
+        row = F.struct(*dict.fromkeys([*order, *names]))
+        ends = rows.groupBy(*cell).agg(F.max(row).alias("previous"), F.min(row).alias("next"))
+        across = Window.partitionBy(*group).orderBy(*levels)
+        beside = ends.withColumns({side: shifts[side](side).over(across) for side in shifts})
+        added = {key: F.coalesce(inner, F.col(".".join(key))) for key, inner in added.items()}
+        rows = rows.join(beside, cell)
+    return rows.withColumns({"_".join(key): value for key, value in added.items()}).drop(*shifts)
+
+
 def repeat_rows(rows: DataFrame, copies: str, number: str) -> DataFrame:
     """Each row as often as its column ``copies`` says, with a column ``number`` counting from 1.
 

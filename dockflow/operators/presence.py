@@ -11,14 +11,16 @@ Every step from one tick to the next can therefore be followed inside one block,
 more than a block's worth of any bike or station, however often that one is listed.
 """
 
+from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bits import only_slot
 from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import floor_hour, month_key
+from dockflow.operators import numbering
 from dockflow.operators.snapshots import list_tokens, station_listings
 from dockflow.storage.scratch import checkpoint, materialize
 
@@ -28,6 +30,8 @@ TICKS_PER_BLOCK = 60
 # fetches and some 20 MB of slots; beyond it the blocks are joined by a shuffle.
 MAX_BROADCAST_BLOCKS = 6500
 
+_WITNESSES_OF_A_CROWD = 64
+
 
 class Presence:
     """Bike lists, the blocks of their ticks, and the sightings folded by block.
@@ -41,9 +45,13 @@ class Presence:
             ``times`` (the tick of every slot, null where there is nothing to borrow).
     """
 
+    # The columns that say what a block is part of.
+    batch: tuple[str, ...] = ("month",)
+
     def __init__(self, lists: DataFrame, across_months: bool = False) -> None:
         self.lists = lists
-        self.blocks = checkpoint(_tick_blocks(lists, across_months))
+        self.blocks = checkpoint(self._cut_blocks(across_months))
+        self._folding = Observation()
         self._broadcast = self.blocks.count() <= MAX_BROADCAST_BLOCKS
 
     @classmethod
@@ -60,7 +68,7 @@ class Presence:
         """``month``, ``block``, ``slot`` and ``dt`` of the blocks' ``own`` and borrowed ticks."""
         slots = self.blocks.select("*", F.posexplode("times").alias("slot", "dt"))
         own = F.expr("slot BETWEEN 1 AND size").alias("own")
-        return slots.where("dt IS NOT NULL").select("month", "block", "slot", "dt", own)
+        return slots.where("dt IS NOT NULL").select(*self.batch, "block", "slot", "dt", own)
 
     @cached_property
     def ticks(self) -> DataFrame:
@@ -77,7 +85,7 @@ class Presence:
         more numerous tokens fold within a task. Rebalancing splits a hot station.
         """
         distinct_lists = (
-            self.lists.join(self.as_lookup(self.slots), "dt")
+            self._slotted_lists()
             .groupBy("block", "uid", "bike_numbers")
             .agg(F.bit_or(only_slot("slot")).alias("listed"), F.count_if("own").alias("listings"))
         )
@@ -87,6 +95,7 @@ class Presence:
             .groupBy("block", "uid", "token")
             .agg(F.bit_or("listed").alias("listed"), F.sum("listings").alias("listings"))
         )
+        folded = folded.observe(self._folding, F.approx_count_distinct("uid").alias("stations"))
         return materialize(folded.withColumn("bike", parse_id("token")))
 
     @cached_property
@@ -94,25 +103,58 @@ class Presence:
         """The `tokens` that are bikes. A bike spelled in two ways has a row for each."""
         return self.tokens.where("bike IS NOT NULL")
 
-    def hours_with(self, slot_sets: DataFrame) -> DataFrame:
+    @cached_property
+    def observed_slots(self) -> DataFrame:
+        """Per ``block`` and ``uid``, the ``slots`` at which the station was observed."""
+        return self.tokens.groupBy("block", "uid").agg(F.bit_or("listed").alias("slots"))
+
+    @cached_property
+    def station_range(self) -> Column | None:
+        """The range that a ``uid`` is in, or None if the stations are few enough for one task."""
+        tokens = self.tokens
+        few = self._folding.get["stations"] <= numbering.IDS_PER_RANGE
+        return None if few else numbering.id_range(tokens, "uid")
+
+    @cached_property
+    def crowded(self) -> DataFrame | None:
+        """Each ``block`` and ``bike`` that more than a range of stations list, or None if none is.
+
+        A stand-in such as 0 can be in most lists. Being crowded only decides how a bike is worked
+        on, so that is judged from a share of the stations.
+        """
+        if self.station_range is None:
+            return None
+        stride = max(numbering.IDS_PER_RANGE // _WITNESSES_OF_A_CROWD, 1)
+        counts = self.bikes.where(F.xxhash64("uid") % stride == 0).groupBy("block", "bike").count()
+        crowded = materialize(counts.where(F.col("count") * stride > numbering.IDS_PER_RANGE))
+        return None if crowded.isEmpty() else crowded.drop("count")
+
+    def hours_with(self, slot_sets: DataFrame, *keep: str) -> DataFrame:
         """Turn ``block``, ``uid`` and a set of ``slots`` into ``uid`` and their hours ``dt``."""
-        hours = self.ticks.groupBy("block", floor_hour("dt").alias("dt"))
+        hours = self.ticks.groupBy("block", *keep, floor_hour("dt").alias("dt"))
         hours = hours.agg(F.bit_or(only_slot("slot")).alias("in_hour"))
         matches = slot_sets.join(self.as_lookup(hours), "block").where("slots & in_hour <> 0")
-        return matches.select("uid", "dt")
+        return matches.select("uid", "dt", *keep)
+
+    def _cut_blocks(self, across_months: bool) -> DataFrame:
+        ticks = self.lists.select("dt").distinct().withColumn("month", month_key("dt"))
+        # Even across months this orders only the blocks, of which a year has about 900.
+        return cut_into_blocks(ticks, self.batch, () if across_months else self.batch)
+
+    def _slotted_lists(self) -> DataFrame:
+        return self.lists.join(self.as_lookup(self.slots), "dt")
 
 
-def _tick_blocks(lists: DataFrame, across_months: bool) -> DataFrame:
-    ticks = lists.select("dt").distinct().withColumn("month", month_key("dt"))
-    position = F.row_number().over(Window.partitionBy("month").orderBy("dt")) - 1
+def cut_into_blocks(ticks: DataFrame, within: Sequence[str], chained: Sequence[str]) -> DataFrame:
+    """Blocks that lie ``within`` one group of ticks each, and borrow from their ``chained`` one."""
+    position = F.row_number().over(Window.partitionBy(*within).orderBy("dt")) - 1
     blocks = (
         ticks.withColumn("number", F.floor(position / TICKS_PER_BLOCK))
-        .groupBy("month", "number")
+        .groupBy(*within, "number")
         .agg(F.min("dt").alias("block"), F.sort_array(F.collect_list("dt")).alias("own"))
     )
-    # Even across months this orders only the blocks, of which a year has about 900.
-    in_order = Window.partitionBy([] if across_months else ["month"]).orderBy("block")
+    in_order = Window.partitionBy(*chained).orderBy("block")
     before = F.lag(F.element_at("own", -1)).over(in_order)
     after = F.lead("block").over(in_order)
     times = F.concat(F.array(before), "own", F.array(after))
-    return blocks.select("month", "block", F.size("own").alias("size"), times.alias("times"))
+    return blocks.select(*within, "block", F.size("own").alias("size"), times.alias("times"))

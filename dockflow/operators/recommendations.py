@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.numeric import ratio, snap_to_zero
-from dockflow.operators.numbering import cell_offsets
+from dockflow.operators.numbering import id_range, with_running_total
 from dockflow.settings import Thresholds
 from dockflow.storage.scratch import materialize
 
@@ -63,13 +63,12 @@ def delivery_list(flagged: DataFrame) -> DataFrame:
     """The recommended station-days with ``bikes_to_supply`` and their ``priority`` in the day."""
     shortages = flagged.where(F.col("recommendation") == 1)
     shortages = materialize(shortages.select("d", "uid", "unmet_demand", "pct"))
-    shortages = shortages.withColumn("rank", -bikes_needed())
-    sizes = shortages.groupBy("d", "rank").agg(F.count("*").alias("size"))
-    among_equals = F.row_number().over(Window.partitionBy("d", "rank").orderBy("uid"))
-    return shortages.join(cell_offsets(sizes, ["d"], ["rank"]), ["d", "rank"]).select(
+    cells = {"rank": -bikes_needed(), "range": id_range(shortages, "uid")}
+    shortages = shortages.withColumns(cells)
+    return with_running_total(shortages, "priority", F.lit(1), ["d"], [*cells], ["uid"]).select(
         "d",
         "uid",
-        (F.col("offset") + among_equals).cast("int").alias("priority"),
+        F.col("priority").cast("int"),
         "unmet_demand",
         "pct",
         bikes_needed().alias("bikes_to_supply"),

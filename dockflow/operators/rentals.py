@@ -31,7 +31,7 @@ def count_in_observed_hours(presence: Presence, events: DataFrame, **counts: Col
 
     Unless a condition is given for it, ``rent_count`` counts every event.
     """
-    return _count_by_hour(events, presence.hours_with(_observed_slots(presence)), **counts)
+    return _count_by_hour(events, presence.hours_with(presence.observed_slots), **counts)
 
 
 def infer_hourly_rentals(snapshots: DataFrame) -> DataFrame:
@@ -41,7 +41,7 @@ def infer_hourly_rentals(snapshots: DataFrame) -> DataFrame:
     price of missing the departures between one month's last tick and the next one's first.
     """
     presence = Presence.of(snapshots)
-    slots = _observed_slots(presence).unionByName(_slots_with_undocked_bikes(presence))
+    slots = presence.observed_slots.unionByName(_slots_with_undocked_bikes(presence))
     return _count_by_hour(departures(presence), presence.hours_with(slots))
 
 
@@ -85,10 +85,6 @@ def _count_by_hour(events: DataFrame, hours: DataFrame, **counts: Column) -> Dat
     return counted.unionByName(zeros).groupBy("uid", "dt").agg(*sums)
 
 
-def _observed_slots(presence: Presence) -> DataFrame:
-    return presence.tokens.groupBy("block", "uid").agg(F.bit_or("listed").alias("slots"))
-
-
 def _slots_with_undocked_bikes(presence: Presence) -> DataFrame:
     """A bike of the month is undocked wherever a block lacks it, or lacks one of its slots."""
     docked = presence.bikes.groupBy("block", "bike").agg(F.bit_or("listed").alias("listed"))

@@ -50,8 +50,8 @@ def is_late() -> Column:
     return further_apart("dt", "loaded_at", LATE_AFTER)
 
 
-def bike_lists(snapshots: DataFrame) -> DataFrame:
-    """``uid``, ``dt`` and ``bike_numbers`` as text, which is null at an empty station.
+def bike_lists(snapshots: DataFrame, *keep: str) -> DataFrame:
+    """``uid``, ``dt``, any kept columns and ``bike_numbers`` as text, null at an empty station.
 
     Text is the list's most compact form, so it is what gets scanned and shuffled.
     """
@@ -59,16 +59,16 @@ def bike_lists(snapshots: DataFrame) -> DataFrame:
     if dict(snapshots.dtypes)["bike_numbers"] != "string":
         listed = F.array_join(listed, ",")
     timed = snapshots.where(F.col("dt").isNotNull())
-    return timed.select("uid", "dt", null_if_empty(listed).alias("bike_numbers"))
+    return timed.select("uid", "dt", *keep, null_if_empty(listed).alias("bike_numbers"))
 
 
-def station_listings(snapshots: DataFrame) -> DataFrame:
+def station_listings(snapshots: DataFrame, *keep: str) -> DataFrame:
     """The `bike_lists` that say something about a station: it is empty, or has some known bike.
 
     A list of nothing but junk says neither, so that row counts as not observed.
     """
     informative = F.col("bike_numbers").isNull() | has_id_token("bike_numbers")
-    return bike_lists(snapshots).where((F.col("uid") != UNDOCKED) & informative)
+    return bike_lists(snapshots, *keep).where((F.col("uid") != UNDOCKED) & informative)
 
 
 def list_tokens() -> Column:

@@ -4,15 +4,22 @@ A bike's *positions* are the stations that list it, ordered by tick and then by
 `UNDOCKED` at ticks where none does. A *spell* is a run of equal positions at a station. Spells end
 at block boundaries, and a tick at which several stations list the bike is a spell of its own at
 each of them.
+
+The stations that list a bike in a block are normally one window. Those of a crowded bike are worked
+on in ranges of uids, and each range learns what it needs of the others from their summaries.
 """
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bits import first_slot_from, has_slot, without
+from dockflow.operators.numbering import with_neighbours
 from dockflow.operators.presence import Presence
 from dockflow.parallelism import shuffle_by
 from dockflow.schemas import UNDOCKED
+from dockflow.storage.scratch import materialize
+
+_BIKE = ["block", "bike"]
 
 
 def docking_spells(presence: Presence) -> DataFrame:
@@ -24,17 +31,9 @@ def docking_spells(presence: Presence) -> DataFrame:
     lists the bike as well, and ``lowest`` that no station with a lower uid does. ``held_before``
     and ``held_after`` say that some station lists the bike on both sides of that end of the spell.
     """
-    in_order = Window.partitionBy("block", "bike").orderBy("start", "uid")
-    neighbours = {
-        "previous_end": F.lag("end").over(in_order),
-        "previous_station": F.lag("uid").over(in_order),
-        "next_start": F.lead("start").over(in_order),
-        "next_station": F.lead("uid").over(in_order),
-    }
     start, end, size, times = F.col("start"), F.col("end"), F.col("size"), F.col("times")
     runs = (
-        _runs_of_slots(_with_rivals(presence.bikes))
-        .withColumns(neighbours)
+        _runs_with_neighbours(presence)
         .join(presence.as_lookup(presence.blocks), "block")
         .where((end >= 1) & (start <= size))
     )
@@ -42,17 +41,17 @@ def docking_spells(presence: Presence) -> DataFrame:
     first, last = F.greatest(start, F.lit(1)), F.least(end, size)
     previous_uid = (
         F.when(start < 1, F.col("uid"))
-        .when(F.col("previous_end") >= start - 1, F.col("previous_station"))
+        .when(F.col("previous_end") >= start - 1, F.col("previous_uid"))
         .when(times[first - 1].isNotNull(), UNDOCKED)
     )
     next_uid = (
         F.when(end > size, F.col("uid"))
-        .when(F.col("next_start") <= end + 1, F.col("next_station"))
+        .when(F.col("next_start") <= end + 1, F.col("next_uid"))
         .when(times[last + 1].isNotNull(), UNDOCKED)
     )
     next_slot = F.when(F.col("next_start") == last, last).otherwise(last + 1)
     return runs.select(
-        "month",
+        *presence.batch,
         "bike",
         "uid",
         times[first].alias("first_dt"),
@@ -69,20 +68,55 @@ def docking_spells(presence: Presence) -> DataFrame:
     )
 
 
-def _with_rivals(bikes: DataFrame) -> DataFrame:
-    """Per block, bike and station: the slots at which the bike is ``listed`` there, those at which
-    a ``lower`` uid lists it, those at which it is ``shared`` by any two stations, and those from
-    which it is ``held`` on to the next slot by any station.
+def _runs_with_neighbours(presence: Presence) -> DataFrame:
+    def runs(stations: DataFrame, *levels: str) -> DataFrame:
+        cut = _runs_of_slots(stations)
+        return with_neighbours(cut, ["start", "end", "uid"], _BIKE, levels, ["start", "uid"])
+
+    def in_one_window(bikes: DataFrame) -> DataFrame:
+        return runs(_with_rivals(_stations(bikes, _BIKE), _BIKE, "uid"))
+
+    if presence.crowded is None:
+        return in_one_window(presence.bikes)
+    usual, crowded = (presence.bikes.join(presence.crowded, _BIKE, how) for how in ("anti", "semi"))
+    ranged = _with_rivals_by_range(crowded.withColumn("range", presence.station_range))
+    return in_one_window(usual).unionByName(runs(ranged, "start", "range").drop("range"))
+
+
+def _stations(bikes: DataFrame, group: list[str]) -> DataFrame:
+    """Each station as a part for `_with_rivals`."""
+    stations = shuffle_by(bikes, *group).groupBy(*group, "uid")
+    listed = F.bit_or("listed")
+    held = listed.bitwiseAND(F.shiftright(listed, 1))
+    return stations.agg(listed.alias("listed"), F.lit(0).alias("shared"), held.alias("held"))
+
+
+def _with_rivals(parts: DataFrame, group: list[str], order: str) -> DataFrame:
+    """Tell each part of a group, a station or a range of them, about the other parts.
+
+    A part comes with the slots at which it has ``listed`` the bike, those at which that is
+    ``shared`` by two stations, and those from which a station has ``held`` it on to the next slot.
+    The last two become those of the whole group, and ``lower`` is what earlier parts have listed.
     """
-    stations = shuffle_by(bikes, "block", "bike").groupBy("block", "bike", "uid")
-    bikes = stations.agg(F.bit_or("listed").alias("listed"))
-    by_uid = Window.partitionBy("block", "bike").orderBy("uid")
-    lower_uids = by_uid.rowsBetween(Window.unboundedPreceding, -1)
-    all_uids = by_uid.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    lower = F.coalesce(F.bit_or("listed").over(lower_uids), F.lit(0))
-    shared = F.bit_or(F.col("listed").bitwiseAND(F.col("lower"))).over(all_uids)
-    held = F.bit_or(F.col("listed").bitwiseAND(F.shiftright("listed", 1))).over(all_uids)
-    return bikes.withColumn("lower", lower).withColumns({"shared": shared, "held": held})
+    in_order = Window.partitionBy(*group).orderBy(order)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    everyone = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    lower = F.coalesce(F.bit_or("listed").over(earlier), F.lit(0))
+    shared = F.col("listed").bitwiseAND(F.col("lower")).bitwiseOR(F.col("shared"))
+    overall = {"shared": F.bit_or(shared).over(everyone), "held": F.bit_or("held").over(everyone)}
+    return parts.withColumn("lower", lower).withColumns(overall)
+
+
+def _with_rivals_by_range(bikes: DataFrame) -> DataFrame:
+    """`_with_rivals` on two levels: the stations of each ``range``, and the ranges of each bike."""
+    cell = [*_BIKE, "range"]
+    stations = materialize(_with_rivals(_stations(bikes, cell), cell, "uid"))
+    summary = (F.bit_or(name).alias(name) for name in ("listed", "shared", "held"))
+    ranges = _with_rivals(stations.groupBy(*cell).agg(*summary), _BIKE, "range")
+    ranges = ranges.select(*cell, "shared", "held", F.col("lower").alias("before"))
+    lower = F.col("lower").bitwiseOR(F.col("before"))
+    stations = stations.drop("shared", "held").join(ranges, cell)
+    return stations.withColumn("lower", lower).drop("before")
 
 
 def _runs_of_slots(bikes: DataFrame) -> DataFrame:
@@ -100,10 +134,7 @@ def _runs_of_slots(bikes: DataFrame) -> DataFrame:
         edges.withColumn("start", F.explode(candidates))
         .where(has_slot("starts", "start"))
         .select(
-            "block",
-            "bike",
-            "uid",
-            "held",
+            *bikes.drop("listed", "shared", "lower").columns,
             "start",
             first_slot_from("ends", "start").alias("end"),
             has_slot("shared", "start").alias("contested"),

@@ -10,7 +10,12 @@ from pyspark.sql import functions as F
 from dockflow.functions.bits import has_slot, only_slot, without
 from dockflow.functions.text import parse_id
 from dockflow.functions.wallclock import month_key
-from dockflow.operators.numbering import cell_offsets, repeat_rows
+from dockflow.operators.numbering import (
+    cell_offsets,
+    repeat_rows,
+    with_neighbours,
+    with_running_total,
+)
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import bike_lists, list_tokens, unpack_bikes
 from dockflow.schemas import UNDOCKED
@@ -54,11 +59,7 @@ def ordered_positions(presence: Presence) -> DataFrame:
     cell = F.when(is_bike, F.col("block")).otherwise(F.col("dt")).alias("cell")
     positions = unpack_bikes(listed).unionByName(unlisted).select(rank, cell, "dt", "uid", "copies")
 
-    in_cell = Window.partitionBy("rank", "cell").orderBy("dt", "uid")
-    so_far = in_cell.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ordered = positions.withColumns(
-        {"upto": F.sum("copies").over(so_far), "next_uid": F.lead("uid").over(in_cell)}
-    )
+    ordered = _ordered_in_cells(positions, presence)
     rows = repeat_rows(ordered.join(_timeline_cells(presence), ["rank", "cell"]), "copies", "copy")
     copies_left = F.col("copies") - F.col("copy")
     next_uid = F.when(copies_left > 0, F.col("uid")).otherwise(F.coalesce("next_uid", "uid_after"))
@@ -72,6 +73,30 @@ def ordered_positions(presence: Presence) -> DataFrame:
     )
 
 
+def _ordered_in_cells(positions: DataFrame, presence: Presence) -> DataFrame:
+    """Add the copies of a cell ``upto`` each position, and the ``next_uid`` in it.
+
+    The cells that grow with the network, those of crowded bikes and of placeholders, are cut
+    further by tick and range of stations.
+    """
+    cell, order = ["rank", "cell"], ["dt", "uid"]
+
+    def ordered(rows: DataFrame, *levels: str) -> DataFrame:
+        counted = with_running_total(rows, "upto", F.col("copies"), cell, levels, order)
+        return with_neighbours(counted, ["uid"], cell, levels, order)
+
+    if presence.station_range is None:
+        return ordered(positions)
+    is_large = F.col("rank") == _PLACEHOLDER_RANK
+    if presence.crowded is not None:
+        crowded = presence.crowded.select("bike", "block", F.lit(True)).toDF(*cell, "crowded")
+        positions = positions.join(crowded, cell, "left")
+        is_large |= F.col("crowded").isNotNull()
+    large = materialize(positions.where(is_large).withColumn("range", presence.station_range))
+    in_ranges = ordered(large, "dt", "range").drop("range")
+    return ordered(positions.where(~is_large)).unionByName(in_ranges)
+
+
 def _timeline_cells(presence: Presence) -> DataFrame:
     """Each cell's ``offset`` in its month, and the ``uid_after`` it, from the folded sightings."""
     first_uid = F.min(F.when(has_slot("listed", F.lit(1)), F.col("uid")))
