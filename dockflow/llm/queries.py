@@ -105,13 +105,19 @@ def quality_scores(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
-    """How much of each document lies in 400-byte strings that repeat, and what remains."""
-    return remove_repeats(_documents(spark, tables)).select(
+    """How much of each document lies in 400-byte strings that repeat, and what remains.
+
+    Fifty words are mostly fewer bytes than that, so the words in repeated runs of fifty are counted
+    as well.
+    """
+    words = F.aggregate("passages", F.lit(0).cast("long"), lambda n, s: n + s["end"] - s["start"])
+    return remove_repeats(_scan(spark, tables), passage_words=50).select(
         "doc_id",
         "n_bytes",
         (F.col("n_bytes") - F.length("remaining")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("remaining", 256).alias("kept_sha256"),
+        words.alias("n_repeated_words"),
     )
 
 

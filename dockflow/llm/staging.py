@@ -1,7 +1,9 @@
 """Intermediate tables of corpus jobs, kept in the shared folder so that they outlive executors."""
 
-from collections.abc import Iterator, Mapping
+from collections import Counter
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from threading import Lock
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from dockflow.storage.folders import glob_literal
 from dockflow.storage.scratch import new_folder
 
+# Neither setting changes a result, so a job that runs beside a write is not harmed by them.
 _WHILE_WRITING = {
     # Once a table is written nothing can need the shuffles that led to it, and they are about as
     # large as the corpus. Spark would otherwise keep them until a garbage collection.
@@ -17,34 +20,51 @@ _WHILE_WRITING = {
     "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
 }
 
+_lock = Lock()
+_writes_under_way: Counter[SparkSession] = Counter()
+_usual_settings: dict[SparkSession, dict[str, str]] = {}
 
-def stage(rows: DataFrame) -> DataFrame:
+
+def stage(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Compute a frame once, cut its lineage and free the disk that its shuffles took."""
     reader = rows.sparkSession.read.schema(rows.schema)
-    return reader.parquet(glob_literal(write_staged(rows)))
+    return reader.parquet(glob_literal(write_staged(rows, folder)))
 
 
 def write_staged(rows: DataFrame, folder: str | None = None) -> str:
     """Write a frame as Parquet to a new path in ``folder`` or the shared one, and return it."""
     path = _new_path(rows.sparkSession, folder)
-    with _settings(rows.sparkSession, _WHILE_WRITING):
+    with _writing(rows.sparkSession):
         rows.write.parquet(path, compression="zstd")
     return path
 
 
-def write_sharded(rows: DataFrame, key: str, shards: int, folder: str | None = None) -> str:
-    """Like `write_staged`, in sorted buckets. Rows grouped by the key give one file each."""
+def write_sharded(
+    rows: DataFrame,
+    key: Sequence[str],
+    shards: int,
+    folder: str | None = None,
+    placed: bool = False,
+) -> str:
+    """Like `write_staged`, in buckets of one sorted file each.
+
+    Args:
+        placed: Whether each partition is one bucket already, as after a join of sharded tables.
+    """
     spark, path = rows.sparkSession, _new_path(rows.sparkSession, folder)
-    settings = _WHILE_WRITING | {"spark.sql.shuffle.partitions": str(shards)}
-    with _settings(spark, settings), _passing_table(spark) as name:
-        writer = rows.write.bucketBy(shards, key).sortBy(key)
+    rows = rows if placed else rows.repartition(shards, *key)
+    with _writing(spark), _passing_table(spark) as name:
+        writer = rows.write.bucketBy(shards, *key).sortBy(*key)
         writer.saveAsTable(name, "parquet", path=path, compression="zstd")
     return path
 
 
-def read_sharded(spark: SparkSession, path: str, schema: str, key: str, shards: int) -> DataFrame:
+def read_sharded(
+    spark: SparkSession, path: str, schema: str, key: Sequence[str], shards: int
+) -> DataFrame:
     """What `write_sharded` wrote, such that a join on the key needs no shuffle."""
-    layout = f"CLUSTERED BY ({key}) SORTED BY ({key}) INTO {shards} BUCKETS"
+    columns = ", ".join(key)
+    layout = f"CLUSTERED BY ({columns}) SORTED BY ({columns}) INTO {shards} BUCKETS"
     with _passing_table(spark) as name:
         statement = f"CREATE TABLE {name} ({schema}) USING parquet {layout} LOCATION {{path}}"
         spark.sql(statement, path=path)
@@ -66,12 +86,24 @@ def _passing_table(spark: SparkSession) -> Iterator[str]:
 
 
 @contextmanager
-def _settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    before = {name: spark.conf.get(name) for name in settings}
+def _writing(spark: SparkSession) -> Iterator[None]:
+    """The first of several overlapping writes changes the settings, and the last restores them."""
+    with _lock:
+        if not _writes_under_way[spark]:
+            _usual_settings[spark] = _exchange_settings(spark, _WHILE_WRITING)
+        _writes_under_way[spark] += 1
     try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
         yield
     finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
+        with _lock:
+            _writes_under_way[spark] -= 1
+            if not _writes_under_way[spark]:
+                del _writes_under_way[spark]
+                _exchange_settings(spark, _usual_settings.pop(spark))
+
+
+def _exchange_settings(spark: SparkSession, settings: dict[str, str]) -> dict[str, str]:
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    return before

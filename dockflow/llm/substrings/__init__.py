@@ -2,5 +2,5 @@
 
 `sampling` chooses the suffixes to index, `index` keeps the family and scans new batches against it,
 `extension` measures how far the matching suffixes agree, and `removal` is the job that cuts the
-repeats out of the texts.
+repeats out of the texts. With `units`, the same index also finds repeated runs of words.
 """

@@ -15,6 +15,7 @@ from dockflow.llm.documents import KEY
 from dockflow.llm.kernels import arrays
 from dockflow.llm.staging import stage
 from dockflow.llm.substrings.sampling import HEAD_BYTES
+from dockflow.llm.substrings.units import spelled
 from dockflow.parallelism import join_by_hot_id
 
 # A head with more different stretches than this is not given to one task.
@@ -25,9 +26,12 @@ _SPANS = "doc_id long, text_hash int, start int, end int"
 
 
 def repeated_spans(
-    suffixes: DataFrame, texts: DataFrame, window: int, max_group: int = MAX_GROUP
+    suffixes: DataFrame, texts: DataFrame, window: int, unit: int, max_group: int = MAX_GROUP
 ) -> DataFrame:
-    """Spans, possibly overlapping, that cover exactly the windows that also start elsewhere."""
+    """Spans, possibly overlapping, that cover exactly the windows that also start elsewhere.
+
+    Spans and windows are measured in the bytes that spell the texts in this ``unit``.
+    """
     names = F.xxhash64("head").alias("group"), F.xxhash64("head", "digest").alias("stretch")
     suffixes = stage(suffixes.select(*names, *_PLACE))
     summary = F.count("*").alias("copies"), F.min(F.struct(*_PLACE)).alias("first")
@@ -39,15 +43,15 @@ def repeated_spans(
     summary = F.count("*").alias("size"), F.min("copies").alias("rarest")
     undecided = stretches.groupBy("group").agg(*summary).where("size > 1 AND rarest = 1")
     places = join_by_hot_id(stretches, undecided, "group").select("group", "size", "first.*")
-    variants = stage(_with_bytes(places, texts))
+    variants = stage(_with_bytes(places, texts, unit))
     small = F.col("size") <= max_group
     regrouped = stage(_split_crowds(variants.where(~small), window))
-    partial = _compare_groups(variants.unionByName(regrouped).where(small), window)
+    partial = _compare_groups(variants.unionByName(regrouped).where(small), window, unit)
     crowded = regrouped.where(~small).dropDuplicates([*KEY, "start"])
-    return whole.unionByName(partial).unionByName(_count_windows(crowded, window))
+    return whole.unionByName(partial).unionByName(_count_windows(crowded, window, unit))
 
 
-def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
+def _with_bytes(places: DataFrame, texts: DataFrame, unit: int) -> DataFrame:
     """Give each stretch its ``text``. A document is copied once, however many it has."""
     wanted = F.collect_list(F.struct("group", "size", "start", "lead", "length")).alias("wanted")
 
@@ -55,7 +59,7 @@ def _with_bytes(places: DataFrame, texts: DataFrame) -> DataFrame:
         for slab in arrays.slabs(batches):
             rows = arrays.row_numbers(slab["wanted"].offsets.to_numpy())
             *fields, lengths = slab["wanted"].flatten().flatten()
-            whole = slab["text"].to_pylist()
+            whole = spelled(slab["text"], unit)
             spans = zip(rows.tolist(), fields[2].to_pylist(), lengths.to_pylist())
             parts = [whole[row][start : start + length] for row, start, length in spans]
             columns = [*slab.select(KEY).take(rows).columns, *fields, parts]
@@ -81,14 +85,14 @@ def _split_crowds(variants: DataFrame, window: int) -> DataFrame:
     return join_by_hot_id(members, sizes, "group")
 
 
-def _compare_groups(variants: DataFrame, window: int) -> DataFrame:
+def _compare_groups(variants: DataFrame, window: int, unit: int) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in arrays.whole_groups(batches, "group"):
             groups = arrays.row_numbers(arrays.run_bounds(batch["group"].to_numpy()))
             stretches = list(zip(batch["text"].to_pylist(), batch["lead"].to_pylist()))
             before = _Side([text[:lead][::-1] for text, lead in stretches], groups, window)
             after = _Side([text[lead:] for text, lead in stretches], groups, window)
-            back, ahead = _reach(before, after, window)
+            back, ahead = _reach(before, after, window, unit)
             anchors = batch["start"].to_numpy() + batch["lead"].to_numpy()
             columns = [*batch.select(KEY).columns, anchors - back, anchors + ahead]
             yield pa.record_batch(columns, names=[*KEY, "start", "end"]).filter(ahead > 0)
@@ -117,11 +121,11 @@ class _Side:
         return np.cumsum(self._common < depth)[self._ranks[rows]]
 
 
-def _reach(before: _Side, after: _Side, window: int) -> tuple[np.ndarray, np.ndarray]:
+def _reach(before: _Side, after: _Side, window: int, unit: int) -> tuple[np.ndarray, np.ndarray]:
     """How far back and ahead of each anchor its repeated windows reach, or 0 if it has none."""
     count = len(before.longest_match)
     back, ahead = np.zeros((2, count), np.int32)
-    for lead in range(window - HEAD_BYTES + 1):
+    for lead in range(0, window - HEAD_BYTES + 1, unit):
         rest = window - lead
         rows = np.flatnonzero((before.longest_match >= lead) & (after.longest_match >= rest))
         windows = before.classes(rows, lead) * (count + 1) + after.classes(rows, rest)
@@ -131,9 +135,9 @@ def _reach(before: _Side, after: _Side, window: int) -> tuple[np.ndarray, np.nda
     return back, ahead
 
 
-def _count_windows(variants: DataFrame, window: int) -> DataFrame:
+def _count_windows(variants: DataFrame, window: int, unit: int) -> DataFrame:
     """The way for groups that stay crowded: count each window by its digest, over all tasks."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("text") - window))
+    offsets = F.explode(F.sequence(F.lit(0), F.length("text") - window, F.lit(unit)))
     content = F.substring("text", F.col("offset") + 1, F.lit(window))
     windows = variants.withColumn("offset", offsets).select(
         *KEY,

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from dockflow.llm.documents import bytes_of
 from dockflow.llm.staging import read_sharded, stage, write_sharded, write_staged
 from dockflow.llm.substrings.sampling import HEAD_BYTES, SUFFIX_SCHEMA, sampled_suffixes
+from dockflow.llm.substrings.units import Unit
 from dockflow.storage.folders import Folder, glob_literal
 
 WINDOW = 400
@@ -48,7 +49,8 @@ class SuffixIndex:
 
     Attributes:
         shards: The sorted files of each level, and so the tasks of a scan.
-        window: The length in bytes of the repeats to find.
+        window: The length of the repeats to find.
+        unit: The `Unit` of that length. Between words, white space does not matter.
         levels: The family, largest first.
         matches: Per batch, a table of the new and old suffixes that it found to share a head.
         folder: Where the index is kept for later jobs; see `kept_at`. Without one, its tables are
@@ -57,34 +59,48 @@ class SuffixIndex:
 
     shards: int
     window: int = WINDOW
+    unit: int = Unit.BYTE
     levels: tuple[Level, ...] = ()
     matches: tuple[str, ...] = ()
     folder: str | None = None
 
     def __post_init__(self) -> None:
-        if not HEAD_BYTES <= self.window <= 1 << 16:
-            raise ValueError(f"window must be between {HEAD_BYTES} and {1 << 16} bytes")
+        shortest, longest = HEAD_BYTES // self.unit, (1 << 16) // self.unit
+        if not shortest <= self.window <= longest:
+            raise ValueError(f"window must be between {shortest} and {longest}")
 
     @classmethod
     def kept_at(
-        cls, spark: SparkSession, folder: str, shards: int, window: int = WINDOW
+        cls, spark: SparkSession, folder: str, shards: int, **settings: int
     ) -> "SuffixIndex":
         """The index in a folder after its last finished batch, or an empty one to be kept there."""
         files, batches = Folder(spark, folder), 0
+        empty = cls(shards, folder=files.uri, **settings)
         while files.has(_state_file(batches + 1)):
             batches += 1
         if batches == 0:
-            return cls(shards, window, folder=files.uri)
-        state = json.loads(files.read_text(_state_file(batches)))
-        if (state["shards"], state["window"]) != (shards, window):
-            raise ValueError(f"{folder} has shards={state['shards']} and window={state['window']}")
-        levels = tuple(map(Level._make, state["levels"]))
-        return cls(shards, window, levels, tuple(state["matches"]), files.uri)
-
-    def add(self, docs: DataFrame) -> "SuffixIndex":
-        """The index with one more batch of documents. Earlier texts are not read."""
-        spark = docs.sparkSession
-        suffixes = stage(sampled_suffixes(bytes_of(docs), self.window))
+            return empty
+        kept = cls(**json.loads(files.read_text(_state_file(batches))))
+        if (kept.shards, kept.window, kept.unit) != (shards, empty.window, empty.unit):
+            layout = f"shards={kept.shards}, window={kept.window} and unit={kept.unit}"
+            raise ValueError(f"{folder} has {layout}")
+        levels = tuple(map(Level._make, kept.levels))
+        return replace(empty, levels=levels, matches=tuple(kept.matches))
+
+    def add(self, docs: DataFrame, batches: int = 1) -> "SuffixIndex":
+        """The index with more documents, read once and added in batches by hash of the id.
+
+        Earlier texts are not read.
+        """
+        if batches < 1:
+            raise ValueError("batches must be at least 1")
+        suffixes = stage(sampled_suffixes(bytes_of(docs), self.window * self.unit, self.unit))
+        number = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
+        parts = (suffixes.where(number == batch) for batch in range(batches))
+        return reduce(SuffixIndex._with_batch, parts, self)
+
+    def _with_batch(self, suffixes: DataFrame) -> "SuffixIndex":
+        spark = suffixes.sparkSession
         details = (F.min(name).alias(name) for name in _DETAILS)
         new = self._write(suffixes.groupBy("head").agg(*details, F.count("*").alias("count")))
 
@@ -117,17 +133,19 @@ class SuffixIndex:
     def _merge(self, spark: SparkSession, new: Level, old: Level) -> Level:
         either = (F.coalesce(f"new.{n}", f"old.{n}").alias(n) for n in ("head", *_DETAILS))
         count = (F.zeroifnull("new.count") + F.zeroifnull("old.count")).alias("count")
-        return self._write(self._side_by_side(spark, new, old, "full").select(*either, count))
+        merged = self._side_by_side(spark, new, old, "full").select(*either, count)
+        return self._write(merged, placed=True)
 
     def _side_by_side(self, spark: SparkSession, new: Level, old: Level, how: str) -> DataFrame:
         older = self._read(spark, old).hint("merge").alias("old")
         return self._read(spark, new).alias("new").join(older, F.expr("new.head = old.head"), how)
 
     def _read(self, spark: SparkSession, level: Level) -> DataFrame:
-        return read_sharded(spark, level.path, f"{SUFFIX_SCHEMA}, count long", "head", self.shards)
+        schema = f"{SUFFIX_SCHEMA}, count long"
+        return read_sharded(spark, level.path, schema, ["head"], self.shards)
 
-    def _write(self, heads: DataFrame) -> Level:
-        path = write_sharded(heads, "head", self.shards, self.folder)
+    def _write(self, heads: DataFrame, placed: bool = False) -> Level:
+        path = write_sharded(heads, ["head"], self.shards, self.folder, placed)
         return Level(path, self._read(heads.sparkSession, Level(path, 0)).count())
 
 

@@ -1,7 +1,12 @@
-"""Cuts every long repeated byte string out of the texts."""
+"""Cuts every long repeated byte string out of the texts.
+
+The texts are shuffled once, into buckets by their key. Whatever needs them later, to compare
+stretches or to cut spans, is brought to those buckets.
+"""
 
 from collections.abc import Iterator
 from itertools import pairwise
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -10,26 +15,33 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import KEY, bytes_of
 from dockflow.llm.kernels import arrays
-from dockflow.llm.staging import stage
+from dockflow.llm.staging import read_sharded, stage, write_sharded
 from dockflow.llm.substrings.extension import MAX_GROUP, repeated_spans
 from dockflow.llm.substrings.index import WINDOW, SuffixIndex
+from dockflow.llm.substrings.units import Unit
+
+# The text that a bucket of the corpus and a shard of its index stand for.
+SHARD_BYTES = 256 << 20
 
 _SPAN_LIST = pa.list_(pa.struct({"start": pa.int64(), "end": pa.int64()}))
-_RESULT = """doc_id long, text_hash int, n_bytes long, removed array<struct<start long, end long>>,
-    remaining binary"""
 
 
-def remove_repeats(docs: DataFrame, window: int = WINDOW, batches: int = 3) -> DataFrame:
-    """Index a whole corpus, in some batches by hash of the id, and apply `cut_repeats` to it.
+def remove_repeats(
+    docs: DataFrame, window: int = WINDOW, batches: int = 3, passage_words: int | None = None
+) -> DataFrame:
+    """Index a whole corpus in some batches, which change no result, and `cut_repeats` out of it.
 
-    The result does not depend on the number of batches.
+    Args:
+        passage_words: Also report, as ``passages``, the maximal spans of words that lie in a run of
+            this many which starts elsewhere too. That shows the repeats that are too short to be
+            cut or that differ in white space. Spans count words, from 0.
     """
-    if batches < 1:
-        raise ValueError("batches must be at least 1")
-    index = SuffixIndex(int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), window)
-    for batch in range(batches):
-        index = index.add(docs.where(F.pmod(F.xxhash64("doc_id"), F.lit(batches)) == batch))
-    return cut_repeats(docs, index)
+    texts, shards = _in_buckets(docs)
+    indexes = {"removed": SuffixIndex(shards, window)}
+    if passage_words is not None:
+        indexes["passages"] = SuffixIndex(shards, passage_words, Unit.WORD)
+    filled = {name: index.add(texts, batches) for name, index in indexes.items()}
+    return _cut(texts, filled, MAX_GROUP)
 
 
 def cut_repeats(docs: DataFrame, index: SuffixIndex, max_group: int = MAX_GROUP) -> DataFrame:
@@ -37,33 +49,60 @@ def cut_repeats(docs: DataFrame, index: SuffixIndex, max_group: int = MAX_GROUP)
 
     Texts are UTF-8 bytes. The other place may be in the same document and may overlap, but a window
     never spans two documents. Every occurrence goes, so there are no ties. Rows that repeat an id
-    and text are one document, which does not repeat itself.
+    and text are one document, which does not repeat itself. A task needs about 15 times the longest
+    text in memory.
 
     Returns:
         Per document: its key, ``n_bytes``, the maximal ``removed`` spans in order (end exclusive)
         and the ``remaining`` bytes. A cut can fall inside a character.
     """
-    texts = bytes_of(docs).dropDuplicates(KEY)
-    suffixes = index.matching_suffixes(docs.sparkSession)
-    spans = stage(repeated_spans(suffixes, texts, index.window, max_group))
-    in_order = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")
-    return texts.join(spans.groupBy(*KEY).agg(in_order), KEY, "left").mapInArrow(_cut, _RESULT)
-
-
-def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for slab in arrays.slabs(batches):
-        texts = slab["text"].to_pylist()
-        starts, ends = (field.to_numpy() for field in slab["spans"].flatten().flatten())
-        bounds = arrays.bounds_of(slab["spans"].value_lengths().fill_null(0).to_numpy())
-        removed = [_merge(starts[first:end], ends[first:end]) for first, end in pairwise(bounds)]
-        columns = {
-            "doc_id": slab["doc_id"],
-            "text_hash": slab["text_hash"],
-            "n_bytes": [len(text) for text in texts],
-            "removed": pa.array(removed, _SPAN_LIST),
-            "remaining": [_without(text, spans) for text, spans in zip(texts, removed)],
-        }
-        yield pa.record_batch(columns)
+    if index.unit != Unit.BYTE:
+        raise ValueError("cutting needs an index of bytes")
+    return _cut(_in_buckets(docs)[0], {"removed": index}, max_group)
+
+
+def _in_buckets(docs: DataFrame) -> tuple[DataFrame, int]:
+    """One row for each document, and the number of buckets, which grows with the corpus."""
+    spark, texts = docs.sparkSession, bytes_of(docs)
+    keys = texts.groupBy(*KEY).agg(F.max(F.length("text")).alias("size"), F.count("*").alias("n"))
+    size, repeated = keys.agg(F.zeroifnull(F.sum("size")), F.some(F.col("n") > 1)).first()
+    least = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    most = int(spark.conf.get("spark.sql.sources.bucketing.maxBuckets"))
+    shards = min(max(ceil(size / SHARD_BYTES), least), most)
+    path = write_sharded(texts.dropDuplicates(KEY) if repeated else texts, KEY, shards)
+    return read_sharded(spark, path, "doc_id long, text_hash int, text binary", KEY, shards), shards
+
+
+def _cut(texts: DataFrame, indexes: dict[str, SuffixIndex], max_group: int) -> DataFrame:
+    """Give each text the spans that each index finds, and take out those named ``removed``."""
+    marked, names = texts, list(indexes)
+    for name, index in indexes.items():
+        suffixes, unit = index.matching_suffixes(texts.sparkSession), int(index.unit)
+        spans = stage(repeated_spans(suffixes, texts, index.window * unit, unit, max_group))
+        span = F.struct(*(F.expr(f"{side} DIV {unit}").alias(side) for side in ("start", "end")))
+        in_order = F.sort_array(F.collect_list(span)).alias(name)
+        marked = marked.join(spans.groupBy(*KEY).agg(in_order), KEY, "left")
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for slab in arrays.slabs(batches):
+            texts, spans = slab["text"].to_pylist(), {name: _merged(slab[name]) for name in names}
+            columns = {
+                **{name: slab[name] for name in KEY},
+                "n_bytes": [len(text) for text in texts],
+                **{name: pa.array(spans[name], _SPAN_LIST) for name in names},
+                "remaining": list(map(_without, texts, spans["removed"])),
+            }
+            yield pa.record_batch(columns)
+
+    lists = ", ".join(f"{name} array<struct<start long, end long>>" for name in names)
+    schema = f"doc_id long, text_hash int, n_bytes long, {lists}, remaining binary"
+    return marked.mapInArrow(cut, schema)
+
+
+def _merged(lists: pa.Array) -> list[list[tuple[int, int]]]:
+    starts, ends = (field.to_numpy() for field in lists.flatten().flatten())
+    bounds = arrays.bounds_of(lists.value_lengths().fill_null(0).to_numpy())
+    return [_merge(starts[first:end], ends[first:end]) for first, end in pairwise(bounds)]
 
 
 def _merge(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 
 from dockflow.llm.kernels import arrays
 from dockflow.llm.kernels.words import GOLDEN, eight_bytes
+from dockflow.llm.substrings.units import Unit, spelled
 
 HEAD_BYTES = 32
 
@@ -31,16 +32,16 @@ _POSITION = np.uint64((1 << 24) - 1)
 _LAST_RESORT = np.uint64(1 << 63)
 
 
-def sampled_suffixes(texts: DataFrame, window: int) -> DataFrame:
-    """The anchored suffixes of binary texts, in `SUFFIX_SCHEMA`."""
+def sampled_suffixes(texts: DataFrame, window: int, unit: int) -> DataFrame:
+    """The anchored suffixes of binary texts that are spelled in a `Unit`, in `SUFFIX_SCHEMA`."""
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for slab in arrays.slabs(batches):
             found = [
                 (row, *suffix)
-                for row, text in enumerate(slab["text"].to_pylist())
+                for row, text in enumerate(spelled(slab["text"], unit))
                 for first in range(0, len(text) - window + 1, _WINDOWS_AT_ONCE)
-                for suffix in _suffixes(text, first, window)
+                for suffix in _suffixes(text, first, window, unit)
             ]
             if not found:
                 continue
@@ -53,31 +54,34 @@ def sampled_suffixes(texts: DataFrame, window: int) -> DataFrame:
     return texts.mapInArrow(sample, SUFFIX_SCHEMA)
 
 
-def anchors_of_windows(text: bytes, window: int) -> np.ndarray:
-    """For each window, the leftmost position of the lowest rank whose head lies inside it."""
-    count = len(text) - HEAD_BYTES + 1
-    hashes = (eight_bytes(text) * GOLDEN) >> np.uint64(1)
+def anchors_of_windows(text: bytes, window: int, unit: int = Unit.BYTE) -> np.ndarray:
+    """For each window, the leftmost position of the lowest rank whose head lies inside it.
+
+    Both windows and heads start only where a unit does.
+    """
+    count = (len(text) - HEAD_BYTES) // unit + 1
+    hashes = (eight_bytes(text)[::unit] * GOLDEN) >> np.uint64(1)
     ranks = hashes[:count] & ~_POSITION | np.arange(count, dtype=np.uint64)
 
     # A word that is repeated over and over would attract an anchor each time, so it ranks last.
     short = (hashes >> np.uint64(47)).astype(np.uint16)
-    following = np.ndarray((HEAD_BYTES - 8, count), np.uint16, short, 2, strides=(2, 2))
+    following = np.ndarray(((HEAD_BYTES - 8) // unit, count), np.uint16, short, 2, strides=(2, 2))
     ranks[(following == short[:count]).any(axis=0)] |= _LAST_RESORT
 
-    covered, candidates = 1, window - HEAD_BYTES + 1
+    covered, candidates = 1, (window - HEAD_BYTES) // unit + 1
     while covered < candidates:
         step = min(covered, candidates - covered)
         ranks = np.minimum(ranks[:-step], ranks[step:])
         covered += step
-    return (ranks & _POSITION).view(np.int64)
+    return (ranks & _POSITION).view(np.int64) * unit
 
 
-def _suffixes(whole_text: bytes, first: int, window: int) -> Iterator[tuple]:
+def _suffixes(whole_text: bytes, first: int, window: int, unit: int) -> Iterator[tuple]:
     """Head, digest, start, length and lead for one portion of a text's windows."""
-    text = whole_text[first : first + _WINDOWS_AT_ONCE + window - 1]
-    anchors = anchors_of_windows(text, window)
+    text = whole_text[first : first + _WINDOWS_AT_ONCE + window - unit]
+    anchors = anchors_of_windows(text, window, unit)
     runs = arrays.run_bounds(anchors)
-    starts, ends = runs[:-1].tolist(), (runs[1:] + window - 1).tolist()
+    starts, ends = (runs[:-1] * unit).tolist(), ((runs[1:] - 1) * unit + window).tolist()
     digests = [xxhash.xxh3_64_intdigest(text[start:end]) for start, end in zip(starts, ends)]
     covered = 0
     for n, anchor in enumerate(anchors[runs[:-1]].tolist()):
@@ -87,4 +91,7 @@ def _suffixes(whole_text: bytes, first: int, window: int) -> Iterator[tuple]:
             continue
         start, covered = starts[n], ends[n]
         head = text[anchor : anchor + HEAD_BYTES]
+        if unit == Unit.WORD:
+            # Hashed words have no order to keep, so one hash stands for all those of a head.
+            head = xxhash.xxh3_64_digest(head)
         yield head, digests[n], first + start, covered - start, anchor - start

@@ -4,7 +4,9 @@ import math
 import re
 from collections import Counter, defaultdict
 from hashlib import sha256
-from itertools import combinations
+from itertools import combinations, pairwise
+
+import zstandard
 
 
 def words_of(text: str | None, lower: bool = False) -> list[bytes]:
@@ -67,6 +69,24 @@ def water_filled(sizes: dict, weights: dict, budget: float, epochs: int) -> dict
         capped |= {source: epochs * sizes[source] for source in above}
 
 
+def sum_of_squares_windows(sizes: list[int], window: int) -> tuple[list[list], list[list]]:
+    """The numbers of the pieces in each full window, in order of closing, and in each open one."""
+    waiting, full = {}, []
+    for number, size in enumerate(sizes):
+
+        def growth(level: int) -> int:
+            leaves, joins = len(waiting.get(level, ())), len(waiting.get(level + size, ()))
+            shrinks = (leaves - 1) ** 2 - leaves**2 if level else 0
+            return shrinks + ((joins + 1) ** 2 - joins**2 if level + size < window else 0)
+
+        level = min(sorted((n for n in [0, *waiting] if n + size <= window))[::-1], key=growth)
+        contents = [*(waiting[level].pop(0) if level else ()), number]
+        if level and not waiting[level]:
+            del waiting[level]
+        (full if level + size == window else waiting.setdefault(level + size, [])).append(contents)
+    return full, [contents for windows in waiting.values() for contents in windows]
+
+
 def quality_counts(text: str | None) -> tuple:
     words = words_of(text)
     lines = [line for line in (text or "").split("\n") if words_of(line)]
@@ -78,6 +98,27 @@ def quality_counts(text: str | None) -> tuple:
     return len(words), characters, symbols, len(lines) - len(set(lines)), len(repeated)
 
 
+def quality_verdict(text: str | None, bands: tuple) -> str | None:
+    """Why a text is rejected under the default rules with these bands, if it is."""
+
+    def oddness(data: bytes) -> str | None:
+        size = min(max(len(data), bands[0][0]), bands[-1][0])
+        before, after = next(pair for pair in pairwise(bands) if size <= pair[1][0])
+        along = math.log(size / before[0]) / math.log(after[0] / before[0])
+        low, high = (a + along * (b - a) for a, b in zip(before[1:], after[1:]))
+        compressor = zstandard.ZstdCompressor(level=3, write_content_size=False)
+        ratio = len(compressor.compress(data)) / len(data)
+        return "repetitive" if ratio < low else "incompressible" if ratio > high else None
+
+    words, *_, repeated = quality_counts(text)
+    if words < 10 or 5 * repeated > words:
+        return "few_words" if words < 10 else "repeated_words"
+    data = text.encode()
+    starts = {min(start, len(data) - 1024) for start in range(0, len(data), 1024)}
+    odd = [oddness(data[start : start + 1024]) is not None for start in starts if start >= 0]
+    return oddness(data) or ("odd_chunks" if sum(odd) > 0.3 * len(odd) else None)
+
+
 def _luhn(digits: str) -> bool:
     terms = (int(digit) * (1 + place % 2) for place, digit in enumerate(reversed(digits)))
     return sum(term // 10 + term % 10 for term in terms) % 10 == 0
@@ -101,6 +142,26 @@ def rule_spans(text: str | None) -> list[tuple]:
     ]
 
 
+def bootstrapped_scores(mentions: list[tuple], passes: int, least: float) -> dict[str, float]:
+    """A mention is its left words, value, right words, and "seed", "valid" or "invalid"."""
+    values = defaultdict(set)
+    for left, value, right, status in mentions:
+        for shape, context in enumerate([left[1:], left, (left[1], right[0]), right]):
+            values[shape, context].add((value, status != "invalid"))
+    scores = seeds = {value: 1.0 for _, value, _, status in mentions if status == "seed"}
+    for _ in range(passes):
+        found = {}
+        for around in values.values():
+            valid = [value for value, is_valid in around if is_valid]
+            support = sum(scores.get(value, 0) for value in valid)
+            doubtful = (len(valid) - support) * 2 / (support + 2)
+            confidence = support / (support + len(around) - len(valid) + doubtful + 2)
+            if confidence >= least:
+                found |= {value: max(found.get(value, 0), 0.95 * confidence) for value in valid}
+        scores = found | seeds
+    return scores
+
+
 def without_repeats(texts: list, window: int) -> list[tuple[list, bytes]]:
     """Each text's removed spans and remaining bytes."""
     data = [(text or "").encode() for text in texts]
@@ -116,6 +177,19 @@ def without_repeats(texts: list, window: int) -> list[tuple[list, bytes]]:
     return results
 
 
+def repeated_runs(texts: list, size: int) -> list[list[tuple]]:
+    """Each text's spans of words that lie in a run of this size which starts elsewhere too."""
+    runs = [ngrams(words_of(text), size) for text in texts]
+    seen = Counter(run for own in runs for run in own)
+    results = []
+    for own in runs:
+        covered = bytearray(len(own) + size)
+        for start in (i for i, run in enumerate(own) if seen[run] > 1):
+            covered[start : start + size] = b"\1" * size
+        results.append([match.span() for match in re.finditer(b"\1+", covered)])
+    return results
+
+
 def rankings(docs: list[tuple], items: dict, k: int, k1_tenths=20, b_percent=50) -> list[tuple]:
     """Item, rank, document and score, from scoring every document for every item."""
 

@@ -75,9 +75,11 @@ def test_queries_equal_their_sql(spark, sample_tables, query):
 def test_repeated_passages(spark, sample_tables, texts):
     cut = brute_force.without_repeats(list(texts.values()), 400)
     sizes = {n: len(text.encode()) for n, text in texts.items()}
+    passages = brute_force.repeated_runs(list(texts.values()), 50)
+    words = [sum(end - start for start, end in spans) for spans in passages]
     expected = [
-        (n, size, size - len(rest), len(spans), sha256(rest).hexdigest())
-        for (n, size), (spans, rest) in zip(sizes.items(), cut)
+        (n, size, size - len(rest), len(spans), sha256(rest).hexdigest(), repeated)
+        for (n, size), (spans, rest), repeated in zip(sizes.items(), cut, words)
     ]
     assert_same_rows(queries.repeated_passages(spark, sample_tables), expected)
 

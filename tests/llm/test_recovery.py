@@ -1,6 +1,7 @@
 """What the operators need from the session, and what they do when tasks die."""
 
 import re
+from functools import partial
 
 import pytest
 from pyspark import TaskContext
@@ -13,6 +14,7 @@ from dockflow.llm.ngram_scoring import score_documents
 from dockflow.llm.packing import pack_documents
 from dockflow.llm.personal_data.detection import find_personal_data
 from dockflow.llm.tokenizing import tokenizer_file
+from dockflow.parallelism import side_by_side
 from tests.helpers import assert_same_rows
 from tests.llm.corpora import documents, edited, plan_of, prose
 
@@ -42,9 +44,9 @@ def test_tasks_that_die_after_their_last_row_change_nothing(spark, operator):
 def test_operators_of_built_in_functions_start_no_python(spark, monkeypatch, operator):
     write, plans = staging.write_staged, []
 
-    def watched_write(rows):
+    def watched_write(rows, folder):
         plans.append(plan_of(rows))
-        return write(rows)
+        return write(rows, folder)
 
     monkeypatch.setattr(staging, "write_staged", watched_write)
     plans.append(plan_of(operator(documents(spark, TEXTS))))
@@ -52,9 +54,14 @@ def test_operators_of_built_in_functions_start_no_python(spark, monkeypatch, ope
     assert not re.search("Python|Pandas|Arrow|Cartesian|NestedLoop", "".join(plans))
 
 
-def test_staging_leaves_the_sessions_settings_as_they_were(spark):
-    names = [*staging._WHILE_WRITING, "spark.sql.shuffle.partitions"]
-    before = [spark.conf.get(name) for name in names]
-    path = staging.write_sharded(spark.range(10), "id", 3)
-    assert staging.read_sharded(spark, path, "id long", "id", 3).count() == 10
-    assert [spark.conf.get(name) for name in names] == before
+def test_overlapping_writes_leave_the_sessions_settings_as_they_were(spark):
+    def settings() -> list[str]:
+        return [spark.conf.get(name) for name in staging._WHILE_WRITING]
+
+    def write(shards: int) -> int:
+        path = staging.write_sharded(spark.range(300), ["id"], shards)
+        return len(staging.read_sharded(spark, path, "id long", ["id"], shards).inputFiles())
+
+    before = settings()
+    assert side_by_side(spark, *(partial(write, shards) for shards in (1, 3, 20))) == [1, 3, 20]
+    assert settings() == before

@@ -7,6 +7,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dockflow.llm.substrings import removal
 from dockflow.llm.substrings.index import SuffixIndex
 from dockflow.llm.substrings.removal import cut_repeats, remove_repeats
 from dockflow.llm.substrings.sampling import HEAD_BYTES, anchors_of_windows
@@ -55,6 +56,30 @@ def test_repeats_are_cut_to_the_byte(spark):
     assert_like_brute_force(remove_repeats(documents(spark, texts)), texts, 400)
 
 
+@pytest.mark.parametrize("max_group", [1000, 1])
+def test_passages_too_short_to_cut_are_reported_to_the_word(spark, monkeypatch, max_group):
+    monkeypatch.setattr(removal, "MAX_GROUP", max_group)
+    long_text, texts = prose(20_000, 0).split(), [*ODD_TEXTS, "to be or not " * 40]
+    for size in (49, 50, 51):
+        words = [word[:4] for word in prose(size, size).split()]
+        texts += [f"{prose(9, n)} <{n} {gap.join(words)} {n}>" for n, gap in enumerate(" \n")]
+    texts += map(" ".join, (long_text, long_text[8170:8230], long_text[8200:8290], long_text[-50:]))
+    found = by_id(remove_repeats(documents(spark, texts), batches=1, passage_words=50))
+    for n, expected in enumerate(brute_force.repeated_runs(texts, 50)):
+        assert [tuple(span.values()) for span in found[n]["passages"]] == expected, n
+    assert sum(bool(row["passages"]) and not row["removed"] for row in found.values()) >= 4
+
+
+def test_shards_grow_with_the_corpus_and_its_texts_are_joined_in_place(session, monkeypatch):
+    monkeypatch.setattr(removal, "SHARD_BYTES", 1000)
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
+    texts, shards = removal._in_buckets(documents(session, [f"{n:0100}" for n in range(130)]))
+    assert shards == len(texts.inputFiles()) == 13
+    marks = texts.groupBy((F.col("doc_id") + 1).alias("doc_id"), "text_hash").count()
+    plan = plan_of(texts.join(marks, ["doc_id", "text_hash"], "left"))
+    assert "Exchange" not in plan[: plan.index("FileScan")]
+
+
 def test_levels_merge_geometrically_and_crowded_heads_lose_nothing(spark):
     # A long text in each batch makes the batches about equal in size.
     texts = patchwork(348) + [prose(12_000, seed) for seed in range(10, 14)]
