@@ -8,8 +8,10 @@
     answers   (shard, block, counts)             n-grams LEFT JOIN counts USING (key)
     scores    (doc_id, ...)                      answers JOIN blocks, summed per document
 
-An n-gram's hash gives its ``shard`` and its key there. All n-grams that one block has in one shard
-travel as a single row of packed keys, about four bytes each where a row apiece would take twenty.
+One 64-bit hash of an n-gram gives its ``shard``, and a second, independent one is its key there.
+All n-grams that one block has in one shard travel as one row. The shards are counted and answered
+in a few waves, so that only a part of the keys lies on the executors' disks at a time.
+
 The number of shards grows with the corpus, and the most frequent n-gram adds only one entry per
 block to its shard. Once there are so many blocks that even this would crowd a task, they are dealt
 into lanes, which are counted and answered separately. Nothing is broadcast.
@@ -17,6 +19,7 @@ into lanes, which are counted and answered separately. Nothing is broadcast.
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from math import ceil
 
 import numpy as np
@@ -27,14 +30,12 @@ from pyspark.sql import functions as F
 
 from dockflow.llm.documents import bytes_of
 from dockflow.llm.kernels import arrays, varints
-from dockflow.llm.kernels.words import window_hashes, window_starts, word_hashes, word_spans
+from dockflow.llm.kernels.words import mix, window_hashes, window_starts, word_hashes, word_spans
 from dockflow.llm.staging import stage
 
 BLOCK_BYTES = 3 << 20
 SHARD_NGRAMS = 2_000_000
-
-# With shards of the usual size, fewer than one n-gram in 100,000 shares its key with another.
-_KEY_BITS = 38
+WAVES = 2
 
 _SCORES = "doc_id long, n_words long, n_unseen long, log10_score double"
 
@@ -51,6 +52,7 @@ class _Model:
     order: int
     backoff: float
     shards: int
+    waves: int
     lanes: int
     corpus_words: int
     includes_scored: bool
@@ -63,6 +65,7 @@ def score_documents(
     backoff: float = 0.4,
     block_bytes: int = BLOCK_BYTES,
     shard_ngrams: int = SHARD_NGRAMS,
+    waves: int = WAVES,
 ) -> DataFrame:
     """How well the n-gram counts of a corpus predict each document.
 
@@ -75,25 +78,30 @@ def score_documents(
             scored, which would otherwise predict itself.
         order: The most words in an n-gram.
         block_bytes: The text that a task counts at once. Larger blocks make smaller shuffles and
-            take about sixty times their size in memory.
+            take about 60 times their size in memory, as does a text that is longer than a block.
         shard_ngrams: The n-grams in a partition of the count table.
+        waves: More waves need less disk, and hash the texts more often.
 
     Returns:
         Per row: ``doc_id``, ``n_words``, ``n_unseen`` (words that the corpus lacks),
         ``log10_score`` (summed over the words) and ``perplexity``. A text without words scores 0
         and has no perplexity. Repeated rows are counted and scored like any other copies.
     """
-    if order < 1 or not 0 < backoff <= 1:
-        raise ValueError("order must be at least 1, and backoff in (0, 1]")
+    if min(order, waves) < 1 or not 0 < backoff <= 1:
+        raise ValueError("order and waves must be at least 1, and backoff in (0, 1]")
     scored = _blocks(docs, block_bytes)
     counted = scored if corpus is None else _blocks(corpus, block_bytes)
     shards = ceil(order * max(scored.words, counted.words, 1) / shard_ngrams)
     lanes = ceil(max(scored.count, counted.count, 1) / shard_ngrams)
-    model = _Model(order, backoff, shards, lanes, counted.words, includes_scored=corpus is None)
+    model = _Model(order, backoff, shards, min(waves, shards), lanes, counted.words, corpus is None)
+
+    def answered(wave: int) -> DataFrame:
+        ngrams = _explode(scored.rows, model, wave)
+        known = ngrams if corpus is None else _explode(counted.rows, model, wave)
+        return stage(_join_counts(ngrams, _count_table(known, model), model))
 
-    ngrams = _explode(scored.rows, model)
-    counts = _count_table(ngrams if corpus is None else _explode(counted.rows, model), model)
-    scores = _sum_per_document(scored.rows, stage(_join_counts(ngrams, counts, model)), model)
+    answers = reduce(DataFrame.union, map(answered, range(model.waves)))
+    scores = _sum_per_document(scored.rows, answers, model)
     return scores.withColumn("perplexity", F.pow(10.0, -F.try_divide("log10_score", "n_words")))
 
 
@@ -117,26 +125,47 @@ def _blocks(docs: DataFrame, block_bytes: int) -> _Blocks:
     return _Blocks(blocks, *blocks.agg(F.count("*"), F.zeroifnull(F.sum("words"))).first())
 
 
-def _ngram_ids(block: dict, model: _Model) -> tuple[np.ndarray, np.ndarray]:
-    """Shard and key of a block's n-grams, shortest first, and the bounds of its texts' words."""
+def _words_of(block: dict) -> tuple[np.ndarray, np.ndarray]:
     data = np.frombuffer(zstandard.decompress(block["texts"]), np.uint8)
-    words, bounds = word_hashes(arrays.binary_column(data, np.array(block["bounds"])), lower=True)
-    sizes = range(1, model.order + 1)
-    ids = np.concatenate([window_hashes(words, n)[window_starts(bounds, n)] for n in sizes])
-    ids %= np.uint64(model.shards << _KEY_BITS)
-    return ids, bounds
+    return word_hashes(arrays.binary_column(data, np.array(block["bounds"])), lower=True)
+
+
+def _ngram_starts(bounds: np.ndarray, model: _Model) -> list[np.ndarray]:
+    return [window_starts(bounds, size) for size in range(1, model.order + 1)]
+
+
+def _ngram_hashes(words: np.ndarray, starts: list[np.ndarray]) -> np.ndarray:
+    """The hashes of a block's n-grams, shortest first."""
+    return np.concatenate([window_hashes(words, n)[places] for n, places in enumerate(starts, 1)])
+
+
+def _pack_keys(keys: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    return arrays.binary_column(keys, bounds * keys.itemsize)
+
+
+def _unpack_keys(cells: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
+    data, bounds = arrays.ragged_bytes(cells)
+    return data.view(np.uint64), bounds // 8
+
 
+def _explode(blocks: DataFrame, model: _Model, wave: int) -> DataFrame:
+    """A block's distinct n-grams go in the order of their first hash, which also orders shards."""
 
-def _explode(blocks: DataFrame, model: _Model) -> DataFrame:
     def explode_block(block: dict) -> pa.RecordBatch:
-        ids, counts = np.unique(_ngram_ids(block, model)[0], return_counts=True)
-        shards = (ids >> _KEY_BITS).astype(np.int32)
-        cells = arrays.run_bounds(shards)
+        words, bounds = _words_of(block)
+        starts = _ngram_starts(bounds, model)
+        ids = _ngram_hashes(words, starts)
+        shards = ((ids >> 32) * np.uint64(model.shards) >> 32).astype(np.int32)
+        due = np.flatnonzero(shards % model.waves == wave)
+        due = due[np.argsort(ids[due])]
+        runs = arrays.run_bounds(ids[due])
+        distinct = due[runs[:-1]]
+        cells = arrays.run_bounds(shards[distinct])
         columns = {
-            "shard": shards[cells[:-1]],
+            "shard": shards[distinct[cells[:-1]]],
             "block": np.full(len(cells) - 1, block["block"]),
-            "keys": varints.pack_sorted((ids % (1 << _KEY_BITS)).view(np.int64), cells),
-            "counts": varints.pack(counts, cells),
+            "keys": _pack_keys(_ngram_hashes(mix(words), starts)[distinct], cells),
+            "counts": varints.pack(np.diff(runs), cells),
         }
         return pa.record_batch(columns)
 
@@ -162,7 +191,7 @@ def _count_table(ngrams: DataFrame, model: _Model) -> DataFrame:
 
 def _added_up(groups: GroupedData, least: int) -> DataFrame:
     def add_up(cells: pa.Table) -> pa.Table:
-        keys = varints.unpack_sorted(cells["keys"])[0]
+        keys = _unpack_keys(cells["keys"])[0]
         by_key = np.argsort(keys)
         runs = arrays.run_bounds(keys[by_key])
         totals = arrays.row_sums(varints.unpack(cells["counts"])[0][by_key], runs)
@@ -170,7 +199,7 @@ def _added_up(groups: GroupedData, least: int) -> DataFrame:
         one_cell = np.array([0, len(useful)])
         columns = {
             "shard": cells["shard"][:1],
-            "keys": varints.pack_sorted(keys[by_key[runs[useful]]], one_cell),
+            "keys": _pack_keys(keys[by_key[runs[useful]]], one_cell),
             "counts": varints.pack(totals[useful], one_cell),
         }
         return pa.table(columns)
@@ -182,10 +211,10 @@ def _join_counts(ngrams: DataFrame, counts: DataFrame, model: _Model) -> DataFra
     """The corpus count of each n-gram. The keys stay behind, as their block knows their order."""
 
     def look_up(cells: pa.Table, table: pa.Table) -> pa.Table:
-        wanted, bounds = varints.unpack_sorted(cells["keys"])
-        keys = np.append(varints.unpack_sorted(table["keys"])[0], 1 << _KEY_BITS)
+        wanted, bounds = _unpack_keys(cells["keys"])
+        keys = np.append(_unpack_keys(table["keys"])[0], np.uint64(0))
         totals = np.append(varints.unpack(table["counts"])[0], 0)
-        places = np.searchsorted(keys, wanted)
+        places = np.searchsorted(keys[:-1], wanted)
         found = varints.pack(np.where(keys[places] == wanted, totals[places], 0), bounds)
         return cells.select(["shard", "block"]).append_column("counts", found)
 
@@ -200,10 +229,11 @@ def _join_counts(ngrams: DataFrame, counts: DataFrame, model: _Model) -> DataFra
 def _sum_per_document(blocks: DataFrame, answers: DataFrame, model: _Model) -> DataFrame:
     def score(block_row: pa.Table, cells: pa.Table) -> pa.Table:
         [block] = block_row.to_pylist()
-        ids, bounds = _ngram_ids(block, model)
-        ngrams = np.unique(ids, return_inverse=True)[1]
+        words, bounds = _words_of(block)
+        starts = _ngram_starts(bounds, model)
+        ngrams = np.unique(_ngram_hashes(words, starts), return_inverse=True)[1]
         totals = varints.unpack(cells.sort_by("shard")["counts"])[0]
-        scores, unseen = _word_scores(ngrams, totals, bounds, model)
+        scores, unseen = _word_scores(ngrams, starts, totals, bounds, model)
         sums = np.bincount(arrays.row_numbers(bounds), np.log10(scores), len(bounds) - 1)
         columns = {
             "doc_id": block["doc_ids"],
@@ -217,11 +247,10 @@ def _sum_per_document(blocks: DataFrame, answers: DataFrame, model: _Model) -> D
 
 
 def _word_scores(
-    ngrams: np.ndarray, totals: np.ndarray, bounds: np.ndarray, model: _Model
+    ngrams: np.ndarray, starts: list, totals: np.ndarray, bounds: np.ndarray, model: _Model
 ) -> tuple[np.ndarray, np.ndarray]:
     """Each word's score and whether it is unseen, from n-grams given as places in ``totals``."""
     documents = arrays.row_numbers(bounds)
-    starts = [window_starts(bounds, size) for size in range(1, model.order + 1)]
     by_size = np.split(ngrams, np.cumsum([len(places) for places in starts[:-1]]))
 
     def counts_from_each_word(size: int) -> np.ndarray:
@@ -241,7 +270,6 @@ def _word_scores(
         counts = counts_from_each_word(size)
         seen = np.flatnonzero(counts)
         scores[starts[size - 1] + size - 1] *= model.backoff
-        # Only an n-gram that shares its key with another can seem to outnumber its context.
-        scores[seen + size - 1] = counts[seen] / np.maximum(contexts[seen], counts[seen])
+        scores[seen + size - 1] = counts[seen] / contexts[seen]
         contexts = counts
     return scores, unseen

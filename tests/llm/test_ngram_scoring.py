@@ -1,6 +1,10 @@
+from math import log10
+
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.llm.ngram_scoring import score_documents
+from tests.helpers import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, edited, prose
 
@@ -45,3 +49,12 @@ def test_a_phrase_in_more_blocks_than_a_shard_has_room_for_is_counted_in_full(sp
     found = by_id(score_documents(documents(spark, texts), block_bytes=1, shard_ngrams=20))
     expected = brute_force.backoff_scores(texts, None, 3, 0.4)
     assert [found[n]["log10_score"] for n in range(60)] == pytest.approx(expected)
+
+
+@pytest.mark.parametrize("shard_ngrams", [10**7, 10**5])
+def test_millions_of_different_ngrams_never_share_a_count(spark, shard_ngrams):
+    words = F.transform(F.sequence(F.lit(1), F.lit(1000)), lambda n: F.concat_ws("x", "id", n))
+    docs = spark.range(2000).select("id", F.array_join(words, " ")).toDF("doc_id", "text")
+    scores = score_documents(docs, shard_ngrams=shard_ngrams).select("n_unseen", "log10_score")
+    unseen = 1000 * log10(0.4**3 / 1_999_000) - 3 * log10(0.4)
+    assert_same_rows(scores, [(1000, unseen)] * 2000)
