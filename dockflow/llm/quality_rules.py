@@ -39,8 +39,13 @@ PROSE_BANDS = (
 )
 
 _CLASSES_PER_DOUBLING = 2
-_MIN_CLASS_TEXTS = 30
-_CLASSES_EACH_SIDE = 2
+# At this distance in classes, and with this many texts, a class has half its full say in a band.
+_HALF_SAY_CLASSES = 1.5
+_HALF_SAY_TEXTS = 100
+# The texts that the given bands count for against the fitted ones.
+_PRIOR_TEXTS = 10
+# However uniform a corpus is, its prose is taken to vary by this share of the given band.
+_LEAST_DEVIATION = 0.03
 _DEVIATIONS_BETWEEN_QUARTILES = 1.349
 
 _COMPRESSION_LEVEL = 3
@@ -82,6 +87,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """Measure each text and say whether it is ``kept``, or else for what ``reason`` it is not.
 
     An empty text has a ``ratio`` of 1 and too few words. Repeated rows each get their own verdict.
+    A task needs about 20 times the longest text in memory.
 
     Returns:
         Per row: its key; ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,
@@ -114,44 +120,55 @@ def fit_bands(
 ) -> QualityRules:
     """The rules with their bands narrowed to the ratios of all the distinct texts that they keep.
 
-    Each class of lengths gets its limits from its quartiles, which a minority of junk hardly moves.
-    A class with too few texts keeps the limits that it had. Only a histogram leaves the executors.
+    The bands become one smooth curve over the logarithm of the length. Its centre and width are
+    weighted means of the medians and quartile ranges of all classes of lengths, which a minority of
+    junk hardly moves. A class weighs more the nearer and larger it is, so a rare length is judged
+    like the nearest common ones. The smaller the whole corpus, the closer the curve stays to the
+    given bands. Only a histogram leaves the executors.
 
     Args:
         below, above: How many standard deviations from the median are still prose. There is more
             room above, because a few names or numbers make a sound text harder to compress.
     """
     length_class = F.round(_CLASSES_PER_DOUBLING * F.log2("n_bytes")).cast("int")
-    # Measuring from the middle of the band takes out the slope within a class.
-    offset = F.round(F.col("ratio") - (F.col("min_ratio") + F.col("max_ratio")) / 2, 3)
+    # A ratio's place in its band, from 0 to 1, is comparable between lengths.
+    place = F.try_divide(F.col("ratio") - F.col("min_ratio"), F.expr("max_ratio - min_ratio"))
     kept = apply_quality_rules(docs, rules).where("kept AND n_bytes > 0")
-    cells = kept.groupBy(length_class, offset).agg(F.count_distinct("text_hash"))
-    classes, offsets, texts = np.array(cells.collect(), float).reshape(-1, 3).T
-
-    fences = {}
-    for number in np.unique(classes).astype(int):
-        own = classes == number
-        if texts[own].sum() >= _MIN_CLASS_TEXTS:
-            lower, median, upper = np.quantile(
-                offsets[own], (0.25, 0.5, 0.75), weights=texts[own], method="inverted_cdf"
-            )
-            deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
-            fences[number] = median - below * deviation, median + above * deviation
-    if not fences:
+    cells = kept.groupBy(length_class, F.round(place, 3)).agg(F.count_distinct("text_hash"))
+    classes, texts, medians, deviations = _class_statistics(cells.dropna().collect())
+    if not deviations.any():
         return rules
 
-    fitted = []
-    for number in range(min(fences) - 1, max(fences) + 2):
-        length = round(2 ** (number / _CLASSES_PER_DOUBLING))
-        limits = np.array(rules.band(length))
-        if number in fences:
-            # One family of near copies can fill a class, so what its neighbours allow passes too.
-            around = [pair for n, pair in fences.items() if abs(n - number) <= _CLASSES_EACH_SIDE]
-            lows, highs = np.transpose([fences[number], np.median(around, axis=0)])
-            limits = np.clip(limits.mean() + [lows.min(), highs.max()], *limits)
-        fitted.append((length, *limits.tolist()))
-    beyond = [band for band in rules.bands if not fitted[0][0] <= band[0] <= fitted[-1][0]]
-    return replace(rules, bands=tuple(sorted(fitted + beyond)))
+    # One family of near copies can fill a class. It shows no spread, and so has little say.
+    say = texts / (texts + _HALF_SAY_TEXTS)
+    say *= deviations / (deviations + np.average(deviations, weights=say))
+    ends = _CLASSES_PER_DOUBLING * np.log2([rules.bands[0][0], rules.bands[-1][0]])
+    grid = np.arange(min(ends[0], *classes), max(ends[1], *classes) + 1)
+    weights = say / (1 + ((grid[:, None] - classes) / _HALF_SAY_CLASSES) ** 4)
+    centre, deviation = (weights @ values / weights.sum(axis=1) for values in (medians, deviations))
+    deviation = np.maximum(deviation, _LEAST_DEVIATION)
+
+    trust = texts.sum() / (texts.sum() + _PRIOR_TEXTS)
+    margins = trust * np.clip([centre - below * deviation, 1 - centre - above * deviation], 0, 1)
+    lengths = np.round(2 ** (grid / _CLASSES_PER_DOUBLING)).astype(int)
+    lowest, highest = rules.band(lengths)
+    raised, lowered = margins * (highest - lowest)
+    bands = zip(lengths.tolist(), (lowest + raised).tolist(), (highest - lowered).tolist())
+    return replace(rules, bands=tuple(bands))
+
+
+def _class_statistics(histogram: list[tuple]) -> np.ndarray:
+    """The classes, with their texts and the median and robust deviation of those texts' places."""
+    classes, places, texts = np.array(histogram, float).reshape(-1, 3).T
+    rows = []
+    for number in np.unique(classes):
+        own = classes == number
+        lower, median, upper = np.quantile(
+            places[own], (0.25, 0.5, 0.75), weights=texts[own], method="inverted_cdf"
+        )
+        deviation = (upper - lower) / _DEVIATIONS_BETWEEN_QUARTILES
+        rows.append((number, texts[own].sum(), median, deviation))
+    return np.reshape(rows, (-1, 4)).T
 
 
 def _counts(column: pa.Array, window: int) -> dict:

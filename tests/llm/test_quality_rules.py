@@ -2,6 +2,8 @@ import base64
 import random
 from string import ascii_lowercase
 
+import numpy as np
+
 from dockflow.llm.quality_rules import QualityRules, apply_quality_rules, fit_bands
 from tests.helpers import assert_same_rows
 from tests.llm import brute_force
@@ -79,8 +81,34 @@ def test_fitted_bands_reject_spam_and_short_noise_and_keep_prose_beside_near_cop
     assert {n for n, row in verdicts.items() if row["kept"]} == set(range(len(good)))
 
 
-def test_few_texts_and_their_copies_leave_the_bands_as_they_are(spark):
-    assert fit_bands(documents(spark, [prose(100, n % 5) for n in range(200)])) == QualityRules()
+def test_verdicts_equal_plain_python(spark):
+    texts = [*ODD_TEXTS, *(prose(10 + 7 * n, n) for n in range(150))]
+    texts += [f"{prose(300, n)} {noise(4 * n)}\n{listing(n * (n % 4))}" for n in range(1, 40)]
+    texts += [symbol_spam(20 * n, n) for n in range(1, 20)]
+    texts += [f"{noise(words)}\n{listing(150)}" for words in range(120, 220, 20)]
+    rules = fit_bands(documents(spark, texts))
+    reasons = [brute_force.quality_verdict(text, rules.bands) for text in texts]
+    verdicts = apply_quality_rules(documents(spark, texts), rules)
+    assert_same_rows(verdicts.select("doc_id", "reason"), enumerate(reasons))
+    assert len(set(reasons)) == 6
+
+
+def test_spam_is_rejected_however_few_texts_have_its_length(spark):
+    common, spam = [prose(round(200 * 1.005**n), n) for n in range(300)], symbol_spam(900, 0)
+    limits = []
+    for peers in (0, 28, 29, 30):
+        docs = documents(spark, [spam, *common, *(prose(1400, -n) for n in range(peers))])
+        verdict = by_id(apply_quality_rules(docs, fit_bands(docs)))[0]
+        assert verdict["ratio"] > QualityRules().band(verdict["n_bytes"])[0]
+        assert verdict["reason"] == "repetitive"
+        limits.append(verdict["min_ratio"])
+    assert np.ptp(limits[1:]) < 0.001
+
+
+def test_copies_of_few_texts_do_not_narrow_the_bands(spark):
+    few = [prose(100, n) for n in range(5)]
+    assert fit_bands(documents(spark, few * 40)) == fit_bands(documents(spark, few))
+    assert fit_bands(documents(spark, few[:1] * 200)) == QualityRules()
 
 
 def test_a_value_on_its_limit_passes_and_repeated_rows_each_get_a_verdict(spark):
