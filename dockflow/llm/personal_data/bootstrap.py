@@ -65,8 +65,7 @@ def _confidence(doubt: float) -> Column:
     support = F.sum(F.when(valid, score).cast("decimal(10, 9)")).cast("double")
     unknown = F.count_if(valid) - support
     suspect = F.count_if(~valid & score.isNull()) + unknown * doubt / (support + doubt)
-    # Counterexamples are never marked, so a pattern cannot err on more than its unknown values.
-    return support / (support + F.least(suspect, unknown) + doubt)
+    return support / (support + suspect + doubt)
 
 
 def _patterns() -> Column:

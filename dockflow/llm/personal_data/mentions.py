@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.columns import several_rows
 from dockflow.llm.documents import KEY
 
-_CONTEXT_CHARACTERS = 48
+_TWO_WORDS = r"\A(?:\s*+\S++){0,2}"
 
 
 @dataclass(frozen=True)
@@ -80,8 +80,8 @@ def find_mentions(texts: DataFrame) -> DataFrame:
 
     Returns:
         The document's key, ``kind`` (a place in `KINDS`), ``valid`` (by its kind's test),
-        ``by_rule``, ``start`` and ``end`` in code points, the ``value``, and the normalised text to
-        its ``left`` and ``right``.
+        ``by_rule``, ``start`` and ``end`` in code points, the ``value``, and up to two whole words
+        to its ``left`` and ``right``, normalised.
     """
     matches = _matches(texts).repartition(*KEY).dropDuplicates([*KEY, "kind", "number"])
     so_far = Window.partitionBy(*KEY, "kind").orderBy("number")
@@ -120,8 +120,8 @@ def _matches(texts: DataFrame) -> DataFrame:
         "number",
         F.col("match.values").alias("value"),
         F.length("match.gap1").alias("gap"),
-        F.right("match.gap1", F.lit(_CONTEXT_CHARACTERS)).alias("left"),
-        F.left("match.gap2", F.lit(_CONTEXT_CHARACTERS)).alias("right"),
+        F.reverse(F.regexp_extract(F.reverse("match.gap1"), _TWO_WORDS, 0)).alias("left"),
+        F.regexp_extract("match.gap2", _TWO_WORDS, 0).alias("right"),
     )
 
 

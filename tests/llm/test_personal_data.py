@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from dockflow.llm.personal_data.bootstrap import Bootstrap
 from dockflow.llm.personal_data.detection import find_personal_data
 from tests.helpers import frame
@@ -60,6 +62,39 @@ def test_a_half_unseen_context_is_trusted_unless_it_has_counterexamples(spark):
     assert discovered(spark, texts) == national
 
 
+def test_every_counterexample_counts_against_a_context(spark):
+    texts = [f"the user{n}@example.org" for n in range(20)] + ["the ISO-27001"]
+    assert discovered(spark, texts) == ["ISO-27001"]
+    assert discovered(spark, texts + [f"the {n}" for n in range(5000)]) == []
+
+
+def test_contexts_are_whole_words_however_long_or_far_away(spark):
+    cue, other = "a" + "x" * 60, "b" + "x" * 60
+    texts = [f"{cue} user{n}@example.org {'z' * n}" for n in range(1, 31)]
+    texts += [f"{cue}{' ' * 100}AC-1001 so", f"{other} AC-1002 so"]
+    assert discovered(spark, texts) == ["AC-1001"]
+
+
+def test_a_context_exactly_on_the_threshold_is_trusted(spark):
+    texts = [f"to {value}" for value in ("a@b.cd", "b@b.cd", "c@b.cd", "1999", "AC-1001")]
+    for least, expected in (0.75, ["AC-1001"]), (0.7500001, []):
+        assert discovered(spark, texts, settings=Bootstrap(1, least, doubt=0)) == expected
+
+
+def test_scores_equal_a_plain_walk_over_the_graph(spark):
+    draw, mentions = random.Random(0), []
+    forms = {"seed": "u{}@example.org", "valid": "ac-10{:02}", "invalid": "19{:02}"}
+    for _ in range(900):
+        words = tuple(draw.choices("abcdefgh", k=4))
+        [status] = draw.choices(list(forms), [9 - "abcdefgh".index(words[1]), 2, words[1] > "c"])
+        mentions.append((words[:2], forms[status].format(draw.randrange(99)), words[2:], status))
+    texts = [" ".join([*left, value, *right]) for left, value, right, _ in mentions]
+    found = by_id(find_personal_data(documents(spark, texts), settings=Bootstrap(3, 0.85)))
+    scores = {mentions[n][1]: span["score"] for n, row in found.items() for span in row["spans"]}
+    assert scores == pytest.approx(brute_force.bootstrapped_scores(mentions, 3, 0.85))
+    assert len(set(scores.values())) > 2 and len(scores) < len({m[1] for m in mentions})
+
+
 def test_known_values_seed_the_search_but_copies_are_no_evidence(spark):
     accounts = [f"AC{n:05}" for n in range(31)]
     texts = [f"account {account} was opened" for account in accounts]
