@@ -24,7 +24,6 @@ from dockflow.llm.staging import stage
 from dockflow.llm.tokenizing import SharedTokenizer
 
 WINDOW = 2048
-MAX_OPEN_WINDOWS = 4096
 
 _ID = np.dtype("<u4")
 _SLAB_BYTES = 4 << 20
@@ -53,17 +52,16 @@ class Piece(NamedTuple):
 
 
 def pack_documents(
-    docs: DataFrame,
-    tokenizer_path: str,
-    end_id: int,
-    window: int = WINDOW,
-    max_open: int = MAX_OPEN_WINDOWS,
+    docs: DataFrame, tokenizer_path: str, end_id: int, window: int = WINDOW
 ) -> DataFrame:
     """Tokenize every text, end it with ``end_id``, and place each id in exactly one sequence.
 
     A document longer than the window fills whole windows first. Shorter ones stay whole, unless
-    they are needed to top up the windows still open at the end of a partition, or when more than
-    ``max_open`` are. Only the last of those windows can have room to spare.
+    they are needed to top up the windows still open at the end of a partition. Only the last of
+    those can have room to spare.
+
+    A task holds its open windows, at worst four bytes for each token of its partition, and needs
+    about 30 times the longest text besides.
 
     An empty text is the end id alone. Repeated rows are packed as often as they occur, as a mix of
     several epochs needs. Of equally good levels the fullest is chosen, and there the oldest window.
@@ -88,7 +86,7 @@ def pack_documents(
                     yield Piece(doc_id, end - first, start, part.tobytes())
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        windows = enumerate(fill_windows(pieces_of(batches), window, max_open))
+        windows = enumerate(fill_windows(pieces_of(batches), window))
         return map(_as_batch, batched(windows, _WINDOWS_PER_BATCH))
 
     schema = ", ".join(f"{name} long" for name in _NUMBERS) + ", ids binary"
@@ -111,7 +109,7 @@ def assemble_sequences(pieces: DataFrame, pad_id: int, window: int = WINDOW) ->
     return sequences.select("sequence_id", padded.alias("ids"), lengths)
 
 
-def fill_windows(pieces: Iterable[Piece], window: int, max_open: int) -> Iterator[list[Piece]]:
+def fill_windows(pieces: Iterable[Piece], window: int) -> Iterator[list[Piece]]:
     """Place pieces of at most a window one by one, and give out each window when it is done."""
     counts = np.zeros(window + 1)
     by_level: dict[int, deque[list[Piece]]] = defaultdict(deque)
@@ -127,10 +125,6 @@ def fill_windows(pieces: Iterable[Piece], window: int, max_open: int) -> Iterato
             continue
         counts[level] += 1
         by_level[level].append(contents)
-        if counts.sum() > max_open:
-            yield from _top_up(by_level, window)
-            by_level.clear()
-            counts[:] = 0
     yield from _top_up(by_level, window)
 
 

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from dockflow.llm.packing import Piece, assemble_sequences, best_level, fill_windows, pack_documents
 from dockflow.llm.tokenizing import Encoder, tokenizer_file
+from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose
 
 BY_WORD, BY_BYTE = "word_bpe_49k.json", "byte_bpe_50k.json"
@@ -50,13 +51,23 @@ def test_the_chosen_level_has_the_least_sum_of_squares(partial, length):
 def test_windows_are_full_and_few_pieces_are_cut(lengths, most_cut):
     sizes = random.Random(0).choices(lengths, k=3000)
     pieces = [Piece(n, size, 0, bytes(4 * size)) for n, size in enumerate(sizes)]
-    windows = list(fill_windows(pieces, 64, max_open=500))
+    windows = list(fill_windows(pieces, 64))
     fills = [sum(piece.length for piece in window) for window in windows]
     assert max(fills) == 64 and sum(fills) == sum(sizes) > 0.995 * 64 * len(windows)
     parts = Counter(piece.doc_id for window in windows for piece in window)
     assert sum(count > 1 for count in parts.values()) < most_cut * len(pieces)
 
 
+def test_the_rule_holds_however_many_windows_are_open():
+    sizes = random.Random(0).choices(range(700, 1501), k=30_000)
+    pieces = (Piece(n, size, 0, bytes(4 * size)) for n, size in enumerate(sizes))
+    windows = [[piece.doc_id for piece in window] for window in fill_windows(pieces, 2048)]
+    full, still_open = brute_force.sum_of_squares_windows(sizes, 2048)
+    assert windows[: len(full)] == full and len(still_open) > 4000
+    topped_up = {n for window in windows[len(full) :] for n in window}
+    assert topped_up == {n for window in still_open for n in window}
+
+
 def test_every_document_can_be_read_back_from_the_sequences(spark):
     texts = [*ODD_TEXTS, *(prose(n, n) for n in range(1, 150))]
     pieces = pack_documents(documents(spark, texts), tokenizer_file(BY_WORD), end_id=1, window=256)
