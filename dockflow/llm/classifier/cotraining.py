@@ -2,7 +2,7 @@
 
 Both start from the labelled documents. In each exchange, both score every unlabelled document, and
 each hands the ones it is surest of to the other as training rows. At the end each is calibrated on
-labels that neither has seen, and their log-odds are averaged.
+labels that neither has seen. The views share no feature, so the evidence of both is added up.
 
 Features are computed and scored on the executors. The fits see only a bounded sample of the
 labelled rows and the bounded number of rows that were handed over.
@@ -59,19 +59,20 @@ def classify_quality(
     Null labels, labels of unknown documents and labels that contradict each other are ignored.
     Without labels of both classes nothing can be learned, and every score is the smoothed share of
     good labels. A text without words is never kept. Repeated rows each get their score, and equally
-    sure pseudo-labels go by id.
+    sure pseudo-labels go by id. A task needs about 25 times the longest text in memory.
 
     Returns:
         Per row: its key, ``content_score``, ``metadata_score``, their combined ``score`` (all
         probabilities of being good) and ``kept``.
     """
     described = stage(describe(docs, settings.tags))
-    scored = _log_odds(described, co_train(described, labels, settings))
+    models, prior = co_train(described, labels, settings)
+    scored = _log_odds(described, models)
 
     def probability(log_odds: Column) -> Column:
         return 1 / (1 + F.exp(-log_odds))
 
-    score = probability((F.col("content") + F.col("metadata")) / 2)
+    score = probability(F.col("content") + F.col("metadata") - prior)
     return scored.select(
         *KEY,
         *(probability(F.col(view)).alias(f"{view}_score") for view in VIEW_WIDTHS),
@@ -80,18 +81,20 @@ def classify_quality(
     )
 
 
-def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> Models:
-    """The calibrated model of each view, from the output of `describe`."""
+def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> tuple[Models, float]:
+    """The calibrated model of each view of `describe`, and the log-odds that both start from."""
     valid = labels.select("doc_id", F.col("label").cast("int")).where("label IN (0, 1)")
     agreed = valid.groupBy("doc_id").agg(F.avg("label").alias("label")).where("label IN (0, 1)")
+    # The labels can grow with the corpus, so they are never broadcast.
+    agreed = agreed.hint("merge")
     ids = described.select("doc_id").join(agreed, "doc_id")
     chosen = ids.orderBy(F.xxhash64("doc_id")).limit(settings.max_labelled).distinct()
     sample = _fetch(described, chosen.withColumn("teacher", F.lit("labels")).collect())
     classes = sample["label"].to_numpy()
     good, bad = np.flatnonzero(classes == 1), np.flatnonzero(classes == 0)
+    prior = log((len(good) + 1) / (len(bad) + 1))
     if len(good) == 0 or len(bad) == 0:
-        prior = log((len(good) + 1) / (len(bad) + 1))
-        return {view: Logistic(np.zeros(width), prior) for view, width in VIEW_WIDTHS.items()}
+        return {view: Logistic(np.zeros(n), prior) for view, n in VIEW_WIDTHS.items()}, prior
 
     aside = np.zeros(len(sample), bool)
     if min(len(good), len(bad)) >= _CALIBRATION_STRIDE:
@@ -106,12 +109,10 @@ def co_train(described: DataFrame, labels: DataFrame, settings: CoTraining) -> M
             break
         training = pa.concat_tables([training, _fetch(unlabelled, picks)])
         models = _fit(training)
-    if not aside.any():
-        return models
-    return {
-        view: model.calibrated(matrix(calibration, view), classes[aside])
-        for view, model in models.items()
-    }
+    if aside.any():
+        for view, model in models.items():
+            models[view] = model.calibrated(matrix(calibration, view), classes[aside])
+    return models, prior
 
 
 def _fit(training: pa.Table) -> Models:

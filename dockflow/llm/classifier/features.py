@@ -1,7 +1,9 @@
 """Two views of a document, as small dense vectors of values from 0 to about 1.
 
-The ``content`` view knows what is written: hashed words and character pairs, and how varied the
-wording is. The ``metadata`` view knows no word, only where the page comes from and how it looks.
+The ``content`` view knows what is written: hashed words and character pairs, the kinds of
+characters, the lengths of words, and how varied the wording is. The ``metadata`` view knows only
+facts about the page: where it comes from, how large it is and how long its lines are. Replacing
+every byte of a text but its line feeds leaves that view as it was.
 """
 
 import string
@@ -19,11 +21,12 @@ from dockflow.llm.kernels.words import mix, window_hashes, window_starts, word_h
 
 _WORD_BINS = 64
 _PAIR_BINS = 128
-_TAG_BINS = 32
+_TAG_BINS = 128
+_LINE_BINS = 12
 _VARIETY_SIZES = (1, 3)
 _SHORT_WORD, _LONG_WORD = 3, 16
 
-# The classes of bytes whose shares describe a page's typography.
+# The classes of bytes whose shares describe how a text is written.
 _BYTE_CLASSES = (
     string.ascii_lowercase.encode() + bytes(range(0x80, 0x100)),
     string.ascii_uppercase.encode(),
@@ -35,11 +38,11 @@ _BYTE_CLASSES = (
     b"#*$%&<>=_~^@",
     b"|/\\[]{}()",
 )
-_LAYOUT_MEASURES = 8
+_SPACING_MEASURES = _SIZE_MEASURES = 3
 
 VIEW_WIDTHS = {
-    "content": _WORD_BINS + _PAIR_BINS + len(_VARIETY_SIZES),
-    "metadata": _TAG_BINS + len(_BYTE_CLASSES) + _LAYOUT_MEASURES,
+    "content": _WORD_BINS + _PAIR_BINS + len(_BYTE_CLASSES + _VARIETY_SIZES) + _SPACING_MEASURES,
+    "metadata": _TAG_BINS + _SIZE_MEASURES + _LINE_BINS,
 }
 
 _STORED = np.dtype("<f2")
@@ -55,11 +58,12 @@ def describe(docs: DataFrame, tags: tuple[str, ...]) -> DataFrame:
             texts = slab["text"].to_pylist()
             words, bounds = word_hashes(slab["text"])
             starts, ends = word_spans(*arrays.ragged_bytes(slab["text"]))
+            wording = _content(texts, words, bounds, pair_bins)
             pages = [_metadata(*page) for page in zip(texts, slab["tags"].to_pylist())]
             views = {
                 "n_words": np.diff(bounds),
-                "content": _pack(_content(texts, words, bounds, pair_bins)),
-                "metadata": _pack(np.column_stack([pages, *_spacing(ends - starts, bounds)])),
+                "content": _pack(np.column_stack([wording, *_spacing(ends - starts, bounds)])),
+                "metadata": _pack(np.array(pages)),
             }
             yield pa.record_batch({name: slab[name] for name in KEY} | views)
 
@@ -90,6 +94,10 @@ def _content(
         pairs = np.ndarray(len(text), "<u2", text + b" ", strides=(1,))
         return np.bincount(pair_bins[pairs], minlength=_PAIR_BINS)
 
+    def count_classes(text: bytes) -> list[int]:
+        by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
+        return [by_byte[np.frombuffer(kind, np.uint8)].sum() for kind in _BYTE_CLASSES]
+
     def variety(size: int) -> np.ndarray:
         starts = window_starts(bounds, size)
         owners = documents[starts]
@@ -100,8 +108,8 @@ def _content(
     documents = arrays.row_numbers(bounds)
     cells = documents * _WORD_BINS + (words % _WORD_BINS).view(np.int64)
     word_counts = np.bincount(cells, minlength=len(texts) * _WORD_BINS).reshape(-1, _WORD_BINS)
-    pair_counts = np.array([count_pairs(text) for text in texts])
-    shares = _root_shares(word_counts), _root_shares(pair_counts)
+    by_text = (np.array([count(text) for text in texts]) for count in (count_pairs, count_classes))
+    shares = map(_root_shares, [word_counts, *by_text])
     return np.column_stack([*shares, *map(variety, _VARIETY_SIZES)])
 
 
@@ -115,10 +123,7 @@ def _spacing(lengths: np.ndarray, bounds: np.ndarray) -> list[np.ndarray]:
 
 def _metadata(text: bytes, tags: list[bytes]) -> np.ndarray:
     tagged = np.bincount([zlib.crc32(tag) % _TAG_BINS for tag in tags], minlength=_TAG_BINS)
-    by_byte = np.bincount(np.frombuffer(text, np.uint8), minlength=256)
-    classes = np.array([by_byte[np.frombuffer(kind, np.uint8)].sum() for kind in _BYTE_CLASSES])
-    lines = text.split(b"\n")
-    sizes = len(text), len(lines), max(map(len, lines))
-    ended = sum(line.endswith((b".", b"?", b"!", b'"')) for line in lines)
-    layout = [*np.log1p(sizes) / 10, len(set(lines)) / len(lines), ended / len(lines)]
-    return np.concatenate([tagged, _root_shares(classes), layout])
+    lines = np.array([len(line) for line in text.split(b"\n")])
+    sizes = np.log1p([len(text), len(lines), lines.max()]) / 10
+    octaves = np.bincount(np.minimum(np.frexp(lines)[1], _LINE_BINS - 1), minlength=_LINE_BINS)
+    return np.concatenate([tagged, sizes, _root_shares(octaves)])

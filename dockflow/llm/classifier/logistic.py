@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-_MAX_STEPS = 30
+_MAX_STEPS = 100
 _TOLERANCE = 1e-3
 
 
@@ -44,14 +44,24 @@ def fit_logistic(features: np.ndarray, targets: np.ndarray, penalty: float = 0.0
     design = np.column_stack([features - centre, np.ones(len(features), features.dtype)])
     ridge = np.append(np.full(len(centre), penalty), 1e-3)
     solution = np.zeros(len(ridge))
+
+    def loss(candidate: np.ndarray) -> float:
+        odds = design @ candidate
+        return np.sum(np.logaddexp(0, odds) - targets * odds) + ridge @ candidate**2 / 2
+
     for _ in range(_MAX_STEPS):
         fitted = probability(design @ solution)
         scaled = design * np.sqrt(fitted * (1 - fitted)).astype(design.dtype)[:, None]
         gradient = (fitted - targets) @ design + ridge * solution
-        step = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient)
+        step, before = np.linalg.solve(scaled.T @ scaled + np.diag(ridge), gradient), loss(solution)
+        # Where the classes are almost separable, a full step can overshoot.
+        while np.abs(step).max() >= _TOLERANCE and loss(solution - step) > before:
+            step /= 2
         solution -= step
         if np.abs(step).max() < _TOLERANCE:
             break
+    else:
+        raise ArithmeticError(f"the fit has not converged after {_MAX_STEPS} steps")
     weights = solution[:-1]
     seen = features.min(axis=0), features.max(axis=0)
     return Logistic(weights, solution[-1] - weights @ centre, seen)

@@ -1,8 +1,13 @@
+import random
+from math import ceil
+from string import ascii_lowercase
+
 import numpy as np
 import pytest
 
-from dockflow.llm.classifier import cotraining
+from dockflow.llm.classifier import cotraining, logistic
 from dockflow.llm.classifier.cotraining import CoTraining, classify_quality
+from dockflow.llm.classifier.features import describe, matrix
 from dockflow.llm.classifier.logistic import Logistic, fit_logistic, probability
 from tests.helpers import assert_same_rows, frame
 from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
@@ -10,11 +15,26 @@ from tests.llm.corpora import ODD_TEXTS, by_id, documents, prose
 LABELS = "doc_id bigint, label int"
 
 
-def made_up_page(n: int) -> str:
-    """Prose, or for every fourth number, deliberately corrupted prose."""
+def made_up_page(n: int) -> tuple:
+    """Prose, or for every fourth number, deliberately corrupted prose from two of eight sites."""
     words = prose(60 + n % 90, n).split(" ")
     junk = ["!! ".join(words).upper(), " | ".join(words), " ".join(words[:2] * 60)]
-    return " ".join(words) if n % 4 else junk[n % 3]
+    return n, " ".join(words) if n % 4 else junk[n % 3], "aa", f"site{n % 8}"
+
+
+def topical_pages(spark):
+    """Made-up pages of which the odd ones are good. Each class has eight topics and eight sites,
+    which occur in all combinations, but the first 20 pages show only one of each.
+    """
+
+    def page(n: int) -> tuple:
+        draw = random.Random(n)
+        topic, site = (n % 2 + 2 * draw.randrange(8 if n >= 20 else 1) for _ in range(2))
+        spelling = random.Random(topic)
+        words = ["".join(spelling.choices(ascii_lowercase, k=6)) for _ in range(6)]
+        return n, " ".join(draw.choices(words, k=draw.randrange(40, 60))), "aa", f"site{site}"
+
+    return documents(spark, map(page, range(800))), frame(spark, LABELS, enumerate([0, 1] * 10))
 
 
 def test_the_views_teach_each_other_and_find_unlabelled_junk(spark, monkeypatch):
@@ -35,6 +55,57 @@ def test_the_views_teach_each_other_and_find_unlabelled_junk(spark, monkeypatch)
     assert all(row["label"] == (row["doc_id"] % 4 > 0) for row in taught if row["doc_id"] < 600)
 
 
+def test_the_metadata_view_knows_nothing_of_what_is_written(spark):
+    texts = ["Plain words here.\n\nAnd more.", "$$$ 4 U!!! ##|###\n\n111111111"]
+    described = describe(documents(spark, texts), ("source",)).toArrow()
+    assert len(described["metadata"].unique()) == 1 < len(described["content"].unique())
+
+
+def test_with_few_labels_the_exchanges_find_what_neither_view_would(spark):
+    def accuracy(exchanges: int) -> float:
+        settings = CoTraining(exchanges=exchanges, per_exchange=80)
+        scores = by_id(classify_quality(*topical_pages(spark), settings))
+        return np.mean([row["kept"] == n % 2 for n, row in scores.items()])
+
+    assert accuracy(0) < 0.8 and accuracy(3) > 0.97
+
+
+def test_scores_equal_plain_co_training(spark):
+    docs, labels = topical_pages(spark)
+    described = describe(docs, CoTraining.tags).toArrow().sort_by("doc_id")
+    views, aside = [matrix(described, view) for view in ("content", "metadata")], [0, 1, 10, 11]
+    known = [{n: n % 2 for n in range(20) if n not in aside} for _ in views]
+
+    def fitted() -> list[Logistic]:
+        return [fit_logistic(x[[*y]], np.array([*y.values()])) for x, y in zip(views, known)]
+
+    for _ in range(2):
+        fresh = sorted(set(range(20, 800)).difference(*known))
+        for x, model, pupil in zip(views, fitted(), known[::-1]):
+            for label, sureness in (1, model.log_odds(x)), (0, -model.log_odds(x)):
+                sure = sorted((-sureness[n], n) for n in fresh if sureness[n] >= np.log(9))
+                pupil |= {n: label for _, n in sure[: ceil(31 / 2)]}
+    truth = np.array(aside) % 2
+    odds = sum(model.calibrated(x[aside], truth).log_odds(x) for x, model in zip(views, fitted()))
+    scores = classify_quality(docs, labels, CoTraining(exchanges=2, per_exchange=31))
+    assert_same_rows(scores.select("doc_id", "score"), enumerate(probability(odds).tolist()), 1e-3)
+
+
+def test_equally_sure_rows_go_by_id(spark):
+    rows = [(n, 3.0, -3.0 * (n > 40)) for n in range(90, 0, -1)]
+    scored = frame(spark, "doc_id bigint, content double, metadata double", rows)
+    used = frame(spark, LABELS, [(2, 1)]).toArrow()
+    picks = cotraining._surest(scored, used, 0.5, CoTraining(per_exchange=4))
+    expected = [(1, 1, "content"), (3, 1, "content"), (41, 0, "metadata"), (42, 0, "metadata")]
+    assert_same_rows(picks, expected)
+
+
+def test_a_fit_that_has_not_converged_is_refused(monkeypatch):
+    monkeypatch.setattr(logistic, "_MAX_STEPS", 2)
+    with pytest.raises(ArithmeticError):
+        fit_logistic(np.eye(2), np.array([0.0, 1.0]))
+
+
 def test_labels_of_one_class_give_its_smoothed_share(spark):
     docs = documents(spark, [(1, "a"), (1, "a"), (2, "b"), (3, "c"), (4, None), (None, "d")])
     labels = frame(spark, LABELS, [(1, 1), (1, 1), (2, 0), (2, 1), (3, None), (9, 0), (None, 0)])
