@@ -3,6 +3,8 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.llm.staging import stage
+
 # What tells documents apart. The hash matters only where different texts share an id.
 KEY = ["doc_id", "text_hash"]
 
@@ -28,12 +30,27 @@ def with_documents(verdicts: DataFrame, docs: DataFrame) -> DataFrame:
 
     Of repeated rows, the one whose other columns sort first as JSON stands for all.
     """
-    rows = texts_of(docs, F.struct("*").alias("document")).drop("text")
     repeats = Window.partitionBy(*KEY).orderBy(F.to_json(F.col("document").dropFields("text")))
-    firsts = rows.withColumn("repeat", F.row_number().over(repeats)).where("repeat = 1")
-    return verdicts.join(firsts.drop("repeat"), KEY)
+    numbered = _keyed_rows(docs).withColumn("repeat", F.row_number().over(repeats))
+    return verdicts.join(numbered.where("repeat = 1").drop("repeat"), KEY)
 
 
 def kept_documents(verdicts: DataFrame, docs: DataFrame) -> DataFrame:
-    """The rows of ``docs``, with all their columns, whose verdict says ``kept``."""
-    return with_documents(verdicts.where("kept").select(*KEY), docs).select("document.*")
+    """One row of ``docs``, with all its columns, for each `KEY` that a verdict has ``kept``.
+
+    Most rows stay, so the exceptions are what is joined: the keys that go and those of repeated
+    rows. While Spark finds them few enough to broadcast, no text is shuffled.
+    """
+    rows = _keyed_rows(docs)
+    both = verdicts.select(*KEY, "kept", F.lit(0)).union(rows.select(*KEY, F.lit(False), F.lit(1)))
+    summary = F.some("kept").alias("kept"), F.sum("rows").alias("rows")
+    keys = both.toDF(*KEY, "kept", "rows").groupBy(*KEY).agg(*summary)
+    exceptions = stage(keys.where("NOT kept OR rows > 1"))
+    kept = rows.join(exceptions, KEY, "left_anti")
+    if not (repeated := exceptions.where("kept").select(*KEY)).isEmpty():
+        kept = kept.unionByName(with_documents(repeated, docs))
+    return kept.select("document.*")
+
+
+def _keyed_rows(docs: DataFrame) -> DataFrame:
+    return texts_of(docs, F.struct("*").alias("document")).drop("text")

@@ -41,8 +41,18 @@ class Mix:
 
     def rows_of(self, docs: DataFrame) -> DataFrame:
         """The mixed corpus: the rows of ``docs``, as often and in the order that it takes them."""
-        copies = with_documents(self.schedule.select(*KEY, "position"), docs)
-        return copies.orderBy("position").select("document.*")
+        return self._copies(docs).orderBy("position").select("document.*")
+
+    def shards_of(self, docs: DataFrame) -> DataFrame:
+        """The same rows for parallel readers, with one shuffle of the texts instead of two.
+
+        Each partition has the copies of a random share of the documents, in the order of the mix.
+        So any stretch of any partition is a fair sample, and there is no order between partitions.
+        """
+        return self._copies(docs).sortWithinPartitions("position").select("document.*")
+
+    def _copies(self, docs: DataFrame) -> DataFrame:
+        return with_documents(self.schedule.select(*KEY, "position").hint("merge"), docs)
 
 
 def named_weights(weights: Mapping[str | None, float], default: float = 0.0) -> Column:

@@ -1,3 +1,5 @@
+from hashlib import sha256
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -25,6 +27,15 @@ def test_groups_are_whole_however_the_splitters_fall(spark, ranges):
     assert_same_rows(find_exact_copies(docs, ranges=ranges).drop("text_hash"), expected)
 
 
+def test_groups_equal_comparing_every_text_with_every_other(spark):
+    contents, expected = [b"".join((text or "").encode().split()) for text in TEXTS], []
+    for n, content in enumerate(contents):
+        equals = [other for other in range(len(TEXTS)) if contents[other] == content]
+        stays = max(equals, key=lambda other: len(TEXTS[other] or ""))
+        expected.append((n, stays, len(equals), n == stays, sha256(content).hexdigest()))
+    assert_same_rows(find_exact_copies(documents(spark, TEXTS)).drop("text_hash"), expected)
+
+
 def test_a_hot_text_and_a_common_beginning_are_spread_over_ranges(spark, monkeypatch):
     staged = []
     monkeypatch.setattr(exact_dedup, "stage", lambda rows: staged.append(rows) or rows)

@@ -1,9 +1,12 @@
 from collections import Counter
 from itertools import accumulate, cycle
+from math import ceil, sqrt
 
 import pytest
+from pyspark.sql import functions as F
 
 from dockflow.llm.mixing import cyclic_weights, mix_sources, named_weights
+from tests.helpers import assert_same_rows
 from tests.llm import brute_force
 from tests.llm.corpora import by_id, documents
 
@@ -55,6 +58,30 @@ def test_the_mix_is_gapless_and_has_the_target_shares_halfway_too(spark, mix):
     assert all(abs(size - target / 2) <= 2 * LONGEST for (_, target), size in halfway.items())
 
 
+def test_the_schedule_equals_a_plain_fair_queue(mix):
+    rows, copies = mix.documents.withColumn("draw", F.xxhash64("doc_id", F.lit(0))).collect(), []
+    for number, source in enumerate([*sorted({row.source for row in rows} - {None}), None]):
+        queue = [row for row in rows if row.source == source]
+        cells, served = ceil(sqrt(len(queue))), 0
+        queue.sort(key=lambda row: (row.draw % cells, row.draw))
+        for epoch, row in ((epoch, row) for epoch in range(3) for row in queue if row.size):
+            served += row.size
+            copies.append((served / row.target, number, row.doc_id, epoch, row.size))
+    budget, position, expected = sum(row.size for row in rows), 0, []
+    for *_, doc_id, epoch, size in sorted(copies):
+        expected += [(doc_id, epoch, position)] * (position + size <= budget)
+        position += size
+    assert_same_rows(mix.schedule.select("doc_id", "epoch", "position"), expected)
+    times = Counter(doc_id for doc_id, _, _ in expected)
+    assert all(row.taken == times[row.doc_id] * row.size for row in mix.usage().collect())
+
+
+def test_equal_finish_times_go_by_source(spark):
+    docs = documents(spark, [(n, "one word", None, [None, "b", "a"][n % 3]) for n in range(12)])
+    rows = mix_sources(docs, cyclic_weights([1]), budget=14).rows_of(docs).collect()
+    assert [row.source for row in rows] == ["a", "b", None, "a", "b", None, "a"]
+
+
 def test_only_the_seed_changes_the_mix(spark, mix):
     def schedule(seed: int) -> list:
         docs = documents(spark, ROWS[::-1]).repartition(5)
