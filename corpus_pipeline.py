@@ -2,7 +2,8 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return rows of ``docs`` with
 their columns unchanged. `run` writes each result to the shared folder as Parquet and reads it back
-for the next stage, so a lost executor never costs more than part of one stage.
+for the next stage, so a lost executor never costs more than part of one stage. What else a stage
+leaves there can expire as soon as the stage is done.
 
 Odd input is treated as `dockflow.llm` describes: rows without an id go, null text is empty text,
 other columns pass through whatever their names, and no rows give no rows.
@@ -22,6 +23,7 @@ from dockflow.llm.queries import END_OF_DOCUMENT, SOURCE_WEIGHTS, TOKENIZER
 from dockflow.llm.staging import stage
 from dockflow.llm.tokenizing import tokenizer_file
 from dockflow.session import build_session
+from dockflow.storage.scratch import new_folder, scratch_job
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +47,21 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by weight, up to as many words as there are.
 
-    A document comes back up to three times, under its own id, or not at all.
+    A document comes back up to three times, under its own id, or not at all. One without words is
+    never taken, and repeated rows are one document. Equal finish times go by source, then id.
+
+    Each partition is a random share of the mix, in the mix's order. There is no order between
+    partitions, since reading their files back would not keep one.
     """
-    return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS)).rows_of(docs)
+    return mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS)).shards_of(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize every row, repeats included, and return its pieces with their ids and places."""
+    """Tokenize every row, repeats included, and return its pieces with their ids and places.
+
+    Each partition is packed in the order in which it is read, and its sequences are numbered as
+    they are closed. Of equally good windows, a piece joins the fullest, and of those the oldest.
+    """
     return pack_documents(docs, tokenizer_file(TOKENIZER), END_OF_DOCUMENT)
 
 
@@ -67,8 +77,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages in turn to ``documents.parquet`` in the folder ``sf_dir``."""
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    for _, apply_stage in STAGES:
-        docs = stage(apply_stage(spark, docs, sf_dir))
+    for name, apply_stage in STAGES:
+        output = new_folder(spark, name)
+        with scratch_job(spark, name):
+            docs = stage(apply_stage(spark, docs, sf_dir), output)
     return docs
 
 
@@ -77,4 +89,5 @@ if __name__ == "__main__":
     parser.add_argument("tables", help="the folder that holds documents.parquet")
     parser.add_argument("output", help="the folder to write the pieces to")
     options = parser.parse_args()
-    run(build_session(), options.tables).write.parquet(options.output)
+    with scratch_job(session := build_session(), "corpus"):
+        run(session, options.tables).write.parquet(options.output)
