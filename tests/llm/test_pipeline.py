@@ -1,10 +1,14 @@
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
+from dockflow.llm.mixing import cyclic_weights, mix_sources
+from dockflow.llm.queries import SOURCE_WEIGHTS
 from dockflow.llm.staging import stage
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.helpers import assert_same_rows
+from tests.llm.corpora import ODD_TEXTS, documents, edited, plan_of, prose
 
 
 def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
@@ -26,14 +30,52 @@ def test_every_stage_takes_effect_on_what_the_one_before_kept(spark):
     assert Counter(row.doc_id for row in docs.where("start = 0").collect()) == ids["mix_sources"]
 
 
+ODD_ROWS = [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (None, "no id")]
+SURVIVORS = {
+    # No row names a language, so only the texts without a letter go.
+    "language_id": [3, 4, 5, 5, 6, 8, 9],
+    # The blank text is the longest of the three without content.
+    "exact_dedup": [2, 3, 4, 5, 6, 7, 8, 9],
+    # Texts without words are linked with nothing, and case does not matter.
+    "near_dedup": [0, 1, 2, 3, 5, 6, 7, 8, 9],
+    "mix_sources": [3, 4, 5, 6, 7, 8, 9],
+    "packing": [0, 1, 2, 3, 4, 5, 5, 6, 7, 8, 9],
+}
+
+
 @pytest.mark.parametrize("name, apply_stage", corpus_pipeline.STAGES)
 def test_a_stage_takes_odd_rows_and_no_rows(spark, name, apply_stage):
-    rows = [*enumerate(ODD_TEXTS), (5, ODD_TEXTS[5]), (None, "no id")]
-    result = apply_stage(spark, documents(spark, rows), "").collect()
-    assert set() < {row.doc_id for row in result} <= set(range(len(ODD_TEXTS)))
+    result = apply_stage(spark, documents(spark, ODD_ROWS), "")
+    expected = documents(spark, [ODD_ROWS[n] for n in SURVIVORS[name]])
+    if name == "packing":
+        result, expected = result.where("start = 0").select("doc_id"), expected.select("doc_id")
+    assert_same_rows(result, expected)
     assert apply_stage(spark, documents(spark, []), "").collect() == []
 
 
+def test_dropping_copies_shuffles_no_rows(spark):
+    docs = documents(spark, [prose(20, n % 90) for n in range(100)])
+    kept = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    assert "Exchange hashpartitioning" not in plan_of(kept) and kept.count() == 90
+
+
+def test_each_share_of_the_mix_is_packed_in_the_order_of_the_mix(session):
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    # Each text fills one window exactly, and the sources come one after the other.
+    docs = documents(session, [(n, "the " * 2047, "aa", "ab"[n >= 200]) for n in range(400)])
+    schedule = mix_sources(docs, cyclic_weights(SOURCE_WEIGHTS)).schedule
+    order = [row.doc_id for row in schedule.orderBy("position").collect()]
+    mixed = stage(corpus_pipeline.mix_to_weights(session, docs, ""))
+    pieces = corpus_pipeline.pack_sequences(session, mixed, "").select("sequence_id", "doc_id")
+    pieces = sorted(pieces.collect())
+    assert len(pieces) == len(order) and len(mixed.inputFiles()) == 8
+    for file in mixed.inputFiles():
+        share = set(pq.read_table(file)["doc_id"].to_pylist())
+        packed = [doc_id for _, doc_id in pieces if doc_id in share]
+        assert packed == [doc_id for doc_id in order if doc_id in share]
+        assert 0.5 < sum(doc_id < 200 for doc_id in packed) / len(packed) < 0.9
+
+
 def test_the_whole_run_fills_its_sequences(spark, sample_tables):
     fills = corpus_pipeline.run(spark, sample_tables).groupBy("sequence_id").sum("length").collect()
     assert sum(tokens for _, tokens in fills) > 0.97 * 2048 * len(fills) > 500_000
