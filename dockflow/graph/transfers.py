@@ -1,27 +1,30 @@
 """Plans which nearby stations lend how many bikes to which flagged station.
 
-Spark finds each day's possible transfers and cuts them into the areas that they connect. No area
-affects another, so each is solved exactly as a small transportation problem in a task of its own.
+Each day's possible transfers are cut into the areas that they connect, and every area is solved by
+the same `auction`, however large it is. Its districts are the squares of a few grids that are
+shifted against each other.
 """
 
-import math
-from collections import Counter, defaultdict
-from heapq import heappop, heappush
-
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
+from dockflow.functions.geo import EARTH_RADIUS_METRES
+from dockflow.graph.auction import TOLERANCE, cheapest_transport
 from dockflow.graph.components import lowest_connected
 from dockflow.operators.proximity import pairs_within
-from dockflow.schemas import LOOSE_BIKES, UNDOCKED
+from dockflow.parallelism import join_by_hot_id
+from dockflow.schemas import LOOSE_BIKES
 from dockflow.storage.scratch import materialize
 
 MAX_METRES = 2000.0
 LENDABLE_SHARE = 0.5
 
-# The lender of the bikes that nobody can lend.
-_NOBODY = UNDOCKED
+# A square with more routes than this is dealt into several districts.
+ROUTES_PER_DISTRICT = 200_000
+
+_GRIDS = 3
+_REACHES_PER_SQUARE = 6
 
 
 def plan_transfers(
@@ -30,10 +33,12 @@ def plan_transfers(
     positions: DataFrame,
     max_metres: float = MAX_METRES,
     lendable_share: float = LENDABLE_SHARE,
+    tolerance: float = TOLERANCE,
 ) -> DataFrame:
     """``d``, ``from_uid``, ``to_uid``, ``bikes`` and ``metres`` of each day's transfers.
 
-    A day's plan moves as many bikes as it can, and those over the least total distance.
+    A day's plan moves as many bikes as it can. Their total distance is at most ``tolerance`` above
+    the least possible.
 
     Args:
         shortages: ``d``, ``uid`` and ``bikes_to_supply``. These stations lend nothing on that day.
@@ -56,72 +61,38 @@ def plan_transfers(
     taker, lender = F.xxhash64("d", "uid"), F.xxhash64("d", "neighbour")
     links = offers.select(F.greatest(taker, lender), F.least(taker, lender)).toDF("high", "low")
     areas = offers.join(lowest_connected(links), taker == F.col("high"), "left")
-    areas = areas.select(*offers.columns, F.coalesce("low", taker).alias("area"))
-    schema = "d date, from_uid long, to_uid long, bikes long, metres double"
-    return areas.groupBy("d", "area").applyInArrow(_plan_area, schema)
-
-
-def cheapest_transfers(
-    wanted: dict[int, int], spare: dict[int, int], costs: dict[int, dict[int, int]]
-) -> dict[int, Counter]:
-    """The bikes that each lender sends to each taker, where ``costs[taker][lender]`` is per bike.
-
-    This is the method of successive shortest paths. A taker draws on the nearest lender with bikes
-    left, possibly by making other takers change theirs. Prices on the exhausted lenders keep all
-    steps of that search non-negative. Going without costs more than any chain of changes.
-    """
-    penalty = 1 + sum(max(offers.values()) for offers in costs.values())
-    costs = {taker: offers | {_NOBODY: penalty} for taker, offers in costs.items()}
-    left, prices, sent = spare | {_NOBODY: math.inf}, Counter(), defaultdict(Counter)
-
-    def cheapest_chain(taker: int) -> list[tuple[int, int, int | None]]:
-        """Steps of (who, draws on which lender, instead of which), ending with the taker's."""
-        queue, reached, asked = [], {}, set()
-
-        def offer(who: int, distance: int, instead_of: int | None) -> None:
-            asked.add(who)
-            for other, cost in costs[who].items():
-                heappush(queue, (distance + cost + prices[other], other, who, instead_of))
-
-        offer(taker, 0, None)
-        while True:
-            distance, lender, who, instead_of = heappop(queue)
-            if lender in reached:
-                continue
-            reached[lender] = distance, who, instead_of
-            if left[lender]:
-                break
-            for other in (+sent[lender]).keys() - asked:
-                offer(other, distance - costs[other][lender] - prices[lender], lender)
-        for other, (nearer, _, _) in reached.items():
-            prices[other] += distance - nearer
-        chain = []
-        while lender is not None:
-            _, who, instead_of = reached[lender]
-            chain.append((who, lender, instead_of))
-            lender = instead_of
-        return chain
-
-    for taker, need in sorted(wanted.items()):
-        while need > 0:
-            chain = cheapest_chain(taker)
-            source = chain[0][1]
-            bikes = min(need, left[source], *(sent[old][who] for who, _, old in chain[:-1]))
-            for who, lender, instead_of in chain:
-                sent[lender][who] += bikes
-                sent[instead_of][who] -= bikes
-            left[source] -= bikes
-            need -= bikes
-    return {lender: +sent[lender] for lender in spare}
-
-
-def _plan_area(offers: pa.Table) -> pa.Table:
-    rows, costs = offers.to_pylist(), defaultdict(dict)
-    for row in rows:
-        costs[row["uid"]][row["neighbour"]] = round(row["metres"] * 1e6)
-    wanted = {row["uid"]: row["wanted"] for row in rows}
-    sent = cheapest_transfers(wanted, {row["neighbour"]: row["spare"] for row in rows}, costs)
-    bikes = [sent[row["neighbour"]][row["uid"]] for row in rows]
-    columns = [offers["d"], offers["neighbour"], offers["uid"], bikes, offers["metres"]]
-    plan = pa.table(columns, names=["d", "from_uid", "to_uid", "bikes", "metres"])
-    return plan.filter([count > 0 for count in bikes])
+    offers = materialize(areas.select(*offers.columns, F.coalesce("low", taker).alias("area")))
+
+    ends = materialize(_with_districts(offers, stations, _REACHES_PER_SQUARE * max_metres))
+    takers, lenders = ends.toDF("area", "uid", "taker"), ends.toDF("area", "neighbour", "lender")
+    routes = offers.join(takers, ["area", "uid"]).join(lenders, ["area", "neighbour"])
+    micrometres = F.round(F.col("metres") * 1e6).cast("long").alias("cost")
+    routes = materialize(routes.select("area", "taker", "lender", micrometres, "d", "metres"))
+    uids = F.col("lender.uid").alias("from_uid"), F.col("taker.uid").alias("to_uid")
+    return cheapest_transport(routes, tolerance).select("d", *uids, "bikes", "metres")
+
+
+def _with_districts(offers: DataFrame, positions: DataFrame, side: float) -> DataFrame:
+    """Per ``area`` and ``uid``, the station as `cheapest_transport` takes it."""
+    both_ends = several_rows(
+        {"uid": "uid", "capacity": F.col("wanted").cast("long")},
+        {"uid": "neighbour", "capacity": "spare"},
+    )
+    stations = offers.select("area", both_ends).groupBy("area", "uid", "capacity").count()
+    squares = F.posexplode(F.array(*(_square(side, grid / _GRIDS) for grid in range(_GRIDS))))
+    placed = stations.join(positions, "uid").select("*", squares.alias("grid", "square"))
+    needed = F.ceil(F.sum("count") / ROUTES_PER_DISTRICT)
+    parts = placed.groupBy("square").agg(needed.alias("parts"))
+
+    district = F.xxhash64("square", F.pmod(F.xxhash64("uid", "grid"), "parts")).alias("district")
+    districts = F.sort_array(F.collect_list(F.struct("grid", district)))["district"]
+    station = F.struct("uid", "capacity", districts.alias("districts")).alias("station")
+    grouped = join_by_hot_id(placed, parts, "square").groupBy("area", "uid", "capacity")
+    return grouped.agg(station).drop("capacity")
+
+
+def _square(side: float, shift: float) -> Column:
+    angle = side / EARTH_RADIUS_METRES
+    row = F.floor(F.radians("lat") / angle + shift)
+    column = F.floor(F.radians("lng") * F.cos(row * angle) / angle + shift)
+    return F.xxhash64("area", F.lit(shift), row, column)

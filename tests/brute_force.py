@@ -172,28 +172,6 @@ def per_station(train, rows, **models):
     return pd.concat(parts) if parts else rows.iloc[:0]
 
 
-def is_best_transport(routes):
-    """Whether ``{(lender, taker): (bikes, metres, spare, wanted)}`` is within limits and optimal.
-
-    It is optimal if no cycle of possible changes has a negative cost, where one more bike moved
-    outweighs any distance.
-    """
-    changes = [("sink", "source", -1e9)]
-    for (lender, taker), (bikes, metres, spare, wanted) in routes.items():
-        lent = sum(route[0] for key, route in routes.items() if key[0] == lender)
-        taken = sum(route[0] for key, route in routes.items() if key[1] == taker)
-        if lent > spare or taken > wanted:
-            return False
-        changes += [(lender, taker, metres)] + [(taker, lender, -metres)] * (bikes > 0)
-        changes += [("source", lender, 0)] * (lent < spare) + [(lender, "source", 0)] * (lent > 0)
-        changes += [(taker, "sink", 0)] * (taken < wanted) + [("sink", taker, 0)] * (taken > 0)
-    costs = {node: 0 for change in changes for node in change[:2]}
-    for _ in costs:
-        for start, end, cost in changes:
-            costs[end] = min(costs[end], costs[start] + cost)
-    return all(costs[end] <= costs[start] + cost + 1e-3 for start, end, cost in changes)
-
-
 def page_rank(edges, damping=0.85):
     """The exact scores for ``(from, to, weight)`` edges, by solving the dense system."""
     edges = [edge for edge in edges if edge[0] != edge[1]]
