@@ -24,6 +24,10 @@ HoursAgo = tuple[int, int]
 # None is fresher than 24 hours, which leaves time to act on a prediction.
 LAGGED_WINDOWS: tuple[HoursAgo, ...] = ((48, 24), (25, 24), (168, 144))
 LOOKBACK = timedelta(hours=max(older for older, _ in LAGGED_WINDOWS))
+# The earlier days that the features of a day's hours draw on, counted back from it.
+DAYS_LOOKED_AT = frozenset(
+    n for older, newer in LAGGED_WINDOWS for n in range(newer // 24, (older + 22) // 24 + 1)
+)
 
 SEASONAL_FEATURES = ("weeknum", "dayofweek", "hour")
 RECENT_FEATURES = tuple(f"rent_count_{older}_{newer}" for older, newer in LAGGED_WINDOWS)
@@ -44,12 +48,14 @@ def with_calendar(hours: DataFrame) -> DataFrame:
     )
 
 
-def with_window_sums(hours: DataFrame, column: str, windows: dict[str, HoursAgo]) -> DataFrame:
+def with_window_sums(
+    hours: DataFrame, column: str, windows: dict[str, HoursAgo], keys: Sequence[str] = ("uid",)
+) -> DataFrame:
     """Add, under each name, the station's sum of ``column`` over a window of wall-clock time.
 
     Missing hours and nulls add nothing, and an empty window gives 0.
     """
-    by_time = Window.partitionBy("uid").orderBy("_micros")
+    by_time = Window.partitionBy(*keys).orderBy("_micros")
     whole_numbers = isinstance(hours.schema[column].dataType, IntegralType)
 
     def total(start: int, end: int) -> Column:
@@ -70,12 +76,15 @@ def with_window_sums(hours: DataFrame, column: str, windows: dict[str, HoursAgo]
 
 
 def with_lagged_sums(
-    hours: DataFrame, column: str, windows: Sequence[HoursAgo] = LAGGED_WINDOWS
+    hours: DataFrame,
+    column: str,
+    windows: Sequence[HoursAgo] = LAGGED_WINDOWS,
+    keys: Sequence[str] = ("uid",),
 ) -> DataFrame:
     """Add a model feature ``<column>_<a>_<b>`` for each window, as a double."""
     named = {f"{column}_{older}_{newer}": (older, newer) for older, newer in windows}
     doubles = {name: F.col(name).cast("double") for name in named}
-    return with_window_sums(hours, column, named).withColumns(doubles)
+    return with_window_sums(hours, column, named, keys).withColumns(doubles)
 
 
 def with_trailing_sums(hours: DataFrame, column: str, lengths: Sequence[int]) -> DataFrame:
@@ -105,11 +114,22 @@ def next_day_features(history: DataFrame, dates: SplitDates = SplitDates()) -> D
         .groupBy("uid")
         .agg(F.date_add(day_of(F.max("dt")), 1).alias("d"))
     )
-    coming = next_days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
-        "uid", hour_on("d", "hour").alias("dt"), F.lit(True).alias("coming")
+    return whole_day_features(recent, next_days)
+
+
+def whole_day_features(
+    history: DataFrame, days: DataFrame, keys: Sequence[str] = ("uid",)
+) -> DataFrame:
+    """Features for all 24 hours of each ``uid`` and day ``d``, whether they are known or not.
+
+    With ``d`` among the keys, each day sees only the rows of the history that are marked with it.
+    """
+    coming = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
+        *keys, hour_on("d", "hour").alias("dt"), F.lit(True).alias("coming")
     )
-    hours = shuffle_by(recent.unionByName(coming, allowMissingColumns=True), "uid")
-    return with_lagged_sums(with_calendar(hours), "rent_count").where("coming").drop("coming")
+    hours = shuffle_by(history.unionByName(coming, allowMissingColumns=True), "uid")
+    summed = with_lagged_sums(hours, "rent_count", keys=keys)
+    return with_calendar(summed.where("coming").drop("coming"))
 
 
 def with_split(features: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:

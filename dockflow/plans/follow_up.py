@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of
 from dockflow.graph.transfers import LENDABLE_SHARE, MAX_METRES, plan_transfers
+from dockflow.graph.trial import plan_trial
 from dockflow.models.demand import DemandModels
 from dockflow.operators.availability import availability_by_hour, daily_supply
 from dockflow.operators.deliveries import (
@@ -31,9 +32,14 @@ def write_transfer_plan(
     lendable_share: float = LENDABLE_SHARE,
 ) -> DataFrame:
     """Store `plan_transfers` for the recommended days, with one partition for each day."""
-    shortages = flagged.where("recommendation = 1").withColumn("bikes_to_supply", bikes_needed())
     supply, positions = daily_supply(availability_by_hour(snapshots)), current_positions(snapshots)
-    plan = plan_transfers(shortages, supply, positions, max_metres, lendable_share)
+    plan = plan_transfers(_shortages(flagged), supply, positions, max_metres, lendable_share)
+    return store(plan, path, F.col("d"))
+
+
+def write_trial_plan(flagged: DataFrame, snapshots: DataFrame, path: str, **options) -> DataFrame:
+    """Store `plan_trial`, with its options, for the recommended days, one partition for each."""
+    plan = plan_trial(_shortages(flagged), current_positions(snapshots), **options)
     return store(plan, path, F.col("d"))
 
 
@@ -81,3 +87,7 @@ def measure_supply_effect(
     flagged = flag_days(features_for_testing(hours, dates), models, thresholds)
     deliveries = inferred_deliveries(movements.staff_moves())
     return delivery_effect(flagged.join(covered, ["uid", "d"]), deliveries)
+
+
+def _shortages(flagged: DataFrame) -> DataFrame:
+    return flagged.where("recommendation = 1").withColumn("bikes_to_supply", bikes_needed())

@@ -1,4 +1,4 @@
-"""Richer demand forecasts: with the weather, and with one model per cluster of similar stations."""
+"""Richer forecasts: of demand, with the weather or one model per cluster, and of empty stations."""
 
 import logging
 from collections.abc import Sequence
@@ -11,6 +11,7 @@ from dockflow.models.boosted import BoostedModels, BoostingSettings
 from dockflow.models.clusters import Clustering, cluster_stations
 from dockflow.models.linear import LinearModels
 from dockflow.models.sequence import SequenceModels, TrainingSettings
+from dockflow.models.stockouts import brier_scores, fit_risk_model, forecast_risk, stockout_features
 from dockflow.operators.features import (
     RECENT_FEATURES,
     TEST,
@@ -86,6 +87,18 @@ def forecast_with_sequences(
     return _publish(with_split(forecast, dates).where(F.col("split") == TEST), output)
 
 
+def forecast_stockouts(
+    availability: DataFrame, output: str, dates: SplitDates = SplitDates()
+) -> DataFrame:
+    """Fit the risk of empty hours; store ``models``, the test ``forecast`` and its ``errors``."""
+    features = materialize(stockout_features(availability, dates))
+    model = fit_risk_model(features).stored_at(f"{output}/models")
+    forecast = store(forecast_risk(features, model), f"{output}/forecast")
+    if (errors := store(brier_scores(forecast), f"{output}/errors").first()).hours:
+        log.info("Brier score %.4f, baseline %.4f", errors.risk_error, errors.baseline_error)
+    return forecast
+
+
 def _describe_stations(history: DataFrame, dates: SplitDates) -> DataFrame:
     """The baselines and the cluster of every station with training rows, from those rows alone."""
     clusters = cluster_stations(history, dates=dates).stations.select("uid", "cluster")

@@ -8,6 +8,7 @@ from dockflow.models.estimators import EstimatorModels, SmoothedMean
 from dockflow.models.validation import compare_tree_settings, validate_by_quarter
 from dockflow.operators import features, usage
 from dockflow.operators.evaluation import STANDARD_METRICS, quality_report, score_models
+from dockflow.operators.gaps import fill_short_gaps
 from dockflow.operators.recommendations import PREDICTIONS, daily_totals
 from dockflow.plans import forecasts, recommender
 from dockflow.queries.inputs import history
@@ -26,6 +27,11 @@ def trailing_rental_sums(spark: SparkSession, tables: str) -> DataFrame:
     return features.with_trailing_sums(hours, "rent_count", lengths=(24, 168))
 
 
+def rental_history_gap_fill(spark: SparkSession, tables: str) -> DataFrame:
+    """The hourly rentals, with estimates for the hours that short outages left out."""
+    return fill_short_gaps(history(spark, tables))
+
+
 def train_test_split(spark: SparkSession, tables: str) -> DataFrame:
     """Store the features by split, and show what each station has in each."""
     stored = recommender.write_feature_tables(history(spark, tables), new_folder(spark, "features"))

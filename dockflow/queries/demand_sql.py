@@ -35,6 +35,19 @@ TRAILING_RENTAL_SUMS = f"""
 SELECT *, {_trailing(24)}::BIGINT AS last_24h, {_trailing(168)}::BIGINT AS last_168h
 FROM ({_HOURS})"""
 
+RENTAL_HISTORY_GAP_FILL = f"""
+WITH known AS ({_HOURS}),
+missing AS (
+  SELECT uid, unnest(range(date_trunc('hour', dt) + INTERVAL 1 HOUR, next, INTERVAL 1 HOUR)) AS dt
+  FROM (SELECT *, lead(dt) OVER (PARTITION BY uid ORDER BY dt) AS next FROM known)
+  WHERE next <= dt + INTERVAL 48 HOUR)
+SELECT uid, dt, false AS filled, NULL::INT AS donors, rent_count::DOUBLE AS rentals FROM known
+UNION ALL
+SELECT m.uid, m.dt, true, count(rent_count)::INT, avg(rent_count)
+FROM (SELECT *, dt - to_days(unnest(range(1, 29))::INT) AS earlier FROM missing) m
+LEFT JOIN known k ON k.uid = m.uid AND k.dt = earlier AND (isodow(k.dt) > 5) = (isodow(m.dt) > 5)
+GROUP BY m.uid, m.dt"""
+
 TRAIN_TEST_SPLIT = f"""
 SELECT uid, split, count(*) AS hours, sum(rent_count)::BIGINT AS rentals, min(dt) AS first_dt,
        max(dt) AS last_dt, bool_or(split = 'train') OVER (PARTITION BY uid) AS has_model

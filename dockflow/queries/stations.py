@@ -11,6 +11,7 @@ from dockflow.operators.rentals import station_rentals
 from dockflow.operators.snapshots import quality_by_month
 from dockflow.operators.stations import docking_stations, observation_gaps, version_history
 from dockflow.operators.stock import lost_rentals, morning_stock
+from dockflow.plans.forecasts import forecast_stockouts
 from dockflow.queries.inputs import snapshots
 from dockflow.storage.scratch import new_folder
 from dockflow.storage.table import store
@@ -37,6 +38,11 @@ def stockout_episodes(spark: SparkSession, tables: str) -> DataFrame:
     return stockouts(snapshots(spark, tables))
 
 
+def stockout_risk_forecast(spark: SparkSession, tables: str) -> DataFrame:
+    """How likely each station was, a day ahead, to stand empty in each test hour."""
+    return forecast_stockouts(hourly_availability(spark, tables), new_folder(spark, "stockouts"))
+
+
 def full_station_episodes(spark: SparkSession, tables: str) -> DataFrame:
     """The periods in which a station had no free rack for a return, and when one was freed."""
     rows = snapshots(spark, tables)

@@ -13,6 +13,7 @@ from dockflow.operators.recommendations import (
     sweep_thresholds,
 )
 from dockflow.plans import follow_up, recommender
+from dockflow.plans.backtest import backtest_morning_runs
 from dockflow.queries.inputs import history, snapshots
 from dockflow.settings import Thresholds
 from dockflow.storage.scratch import new_folder
@@ -89,6 +90,17 @@ def recommendation_validation(spark: SparkSession, tables: str) -> DataFrame:
     return follow_up.validate_recommendations(snapshots(spark, tables), output)
 
 
+def morning_run_backtest(spark: SparkSession, tables: str) -> DataFrame:
+    """Each test morning's run on the snapshots that had arrived by then, beside one on all."""
+    return backtest_morning_runs(snapshots(spark, tables), new_folder(spark, "backtest"))
+
+
+def supply_experiment_plan(spark: SparkSession, tables: str) -> DataFrame:
+    """Flagged stations drawn to get no bikes, the recommended ones or more, neighbours alike."""
+    flagged, path = _flagged_days(spark, tables, Thresholds()), new_folder(spark, "trial")
+    return follow_up.write_trial_plan(flagged, snapshots(spark, tables), path)
+
+
 def supply_experiment_effect(spark: SparkSession, tables: str) -> DataFrame:
     """How many more bikes are rented when the recommended ones are supplied, in full or in part."""
     rentals = history(spark, tables)

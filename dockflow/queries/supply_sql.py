@@ -11,14 +11,14 @@ from dockflow.queries.demand_sql import (
 from dockflow.queries.network_sql import BULK_MOVES
 from dockflow.queries.stations_sql import SUPPLY_AND_DEMAND_BY_DAY
 
-_FLAG = """
+FLAG = """
 CASE WHEN ceil(global_prediction) <> 0
        THEN ceil(round(unmet_demand, 6)) / ceil(global_prediction) + 0
      WHEN ceil(round(unmet_demand, 6)) <> 0 THEN sign(unmet_demand) * 'infinity'::DOUBLE END AS pct,
 coalesce(round(unmet_demand, 6) > 25 AND pct > 0.3, false)::INT AS recommendation"""
 
 SUPPLY_RECOMMENDATIONS = f"""
-SELECT * EXCLUDE (split, hours), {_FLAG} FROM ({DAILY_PREDICTIONS}) WHERE split = 'test'"""
+SELECT * EXCLUDE (split, hours), {FLAG} FROM ({DAILY_PREDICTIONS}) WHERE split = 'test'"""
 
 SNAPSHOTS_TO_RECOMMENDATIONS = f"""
 WITH rental_hours AS MATERIALIZED ({HOURLY_RENTALS}) {SUPPLY_RECOMMENDATIONS}"""
@@ -54,7 +54,7 @@ SELECT uid, max(dt)::DATE + INTERVAL 1 DAY + to_hours(unnest(range(24))), 0, tru
 FROM rental_hours WHERE dt >= TIMESTAMP '2020-01-01' GROUP BY uid"""
 
 NEXT_DAY_SUPPLY_FORECAST = f"""
-SELECT *, {_FLAG} FROM (
+SELECT *, {FLAG} FROM (
   SELECT uid, d, {DAILY_SUMS} FROM ({scored(features_of(_WITH_COMING_HOURS))}) h
   WHERE coming GROUP BY uid, d)"""
 

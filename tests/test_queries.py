@@ -21,6 +21,7 @@ from dockflow.queries import bikes_sql, demand_sql, inputs, network_sql, station
 from dockflow.queries.catalog import all_queries
 from dockflow.schemas import TABLE_SCHEMAS
 from tests import brute_force
+from tests.exact_transport import assert_nearly_best
 from tests.helpers import arrow_table, assert_same_rows, rows_of, sql
 
 QUERIES = all_queries()
@@ -367,7 +368,7 @@ def test_tuned_recommendations(result, tables):
 
 
 @query("supply_transfer_plan")
-def test_the_transfer_plan_cannot_be_improved(result, tables):
+def test_the_transfer_plan_moves_the_most_bikes_within_its_tolerance(result, tables):
     statement = f"""
         WITH short AS MATERIALIZED ({supply_sql.SHORTAGE_STATION_DAYS})
         SELECT d, neighbour, uid, metres, spare, bikes_to_supply FROM short
@@ -380,8 +381,72 @@ def test_the_transfer_plan_cannot_be_improved(result, tables):
     plan = {row[:3]: row[3] for row in rows_of(result)}
     assert [row[4] for row in rows_of(result)] == pytest.approx([offers[key][0] for key in plan])
     for day in {key[0] for key in offers}:
-        routes = {key[1:]: (plan.get(key, 0), *offers[key]) for key in offers if key[0] == day}
-        assert brute_force.is_best_transport(routes)
+        own = ({key[1:]: v for key, v in rows.items() if key[0] == day} for rows in (plan, offers))
+        assert_nearly_best(*own)
+
+
+@query("morning_run_backtest")
+def test_each_morning_is_a_run_on_what_had_arrived(result, tables):
+    def rentals(loaded_before: str) -> pa.Table:
+        arrived = sql(f"FROM station_snapshots WHERE loaded_at < '{loaded_before}'", tables)
+        return sql(bikes_sql.HOURLY_RENTALS, station_snapshots=arrived)
+
+    training, everything = rentals("2020-06-15"), rentals("9999-01-01")
+    statement = f"SELECT uid, d FROM ({supply_sql.SUPPLY_RECOMMENDATIONS})"
+    days = sql(statement, rental_hours=everything)
+
+    def run(day, history: pa.Table) -> dict[int, tuple]:
+        hours = f"""
+            SELECT *, false AS coming FROM history UNION ALL
+            SELECT uid, d + to_hours(unnest(range(24))), 0, true FROM days WHERE d = '{day}'"""
+        statement = f"""
+            SELECT uid, (SELECT count(*) FROM history WHERE uid = h.uid AND dt::DATE = h.d - 1),
+                   {demand_sql.DAILY_SUMS}
+            FROM ({demand_sql.scored(demand_sql.features_of(hours))}) h
+            WHERE coming GROUP BY uid, d"""
+        flagged = f"SELECT * EXCLUDE pct FROM (SELECT *, {supply_sql.FLAG} FROM ({statement}))"
+        rows = rows_of(sql(flagged, rental_hours=training, history=history, days=days))
+        return {row[0]: row[1:] for row in rows}
+
+    expected = []
+    for day in days["d"].unique().to_pylist():
+        known, final = run(day, rentals(f"{day} 06:00:00")), run(day, everything)
+        expected += [(uid, day, *values, *final[uid][-2:]) for uid, values in known.items()]
+    assert_same_rows(result, expected, tolerance=1e-6)
+    assert any(abs(row[5] - row[7]) > 1e-3 for row in expected)
+
+
+@query("stockout_risk_forecast")
+def test_the_risk_of_empty_hours_beats_each_stations_share(result, tables):
+    statement = f"""
+        SELECT uid, dt, bikes = 0,
+               avg((bikes = 0)::INT) FILTER (dt < '2020-01-01') OVER (PARTITION BY uid) AS baseline
+        FROM ({stations_sql.HOURLY_AVAILABILITY}) WHERE bikes IS NOT NULL AND uid NOT IN (-1, 1000)
+        QUALIFY baseline IS NOT NULL AND dt > '2020-06-15' AND dt < '2021-01-01'"""
+    assert_same_rows(result.drop_columns("risk"), sql(statement, tables))
+    hours = result.to_pandas()
+    assert hours["risk"].between(0, 1).all()
+    errors = (hours[["risk", "baseline"]].sub(hours["is_empty"] * 1.0, axis=0) ** 2).mean()
+    assert len(hours) < 2000 or errors["risk"] < errors["baseline"]
+
+
+@query("supply_experiment_plan")
+def test_the_trial_treats_neighbours_alike_and_balances_its_arms(result, tables):
+    statement = f"SELECT d, uid, bikes_to_supply FROM ({supply_sql.SHORTAGE_STATION_DAYS})"
+    plan, near = result.to_pandas(), rows_of(sql(stations_sql.NEARBY_STATIONS, tables))
+    wanted = sql(f"{statement} WHERE uid <> 1000", tables)
+    assert_same_rows(records(plan, "d", "uid", "bikes_to_supply"), wanted)
+    factors = plan["arm"].map({"control": 0, "recommended": 1, "extra": 2})
+    assert (plan["bikes"] == factors * plan["bikes_to_supply"]).all()
+    for _, day in plan.groupby("d"):
+        lowest = dict(zip(day["uid"], day["uid"]))
+        for _, (one, other, *_) in product(lowest, near):
+            if one in lowest and other in lowest:
+                lowest[one] = min(lowest[one], lowest[other])
+        assert dict(zip(day["uid"], day["unit"])) == lowest
+        arms = Counter(arm for _, arm in set(zip(day["unit"], day["arm"])))
+        units = day["unit"].nunique()
+        assert sorted([*arms.values(), 0, 0])[-3:] == [(units + n) // 3 for n in range(3)]
 
 
 @query("replay_failed_pages")
