@@ -59,7 +59,7 @@ def classify_quality(
     Null labels, labels of unknown documents and labels that contradict each other are ignored.
     Without labels of both classes nothing can be learned, and every score is the smoothed share of
     good labels. A text without words is never kept. Repeated rows each get their score, and equally
-    sure pseudo-labels go by id. A task needs about 25 times the longest text in memory.
+    sure pseudo-labels go by id. A task needs about 20 times the longest text in memory.
 
     Returns:
         Per row: its key, ``content_score``, ``metadata_score``, their combined ``score`` (all

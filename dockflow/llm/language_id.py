@@ -4,7 +4,8 @@ A profile lists a text's most frequent character n-grams in order. A document be
 language in whose profile its own n-grams are the least out of place.
 
 N-grams have one to four characters of one lower-cased word, which has a blank on either side. Each
-is packed into a 64-bit number, the first character in the highest 16 bits.
+is packed into a 64-bit number, the first character in the highest 16 bits. A task needs about 20
+times the longest text in memory.
 """
 
 import unicodedata

@@ -18,6 +18,7 @@ def find_near_copies(docs: DataFrame, similarity: Similarity = Similarity()) ->
     Every link is confirmed on the full sets, and a pair exactly at the threshold is linked. Equal
     sets are collapsed first, so that copies cost no more than one document. A text without words is
     linked with nothing. Rows that share an id give one result, for the text with the most shingles.
+    A task needs about 15 times the longest text in memory.
 
     Returns:
         Per document: its key, ``n_shingles``, ``component_id`` (the lowest id that links lead to,

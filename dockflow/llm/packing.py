@@ -61,7 +61,7 @@ def pack_documents(
     those can have room to spare.
 
     A task holds its open windows, at worst four bytes for each token of its partition, and needs
-    about 30 times the longest text besides.
+    about 15 times the longest text besides.
 
     An empty text is the end id alone. Repeated rows are packed as often as they occur, as a mix of
     several epochs needs. Of equally good levels the fullest is chosen, and there the oldest window.

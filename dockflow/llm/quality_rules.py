@@ -87,7 +87,7 @@ def apply_quality_rules(docs: DataFrame, rules: QualityRules = QualityRules()) -
     """Measure each text and say whether it is ``kept``, or else for what ``reason`` it is not.
 
     An empty text has a ``ratio`` of 1 and too few words. Repeated rows each get their own verdict.
-    A task needs about 20 times the longest text in memory.
+    A task needs about 15 times the longest text in memory.
 
     Returns:
         Per row: its key; ``n_words``, ``word_chars`` (code points in words), ``n_symbols``,

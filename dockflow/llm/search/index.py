@@ -51,8 +51,8 @@ class LexicalIndex:
 
         Args:
             folder: Where to keep the index. By default it is an intermediate result.
-            segment_bytes: The text that a task inverts at once. It needs about 20 times that in
-                memory, or 20 times the longest text.
+            segment_bytes: The text that a task inverts at once. It needs about 10 times that in
+                memory, or 10 times the longest text.
         """
         fields = StructType.fromDDL(_ROWS)
         schema = to_arrow_schema(fields)

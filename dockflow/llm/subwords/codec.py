@@ -1,7 +1,7 @@
 """Turns documents into SentencePiece ids, and ids back into texts.
 
 Both are one pass over the rows, without a shuffle, and the model travels with the tasks. A task
-works on a megabyte of text at a time, or on one longer text, and needs about 30 times that.
+works on a megabyte of text at a time, or on one longer text, and needs about 35 times that.
 """
 
 import re
