@@ -7,26 +7,31 @@ can be expired::
     <shared folder>/dockflow/<job>/ended.json
 """
 
+import atexit
 import json
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime
 from typing import NamedTuple
 from uuid import uuid4
 
+from py4j.protocol import Py4JError
 from pyspark.sql import DataFrame, SparkSession
 
 from dockflow.storage.folders import Folder, glob_literal
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-OPEN, FINISHED, FAILED = "open", "finished", "failed"
+OPEN, FINISHED, FAILED, EXITED = "open", "finished", "failed", "exited"
 
 # Spark hands a thread's properties on to the threads and streams that it starts.
 _JOB_PROPERTY = "dockflow.scratchJob"
 _JOBS = "dockflow"
 _END_NOTE = "ended.json"
 
+# The folders that the unfinished jobs of this application have used, by job and path.
+_in_use: dict[str, dict[str, Folder]] = {}
+
 
 class JobScratch(NamedTuple):
     """The folder of one job's intermediate results."""
@@ -62,20 +67,17 @@ def scratch_job(spark: SparkSession, name: str) -> Iterator[None]:
     """Gather a block's intermediate results in one folder, which can expire once the block ends.
 
     So whatever is needed afterwards must be stored elsewhere. Outside any such block, results
-    belong to the application, whose folder stays open.
+    belong to the application, and can expire once that has exited.
     """
     context, job = spark.sparkContext, f"{name}-{uuid4().hex}"
     outer, state = context.getLocalProperty(_JOB_PROPERTY), FAILED
-    shared = Folder(spark, shared_folder(spark))
     context.setLocalProperty(_JOB_PROPERTY, job)
     try:
         yield
         state = FINISHED
     finally:
         context.setLocalProperty(_JOB_PROPERTY, outer)
-        if shared.has(f"{_JOBS}/{job}"):
-            note = {"state": state, "ended_at": datetime.now(UTC).isoformat(timespec="seconds")}
-            shared.publish_text(f"{_JOBS}/{job}/{_END_NOTE}", json.dumps(note))
+        _note_end(job, state)
 
 
 def scratch_folders(spark: SparkSession, folder: str | None = None) -> list[JobScratch]:
@@ -95,7 +97,10 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     """A path in the current job's part of the shared folder that nothing has used yet."""
     context = spark.sparkContext
     job = context.getLocalProperty(_JOB_PROPERTY) or context.applicationId
-    return f"{shared_folder(spark)}/{_JOBS}/{job}/{purpose}-{uuid4().hex}"
+    path, used = f"{shared_folder(spark)}/{_JOBS}/{job}", _in_use.setdefault(job, {})
+    if path not in used:
+        used[path] = Folder(spark, path)
+    return f"{path}/{purpose}-{uuid4().hex}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -126,3 +131,18 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def _note_end(job: str, state: str) -> None:
+    note = {"state": state, "ended_at": datetime.now(UTC).isoformat(timespec="seconds")}
+    for folder in _in_use.pop(job, {}).values():
+        if folder.has("") and not folder.has(_END_NOTE):
+            folder.publish_text(_END_NOTE, json.dumps(note))
+
+
+@atexit.register
+def _note_exit() -> None:
+    # If the JVM has gone first, the folders simply stay open.
+    with suppress(Py4JError, ConnectionError):
+        for job in list(_in_use):
+            _note_end(job, EXITED)

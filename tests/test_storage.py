@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from dockflow.parallelism import side_by_side
+from dockflow.storage import scratch
 from dockflow.storage.folders import Folder
 from dockflow.storage.scratch import (
     SHARED_FOLDER_SETTING,
@@ -95,12 +96,13 @@ def test_intermediate_results_go_to_the_sessions_shared_folder(session, tmp_path
     assert list(Path(tmp_path).rglob("*.parquet"))
 
 
-def test_a_jobs_scratch_can_expire_once_the_job_has_ended(session, tmp_path):
+def test_a_jobs_scratch_can_expire_once_the_job_has_ended(session, tmp_path, monkeypatch):
     def states() -> dict[str, tuple]:
         jobs = scratch_folders(session)
         assert all(job.bytes > 0 and bool(job.ended_at) == job.can_expire for job in jobs)
         return {Path(job.folder).name.split("-")[0]: (job.state, job.can_expire) for job in jobs}
 
+    monkeypatch.setattr(scratch, "_in_use", {})
     with scratch_job(session, "idle"):
         pass
     with scratch_job(session, "outer"):
@@ -111,6 +113,8 @@ def test_a_jobs_scratch_can_expire_once_the_job_has_ended(session, tmp_path):
     materialize(session.range(3))
     ended = {"inner": ("failed", True), "outer": ("finished", True)}
     assert states() == ended | {"local": ("open", False)}
+    scratch._note_exit()
+    assert states() == ended | {"local": ("exited", True)}
     assert len(list(tmp_path.rglob("_SUCCESS"))) == 3
 
 
