@@ -1,6 +1,6 @@
 """The fleet: how large it is, how much of it is out, and which bikes are suspect or missing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.columns import several_rows
@@ -12,12 +12,23 @@ from dockflow.operators.spells import docking_spells
 
 
 def double_listings(presence: Presence) -> DataFrame:
-    """Each ``bike`` and ``dt`` that several stations claim, with their number and their uids."""
-    contested = docking_spells(presence).where("contested")
-    uids = F.sort_array(F.collect_list("uid")).cast("array<string>")
-    return contested.groupBy("bike", F.col("first_dt").alias("dt")).agg(
-        F.count("*").cast("int").alias("stations"), F.array_join(uids, ",").alias("uids")
-    )
+    """Each ``bike`` and ``dt`` that several stations claim, with their number and their uids.
+
+    If some bikes are crowded, the uids are sorted and spelled out by ranges first. One task then
+    only strings those together, as the result has them in one cell.
+    """
+
+    def joined(claims: DataFrame, *within: Column) -> DataFrame:
+        uids = F.array_join(F.sort_array(F.collect_list(F.struct("uid", "uids")))["uids"], ",")
+        return claims.groupBy("bike", "dt", *within).agg(
+            F.min("uid").alias("uid"), F.sum("stations").alias("stations"), uids.alias("uids")
+        )
+
+    each = {"dt": F.col("first_dt"), "stations": F.lit(1), "uids": F.col("uid").cast("string")}
+    claims = docking_spells(presence).where("contested").withColumns(each)
+    if presence.crowded is not None:
+        claims = joined(claims, presence.station_range)
+    return joined(claims).select("bike", "dt", F.col("stations").cast("int"), "uids")
 
 
 def fleet_by_tick(presence: Presence) -> DataFrame:

@@ -6,7 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
-from dockflow.operators import numbering, rentals, rides, timelines
+from dockflow.operators import fleet, numbering, rentals, rides, timelines
 from dockflow.operators import presence as presence_module
 from dockflow.operators.presence import Presence
 from dockflow.operators.recommendations import delivery_list
@@ -52,6 +52,7 @@ def test_a_bike_that_most_stations_list(snapshots, small_ranges, largest_window,
     results = {
         bikes_sql.RENTAL_EVENTS: rentals.departures(presence),
         bikes_sql.HOURLY_NET_FLOW: rentals.net_flow(presence),
+        bikes_sql.DOUBLE_LISTED_BIKES: fleet.double_listings(presence),
         network_sql.BIKE_STAYS: rides.condense_stays(presence),
     }
     for statement, result in results.items():
