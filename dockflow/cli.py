@@ -3,7 +3,7 @@
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +11,7 @@ from dockflow.models.demand import ModelSettings, seasonal_trees
 from dockflow.models.tree_growth import CRITERIA
 from dockflow.models.trees import CRITERION, MAX_DEPTH
 from dockflow.plans import history, recommender
+from dockflow.plans.backtest import RUN_TIME, backtest_morning_runs
 from dockflow.plans.ingest import ingest
 from dockflow.plans.replay import replay_logged_pages
 from dockflow.queries.catalog import all_queries
@@ -89,6 +90,13 @@ def _forecast(spark: SparkSession, options: Namespace) -> DataFrame:
     return recommender.forecast_next_day(rentals, options.models, options.output, dates, thresholds)
 
 
+def _backtest(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Replay each test morning's run on the snapshots that had arrived by then."""
+    snapshots, run_time = _read(spark, options.source), timedelta(hours=options.run_hour)
+    dates, thresholds = _dates(options), _thresholds(options)
+    return backtest_morning_runs(snapshots, options.output, run_time, dates, thresholds)
+
+
 def _watch_archives(spark: SparkSession, options: Namespace) -> DataFrame:
     """Ingest each new ZIP archive in a folder once."""
     job = ArchiveIngest(spark, options.output, options.source, _feed(options))
@@ -154,6 +162,7 @@ def _parser() -> ArgumentParser:
     recompute = _option("--recompute", action="store_true", help="replace a stored result")
     models = _option("--models", required=True, help="the models folder of a recommend run")
     keep = _option("--keep", required=True, choices=_SNAPSHOT_STREAMS, help="the table to keep")
+    run_hour = _option("--run-hour", type=float, default=RUN_TIME / timedelta(hours=1))
     names = sorted(all_queries())
     name = _option("--name", required=True, choices=names, metavar="NAME", help="%(choices)s")
 
@@ -164,6 +173,7 @@ def _parser() -> ArgumentParser:
     add("availability-history", _availability_history, recompute)
     add("recommend", _recommend, _recommender_options, _model_options)
     add("forecast", _forecast, models, _recommender_options)
+    add("backtest", _backtest, run_hour, _recommender_options)
     add("watch-archives", _watch_archives, _feed_options, _stream_options)
     add("watch-pages", _watch_pages, _feed_options, _stream_options)
     add("watch-snapshots", _watch_snapshots, keep, _stream_options)

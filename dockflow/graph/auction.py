@@ -18,6 +18,7 @@ can lower their price. A plan is then within one bidding ``step`` per bike of th
 is made smaller until that is close enough. Areas advance independently, and leave when done.
 """
 
+import logging
 from collections import Counter, defaultdict
 from functools import reduce
 from itertools import count
@@ -29,6 +30,8 @@ from pyspark.sql import functions as F
 from dockflow.parallelism import join_by_hot_id, shuffle_by
 from dockflow.storage.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 TOLERANCE = 0.01
 
 _STEP_DIVISOR = 6
@@ -50,6 +53,7 @@ def cheapest_transport(routes: DataFrame, tolerance: float = TOLERANCE) -> DataF
         state, tally = materialize(_accepted(bids)), Observation()
         outcomes = F.count_if("done").alias("done"), F.count("*").alias("all")
         areas = materialize(_progress(state, tolerance).observe(tally, *outcomes))
+        log.info("after pass %d, %d areas go on", number, tally.get["all"] - tally.get["done"])
         state = state.join(areas, "area")
         if tally.get["done"] or not plans:
             plans.append(state.where("done AND bikes > 0"))

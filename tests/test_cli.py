@@ -1,18 +1,18 @@
 """The commands, chained as an operations team would chain them."""
 
-from datetime import date
+from datetime import date, timedelta
 
 import pytest
 
 from dockflow.cli import main
 from dockflow.storage.table import StoredTable
-from tests.helpers import assert_same_rows, frame, page, snapshot, write_files, zipped
+from tests.helpers import assert_same_rows, at, frame, page, snapshot, write_files, zipped
 
 
 @pytest.fixture
-def run(spark, tmp_path):
+def run(session, tmp_path):
     def command(line: str):
-        main(line.replace("~", str(tmp_path)).split(), spark)
+        main(line.replace("~", str(tmp_path)).split(), session)
 
     return command
 
@@ -50,3 +50,16 @@ def test_a_stream_and_a_named_query(spark, tmp_path, run, capsys):
     run("folders ~/hours ~/listing")
     listing = spark.read.csv(f"{tmp_path}/listing", header=True)
     assert_same_rows(listing.select("current"), [("true",), ("false",)])
+
+
+def test_a_backtest_and_the_scratch_that_it_leaves(spark, tmp_path, run):
+    days = "2019-08-01", "2020-08-01", "2020-08-02"
+    rows = [snapshot(1, f"{day} 08:00", "7", loaded_at=at(day) + timedelta(1.25)) for day in days]
+    frame(spark, "station_snapshots", rows).write.parquet(f"{tmp_path}/snapshots")
+    run("backtest ~/snapshots ~/out --run-hour 6.5")
+    mornings = StoredTable(spark, f"{tmp_path}/out/backtest").read().select("d", "known_hours")
+    assert_same_rows(mornings, [(date(2020, 8, 1), 0), (date(2020, 8, 2), 1)])
+
+    run("scratch ~/shared ~/listing")
+    [job] = spark.read.csv(f"{tmp_path}/listing", header=True).collect()
+    assert "backtest" in job.folder and (job.state, job.can_expire) == ("finished", "true")
