@@ -1,8 +1,9 @@
 """Co-training (Blum and Mitchell, 1998) of a content classifier and a metadata classifier.
 
 Both start from the labelled documents. In each exchange, both score every unlabelled document, and
-each hands the ones it is surest of to the other as training rows. At the end each is calibrated on
-labels that neither has seen. The views share no feature, so the evidence of both is added up.
+each hands the ones it is surest of to the other as training rows, unless that is sure of the
+opposite. So a weak view can fill the gaps of a strong one, but not overrule it. At the end each is
+calibrated on labels that neither has seen. They share no feature, so their evidence is added up.
 
 Features are computed and scored on the executors. The fits see only a bounded sample of the
 labelled rows and the bounded number of rows that were handed over.
@@ -11,6 +12,7 @@ labelled rows and the bounded number of rows that were handed over.
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import permutations
 from math import ceil, log
 
 import numpy as np
@@ -142,10 +144,11 @@ def _surest(
     fresh = stage(scored.join(F.broadcast(used), "doc_id", "left_anti"))
     least = log(settings.min_confidence / (1 - settings.min_confidence))
     picks = []
-    for view in VIEW_WIDTHS:
-        for label, share in ((1.0, good_share), (0.0, 1 - good_share)):
-            sureness = F.col(view) if label else -F.col(view)
-            ranked = fresh.where(sureness >= least).orderBy(sureness.desc(), "doc_id")
+    for view, other in permutations(VIEW_WIDTHS):
+        for label, sign, share in ((1.0, 1, good_share), (0.0, -1, 1 - good_share)):
+            sureness, objection = sign * F.col(view), -sign * F.col(other)
+            offered = fresh.where((sureness >= least) & (objection < least))
+            ranked = offered.orderBy(sureness.desc(), "doc_id")
             top = ranked.limit(ceil(share * settings.per_exchange))
             picks.append(top.select("doc_id", F.lit(label), F.lit(view)))
     return reduce(DataFrame.union, picks).collect()

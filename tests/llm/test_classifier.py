@@ -81,18 +81,20 @@ def test_scores_equal_plain_co_training(spark):
 
     for _ in range(2):
         fresh = sorted(set(range(20, 800)).difference(*known))
-        for x, model, pupil in zip(views, fitted(), known[::-1]):
-            for label, sureness in (1, model.log_odds(x)), (0, -model.log_odds(x)):
-                sure = sorted((-sureness[n], n) for n in fresh if sureness[n] >= np.log(9))
-                pupil |= {n: label for _, n in sure[: ceil(31 / 2)]}
+        odds = [model.log_odds(x) for x, model in zip(views, fitted())]
+        for own, other, pupil in zip(odds, odds[::-1], known[::-1]):
+            for label, sign in (1, 1), (0, -1):
+                sure = [n for n in fresh if sign * own[n] >= np.log(9) > -sign * other[n]]
+                surest = sorted(sure, key=lambda n: -sign * own[n])[: ceil(31 / 2)]
+                pupil |= dict.fromkeys(surest, label)
     truth = np.array(aside) % 2
     odds = sum(model.calibrated(x[aside], truth).log_odds(x) for x, model in zip(views, fitted()))
     scores = classify_quality(docs, labels, CoTraining(exchanges=2, per_exchange=31))
     assert_same_rows(scores.select("doc_id", "score"), enumerate(probability(odds).tolist()), 1e-3)
 
 
-def test_equally_sure_rows_go_by_id(spark):
-    rows = [(n, 3.0, -3.0 * (n > 40)) for n in range(90, 0, -1)]
+def test_equally_sure_rows_go_by_id_and_disputed_ones_are_not_handed_over(spark):
+    rows = [(n, 3.0 * (n <= 40), -3.0 * (n > 20)) for n in range(90, 0, -1)]
     scored = frame(spark, "doc_id bigint, content double, metadata double", rows)
     used = frame(spark, LABELS, [(2, 1)]).toArrow()
     picks = cotraining._surest(scored, used, 0.5, CoTraining(per_exchange=4))
