@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 
 TOLERANCE = 0.01
 
-_STEP_DIVISOR = 6
+_STEP_DIVISOR = 16
 _UNSOLD = None
 
 
