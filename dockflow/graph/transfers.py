@@ -19,8 +19,6 @@ from dockflow.storage.scratch import materialize
 
 MAX_METRES = 2000.0
 LENDABLE_SHARE = 0.5
-
-# A square with more routes than this is dealt into several districts.
 ROUTES_PER_DISTRICT = 200_000
 
 _GRIDS = 3
@@ -34,6 +32,7 @@ def plan_transfers(
     max_metres: float = MAX_METRES,
     lendable_share: float = LENDABLE_SHARE,
     tolerance: float = TOLERANCE,
+    routes_per_district: int = ROUTES_PER_DISTRICT,
 ) -> DataFrame:
     """``d``, ``from_uid``, ``to_uid``, ``bikes`` and ``metres`` of each day's transfers.
 
@@ -45,6 +44,7 @@ def plan_transfers(
         supply: Station-days with their ``morning_bikes``.
         positions: ``uid``, ``lat`` and ``lng``. Other stations take no part, nor do loose bikes.
         lendable_share: How much of its mean morning stock a station can lend, in whole bikes.
+        routes_per_district: A square with more routes than this is dealt into several districts.
     """
     positions = positions.where(F.col("uid") != LOOSE_BIKES)
     shortages = materialize(shortages.select("d", "uid", F.col("bikes_to_supply").alias("wanted")))
@@ -63,7 +63,8 @@ def plan_transfers(
     areas = offers.join(lowest_connected(links), taker == F.col("high"), "left")
     offers = materialize(areas.select(*offers.columns, F.coalesce("low", taker).alias("area")))
 
-    ends = materialize(_with_districts(offers, stations, _REACHES_PER_SQUARE * max_metres))
+    side = _REACHES_PER_SQUARE * max_metres
+    ends = materialize(_with_districts(offers, stations, side, routes_per_district))
     takers, lenders = ends.toDF("area", "uid", "taker"), ends.toDF("area", "neighbour", "lender")
     routes = offers.join(takers, ["area", "uid"]).join(lenders, ["area", "neighbour"])
     micrometres = F.round(F.col("metres") * 1e6).cast("long").alias("cost")
@@ -72,7 +73,7 @@ def plan_transfers(
     return cheapest_transport(routes, tolerance).select("d", *uids, "bikes", "metres")
 
 
-def _with_districts(offers: DataFrame, positions: DataFrame, side: float) -> DataFrame:
+def _with_districts(offers: DataFrame, positions: DataFrame, side: float, routes: int) -> DataFrame:
     """Per ``area`` and ``uid``, the station as `cheapest_transport` takes it."""
     both_ends = several_rows(
         {"uid": "uid", "capacity": F.col("wanted").cast("long")},
@@ -81,7 +82,7 @@ def _with_districts(offers: DataFrame, positions: DataFrame, side: float) -> Dat
     stations = offers.select("area", both_ends).groupBy("area", "uid", "capacity").count()
     squares = F.posexplode(F.array(*(_square(side, grid / _GRIDS) for grid in range(_GRIDS))))
     placed = stations.join(positions, "uid").select("*", squares.alias("grid", "square"))
-    needed = F.ceil(F.sum("count") / ROUTES_PER_DISTRICT)
+    needed = F.ceil(F.sum("count") / routes)
     parts = placed.groupBy("square").agg(needed.alias("parts"))
 
     district = F.xxhash64("square", F.pmod(F.xxhash64("uid", "grid"), "parts")).alias("district")

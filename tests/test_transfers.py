@@ -2,6 +2,7 @@
 
 from collections import Counter
 from datetime import date
+from functools import partial
 from itertools import product
 from random import Random
 
@@ -12,17 +13,31 @@ from pyspark.sql import functions as F
 
 from dockflow.graph import transfers
 from dockflow.operators.proximity import pairs_within
+from dockflow.parallelism import side_by_side
 from tests.exact_transport import assert_nearly_best, cheapest_transfers
 from tests.helpers import frame, rows_of
 
 DEGREES_PER_KM = 1 / 111.195
 
 
-@pytest.fixture
-def routes_seen(monkeypatch) -> list:
-    solve, seen = transfers.cheapest_transport, []
-    monkeypatch.setattr(transfers, "cheapest_transport", lambda *a: seen.append(a[0]) or solve(*a))
-    return seen
+def city() -> list[tuple]:
+    draw = Random(0)
+    needs = (-draw.randint(26, 60) if n % 5 == 0 else draw.randint(1, 11) for n in range(3000))
+    return [(draw.uniform(0, 27), draw.uniform(0, 27), bikes) for bikes in needs]
+
+
+def towns() -> list[tuple]:
+    draw = Random(1)
+    return [
+        (0.9 * draw.randrange(town % 4 + 1), 11.5 * town + draw.randrange(town % 3 + 1), bikes)
+        for town in range(60)
+        for bikes in draw.choices([-9, -4, -1, 1, 2, 5], k=8)
+    ]
+
+
+def chain() -> list[tuple]:
+    """Every taker but the first has a lender next door, and all must pass it over."""
+    return [(0, 1.9 * (n + (bikes > 0)), bikes) for bikes in (-1, 1) for n in range(12)]
 
 
 def plan_and_offers(spark, stations: list[tuple], **options) -> tuple[dict, dict]:
@@ -40,37 +55,37 @@ def plan_and_offers(spark, stations: list[tuple], **options) -> tuple[dict, dict
     return {(row.from_uid, row.to_uid): row.bikes for row in plan.collect()}, offers
 
 
-def test_one_area_of_thousands_of_stations_is_spread_over_districts(spark, routes_seen):
-    draw = Random(0)
-    needs = (-draw.randint(26, 60) if n % 5 == 0 else draw.randint(1, 11) for n in range(3000))
-    stations = [(draw.uniform(0, 27), draw.uniform(0, 27), bikes) for bikes in needs]
-    assert_nearly_best(*plan_and_offers(spark, stations))
-    [routes] = routes_seen
+@pytest.fixture(scope="module")
+def solved(spark) -> dict:
+    """On so few rows Spark mostly waits, so the plans are made side by side."""
+    options = {city: {}, chain: {}, towns: {"tolerance": 1e-4, "routes_per_district": 8}}
+    jobs = [partial(plan_and_offers, spark, place(), **options[place]) for place in options]
+    solve, routes = transfers.cheapest_transport, []
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(transfers, "cheapest_transport", lambda *a: routes.append(a[0]) or solve(*a))
+        plans = dict(zip(options, side_by_side(spark, *jobs)))
+    return plans | {"city routes": max(routes, key=lambda table: table.count())}
+
+
+def test_one_area_of_thousands_of_stations_is_spread_over_districts(solved):
+    assert_nearly_best(*solved[city])
+    routes = solved["city routes"]
     assert routes.select("area").distinct().count() == 1
     for side in ("taker", "lender"):
         sizes = routes.select(F.explode(f"{side}.districts")).groupBy("col").count()
         assert sizes.agg(F.max("count")).first()[0] < routes.count() / 4
 
 
-def test_small_towns_with_ties_get_their_best_plan_from_split_squares(spark, monkeypatch):
-    monkeypatch.setattr(transfers, "ROUTES_PER_DISTRICT", 8)
-    draw = Random(1)
-    stations = [
-        (0.9 * draw.randrange(town % 4 + 1), 11.5 * town + draw.randrange(town % 3 + 1), bikes)
-        for town in range(60)
-        for bikes in draw.choices([-9, -4, -1, 1, 2, 5], k=8)
-    ]
-    plan, offers = plan_and_offers(spark, stations, tolerance=1e-4)
+def test_small_towns_with_ties_get_their_best_plan_from_split_squares(solved):
+    plan, offers = solved[towns]
     for town in range(60):
         own = range(2000 + 8 * town, 2008 + 8 * town)
         routes = ({key: v for key, v in rows.items() if key[0] in own} for rows in (plan, offers))
         assert_nearly_best(*routes, tolerance=1e-4)
 
 
-def test_one_more_bike_is_worth_a_chain_of_long_ways_through_several_districts(spark):
-    # Every taker but the first has a lender next door, and all must pass it over.
-    takers, lenders = ([(0, 1.9 * (n + (b > 0)), b) for n in range(12)] for b in (-1, 1))
-    plan, offers = plan_and_offers(spark, takers + lenders)
+def test_one_more_bike_is_worth_a_chain_of_long_ways_through_several_districts(solved):
+    plan, offers = solved[chain]
     assert_nearly_best(plan, offers)
     assert plan == {(2012 + n, 2000 + n): 1 for n in range(12)}
 
