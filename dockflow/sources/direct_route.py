@@ -20,7 +20,16 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dockflow.sources.routes import LISTING, Opener, Route, Sizes, StorageError, rows_of
+from dockflow.sources.routes import (
+    LISTING,
+    Opener,
+    Route,
+    Sizes,
+    StorageError,
+    require_inside,
+    rows_of,
+)
+from dockflow.storage.folders import is_workspace
 
 # A task lists this many folders, and leaves those still open to be shared out again.
 FOLDERS_PER_TASK = 500
@@ -147,15 +156,15 @@ def _walk(
             break
         entries = file_system.get_file_info(FileSelector(folder))
         if descend:
-            folders += [entry.path for entry in entries if entry.type == FileType.Directory]
+            below = (entry.path for entry in entries if entry.type == FileType.Directory)
+            folders += [path for path in below if not is_workspace(path)]
         files = (entry for entry in entries if entry.is_file and entry.path.endswith(suffix))
         yield as_batch([(entry.path, entry.size, entry.mtime_ns) for entry in files])
     yield as_batch([(folder, None, None) for folder in folders[quota:]])
 
 
 def _write_file(file_system: FileSystem, base: str, path: str, content: pa.Buffer) -> None:
-    if ".." in path.split("/"):
-        raise ValueError(f"{path!r} would lie outside the target folder")
+    require_inside(path)
     destination = posixpath.normpath(f"{base}/{path}")
     parent = posixpath.dirname(destination)
     draft = f"{parent}/.{uuid4().hex}.draft"

@@ -91,9 +91,7 @@ def restore_files(files: DataFrame, folder: str) -> None:
     """Write a table of ``path`` and ``content`` out as files under a folder.
 
     A file gets its name only once it is whole, so a retried task does no harm and a stream that
-    watches the folder never sees half a file. Spark has no writer for such files, so this always
-    takes the direct route.
+    watches the folder never sees half a file. No path may come twice.
     """
-    target = Folder(files.sparkSession, folder)
-    target.create()
-    DirectRoute(files.sparkSession, target.uri).write(files)
+    Folder(files.sparkSession, folder).create()
+    route_to(files.sparkSession, folder).write(files)

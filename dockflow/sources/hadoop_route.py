@@ -2,7 +2,8 @@
 
 The contents are read on the executors by Spark's ``binaryFile`` source. Left to itself that source
 passes over some files without a word: empty ones, and those whose names it takes for hidden. So the
-folders are listed here, each file is asked for by name, and the answers are counted.
+folders are listed here, each file is asked for by name, and the answers are counted. Contents are
+written on the executors too, by Spark's text writer.
 
 As with all of Spark's file sources, the names pass through the application, and a file is held
 whole by the task that reads it, which limits it to 2 GB.
@@ -12,7 +13,7 @@ import posixpath
 import re
 from collections.abc import Iterable, Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import reduce
+from functools import partial, reduce
 from itertools import batched, chain
 from urllib.parse import quote
 from uuid import uuid4
@@ -20,9 +21,18 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from dockflow.sources.routes import LISTING, Opener, Route, Sizes, StorageError, open_content
+from dockflow.sources.routes import (
+    LISTING,
+    Opener,
+    Route,
+    Sizes,
+    StorageError,
+    open_content,
+    require_inside,
+)
 from dockflow.sources.tables import small_table
-from dockflow.storage.folders import Folder, glob_literal
+from dockflow.storage.folders import Folder, glob_literal, is_workspace
+from dockflow.storage.scratch import new_folder
 
 # The most names that are handed to Spark, and broadcast, at once.
 FILES_PER_PORTION = 50_000
@@ -54,6 +64,24 @@ class HadoopRoute(Route):
     def opener(self) -> Opener:
         return open_content
 
+    def write(self, files: DataFrame) -> None:
+        """Write each file as the only row of a text file, then check its length and rename it.
+
+        The text writer copies a row's bytes unchanged, but must add a separator. So the files are
+        written in groups that end in the same byte, and that byte is the group's separator.
+        """
+        root, grouped = Folder(self.spark, self.root), _by_last_byte(files)
+        endings = grouped.select("last_byte").dropna().distinct().collect()
+        with root.workspace() as drafts, ThreadPoolExecutor(_FOLDERS_AT_ONCE) as pool:
+            for [last_byte] in endings:
+                group = grouped.where(F.col("last_byte") == last_byte)
+                writer = group.select("id", F.col("body").cast("string")).write.partitionBy("id")
+                writer.option("encoding", "ISO-8859-1").text(
+                    f"{self.root}/{drafts}/{last_byte}", compression="none", lineSep=chr(last_byte)
+                )
+            for portion in batched(grouped.drop("body").toLocalIterator(), FILES_PER_PORTION):
+                list(pool.map(partial(_publish, root, drafts), portion))
+
     def _walk(self, paths: Iterable[str], suffix: str, descend: bool) -> Iterator[tuple]:
         """Several folders are asked for at a time, since a store takes long to answer."""
         root = Folder(self.spark, self.root)
@@ -63,7 +91,8 @@ class HadoopRoute(Route):
                     del pending[-_FOLDERS_AT_ONCE:]
                     for entry in chain.from_iterable(pool.map(root.entries, asked)):
                         if entry.length is None:
-                            pending += [entry.path] if descend else []
+                            if descend and not is_workspace(entry.path):
+                                pending.append(entry.path)
                         elif entry.path.endswith(suffix) or entry.path in asked:
                             yield entry
 
@@ -86,3 +115,29 @@ class HadoopRoute(Route):
         if (reached := contents.count()) != len(files):
             raise StorageError(f"Spark reaches only {reached} of {len(files)} files in {self.root}")
         return contents.drop("uri")
+
+
+def _by_last_byte(files: DataFrame) -> DataFrame:
+    """Store the files such that those of one ``last_byte`` can be read without the others."""
+    length = F.length("content")
+    split = files.select(
+        "path",
+        F.sha2("path", 256).alias("id"),
+        length.alias("length"),
+        F.substring("content", 1, length - 1).alias("body"),
+        F.conv(F.hex(F.substring("content", -1, 1)), 16, 10).try_cast("int").alias("last_byte"),
+    )
+    folder = new_folder(files.sparkSession, "files")
+    split.write.partitionBy("last_byte").parquet(folder)
+    return files.sparkSession.read.schema(split.schema).parquet(glob_literal(folder))
+
+
+def _publish(root: Folder, drafts: str, file: Row) -> None:
+    require_inside(file.path)
+    own = f"{drafts}/{file.last_byte}/id={file.id}"
+    if file.length == 0:
+        root.publish_text(f"{own}/empty", "")
+    written = root.entries(own)
+    if [draft.length for draft in written] != [file.length]:
+        raise StorageError(f"{file.path} was not written as one file of {file.length} bytes")
+    root.publish_draft(written[0].path, file.path)

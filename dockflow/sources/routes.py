@@ -34,7 +34,7 @@ class Sizes(NamedTuple):
 
 @dataclass(frozen=True)
 class Route(ABC):
-    """A way to list and read the files under ``root``, which is a full Hadoop path."""
+    """A way to list, read and write the files under ``root``, which is a full Hadoop path."""
 
     spark: SparkSession
     root: str
@@ -55,6 +55,16 @@ class Route(ABC):
     def opener(self) -> Opener:
         """Opens a file as a seekable stream. It can be sent to tasks."""
 
+    @abstractmethod
+    def write(self, files: DataFrame) -> None:
+        """Write rows of ``path`` and ``content`` as files, each named only once it is whole."""
+
+
+def require_inside(path: str) -> None:
+    """Refuse a relative path that leads out of its folder."""
+    if ".." in path.split("/"):
+        raise ValueError(f"{path!r} would lie outside the target folder")
+
 
 def open_content(row: dict) -> BinaryIO:
     """The `Opener` for rows that hold each file's ``content`` themselves."""

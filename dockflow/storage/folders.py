@@ -2,6 +2,8 @@
 
 import posixpath
 import re
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -13,6 +15,11 @@ def glob_literal(text: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", text)
 
 
+def is_workspace(path: str) -> bool:
+    """Whether a folder is some writer's `Folder.workspace`, and so may vanish at any moment."""
+    return bool(re.fullmatch(r"\.[0-9a-f]{32}\.drafts", posixpath.basename(path)))
+
+
 class Entry(NamedTuple):
     """A file's relative path, bytes and time of change in nanoseconds, or a subfolder's path."""
 
@@ -80,5 +87,21 @@ class Folder:
         if self.has(name) or not self._files.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name} was created by another writer")
 
+    @contextmanager
+    def workspace(self) -> Iterator[str]:
+        """The name of a new subfolder for drafts, which lasts as long as the block."""
+        name = f".{uuid4().hex}.drafts"
+        self._files.mkdirs(self._child(name))
+        try:
+            yield name
+        finally:
+            self._files.delete(self._child(name), True)
+
+    def publish_draft(self, draft: str, name: str) -> None:
+        """Give a file its final name. Nothing is deleted to make room where a store refuses it."""
+        self._files.mkdirs(self._child(name).getParent())
+        if not self._files.rename(self._child(draft), self._child(name)):
+            raise FileExistsError(f"{self.uri}/{name} is taken")
+
     def _child(self, name: str):
         return self._to_path(f"{self.uri}/{name}")

@@ -10,15 +10,17 @@ from pyspark.sql import functions as F
 from dockflow.plans.ingest import ingest
 from dockflow.plans.monthly import load_batch, load_folder
 from dockflow.plans.replay import replay_logged_pages
+from dockflow.queries import crawl, stores
 from dockflow.settings import Feed
 from dockflow.sources import direct_route, hadoop_route
 from dockflow.sources.archives import scan_archives, unzip_files
 from dockflow.sources.direct_route import DirectRoute
 from dockflow.sources.discovery import FolderWatch
-from dockflow.sources.files import DIRECT_SCHEMES_SETTING, FileScan, route_to
+from dockflow.sources.files import DIRECT_SCHEMES_SETTING, FileScan, restore_files, route_to
 from dockflow.sources.hadoop_route import HadoopRoute
 from dockflow.sources.routes import StorageError
-from dockflow.storage.scratch import scratch_folders
+from dockflow.storage.folders import Folder
+from dockflow.storage.scratch import SHARED_FOLDER_SETTING, scratch_folders
 from dockflow.streaming.ingest import ArchiveIngest
 from tests.helpers import (
     ODD_NAMES,
@@ -36,6 +38,8 @@ from tests.helpers import (
 AWKWARD_NAMES = [name for name in ODD_NAMES if ":" not in name]
 AWKWARD_NAMES += ["a=1/b [2] 50%/20190630 {x,y}*", "é 50%/_20190630 [1]#"]
 
+FILES = "path string, content binary"
+
 
 def test_a_hadoop_mount_is_ingested_like_a_local_folder(spark, tmp_path, mounted, monkeypatch):
     monkeypatch.setattr(hadoop_route, "FILES_PER_PORTION", 3)
@@ -81,6 +85,43 @@ def test_a_file_that_hadoop_cannot_deliver_stops_the_job(session, tmp_path, moun
         unzip_files(listed)
 
 
+def test_files_are_written_through_a_hadoop_mount_byte_for_byte(spark, tmp_path, mounted):
+    endings = [b"\0", b"\n", b"\r\n", b" ", b"\x80", b"\xff"]
+    contents = {f"bytes/{n}": bytes(range(256)) * n + end for n, end in enumerate(endings)}
+    contents |= {name: name.encode() + b"\0" for name in AWKWARD_NAMES} | {"a/empty": b""}
+    restore_files(frame(spark, FILES, contents.items()).repartition(3), f"{mounted}/out")
+    restore_files(frame(spark, FILES, []), f"{mounted}/out")
+
+    # Hadoop keeps a checksum beside each local file.
+    out = tmp_path / "out"
+    written = [file for file in out.rglob("*") if file.is_file() and file.suffix != ".crc"]
+    assert {str(file.relative_to(out)): file.read_bytes() for file in written} == contents
+    assert not any(out.glob("*.drafts"))
+
+
+@pytest.mark.parametrize(
+    "paths, complaint", [(["../a"], "outside the target"), (["a", "a"], "not written as one file")]
+)
+def test_a_mount_gets_no_file_from_a_bad_table(spark, tmp_path, mounted, paths, complaint):
+    with pytest.raises((ValueError, StorageError), match=complaint):
+        restore_files(frame(spark, FILES, [(path, b"xy") for path in paths]), f"{mounted}/out")
+    assert list(tmp_path.rglob("*")) == [tmp_path / "out"]
+
+
+def test_no_route_lists_the_drafts_of_a_writer(spark, tmp_path, mounted):
+    with Folder(spark, mounted).workspace() as drafts:
+        write_files(tmp_path, {f"{drafts}/0/half.txt": b"", ".drafts/whole.txt": b""})
+        for folder in (str(tmp_path), mounted):
+            listing = FileScan.of(spark, folder, ".txt").listing
+            assert rows_of(listing.select("path")) == [(".drafts/whole.txt",)]
+
+
+@pytest.mark.parametrize("query", [crawl.ingest_archives, stores.load_monthly_files])
+def test_queries_run_with_the_shared_folder_on_a_mount(spark, session, mounted, odd_tables, query):
+    session.conf.set(SHARED_FOLDER_SETTING, f"{mounted}/shared")
+    assert_same_rows(query(session, odd_tables), query(spark, odd_tables))
+
+
 def test_the_session_chooses_the_route(session, tmp_path, mounted):
     def routes() -> list[type]:
         return [type(route_to(session, folder)) for folder in (str(tmp_path), mounted)]
