@@ -2,19 +2,21 @@
 
 Spark's CSV reader binds columns by position across files, and keeps the first rows of a file
 that turns out to be cut off. So each file is decoded inside the task that opens it; gzip allows no
-finer split anyway. Arrow reads the regular files, and Python's slower reader those with ragged or
-very long records.
+finer split anyway. It is unpacked once, in sections of whole records. Arrow parses the regular
+sections, and Python's slower reader only those that have a ragged record.
 
 Whether a file is whole shows only at its end. A large file's records are therefore handed on as
-they come, and every *reading* of a file closes with a marker that confirms or withdraws them.
+they come, and every file closes with a marker that confirms or withdraws them.
 """
 
 import csv
 import gzip
 import io
 import logging
+import re
 import sys
 import zlib
+from codecs import BOM_UTF8
 from collections.abc import Iterator, Sequence
 from itertools import batched
 from typing import BinaryIO
@@ -39,10 +41,17 @@ _BLOCK_BYTES = 16 << 20
 _RECORDS_PER_BATCH = 2000
 _DECODE_IN_MEMORY_BYTES = 8 << 20
 
-# Only a marker has the number of records that its reading has ``sent``, and perhaps an ``error``.
-_LABELS = "path string, reading long, sent long, error string"
+# Only a marker has the number of records that its file has ``sent``, and perhaps an ``error``.
+_LABELS = "path string, sent long, error string"
 _DAMAGE = (OSError, EOFError, ValueError, csv.Error, zlib.error)
 
+# A quote opens a quoted value only at the start of a field. Anywhere else it is a plain character.
+_QUOTING = rb'(?<![^,\r\n])"(?:[^"]++|"")*+"|(?<=[^,\r\n])"'
+_RECORD = rb'(?:[^"\r\n]++|%b)*+[\r\n]' % _QUOTING
+_RECORDS = re.compile(rb"(?:%b)*+" % _RECORD)
+_NO_OPEN_QUOTE = re.compile(rb'(?:[^"]++|%b)*+' % _QUOTING)
+_HEADER = re.compile(rb"[\r\n]*+" + _RECORD)
+
 
 def monthly_file_name(year: int, month: int) -> str:
     """The name of the file that holds a month."""
@@ -56,9 +65,9 @@ def read_monthly_files(
 ) -> tuple[DataFrame, DataFrame]:
     """The ``path`` and wanted columns of each record, and ``path`` and ``error`` of each bad file.
 
-    Columns are matched by each file's own header: absent ones are null and others are dropped, and
-    a record is padded or cut to fit. Values are text, and one that is not UTF-8 is null. A file
-    that cannot be read to its end gives no records.
+    Columns are matched by each file's own header: absent ones are null, others are dropped, and of
+    two with one name the first counts. A record is padded or cut to fit. Values are text, and one
+    that is not UTF-8 is null. A file that cannot be read to its end gives no records.
 
     Args:
         once: Whether the caller reads the result only once. The decoded files are then not copied
@@ -66,11 +75,11 @@ def read_monthly_files(
     """
     readings, withdrawn = _decode(files, columns), 0
     is_marker, failed = F.col("sent").isNotNull(), F.col("error").isNotNull()
-    gave_up, withdraws = failed & (F.col("reading") > 0), failed & (F.col("sent") > 0)
+    withdraws = failed & (F.col("sent") > 0)
     if not (once and _fits_memory(files.sizes.largest)):
         markers = Observation()
-        example = F.min(F.when(gave_up, F.concat_ws(": ", "path", "error"))).alias("example")
-        counts = F.count_if(gave_up).alias("skipped"), F.count_if(withdraws).alias("withdrawn")
+        example = F.min(F.when(failed, F.concat_ws(": ", "path", "error"))).alias("example")
+        counts = F.count_if(failed).alias("skipped"), F.count_if(withdraws).alias("withdrawn")
         readings = materialize(readings.observe(markers, example, *counts))
         withdrawn = markers.get["withdrawn"]
         if markers.get["skipped"]:
@@ -78,13 +87,13 @@ def read_monthly_files(
 
     records = readings.where(~is_marker)
     if withdrawn:
-        void = materialize(readings.where(withdraws).select("path", "reading"))
-        records = records.join(void, void.columns, "left_anti")
-    return records.select("path", *columns), readings.where(gave_up).select("path", "error")
+        void = materialize(readings.where(withdraws).select("path"))
+        records = records.join(void, "path", "left_anti")
+    return records.select("path", *columns), readings.where(failed).select("path", "error")
 
 
 def _decode(files: FileScan, columns: Sequence[str]) -> DataFrame:
-    """The records and markers of all readings. A regular file is read once, any other twice."""
+    """The records and the marker of every file."""
     listing, open_file = files.for_tasks()
     fields = pa.schema(dict.fromkeys(columns, pa.binary()))
     result = StructType.fromDDL(", ".join([_LABELS, *(f"`{name}` binary" for name in columns)]))
@@ -96,21 +105,17 @@ def _decode(files: FileScan, columns: Sequence[str]) -> DataFrame:
         return pa.record_batch([*repeated, *block.columns], schema)
 
     def decode_file(row: dict) -> Iterator[pa.RecordBatch]:
-        no_record, small = pa.RecordBatch.from_pylist([{}], fields), _fits_memory(row["length"])
-        for reading, reader in enumerate((_regular_records, _any_records)):
-            sent, error = 0, None
-            try:
-                with open_file(row) as file:
-                    blocks = reader(file, fields)
-                    for block in list(blocks) if small else blocks:
-                        sent += len(block)
-                        yield labelled(block, row["path"], reading, None, None)
-            except _DAMAGE as damage:
-                error = str(damage)
-            yield labelled(no_record, row["path"], reading, sent, error)
-            if error is None:
-                return
-        log.warning("skipping %s: %s", row["path"], error)
+        sent, error = 0, None
+        try:
+            with open_file(row) as file:
+                blocks = _records(file, fields)
+                for block in list(blocks) if _fits_memory(row["length"]) else blocks:
+                    sent += len(block)
+                    yield labelled(block, row["path"], None, None)
+        except _DAMAGE as damage:
+            error = str(damage)
+            log.warning("skipping %s: %s", row["path"], error)
+        yield labelled(pa.RecordBatch.from_pylist([{}], fields), row["path"], sent, error)
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row in rows_of(batches):
@@ -124,14 +129,42 @@ def _fits_memory(length: int) -> bool:
     return length <= _DECODE_IN_MEMORY_BYTES
 
 
-def _regular_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
-    # Arrow reads ahead on a thread of its own, which needs no Python if it has all the bytes.
-    length = file.seek(0, io.SEEK_END)
-    file.seek(0)
-    source = pa.py_buffer(file.read()) if _fits_memory(length) else file
-    yield from arrow_csv.open_csv(
-        pa.input_stream(source, compression="gzip"),
-        arrow_csv.ReadOptions(use_threads=False, block_size=_BLOCK_BYTES),
+def _records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+    for section in _sections(gzip.open(file)):
+        try:
+            blocks = _regular_records(section, fields)
+        except pa.ArrowInvalid:
+            blocks = _any_records(section, fields)
+        yield from blocks
+
+
+def _sections(text: BinaryIO) -> Iterator[bytes]:
+    """Cut CSV between records into sections of about a block, and give each the header."""
+    header, pending = b"", text.read(len(BOM_UTF8)).removeprefix(BOM_UTF8)
+    while True:
+        # What is read doubles while a record is unfinished, so that a long one takes linear time.
+        wanted = max(_BLOCK_BYTES, len(pending))
+        pending += (block := text.read(wanted))
+        if len(block) < wanted:
+            yield header + pending
+            return
+        if not header and (first := _HEADER.match(pending)):
+            header, pending = first[0], pending[first.end() :]
+        if header and (end := _end_of_records(pending)):
+            yield header + pending[:end]
+            pending = pending[end:]
+
+
+def _end_of_records(text: bytes) -> int:
+    """Mostly that is the last line break, which is quicker to confirm than to find."""
+    end = text.rfind(b"\n") + 1
+    return end if end and _NO_OPEN_QUOTE.fullmatch(text, 0, end) else _RECORDS.match(text).end()
+
+
+def _regular_records(section: bytes, fields: pa.Schema) -> list[pa.RecordBatch]:
+    return arrow_csv.read_csv(
+        pa.BufferReader(section),
+        arrow_csv.ReadOptions(use_threads=False, block_size=min(len(section) + 1, 1 << 30)),
         arrow_csv.ParseOptions(newlines_in_values=True),
         arrow_csv.ConvertOptions(
             column_types=fields,
@@ -140,18 +173,20 @@ def _regular_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBat
             null_values=[""],
             strings_can_be_null=True,
         ),
-    )
+    ).to_batches()
 
 
-def _any_records(file: BinaryIO, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
+def _any_records(section: bytes, fields: pa.Schema) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
-    lines = io.TextIOWrapper(gzip.open(file), "utf-8-sig", "surrogateescape", newline="")
+    lines = io.TextIOWrapper(io.BytesIO(section), "utf-8-sig", "surrogateescape", newline="")
     records = filter(None, csv.reader(lines))
     if (header := next(records, None)) is None:
         raise ValueError("the file has no header")
+    places = {header.index(name): name for name in fields.names if name in header}
 
     def as_row(record: list[str]) -> dict[str, bytes]:
-        return {name: v.encode(errors="surrogateescape") for name, v in zip(header, record) if v}
+        values = ((places[n], value) for n, value in enumerate(record) if value and n in places)
+        return {name: value.encode(errors="surrogateescape") for name, value in values}
 
     for portion in batched(records, _RECORDS_PER_BATCH):
         yield pa.RecordBatch.from_pylist([as_row(record) for record in portion], fields)
