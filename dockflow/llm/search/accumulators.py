@@ -30,24 +30,30 @@ class Accumulators:
         self.created = 0
         self._scores = np.zeros(size, np.int64)
 
-    def contenders(self, lists: Sequence[PostingList], k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Documents and their exact scores, among them all that reach the k-th best score."""
+    def contenders(
+        self, lists: Sequence[PostingList], k: int, floor: int = 0
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """Documents and their exact scores, among them all that reach the k-th best score.
+
+        Args:
+            floor: A score that k documents elsewhere are known to reach. None below it is given.
+        """
         to_come = np.cumsum([term.bound for term in reversed(lists)])[::-1]
-        members, scores, read = self._create(lists, to_come, k)
+        members, scores, read = self._create(lists, to_come, k, floor)
         for term, remaining in zip(lists[read:], to_come[read:]):
             # A document that can only draw level stays, as it may win the tie.
-            alive = scores + remaining >= _kth_best(scores, k)
+            alive = scores + remaining >= _needed(scores, k, floor)
             members, scores = members[alive], scores[alive]
             places = np.searchsorted(term.documents[:-1], members)
             scores += np.where(term.documents[places] == members, term.gains[places], 0)
-        return members, scores
+        return members[scores >= floor], scores[scores >= floor]
 
     def _create(
-        self, lists: Sequence[PostingList], to_come: np.ndarray, k: int
+        self, lists: Sequence[PostingList], to_come: np.ndarray, k: int, floor: int
     ) -> tuple[np.ndarray, np.ndarray, int]:
         """Add up whole lists while a new document could still make it, and say how many."""
         members, read = np.empty(0, np.int64), 0
-        while read < len(lists) and to_come[read] >= _kth_best(self._scores[members], k):
+        while read < len(lists) and to_come[read] >= _needed(self._scores[members], k, floor):
             documents, gains, _ = lists[read]
             members = np.append(members, documents[self._scores[documents] == 0])
             self._scores[documents] += gains
@@ -58,5 +64,5 @@ class Accumulators:
         return members, scores, read
 
 
-def _kth_best(scores: np.ndarray, k: int) -> int:
-    return np.partition(scores, -k)[-k] if len(scores) >= k else 0
+def _needed(scores: np.ndarray, k: int, floor: int) -> int:
+    return max(np.partition(scores, -k)[-k], floor) if len(scores) >= k else floor

@@ -10,17 +10,21 @@
 
 Weights and lengths are those of the whole corpus, so a score does not depend on the shards. A task
 holds the lists of one block of queries in one shard of segments, and both have a bounded size.
+
+Many shards are searched in two waves. The first has about the square root of them, and its k-th
+best score is a query's *floor* in all the others. These then open fewer accumulators, and together
+hand in about as many winners as the first wave, where each would otherwise hand in k.
 """
 
 from collections import defaultdict
 from dataclasses import dataclass
 from itertools import pairwise
-from math import ceil
+from math import ceil, isqrt
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dockflow.llm.kernels import arrays, varints
@@ -57,11 +61,13 @@ class TaskSizes:
         shard_terms: The terms, with repeats, of the documents in a shard.
         block_terms: The distinct terms of each query in a block, summed.
         fan_in: The most shards whose winners one task merges.
+        first_wave: The fewest shards that are searched before the floors are known.
     """
 
     shard_terms: int = 8_000_000
     block_terms: int = 200_000
     fan_in: int = 1000
+    first_wave: int = 32
 
 
 def search(
@@ -91,7 +97,6 @@ def search(
     asked = stage(queries.select(F.col("item_id").cast("long"), each_term).dropna().distinct())
     blocks = max(ceil(asked.count() / sizes.block_terms), 1)
     found = stage(index.postings.join(asked.select("term").distinct(), "term", "left_semi"))
-    lists = found.drop("df").join(stage(_weighted_terms(asked, found, documents, blocks)), "term")
     visits = index.segments.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
 
     def evaluate(key: tuple, lists: pa.Table, segments: pa.Table) -> pa.Table:
@@ -102,22 +107,31 @@ def search(
         winners = _best_of_shard(lists, segments, damping, k)
         return pa.table([pa.repeat(key[0], len(winners)), *winners.T], _WINNERS.split()[::2])
 
-    shard = F.pmod(F.xxhash64("segment"), F.lit(shards))
-    lists, visits = (rows.withColumn("shard", shard) for rows in (lists, visits))
-    tasks = lists.groupBy("shard", "block").cogroup(visits.groupBy("shard", "block"))
-    winners = tasks.applyInArrow(evaluate, _WINNERS)
-    while shards > sizes.fan_in:
-        shards = ceil(shards / sizes.fan_in)
-        winners = _ranked(winners.withColumn("shard", F.col("shard") % shards), k, "shard")
-    return _ranked(winners, k).select("item_id", "rank", "doc_id", "score")
+    def winners_of(wave: Column, floored: DataFrame) -> DataFrame:
+        terms = stage(_weighted_terms(floored, found, documents, blocks))
+        shard = F.pmod(F.xxhash64("segment"), F.lit(shards))
+        lists, members = (
+            rows.withColumn("shard", shard).where(wave).groupBy("shard", "block")
+            for rows in (found.drop("df").join(terms, "term"), visits)
+        )
+        return lists.cogroup(members).applyInArrow(evaluate, _WINNERS)
+
+    early = max(isqrt(shards), sizes.first_wave)
+    winners = winners_of(F.col("shard") < early, asked.withColumn("floor", F.lit(0).cast("long")))
+    if shards > early:
+        leaders = stage(_merged(winners, k, early, sizes.fan_in))
+        floors = leaders.where(F.col("rank") == k).select("item_id", F.col("score").alias("floor"))
+        floored = asked.join(floors, "item_id", "left").fillna({"floor": 0})
+        winners = winners_of(F.col("shard") >= early, floored).unionByName(leaders.drop("rank"))
+    return _merged(winners, k, shards, sizes.fan_in).select("item_id", "rank", "doc_id", "score")
 
 
 def _weighted_terms(asked: DataFrame, found: DataFrame, documents: int, blocks: int) -> DataFrame:
     weight = F.floor(1000 * F.ln((2 * documents + 2) / (2 * F.sum("df") + 1))).alias("weight")
     weights = found.groupBy("term").agg(weight).where("weight > 0")
     block = F.pmod(F.hash("item_id"), F.lit(blocks)).alias("block")
-    terms = asked.groupBy(block, "term").agg(F.collect_list("item_id").alias("items"))
-    return terms.join(weights, "term")
+    items = F.collect_list(F.array("item_id", "floor")).alias("items")
+    return asked.groupBy(block, "term").agg(items).join(weights, "term")
 
 
 def _best_of_shard(lists: pa.Table, segments: pa.Table, damping: np.ndarray, k: int) -> np.ndarray:
@@ -129,8 +143,8 @@ def _best_of_shard(lists: pa.Table, segments: pa.Table, damping: np.ndarray, k:
     doc_ids = pc.list_flatten(segments["doc_ids"]).to_numpy()
 
     accumulators, winners = Accumulators(len(doc_ids)), [np.empty((0, 3), np.int64)]
-    for item, terms in _lists_by_item(lists, firsts, damping).items():
-        members, scores = accumulators.contenders(terms, k)
+    for (item, floor), terms in _lists_by_item(lists, firsts, damping).items():
+        members, scores = accumulators.contenders(terms, k, floor)
         best = np.lexsort((doc_ids[members], -scores))[:k]
         columns = np.full(len(best), item), doc_ids[members[best]], scores[best]
         winners.append(np.column_stack(columns))
@@ -139,7 +153,7 @@ def _best_of_shard(lists: pa.Table, segments: pa.Table, damping: np.ndarray, k:
 
 def _lists_by_item(
     lists: pa.Table, firsts: np.ndarray, damping: np.ndarray
-) -> dict[int, list[PostingList]]:
+) -> dict[tuple[int, int], list[PostingList]]:
     """Join each term's lists of all segments into one, which the queries that have it share."""
     documents, bounds = varints.unpack_sorted(lists["documents"])
     documents += np.repeat(firsts[lists["place"].to_numpy()], np.diff(bounds))
@@ -152,11 +166,18 @@ def _lists_by_item(
         gains = lists["weight"][first].as_py() * (10**9 * tf // (1000 * tf + damping[own]))
         if bound := gains.max():
             term = PostingList(own[gains > 0], gains[gains > 0], bound)
-            for item in lists["items"][first].as_py():
-                by_item[item].append(term)
+            for item, floor in lists["items"][first].as_py():
+                by_item[item, floor].append(term)
     return by_item
 
 
+def _merged(winners: DataFrame, k: int, shards: int, fan_in: int) -> DataFrame:
+    while shards > fan_in:
+        shards = ceil(shards / fan_in)
+        winners = _ranked(winners.withColumn("shard", F.col("shard") % shards), k, "shard")
+    return _ranked(winners, k)
+
+
 def _ranked(winners: DataFrame, k: int, *within: str) -> DataFrame:
     best_first = Window.partitionBy("item_id", *within).orderBy(F.desc("score"), "doc_id")
     return winners.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= k)

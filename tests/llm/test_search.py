@@ -4,9 +4,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from dockflow.llm.search import ranking
 from dockflow.llm.search.accumulators import Accumulators, PostingList
 from dockflow.llm.search.index import LexicalIndex
 from dockflow.llm.search.ranking import Bm25, TaskSizes, search
+from dockflow.llm.staging import stage
 from tests.helpers import assert_same_rows, frame
 from tests.llm import brute_force
 from tests.llm.corpora import ODD_TEXTS, documents, prose
@@ -26,7 +28,12 @@ def posting_list(gains: dict[int, int]) -> PostingList:
 
 @pytest.mark.parametrize(
     "k, bm25, sizes",
-    [(5, Bm25(), TaskSizes(500, 60, 2)), (1, Bm25(12, 75), TaskSizes()), (99, Bm25(), TaskSizes())],
+    [
+        (5, Bm25(), TaskSizes(500, 60, 2)),
+        (30, Bm25(), TaskSizes(500, 60, 2, first_wave=1)),
+        (1, Bm25(12, 75), TaskSizes()),
+        (99, Bm25(), TaskSizes()),
+    ],
 )
 def test_rankings_equal_scoring_every_document(spark, k, bm25, sizes):
     index = LexicalIndex.build(documents(spark, DOCS), segment_bytes=1500)
@@ -37,14 +44,15 @@ def test_rankings_equal_scoring_every_document(spark, k, bm25, sizes):
 @given(
     st.lists(st.dictionaries(st.integers(0, 11), st.integers(1, 4), min_size=1), min_size=1),
     st.integers(1, 4),
+    st.just(0) | st.integers(1, 12),
 )
-def test_no_document_that_reaches_the_kth_score_is_lost(terms, k):
+def test_no_document_that_reaches_the_kth_score_is_lost(terms, k, floor):
     totals = np.array([sum(gains.get(n, 0) for gains in terms) for n in range(12)])
     accumulators = Accumulators(12)
     for _ in range(2):
-        members, scores = accumulators.contenders([*map(posting_list, terms)], k)
+        members, scores = accumulators.contenders([*map(posting_list, terms)], k, floor)
         assert scores.tolist() == totals[members].tolist()
-        assert set(np.flatnonzero(totals >= max(np.sort(totals)[-k], 1))) <= set(members)
+        assert set(np.flatnonzero(totals >= max(np.sort(totals)[-k], floor, 1))) <= set(members)
 
 
 def test_common_terms_update_the_survivors_but_create_no_accumulators():
@@ -55,6 +63,32 @@ def test_common_terms_update_the_survivors_but_create_no_accumulators():
     assert accumulators.created == 3
 
 
+def test_a_floor_that_common_terms_cannot_reach_closes_the_accumulators_early():
+    lists = [posting_list({3: 90}), posting_list(dict.fromkeys(range(0, 10_000, 3), 2))]
+    accumulators = Accumulators(10_000)
+    members, scores = accumulators.contenders(lists, k=2, floor=92)
+    assert (dict(zip(members, scores)), accumulators.created) == ({3: 92}, 1)
+
+
+def test_floors_from_a_first_wave_leave_few_winners_to_merge(spark, monkeypatch):
+    merge, handed_in = ranking._merged, []
+
+    def counting_merge(winners, *sizes):
+        handed_in.append((winners := stage(winners)).count())
+        return merge(winners, *sizes)
+
+    monkeypatch.setattr(ranking, "_merged", counting_merge)
+    # The copies all draw level with their query's floor, and those of the lowest ids must win.
+    docs = [*enumerate([*(prose(20 + n % 30, n) for n in range(1000)), *["red fox"] * 40])]
+    docs.sort(key=lambda doc: doc[0] % 41)
+    items = dict(enumerate(["fox", *(prose(20, 5000 + n) for n in range(10))]))
+    index = LexicalIndex.build(documents(spark, docs), segment_bytes=500)
+    found = search(index, queries(spark, items.items()), 3, sizes=TaskSizes(350, first_wave=1))
+    assert_same_rows(found, brute_force.rankings(docs, items, 3))
+    # Without floors, each of the hundred shards would hand in three winners for each of ten items.
+    assert len(handed_in) == 2 and sum(handed_in) < 3000 / 2
+
+
 def test_equal_scores_go_by_id_and_repeated_rows_are_documents_of_their_own(spark):
     docs = [(n, "red fox" if n % 3 else "blue hen") for n in range(90, 0, -1)] + [(1, "red fox")]
     index = LexicalIndex.build(documents(spark, [*docs, (None, "fox")]))
