@@ -19,6 +19,7 @@ from dockflow.llm.subwords.merging import CHUNK_SYMBOLS, Merger, Ragged
 from dockflow.llm.subwords.model import SPACE, Kind, Piece, PieceModel
 
 _IDS_AT_ONCE = 1 << 19
+_SPACES = re.compile("  +")
 _ESCAPED_BYTE = re.compile("[\udc80-\udcff]")
 
 
@@ -27,7 +28,8 @@ def encode_documents(docs: DataFrame, model: PieceModel) -> DataFrame:
 
     No begin or end id is added. A null or empty text has no ids, a character without a piece
     becomes the ids of its bytes, and a byte that is not UTF-8 is read as U+FFFD. Of pairs with
-    equal scores the leftmost merges first. Repeated rows are each encoded.
+    equal scores the leftmost merges first. A piece that the model reserves, such as a chat marker,
+    is never split or merged: the leftmost wins, then the longest. Repeated rows are each encoded.
     """
     encoder = PieceEncoder(model)
 
@@ -69,12 +71,34 @@ class PieceEncoder:
     def __init__(self, model: PieceModel, chunk_symbols: int = CHUNK_SYMBOLS) -> None:
         self._merger = Merger(model, chunk_symbols)
         self._prefix = SPACE if model.adds_prefix else ""
+        self._squeezes = model.squeezes_spaces
+        numbered = enumerate(model.pieces)
+        self._reserved_ids = {p.text: n for n, p in numbered if p.kind == Kind.USER_DEFINED}
+        longest_first = sorted(self._reserved_ids, key=len, reverse=True)
+        self._reserved = re.compile(f"({'|'.join(map(re.escape, longest_first))})")
         ids = {_byte_of(p): n for n, p in enumerate(model.pieces) if p.kind == Kind.BYTE}
         self._byte_ids = np.array([ids[byte] for byte in range(256)], np.int32)
 
     def encode(self, texts: list[bytes]) -> Ragged:
         """The ragged array of each text's ids."""
-        spelled = [text and self._prefix + text.replace(" ", SPACE) for text in map(_valid, texts)]
+        spelled = [self._spelled(_valid(text)) for text in texts]
+        return self._around_reserved(spelled) if self._reserved_ids else self._merged(spelled)
+
+    def _spelled(self, text: str) -> str:
+        if self._squeezes:
+            text = _SPACES.sub(" ", text).lstrip(" ").rstrip(" " + SPACE)
+        return text and self._prefix + text.replace(" ", SPACE)
+
+    def _around_reserved(self, spelled: list[str]) -> Ragged:
+        """Merge the runs between reserved pieces like texts of their own, and put those between."""
+        parts = [self._reserved.split(text) for text in spelled]
+        ids, bounds = self._merged([run for runs in parts for run in runs[::2]])
+        reserved = [self._reserved_ids[run] for runs in parts for run in runs[1::2]]
+        earlier = arrays.bounds_of([len(runs) // 2 for runs in parts])
+        first_runs = earlier + np.arange(len(earlier))
+        return np.insert(ids, np.delete(bounds, first_runs), reserved), bounds[first_runs] + earlier
+
+    def _merged(self, spelled: list[str]) -> Ragged:
         bounds = arrays.bounds_of([len(text) for text in spelled])
         merged = self._merger.merge_texts(self._merger.symbols_of("".join(spelled)), bounds)
         return self._with_bytes_for_unknowns(*merged)
@@ -97,7 +121,9 @@ class PieceDecoder:
         self._size = len(model.pieces)
         self._unknown = [piece.kind for piece in model.pieces].index(Kind.UNKNOWN)
         self._visible = np.array([piece.kind != Kind.CONTROL for piece in model.pieces])
-        # The second half of the table is for a piece that opens its text.
+        squeezed = [model.squeezes_spaces and piece.text == SPACE for piece in model.pieces]
+        self._opens = self._visible & ~np.array(squeezed)
+        # The second half of the table is for the pieces up to the one that opens its text.
         surfaces = [_surface(p, model, opening) for opening in (False, True) for p in model.pieces]
         lengths = [len(surface) for surface in surfaces]
         self._surfaces = np.frombuffer(b"".join(surfaces), np.uint8), arrays.bounds_of(lengths)
@@ -106,9 +132,9 @@ class PieceDecoder:
         """The text of each row of a ragged array."""
         ids = np.where((ids >= 0) & (ids < self._size), ids, self._unknown)
         is_visible = self._visible[ids]
-        visible = np.append(np.flatnonzero(is_visible), len(ids))
-        openers = visible[np.searchsorted(visible, bounds[:-1])]
-        ids[openers[openers < bounds[1:]]] += self._size
+        could_open = np.append(np.flatnonzero(self._opens[ids]), len(ids))
+        openers = could_open[np.searchsorted(could_open, bounds[:-1])]
+        ids[np.arange(len(ids)) <= np.repeat(openers, np.diff(bounds))] += self._size
         data, byte_bounds = arrays.take_rows(*self._surfaces, ids)
         # Bytes on both sides of a control piece do not make a character together.
         cuts = np.union1d(bounds, np.flatnonzero(~is_visible))
@@ -119,9 +145,10 @@ class PieceDecoder:
 def _surface(piece: Piece, model: PieceModel, opening: bool) -> bytes:
     if piece.kind == Kind.BYTE:
         return bytes([_byte_of(piece)])
-    if piece.kind != Kind.NORMAL:
+    if piece.kind in (Kind.UNKNOWN, Kind.CONTROL):
         return model.unknown_surface.encode() if piece.kind == Kind.UNKNOWN else b""
-    text = piece.text.removeprefix(SPACE) if opening and model.adds_prefix else piece.text
+    trimmed = opening and (model.adds_prefix or model.squeezes_spaces)
+    text = piece.text.removeprefix(SPACE) if trimmed else piece.text
     return text.replace(SPACE, " ").encode()
 
 

@@ -42,17 +42,19 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class PieceModel:
-    """A byte-pair model with byte fallback that leaves texts as they are written.
+    """A byte-pair model with byte fallback that changes nothing in a text but its spaces.
 
     Attributes:
         pieces: The vocabulary, in the order of the ids.
         adds_prefix: Whether a space is put before each text, and taken off again in decoding.
         unknown_surface: What the unknown piece decodes to.
+        squeezes_spaces: Whether a run of spaces counts as one, and as none at either end of a text.
     """
 
     pieces: tuple[Piece, ...]
     adds_prefix: bool = True
     unknown_surface: str = " ⁇ "
+    squeezes_spaces: bool = False
 
     @classmethod
     def read(cls, path: str) -> "PieceModel":
@@ -63,19 +65,21 @@ class PieceModel:
             dict(_fields(b"".join(message for number, message in fields if number == wanted)))
             for wanted in (_TRAINER, _NORMALISER, _DENORMALISER)
         )
+        squeezes = bool(normaliser.get(_SQUEEZE_SPACES, True))
+        reserved = "".join(piece.text for piece in pieces if piece.kind == Kind.USER_DEFINED)
         needs = {
             "an algorithm other than byte pairs": trainer.get(_ALGORITHM) != _BYTE_PAIRS,
             "no byte fallback": not trainer.get(_BYTE_FALLBACK),
             "spaces as suffixes": trainer.get(_SPACE_AS_SUFFIX),
             "a character map": normaliser.get(_CHARACTER_MAP) or denormaliser.get(_CHARACTER_MAP),
-            "squeezed spaces": normaliser.get(_SQUEEZE_SPACES, True),
+            "spaces that are spared from squeezing": squeezes and " " in reserved,
             "unescaped spaces": not normaliser.get(_ESCAPE_SPACES, True),
-            "reserved pieces": {piece.kind for piece in pieces} & {Kind.USER_DEFINED, Kind.UNUSED},
+            "unused pieces": any(piece.kind == Kind.UNUSED for piece in pieces),
         }
         if unsupported := [name for name, needed in needs.items() if needed]:
             raise ValueError(f"{path} is not supported, as it has {', '.join(unsupported)}")
         surface = trainer.get(_UNKNOWN_SURFACE, cls.unknown_surface.encode())
-        return cls(pieces, bool(normaliser.get(_ADD_PREFIX, True)), surface.decode())
+        return cls(pieces, bool(normaliser.get(_ADD_PREFIX, True)), surface.decode(), squeezes)
 
 
 def _piece(message: bytes) -> Piece:

@@ -119,5 +119,39 @@ def test_the_files_settings_are_followed_or_refused(path, tmp_path):
     model = PieceModel.read(without_prefix)
     assert encoded(PieceEncoder(model), texts) == expected
     assert PieceDecoder(model).decode(np.array(expected[1]), bounds_of([2])) == [" the cat"]
-    with pytest.raises(ValueError, match="squeezed spaces"):
-        PieceModel.read(with_normaliser_field(4, 1))
+    with pytest.raises(ValueError, match="unescaped spaces"):
+        PieceModel.read(with_normaliser_field(5, 0))
+
+
+def variant(path: str, folder: Path, reserved: list[str], prefix: bool, squeezes: bool) -> str:
+    """A copy of a model file with further, reserved pieces and other rules for spaces."""
+    texts = [text.encode() for text in reserved]
+    pieces = [bytes([1 << 3 | 2, len(text), *text, 3 << 3, Kind.USER_DEFINED]) for text in texts]
+    added = b"".join(bytes([1 << 3 | 2, len(piece)]) + piece for piece in pieces)
+    rules = bytes([3 << 3 | 2, 4, 3 << 3, prefix, 4 << 3, squeezes])
+    (folder / "variant.model").write_bytes(Path(path).read_bytes() + added + rules)
+    return str(folder / "variant.model")
+
+
+@pytest.mark.parametrize("prefix, squeezes", list(product([False, True], repeat=2)))
+def test_reserved_pieces_and_squeezed_spaces_equal_the_librarys(path, tmp_path, prefix, squeezes):
+    reserved = ["<|turn|>", "<|turn|>\n", "|><", "▁[end]", "aaeei", "\U0010ffff"]
+    changed, draw = variant(path, tmp_path, reserved, prefix, squeezes), random.Random(0)
+    model, library = PieceModel.read(changed), SentencePieceProcessor(model_file=changed)
+    parts = [*PARTS, *reserved, "[end]", "<|turn"]
+    texts = ["".join(draw.choices(parts, k=n % 30)) for n in range(600)]
+    texts += [*map("".join, product([" ", "▁", "a", "[end]"], repeat=3)), "<|turn|>" * 300, ""]
+    encoder, rows = PieceEncoder(model, chunk_symbols=3), library.encode(texts)
+    assert encoded(encoder, texts) == rows
+    assert encoded(encoder, ["", "plain"]) == library.encode(["", "plain"])
+
+    likely = [0, 1, 35, 259, 264, 28705, 28705, *range(32_000, len(model.pieces))]
+    rows += [draw.choices(likely, k=n % 6) for n in range(3000)]
+    ids = np.array([n for row in rows for n in row], np.int32)
+    decoded = PieceDecoder(model).decode(ids, bounds_of([len(row) for row in rows]))
+    assert decoded == [library.decode(row) for row in rows]
+
+
+def test_a_reserved_piece_that_would_protect_spaces_is_refused(path, tmp_path):
+    with pytest.raises(ValueError, match="spared from squeezing"):
+        PieceModel.read(variant(path, tmp_path, ["a  b"], prefix=True, squeezes=True))
