@@ -37,7 +37,7 @@ log = logging.getLogger(__name__)
 
 MONTHLY_SUFFIX = ".csv.gz"
 
-_BLOCK_BYTES = 16 << 20
+_BLOCK_BYTES = 4 << 20
 _RECORDS_PER_BATCH = 2000
 _DECODE_IN_MEMORY_BYTES = 8 << 20
 
