@@ -19,6 +19,7 @@ from dockflow.operators.features import TEST, TRAIN, with_split
 from dockflow.parallelism import shuffle_by
 from dockflow.schemas import LOOSE_BIKES, UNDOCKED
 from dockflow.settings import SplitDates
+from dockflow.storage.scratch import materialize
 
 LEAD_HOURS = 24
 FEATURES = ("ever", "at_daytime", "at_hour", "last_day", "yesterday", "low_yesterday")
@@ -26,6 +27,8 @@ FEATURES = ("ever", "at_daytime", "at_hour", "last_day", "yesterday", "low_yeste
 # The hours that a wider view counts for in a narrower one.
 _PRIOR_HOURS = 6
 _HOURS_PER_DAYTIME = 4
+# About how often the views have a task sort its hours.
+_SORTS = 8
 
 
 def stockout_features(availability: DataFrame, dates: SplitDates = SplitDates()) -> DataFrame:
@@ -33,12 +36,17 @@ def stockout_features(availability: DataFrame, dates: SplitDates = SplitDates())
     share of empty training hours as the ``baseline``.
     """
     hours = availability.dropna(subset="bikes").where(~F.col("uid").isin(UNDOCKED, LOOSE_BIKES))
-    hours = with_split(shuffle_by(hours.select("uid", "dt", "bikes"), "uid"), dates).withColumns(
-        {
-            "is_empty": F.col("bikes") == 0,
-            "empty": (F.col("bikes") == 0).cast("int"),
-            "number": F.floor(epoch_micros("dt") / MICROS_PER_HOUR),
-        }
+    hours = materialize(hours.select("uid", "dt", "bikes"))
+    # Windows share a sort only if they go by the same columns, not by equal expressions.
+    calendar = {
+        "number": F.floor(epoch_micros("dt") / MICROS_PER_HOUR),
+        "d": day_of("dt"),
+        "hour": F.hour("dt"),
+        "daytime": F.floor(F.hour("dt") / _HOURS_PER_DAYTIME),
+        "weekend": is_weekend("dt"),
+    }
+    hours = with_split(shuffle_by(hours, "uid", size=_SORTS * hours.count()), dates).withColumns(
+        {"is_empty": F.col("bikes") == 0, "empty": (F.col("bikes") == 0).cast("int"), **calendar}
     )
     in_training, empty, one = F.col("split") == TRAIN, F.col("empty"), F.lit(1)
 
@@ -46,9 +54,9 @@ def stockout_features(availability: DataFrame, dates: SplitDates = SplitDates())
         view = Window.partitionBy("uid").orderBy("number")
         return F.sum(value).over(view.rangeBetween(1 - LEAD_HOURS - hours, -LEAD_HOURS))
 
-    def in_the_long_run(value: Column, *alike: Column) -> Column:
+    def in_the_long_run(value: Column, *alike: str) -> Column:
         view, trained = Window.partitionBy("uid", *alike), F.sum(F.when(in_training, value))
-        own_day = trained.over(Window.partitionBy("uid", *alike, day_of("dt")))
+        own_day = trained.over(Window.partitionBy("uid", *alike, "d"))
         past = view.orderBy("number").rangeBetween(Window.unboundedPreceding, -LEAD_HOURS)
         return F.when(in_training, trained.over(view) - own_day).otherwise(F.sum(value).over(past))
 
@@ -56,18 +64,17 @@ def stockout_features(availability: DataFrame, dates: SplitDates = SplitDates())
         summed, count = (F.zeroifnull(total(term, *view)) for term in (value, one))
         return (summed + _PRIOR_HOURS * wider) / (count + _PRIOR_HOURS)
 
-    ever, scarcity = mean(in_the_long_run, empty, 0), 1 / (1 + F.abs("bikes"))
-    daytime = F.floor(F.hour("dt") / _HOURS_PER_DAYTIME), is_weekend("dt")
+    hours = hours.withColumn("ever", mean(in_the_long_run, empty, 0))
+    ever, scarcity = F.col("ever"), 1 / (1 + F.abs("bikes"))
     features = {
-        "ever": ever,
-        "at_daytime": mean(in_the_long_run, empty, ever, *daytime),
-        "at_hour": mean(in_the_long_run, empty, ever, F.hour("dt")),
+        "at_daytime": mean(in_the_long_run, empty, ever, "daytime", "weekend"),
+        "at_hour": mean(in_the_long_run, empty, ever, "hour"),
         "last_day": mean(recently, empty, ever, 24),
         "yesterday": F.coalesce(recently(empty, 1), ever),
         "low_yesterday": F.coalesce(recently(scarcity, 1), mean(in_the_long_run, scarcity, 0)),
         "baseline": F.avg(F.when(in_training, empty)).over(Window.partitionBy("uid")),
     }
-    return hours.withColumns(features).drop("bikes", "number")
+    return hours.withColumns(features).drop("bikes", *calendar)
 
 
 def fit_risk_model(features: DataFrame) -> LinearModels:
