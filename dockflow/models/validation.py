@@ -3,11 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 from functools import reduce
+from itertools import product
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from dockflow.functions.columns import several_rows
 from dockflow.functions.wallclock import wall_clock
+from dockflow.models.base import apply_model_sets
 from dockflow.models.demand import DemandModels
 from dockflow.models.linear import LinearModels
 from dockflow.models.tree_growth import CRITERIA
@@ -55,6 +58,7 @@ def compare_tree_settings(
     """Hourly and daily mean absolute error per ``criterion``, ``max_depth`` and ``split``.
 
     Each criterion's trees are grown once, to the greatest depth, and cut back for the others.
+    An hour gets a column for each setting, so hours are neither copied nor shuffled again.
     """
     training = features.where(F.col("split") == TRAIN)
     forests = (
@@ -66,21 +70,33 @@ def compare_tree_settings(
     nodes = nodes.withColumn("max_depth", F.explode(F.lit(list(depths))))
     leaves = materialize(leaves_at_depth(nodes, F.col("max_depth")))
 
-    setting = ["criterion", "max_depth"]
-    trials = (
-        features.where(F.col("split") != NEITHER)
-        .withColumn("criterion", F.explode(F.lit(list(criteria))))
-        .withColumn("max_depth", F.explode(F.lit(list(depths))))
+    def trees(criterion: str, depth: int) -> TreeModels:
+        own = leaves.where((F.col("criterion") == criterion) & (F.col("max_depth") == depth))
+        return TreeModels(own, SEASONAL_FEATURES, ["uid"], depth)
+
+    settings = {"{}_{}".format(*setting): setting for setting in product(criteria, depths)}
+    hours = features.where(F.col("split") != NEITHER)
+    scored = apply_model_sets(
+        hours.select("split", "uid", "d", "rent_count", *SEASONAL_FEATURES),
+        {name: trees(*setting) for name, setting in settings.items()},
     )
-    trees = TreeModels(leaves, SEASONAL_FEATURES, ["uid", *setting], max(depths))
-    scored = trees.predict(trials, "prediction")
-    error = F.col("rent_count") - F.col("prediction")
-    days = scored.groupBy(*setting, "split", "uid", "d").agg(
+    errors = {name: F.col("rent_count") - F.col(name) for name in settings}
+    days = scored.groupBy("split", "uid", "d").agg(
         F.count("*").alias("hours"),
-        F.sum(F.abs(error)).alias("hourly_errors"),
-        F.abs(F.sum(error)).alias("daily_error"),
+        *(F.sum(F.abs(error)).alias(f"hourly_{name}") for name, error in errors.items()),
+        *(F.abs(F.sum(error)).alias(f"daily_{name}") for name, error in errors.items()),
+    )
+    trials = (
+        {
+            "criterion": F.lit(criterion),
+            "max_depth": F.lit(depth),
+            "hourly_errors": f"hourly_{name}",
+            "daily_error": f"daily_{name}",
+        }
+        for name, (criterion, depth) in settings.items()
     )
-    return days.groupBy(*setting, "split").agg(
+    days = days.select("split", "hours", several_rows(*trials))
+    return days.groupBy("criterion", "max_depth", "split").agg(
         (F.sum("hourly_errors") / F.sum("hours")).alias("hourly_mae"),
         F.avg("daily_error").alias("daily_mae"),
     )

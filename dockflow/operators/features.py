@@ -99,7 +99,8 @@ def station_history(history: DataFrame) -> DataFrame:
 
 def build_demand_features(history: DataFrame) -> DataFrame:
     """The rows that demand models learn from and score: rentals, calendar and lagged sums."""
-    by_station = shuffle_by(station_history(history), "uid")
+    hours = station_history(history)
+    by_station = shuffle_by(hours, "uid", size=hours.count())
     return with_lagged_sums(with_calendar(by_station), "rent_count")
 
 
@@ -127,8 +128,8 @@ def whole_day_features(
     coming = days.withColumn("hour", F.explode(F.sequence(F.lit(0), F.lit(23)))).select(
         *keys, hour_on("d", "hour").alias("dt"), F.lit(True).alias("coming")
     )
-    hours = shuffle_by(history.unionByName(coming, allowMissingColumns=True), "uid")
-    summed = with_lagged_sums(hours, "rent_count", keys=keys)
+    hours = history.unionByName(coming, allowMissingColumns=True)
+    summed = with_lagged_sums(shuffle_by(hours, "uid", size=hours.count()), "rent_count", keys=keys)
     return with_calendar(summed.where("coming").drop("coming"))
 
 

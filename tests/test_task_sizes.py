@@ -5,10 +5,13 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from dockflow import parallelism
 from dockflow.models.stockouts import stockout_features
+from dockflow.models.validation import compare_tree_settings
+from dockflow.operators import features
 from tests.helpers import assert_same_rows, at, frame, snapshot
 
 
@@ -58,3 +61,20 @@ def test_stockout_views_share_sorts_in_tasks_that_follow_the_hours(feed, shrink_
     assert fewest_tasks(plan_of(views), "uid") >= tasks
     assert plan_of(views).count("Sort [") <= 12
     assert_same_rows(views, expected)
+
+
+@pytest.fixture
+def history(spark):
+    times = hours_from("2019-06-28", 120) + hours_from("2020-07-01", 48)
+    rows = [(uid, time, (uid * time.hour + time.day) % 7) for uid in (1, 2, 3) for time in times]
+    return frame(spark, "rental_hours", rows)
+
+
+def test_tree_settings_are_compared_without_copying_hours(history, shrink_tasks):
+    tasks = shrink_tasks(history.count())
+    hours = features.with_split(features.build_demand_features(history))
+    assert hours.rdd.getNumPartitions() >= tasks
+    errors = compare_tree_settings(hours, depths=(1, 2), criteria=["absolute"])
+    assert "explode" not in plan_of(errors)
+    shallow, deep = errors.where(F.col("split") == "train").orderBy("max_depth").collect()
+    assert deep.hourly_mae <= shallow.hourly_mae
