@@ -14,6 +14,7 @@ from dockflow.operators.pages import (
     validate_archive_pages,
     validate_pages,
 )
+from dockflow.session import small_arrow_batches
 from dockflow.settings import Feed
 from dockflow.sources.archives import of_months, scan_archives, unzip_files
 from dockflow.sources.files import FileScan
@@ -62,7 +63,7 @@ class MonthlyBatches:
         for step in steps:
             log.info("run %d is ingesting %s", run, ", ".join(step))
             stamps = {month: {"run": run, "archives": found[month]} for month in step}
-            pages = materialize(parse_members(unzip_files(of_months(archives, step)), feed))
+            pages = parse_members(unzip_files(of_months(archives, step)), feed)
             self.snapshots.replace(archive_snapshots(pages), step, stamps)
             self.errors.replace(archive_errors(pages), step, stamps)
 
@@ -92,8 +93,10 @@ def ingest(
 
 
 def parse_members(members: DataFrame, feed: Feed = Feed()) -> DataFrame:
-    """Validate unzipped pages. A page's ``month`` is that of its archive's name."""
-    return validate_archive_pages(members, feed).withColumn("month", file_month("archive"))
+    """Validate unzipped pages, once. A page's ``month`` is that of its archive's name."""
+    pages = validate_archive_pages(members, feed).withColumn("month", file_month("archive"))
+    with small_arrow_batches(members.sparkSession):
+        return materialize(pages)
 
 
 def archive_snapshots(pages: DataFrame) -> DataFrame:

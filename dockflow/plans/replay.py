@@ -16,7 +16,6 @@ from dockflow.plans.ingest import (
 )
 from dockflow.settings import Feed
 from dockflow.sources.archives import scan_archives, unzip_files
-from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable
 
 log = logging.getLogger(__name__)
@@ -48,7 +47,7 @@ def replay_logged_pages(spark: SparkSession, source: str, output: str, feed: Fee
     is_page = F.col("member").isNotNull()
     wanted = logged.where(is_page).groupBy(F.col("archive").alias("path"))
     listing = archives.listing.join(wanted.agg(F.collect_list("member").alias("members")), "path")
-    pages = materialize(parse_members(unzip_files(replace(archives, listing=listing)), feed))
+    pages = parse_members(unzip_files(replace(archives, listing=listing)), feed)
 
     unchanged = ["archive", "member", "stage", "error"]
     if changed := new_logs.partitions_of(pages.join(logged, unchanged, "left_anti")):

@@ -11,6 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from dockflow.functions.text import file_month
+from dockflow.session import ARROW_BATCH_BYTES
 from dockflow.sources.files import FileScan
 from dockflow.sources.routes import Opener, StorageError, open_content, rows_of
 
@@ -20,7 +21,6 @@ ARCHIVE_SUFFIX = ".zip"
 LARGE_ARCHIVE_BYTES = 32 << 20
 
 _MEMBERS = "archive string, readable boolean, member int, fname string, page binary"
-_BATCH_BYTES = 8 << 20
 
 _Member = tuple[str, bool, int | None, str | None, bytes | None]
 
@@ -54,7 +54,7 @@ def unzip_pages(archives: DataFrame, open_file: Opener = open_content) -> DataFr
                 for member in _members(row["path"], file, row.get("members")):
                     pending.append(member)
                     size += len(row["path"]) + len(member[-1] or b"")
-                    if size >= _BATCH_BYTES:
+                    if size >= ARROW_BATCH_BYTES:
                         yield pa.RecordBatch.from_struct_array(pa.array(pending, fields))
                         pending, size = [], 0
         yield pa.RecordBatch.from_struct_array(pa.array(pending, fields))

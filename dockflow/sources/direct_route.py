@@ -20,6 +20,7 @@ from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dockflow.session import small_arrow_batches
 from dockflow.sources.routes import (
     LISTING,
     Opener,
@@ -98,7 +99,8 @@ class DirectRoute(Route):
                 yield batch.select(["path"])
 
         written = files.select("path", "content").mapInArrow(write, "path string")
-        written.write.format("noop").mode("append").save()
+        with small_arrow_batches(files.sparkSession):
+            written.write.format("noop").mode("append").save()
 
     def _arrow_uri(self) -> str:
         # Hadoop calls the scheme s3a where Arrow calls it s3.

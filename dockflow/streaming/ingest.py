@@ -10,7 +10,7 @@ from dockflow.settings import Feed
 from dockflow.sources.archives import ARCHIVE_SUFFIX, unzip_files
 from dockflow.sources.discovery import FolderWatch
 from dockflow.sources.files import FileScan
-from dockflow.storage.scratch import cached, materialize
+from dockflow.storage.scratch import cached
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
 
@@ -69,7 +69,7 @@ class ArchiveIngest(StreamJob):
             self._arrivals.replace(self._marked_if_new(changed), notes=batch.stamp)
         changed = self._arrivals.read()
         members = unzip_files(FileScan(self._watch.route, changed.where("is_new")))
-        pages = materialize(parse_members(members, self.feed))
+        pages = parse_members(members, self.feed)
         batch.append(archive_snapshots(pages), self.batches.snapshots)
         batch.append(archive_errors(pages), self.batches.errors)
         batch.append(_ledger_entries(pages), self.ledger)

@@ -12,6 +12,10 @@ from dockflow import parallelism
 from dockflow.models.stockouts import stockout_features
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
+from dockflow.plans.ingest import ingest
+from dockflow.session import small_arrow_batches
+from dockflow.sources.files import restore_files
+from tests import helpers
 from tests.helpers import assert_same_rows, at, frame, snapshot
 
 
@@ -78,3 +82,52 @@ def test_tree_settings_are_compared_without_copying_hours(history, shrink_tasks)
     assert "explode" not in plan_of(errors)
     shallow, deep = errors.where(F.col("split") == "train").orderBy("max_depth").collect()
     assert deep.hourly_mae <= shallow.hourly_mae
+
+
+@pytest.fixture
+def only_small_batches(monkeypatch):
+    """Fails any task whose Python function is handed more than 4 MB at once."""
+    map_in_arrow = ClassicDataFrame.mapInArrow
+
+    def watched(rows, function, schema):
+        def small(batch):
+            if batch.nbytes > 4 << 20:
+                raise MemoryError(f"a batch of {batch.nbytes} bytes")
+            return batch
+
+        return map_in_arrow(rows, lambda batches: function(map(small, batches)), schema)
+
+    monkeypatch.setattr(ClassicDataFrame, "mapInArrow", watched)
+
+
+def long_pages(payload: list | str) -> bytes:
+    """An archive of one page for each hour of a day."""
+    names = (f"20190601_{hour:02d}0000.html" for hour in range(24))
+    return helpers.zipped((name, helpers.page(payload)) for name in names)
+
+
+LONG_PLACES = [{"uid": 1, "bikes": 1, "bike_numbers": "7", "note": "x" * 400_000}]
+
+
+def test_files_are_restored_a_few_at_a_time(spark, tmp_path, only_small_batches):
+    contents = {f"{number}.zip": bytes([number]) * 500_000 for number in range(20)}
+    files = frame(spark, "path string, content binary", contents.items())
+    restore_files(files.coalesce(1), str(tmp_path))
+    assert {file.name: file.read_bytes() for file in tmp_path.iterdir()} == contents
+
+
+def test_a_month_is_decoded_a_few_pages_at_a_time(spark, tmp_path, only_small_batches):
+    source = helpers.write_files(tmp_path / "in", {"20190601.zip": long_pages(LONG_PLACES)})
+    batches = ingest(spark, source, f"{tmp_path}/out", months=["201906"])
+    assert batches.snapshots.read().count() == 24
+
+
+def test_the_last_of_overlapping_blocks_restores_the_batch_size(session):
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = session.conf.get(name)
+    with pytest.raises(KeyError), small_arrow_batches(session):
+        with small_arrow_batches(session):
+            pass
+        assert session.conf.get(name) != usual
+        raise KeyError
+    assert session.conf.get(name) == usual
