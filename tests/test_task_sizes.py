@@ -12,6 +12,7 @@ from dockflow import parallelism
 from dockflow.models.stockouts import stockout_features
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
+from dockflow.operators.availability import stockouts
 from dockflow.plans.ingest import ingest
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
@@ -131,3 +132,17 @@ def test_the_last_of_overlapping_blocks_restores_the_batch_size(session):
         assert session.conf.get(name) != usual
         raise KeyError
     assert session.conf.get(name) == usual
+
+
+def assert_episodes_follow_the_feed(feed, shrink_tasks, column: str) -> None:
+    expected = stockouts(feed, column).toArrow()
+    tasks = shrink_tasks(feed.count())
+    episodes = stockouts(feed, column)
+    assert fewest_tasks(plan_of(episodes), "uid", "dt") >= tasks
+    assert fewest_tasks(plan_of(episodes), "uid", "month") >= tasks
+    assert len(expected) > 0
+    assert_same_rows(episodes, expected)
+
+
+def test_full_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_tasks):
+    assert_episodes_follow_the_feed(feed, shrink_tasks, "free_racks")
