@@ -146,3 +146,7 @@ def assert_episodes_follow_the_feed(feed, shrink_tasks, column: str) -> None:
 
 def test_full_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_tasks):
     assert_episodes_follow_the_feed(feed, shrink_tasks, "free_racks")
+
+
+def test_empty_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_tasks):
+    assert_episodes_follow_the_feed(feed, shrink_tasks, "bikes")
