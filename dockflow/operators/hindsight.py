@@ -8,13 +8,14 @@ ticks that had arrived by then, but only for the few days that its features look
 from collections.abc import Sequence
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of, floor_hour, month_key
 from dockflow.operators.presence import Presence, cut_into_blocks
 from dockflow.operators.snapshots import station_listings
 from dockflow.operators.spells import docking_spells
+from dockflow.parallelism import shuffle_by
 
 
 def known_rentals(
@@ -56,5 +57,11 @@ class _KnownPresence(Presence):
         wanted = blocks.where(F.col("days_back").isin(self._days_back))
         return wanted.withColumn("block", F.struct("d", "block"))
 
-    def _slotted_lists(self) -> DataFrame:
-        return super()._slotted_lists().where(self._in_time)
+    def _equal_lists(self) -> GroupedData:
+        """Equal lists of a day meet before they are copied for its runs, and fold right there."""
+        alike = ["day", "uid", "bike_numbers"]
+        wanted = self.lists.join(self.as_lookup(self.slots.select("dt")), "dt", "left_semi")
+        size = wanted.count() * len(self._days_back)
+        lists = shuffle_by(wanted.withColumn("day", day_of("dt")), *alike, size=size)
+        slotted = lists.join(self.as_lookup(self.slots), "dt").where(self._in_time)
+        return slotted.groupBy("block", *alike)

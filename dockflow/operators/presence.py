@@ -14,7 +14,7 @@ more than a block's worth of any bike or station, however often that one is list
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, Observation, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Observation, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.bits import only_slot
@@ -84,10 +84,8 @@ class Presence:
         rest of a station's block is brought together while it is still short text, so that the far
         more numerous tokens fold within a task. Rebalancing splits a hot station.
         """
-        distinct_lists = (
-            self._slotted_lists()
-            .groupBy("block", "uid", "bike_numbers")
-            .agg(F.bit_or(only_slot("slot")).alias("listed"), F.count_if("own").alias("listings"))
+        distinct_lists = self._equal_lists().agg(
+            F.bit_or(only_slot("slot")).alias("listed"), F.count_if("own").alias("listings")
         )
         folded = (
             distinct_lists.hint("rebalance", "block", "uid")
@@ -141,8 +139,9 @@ class Presence:
         # Even across months this orders only the blocks, of which a year has about 900.
         return cut_into_blocks(ticks, self.batch, () if across_months else self.batch)
 
-    def _slotted_lists(self) -> DataFrame:
-        return self.lists.join(self.as_lookup(self.slots), "dt")
+    def _equal_lists(self) -> GroupedData:
+        slotted = self.lists.join(self.as_lookup(self.slots), "dt")
+        return slotted.groupBy("block", "uid", "bike_numbers")
 
 
 def cut_into_blocks(ticks: DataFrame, within: Sequence[str], chained: Sequence[str]) -> DataFrame:

@@ -20,6 +20,8 @@ from dockflow.schemas import UNDOCKED
 from dockflow.storage.scratch import materialize
 
 _BIKE = ["block", "bike"]
+# A folded sighting is aggregated, sorted, and sorted again as one or more runs.
+_TIMES_HELD = 4
 
 
 def docking_spells(presence: Presence) -> DataFrame:
@@ -85,7 +87,7 @@ def _runs_with_neighbours(presence: Presence) -> DataFrame:
 
 def _stations(bikes: DataFrame, group: list[str]) -> DataFrame:
     """Each station as a part for `_with_rivals`."""
-    stations = shuffle_by(bikes, *group).groupBy(*group, "uid")
+    stations = shuffle_by(bikes, *group, size=_TIMES_HELD * bikes.count()).groupBy(*group, "uid")
     listed = F.bit_or("listed")
     held = listed.bitwiseAND(F.shiftright(listed, 1))
     return stations.agg(listed.alias("listed"), F.lit(0).alias("shared"), held.alias("held"))

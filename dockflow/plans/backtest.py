@@ -43,7 +43,7 @@ def backtest_morning_runs(
     def train_in_time():
         in_time = F.col("loaded_at") < wall_clock(dates.test_start)
         relevant = month_key("dt") <= month_key(wall_clock(dates.train_end))
-        known = station_rentals(Presence.of(snapshots.where(in_time & relevant)))
+        known = materialize(station_rentals(Presence.of(snapshots.where(in_time & relevant))))
         return train(known, f"{output}/models", dates)
 
     def infer_history() -> DataFrame:

@@ -13,6 +13,7 @@ from dockflow.models.stockouts import stockout_features
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
 from dockflow.operators.availability import stockouts
+from dockflow.operators.hindsight import known_rentals
 from dockflow.plans.ingest import ingest
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
@@ -148,5 +149,28 @@ def test_full_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_task
     assert_episodes_follow_the_feed(feed, shrink_tasks, "free_racks")
 
 
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of the frames that are written during the test."""
+    plans, write = [], ClassicDataFrame.write.fget
+
+    def watched(rows):
+        plans.append(plan_of(rows))
+        return write(rows)
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(watched))
+    return plans
+
+
 def test_empty_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_tasks):
     assert_episodes_follow_the_feed(feed, shrink_tasks, "bikes")
+
+
+def test_mornings_are_replayed_in_tasks_that_follow_the_feed(feed, shrink_tasks, written_plans):
+    days = feed.select("uid", F.date_add(F.col("dt").cast("date"), 1).alias("d")).distinct()
+    expected = known_rentals(feed, days, timedelta(hours=6), [1, 2]).toArrow()
+    tasks = shrink_tasks(feed.count())
+    known = known_rentals(feed, days, timedelta(hours=6), [1, 2])
+    assert fewest_tasks(written_plans[-1], "day", "uid", "bike_numbers") >= tasks
+    assert fewest_tasks(plan_of(known), "block", "bike") >= tasks
+    assert_same_rows(known, expected)
