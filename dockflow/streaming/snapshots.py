@@ -9,27 +9,45 @@ from dockflow.functions.wallclock import day_of, further_apart, wall_clock
 from dockflow.operators.availability import combine_summaries, finish_summaries, summarize_hours
 from dockflow.operators.fleet import combine_last_sightings, last_sightings
 from dockflow.operators.snapshots import with_types
+from dockflow.parallelism import tasks_for
 from dockflow.schemas import SNAPSHOT_COLUMNS
-from dockflow.storage.scratch import cached
+from dockflow.storage.scratch import cached, materialize
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
 from dockflow.streaming.ranges import TouchedTimes
 
+# Fetches grow with the calendar, not with the network. This is over seven years of them.
+_MAX_BROADCAST_FETCHES = 400_000
+# A whole snapshot weighs on a task as much as this many narrow rows.
+_ROW_WEIGHT = 2
+
 
 def not_yet_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     """The distinct rows that a table partitioned by ``dt`` lacks; nulls equal each other.
 
     A copy has the same ``dt`` as its original, so only stored rows of those very fetches are
-    shuffled, and the scan skips the files of other times.
+    shuffled, and the scan skips the files of other times. The one shuffle is by ranges of days and
+    stations, so the result can be written as it lies, and compresses well.
     """
-    if not table.exists():
-        return rows.distinct()
-    stored = TouchedTimes.of(rows).read(table)
-    same_fetches = stored.join(rows.select("dt").distinct(), "dt", "left_semi")
-    known = same_fetches.withColumn("known", F.lit(True))
-    both = rows.withColumn("known", F.lit(False)).unionByName(known)
-    distinct = both.groupBy(*rows.columns).agg(F.some("known").alias("known"))
-    return distinct.where(~F.col("known")).drop("known")
+    fetches = materialize(rows.groupBy("dt").count())
+    times, size = fetches.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    both = rows.withColumn("known", F.lit(False))
+    if table.exists():
+        lookup = F.broadcast(fetches) if times <= _MAX_BROADCAST_FETCHES else fetches
+        same_fetches = TouchedTimes.of(fetches).read(table).join(lookup, "dt", "left_semi")
+        both = both.unionByName(same_fetches.withColumn("known", F.lit(True)))
+        size += same_fetches.count()
+    ranged = _in_station_days(both.withColumn("day", day_of("dt")), _ROW_WEIGHT * size)
+    distinct = ranged.groupBy("day", *rows.columns).agg(F.some("known").alias("known"))
+    return distinct.where(~F.col("known")).drop("day", "known")
+
+
+def _in_station_days(rows: DataFrame, size: int) -> DataFrame:
+    """The ranges of a small batch are left to adaptive execution, which merges them."""
+    order, tasks = ["day", "uid", "dt"], tasks_for(size)
+    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
+        return rows.repartitionByRange(tasks, *order)
+    return rows.repartitionByRange(*order)
 
 
 class DistinctSnapshots(StreamJob):
@@ -37,7 +55,7 @@ class DistinctSnapshots(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.snapshots = StoredTable(spark, f"{folder}/snapshots", day_of("dt"))
+        self.snapshots = StoredTable(spark, f"{folder}/snapshots", day_of("dt"), rebalance=False)
 
     def process(self, batch: MicroBatch) -> None:
         if batch.is_new_to(self.snapshots):

@@ -17,6 +17,8 @@ from dockflow.operators.hindsight import known_rentals
 from dockflow.plans.ingest import ingest
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
+from dockflow.streaming.job import MicroBatch
+from dockflow.streaming.snapshots import DistinctSnapshots
 from tests import helpers
 from tests.helpers import assert_same_rows, at, frame, snapshot
 
@@ -174,3 +176,13 @@ def test_mornings_are_replayed_in_tasks_that_follow_the_feed(feed, shrink_tasks,
     assert fewest_tasks(written_plans[-1], "day", "uid", "bike_numbers") >= tasks
     assert fewest_tasks(plan_of(known), "block", "bike") >= tasks
     assert_same_rows(known, expected)
+
+
+def test_distinct_snapshots_are_shuffled_once(session, feed, tmp_path, written_plans):
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    rows = session.createDataFrame(feed.toArrow(), feed.schema)
+    job = DistinctSnapshots(session, f"{tmp_path}/job")
+    job.process(MicroBatch(rows.where("uid < 5"), 0))
+    job.process(MicroBatch(rows.where("uid > 2"), 1))
+    assert len(re.findall(r"\bExchange ", written_plans[-1])) == 1
+    assert_same_rows(job.result(), rows.drop("loaded_at").distinct())
