@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from dockflow.functions.text import file_month, file_name, null_if_empty
 from dockflow.functions.wallclock import month_key
 from dockflow.operators.snapshots import with_types
+from dockflow.parallelism import tasks_for
 from dockflow.plans.ingest import MonthlyBatches
 from dockflow.schemas import SNAPSHOT_COLUMNS
 from dockflow.sources.files import FileScan
@@ -16,6 +17,9 @@ from dockflow.sources.monthly_csv import MONTHLY_SUFFIX, monthly_file_name, read
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable
 
+# A whole snapshot weighs on a task as much as this many narrow rows.
+_ROW_WEIGHT = 2
+
 
 @dataclass(frozen=True)
 class MonthlyLoad:
@@ -100,10 +104,22 @@ def export_months(snapshots: DataFrame, output: str) -> DataFrame:
     texts = [name for name, data_type in rows.dtypes if data_type == "string"]
     rows = rows.withColumns({name: null_if_empty(name) for name in texts})
     table = MonthlyBatches(snapshots.sparkSession, output).snapshots
-    table.replace(rows, table.partitions_of(rows))
+    table.replace(_in_station_months(rows), table.partitions_of(rows))
     return with_types(table.read())
 
 
+def _in_station_months(rows: DataFrame) -> DataFrame:
+    """Cut rows into ranges of months and stations that a task can sort by month without spilling.
+
+    A file of few stations also repeats itself within gzip's short window, and so stays small.
+    """
+    tasks = tasks_for(_ROW_WEIGHT * rows.count())
+    if tasks <= 1:
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartitionByRange(max(tasks, cores), "month", "uid", "dt")
+
+
 def _published_table(spark: SparkSession, folder: str) -> StoredTable | None:
     """The stored snapshots, if the folder is a job's output or that table itself."""
     tables = MonthlyBatches(spark, folder).snapshots, StoredTable(spark, folder)

@@ -15,6 +15,7 @@ from dockflow.operators import features
 from dockflow.operators.availability import stockouts
 from dockflow.operators.hindsight import known_rentals
 from dockflow.plans.ingest import ingest
+from dockflow.plans.monthly import export_months
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
 from dockflow.streaming.job import MicroBatch
@@ -186,3 +187,11 @@ def test_distinct_snapshots_are_shuffled_once(session, feed, tmp_path, written_p
     job.process(MicroBatch(rows.where("uid > 2"), 1))
     assert len(re.findall(r"\bExchange ", written_plans[-1])) == 1
     assert_same_rows(job.result(), rows.drop("loaded_at").distinct())
+
+
+def test_months_are_exported_by_tasks_that_follow_the_feed(feed, shrink_tasks, tmp_path):
+    expected = export_months(feed, f"{tmp_path}/whole").toArrow()
+    tasks = shrink_tasks(feed.count())
+    exported = export_months(feed.coalesce(1), f"{tmp_path}/ranged")
+    assert len(list((tmp_path / "ranged").rglob("*.csv.gz"))) >= tasks
+    assert_same_rows(exported, expected)
