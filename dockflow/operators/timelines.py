@@ -18,6 +18,7 @@ from dockflow.operators.numbering import (
 )
 from dockflow.operators.presence import Presence
 from dockflow.operators.snapshots import bike_lists, list_tokens, unpack_bikes
+from dockflow.parallelism import ROWS_PER_TASK, shuffle_by
 from dockflow.schemas import UNDOCKED
 from dockflow.storage.scratch import materialize
 
@@ -48,16 +49,14 @@ def ordered_positions(presence: Presence) -> DataFrame:
 
     A month is ordered by bike, time and station, and ends with the placeholders of empty stations.
     Only a cell is ever sorted: one block of one bike, or the placeholders of one tick. Repeated
-    rows are sorted as one, and get their copies back at the end.
+    rows are sorted as one, and get their copies back at the end. Positions reach their cell as sets
+    of slots, and become rows only there.
     """
-    distinct = presence.lists.groupBy("uid", "dt", "bike_numbers").agg(F.count("*").alias("copies"))
-    listed = distinct.join(presence.as_lookup(presence.ticks.select("dt", "block")), "dt")
-    unlisted = _absences(presence, presence.bikes, "bike").drop("month")
-    unlisted = unlisted.withColumns({"uid": F.lit(UNDOCKED), "copies": F.lit(1)})
-    is_bike = F.col("bike").isNotNull()
-    rank = F.coalesce("bike", F.lit(_PLACEHOLDER_RANK)).alias("rank")
-    cell = F.when(is_bike, F.col("block")).otherwise(F.col("dt")).alias("cell")
-    positions = unpack_bikes(listed).unionByName(unlisted).select(rank, cell, "dt", "uid", "copies")
+    folded = materialize(_folded_positions(presence))
+    size = folded.agg(F.sum(F.bit_count("slots"))).first()[0] or 0
+    ticks = presence.as_lookup(presence.ticks.select("block", "slot", "dt"))
+    timed = shuffle_by(folded, "rank", "cell", size=size).join(ticks, "block")
+    positions = timed.where(has_slot("slots", "slot")).select("rank", "cell", "dt", "uid", "copies")
 
     ordered = _ordered_in_cells(positions, presence)
     rows = repeat_rows(ordered.join(_timeline_cells(presence), ["rank", "cell"]), "copies", "copy")
@@ -69,8 +68,53 @@ def ordered_positions(presence: Presence) -> DataFrame:
         "bike",
         "dt",
         "uid",
-        F.when(is_bike, next_uid).alias("next_uid"),
+        F.when(F.col("bike").isNotNull(), next_uid).alias("next_uid"),
+    )
+
+
+def _folded_positions(presence: Presence) -> DataFrame:
+    """The ``slots`` of a ``block`` at which a ``rank`` and ``cell`` has ``copies`` at a ``uid``.
+
+    Equal positions can be spread over several rows.
+    """
+    station = ["block", "uid", "lane"]
+    distinct = _lists_by_station(presence).groupBy(*station, "slot", "dt", "bike_numbers").count()
+    rank = F.coalesce("bike", F.lit(_PLACEHOLDER_RANK)).alias("rank")
+    cell = F.when(F.col("bike").isNotNull(), F.col("block")).otherwise(F.col("dt")).alias("cell")
+    listed = (
+        unpack_bikes(distinct)
+        .groupBy(*station, rank, cell, "slot")
+        .agg(F.sum("count").alias("copies"))
+        .groupBy(*station, "rank", "cell", "copies")
+        .agg(F.bit_or(only_slot("slot")).alias("slots"))
+        .select("block", "rank", "cell", "uid", "copies", "slots")
     )
+    blocks = presence.as_lookup(presence.blocks)
+    unlisted = _in_every_block(presence, presence.bikes, "bike").join(blocks, "block")
+    return listed.union(
+        unlisted.select("block", "bike", "block", F.lit(UNDOCKED), F.lit(1), _unlisted_slots())
+    )
+
+
+def _lists_by_station(presence: Presence) -> DataFrame:
+    """Bring the lists of each ``block`` and ``uid`` together, with the ``slot`` of their tick.
+
+    A station with more sightings in a block than suit a task is dealt into several ``lane``s. There
+    are fewer such stations than tasks, so they are broadcast.
+    """
+    stations = presence.tokens.groupBy("block", "uid").agg(F.sum("listings").alias("sightings"))
+    lanes = F.ceil(F.col("sightings") / ROWS_PER_TASK).alias("lanes")
+    hot = F.broadcast(materialize(stations.select("block", "uid", lanes).where("lanes > 1")))
+    lane = F.zeroifnull(F.pmod(F.xxhash64("dt", "bike_numbers"), "lanes"))
+    ticks = presence.as_lookup(presence.ticks.select("dt", "block", "slot"))
+    lists = presence.lists.join(ticks, "dt").join(hot, ["block", "uid"], "left")
+    size = presence.tokens.agg(F.sum("listings")).first()[0] or 0
+    return shuffle_by(lists.withColumn("lane", lane), "block", "uid", "lane", size=size)
+
+
+def _unlisted_slots() -> Column:
+    """The own slots of a block of ``size`` ticks that are not ``listed``."""
+    return without(only_slot(F.col("size") + 1) - 2, "listed")
 
 
 def _ordered_in_cells(positions: DataFrame, presence: Presence) -> DataFrame:
@@ -107,8 +151,7 @@ def _timeline_cells(presence: Presence) -> DataFrame:
         F.coalesce(F.sum("listings"), F.lit(0)).alias("listings"),
         F.coalesce(first_uid, F.lit(UNDOCKED)).alias("uid"),
     ).join(presence.as_lookup(presence.blocks), "block")
-    own_slots = only_slot(F.col("size") + 1) - 2
-    size = F.col("listings") + F.bit_count(without(own_slots, "listed"))
+    size = F.col("listings") + F.bit_count(_unlisted_slots())
     placeholders = presence.lists.where(F.col("bike_numbers").isNull()).groupBy("dt").count()
     cells = bike_cells.select("month", "bike", "block", size, "uid").union(
         placeholders.select(month_key("dt"), F.lit(_PLACEHOLDER_RANK), "dt", "count", F.lit(None))

@@ -14,8 +14,11 @@ from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
 from dockflow.operators.availability import stockouts
 from dockflow.operators.hindsight import known_rentals
+from dockflow.operators.presence import Presence
+from dockflow.operators.timelines import ordered_positions
 from dockflow.plans.ingest import ingest
 from dockflow.plans.monthly import export_months
+from dockflow.queries import bikes_sql
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
 from dockflow.streaming.job import MicroBatch
@@ -195,3 +198,14 @@ def test_months_are_exported_by_tasks_that_follow_the_feed(feed, shrink_tasks, t
     exported = export_months(feed.coalesce(1), f"{tmp_path}/ranged")
     assert len(list((tmp_path / "ranged").rglob("*.csv.gz"))) >= tasks
     assert_same_rows(exported, expected)
+
+
+def test_positions_become_rows_after_their_shuffle(feed, shrink_tasks, monkeypatch):
+    # Every station is hot, and is dealt into lanes.
+    monkeypatch.setattr("dockflow.operators.timelines.ROWS_PER_TASK", 20, raising=False)
+    expected = helpers.sql(bikes_sql.BIKE_TIMELINE, station_snapshots=feed.toArrow())
+    tasks = shrink_tasks(len(expected))
+    timeline = ordered_positions(Presence.of(feed))
+    above, shuffle, _ = plan_of(timeline).partition(f", {tasks}), REPARTITION_BY_NUM")
+    assert shuffle and "getbit" in above
+    assert_same_rows(timeline, expected)
