@@ -16,6 +16,7 @@ from dockflow.operators.availability import stockouts
 from dockflow.operators.hindsight import known_rentals
 from dockflow.operators.presence import Presence
 from dockflow.operators.timelines import ordered_positions
+from dockflow.plans.history import build_station_hours
 from dockflow.plans.ingest import ingest
 from dockflow.plans.monthly import export_months
 from dockflow.queries import bikes_sql
@@ -141,6 +142,11 @@ def test_the_last_of_overlapping_blocks_restores_the_batch_size(session):
     assert session.conf.get(name) == usual
 
 
+def test_station_hours_come_from_a_few_pages_at_a_time(spark, tmp_path, only_small_batches):
+    source = helpers.write_files(tmp_path / "in", {"20190601.zip": long_pages(LONG_PLACES)})
+    assert build_station_hours(spark, source, f"{tmp_path}/out").count() == 24
+
+
 def assert_episodes_follow_the_feed(feed, shrink_tasks, column: str) -> None:
     expected = stockouts(feed, column).toArrow()
     tasks = shrink_tasks(feed.count())
