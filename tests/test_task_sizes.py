@@ -147,6 +147,13 @@ def test_station_hours_come_from_a_few_pages_at_a_time(spark, tmp_path, only_sma
     assert build_station_hours(spark, source, f"{tmp_path}/out").count() == 24
 
 
+def test_replaced_archives_are_decoded_a_few_pages_at_a_time(spark, tmp_path, only_small_batches):
+    source = helpers.write_files(tmp_path / "in", {"20190601.zip": b""})
+    ingest(spark, source, f"{tmp_path}/out")
+    helpers.write_files(tmp_path / "in", {"20190601.zip": long_pages(LONG_PLACES)})
+    assert ingest(spark, source, f"{tmp_path}/out", resume=True).snapshots.read().count() == 24
+
+
 def assert_episodes_follow_the_feed(feed, shrink_tasks, column: str) -> None:
     expected = stockouts(feed, column).toArrow()
     tasks = shrink_tasks(feed.count())
