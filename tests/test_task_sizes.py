@@ -16,6 +16,7 @@ from dockflow.operators.availability import stockouts
 from dockflow.operators.hindsight import known_rentals
 from dockflow.operators.presence import Presence
 from dockflow.operators.timelines import ordered_positions
+from dockflow.plans import recommender
 from dockflow.plans.history import build_station_hours
 from dockflow.plans.ingest import ingest
 from dockflow.plans.monthly import export_months
@@ -181,6 +182,12 @@ def written_plans(monkeypatch) -> list[str]:
     return plans
 
 
+def test_tuning_grows_trees_in_tasks_that_follow_the_hours(history, shrink_tasks, written_plans):
+    tasks = shrink_tasks(history.where(F.year("dt") < 2020).count())
+    recommender.tuned_settings(history, at("2019-07-01"))
+    assert fewest_tasks(written_plans[0], "uid") >= tasks
+
+
 def test_empty_stations_are_found_in_tasks_that_follow_the_feed(feed, shrink_tasks):
     assert_episodes_follow_the_feed(feed, shrink_tasks, "bikes")
 
