@@ -220,6 +220,14 @@ def test_months_are_exported_by_tasks_that_follow_the_feed(feed, shrink_tasks, t
     assert_same_rows(exported, expected)
 
 
+def test_failing_pages_are_logged_a_few_at_a_time(spark, tmp_path, only_small_batches):
+    # The payload is cut off on purpose.
+    archive = long_pages('["' + "x" * 400_000)
+    source = helpers.write_files(tmp_path / "in", {"20190601.zip": archive})
+    errors = ingest(spark, source, f"{tmp_path}/out").errors.read()
+    assert_same_rows(errors.select("stage"), [("process_json",)] * 24)
+
+
 def test_positions_become_rows_after_their_shuffle(feed, shrink_tasks, monkeypatch):
     # Every station is hot, and is dealt into lanes.
     monkeypatch.setattr("dockflow.operators.timelines.ROWS_PER_TASK", 20, raising=False)
