@@ -13,6 +13,7 @@ from dockflow.models.stockouts import stockout_features
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
 from dockflow.operators.availability import stockouts
+from dockflow.operators.evaluation import quality_report
 from dockflow.operators.hindsight import known_rentals
 from dockflow.operators.presence import Presence
 from dockflow.operators.timelines import ordered_positions
@@ -237,3 +238,12 @@ def test_positions_become_rows_after_their_shuffle(feed, shrink_tasks, monkeypat
     above, shuffle, _ = plan_of(timeline).partition(f", {tasks}), REPARTITION_BY_NUM")
     assert shuffle and "getbit" in above
     assert_same_rows(timeline, expected)
+
+
+def test_quality_is_reported_from_tasks_that_follow_the_hours(history, shrink_tasks, tmp_path):
+    models = recommender.train(history, str(tmp_path))
+    expected = quality_report(recommender.score_hours(history, models)).toArrow()
+    tasks = shrink_tasks(history.count())
+    report = quality_report(recommender.score_hours(history, models))
+    assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(report)) == [str(tasks)]
+    assert_same_rows(report, expected)
