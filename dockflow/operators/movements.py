@@ -11,6 +11,7 @@ from dockflow.operators.presence import Presence
 from dockflow.operators.rentals import count_in_observed_hours, hourly_balance
 from dockflow.operators.rides import MIN_BULK_BIKES, group_moves, rides_between
 from dockflow.operators.spells import docking_spells
+from dockflow.parallelism import shuffle_by
 from dockflow.storage.scratch import materialize
 
 
@@ -71,7 +72,8 @@ class Movements:
 
     @cached_property
     def _rides(self) -> DataFrame:
-        return materialize(rides_between(self._spells))
+        by_bike = shuffle_by(self._spells, "month", "bike", size=self._spells.count())
+        return materialize(rides_between(by_bike))
 
     def _departures(self) -> DataFrame:
         return self._spells.where("next_uid <> uid").withColumnRenamed("last_dt", "dt")

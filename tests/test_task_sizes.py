@@ -15,6 +15,7 @@ from dockflow.operators import features
 from dockflow.operators.availability import stockouts
 from dockflow.operators.evaluation import quality_report
 from dockflow.operators.hindsight import known_rentals
+from dockflow.operators.movements import Movements
 from dockflow.operators.presence import Presence
 from dockflow.operators.timelines import ordered_positions
 from dockflow.plans import recommender
@@ -247,3 +248,11 @@ def test_quality_is_reported_from_tasks_that_follow_the_hours(history, shrink_ta
     report = quality_report(recommender.score_hours(history, models))
     assert re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(report)) == [str(tasks)]
     assert_same_rows(report, expected)
+
+
+def test_rides_are_found_in_tasks_that_follow_the_spells(feed, shrink_tasks, written_plans):
+    expected = Movements(feed).rentals_by_cause().toArrow()
+    tasks = shrink_tasks(feed.count())
+    rentals = Movements(feed).rentals_by_cause()
+    assert fewest_tasks(written_plans[-1], "month", "bike") >= tasks
+    assert_same_rows(rentals, expected)
