@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from dockflow.operators.features import RECENT_FEATURES
 from dockflow.operators.usage import profile_cell
-from dockflow.parallelism import side_by_side
+from dockflow.parallelism import side_by_side, tasks_for
 from dockflow.storage.scratch import materialize
 from dockflow.storage.table import StoredTable, store
 
 _FEATURES = ("usual", "usual_at_pace", "station_mean", *RECENT_FEATURES, "dayofweek", "hour")
+# MLlib keeps each training row in memory as several objects.
+_ROW_WEIGHT = 2
 
 
 @dataclass(frozen=True)
@@ -58,7 +60,7 @@ class BoostedModels:
                 minInstancesPerNode=5,
                 seed=1,
             )
-            return regressor.fit(_vectors(rows, cluster))
+            return regressor.fit(_vectors(_in_small_tasks(_of_cluster(rows, cluster))))
 
         clusters = _clusters(stations)
         models = side_by_side(rows.sparkSession, *(partial(train, each) for each in clusters))
@@ -84,7 +86,7 @@ class BoostedModels:
         columns = [*features.columns, "cluster", "station_mean"]
         clipped = F.greatest("prediction", F.lit(0.0)).alias("prediction")
         parts = (
-            model.transform(_vectors(rows, cluster)).select(*columns, clipped)
+            model.transform(_vectors(_of_cluster(rows, cluster))).select(*columns, clipped)
             for cluster, model in self.models.items()
         )
         nothing = rows.select(*columns, F.lit(0.0).alias("prediction")).limit(0)
@@ -98,9 +100,23 @@ def _with_baselines(features: DataFrame, stations: DataFrame) -> DataFrame:
     return rows.withColumn("usual_at_pace", F.col("usual") * pace)
 
 
-def _vectors(rows: DataFrame, cluster: int) -> DataFrame:
-    assembler = VectorAssembler(inputCols=list(_FEATURES), outputCol="features")
-    return assembler.transform(rows.where(F.col("cluster") == cluster))
+def _of_cluster(rows: DataFrame, cluster: int) -> DataFrame:
+    return rows.where(F.col("cluster") == cluster)
+
+
+def _in_small_tasks(rows: DataFrame) -> DataFrame:
+    """Deal out training rows whose splits are too large, as every tree level reads them again.
+
+    MLlib pairs rows with their residuals by position, so a recomputed part must keep its order.
+    """
+    tasks = tasks_for(_ROW_WEIGHT * rows.count())
+    if tasks <= rows.rdd.getNumPartitions():
+        return rows
+    return rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns)
+
+
+def _vectors(rows: DataFrame) -> DataFrame:
+    return VectorAssembler(inputCols=list(_FEATURES), outputCol="features").transform(rows)
 
 
 def _clusters(stations: DataFrame) -> list[int]:

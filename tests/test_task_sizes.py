@@ -5,10 +5,12 @@ from datetime import timedelta
 from random import Random
 
 import pytest
+from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import functions as F
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from dockflow import parallelism
+from dockflow.models.boosted import BoostedModels, BoostingSettings
 from dockflow.models.stockouts import stockout_features
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
@@ -256,3 +258,14 @@ def test_rides_are_found_in_tasks_that_follow_the_spells(feed, shrink_tasks, wri
     rentals = Movements(feed).rentals_by_cause()
     assert fewest_tasks(written_plans[-1], "month", "bike") >= tasks
     assert_same_rows(rentals, expected)
+
+
+def test_boosting_runs_in_tasks_that_follow_the_hours(history, shrink_tasks, monkeypatch):
+    hours, partitions = features.features_for_training(history), []
+    baselines = {"cluster": F.lit(0), "station_mean": F.lit(3.0), "usual": F.lit([3.0] * 48)}
+    stations = history.select("uid").distinct().withColumns(baselines)
+    tasks = shrink_tasks(hours.count())
+    monkeypatch.setattr(GBTRegressor, "fit", lambda _, rows: partitions.append(rows.rdd.glom()))
+    BoostedModels.fit(hours, stations, BoostingSettings(trees=1))
+    sizes = partitions[0].map(len).collect()
+    assert len(sizes) >= tasks and sum(sizes) == hours.count()
