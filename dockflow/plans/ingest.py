@@ -115,7 +115,8 @@ def parse_page_table(
     pages: DataFrame, output: str, keep: Sequence[str], feed: Feed = Feed()
 ) -> tuple[DataFrame, DataFrame]:
     """Parse a table of pages once, and store and return its snapshots and its error log."""
-    with cached(validate_pages(pages.select(*keep, "fname", "html"), feed)) as validated:
+    parsed = validate_pages(pages.select(*keep, "fname", "html"), feed)
+    with small_arrow_batches(pages.sparkSession), cached(parsed) as validated:
         return (
             store(page_snapshots(validated, keep), f"{output}/snapshots"),
             store(page_errors(validated, keep), f"{output}/errors"),

@@ -10,10 +10,11 @@ from dockflow.plans.history import build_station_hours
 from dockflow.plans.ingest import ingest, parse_page_table
 from dockflow.plans.replay import replay_logged_pages
 from dockflow.queries.inputs import pages, restored_folder
+from dockflow.session import small_arrow_batches
 from dockflow.settings import Feed
 from dockflow.sources.archives import scan_archives, unzip_pages
 from dockflow.sources.tables import read_table
-from dockflow.storage.scratch import new_folder
+from dockflow.storage.scratch import materialize, new_folder
 
 # Where only a page's fate matters, one field of each place is enough to decode.
 _FATE_ONLY = Feed(fields=("uid",))
@@ -63,7 +64,8 @@ def archive_completeness(spark: SparkSession, tables: str) -> DataFrame:
     """How much of its day's 144 fetches each archive holds."""
     archives = read_table(spark, tables, "crawl_archives").where(F.col("path").endswith(".zip"))
     members = unzip_pages(use_all_cores(archives.select("path", "content")))
-    return crawl_reports.day_coverage(validate_archive_pages(members, _FATE_ONLY))
+    with small_arrow_batches(spark):
+        return materialize(crawl_reports.day_coverage(validate_archive_pages(members, _FATE_ONLY)))
 
 
 def ingest_archives(spark: SparkSession, tables: str) -> DataFrame:

@@ -3,6 +3,7 @@
 import re
 from datetime import timedelta
 from random import Random
+from zipfile import ZIP_DEFLATED, ZipFile
 
 import pytest
 from pyspark.ml.regression import GBTRegressor
@@ -22,9 +23,9 @@ from dockflow.operators.presence import Presence
 from dockflow.operators.timelines import ordered_positions
 from dockflow.plans import recommender
 from dockflow.plans.history import build_station_hours
-from dockflow.plans.ingest import ingest
+from dockflow.plans.ingest import ingest, parse_page_table
 from dockflow.plans.monthly import export_months
-from dockflow.queries import bikes_sql
+from dockflow.queries import bikes_sql, crawl
 from dockflow.session import small_arrow_batches
 from dockflow.sources.files import restore_files
 from dockflow.streaming.job import MicroBatch
@@ -269,3 +270,19 @@ def test_boosting_runs_in_tasks_that_follow_the_hours(history, shrink_tasks, mon
     BoostedModels.fit(hours, stations, BoostingSettings(trees=1))
     sizes = partitions[0].map(len).collect()
     assert len(sizes) >= tasks and sum(sizes) == hours.count()
+
+
+def test_archives_are_checked_a_few_pages_at_a_time(spark, tmp_path, only_small_batches):
+    with ZipFile(tmp_path / "day.zip", "w", ZIP_DEFLATED) as archive:
+        for hour in range(24):
+            archive.writestr(f"20190601_{hour:02d}0000.html", helpers.page(LONG_PLACES))
+    rows = [("sector0000/20190601.zip", (tmp_path / "day.zip").read_bytes(), at("2019-06-02"))]
+    frame(spark, "crawl_archives", rows).write.parquet(f"{tmp_path}/crawl_archives.parquet")
+    assert len(crawl.archive_completeness(spark, str(tmp_path)).collect()) == 1
+
+
+def test_a_table_of_pages_is_decoded_a_few_at_a_time(spark, tmp_path, only_small_batches):
+    rows = [(f"20190601_{hour:02d}0000.html", helpers.page(LONG_PLACES)) for hour in range(24)]
+    pages = frame(spark, "fname string, html string", rows).coalesce(1)
+    snapshots, errors = parse_page_table(pages, str(tmp_path), [])
+    assert (snapshots.count(), errors.count()) == (24, 0)
