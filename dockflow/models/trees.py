@@ -83,6 +83,9 @@ class TreeModels(ModelSet):
         """Per tree, its ``splits`` and leaf ``values`` by node. Node n has children 2n and 2n + 1.
 
         Each inner node lies between two adjacent leaves, at the one bound that they share.
+
+        The keys come back as aggregates, so the planner does not know how the trees lie. A join
+        then moves the trees to the rows, rather than the rows out of the tasks sized for them.
         """
 
         def number(path: Column) -> Column:
@@ -102,7 +105,9 @@ class TreeModels(ModelSet):
             "values": F.struct(number(F.col("leaf")), "value"),
         }
         maps = (F.map_from_entries(F.collect_list(e)).alias(name) for name, e in entries.items())
-        return leaves.groupBy(*self.keys).agg(F.struct(*maps).alias("_tree"))
+        keys = (F.first(key).alias(key) for key in self.keys)
+        tree = F.struct(*keys, F.struct(*maps).alias("_tree")).alias("_keyed")
+        return leaves.groupBy(*self.keys).agg(tree).select("_keyed.*")
 
 
 def grow_nodes(

@@ -13,6 +13,7 @@ from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 from dockflow import parallelism
 from dockflow.models.boosted import BoostedModels, BoostingSettings
 from dockflow.models.stockouts import stockout_features
+from dockflow.models.trees import TreeModels
 from dockflow.models.validation import compare_tree_settings
 from dockflow.operators import features
 from dockflow.operators.availability import stockouts
@@ -286,3 +287,20 @@ def test_a_table_of_pages_is_decoded_a_few_at_a_time(spark, tmp_path, only_small
     pages = frame(spark, "fname string, html string", rows).coalesce(1)
     snapshots, errors = parse_page_table(pages, str(tmp_path), [])
     assert (snapshots.count(), errors.count()) == (24, 0)
+
+
+@pytest.fixture
+def wide_history(session, history):
+    """The history in a session with more partitions than its hours need, and no broadcasts."""
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    session.conf.set("spark.sql.shuffle.partitions", 3 * session.sparkContext.defaultParallelism)
+    return session.createDataFrame(history.toArrow(), history.schema)
+
+
+def test_hours_keep_their_tasks_when_trees_are_not_broadcast(wide_history, shrink_tasks, tmp_path):
+    tasks = shrink_tasks(wide_history.count())
+    hours = features.build_demand_features(wide_history)
+    trees = TreeModels.fit(hours, features.SEASONAL_FEATURES).stored_at(f"{tmp_path}/trees")
+    scored = trees.predict(hours, "prediction")
+    assert scored.rdd.getNumPartitions() == tasks
+    assert scored.where("prediction IS NOT NULL").count() == wide_history.count()
