@@ -16,15 +16,18 @@ districts' borders move from pass to pass, so that a contest across one is soon
 When no bidder of an area lacks anything, its sides change roles, so that lenders left with bikes
 can lower their price. A plan is then within one bidding ``step`` per bike of the best, and the step
 is made smaller until that is close enough. Areas advance independently, and leave when done.
+A district that holds its whole area has nobody to wait for, and changes roles within the pass.
 """
 
 import logging
 from collections import Counter, defaultdict
 from functools import reduce
 from itertools import count
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Observation, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from dockflow.parallelism import join_by_hot_id, shuffle_by
@@ -37,6 +40,8 @@ TOLERANCE = 0.01
 _STEP_DIVISOR = 16
 _UNSOLD = None
 
+_Number = Column | float
+
 
 def cheapest_transport(routes: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """The routes that are used, with their ``bikes``.
@@ -59,7 +64,8 @@ def cheapest_transport(routes: DataFrame, tolerance: float = TOLERANCE) -> DataF
             plans.append(state.where("done AND bikes > 0"))
         if tally.get["done"] == tally.get["all"]:
             break
-        bids = _bids(_with_roles_changed(state.where("NOT done")).select(bids.columns), number)
+        unsettled = _with_roles_changed(state.where("NOT done")).select(bids.columns)
+        bids = _bids(unsettled, number, tolerance)
     roles = {"seller": "taker", "bidder": "lender"}
     return reduce(DataFrame.union, plans).withColumnsRenamed(roles).select(*routes.columns, "bikes")
 
@@ -68,19 +74,22 @@ def _opening(routes: DataFrame) -> DataFrame:
     """As if the lenders had just had their turn. The prize outweighs any chain of changes."""
     dearest = F.max("cost") + 1
     prize = 2 * dearest * F.count_distinct("taker.uid") + 1
-    areas = routes.groupBy("area").agg(dearest.alias("dearest"), prize.alias("step"))
+    size = F.count("*").alias("area_routes")
+    areas = routes.groupBy("area").agg(dearest.alias("dearest"), prize.alias("step"), size)
     zeros = dict.fromkeys(["bikes", "profit", "reserve"], F.lit(0).cast("long"))
     start = zeros | {"worth": F.col("step") - F.col("cost"), "takers_bid": F.lit(False)}
     opening = join_by_hot_id(routes, areas, "area").withColumns(start)
     return opening.withColumnsRenamed({"taker": "seller", "lender": "bidder"})
 
 
-def _bids(state: DataFrame, number: int) -> DataFrame:
+def _bids(state: DataFrame, number: int, tolerance: float) -> DataFrame:
     bid = F.struct("bidder.uid", F.expr("worth - profit AS price"), "bikes")
     book = F.sort_array(F.collect_list(F.when(F.col("bikes") > 0, bid)).over(_seller()))
     district = F.col("bidder.districts")[number % F.size("bidder.districts")]
     routes = shuffle_by(state.withColumns({"book": book, "district": district}), "area", "district")
-    return routes.groupBy("area", "district").applyInArrow(_outbid, state.schema.toNullable())
+    return routes.groupBy("area", "district").applyInArrow(
+        lambda own: _take_turns(own, tolerance), state.schema.toNullable()
+    )
 
 
 def _accepted(bids: DataFrame) -> DataFrame:
@@ -100,14 +109,21 @@ def _progress(state: DataFrame, tolerance: float) -> DataFrame:
         F.sum("bikes").alias("bikes"),
         F.sum(F.col("bikes") * F.col("cost").cast("double")).alias("cost"),
     )
-    step, cost, content = F.col("step"), F.sum("cost"), F.every("content")
-    excess = step.cast("double") * F.sum("bikes")
-    close = (excess <= tolerance * (cost - excess)) | (cost == 0) | (step == 1)
-    done = content & ~F.col("takers_bid") & (step <= F.col("dearest")) & close
+    content = F.every("content")
+    close = _is_close(F.col("step"), F.col("dearest"), F.sum("bikes"), F.sum("cost"), tolerance)
+    done = content & ~F.col("takers_bid") & close
     areas = bidders.groupBy("area", "dearest", "step", "takers_bid")
     return areas.agg(content.alias("content"), done.alias("done")).select("area", "content", "done")
 
 
+def _is_close(
+    step: _Number, dearest: _Number, bikes: _Number, cost: _Number, tolerance: float
+) -> Column | bool:
+    """Whether a plan that is within one step per bike of the best is also within the tolerance."""
+    excess = 1.0 * step * bikes
+    return (step <= dearest) & ((excess <= tolerance * (cost - excess)) | (cost == 0) | (step == 1))
+
+
 def _with_roles_changed(state: DataFrame) -> DataFrame:
     """Where the bidders are content, the sellers become bidders and ask what they can get.
 
@@ -134,7 +150,52 @@ def _seller() -> WindowSpec:
     return Window.partitionBy("area", "seller.uid")
 
 
-def _outbid(routes: pa.Table) -> pa.Table:
+def _take_turns(routes: pa.Table, tolerance: float) -> pa.Table:
+    """One turn of a district's bidders or, if its area has no other district, all turns."""
+    once = np.unique(routes.flatten()["seller.uid"].to_numpy(), return_index=True)[1]
+    books = routes.take(once).flatten().select(["seller.uid", "book"]).to_pylist()
+    routes = _outbid(routes.drop_columns(["book", "district"]), dict(map(dict.values, books)))
+    while len(routes) == routes["area_routes"][0].as_py() and not _is_done(routes, tolerance):
+        routes = _outbid(*_next_turn(routes))
+    return routes
+
+
+def _is_done(area: pa.Table, tolerance: float) -> bool:
+    step, dearest, takers_bid = (area[key][0].as_py() for key in ("step", "dearest", "takers_bid"))
+    bikes, costs = (area[name].to_numpy().astype(float) for name in ("bikes", "cost"))
+    return not takers_bid and _is_close(step, dearest, bikes.sum(), bikes @ costs, tolerance)
+
+
+def _next_turn(area: pa.Table) -> tuple[pa.Table, dict[int, list[dict]]]:
+    """`_with_roles_changed` for an area that one district holds, and the new sellers' books."""
+    step, takers_bid = area["step"][0].as_py(), area["takers_bid"][0].as_py()
+    step = step if takers_bid else max(step // _STEP_DIVISOR, 1)
+    names = "seller.uid", "bidder.uid", "worth", "profit", "bikes"
+    bidders, sellers, worth, reserve, bikes = (area.flatten()[name].to_numpy() for name in names)
+    uids, places = np.unique(bidders, return_inverse=True)
+    profits = np.zeros(len(uids), np.int64)
+    np.maximum.at(profits, places, worth - reserve - step)
+    prices = worth - profits[places]
+    bikes = np.where(prices >= reserve, bikes, 0)
+
+    books = defaultdict(list)
+    bids = np.column_stack([sellers, bidders, prices, bikes])[bikes > 0]
+    for seller, *bid in sorted(bids.tolist()):
+        books[seller].append(dict(zip(("uid", "price", "bikes"), bid)))
+    turned = _with_columns(
+        area,
+        bidder=area["seller"],
+        seller=area["bidder"],
+        takers_bid=np.full(len(area), not takers_bid),
+        step=np.full(len(area), step),
+        profit=profits[places],
+        reserve=reserve,
+        bikes=bikes,
+    )
+    return turned, books
+
+
+def _outbid(routes: pa.Table, books: dict[int, list[dict]]) -> pa.Table:
     """Let a district's bidders take the best units that others hold, until none lacks any."""
     flat, step = routes.flatten(), routes["step"][0].as_py()
     bidders, sellers = flat["bidder.uid"].to_pylist(), flat["seller.uid"].to_pylist()
@@ -143,9 +204,9 @@ def _outbid(routes: pa.Table) -> pa.Table:
     worth, held, standing = defaultdict(dict), {}, {}
     for bidder, seller, value in zip(bidders, sellers, flat["worth"].to_pylist()):
         worth[bidder][seller] = value
-    once = list({seller: place for place, seller in enumerate(sellers)}.values())
-    books = flat.select(["seller.uid", "seller.capacity", "reserve", "book"]).take(once)
-    for seller, capacity, reserve, book in map(dict.values, books.to_pylist()):
+    stocks = zip(flat["seller.capacity"].to_pylist(), flat["reserve"].to_pylist())
+    for seller, (capacity, reserve) in dict(zip(sellers, stocks)).items():
+        book = books[seller]
         held[seller] = Counter({bid["uid"]: bid["bikes"] for bid in book})
         lacking.subtract(held[seller])
         held[seller][_UNSOLD] = capacity - held[seller].total()
@@ -156,7 +217,9 @@ def _outbid(routes: pa.Table) -> pa.Table:
             return worth[holder][seller] - profit[holder]
         return standing[seller][holder]
 
-    while waiting := sorted(bidder for bidder in +lacking if profit[bidder]):
+    outbid = set(profit)
+    while waiting := sorted(uid for uid in outbid if profit.get(uid) and lacking[uid] > 0):
+        outbid = set(waiting)
         for bidder in waiting:
             lots = [
                 (value - price(seller, holder), seller, holder)
@@ -165,15 +228,21 @@ def _outbid(routes: pa.Table) -> pa.Table:
                 if bikes and holder != bidder
             ]
             next_best = 0
-            for gain, seller, holder in sorted(lots, key=lambda lot: lot[:2], reverse=True):
+            for gain, seller, holder in sorted(lots, key=itemgetter(0, 1), reverse=True):
                 taken = min(lacking[bidder], held[seller][holder]) if gain > 0 else 0
-                held[seller].update({bidder: taken, holder: -taken})
-                lacking.update({bidder: -taken, holder: taken * (holder in profit)})
+                held[seller][bidder] += taken
+                held[seller][holder] -= taken
+                lacking[bidder] -= taken
+                lacking[holder] += taken
+                outbid.add(holder)
                 if held[seller][holder]:
                     next_best = gain
                     break
             profit[bidder] = max(min(profit[bidder], next_best - step), 0)
 
-    columns = dict(zip(routes.drop_columns(["book", "district"]).column_names, routes.columns))
-    columns["bikes"] = [held[seller][bidder] for bidder, seller in zip(bidders, sellers)]
-    return pa.table(columns | {"profit": [profit[bidder] for bidder in bidders]})
+    bikes = [held[seller][bidder] for bidder, seller in zip(bidders, sellers)]
+    return _with_columns(routes, bikes=bikes, profit=[profit[bidder] for bidder in bidders])
+
+
+def _with_columns(table: pa.Table, **columns) -> pa.Table:
+    return pa.table(dict(zip(table.column_names, table.columns)) | columns)

@@ -2,7 +2,7 @@
 
 Each day's possible transfers are cut into the areas that they connect, and every area is solved by
 the same `auction`, however large it is. Its districts are the squares of a few grids that are
-shifted against each other.
+shifted against each other. A small area is not cut, as every contest across a border costs a pass.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +23,8 @@ ROUTES_PER_DISTRICT = 200_000
 
 _GRIDS = 3
 _REACHES_PER_SQUARE = 6
+# A task settles this many routes in the time of a few passes. Cut into squares, they take dozens.
+_SMALL_AREA_ROUTES = 20_000
 
 
 def plan_transfers(
@@ -80,6 +82,8 @@ def _with_districts(offers: DataFrame, positions: DataFrame, side: float, routes
         {"uid": "neighbour", "capacity": "spare"},
     )
     stations = offers.select("area", both_ends).groupBy("area", "uid", "capacity").count()
+    areas = offers.groupBy("area").agg((F.count("*") > _SMALL_AREA_ROUTES).alias("large"))
+    stations = join_by_hot_id(stations, areas, "area")
     squares = F.posexplode(F.array(*(_square(side, grid / _GRIDS) for grid in range(_GRIDS))))
     placed = stations.join(positions, "uid").select("*", squares.alias("grid", "square"))
     needed = F.ceil(F.sum("count") / routes)
@@ -96,4 +100,4 @@ def _square(side: float, shift: float) -> Column:
     angle = side / EARTH_RADIUS_METRES
     row = F.floor(F.radians("lat") / angle + shift)
     column = F.floor(F.radians("lng") * F.cos(row * angle) / angle + shift)
-    return F.xxhash64("area", F.lit(shift), row, column)
+    return F.xxhash64("area", F.lit(shift), F.when(F.col("large"), F.array(row, column)))

@@ -11,7 +11,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from dockflow.graph import transfers
+from dockflow.graph import auction, transfers
 from dockflow.operators.proximity import pairs_within
 from dockflow.parallelism import side_by_side
 from tests.exact_transport import assert_nearly_best, cheapest_transfers
@@ -90,6 +90,32 @@ def test_one_more_bike_is_worth_a_chain_of_long_ways_through_several_districts(s
     assert plan == {(2012 + n, 2000 + n): 1 for n in range(12)}
 
 
+def test_a_small_area_is_settled_in_one_pass_however_far_it_stretches(spark, monkeypatch):
+    bids, passes = auction._bids, []
+
+    def only_once(*arguments):
+        assert not passes
+        passes.append(arguments)
+        return bids(*arguments)
+
+    monkeypatch.setattr(auction, "_bids", only_once)
+    ribbon = [station for station in city() if station[0] < 3]
+    assert_nearly_best(*plan_and_offers(spark, ribbon))
+
+
+def test_a_chain_of_changes_crosses_the_border_of_two_districts(spark):
+    def station(uid: int) -> dict:
+        return {"uid": uid, "capacity": 1, "districts": [uid % 10 // 2, (uid % 10 + 1) // 2]}
+
+    long_ways = [(0, station(n), station(10 + n), 19) for n in range(3)]
+    next_door = [(0, station(n + 1), station(10 + n), 0) for n in range(2)]
+    end = "struct<uid: bigint, capacity: bigint, districts: array<bigint>>"
+    schema = f"area bigint, taker {end}, lender {end}, cost bigint"
+    plan = auction.cheapest_transport(spark.createDataFrame(long_ways + next_door, schema))
+    used = rows_of(plan.selectExpr("taker.uid AS taker", "lender.uid AS lender", "bikes"))
+    assert sorted(used) == [(n, 10 + n, 1) for n in range(3)]
+
+
 def test_stations_out_of_reach_give_no_plan(spark):
     assert plan_and_offers(spark, [(0, 0, -30), (0, 3, 30)]) == ({}, {})
 
