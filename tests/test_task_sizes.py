@@ -304,3 +304,12 @@ def test_hours_keep_their_tasks_when_trees_are_not_broadcast(wide_history, shrin
     scored = trees.predict(hours, "prediction")
     assert scored.rdd.getNumPartitions() == tasks
     assert scored.where("prediction IS NOT NULL").count() == wide_history.count()
+
+
+def test_quality_is_reported_from_one_shuffle_of_the_hours(wide_history, shrink_tasks, tmp_path):
+    models = recommender.train(wide_history, f"{tmp_path}/models")
+    shrink_tasks(wide_history.count())
+    report = quality_report(recommender.score_hours(wide_history, models))
+    above, shuffle, _ = plan_of(report).partition("), REPARTITION_BY_NUM")
+    assert shuffle and fewest_tasks(above, "uid") == 0
+    assert len(report.collect()) == 16
