@@ -313,3 +313,26 @@ def test_quality_is_reported_from_one_shuffle_of_the_hours(wide_history, shrink_
     above, shuffle, _ = plan_of(report).partition("), REPARTITION_BY_NUM")
     assert shuffle and fewest_tasks(above, "uid") == 0
     assert len(report.collect()) == 16
+
+
+def shuffle_widths(rows) -> list[int]:
+    """The partitions of each shuffle that was given a number of them, from the scan upwards."""
+    return [int(n) for n in reversed(re.findall(r"(\d+)\), REPARTITION_BY_NUM", plan_of(rows)))]
+
+
+def test_a_dense_feed_is_split_before_a_shuffle_that_would_hold_it(feed, monkeypatch):
+    dense, expected = feed.coalesce(1), stockouts(feed).toArrow()
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 2)
+    episodes = stockouts(dense)
+    streamed, *held = shuffle_widths(episodes)
+    assert streamed == 200 and len(held) == 2 and min(held) > 200
+    assert_same_rows(episodes, expected)
+
+
+@pytest.mark.parametrize("size, splits, shuffles", [(600, 2, 2), (600, 150, 1), (100, 2, 1)])
+def test_only_large_splits_of_a_wide_shuffle_move_twice(spark, monkeypatch, size, splits, shuffles):
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 1)
+    rows = spark.range(size, numPartitions=splits)
+    assert parallelism.count_rows(rows) == (size, size // splits)
+    shuffled = parallelism.shuffle_by(rows, "id", size=size, largest=size // splits)
+    assert len(shuffle_widths(shuffled)) == shuffles
