@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegralType
 
 from dockflow.functions.numeric import is_finite
 from dockflow.functions.wallclock import MICROS_PER_HOUR, day_of, epoch_micros, hour_on, wall_clock
-from dockflow.parallelism import shuffle_by
+from dockflow.parallelism import count_rows, shuffle_by
 from dockflow.schemas import UNDOCKED
 from dockflow.settings import SplitDates
 
@@ -100,7 +100,8 @@ def station_history(history: DataFrame) -> DataFrame:
 def build_demand_features(history: DataFrame) -> DataFrame:
     """The rows that demand models learn from and score: rentals, calendar and lagged sums."""
     hours = station_history(history)
-    by_station = shuffle_by(hours, "uid", size=hours.count())
+    size, largest = count_rows(hours)
+    by_station = shuffle_by(hours, "uid", size=size, largest=largest)
     return with_lagged_sums(with_calendar(by_station), "rent_count")
 
 

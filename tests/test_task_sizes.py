@@ -336,3 +336,15 @@ def test_only_large_splits_of_a_wide_shuffle_move_twice(spark, monkeypatch, size
     assert parallelism.count_rows(rows) == (size, size // splits)
     shuffled = parallelism.shuffle_by(rows, "id", size=size, largest=size // splits)
     assert len(shuffle_widths(shuffled)) == shuffles
+
+
+def test_dense_hours_are_split_before_a_shuffle_that_would_hold_them(
+    history, monkeypatch, tmp_path
+):
+    dense, models = history.coalesce(1), recommender.train(history, str(tmp_path))
+    expected = quality_report(recommender.score_hours(history, models)).toArrow()
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 2)
+    report = quality_report(recommender.score_hours(dense, models))
+    streamed, *held = shuffle_widths(report)
+    assert streamed == 200 and len(held) == 1 and min(held) > 200
+    assert_same_rows(report, expected)
