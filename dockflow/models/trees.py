@@ -10,7 +10,7 @@ tree, such as one for the whole system on rolling sums, is grown by `tree_levels
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -56,16 +56,19 @@ class TreeModels(ModelSet):
         """
         nodes = grow_nodes(rows, features, target, keys, max_depth, criterion, before_each)
         keys = [*keys, before_each] if before_each else keys
-        return cls(leaves_at_depth(nodes, F.lit(max_depth)), features, keys, max_depth)
+        leaves = leaves_at_depth(nodes.drop("criterion"), F.lit(max_depth))
+        return cls(leaves, features, keys, max_depth)
 
     def _predict(self, rows: DataFrame, output: str) -> DataFrame:
         """Each row meets its tree as a single row, and walks down it in generated code."""
         placed = rows.dropna(subset=list(self.features)).withColumn("_node", F.lit(1).cast("long"))
         if self.keys:
             placed = placed.join(self._whole_trees(), list(self.keys))
+        elif self.table.isEmpty():
+            # As a filter, this would reach the scan, and other uses of the rows could not share it.
+            return rows.withColumn(output, F.lit(None).cast("double")).limit(0)
         else:
             placed = placed.withColumn("_tree", self._whole_trees().scalar())
-            placed = placed.where(F.size("_tree.values") > 0)
 
         node = F.col("_node")
         split = F.try_element_at("_tree.splits", node)
@@ -116,22 +119,31 @@ def grow_nodes(
     target: str,
     keys: Sequence[str],
     max_depth: int,
-    criterion: str,
+    criterion: str | Sequence[str],
     before_each: str | None = None,
 ) -> DataFrame:
-    """Every node of every tree, in the layout of `TreeModels` plus the flag ``is_leaf``."""
-    if criterion not in CRITERIA:
-        raise ValueError(f"the criterion must be one of {CRITERIA}, not {criterion!r}")
+    """Every node of every tree, in the layout of `TreeModels` plus ``is_leaf`` and ``criterion``.
+
+    Given several criteria, a tree is grown by each of them from the same histogram.
+    """
+    criteria = [criterion] if isinstance(criterion, str) else list(criterion)
+    if unknown := [name for name in criteria if name not in CRITERIA]:
+        raise ValueError(f"the criterion must be one of {CRITERIA}, not {unknown[0]!r}")
     features, keys, periods = list(features), list(keys), [before_each] if before_each else []
     columns = [*keys, *periods, *features, target]
     histograms = complete_rows(rows, columns).groupBy(*columns).count()
     if "uid" not in keys and not set(features) <= set(SEASONAL_FEATURES):
         if before_each:
             histograms = _for_later_periods(histograms, keys, before_each)
-        return grow_by_level(histograms, features, target, keys + periods, max_depth, criterion)
+        forests = (
+            grow_by_level(histograms, features, target, keys + periods, max_depth, name)
+            .withColumn("criterion", F.lit(name))
+            for name in criteria
+        )
+        return reduce(DataFrame.unionByName, forests)
 
     bounds = ", ".join(f"`{name}_lo` double, `{name}_hi` double" for name in features)
-    summary = "n long, value double, is_leaf boolean"
+    summary = "n long, value double, is_leaf boolean, criterion string"
     node_fields = StructType.fromDDL(f"leaf string, {bounds}, {summary}")
     schema = StructType([*histograms.select(*keys, *periods).schema, *node_fields])
     node_type = pa.struct(to_arrow_schema(schema))
@@ -139,8 +151,10 @@ def grow_nodes(
     def nodes_of(entries: pa.Table, *key) -> Iterator[tuple]:
         values = np.column_stack([entries[name] for name in (*features, target)]).astype(float)
         histogram = Histogram(values[:, :-1], values[:, -1], entries["count"].to_numpy())
-        for path, low, high, n, value, is_leaf in grow(histogram, max_depth, criterion):
-            yield *key, path, *np.column_stack([low, high]).ravel().tolist(), n, value, is_leaf
+        for name in criteria:
+            for path, low, high, n, value, is_leaf in grow(histogram, max_depth, name):
+                box = np.column_stack([low, high]).ravel().tolist()
+                yield *key, path, *box, n, value, is_leaf, name
 
     def grow_group(entries: pa.Table) -> pa.Table:
         key = [entries[name][0].as_py() for name in keys]

@@ -2,7 +2,6 @@
 
 from collections.abc import Sequence
 from datetime import datetime
-from functools import reduce
 from itertools import product
 
 from pyspark.sql import DataFrame
@@ -57,16 +56,11 @@ def compare_tree_settings(
 ) -> DataFrame:
     """Hourly and daily mean absolute error per ``criterion``, ``max_depth`` and ``split``.
 
-    Each criterion's trees are grown once, to the greatest depth, and cut back for the others.
+    All criteria share one histogram. Trees are grown to the greatest depth and then cut back.
     An hour gets a column for each setting, so hours are neither copied nor shuffled again.
     """
     training = features.where(F.col("split") == TRAIN)
-    forests = (
-        grow_nodes(training, SEASONAL_FEATURES, "rent_count", ["uid"], max(depths), criterion)
-        .withColumn("criterion", F.lit(criterion))
-        for criterion in criteria
-    )
-    nodes = reduce(DataFrame.unionByName, forests)
+    nodes = grow_nodes(training, SEASONAL_FEATURES, "rent_count", ["uid"], max(depths), criteria)
     nodes = nodes.withColumn("max_depth", F.explode(F.lit(list(depths))))
     leaves = materialize(leaves_at_depth(nodes, F.col("max_depth")))
 

@@ -1,5 +1,7 @@
 """The supply recommender: fit the demand models, score days, and flag those that need bikes."""
 
+from collections.abc import Sequence
+from contextlib import AbstractContextManager, nullcontext
 from datetime import datetime
 
 from pyspark.sql import DataFrame
@@ -36,13 +38,20 @@ def train(
     folder: str,
     dates: SplitDates = SplitDates(),
     settings: ModelSettings = ModelSettings(),
+    training: DataFrame | None = None,
 ) -> DemandModels:
-    """Fit and store both models of every station, and any fallback, from one pass of features."""
-    features = features_for_training(history, dates).select("uid", "rent_count", *settings.features)
-    with cached(features) as training:
+    """Fit and store both models of every station, and any fallback, from one pass of features.
+
+    A caller that keeps the history's `features_for_training` already can pass them as ``training``.
+    """
+    if training is None:
+        kept = _cached_training(history, dates, settings.features)
+    else:
+        kept = nullcontext(training)
+    with kept as rows:
         if settings.fallback:
-            DemandModels.fit(training, (), settings).stored_at(f"{folder}/system")
-        return DemandModels.fit(training, settings=settings).stored_at(folder)
+            DemandModels.fit(rows, (), settings).stored_at(f"{folder}/system")
+        return DemandModels.fit(rows, settings=settings).stored_at(folder)
 
 
 def score_test_hours(
@@ -50,9 +59,11 @@ def score_test_hours(
     folder: str,
     dates: SplitDates = SplitDates(),
     settings: ModelSettings = ModelSettings(),
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """`train`, and predict the test hours. With a fallback, they say if they needed it."""
-    models, hours = train(history, folder, dates, settings), features_for_testing(history, dates)
+    models = train(history, folder, dates, settings, training)
+    hours = features_for_testing(history, dates)
     if not settings.fallback:
         return models.predict(hours)
     system_wide = DemandModels.load(history.sparkSession, f"{folder}/system", (), settings)
@@ -60,10 +71,17 @@ def score_test_hours(
 
 
 def tuned_settings(
-    history: DataFrame, held_out_from: datetime, dates: SplitDates = SplitDates()
+    history: DataFrame,
+    held_out_from: datetime,
+    dates: SplitDates = SplitDates(),
+    training: DataFrame | None = None,
 ) -> ModelSettings:
-    """Settings with the trees that do best on the end of the training period, and a fallback."""
-    options = best_tree_settings(features_for_training(history, dates), held_out_from)
+    """Settings with the trees that do best on the end of the training period, and a fallback.
+
+    ``training`` is as in `train`.
+    """
+    rows = features_for_training(history, dates) if training is None else training
+    options = best_tree_settings(rows, held_out_from)
     return ModelSettings(seasonal_trees(**options), fallback=True)
 
 
@@ -88,12 +106,14 @@ def recommend(
     dates: SplitDates = SplitDates(),
     thresholds: Thresholds = Thresholds(),
     models: ModelSettings = ModelSettings(),
+    training: DataFrame | None = None,
 ) -> DataFrame:
     """Write ``models`` and ``recommendations`` for the test period, and return the latter.
 
     If the models have a fallback, new stations stay, and a column ``fallback`` marks them.
+    ``training`` is as in `train`.
     """
-    hours = score_test_hours(history, f"{output}/models", dates, models)
+    hours = score_test_hours(history, f"{output}/models", dates, models, training)
     if models.fallback:
         days = daily_totals(hours.dropna(subset="local_prediction"), by=["fallback"])
     else:
@@ -102,6 +122,19 @@ def recommend(
     return store(flagged, f"{output}/recommendations", month_key("d"))
 
 
+def tune_and_recommend(
+    history: DataFrame,
+    output: str,
+    held_out_from: datetime,
+    dates: SplitDates = SplitDates(),
+    thresholds: Thresholds = Thresholds(),
+) -> tuple[ModelSettings, DataFrame]:
+    """The `tuned_settings` and what they `recommend`, from one pass of training features."""
+    with _cached_training(history, dates, ["dt", "d", *ModelSettings().features]) as training:
+        settings = tuned_settings(history, held_out_from, dates, training)
+        return settings, recommend(history, output, dates, thresholds, settings, training)
+
+
 def recommend_from_snapshots(
     snapshots: DataFrame,
     output: str,
@@ -133,3 +166,9 @@ def forecast_next_day(
     models = DemandModels.load(history.sparkSession, models_folder, settings=settings)
     flagged = flag_days(next_day_features(history, dates), models, thresholds)
     return store(flagged.drop("rent_count"), path)
+
+
+def _cached_training(
+    history: DataFrame, dates: SplitDates, columns: Sequence[str]
+) -> AbstractContextManager[DataFrame]:
+    return cached(features_for_training(history, dates).select("uid", "rent_count", *columns))

@@ -29,8 +29,8 @@ def tuned_supply_recommendations(
 ) -> DataFrame:
     """The recommendations with trees tuned on held-out days, and with new stations covered too."""
     rentals = history(spark, tables)
-    settings = recommender.tuned_settings(rentals, held_out_from)
-    flagged = recommender.recommend(rentals, new_folder(spark, "recommender"), models=settings)
+    output = new_folder(spark, "recommender")
+    settings, flagged = recommender.tune_and_recommend(rentals, output, held_out_from)
     chosen = (F.lit(value).alias(name) for name, value in settings.seasonal.options.items())
     return flagged.select("uid", "d", *chosen, *flagged.drop("uid", "d").columns)
 
