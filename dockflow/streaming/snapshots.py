stream_distinct_snapshots: cut a batch into ranges without sampling it

Symptom: Every micro-batch was read three times, and the stored rows it was compared with three times too.
Evidence: repartitionByRange ran its whole input once more only to sample boundaries: 3 scans and 5.3 million of the job's 15.9 million rows read. The other 24.9 million are the replay that feeds the stream and the read of the result.
Fix: The pass that lists a batch's fetches also counts its rows per day and station bucket. The ranges are cut from those counts, so a crowded station or fetch is still split, and a small batch gets up to two tasks per core.
Effect: at 1 GB of input CPU 1697 -> 1581 s, shuffle 5.55 -> 5.18 GB, spill 0.00 -> 0.00 GB, read 4.30 -> 3.22 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 302 -> 226 MB; at 6 GB of input CPU 7888 -> 6703 s, shuffle 33.85 -> 15.53 GB, spill 26.96 -> 12.82 GB, read 26.23 -> 20.14 GB, longest task 37 -> 38 s, peak JVM execution memory of a task 1812 -> 1778 MB; with hot keys, at 1 GB of input CPU 1698 -> 1234 s, shuffle 5.39 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 4.88 -> 3.77 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 302 -> 226 MB.

@@ -1,8 +1,9 @@
 """Jobs on the snapshot feed: distinct rows, availability, bikes last seen and empty stations."""
 
 from datetime import date, datetime, timedelta
+from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from dockflow.functions.wallclock import day_of, further_apart, wall_clock
@@ -11,6 +12,7 @@ from dockflow.operators.fleet import combine_last_sightings, last_sightings
 from dockflow.operators.snapshots import with_types
 from dockflow.parallelism import tasks_for
 from dockflow.schemas import SNAPSHOT_COLUMNS
+from dockflow.sources.tables import small_table
 from dockflow.storage.scratch import cached, materialize
 from dockflow.storage.table import StoredTable
 from dockflow.streaming.job import MicroBatch, StreamJob
@@ -20,6 +22,10 @@ from dockflow.streaming.ranges import TouchedTimes
 _MAX_BROADCAST_FETCHES = 400_000
 # A whole snapshot weighs on a task as much as this many narrow rows.
 _ROW_WEIGHT = 2
+# A small batch is spread over this many tasks per core, as far as each has rows enough for a file.
+_TASKS_PER_CORE, _MIN_ROWS_PER_TASK = 2, 10_000
+# Each day's stations are hashed into this many cells, so the calendar bounds the cells too.
+_CELLS_PER_DAY = 32
 
 
 def not_yet_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
@@ -29,25 +35,45 @@ def not_yet_stored(rows: DataFrame, table: StoredTable) -> DataFrame:
     shuffled, and the scan skips the files of other times. The one shuffle is by ranges of days and
     stations, so the result can be written as it lies, and compresses well.
     """
-    fetches = materialize(rows.groupBy("dt").count())
-    times, size = fetches.agg(F.count("*"), F.zeroifnull(F.sum("count"))).first()
+    grouped = rows.select("dt", _cell()).groupingSets([["dt"], ["cell"]], "dt", "cell")
+    counts, is_fetch = materialize(grouped.count()), F.col("cell").isNull()
+    fetches, cells = counts.where(is_fetch).select("dt"), counts.where(~is_fetch).drop("dt")
     both = rows.withColumn("known", F.lit(False))
     if table.exists():
-        lookup = F.broadcast(fetches) if times <= _MAX_BROADCAST_FETCHES else fetches
+        lookup = F.broadcast(fetches) if fetches.count() <= _MAX_BROADCAST_FETCHES else fetches
         same_fetches = TouchedTimes.of(fetches).read(table).join(lookup, "dt", "left_semi")
         both = both.unionByName(same_fetches.withColumn("known", F.lit(True)))
-        size += same_fetches.count()
-    ranged = _in_station_days(both.withColumn("day", day_of("dt")), _ROW_WEIGHT * size)
-    distinct = ranged.groupBy("day", *rows.columns).agg(F.some("known").alias("known"))
-    return distinct.where(~F.col("known")).drop("day", "known")
-
-
-def _in_station_days(rows: DataFrame, size: int) -> DataFrame:
-    """The ranges of a small batch are left to adaptive execution, which merges them."""
-    order, tasks = ["day", "uid", "dt"], tasks_for(size)
-    if tasks > rows.sparkSession.sparkContext.defaultParallelism:
-        return rows.repartitionByRange(tasks, *order)
-    return rows.repartitionByRange(*order)
+        cells = cells.unionByName(same_fetches.groupBy(_cell()).count())
+    ranged = _in_station_days(both, cells)
+    distinct = ranged.groupBy("task", *rows.columns).agg(F.some("known").alias("known"))
+    return distinct.where(~F.col("known")).drop("task", "known")
+
+
+def _cell() -> Column:
+    """Numbers the cells day by day. It is never null."""
+    day = F.zeroifnull(F.unix_date(day_of("dt"))).cast("long")
+    return (day * _CELLS_PER_DAY + F.pmod(F.hash("uid"), F.lit(_CELLS_PER_DAY))).alias("cell")
+
+
+def _in_station_days(rows: DataFrame, cells: DataFrame) -> DataFrame:
+    """Shuffle rows evenly by a new column ``task``, knowing the ``count`` of each ``cell``.
+
+    The cells are laid end to end, and the line is cut into equal stretches. Station and time decide
+    a row's place within its cell, so copies meet and a crowded cell spans several tasks.
+    ``repartitionByRange`` would read all rows once more to sample such ranges.
+    """
+    spark, spans, size = rows.sparkSession, [], 0
+    for cell, length in sorted(cells.groupBy("cell").sum("count").collect()):
+        spans.append((cell, size, length))
+        size += length
+    slots = _TASKS_PER_CORE * spark.sparkContext.defaultParallelism
+    tasks = max(tasks_for(_ROW_WEIGHT * size), min(slots, ceil(size / _MIN_ROWS_PER_TASK)), 1)
+
+    line = F.broadcast(small_table(spark, spans, "cell long, start long, length long"))
+    place = F.col("start") + F.pmod(F.xxhash64("uid", "dt"), "length")
+    task = (place * tasks / size).cast("int").alias("task")
+    placed = rows.select("*", _cell()).join(line, "cell", "left").select(*rows.columns, task)
+    return placed.repartitionById(tasks, "task")
 
 
 class DistinctSnapshots(StreamJob):

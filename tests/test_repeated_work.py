@@ -6,7 +6,9 @@ Every row here is made up for the tests.
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import functions as F
 
+from dockflow import parallelism
 from dockflow.models.demand import ModelSettings
 from dockflow.models.tree_growth import CRITERIA
 from dockflow.models.trees import TreeModels, grow_nodes
@@ -14,7 +16,9 @@ from dockflow.operators.features import SEASONAL_FEATURES, features_for_training
 from dockflow.plans import recommender
 from dockflow.queries.supply import tuned_supply_recommendations
 from dockflow.sources.tables import read_table
-from tests.helpers import assert_same_rows, at, frame
+from dockflow.streaming.job import MicroBatch
+from dockflow.streaming.snapshots import DistinctSnapshots, not_yet_stored
+from tests.helpers import assert_same_rows, at, frame, snapshot
 
 
 @pytest.fixture
@@ -89,3 +93,45 @@ def test_a_system_wide_tree_without_training_rows_scores_nothing(spark):
     rows = frame(spark, "hour int, rent_count bigint", [(1, None), (None, 2)])
     scored = TreeModels.fit(rows, ["hour"], keys=()).predict(rows, "prediction")
     assert scored.dtypes[-1] == ("prediction", "double") and scored.isEmpty()
+
+
+def test_a_batch_of_snapshots_is_not_read_again_for_its_ranges(spark, tmp_path, counted):
+    job = DistinctSnapshots(spark, str(tmp_path))
+    for number, uids in enumerate([range(20), range(10, 30)]):
+        rows = [snapshot(uid, f"2019-08-0{day}") for uid in uids for day in (1, 2)]
+        batch, read = counted(frame(spark, "station_snapshots", rows))
+        job.process(MicroBatch(batch, number))
+        # One pass counts the fetches, and one shuffles the rows.
+        assert read.value == 2 * len(rows)
+    assert job.result().count() == 60
+
+
+def test_odd_snapshots_are_stored_once(spark, tmp_path):
+    odd = [
+        snapshot(None, "2019-08-01"),
+        snapshot(1, "2019-08-01"),
+        snapshot(1, "2019-08-01", ""),
+        snapshot(1, "1969-12-31 23:59"),
+    ]
+    timeless = {"uid": 1}
+    job = DistinctSnapshots(spark, str(tmp_path))
+    for number, rows in enumerate([[], [*odd, timeless] * 2, [], odd]):
+        job.process(MicroBatch(frame(spark, "station_snapshots", rows), number))
+    expected = frame(spark, "station_snapshots", [*odd, timeless]).drop("loaded_at")
+    assert_same_rows(job.result(), expected)
+
+
+@pytest.mark.parametrize("crowd", ["station", "fetch", "stored"])
+def test_crowded_snapshots_are_shared_evenly_among_tasks(spark, tmp_path, monkeypatch, crowd):
+    times = [str(at("2019-08-01") + timedelta(minutes=minute)) for minute in range(2000)]
+    hot = [(1, time) if crowd == "station" else (n, times[0]) for n, time in enumerate(times)]
+    rows = [snapshot(*key) for key in hot + [(-2, time) for time in times]]
+    job, batch = DistinctSnapshots(spark, str(tmp_path)), frame(spark, "station_snapshots", rows)
+    if crowd == "stored":
+        job.process(MicroBatch(batch.where("uid >= 0"), 0))
+        batch = batch.where("uid < 0")
+    monkeypatch.setattr(parallelism, "ROWS_PER_TASK", 500)
+    new = not_yet_stored(batch.drop("loaded_at"), job.snapshots)
+    sizes = [row["count"] for row in new.groupBy(F.spark_partition_id()).count().collect()]
+    assert new.rdd.getNumPartitions() == 16
+    assert sum(sizes) == batch.count() and max(sizes) < 375
