@@ -16,10 +16,6 @@ from pyspark.sql.types import StructType
 _PAGES_PER_STEP = 512
 
 
-class _Number(str):
-    """A JSON number, exactly as it was written."""
-
-
 def decode_regions(
     pages: DataFrame, fields: Sequence[str], only_region: str | None = None
 ) -> DataFrame:
@@ -37,11 +33,12 @@ def decode_regions(
     result = pa.struct({"regions": pa.list_(region), "json_error": text})
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = _new_decoder()
         for batch in batches:
             for start in range(0, len(batch), _PAGES_PER_STEP):
                 step = batch.slice(start, _PAGES_PER_STEP)
                 payloads = step["payload"].to_pylist()
-                outcomes = [_decode(payload, fields, only_region) for payload in payloads]
+                outcomes = [_decode(decoder, payload, fields, only_region) for payload in payloads]
                 decoded = pa.array(outcomes, result)
                 kept = step.drop_columns("payload")
                 yield pa.record_batch(
@@ -52,14 +49,24 @@ def decode_regions(
     return pages.mapInArrow(decode, schema)
 
 
-def _decode(payload: str | None, fields: tuple[str, ...], only_region: str | None) -> dict:
+def _new_decoder() -> json.JSONDecoder:
+    """A decoder that keeps a number exactly as written: as bytes, which tells it from a string."""
+    return json.JSONDecoder(parse_int=str.encode, parse_float=str.encode, parse_constant=_reject)
+
+
+def _decode(
+    decoder: json.JSONDecoder, payload: str | None, fields: tuple[str, ...], only_region: str | None
+) -> dict:
     if payload is None:
         return {}
     try:
-        regions = _places_by_region(payload, only_region)
+        # Unlike json.loads, a decoder does not name this invisible character in its error.
+        if payload.startswith("\ufeff"):
+            raise json.JSONDecodeError("Unexpected UTF-8 BOM (decode using utf-8-sig)", payload, 0)
+        regions = _places_by_region(decoder.decode(payload), only_region)
         return {
             "regions": [
-                (_as_text(name), [_place(place, fields) for place in places])
+                (name, [_place(place, fields) for place in places])
                 for name, places in regions.items()
             ]
         }
@@ -67,8 +74,7 @@ def _decode(payload: str | None, fields: tuple[str, ...], only_region: str | Non
         return {"json_error": str(error)}
 
 
-def _places_by_region(payload: str, only_region: str | None) -> dict[str, list[dict]]:
-    regions = json.loads(payload, parse_int=_Number, parse_float=_Number, parse_constant=_reject)
+def _places_by_region(regions: object, only_region: str | None) -> dict[str, list[dict]]:
     if not isinstance(regions, list):
         raise ValueError("the payload is not a JSON array")
     first_of_name = {}
@@ -96,9 +102,15 @@ def _reject(constant: str) -> None:
 
 
 def _place(place: dict, fields: tuple[str, ...]) -> tuple | list:
-    if fields:
-        return tuple(map(_as_text, map(place.get, fields)))
-    return [(_as_text(key), _as_text(value)) for key, value in place.items()]
+    """A place's values as text. Arrow takes the bytes of numbers and ASCII strings as they are."""
+    values = map(place.get, fields) if fields else place.values()
+    texts = [
+        value
+        if type(value) is bytes or (type(value) is str and value.isascii())
+        else _as_text(value)
+        for value in values
+    ]
+    return tuple(texts) if fields else list(zip(map(_as_text, place), texts))
 
 
 def _as_text(value: object) -> str | None:
@@ -110,8 +122,8 @@ def _as_text(value: object) -> str | None:
 
 
 def _as_json(value: object) -> str:
-    if isinstance(value, _Number):
-        return value
+    if isinstance(value, bytes):
+        return value.decode()
     if isinstance(value, list):
         return "[" + ",".join(map(_as_json, value)) + "]"
     if isinstance(value, dict):
